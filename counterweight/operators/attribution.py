@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from counterweight.functions.sql import exprs, literal
 from counterweight.operators.exposure import exposure_profile, first_at_peak, sliced_profile
 from counterweight.operators.grid import grid_steps
-from counterweight.operators.relational import salted_join
 from counterweight.operators.scenarios import Scenarios
 from counterweight.operators.tiles import explode_paths
 from counterweight.operators.valuation import Positions, Valuation, Values
@@ -91,9 +90,5 @@ def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
 
 def _trade_scenarios(scenarios: Scenarios, trades: DataFrame) -> Scenarios:
     """Make each trade a netting set of its own, on its counterparty's grid up to its ``last_date``."""
-    days = scenarios.grid_days().groupBy("counterparty").agg(*exprs("sort_array(collect_list(day)) AS days"))
-    own_days = salted_join(trades, days, ["counterparty"], salt_by="trade_id").selectExpr(
-        *trades.columns, f"filter(days, d -> d <= datediff(last_date, {literal(scenarios.model.as_of)})) AS days"
-    )
-    saved, sizes = stage_measured(own_days, n_rows="sum(size(days))")
+    saved, sizes = stage_measured(scenarios.days_of_trades(trades), n_rows="sum(size(days))")
     return scenarios.on(grid_steps(saved, scenarios.model), TRADE_KEYS, sizes["n_rows"])

@@ -33,6 +33,8 @@ class Part(IntEnum):
     DOLLARS = 0
     EUROS = 1
     FLOATING_LEG = 2
+    PREMIUMS = 3
+    DEFAULTS = 4
 
 
 @dataclass(frozen=True)
@@ -65,15 +67,15 @@ def swap_claims(cashflows: DataFrame, keys: Sequence[str], as_of: date, floating
     From then on it depends on the path and is no claim; see ``valuation.running_coupons``.
     """
     start, pay, fixing = (f"datediff({name}, {literal(as_of)})" for name in ("accrual_start", "pay_date", "fixing_date"))
-    known = _claim(f"IF(leg = 'fixed', {Part.DOLLARS}, {floating})", pay, pay, "coalesce(amount, 0D)")
-    opening, closing = _claim(floating, start, fixing, "signed_notional"), _claim(floating, pay, fixing, "-signed_notional")
+    known = claim(f"IF(leg = 'fixed', {Part.DOLLARS}, {floating})", pay, pay, "coalesce(amount, 0D)")
+    opening, closing = claim(floating, start, fixing, "signed_notional"), claim(floating, pay, fixing, "-signed_notional")
     return cashflows.selectExpr(*keys, f"inline(IF({fixing} > 0, array({opening}, {closing}), array({known})))")
 
 
 def forward_claims(forwards: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:
     """The two claims of netted FX forwards, which still count on the day they mature."""
     pay = f"datediff(maturity, {literal(as_of)})"
-    euros, dollars = _claim(Part.EUROS, pay, f"{pay} + 1", "euros"), _claim(Part.DOLLARS, pay, f"{pay} + 1", "-dollars")
+    euros, dollars = claim(Part.EUROS, pay, f"{pay} + 1", "euros"), claim(Part.DOLLARS, pay, f"{pay} + 1", "-dollars")
     return forwards.selectExpr(*keys, f"inline(array({euros}, {dollars}))")
 
 
@@ -154,5 +156,6 @@ def series_coefficients(scenarios: Scenarios, claims: DataFrame, series: Series)
     return grouped.agg(*exprs(f"array({', '.join(sums)}) AS coefficients")).drop("band")
 
 
-def _claim(part: str | Part, pay_day: str, until_day: str, amount: str) -> str:
+def claim(part: str | Part, pay_day: str, until_day: str, amount: str) -> str:
+    """One claim as a struct. It counts on the days before ``until_day``; days are counted from today."""
     return f"named_struct('part', {part}, 'pay_day', {pay_day}, 'until_day', {until_day}, 'amount', {amount})"

@@ -1,5 +1,6 @@
 """Discount curves from pillar tables: log-linear between pillars, flat forward beyond the last."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -83,26 +84,29 @@ class TodayCurves:
     """The few named curves that a whole book is valued on, as constants of the plan."""
 
     as_of: date
-    curves: Mapping[str, str]
+    segments: Mapping[str, Sequence[tuple[float, float, float]]]
     pillar_dates: Mapping[str, Sequence[date]]
 
     @classmethod
     def load(cls, pillars: DataFrame, as_of: date, names: Sequence[str] = ("USD", "EUR")) -> "TodayCurves":
         """Fetch the curves, each of which has at most one pillar per day, or fail if one is missing."""
         wanted = pillars.where(f"as_of = {literal(as_of)} AND curve_name IN ({', '.join(map(literal, names))})")
-        curves, pillar_dates = {}, {}
+        segments, pillar_dates = {}, {}
         for row in discount_curves(wanted).collect():
-            pieces = ", ".join(f"({', '.join(map(literal, piece))})" for piece in row.curve)
-            curves[row.curve_name] = f"CAST(array({pieces}) AS {CURVE_TYPE})"
+            segments[row.curve_name] = [tuple(piece) for piece in row.curve]
             pillar_dates[row.curve_name] = row.pillar_dates
-        missing = [name for name in names if name not in curves]
+        missing = [name for name in names if name not in segments]
         if missing:
             raise MissingCurveError(f"No {' or '.join(missing)} discount curve for {as_of}")
-        return cls(as_of, curves, pillar_dates)
+        return cls(as_of, segments, pillar_dates)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each curve as a column, such as ``usd_curve``."""
-        return rows.selectExpr("*", *(f"{curve} AS {name.lower()}_curve" for name, curve in self.curves.items()))
+        columns = []
+        for name, segments in self.segments.items():
+            pieces = json.dumps([dict(zip(("start", "log_factor", "rate"), piece)) for piece in segments])
+            columns.append(f"from_json('{pieces}', '{CURVE_TYPE}') AS {name.lower()}_curve")
+        return rows.selectExpr("*", *columns)
 
     def time(self, name: str, day: str) -> str:
         """The named curve's time at ``day``."""

@@ -13,11 +13,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.curves import forward_rate, log_factor
-from counterweight.functions.sql import literal
+from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
 from counterweight.operators.curves import TodayCurves
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
+from counterweight.operators.relational import salted_join
 from counterweight.operators.tiles import Tile, Tiling, explode_paths
 
 CURRENCIES = ("USD", "EUR")
@@ -90,6 +91,13 @@ class Scenarios:
         """The grid with each step's ``day``, counted from today."""
         return self.grid.table.selectExpr("*", f"datediff(grid_date, {literal(self.model.as_of)}) AS day")
 
+    def days_of_trades(self, trades: DataFrame) -> DataFrame:
+        """Add to each trade the ``days`` of its netting set's grid, up to the trade's ``last_date``."""
+        days = self.grid_days().groupBy(*self.grid.keys).agg(*exprs("sort_array(collect_list(day)) AS days"))
+        return salted_join(trades, days, self.grid.keys, salt_by="trade_id").selectExpr(
+            *trades.columns, f"filter(days, d -> d <= datediff(last_date, {literal(self.model.as_of)})) AS days"
+        )
+
     def attach_inputs(self, **details: DataFrame) -> Tiling:
         """Bring every step together with its model figures, its rows of ``details`` and the draws."""
         speed, vol = literal(self.model.mean_reversion), literal(self.model.rate_vol)
@@ -146,6 +154,11 @@ class Market:
         """The USD discount rate per day, which is flat over the first year of a scenario curve."""
         return self._steps["daily_mean"] + self._steps["daily_loading"] * self.usd_gap
 
+    @cached_property
+    def brownian_motion(self) -> np.ndarray:
+        """The running sum of the draws that move the spot, scaled to grid time."""
+        return self._tile.sets.accumulate(np.sqrt(self._steps["dt"]) * self._shocks(self._model.shock_streams[2]))
+
     @cached_property
     def fx_spot(self) -> np.ndarray:
         """USD per EUR. It drifts with the rate difference of the step before; ``dt`` is 0 at step 0."""

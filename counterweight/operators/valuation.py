@@ -134,11 +134,12 @@ class Valuation:
         positions: Positions,
         terms: DataFrame | None = None,
         precision: float = MACHINE_PRECISION,
+        **details: DataFrame,
     ) -> "Valuation":
         """Arrange whole netting sets. Sets without a row in ``terms`` get the default collateral terms."""
         keys, as_of = scenarios.grid.keys, scenarios.model.as_of
         claims = swap_claims(positions.cashflows, keys, as_of)
-        details = {
+        details |= {
             "coupons": _future_coupons(scenarios, positions.cashflows, positions.calendar),
             "terms": with_terms(scenarios.grid.table.where("step = 0").selectExpr(*keys, "0 AS day"), terms),
         }

@@ -1,10 +1,11 @@
-"""Books of options: gas swing contracts."""
+"""Books of options: gas swing contracts and Bermudan swaptions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterweight.operators import instruments, swing
+from counterweight.operators import instruments, swaptions, swing
 from counterweight.plans.books import swing_book_load
 from counterweight.plans.market import gas_curve_load
+from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.outputs import Outputs
 
@@ -22,3 +23,10 @@ def swing_pricing_job(spark: SparkSession, data: Data, output: str | None = None
     with_jumps = swing.swing_jump_value(contracts).selectExpr("trade_id", "unit_value AS jump_value")
     prices = swing.swing_strip_value(contracts).join(with_jumps.hint("shuffle_hash"), "trade_id")
     return outputs.publish_all(swing_prices=prices, gas_curves=gas_curve_load(spark, data))["swing_prices"]
+
+
+def bermudan_swaption_values(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
+    """Value the right to enter each running swap on its coupon dates, at three strikes under three models."""
+    cashflows, curves = ValuationRun(spark, data, settings).swaps_and_curve()
+    options = swaptions.bermudan_options(cashflows, curves)
+    return swaptions.bermudan_values(options, swaptions.calibrate_models(spark, curves), curves)
