@@ -32,7 +32,7 @@ def netting_benefit(scenarios: Scenarios, netted: DataFrame, singles: SingleTrad
         return {"exposure": np.maximum(values.npv(), 0).sum(axis=1)}
 
     valuation = Valuation.of(_trade_scenarios(scenarios, lives), singles.positions)
-    gross = valuation.by_step(exposure, scalars=["exposure"], carry=["step", "grid_date"])
+    gross = valuation.by_step(exposure, scalars=["exposure"])
     step, n_paths = ["counterparty", "step", "grid_date"], scenarios.paths.count
     net = sliced_profile(netted, ["counterparty"], n_paths).select(*step, "ee")
     return (
@@ -62,7 +62,7 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
     shares = (
         own.netting_set_npv()
         .selectExpr("*", "path_id[0] AS block")
-        .join(lookup_table(totals, size="sum(size(netted))"), ["counterparty", "block"])
+        .join(lookup_table(totals), ["counterparty", "block"])
         .groupBy("trade_id")
         .agg(*exprs(f"{over_paths('IF(net > 0, own, 0D)')} AS share", f"{over_paths('greatest(net - own, 0D)')} AS rest"))
     )

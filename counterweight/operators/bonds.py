@@ -8,9 +8,7 @@ from counterweight.functions.curves import factor, log_factor
 from counterweight.functions.dates import DAY_COUNTS, act_act_isda, day_count_fractions, months_apart, year_fraction
 from counterweight.functions.numerics import find_root
 from counterweight.functions.sql import bind, exprs, first_failure, is_finite, is_positive, literal
-from counterweight.model import FLOATING_INDEX
 from counterweight.operators.calendars import FIXING_CALENDAR, Calendar, index_periods
-from counterweight.operators.market_data import rates_in_force
 from counterweight.operators.relational import spread
 
 _YIELD_RANGE = (-0.99, 10.0)
@@ -69,11 +67,11 @@ def year_fractions(periods: DataFrame) -> DataFrame:
     return periods.where("period_no > 0").selectExpr("bond_id", "period_no", *fractions, own)
 
 
-def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, fixings: DataFrame, as_of: date) -> DataFrame:
+def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
     """``bond_periods`` with ``flow_kind``, ``pay_date``, ``rate`` and ``amount``.
 
-    A floating coupon takes its historical fixing up to ``as_of``, and its forecast curve's rate after
-    that. If the one it needs is missing, its rate and amount are null.
+    A floating coupon takes the index's ``rates_in_force`` up to ``as_of``, and its forecast curve's
+    rate after that. If the one it needs is missing, its rate and amount are null.
     """
     paid = calendar.roll(bond_periods(bonds), "calendar_name", "end_date", zero_paid="following", coupon_paid="modified")
     reset = "CASE WHEN kind = 'floating' AND period_no > 0 THEN IF(in_arrears, end_date, start_date) END"
@@ -82,7 +80,7 @@ def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, fixi
     forecast = f"expm1({growth}) * 360 / datediff(index_end, value_date)"
     rate = f"CASE WHEN period_no > 0 THEN IF(kind = 'fixed', coupon, coalesce(rate, {forecast}) + spread) END"
     return (
-        fixed.join(rates_in_force(fixings, FLOATING_INDEX, as_of), "fixing_date", "left")
+        fixed.join(rates, "fixing_date", "left")
         .selectExpr("*", f"IF(fixing_date > {literal(as_of)}, forecast_curve, NULL) AS curve_name")
         .join(curves, "curve_name", "left")
         .selectExpr(

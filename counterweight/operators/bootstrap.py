@@ -9,8 +9,8 @@ from counterweight.functions.dates import act_act_isda, add_tenor, months_apart,
 from counterweight.functions.parsing import parse_tenor
 from counterweight.functions.sql import exprs, first_failure, is_finite, literal
 from counterweight.operators.calendars import EURO_CALENDAR, Calendar
-from counterweight.operators.curves import curve_table
-from counterweight.operators.relational import latest_per_key, spread, where_computed
+from counterweight.operators.relational import computed_once, latest_per_key, spread
+from counterweight.sources.scratch import lookup_table
 
 SETTLEMENT_LAG = 3
 CURVE_KEYS = ("curve_name", "as_of")
@@ -38,14 +38,14 @@ def closing_rate_quotes(quotes: DataFrame, calendar: Calendar) -> DataFrame:
         }
     )
     ended = calendar.roll(termed, literal(EURO_CALENDAR), add_tenor("origin", "term"), deposit_end="modified")
-    return ended.selectExpr("*", f"{reason} AS reason")
+    return computed_once(ended.selectExpr("*", f"{reason} AS reason"), "reason")
 
 
 def unusable_rate_quotes(quotes: DataFrame, closing: DataFrame) -> DataFrame:
     """Quotes without a finite value, and closing quotes that describe no instrument."""
     columns = ("quote_id", *CURVE_KEYS, "kind", "tenor", "maturity", "coupon", "quote_value")
     valueless = quotes.where(f"NOT {is_finite('quote_value')}").selectExpr(*columns, "'no finite value' AS reason")
-    unusable = where_computed(closing, "has_value AND reason IS NOT NULL")
+    unusable = closing.where("has_value AND reason IS NOT NULL")
     return valueless.distinct().union(unusable.select(*columns, "reason"))
 
 
@@ -75,7 +75,7 @@ def quote_flows(closing: DataFrame) -> DataFrame:
     half_years = f"int({months_apart('origin', 'maturity')} div 6)"
     n_coupons = f"IF(kind = 'bond', {half_years} + int({coupon_date(half_years)} > origin), {tenor_count('term')})"
     return (
-        where_computed(closing, "reason IS NULL")
+        closing.where("reason IS NULL")
         .selectExpr("*", f"{n_coupons} AS n_coupons")
         .selectExpr(
             "quote_id",
@@ -126,5 +126,5 @@ def curve_pillars(curves: DataFrame) -> DataFrame:
 def curves_of_day(quotes: DataFrame, calendar: Calendar, as_of: date) -> DataFrame:
     """A lookup table of ``curve_name``, ``origin`` and ``curve`` for every curve that one day's quotes give."""
     closing = closing_rate_quotes(quotes.where(f"as_of = {literal(as_of)}"), calendar)
-    fitted = where_computed(bootstrap_discount_curves(quote_flows(closing)), "size(curve) > 0")
-    return curve_table(fitted.select("curve_name", "origin", "curve"))
+    fitted = computed_once(bootstrap_discount_curves(quote_flows(closing)), "curve", where="size(curve) > 0")
+    return lookup_table(fitted.select("curve_name", "origin", "curve"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.dates import add_tenor
 from counterweight.functions.sql import exprs, literal
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import computed_once, spread
 from counterweight.sources.scratch import lookup_table
 
 SETTLEMENT_CALENDAR = "US"
@@ -77,7 +77,7 @@ class Calendar:
         }
         moved["modified"] = _modified("roll_date", moved["following"], moved["preceding"])
         moved["unadjusted"] = "roll_date"
-        return (
+        rolled = (
             rows.selectExpr("*", f"{calendar} AS roll_calendar", f"{day} AS roll_date")
             .join(self._exceptions, ["roll_calendar", "roll_date"], "left")
             .selectExpr(
@@ -85,6 +85,7 @@ class Calendar:
                 *(f"{moved[move]} AS {name}" for name, move in moves.items()),
             )
         )
+        return computed_once(rolled, *moves)
 
 
 def roll_dates(
@@ -130,7 +131,7 @@ def _calendar_days(closed: DataFrame, first: str, last: str, lag: int) -> DataFr
     margin = f"2 * (size(closed) + {lag}) + 7"
     all_days = f"sequence(unix_date(first_day) - ({margin}), unix_date(last_day) + {margin})"
     open_days = f"""filter(
-        array_except({all_days}, transform(closed, d -> unix_date(d))), d -> weekday(date_from_unix_date(d)) < 5)"""
+        array_except({all_days}, transform(closed, d -> unix_date(d))), d -> {_weekday("d")} < 5)"""
 
     def open_day(offset: int) -> str:
         return f"date_from_unix_date(get(open_days, position + {offset}))"
@@ -168,7 +169,7 @@ def _calendar_days(closed: DataFrame, first: str, last: str, lag: int) -> DataFr
 
 
 def _modified(day: str, following: str, preceding: str) -> str:
-    return f"IF({following} <= last_day({day}), {following}, {preceding})"
+    return f"IF({following} = {day} OR {following} <= last_day({day}), {following}, {preceding})"
 
 
 def _weekend_move(day: str, move: str, lag: int) -> str:
@@ -183,4 +184,9 @@ def _weekend_move(day: str, move: str, lag: int) -> str:
     for weekday in range(7):
         open_offsets = (offset for offset in count(first, direction) if (weekday + offset) % 7 < 5)
         offsets.append(str(next(islice(open_offsets, skipped, None))))
-    return f"date_add({day}, array({', '.join(offsets)})[weekday({day})])"
+    return f"date_add({day}, get(array({', '.join(offsets)}), {_weekday(f'unix_date({day})')}))"
+
+
+def _weekday(unix_day: str) -> str:
+    """0 for Monday. Plain arithmetic, where Spark's ``weekday`` builds a date object for each row."""
+    return f"pmod({unix_day} + 3, 7)"

@@ -15,13 +15,14 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
-from counterweight.functions.curves import log_factor
 from counterweight.functions.dates import date_digits
 from counterweight.functions.sql import exprs, literal
 from counterweight.operators.relational import spread
-from counterweight.operators.scenarios import Scenarios, node_loadings
+from counterweight.operators.scenarios import Scenarios, curve_nodes, node_id
 
-MACHINE_PRECISION = 2.0**-53
+# The relative error allowed at the edge of a series' reach. Paths stay within about a third of that
+# reach, where the error is over 10,000 times smaller and so below the rounding of a double.
+FULL_PRECISION = 2e-12
 
 _BAND_DAYS = 182
 _MOST_TERMS = 80
@@ -46,7 +47,7 @@ class Series:
     reach: float
 
     @classmethod
-    def fit(cls, scenarios: Scenarios, precision: float = MACHINE_PRECISION) -> "Series":
+    def fit(cls, scenarios: Scenarios, precision: float = FULL_PRECISION) -> "Series":
         """The shortest series whose first omitted term is below ``precision``, relative to each claim."""
         model, reach = scenarios.model, scenarios.paths.reach
         years, nodes = math.ceil(scenarios.grid.horizon_days / 365) + 1, model.curve_nodes
@@ -85,7 +86,7 @@ def net_claims(claims: DataFrame, keys: Sequence[str]) -> DataFrame:
     The notionals between consecutive floating coupons cancel here, outside of one quarter each.
     """
     backward = f"PARTITION BY {', '.join(keys)}, part, pay_day ORDER BY until_day DESC, amount"
-    return claims.selectExpr(
+    return spread(claims, *keys, "pay_day").selectExpr(
         *keys,
         "part",
         "pay_day",
@@ -102,45 +103,32 @@ def live_cashflows(scenarios: Scenarios, claims: DataFrame) -> DataFrame:
     band, and a large netting set is spread over many tasks. Step 0 discounts on today's full
     curve; later steps interpolate between the annual nodes of their scenario curve.
     """
-    curves, model, keys = scenarios.curves, scenarios.model, scenarios.grid.keys
-
-    def by_currency(usd: str, eur: str) -> str:
-        return f"IF(part = {Part.EUROS}, {eur}, {usd})"
-
-    def interpolated(nodes: str) -> str:
-        return f"{nodes}[node] + share * ({nodes}[node + 1] - {nodes}[node])"
-
+    model, on, is_eur = scenarios.model, [*scenarios.grid.keys, "band"], f"part = {Part.EUROS}"
     dated = (
-        curves.attach(claims)
-        .selectExpr("*", f"{literal(model.as_of)} + pay_day AS pay_date", f"{by_currency('usd_curve', 'eur_curve')} AS curve")
-        .selectExpr("*", f"{by_currency(curves.time('USD', 'pay_date'), curves.time('EUR', 'pay_date'))} AS pay_time")
+        claims.join(scenarios.days.withColumnRenamed("day", "pay_day"), "pay_day")
         .selectExpr(
             *claims.columns,
-            "pay_time",
-            f"{date_digits('pay_date')} AS pay_digits",
-            f"{log_factor('curve', 'pay_time')} AS log_df_today",
+            "digits AS pay_digits",
+            f"IF({is_eur}, eur_node_times[0], usd_node_times[0]) AS pay_time",
+            f"IF({is_eur}, eur_log_df, usd_log_df) AS log_df_today",
+            f"explode(sequence(from_day div {_BAND_DAYS}, (until_day - 1) div {_BAND_DAYS})) AS band",
         )
-        .selectExpr("*", f"explode(sequence(from_day div {_BAND_DAYS}, (until_day - 1) div {_BAND_DAYS})) AS band")
     )
     wanted = scenarios.grid_days().where(scenarios.wanted)
-    steps = wanted.selectExpr(
-        *keys, "day", f"day div {_BAND_DAYS} AS band", f"{date_digits('grid_date')} AS day_digits"
-    )
-    on = [*keys, "band"]
-    times = by_currency("usd_node_times", "eur_node_times")
+    steps = wanted.selectExpr(*on[:-1], "day", f"day div {_BAND_DAYS} AS band", f"{date_digits('grid_date')} AS digits")
+    node = f"least((pay_digits - digits) div 10000, {model.curve_nodes - 1})"
     return (
         spread(steps, *on)
-        .join(scenarios.days, "day")
         .join(spread(dated, *on).hint("shuffle_hash"), on)
         .where("from_day <= day AND day < until_day")
-        .selectExpr("*", f"int(least((pay_digits - day_digits) div 10000, {model.curve_nodes - 1})) AS node")
-        .selectExpr("*", f"(pay_time - {times}[node]) / ({times}[node + 1] - {times}[node]) AS share")
+        .selectExpr("*", f"{node_id(model, 'day', f'int({is_eur})', node)} AS node_id")
+        .join(curve_nodes(scenarios.days, model), "node_id", "left")
         .selectExpr(
             *claims.columns,
             "band",
             "day",
-            f"IF(day = 0, log_df_today, {interpolated(by_currency('usd_log_nodes', 'eur_log_nodes'))}) AS log_df",
-            f"{interpolated(node_loadings(model))} AS loading",
+            "IF(day = 0, log_df_today, level_base + level_slope * pay_time) AS log_df",
+            "loading_base + loading_slope * pay_time AS loading",
         )
     )
 

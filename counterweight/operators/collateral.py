@@ -16,7 +16,7 @@ from counterweight.functions.sql import exprs, is_finite, literal
 from counterweight.model import PFE_QUANTILE
 from counterweight.operators.ranking import order_statistics, quantile_rank
 from counterweight.operators.relational import latest_per_key, spread
-from counterweight.operators.tiles import Columns, Sequences
+from counterweight.operators.tiles import Columns, Sequences, pack_numbers, unpack_numbers
 
 # The standard agreement, in USD: independent amounts, thresholds, minimum transfer amounts, the unit
 # that transfers are rounded to, and the collateral held on the valuation date.
@@ -115,11 +115,11 @@ def ledger_of_paths(paths: DataFrame) -> DataFrame:
             step, npv = batch["cells"].flatten().flatten()
             lengths = batch["cells"].value_lengths().to_numpy()
             runs = Sequences(np.cumsum(lengths) - lengths, len(npv))
-            figures = settle_margin(npv.to_numpy()[:, None], runs, Columns(batch["terms"]))
+            figures = settle_margin(npv.to_numpy()[:, None], runs, unpack_numbers(batch["terms"], list(DEFAULT_TERMS)))
             owners = batch.select(keys).take(runs.per_row(np.arange(batch.num_rows)))
             yield pa.record_batch([*owners.columns, step, npv, *(figures[name].ravel() for name in LEDGER_FIGURES)], names)
 
-    packed = paths.selectExpr(*keys, "cells", f"struct({', '.join(DEFAULT_TERMS)}) AS terms")
+    packed = paths.selectExpr(*keys, "cells", f"{pack_numbers(paths, list(DEFAULT_TERMS))} AS terms")
     return packed.mapInArrow(settle_paths, schema)
 
 

@@ -50,15 +50,10 @@ def discount_curves(pillars: DataFrame) -> DataFrame:
     )
 
 
-def curve_table(curves: DataFrame) -> DataFrame:
-    """A table with a ``curve`` column, prepared as the lookup side of joins."""
-    return lookup_table(curves, size="sum(size(curve))")
-
-
 def curve_lookup(points: DataFrame, curves: DataFrame, day: str) -> DataFrame:
     """Add the ``discount_factor`` at ``day`` to rows that name a curve; null if it is missing."""
     time = curve_time("curve_name", "as_of", day)
-    joined = points.selectExpr("*", f"{time} AS curve_time").join(curve_table(curves), ["curve_name", "as_of"], "left")
+    joined = points.selectExpr("*", f"{time} AS curve_time").join(lookup_table(curves), ["curve_name", "as_of"], "left")
     return joined.selectExpr(*points.columns, f"{factor('curve', 'curve_time')} AS discount_factor")
 
 

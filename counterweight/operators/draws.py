@@ -35,17 +35,20 @@ class Paths:
     Attributes:
         table: ``path_id``, its position ``path_no`` from 0, and finite ``draws``.
         count: The number of paths.
+        n_draws: The most draws that a path keeps.
         reach: A generous bound on how far these draws take a short rate from its mean.
     """
 
     table: DataFrame
     count: int
+    n_draws: int
     reach: float
 
     @classmethod
     def prepare(cls, draws: DataFrame, model: Model, n_steps: int) -> "Paths":
         """Number the paths and keep the draws of ``n_steps`` steps. Null and non-finite draws count as 0."""
-        needed = f"slice(draws, 1, {n_steps * model.draws_per_step})"
+        n_draws = n_steps * model.draws_per_step
+        needed = f"slice(draws, 1, {n_draws})"
         clean = draws.selectExpr("path_id", f"transform({needed}, z -> IF({is_finite('z')}, z, 0D)) AS draws")
         count, first_id, last_id, excursion = clean.selectExpr(
             "count(*)", "min(path_id)", "max(path_id)", f"max({_weekly_excursion(model)})"
@@ -58,7 +61,7 @@ class Paths:
             numbered = sorted_index(clean, ["path_id"], "path_no")
         # On a daily grid, draws of one sign go sqrt(7) times as far as on a weekly one.
         usual = 3 * model.rate_deviation(7 * n_steps / model.grid_basis)
-        return cls(numbered, count, 3 * max(excursion, usual))
+        return cls(numbered, count, n_draws, 3 * max(excursion, usual))
 
     @property
     def n_blocks(self) -> int:

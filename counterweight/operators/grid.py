@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
+from counterweight.operators.relational import spread
 from counterweight.operators.schedules import COUNTERPARTY, unpaid
 from counterweight.sources.scratch import stage_measured
 
@@ -54,10 +55,10 @@ def netting_horizon(trades: DataFrame, as_of: date, keys: Sequence[str] = COUNTE
 def valuation_dates(
     horizon: DataFrame, cashflows: DataFrame, as_of: date, keys: Sequence[str] = COUNTERPARTY
 ) -> DataFrame:
-    """Add ``days``, the sorted days from today of each set's weekly dates and coming fixing dates."""
+    """Add ``days``: each set's weekly dates and the coming fixing dates of its netted cash flows, from today."""
     today = literal(as_of)
     resets = (
-        cashflows.where(f"fixing_date >= {today}")
+        spread(cashflows.where(f"fixing_date >= {today}"), *keys)
         .groupBy(*keys)
         .agg(*exprs(f"collect_set(datediff(fixing_date, {today})) AS reset_days"))
     )
@@ -93,7 +94,8 @@ def valuation_grid(
     Fixing dates are on the grid because a coupon's rate is read from the path on the day it fixes.
     """
     dates = valuation_dates(netting_horizon(trades, model.as_of, keys), cashflows, model.as_of, keys)
-    return grid_steps(dates, model).selectExpr(*keys, "step", "grid_date", "t", "dt", "last_maturity", "horizon_years")
+    steps = grid_steps(dates, model)
+    return steps.selectExpr(*keys, "step", "grid_date", "t", "dt", "last_maturity", "horizon_years")
 
 
 def shared_grid(grid: Grid, model: Model) -> DataFrame:

@@ -22,7 +22,7 @@ from counterweight.functions.parsing import (
 )
 from counterweight.functions.sql import exprs, first_failure
 from counterweight.operators.ranking import sorted_index
-from counterweight.operators.relational import where_computed
+from counterweight.operators.relational import computed_once
 
 _SWING_FIGURES = (
     "volume", "spot", "risk_free", "dividend_yield", "bs_vol",
@@ -98,7 +98,8 @@ def classify_lines(lines: DataFrame, products: Collection[str] = tuple(TAGS)) ->
         WHEN layout = 'legacy' THEN 'legacy'
         ELSE product END"""
     checked = normalize_terms(lines, products).selectExpr("*", f"CASE product {' '.join(reasons)} END AS reason")
-    return checked.selectExpr("*", f"{route} AS route")
+    routed = checked.selectExpr("*", f"{route} AS route")
+    return computed_once(routed, *(name for name in routed.columns if name not in (*lines.columns, "trade_id")))
 
 
 def route_instruments(lines: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def product_lines(lines: DataFrame, products: Collection[str], layout: str = "cu
     """The routed lines, valid or rejected, of some products in one layout."""
     mentions_tag = " OR ".join(f"contains(line_text, '{TAGS[product]}')" for product in products)
     candidates = lines.where(f"layout = '{layout}' AND ({mentions_tag})").distinct()
-    return where_computed(classify_lines(candidates, products), "product IS NOT NULL")
+    return classify_lines(candidates, products).where("product IS NOT NULL")
 
 
 def book(routed: DataFrame, route: str) -> DataFrame:
@@ -133,7 +134,7 @@ def rejected_lines(routed: DataFrame) -> DataFrame:
 def counterparties(routed: DataFrame) -> DataFrame:
     """Every counterparty that a line names, numbered in ascending order, with what it holds."""
     holdings = (f"count_if(route = '{product}') AS n_{product}s" for product in TAGS)
-    named = where_computed(routed, "counterparty IS NOT NULL")
+    named = routed.where("counterparty IS NOT NULL")
     counts = named.groupBy("counterparty").agg(*exprs("count(*) AS n_lines", *holdings))
     listed = sorted_index(counts, ["counterparty"], "position")
     return listed.selectExpr("counterparty", "position + 1 AS list_no", *counts.columns[1:])

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from counterweight.functions.parsing import field, parse_date, parse_number
 from counterweight.functions.sql import exprs, literal
 from counterweight.operators.calendars import FIXING_CALENDAR, SETTLEMENT_CALENDAR, business_days, shift_date
-from counterweight.operators.relational import latest_per_key, where_computed
+from counterweight.operators.relational import computed_once, latest_per_key
+from counterweight.sources.scratch import lookup_table
 
 ARRIVAL_ORDER = ("received_at", "line_id")
 FIXING_KEYS = ("index_name", "fixing_date")
@@ -27,7 +28,7 @@ def numeric_rows(lines: DataFrame, date_name: str, value_name: str) -> DataFrame
         .selectExpr("*", f"{field('parts', 0)} AS date_text", f"{field('parts', 1)} AS value_text")
         .selectExpr(*others, f"{parse_date('date_text')} AS {date_name}", f"{parse_number('value_text')} AS {value_name}")
     )
-    return where_computed(parsed, f"{date_name} IS NOT NULL AND {value_name} IS NOT NULL")
+    return computed_once(parsed, date_name, value_name, where=f"{date_name} IS NOT NULL AND {value_name} IS NOT NULL")
 
 
 def fixing_versions(lines: DataFrame, quoted_per: float = PERCENT) -> DataFrame:
@@ -77,16 +78,14 @@ def load_forward_prices(lines: DataFrame) -> DataFrame:
 def rates_in_force(fixings: DataFrame, index_name: str, as_of: date) -> DataFrame:
     """For each day from an index's first fixing to ``as_of``, its latest ``rate`` and ``rate_date``.
 
-    This turns an as-of join into an equi-join. It is broadcast: dates start in 1901, so there is at
-    most one row for each day since then.
+    This lookup table turns an as-of join into an equi-join.
     """
     today = literal(as_of)
     last_day = f"coalesce(date_sub(lead(fixing_date) OVER (PARTITION BY index_name ORDER BY fixing_date), 1), {today})"
-    return (
+    return lookup_table(
         fixings.where(f"index_name = {literal(index_name)} AND fixing_date <= {today}")
         .selectExpr("fixing_date AS rate_date", "rate", f"{last_day} AS last_day")
         .selectExpr("explode(sequence(rate_date, last_day)) AS fixing_date", "rate", "rate_date")
-        .hint("broadcast")
     )
 
 

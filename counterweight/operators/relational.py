@@ -15,13 +15,14 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return latest.selectExpr(*(name if name in keys else f"latest.{name} AS {name}" for name in rows.columns))
 
 
-def where_computed(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter on columns that were costly to compute, without computing them again.
+def computed_once(rows: DataFrame, *columns: str, where: str = "true") -> DataFrame:
+    """Keep filters, this one and later ones, from computing costly ``columns`` again.
 
-    Catalyst pushes a plain filter below a projection by copying the projected expressions into it,
-    once per mention. A generator that yields one row or none filters just as well, and stays put.
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once
+    per mention. It can't push past a generator, so the columns are passed through one, and end up last.
     """
-    return rows.selectExpr("*", f"explode(IF({condition}, array(true), NULL)) AS is_kept").drop("is_kept")
+    listed = ", ".join(columns)
+    return rows.selectExpr(f"* EXCEPT ({listed})", f"inline(IF({where}, array(struct({listed})), NULL))")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

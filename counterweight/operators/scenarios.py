@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.curves import forward_rate, log_factor
+from counterweight.functions.dates import date_digits
 from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
 from counterweight.operators.curves import TodayCurves
@@ -20,42 +21,69 @@ from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.relational import salted_join
 from counterweight.operators.tiles import Tile, Tiling, explode_paths
+from counterweight.session import run_together
+from counterweight.sources.scratch import lookup_table
 
 CURRENCIES = ("USD", "EUR")
 
+# A leg's last payment may roll past the trade's maturity, but not out of its month.
+_LONGEST_ROLL = 31
 
-def node_loadings(model: Model) -> str:
-    """An SQL array of how far the log factor at each annual node falls per unit of gap."""
-    return f"array({', '.join(literal(model.rate_loading(years)) for years in range(model.curve_nodes + 1))})"
 
+def node_id(model: Model, day: str, currency: str, node: str) -> str:
+    """The single number that ``curve_nodes`` is looked up by. ``currency`` is a position in ``CURRENCIES``."""
+    return f"(({day} * {len(CURRENCIES)}L + {currency}) * {model.curve_nodes} + {node})"
 
-def model_days(spark: SparkSession, curves: TodayCurves, model: Model, horizon_days: int) -> DataFrame:
-    """The path-free part of the model, with one row for each ``day`` from today to the horizon.
 
-    Per currency: the ``mean`` short rate, and the ``log_nodes`` of that day's curve at a gap of 0,
-    with their ``node_times``. Node 0 is the day itself. Trade dates end in the 23rd century, which
-    bounds the table, so it is broadcast.
+def model_days(spark: SparkSession, curves: TodayCurves, model: Model, last_day: int) -> DataFrame:
+    """The path-free part of the model, with one row for each ``day`` from today to ``last_day``.
+
+    Per currency: the ``mean`` short rate; today's ``log_df`` to that day; and the ``log_nodes`` of that
+    day's own curve at a gap of 0, with their ``node_times``. Node 0 is the day itself.
     """
-    speed, vol = literal(model.mean_reversion), literal(model.rate_vol)
-    days = spark.range(horizon_days + 1).selectExpr("int(id) AS day", f"id / {literal(model.grid_basis)} AS t")
-    days = curves.attach(days).selectExpr(
-        "*",
-        f"transform(sequence(0, {model.curve_nodes}), k -> add_months({literal(model.as_of)} + day, 12 * k)) AS dates",
-        f"pow({vol} * expm1(-{speed} * t) / {speed}, 2) / 2 AS convexity",
-        f"-{vol} * {vol} * expm1(-2 * {speed} * t) / (2 * {speed}) AS gap_variance",
+    speed, vol, nodes = literal(model.mean_reversion), literal(model.rate_vol), range(model.curve_nodes + 1)
+    loadings = f"array({', '.join(literal(model.rate_loading(years)) for years in nodes)})"
+    days = spark.range(last_day + 1).selectExpr(
+        "int(id) AS day", f"{literal(model.as_of)} + int(id) AS date", f"id / {literal(model.grid_basis)} AS t"
     )
-    columns = []
+    levels, columns = [], []
     for currency in CURRENCIES:
         name = currency.lower()
-        level = log_factor(f"{name}_curve", "(t + k)")
-        days = days.selectExpr("*", f"transform(dates, (node_date, k) -> {level}) AS {name}_levels")
+        levels.append(f"transform({loadings}, (loading, k) -> {log_factor(f'{name}_curve', '(t + k)')}) AS {name}_levels")
+        levels.append(f"{curves.time(currency, 'date')} AS {name}_time")
         node = f"{name}_levels[k] - {name}_levels[0] - loading * (convexity + loading * gap_variance / 2)"
         columns += [
             f"{forward_rate(f'{name}_curve', 't')} + convexity AS {name}_mean",
-            f"transform({node_loadings(model)}, (loading, k) -> {node}) AS {name}_log_nodes",
+            f"{log_factor(f'{name}_curve', f'{name}_time')} AS {name}_log_df",
+            f"transform({loadings}, (loading, k) -> {node}) AS {name}_log_nodes",
             f"transform(dates, node_date -> {curves.time(currency, 'node_date')}) AS {name}_node_times",
         ]
-    return days.selectExpr("day", *columns).hint("broadcast")
+    days = curves.attach(days).selectExpr(
+        "*",
+        *levels,
+        f"transform({loadings}, (loading, k) -> add_months(date, 12 * k)) AS dates",
+        f"pow({vol} * expm1(-{speed} * t) / {speed}, 2) / 2 AS convexity",
+        f"-{vol} * {vol} * expm1(-2 * {speed} * t) / (2 * {speed}) AS gap_variance",
+    )
+    return days.selectExpr("day", f"{date_digits('date')} AS digits", *columns)
+
+
+def curve_nodes(days: DataFrame, model: Model) -> DataFrame:
+    """``model_days`` by ``node_id``: from each node to the next, the log factor and its loading as lines in time.
+
+    The loading is how far the log factor falls per unit of gap.
+    """
+    loadings = f"array({', '.join(literal(model.rate_loading(years)) for years in range(model.curve_nodes + 1))})"
+    currencies = (f"{n}, {name.lower()}_node_times, {name.lower()}_log_nodes" for n, name in enumerate(CURRENCIES))
+    lines = []
+    for name, values in (("level", "levels"), ("loading", loadings)):
+        slope = f"({values}[node + 1] - {values}[node]) / (times[node + 1] - times[node])"
+        lines += [f"{values}[node] - {slope} * times[node] AS {name}_base", f"{slope} AS {name}_slope"]
+    return (
+        days.selectExpr("day", f"stack({len(CURRENCIES)}, {', '.join(currencies)}) AS (currency, times, levels)")
+        .selectExpr("*", f"explode(sequence(0, {model.curve_nodes - 1})) AS node")
+        .selectExpr(f"{node_id(model, 'day', 'currency', 'node')} AS node_id", *lines)
+    )
 
 
 @dataclass(frozen=True)
@@ -75,8 +103,13 @@ class Scenarios:
     @classmethod
     def build(cls, model: Model, curves: TodayCurves, grid: Grid, draws: DataFrame) -> "Scenarios":
         """Fit the model to today's curves over the grid's horizon and prepare the draws."""
-        days = model_days(draws.sparkSession, curves, model, grid.horizon_days)
-        return cls(model, curves, grid, Paths.prepare(draws, model, grid.last_step), days)
+        spark = draws.sparkSession
+        paths, days = run_together(
+            spark,
+            lambda: Paths.prepare(draws, model, grid.last_step),
+            lambda: lookup_table(model_days(spark, curves, model, grid.horizon_days + _LONGEST_ROLL)),
+        )
+        return cls(model, curves, grid, paths, days)
 
     def on(self, table: DataFrame, keys: Sequence[str] | None = None, n_rows: int | None = None) -> "Scenarios":
         """The same scenarios on a table derived from the grid, whose sets still run from step 0 without gaps."""
@@ -98,16 +131,20 @@ class Scenarios:
             *trades.columns, f"filter(days, d -> d <= datediff(last_date, {literal(self.model.as_of)})) AS days"
         )
 
-    def attach_inputs(self, **details: DataFrame) -> Tiling:
-        """Bring every step together with its model figures, its rows of ``details`` and the draws."""
+    def attach_inputs(self, *figures: str, **details: DataFrame) -> Tiling:
+        """Bring every step together with its model figures, any further ``figures``, its ``details`` and the draws."""
         speed, vol = literal(self.model.mean_reversion), literal(self.model.rate_vol)
         year_days = "datediff(add_months(grid_date, 12), grid_date)"
         steps = (
             self.grid_days()
             .join(self.days, "day")
             .selectExpr(
-                *self.grid.table.columns,
+                *self.grid.keys,
+                *figures,
+                "step",
                 "day",
+                "t",
+                "dt",
                 f"{self.wanted} AS is_wanted",
                 "usd_mean",
                 "eur_mean",
@@ -117,7 +154,8 @@ class Scenarios:
                 f"{literal(self.model.rate_loading(1))} / {year_days} AS daily_loading",
             )
         )
-        return Tiling(steps, self.grid.n_rows, self.grid.keys, self.paths, details)
+        labels = [f"{literal(self.model.as_of)} + day AS grid_date", f"day / {literal(self.model.grid_basis)} AS t"]
+        return Tiling(steps, self.grid.n_rows, self.grid.keys, self.paths, details, labels)
 
 
 class Market:
@@ -181,7 +219,7 @@ def market_paths(scenarios: Scenarios, *figures: str) -> DataFrame:
         market = Market(tile, model)
         return {name: getattr(market, name) for name in figures}
 
-    slices = scenarios.attach_inputs().by_step(measure, figures, carry=["step"])
+    slices = scenarios.attach_inputs().by_step(measure, figures)
     return explode_paths(slices).selectExpr(*scenarios.grid.keys, "path_id", "step", *figures)
 
 
@@ -210,8 +248,8 @@ def scenario_curves(scenarios: Scenarios) -> DataFrame:
         )
         return f"array({', '.join(nodes)}) AS {name}_factors"
 
-    gaps = explode_paths(scenarios.attach_inputs().by_step(measure, ["usd_gap", "eur_gap"], carry=["step", "day"]))
-    return gaps.join(scenarios.days, "day").selectExpr(
+    gaps = explode_paths(scenarios.attach_inputs().by_step(measure, ["usd_gap", "eur_gap"]))
+    return gaps.selectExpr("*", f"datediff(grid_date, {literal(model.as_of)}) AS day").join(scenarios.days, "day").selectExpr(
         *scenarios.grid.keys, "path_id", "step", factors("usd"), factors("eur")
     )
 
@@ -221,17 +259,27 @@ def scenario_fixings(scenarios: Scenarios, resets: DataFrame) -> DataFrame:
 
     ``resets`` has one row per netting set and ``fixing_date``, with ``value_date`` and ``index_end``.
     """
-    model, keys = scenarios.model, scenarios.grid.keys
+    model, keys, today = scenarios.model, scenarios.grid.keys, literal(scenarios.model.as_of)
     dates = resets.selectExpr(*keys, "fixing_date AS grid_date", "value_date", "index_end")
-    steps = scenarios.grid.table.join(dates.hint("shuffle_hash"), [*keys, "grid_date"], "left").selectExpr(
-        "*", "coalesce(datediff(index_end, value_date), 1) AS index_days"
+    steps = scenarios.grid.table.join(dates.hint("shuffle_hash"), [*keys, "grid_date"], "left")
+    tiling = (
+        scenarios.on(steps)
+        .at("value_date IS NOT NULL")
+        .attach_inputs(
+            f"coalesce(datediff(value_date, {today}), 0) AS value_day",
+            "coalesce(datediff(index_end, value_date), 1) AS index_days",
+        )
     )
 
     def measure(tile: Tile) -> dict[str, np.ndarray]:
-        return {"rate": index_rate(Market(tile, model).daily_rate, tile.steps["index_days"])}
-
-    carry = ["step", "grid_date", "value_date", "index_end"]
-    slices = scenarios.on(steps).at("value_date IS NOT NULL").attach_inputs().by_step(measure, ["rate"], carry=carry)
-    return explode_paths(slices).selectExpr(
-        *keys, "path_id", "grid_date AS fixing_date", "step", "value_date", "index_end AS end_date", "rate"
+        return {**tile.steps, "rate": index_rate(Market(tile, model).daily_rate, tile.steps["index_days"])}
+
+    return explode_paths(tiling.by_step(measure, ["rate"], scalars=["value_day", "index_days"])).selectExpr(
+        *keys,
+        "path_id",
+        "grid_date AS fixing_date",
+        "step",
+        f"{today} + int(value_day) AS value_date",
+        f"{today} + int(value_day + index_days) AS end_date",
+        "rate",
     )

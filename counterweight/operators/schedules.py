@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.dates import act_360, add_tenor, months_apart, thirty_360
 from counterweight.functions.sql import exprs, literal
-from counterweight.model import FLOATING_INDEX
 from counterweight.operators.calendars import FIXING_CALENDAR, SETTLEMENT_CALENDAR, Calendar
-from counterweight.operators.market_data import rates_in_force
 
 COUNTERPARTY = ("counterparty",)
 
@@ -121,13 +119,12 @@ def reset_dates(cashflows: DataFrame, as_of: date, keys: Sequence[str] = COUNTER
     )
 
 
-def coupon_fixings(cashflows: DataFrame, fixings: DataFrame, as_of: date, max_age: int | None = None) -> DataFrame:
+def coupon_fixings(cashflows: DataFrame, rates: DataFrame, max_age: int | None = None) -> DataFrame:
     """Add ``rate``, ``rate_date`` and ``age_days`` to floating periods already fixed, and fill their ``amount``.
 
-    The rate is the latest on or before the fixing date, and at most ``max_age`` days old if that is
-    given. Periods without one keep nulls.
+    ``rates`` are the index's ``rates_in_force``: the latest on or before each date. If ``max_age`` is
+    given, a rate may be at most that many days old. Periods without one keep nulls.
     """
-    rates = rates_in_force(fixings, FLOATING_INDEX, as_of)
     if max_age is not None:
         rates = rates.where(f"datediff(fixing_date, rate_date) <= {max_age:d}")
     return cashflows.join(rates, "fixing_date", "left").selectExpr(

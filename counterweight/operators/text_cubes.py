@@ -12,7 +12,11 @@ Paths have no ids. A grid file holds the year fraction of each step, one per lin
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from counterweight.functions.parsing import parse_number
 from counterweight.functions.sql import exprs, first_failure
@@ -96,21 +100,10 @@ def parse_text_cubes(lines: DataFrame) -> TextCubes:
     return TextCubes(cells.select(*RUN_KEYS, "path_id", "step", "t", "npv", "npv_coll"), checks)
 
 
-def six_decimals(value: str) -> str:
-    """A double with exactly six decimals and no exponent.
-
-    Whole numbers are far cheaper to print than doubles, so ``format_string`` is kept for huge values.
-    """
-    size = f"abs({value})"
-    millionths = f"(bigint({size}) * 1000000 + bigint(rint(({size} - bigint({size})) * 1000000)))"
-    digits = f"string({millionths} div 1000000), '.', lpad(string({millionths} % 1000000), 6, '0')"
-    return f"IF({size} < 1e12D, concat(IF({value} < 0, '-', ''), {digits}), format_string('%.6f', {value}))"
-
-
-def matrix_text(npv: str, npv_coll: str) -> str:
-    """The bracketed matrix of one path, from its two arrays of values."""
-    line = f"concat({six_decimals('plain')}, ' ', {six_decimals('secured')})"
-    return f"concat('[[', array_join(zip_with({npv}, {npv_coll}, (plain, secured) -> {line}), ']\\n ['), ']]')"
+def with_matrix_text(paths: DataFrame) -> DataFrame:
+    """Replace each path's arrays ``npv`` and ``npv_coll`` by its bracketed ``matrix_text``."""
+    render = F.arrow_udf(_matrices, "STRING")
+    return paths.withColumn("matrix_text", render("npv", "npv_coll")).drop("npv", "npv_coll")
 
 
 def path_matrices(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -122,10 +115,27 @@ def path_matrices(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     indexed = sorted_index(paths, [*keys, "path_id"], "position")
     starts = indexed.groupBy(*keys).agg(*exprs("min(position) AS cube_start"))
-    return indexed.join(lookup_table(starts), list(keys)).selectExpr(
-        *keys,
-        "path_id",
-        "n_steps",
-        f"{matrix_text('cells.npv', 'cells.npv_coll')} AS matrix_text",
-        "position - cube_start AS path_no",
+    numbered = indexed.join(lookup_table(starts), list(keys)).selectExpr(
+        *keys, "path_id", "position - cube_start AS path_no", "n_steps", "cells.npv", "cells.npv_coll"
     )
+    return with_matrix_text(numbered)
+
+
+def _matrices(npv: pa.Array, npv_coll: pa.Array) -> pa.Array:
+    """Arrow prints a batch of numbers about ten times faster than Spark's string functions do."""
+    lines = pc.binary_join_element_wise(_six_decimals(npv.flatten()), _six_decimals(npv_coll.flatten()), " ")
+    by_path = pa.ListArray.from_arrays(pc.subtract(npv.offsets, npv.offsets[0]), lines)
+    return pc.binary_join_element_wise("[[", pc.binary_join(by_path, "]\n ["), "]]", "")
+
+
+def _six_decimals(numbers: pa.Array) -> pa.Array:
+    """Print whole millionths and put the point in. Values below 1 or beyond 64 bits take the slow way."""
+    values = numbers.to_numpy()
+    is_usual = (np.abs(values) >= 1) & (np.abs(values) < 9e12)
+    fraction, whole = np.modf(np.where(is_usual, values, 1))
+    millionths = whole.astype(np.int64) * 10**6 + np.rint(fraction * 10**6).astype(np.int64)
+    texts = pc.binary_replace_slice(pa.array(millionths).cast(pa.string()), -6, -6, ".")
+    if is_usual.all():
+        return texts
+    unusual, positions = np.unique(values[~is_usual] + 0.0, return_inverse=True)
+    return pc.replace_with_mask(texts, pa.array(~is_usual), pa.array([f"{value:.6f}" for value in unusual]).take(positions))

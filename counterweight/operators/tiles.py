@@ -17,12 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from counterweight.operators.draws import PATHS_PER_BLOCK, Paths
 from counterweight.session import parallelism
 
-CELLS_PER_TILE = 1_000_000
+# Small enough for a tile's matrices to stay near the processor, large enough to hide the cost of a call.
+CELLS_PER_TILE = 250_000
 
 # A step row takes about as much memory as this many cells, which matters when paths are few.
 _CELLS_PER_STEP_ROW = 32
@@ -55,48 +56,53 @@ class Sequences:
         return np.repeat(values, self.lengths, axis=0)
 
 
-class Columns:
-    """The fields of an Arrow struct array as matrices with one row per element."""
+Columns = dict[str, np.ndarray]
 
-    def __init__(self, rows: pa.StructArray) -> None:
-        self._fields = dict(zip(rows.type.names, rows.flatten()))
 
-    def __getitem__(self, name: str) -> np.ndarray:
-        field = self._fields[name]
-        values = field.flatten() if pa.types.is_list(field.type) else field
-        return values.to_numpy(zero_copy_only=False).reshape(len(field), -1 if len(field) else 1)
+def pack_numbers(rows: DataFrame, names: Sequence[str]) -> str:
+    """Numeric columns as one array of doubles, the cheapest form to hand to NumPy. The last may be an array."""
+    if isinstance(rows.schema[names[-1]].dataType, ArrayType):
+        return f"concat(array({', '.join(f'double({name})' for name in names[:-1])}), {names[-1]})"
+    return f"array({', '.join(f'double({name})' for name in names)})"
 
-    def arrow(self, name: str) -> pa.Array:
-        """A field as it arrived."""
-        return self._fields[name]
+
+def unpack_numbers(packed: pa.ListArray, names: Sequence[str]) -> Columns:
+    """Undo ``pack_numbers``, giving a matrix with one row per element for each name."""
+    matrix = packed.flatten().to_numpy().reshape(len(packed), -1 if len(packed) else len(names))
+    return dict(zip(names, np.split(matrix, range(1, len(names)), axis=1)))
 
 
 class Tile:
     """One lane of netting sets on one block of paths. Matrix rows are steps, by set and then date."""
 
-    def __init__(self, rows: pa.Table, paths: pa.Table, keys: Sequence[str]) -> None:
-        place = rows.select([*keys, "day"]).append_column("is_detail", rows["steps"].is_null())
-        order = pc.sort_indices(place, [(name, "ascending") for name in place.column_names])
-        place = place.take(order)
-        is_step = ~place["is_detail"].to_numpy()
-        latest_step = place.take(np.maximum.accumulate(np.where(is_step, np.arange(len(is_step)), 0)))
-        self._rows, self._order, self._step_row = rows, order.to_numpy(), np.cumsum(is_step) - 1
+    def __init__(self, rows: pa.Table, paths: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]]) -> None:
+        order = pc.sort_indices(rows, [(name, "ascending") for name in (*keys, "day", "source")])
+        place = rows.select([*keys, "day", "source"]).take(order)
+        self._numbers, self._order = rows["numbers"].combine_chunks(), order.to_numpy()
+        self._layouts, self._source, self._unpacked = layouts, place["source"].to_numpy(), {}
+        is_step = self._source == 0
+        latest_step = np.maximum.accumulate(np.where(is_step, np.arange(len(is_step)), 0))
+        self._step_row = np.cumsum(is_step) - 1
         self._on_grid = self._step_row >= 0
         for name in (*keys, "day"):
-            self._on_grid &= pc.equal(place[name], latest_step[name]).to_numpy()
+            self._on_grid &= pc.equal(place[name], place[name].take(latest_step)).to_numpy()
         self.paths = paths.sort_by("path_no")
         self.steps = self.details("steps")[1]
         self.shape = (int(is_step.sum()), self.paths.num_rows)
         self.sets = Sequences(np.flatnonzero(self.steps["step"] == 0), self.shape[0])
+        self.keys = place.select(keys).filter(is_step)
 
     def details(self, table: str) -> tuple[np.ndarray, Columns]:
         """The rows of a detail table that fall on a step: the matrix row of each, and its columns."""
-        wanted = self._on_grid & self._rows[table].is_valid().to_numpy()[self._order]
-        return self._step_row[wanted], Columns(self._rows[table].take(self._order[wanted]).combine_chunks())
+        if table not in self._unpacked:
+            wanted = self._on_grid & (self._source == list(self._layouts).index(table))
+            columns = unpack_numbers(self._numbers.take(self._order[wanted]), self._layouts[table])
+            self._unpacked[table] = self._step_row[wanted], columns
+        return self._unpacked[table]
 
     def draws(self, positions: np.ndarray) -> np.ndarray:
         """The draws of all paths at one position per step, counted from 1; 0 where there is none."""
-        return self._draws[np.clip(positions.ravel(), 0, len(self._draws) - 1)]
+        return self._draws.take(positions.ravel().astype(int), axis=0, mode="clip")
 
     @cached_property
     def _draws(self) -> np.ndarray:
@@ -113,74 +119,78 @@ Measure = Callable[[Tile], Mapping[str, np.ndarray]]
 class Tiling:
     """Step rows, detail rows and draws, arranged so that every tile is one group.
 
+    Apart from ``keys``, the tables hold only numbers, without nulls.
+
     Args:
-        steps: One row per netting set and step, with ``keys``, ``step``, ``day`` (days from today)
-            and ``is_wanted``.
+        steps: One row per netting set and step, with ``step``, ``day`` (days from today) and ``is_wanted``.
         n_steps: About how many rows that is.
-        details: Further tables for the measure, each with ``keys`` and the ``day`` a row belongs to.
+        details: Further tables for the measure, each with the ``day`` that a row belongs to.
+        labels: Named expressions of ``day`` to add to every slice.
     """
 
     def __init__(
-        self, steps: DataFrame, n_steps: int, keys: Sequence[str], paths: Paths, details: Mapping[str, DataFrame]
+        self,
+        steps: DataFrame,
+        n_steps: int,
+        keys: Sequence[str],
+        paths: Paths,
+        details: Mapping[str, DataFrame],
+        labels: Sequence[str] = (),
     ) -> None:
-        self._keys, self._step_schema = list(keys), steps.schema
+        self._key_fields, self._labels = [steps.schema[name] for name in keys], labels
+        tables = {"steps": steps, **details}
+        self._layouts = {
+            name: [column for column in table.columns if column not in keys and (column != "day" or table is steps)]
+            for name, table in tables.items()
+        }
+        packed = (
+            table.selectExpr(*keys, "day", f"{source} AS source", f"{pack_numbers(table, names)} AS numbers")
+            for source, (table, names) in enumerate(zip(tables.values(), self._layouts.values()))
+        )
         cores = parallelism(steps.sparkSession)
-        cells_per_block = n_steps * max(min(paths.count, PATHS_PER_BLOCK), _CELLS_PER_STEP_ROW)
-        lanes = math.ceil(max(cells_per_block / CELLS_PER_TILE, cores / paths.n_blocks))
+        lanes = _count_lanes(n_steps, paths, cores)
         n_tiles = lanes * paths.n_blocks
-        tables = [steps.selectExpr(*keys, "day", "struct(*) AS steps")]
-        for name, table in details.items():
-            fields = ", ".join(column for column in table.columns if column not in (*keys, "day"))
-            tables.append(table.selectExpr(*keys, "day", f"struct({fields}) AS {name}"))
-        rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-        lane, block = f"int(pmod(xxhash64({', '.join(keys)}), {lanes}))", f"int(path_no div {PATHS_PER_BLOCK})"
-        rows = rows.selectExpr("*", f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile")
-        draws = paths.table.selectExpr("*", f"explode(sequence({block} * {lanes}, ({block} + 1) * {lanes} - 1)) AS tile")
+        lane = f"int(pmod(xxhash64({', '.join(keys)}), {lanes}))"
+        first_tile = f"int(path_no div {PATHS_PER_BLOCK}) * {lanes}"
+        rows = reduce(DataFrame.union, packed).selectExpr("*", f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile")
+        draws = paths.table.selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {lanes - 1})) AS tile")
         tasks = min(n_tiles, _TASKS_PER_CORE * cores)
         rows, draws = (table.repartitionById(tasks, "tile").groupBy("tile") for table in (rows, draws))
         self._tiles = rows.cogroup(draws)
 
-    def by_step(
-        self,
-        measure: Measure,
-        arrays: Sequence[str] = (),
-        scalars: Sequence[str] = (),
-        carry: Sequence[str] = ("step", "grid_date", "t"),
-    ) -> DataFrame:
+    def by_step(self, measure: Measure, arrays: Sequence[str] = (), scalars: Sequence[str] = ()) -> DataFrame:
         """Apply ``measure`` to every tile and return the slices of the wanted steps.
 
         Args:
             arrays: The matrices of the measure to return. A ``path_id`` array comes with them.
             scalars: Its results with one number per step, such as sums over the block's paths.
-            carry: Columns of the step rows to pass through, besides the keys.
         """
-        carried = [*self._keys, *carry]
-        fields = [self._step_schema[name] for name in carried]
+        fields = [StructField(name, IntegerType()) for name in ("step", "day")]
         fields += [StructField(name, DoubleType()) for name in scalars]
         fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
         fields += [StructField("path_id", ArrayType(LongType()))] if arrays else []
 
         def slices(tile: Tile) -> list[pa.Array]:
-            results = measure(tile)
-            rows = np.flatnonzero(tile.steps["is_wanted"])
-            matrices = [results[name][rows] if len(rows) < tile.shape[0] else results[name] for name in arrays]
-            matrices += [np.tile(tile.paths["path_id"].to_numpy(), len(rows))] if arrays else []
+            results, is_wanted = measure(tile), tile.steps["is_wanted"].ravel() > 0
+            rows, count = slice(None) if is_wanted.all() else is_wanted, is_wanted.sum()
+            matrices = [results[name][rows] for name in arrays]
+            matrices += [np.tile(tile.paths["path_id"].to_numpy(), count)] if arrays else []
             return [
-                *(tile.steps.arrow(name).take(rows) for name in carried),
-                *(pa.array(results[name][rows]) for name in scalars),
-                *(_lists(matrix.ravel(), np.full(len(rows), tile.shape[1])) for matrix in matrices),
+                *tile.keys.filter(is_wanted).columns,
+                *(pa.array(tile.steps[name][rows].ravel().astype(np.int32)) for name in ("step", "day")),
+                *(pa.array(results[name][rows].ravel()) for name in scalars),
+                *(_lists(matrix.ravel(), np.full(count, tile.shape[1])) for matrix in matrices),
             ]
 
-        return self._apply(slices, StructType(fields))
+        keys = [field.name for field in self._key_fields]
+        return self._apply(slices, fields).selectExpr(*keys, "step", *self._labels, *(field.name for field in fields[2:]))
 
     def by_path(self, measure: Measure, arrays: Sequence[str]) -> DataFrame:
         """Apply ``measure`` and return one row per netting set and path, with arrays over its steps.
 
         All rows of one set and block come from the same task.
         """
-        keys = self._keys
-        fields = [self._step_schema[name] for name in keys]
-        fields += [StructField(name, LongType()) for name in ("path_no", "path_id")]
+        fields = [StructField(name, LongType()) for name in ("path_no", "path_id")]
         fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
 
         def whole_paths(tile: Tile) -> list[pa.Array]:
@@ -189,21 +199,22 @@ class Tiling:
                 np.concatenate([part.T.ravel() for part in np.split(results[name], sets.starts[1:])]) for name in arrays
             )
             return [
-                *(tile.steps.arrow(name).take(np.repeat(sets.starts, width)) for name in keys),
+                *tile.keys.take(np.repeat(sets.starts, width)).columns,
                 *(pa.array(np.tile(tile.paths[name].to_numpy(), len(sets.starts))) for name in ("path_no", "path_id")),
                 *(_lists(values, np.repeat(sets.lengths, width)) for values in transposed),
             ]
 
-        return self._apply(whole_paths, StructType(fields))
+        return self._apply(whole_paths, fields)
 
-    def _apply(self, columns: Callable[[Tile], list[pa.Array]], schema: StructType) -> DataFrame:
-        keys, schema = self._keys, schema.toNullable()
+    def _apply(self, columns: Callable[[Tile], list[pa.Array]], fields: list[StructField]) -> DataFrame:
+        keys, layouts = [field.name for field in self._key_fields], self._layouts
+        schema = StructType([*self._key_fields, *fields]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def evaluate_tile(rows: pa.Table, paths: pa.Table) -> pa.Table:
-            if rows["steps"].null_count == rows.num_rows:
+            if pc.min(rows["source"]).as_py() != 0:
                 return arrow_schema.empty_table()
-            return pa.Table.from_arrays(columns(Tile(rows, paths, keys)), schema=arrow_schema)
+            return pa.Table.from_arrays(columns(Tile(rows, paths, keys, layouts)), schema=arrow_schema)
 
         return self._tiles.applyInArrow(evaluate_tile, schema)
 
@@ -211,10 +222,17 @@ class Tiling:
 def explode_paths(slices: DataFrame) -> DataFrame:
     """Turn slices into one row per cell."""
     arrays = {field.name for field in slices.schema if isinstance(field.dataType, ArrayType)}
-    return slices.selectExpr("*", "explode(sequence(0, size(path_id) - 1)) AS in_block").selectExpr(
-        *(f"{name}[in_block] AS {name}" if name in arrays else name for name in slices.columns)
+    return slices.selectExpr("*", "posexplode_outer(path_id) AS (in_block, unused)").selectExpr(
+        *(f"get({name}, in_block) AS {name}" if name in arrays else name for name in slices.columns)
     )
 
 
+def _count_lanes(n_steps: int, paths: Paths, cores: int) -> int:
+    """Enough lanes to bound the tiles and use every core. A tile outweighs the copy of the draws that it needs."""
+    width = max(min(paths.count, PATHS_PER_BLOCK), _CELLS_PER_STEP_ROW)
+    steps_per_tile = max(CELLS_PER_TILE / width, 2 * paths.n_draws)
+    return math.ceil(max(n_steps / steps_per_tile, cores / paths.n_blocks))
+
+
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

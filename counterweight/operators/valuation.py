@@ -10,7 +10,7 @@ from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
 from counterweight.operators.calendars import Calendar, index_periods
 from counterweight.operators.claims import (
-    MACHINE_PRECISION,
+    FULL_PRECISION,
     Part,
     Series,
     forward_claims,
@@ -21,6 +21,7 @@ from counterweight.operators.claims import (
 from counterweight.operators.collateral import settle_margin, with_terms
 from counterweight.operators.grid import live_steps
 from counterweight.operators.scenarios import Market, Scenarios, index_rate
+from counterweight.operators.schedules import coupon_fixings
 from counterweight.operators.tiles import Measure, Tile, Tiling, explode_paths
 
 CUBE_MEASURES = ("npv", "npv_coll")
@@ -33,14 +34,16 @@ class Positions:
     """What each netting set holds, netted by date.
 
     Attributes:
-        cashflows: Unpaid swap periods, with the historical fixings filled in.
+        cashflows: Unpaid swap periods.
         forwards: Live FX forwards by maturity.
-        calendar: The calendar of the floating index.
+        rates: The ``rates_in_force`` of the floating index.
+        calendar: The calendar of that index.
         other_claims: Claims of further products, if any.
     """
 
     cashflows: DataFrame
     forwards: DataFrame
+    rates: DataFrame
     calendar: Calendar
     other_claims: DataFrame | None = None
 
@@ -77,7 +80,7 @@ class Values:
         amounts = coupons["accrual"] * index_rate(daily_rate[rows], coupons["index_days"])
         set_offset = self.tile.sets.per_row(np.arange(len(self.tile.sets.starts)) << 32)
         ends = np.searchsorted(set_offset + day.ravel(), set_offset[rows] + coupons["pay_day"].ravel())
-        values, day = np.zeros(self.tile.shape), day.astype(float)
+        values = np.zeros(self.tile.shape)
         for first, end, pay_day, amount in zip(rows, ends, coupons["pay_day"].ravel().tolist(), amounts):
             values[first:end] += amount * np.exp((day[first:end] - pay_day) * daily_rate[first:end])
         return values
@@ -120,7 +123,7 @@ class Valuation:
 
     @classmethod
     def of_claims(
-        cls, scenarios: Scenarios, claims: DataFrame, precision: float = MACHINE_PRECISION, **details: DataFrame
+        cls, scenarios: Scenarios, claims: DataFrame, precision: float = FULL_PRECISION, **details: DataFrame
     ) -> "Valuation":
         """Arrange claims, and any further detail tables, on the scenarios."""
         series = Series.fit(scenarios, precision)
@@ -133,14 +136,14 @@ class Valuation:
         scenarios: Scenarios,
         positions: Positions,
         terms: DataFrame | None = None,
-        precision: float = MACHINE_PRECISION,
+        precision: float = FULL_PRECISION,
         **details: DataFrame,
     ) -> "Valuation":
         """Arrange whole netting sets. Sets without a row in ``terms`` get the default collateral terms."""
         keys, as_of = scenarios.grid.keys, scenarios.model.as_of
-        claims = swap_claims(positions.cashflows, keys, as_of)
+        claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
         details |= {
-            "coupons": _future_coupons(scenarios, positions.cashflows, positions.calendar),
+            "coupons": _future_coupons(scenarios, positions),
             "terms": with_terms(scenarios.grid.table.where("step = 0").selectExpr(*keys, "0 AS day"), terms),
         }
         if scenarios.model.forward_formula == "static":
@@ -172,17 +175,17 @@ class Valuation:
         return lambda tile: figures(Values(tile, model, series))
 
 
-def swap_scenario_npv(scenarios: Scenarios, cashflows: DataFrame, calendar: Calendar) -> DataFrame:
+def swap_scenario_npv(scenarios: Scenarios, positions: Positions) -> DataFrame:
     """The two legs and the value of each netting set's swaps, on every path and step."""
-    keys = scenarios.grid.keys
+    keys, cashflows = scenarios.grid.keys, coupon_fixings(positions.cashflows, positions.rates)
     claims = swap_claims(cashflows, keys, scenarios.model.as_of, floating=Part.FLOATING_LEG)
-    valuation = Valuation.of_claims(scenarios, claims, coupons=_future_coupons(scenarios, cashflows, calendar))
+    valuation = Valuation.of_claims(scenarios, claims, coupons=_future_coupons(scenarios, positions))
 
     def legs(values: Values) -> dict[str, np.ndarray]:
         floating = values.claims(Part.FLOATING_LEG) + values.running_coupons()
         return {"fixed_leg": values.claims(Part.DOLLARS), "floating_leg": floating}
 
-    cells = explode_paths(valuation.by_step(legs, arrays=["fixed_leg", "floating_leg"], carry=["step"]))
+    cells = explode_paths(valuation.by_step(legs, arrays=["fixed_leg", "floating_leg"]))
     return cells.selectExpr(*keys, "path_id", "step", "fixed_leg", "floating_leg", "fixed_leg + floating_leg AS npv")
 
 
@@ -202,16 +205,17 @@ def fx_forward_scenario_npv(scenarios: Scenarios, forwards: DataFrame) -> DataFr
             "static_npv": values.static_forwards(),
         }
 
-    slices = valuation.by_step(figures, arrays=["npv", "static_npv"], scalars=["n_forwards"], carry=["step"])
+    slices = valuation.by_step(figures, arrays=["npv", "static_npv"], scalars=["n_forwards"])
     return explode_paths(slices).selectExpr(
         *keys, "path_id", "step", "bigint(n_forwards) AS n_forwards", "npv", "static_npv"
     )
 
 
-def _future_coupons(scenarios: Scenarios, cashflows: DataFrame, calendar: Calendar) -> DataFrame:
+def _future_coupons(scenarios: Scenarios, positions: Positions) -> DataFrame:
     """The floating coupons that paths will fix, each on its fixing ``day``."""
     today = literal(scenarios.model.as_of)
-    return index_periods(cashflows.where(f"fixing_date > {today} AND signed_notional != 0"), calendar).selectExpr(
+    unfixed = positions.cashflows.where(f"fixing_date > {today} AND signed_notional != 0")
+    return index_periods(unfixed, positions.calendar).selectExpr(
         *scenarios.grid.keys,
         f"datediff(fixing_date, {today}) AS day",
         f"datediff(pay_date, {today}) AS pay_day",

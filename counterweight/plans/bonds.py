@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import is_positive, literal
-from counterweight.model import AS_OF
+from counterweight.model import AS_OF, FLOATING_INDEX
 from counterweight.operators import bonds, bootstrap
 from counterweight.operators.calendars import EURO_CALENDAR, Calendar
-from counterweight.operators.market_data import load_fixings
+from counterweight.operators.market_data import load_fixings, rates_in_force
 from counterweight.session import run_together
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.outputs import Outputs
@@ -87,17 +87,20 @@ class _BondMarket:
 
     def __init__(self, inputs: Inputs, as_of: date) -> None:
         holidays = inputs["holidays"]
-        self.as_of, self.fixings = as_of, load_fixings(inputs["fixing_lines"])
+        self.as_of = as_of
         self.quotes = inputs["rate_quotes"].where(f"as_of = {literal(as_of)}")
         self.bonds = _checked_bonds(inputs)
         self.valid_bonds = self.bonds.where("reason IS NULL").drop("reason")
-        self.calendar, self.settlement_calendar = run_together(
-            inputs.spark, lambda: Calendar(holidays), lambda: Calendar(holidays, lag=bootstrap.SETTLEMENT_LAG)
+        self.calendar, self.settlement_calendar, self.rates = run_together(
+            inputs.spark,
+            lambda: Calendar(holidays),
+            lambda: Calendar(holidays, lag=bootstrap.SETTLEMENT_LAG),
+            lambda: rates_in_force(load_fixings(inputs["fixing_lines"]), FLOATING_INDEX, as_of),
         )
         self.curves = bootstrap.curves_of_day(self.quotes, self.settlement_calendar, as_of)
 
     def cashflows(self, book: DataFrame) -> DataFrame:
-        return bonds.bond_cashflows(book, self.calendar, self.curves, self.fixings, self.as_of)
+        return bonds.bond_cashflows(book, self.calendar, self.curves, self.rates, self.as_of)
 
     def outstanding(self, book: DataFrame) -> DataFrame:
         settled = bonds.with_settlement(book, self.settlement_calendar, self.as_of)

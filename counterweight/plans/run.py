@@ -1,24 +1,24 @@
 """The chain from raw lines to a valuation, as one object that builds each link on first use."""
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterweight.model import DEFAULT_PATHS, DEFAULT_SEED, Model
+from counterweight.model import DEFAULT_PATHS, DEFAULT_SEED, FLOATING_INDEX, Model
 from counterweight.operators import instruments, schedules
 from counterweight.operators.calendars import FIXING_CALENDAR, SETTLEMENT_CALENDAR, Calendar
 from counterweight.operators.collateral import terms_in_force
 from counterweight.operators.curves import TodayCurves
 from counterweight.operators.draws import scenario_shocks
 from counterweight.operators.grid import Grid, valuation_grid
-from counterweight.operators.market_data import PERCENT, load_discount_curves, load_fixings
+from counterweight.operators.market_data import PERCENT, load_discount_curves, load_fixings, rates_in_force
 from counterweight.operators.relational import spread
 from counterweight.operators.scenarios import CURRENCIES, Scenarios
 from counterweight.operators.valuation import Positions, Valuation
 from counterweight.session import run_together
 from counterweight.sources.inputs import Data, Inputs
-from counterweight.sources.scratch import stage
+from counterweight.sources.scratch import lookup_table, stage
 
 _LAYOUTS = {"counterparty": "current", "file_name": "legacy"}
 
@@ -87,8 +87,8 @@ class ValuationRun:
     @cached_property
     def trades(self) -> DataFrame:
         """All swaps and forwards, with their settlement and maturity."""
-        book, calendar = run_together(self.spark, lambda: self.book, lambda: self.calendar)
-        return schedules.trade_maturities(book, calendar)
+        self.prepare("book", "calendar")
+        return schedules.trade_maturities(self.book, self.calendar)
 
     @cached_property
     def unpaid_cashflows(self) -> DataFrame:
@@ -113,8 +113,9 @@ class ValuationRun:
         return Grid.save(self.grid_table, self.keys)
 
     @cached_property
-    def fixings(self) -> DataFrame:
-        return load_fixings(self.inputs["fixing_lines"], self.settings.fixings_quoted_per)
+    def rates(self) -> DataFrame:
+        fixings = load_fixings(self.inputs["fixing_lines"], self.settings.fixings_quoted_per)
+        return rates_in_force(fixings, FLOATING_INDEX, self.as_of)
 
     @cached_property
     def curves(self) -> TodayCurves:
@@ -125,45 +126,51 @@ class ValuationRun:
         """Today's collateral agreements, or None if all sets get the default terms."""
         if self.keys != schedules.COUNTERPARTY or "csa_terms" not in self.inputs:
             return None
-        return terms_in_force(self.inputs["csa_terms"], self.as_of)
+        return lookup_table(terms_in_force(self.inputs["csa_terms"], self.as_of))
 
     @cached_property
     def scenarios(self) -> Scenarios:
-        _, grid = run_together(self.spark, lambda: self.curves, lambda: self.grid)
-        return self.scenarios_on(grid, self.model)
+        self.prepare("curves", "grid")
+        return self.scenarios_on(self.grid, self.model)
 
     @cached_property
     def positions(self) -> Positions:
-        return Positions(self.with_fixings(self.netted_cashflows), self.netted_forwards, self.calendar)
+        return Positions(self.netted_cashflows, self.netted_forwards, self.rates, self.calendar)
 
     @cached_property
     def valuation(self) -> Valuation:
         """All netting sets under their collateral terms."""
+        self.prepare("scenarios", "rates", "terms")
         return Valuation.of(self.scenarios, self.positions, self.terms)
 
+    def prepare(self, *links: str) -> "ValuationRun":
+        """Build the named links side by side. They must not depend on one another."""
+        run_together(self.spark, *(partial(getattr, self, link) for link in links))
+        return self
+
     def netted_values(self) -> DataFrame:
         """Slices of every netting set's value, without collateral."""
+        self.prepare("scenarios", "rates")
         return Valuation.of(self.scenarios, self.positions).netting_set_npv()
 
     def swaps_and_curve(self) -> tuple[DataFrame, TodayCurves]:
         """What valuing single swaps today takes: their unpaid periods with fixings, and the USD curve."""
-        cashflows, curves = run_together(self.spark, lambda: self.unpaid_cashflows, lambda: self.load_curves("USD"))
-        return self.with_fixings(cashflows), curves
+        curves, _ = run_together(
+            self.spark, lambda: self.load_curves("USD"), lambda: self.prepare("unpaid_cashflows", "rates")
+        )
+        return schedules.coupon_fixings(self.unpaid_cashflows, self.rates), curves
 
     def of_book(self, book: DataFrame) -> "ValuationRun":
         """A run on other trades that shares this one's market data."""
         run = ValuationRun(self.spark, self.inputs, self.settings, *self.keys, book=book)
-        run.calendar, run.curves = run_together(self.spark, lambda: self.calendar, lambda: self.curves)
+        self.prepare("calendar", "curves", "rates", "terms")
+        run.calendar, run.curves, run.rates, run.terms = self.calendar, self.curves, self.rates, self.terms
         return run
 
     def load_curves(self, *names: str) -> TodayCurves:
         """Today's discount curves of the given names; an error if one is missing."""
         return TodayCurves.load(load_discount_curves(self.inputs["curve_lines"]), self.as_of, names)
 
-    def with_fixings(self, cashflows: DataFrame) -> DataFrame:
-        """Fill in the coupons that have already fixed."""
-        return schedules.coupon_fixings(cashflows, self.fixings, self.as_of)
-
     def scenarios_on(self, grid: Grid, model: Model) -> Scenarios:
         """The run's draws, supplied or seeded, under any model and on any grid."""
         wanted = self.settings.n_paths

@@ -1,3 +1,5 @@
-SELECT counterparty, path_id, step, grid_date, t, coalesce(sum(value), 0) AS npv, greatest(npv, 0) AS exposure
+-- The sum is taken in decimals, so that opposite trades cancel exactly.
+SELECT counterparty, path_id, step, grid_date, t, coalesce(sum(value::DECIMAL(38, 12)), 0)::DOUBLE AS npv,
+    greatest(npv, 0) AS exposure
 FROM market_paths LEFT JOIN trade_values USING (counterparty, path_id, step)
 GROUP BY counterparty, path_id, step, grid_date, t

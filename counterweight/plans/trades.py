@@ -6,7 +6,6 @@ from counterweight.functions.sql import literal
 from counterweight.operators import grid, present_values, schedules
 from counterweight.operators.relational import spread
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
-from counterweight.session import run_together
 from counterweight.sources.cube_files import write_time_grid
 from counterweight.sources.inputs import Data
 from counterweight.sources.outputs import Outputs
@@ -38,8 +37,8 @@ def coupon_fixings(
     spark: SparkSession, data: Data, output: str | None = None, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """The fixing of every running floating coupon. Those without one of their own day are also written out."""
-    run = ValuationRun(spark, data, settings)
-    running = run.with_fixings(run.unpaid_cashflows.where(f"leg = 'floating' AND fixing_date <= {literal(run.as_of)}"))
+    run = ValuationRun(spark, data, settings).prepare("unpaid_cashflows", "rates")
+    running = schedules.coupon_fixings(run.unpaid_cashflows.where(f"fixing_date <= {literal(run.as_of)}"), run.rates)
     columns = ("trade_id", "period_no", "counterparty", "fixing_date", "pay_date", "rate", "rate_date", "age_days")
     coupons = stage(running.select(*columns, "amount"))
     Outputs(spark, output).publish("missing_fixings", coupons.where("age_days IS DISTINCT FROM 0"))
@@ -80,6 +79,5 @@ def swap_rate_sensitivities(spark: SparkSession, data: Data, settings: RunSettin
 
 def fx_forward_values_today(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
     """The value of every live FX forward on today's curves and spot."""
-    run = ValuationRun(spark, data, settings)
-    trades, curves = run_together(spark, lambda: run.trades, lambda: run.curves)
-    return present_values.fx_forward_npv(trades, curves, run.model.fx_spot)
+    run = ValuationRun(spark, data, settings).prepare("trades", "curves")
+    return present_values.fx_forward_npv(run.trades, run.curves, run.model.fx_spot)

@@ -5,11 +5,12 @@ import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from counterweight.functions.sql import exprs
 from counterweight.sources.files import Folder
 
-BROADCAST_LIMIT = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,16 +45,24 @@ def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str
     return stage(observed), observation.get
 
 
-def lookup_table(rows: DataFrame, size: str = "count(*)") -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute the lookup side of a join once, and choose the join's strategy by its measured size.
 
-    Up to ``BROADCAST_LIMIT`` items are broadcast. A larger table is joined by shuffle, where adaptive
-    execution splits the partitions of hot keys. For rows with arrays, ``size`` should count elements.
+    Up to ``BROADCAST_BYTES`` it is broadcast. A larger table is joined by shuffle, where adaptive
+    execution splits the partitions of hot keys.
     """
     checkpoint_root(rows.sparkSession)
-    observed, observation = _observe(rows, {"size": size})
+    observed, observation = _observe(rows, {"size": f"sum({' + '.join(_bytes(field.name, field.dataType) for field in rows.schema)})"})
     saved = observed.checkpoint()
-    return saved.hint("broadcast" if (observation.get["size"] or 0) <= BROADCAST_LIMIT else "merge")
+    return saved.hint("broadcast" if (observation.get["size"] or 0) <= BROADCAST_BYTES else "merge")
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """About how much memory a value takes. Array elements must be numbers, or structs of numbers."""
+    if isinstance(kind, ArrayType):
+        width = len(kind.elementType) + 2 if isinstance(kind.elementType, StructType) else 1
+        return f"24L + {8 * width}L * coalesce(array_size({value}), 0)"
+    return f"16L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8L"
 
 
 def _observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
