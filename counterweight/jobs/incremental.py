@@ -11,7 +11,7 @@ from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
 from counterweight.session import run_together
 from counterweight.sources.inputs import Data
 from counterweight.sources.outputs import Outputs
-from counterweight.sources.scratch import stage
+from counterweight.sources.scratch import lookup_table, stage
 
 
 class RevaluedBook:
@@ -31,7 +31,7 @@ class RevaluedBook:
         book = self._outputs.keyed("trade_book", delivery.book.schema, ["trade_id"])
         known = book.read()
         fresh = stage(delivery.book.join(known, "trade_id", "left_anti"))
-        touched = fresh.select(*keys).distinct()
+        touched = lookup_table(fresh.select(*keys).distinct())
         run = market.of_book(fresh.unionByName(known.join(touched, keys, "left_semi")))
         slices = run.valuation.exposure_cube()
         with self._results.replace(touched) as folder:

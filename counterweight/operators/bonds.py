@@ -10,6 +10,7 @@ from counterweight.functions.numerics import find_root
 from counterweight.functions.sql import bind, exprs, first_failure, is_finite, is_positive, literal
 from counterweight.operators.calendars import FIXING_CALENDAR, Calendar, index_periods
 from counterweight.operators.relational import spread
+from counterweight.sources.scratch import lookup_table
 
 _YIELD_RANGE = (-0.99, 10.0)
 _PERIOD = ("start_date", "end_date", "datediff(end_date, regular_start)", "coupon_months")
@@ -30,7 +31,7 @@ def check_bonds(bonds: DataFrame, holidays: DataFrame) -> DataFrame:
             "invalid spread": f"kind != 'floating' OR {is_finite('spread')}",
         }
     )
-    calendars = holidays.selectExpr("calendar_name", "true AS has_calendar").distinct()
+    calendars = lookup_table(holidays.selectExpr("calendar_name", "true AS has_calendar").distinct())
     return bonds.join(calendars, "calendar_name", "left").selectExpr(*bonds.columns, f"{reason} AS reason")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, StringType
 from counterweight.functions.sql import exprs, first_failure, is_finite, literal
 from counterweight.operators import ranking
 from counterweight.operators.relational import latest_per_key
+from counterweight.sources.scratch import lookup_table
 
 CUBE_KEYS = ("batch_key", "counterparty")
 STEP_KEYS = (*CUBE_KEYS, "step")
@@ -132,7 +133,7 @@ def path_coverage(cells: DataFrame) -> DataFrame:
     """
     steps = cells.groupBy(*CUBE_KEYS).agg(*exprs("count(DISTINCT step) AS n_steps"))
     paths = cells.groupBy(*CUBE_KEYS, "path_id").agg(*exprs("count(DISTINCT step) AS n_cells"))
-    return paths.join(steps, list(CUBE_KEYS))
+    return paths.join(lookup_table(steps), list(CUBE_KEYS))
 
 
 def cube_completeness(coverage: DataFrame) -> DataFrame:

@@ -57,7 +57,12 @@ def bermudan_options(cashflows: DataFrame, curves: TodayCurves, strike_percents:
         )
     )
     percents = f"array({', '.join(map(str, strike_percents))})"
-    return swaps.selectExpr("*", f"{percents} AS percents", f"transform({percents}, p -> par_rate * p / 100) AS strikes")
+    return swaps.selectExpr(
+        "*",
+        "size(periods) AS n_exercise_dates",
+        f"{percents} AS percents",
+        f"transform({percents}, p -> par_rate * p / 100) AS strikes",
+    )
 
 
 def calibrate_models(
@@ -82,6 +87,7 @@ def calibrate_models(
         .selectExpr(
             "periods",
             "1D AS payer_notional",
+            "1 AS n_exercise_dates",
             "array(floating / annuity) AS strikes",
             f"abs(floating) * (2 * {normal_cdf('d1')} - 1) AS price",
         )
@@ -109,13 +115,16 @@ def bermudan_values(options: DataFrame, models: Sequence[tuple], curves: TodayCu
         "model_name",
         "strike_percent",
         "strike",
-        "size(starts) AS n_exercise_dates",
+        "n_exercise_dates",
         "IF(strike IS NULL, NULL, value) AS value",
     )
 
 
 def lattice_values(options: DataFrame, models: Sequence[tuple], curves: TodayCurves, buckets: int = 1) -> DataFrame:
-    """Add each model's columns, and the option's ``values`` under it at each of its ``strikes``."""
+    """Add each model's columns, and the option's ``values`` under it at each of its ``strikes``.
+
+    An option may be exercised at the start of each of its first ``n_exercise_dates`` fixed ``periods``.
+    """
     if not models:
         raise ValueError("No model could be calibrated on this curve")
     listed = ", ".join(
@@ -163,7 +172,8 @@ class _Lattice:
             step, whole = vol * np.sqrt(-np.expm1(-2 * speed * np.array([self.dt, horizon])) / (2 * speed))
             grid = 1.5 * step * np.arange(-int(3 * whole / step), int(3 * whole / step) + 1)
             weights = np.exp(-0.5 * ((grid - grid[:, None] * math.exp(-speed * self.dt)) / step) ** 2)
-            grids.append(grid)
+            mean_over_step = -math.expm1(-speed * self.dt) / (speed * self.dt)
+            grids.append(grid * mean_over_step)
             self._moves.append(weights / weights.sum(axis=1, keepdims=True))
         state = reduce(np.add.outer, grids).ravel()
         self.origin = len(state) // 2
@@ -183,6 +193,17 @@ class _Lattice:
         """The worth at ``step``, in each state, of columns of values at the step after it."""
         return self._spread(values, self._moves) * self._discounts[step]
 
+    def positive_part(self, gains: np.ndarray, step: int) -> np.ndarray:
+        """``max(gains, 0)``, with the Euler-Maclaurin correction for the kink that lies between two states."""
+        if step == 0:
+            return np.maximum(gains, 0)
+        width = len(self._moves[0])
+        rise = np.abs(np.gradient(gains.reshape(width, gains.size // width), axis=0)).reshape(gains.shape)
+        positive, is_near = np.maximum(gains, 0), np.abs(gains) < rise
+        gap = np.abs(gains[is_near]) / rise[is_near]
+        positive[is_near] += rise[is_near] * (1 - gap) * (1 / 12 - gap * (1 - gap) / 2)
+        return positive
+
     @staticmethod
     def _spread(values: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
         shape, outer = values.shape, 1
@@ -199,7 +220,8 @@ def _roll_back(lattice: _Lattice, options: pd.DataFrame) -> np.ndarray:
         starts, ends = (np.rint(times / lattice.dt).astype(int) for times in (option.starts, option.ends))
         np.add.at(coupons[:, column], ends, option.accrual * option.ends_today / lattice.today[ends])
         principal[ends[-1:], column] = option.ends_today[-1:] / lattice.today[ends[-1:]]
-        entry[starts[ends > starts], column] = (option.starts_today / lattice.today[starts])[ends > starts]
+        open_to = np.flatnonzero((ends > starts)[: option.n_exercise_dates])
+        entry[starts[open_to], column] = (option.starts_today / lattice.today[starts])[open_to]
 
     # Per state and option: the annuity still to come, the final principal, then the option at each strike.
     held = np.zeros((2 * lattice.origin + 1, count, 2 + strikes.shape[1]))
@@ -208,8 +230,8 @@ def _roll_back(lattice: _Lattice, options: pd.DataFrame) -> np.ndarray:
         held[:, :, 1] += principal[step]
         now = np.flatnonzero(entry[step])
         swap = notional[now] * (entry[step, now, None] - held[:, now, 1:2] - strikes[now] * held[:, now, :1])
-        held[:, now, 2:] = np.maximum(held[:, now, 2:], swap)
+        held[:, now, 2:] += lattice.positive_part(swap - held[:, now, 2:], step)
         held[:, :, 0] += coupons[step]
         if step:
             held = lattice.step_back(held.reshape(len(held), -1), step - 1).reshape(held.shape)
-    return held[lattice.origin, :, 2:]
+    return np.maximum(held[lattice.origin, :, 2:], 0)

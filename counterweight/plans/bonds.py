@@ -89,14 +89,14 @@ class _BondMarket:
         holidays = inputs["holidays"]
         self.as_of = as_of
         self.quotes = inputs["rate_quotes"].where(f"as_of = {literal(as_of)}")
-        self.bonds = _checked_bonds(inputs)
-        self.valid_bonds = self.bonds.where("reason IS NULL").drop("reason")
-        self.calendar, self.settlement_calendar, self.rates = run_together(
+        self.bonds, self.calendar, self.settlement_calendar, self.rates = run_together(
             inputs.spark,
+            lambda: _checked_bonds(inputs),
             lambda: Calendar(holidays),
             lambda: Calendar(holidays, lag=bootstrap.SETTLEMENT_LAG),
             lambda: rates_in_force(load_fixings(inputs["fixing_lines"]), FLOATING_INDEX, as_of),
         )
+        self.valid_bonds = self.bonds.where("reason IS NULL").drop("reason")
         self.curves = bootstrap.curves_of_day(self.quotes, self.settlement_calendar, as_of)
 
     def cashflows(self, book: DataFrame) -> DataFrame:

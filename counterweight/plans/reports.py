@@ -9,6 +9,7 @@ from counterweight.model import AS_OF, PFE_QUANTILE
 from counterweight.operators import collateral, exposure, monitoring, records
 from counterweight.operators.records import CUBE_KEYS
 from counterweight.sources.inputs import Data, Inputs
+from counterweight.sources.scratch import lookup_table
 
 
 def expected_exposure(spark: SparkSession, data: Data) -> DataFrame:
@@ -95,4 +96,4 @@ def _cubes(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _terms(spark: SparkSession, data: Data, as_of: date) -> DataFrame:
-    return collateral.terms_in_force(Inputs.of(spark, data)["csa_terms"], as_of)
+    return lookup_table(collateral.terms_in_force(Inputs.of(spark, data)["csa_terms"], as_of))

@@ -1,4 +1,4 @@
--- Every period of every swap, valued on every path and step. Decimal sums don't depend on row order.
+-- Every period of every swap, valued on every path and step. Sums of whole billionths don't depend on row order.
 WITH periods AS MATERIALIZED (
     SELECT c.*, g.step, p.log_a AS pay_a, p.b AS pay_b, s.log_a AS start_a, s.b AS start_b
     FROM unpaid_periods c
@@ -15,6 +15,6 @@ WITH periods AS MATERIALIZED (
     LEFT JOIN scenario_fixings USING (counterparty, path_id, fixing_date)
 )
 SELECT trade_id, counterparty, path_id, step,
-    sum(IF(leg = 'fixed', value, 0)::DECIMAL(38, 12))::DOUBLE AS fixed_leg,
-    sum(IF(leg = 'floating', value, 0)::DECIMAL(38, 12))::DOUBLE AS floating_leg
+    sum(IF(leg = 'fixed', value * 1e9, 0)::BIGINT) / 1e9 AS fixed_leg,
+    sum(IF(leg = 'floating', value * 1e9, 0)::BIGINT) / 1e9 AS floating_leg
 FROM valued GROUP BY ALL
