@@ -113,9 +113,9 @@ def _inputs(spark: SparkSession, options: argparse.Namespace, as_of: date) -> In
     for path, layout in ((options.instruments, "current"), (options.legacy_instruments, "legacy")):
         if path:
             parts["instrument_lines"].append(text_lines.instrument_lines(spark, path, layout))
-    curves = (("USD", options.usd_curve, "discount"), ("EUR", options.eur_curve, "discount"), ("GAS", options.gas_curve, "gas"))
-    for name, path, kind in curves:
+    for name, path in (("USD", options.usd_curve), ("EUR", options.eur_curve), ("GAS", options.gas_curve)):
         if path:
+            kind = "gas" if name == "GAS" else "discount"
             parts["curve_lines"].append(text_lines.curve_lines(spark, {name: path}, as_of, kind))
     if options.fixings:
         parts["fixing_lines"].append(text_lines.fixing_lines(spark, options.fixings, FLOATING_INDEX))
@@ -125,5 +125,6 @@ def _inputs(spark: SparkSession, options: argparse.Namespace, as_of: date) -> In
         parts["cube_lines"].append(text_lines.cube_lines(spark, options.cubes, options.grids, run_name="run"))
     if options.draws:
         parts["path_draws"].append(spark.read.schema(SCHEMAS["path_draws"]).parquet(options.draws))
-    inputs = Inputs(spark, options.data, {name: reduce(DataFrame.unionByName, found) for name, found in parts.items() if found})
+    tables = {name: reduce(DataFrame.unionByName, found) for name, found in parts.items() if found}
+    inputs = Inputs(spark, options.data, tables)
     return inputs if "holidays" in inputs else inputs.with_tables(holidays=standard_holidays(spark))

@@ -51,7 +51,10 @@ def bootstrap(quotes: str, value: Callable[[str, str], str], low: float, high: f
     def extended(rate: str) -> str:
         return f"concat(fitted, array({segment('edge.time', 'edge.level', rate)}))"
 
-    root = find_root(lambda rate: bind("candidate", extended(rate), value(quote, "candidate")), low, high, f"{quote}.guess")
+    def mispricing(rate: str) -> str:
+        return bind("candidate", extended(rate), value(quote, "candidate"))
+
+    root = find_root(mispricing, low, high, guess=f"{quote}.guess")
     grown = bind("edge", edge, bind("solution", root, f"IF(solution IS NULL, fitted, {extended('solution')})"))
     return f"""aggregate(
         sequence(0, size({quotes}) - 1), CAST(array() AS {CURVE_TYPE}),

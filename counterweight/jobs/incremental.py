@@ -42,7 +42,8 @@ class RevaluedBook:
                 lambda: self._outputs.merge("rejected_lines", rejected_lines(delivery.lines), ["line_id"]),
             )
             cube = self._spark.read.schema(slices.schema).parquet(f"{folder}/cube")
-            headline_figures(sliced_profile(cube, keys, run.scenarios.paths.count), keys).write.parquet(f"{folder}/peaks")
+            profile = sliced_profile(cube, keys, run.scenarios.paths.count)
+            headline_figures(profile, keys).write.parquet(f"{folder}/peaks")
         book.upsert(fresh, keys_are_unique=True)
         return touched
 

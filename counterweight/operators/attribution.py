@@ -64,7 +64,12 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
         .selectExpr("*", "path_id[0] AS block")
         .join(lookup_table(totals), ["counterparty", "block"])
         .groupBy("trade_id")
-        .agg(*exprs(f"{over_paths('IF(net > 0, own, 0D)')} AS share", f"{over_paths('greatest(net - own, 0D)')} AS rest"))
+        .agg(
+            *exprs(
+                f"{over_paths('IF(net > 0, own, 0D)')} AS share",
+                f"{over_paths('greatest(net - own, 0D)')} AS rest",
+            )
+        )
     )
     return live.join(shares.hint("shuffle_hash"), "trade_id", "left").selectExpr(
         "trade_id",

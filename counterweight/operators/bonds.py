@@ -74,7 +74,8 @@ def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, rate
     A floating coupon takes the index's ``rates_in_force`` up to ``as_of``, and its forecast curve's
     rate after that. If the one it needs is missing, its rate and amount are null.
     """
-    paid = calendar.roll(bond_periods(bonds), "calendar_name", "end_date", zero_paid="following", coupon_paid="modified")
+    periods = bond_periods(bonds)
+    paid = calendar.roll(periods, "calendar_name", "end_date", zero_paid="following", coupon_paid="modified")
     reset = "CASE WHEN kind = 'floating' AND period_no > 0 THEN IF(in_arrears, end_date, start_date) END"
     fixed = index_periods(calendar.roll(paid, literal(FIXING_CALENDAR), reset, fixing_date="earlier"), calendar)
     growth = f"{log_factor('curve', 'value_time')} - {log_factor('curve', 'end_time')}"
@@ -152,7 +153,8 @@ def bond_prices(outstanding: DataFrame, curves: DataFrame) -> DataFrame:
     def paid_after(day: str) -> str:
         return f"aggregate(discounted, 0D, (total, flow) -> total + IF(flow.pay_date > {day}, flow.value, 0D))"
 
-    discounted = f"transform(flows, f -> named_struct('pay_date', f.pay_date, 'value', f.amount * {discount('f.pay_date')}))"
+    discounted = f"""transform(
+        flows, f -> named_struct('pay_date', f.pay_date, 'value', f.amount * {discount("f.pay_date")}))"""
     return (
         outstanding.join(curves.withColumnRenamed("curve_name", "discount_curve"), "discount_curve", "left")
         .selectExpr("*", f"IF(curve IS NULL, NULL, {discounted}) AS discounted")

@@ -32,7 +32,7 @@ def closing_rate_quotes(quotes: DataFrame, calendar: Calendar) -> DataFrame:
         {
             "no finite value": "has_value",
             "unknown kind": "kind IN ('deposit', 'swap', 'bond')",
-            "invalid tenor": "CASE kind WHEN 'deposit' THEN term IS NOT NULL WHEN 'swap' THEN endswith(term, 'Y') ELSE true END",
+            "invalid tenor": "kind = 'bond' OR term IS NOT NULL AND (kind = 'deposit' OR endswith(term, 'Y'))",
             "invalid coupon": f"kind != 'bond' OR {is_finite('coupon')}",
             "matured": "kind != 'bond' OR maturity > origin",
         }
@@ -92,12 +92,12 @@ def bootstrap_discount_curves(quotes: DataFrame) -> DataFrame:
     Curve time is Act/Act years from the origin. Of quotes that end on one day only the latest is
     used, so a curve has at most one pillar per day.
     """
-    pillars = latest_per_key(
-        quotes.selectExpr("*", "element_at(flows, -1).pay_date AS pillar_date"), [*CURVE_KEYS, "pillar_date"], ["quote_id"]
-    )
+    ended = quotes.selectExpr("*", "element_at(flows, -1).pay_date AS pillar_date")
+    pillars = latest_per_key(ended, [*CURVE_KEYS, "pillar_date"], ["quote_id"])
+    timed_flow = f"named_struct('time', {act_act_isda('origin', 'f.pay_date')}, 'amount', f.amount)"
     quote = f"""named_struct(
-        'pillar_date', pillar_date, 'quote_id', quote_id, 'pillar', {act_act_isda("origin", "pillar_date")}, 'guess', 0.02D,
-        'flows', transform(flows, f -> named_struct('time', {act_act_isda("origin", "f.pay_date")}, 'amount', f.amount)))"""
+        'pillar_date', pillar_date, 'quote_id', quote_id, 'pillar', {act_act_isda("origin", "pillar_date")},
+        'guess', 0.02D, 'flows', transform(flows, f -> {timed_flow}))"""
 
     def value(quoted: str, curve: str) -> str:
         return f"aggregate({quoted}.flows, 0D, (total, flow) -> total + flow.amount * {factor(curve, 'flow.time')})"

@@ -67,9 +67,11 @@ def swap_claims(cashflows: DataFrame, keys: Sequence[str], as_of: date, floating
     Until it fixes, a floating coupon equals its notional at the start minus its notional at the end.
     From then on it depends on the path and is no claim; see ``valuation.running_coupons``.
     """
-    start, pay, fixing = (f"datediff({name}, {literal(as_of)})" for name in ("accrual_start", "pay_date", "fixing_date"))
+    today = literal(as_of)
+    start, pay, fixing = (f"datediff({name}, {today})" for name in ("accrual_start", "pay_date", "fixing_date"))
     known = claim(f"IF(leg = 'fixed', {Part.DOLLARS}, {floating})", pay, pay, "coalesce(amount, 0D)")
-    opening, closing = claim(floating, start, fixing, "signed_notional"), claim(floating, pay, fixing, "-signed_notional")
+    opening = claim(floating, start, fixing, "signed_notional")
+    closing = claim(floating, pay, fixing, "-signed_notional")
     return cashflows.selectExpr(*keys, f"inline(IF({fixing} > 0, array({opening}, {closing}), array({known})))")
 
 

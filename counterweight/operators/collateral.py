@@ -43,7 +43,8 @@ def effective_terms(versions: DataFrame, as_of: date) -> DataFrame:
     for name, default in {**DEFAULT_TERMS, "credit_limit": None}.items():
         is_usable = is_finite(name) if name == "opening_balance" else f"{is_finite(name)} AND {name} >= 0"
         cleaned.append(f"IF({is_usable}, {name}, {'NULL' if default is None else literal(default)}) AS {name}")
-    return versions.where(f"valid_from <= {literal(as_of)}").selectExpr("counterparty", "terms_id", "valid_from", *cleaned)
+    started = versions.where(f"valid_from <= {literal(as_of)}")
+    return started.selectExpr("counterparty", "terms_id", "valid_from", *cleaned)
 
 
 def terms_in_force(versions: DataFrame, as_of: date) -> DataFrame:
@@ -117,7 +118,8 @@ def ledger_of_paths(paths: DataFrame) -> DataFrame:
             runs = Sequences(np.cumsum(lengths) - lengths, len(npv))
             figures = settle_margin(npv.to_numpy()[:, None], runs, unpack_numbers(batch["terms"], list(DEFAULT_TERMS)))
             owners = batch.select(keys).take(runs.per_row(np.arange(batch.num_rows)))
-            yield pa.record_batch([*owners.columns, step, npv, *(figures[name].ravel() for name in LEDGER_FIGURES)], names)
+            columns = [*owners.columns, step, npv, *(figures[name].ravel() for name in LEDGER_FIGURES)]
+            yield pa.record_batch(columns, names)
 
     packed = paths.selectExpr(*keys, "cells", f"{pack_numbers(paths, list(DEFAULT_TERMS))} AS terms")
     return packed.mapInArrow(settle_paths, schema)

@@ -71,7 +71,8 @@ class Paths:
 def _weekly_excursion(model: Model) -> str:
     """The farthest that a path's draws would move the short rate from its mean on a weekly grid."""
     week = 7 / model.grid_basis
-    moved = f"({literal(math.exp(-model.mean_reversion * week))} * walk.gap + {literal(model.rate_deviation(week))} * z)"
+    decay, shock = literal(math.exp(-model.mean_reversion * week)), literal(model.rate_deviation(week))
+    moved = f"({decay} * walk.gap + {shock} * z)"
     return f"""aggregate(
         draws, named_struct('gap', 0D, 'farthest', 0D),
         (walk, z) -> named_struct('gap', {moved}, 'farthest', greatest(walk.farthest, abs({moved})))).farthest"""

@@ -44,6 +44,11 @@ class Grid:
         )
         return cls(saved, tuple(keys), **sizes)
 
+    @property
+    def sets(self) -> DataFrame:
+        """The keys of the netting sets, once each."""
+        return self.table.where("step = 0").select(*self.keys)
+
 
 def netting_horizon(trades: DataFrame, as_of: date, keys: Sequence[str] = COUNTERPARTY) -> DataFrame:
     """The last maturity of each netting set that has one after today, and the whole years to it."""

@@ -26,7 +26,9 @@ def numeric_rows(lines: DataFrame, date_name: str, value_name: str) -> DataFrame
     parsed = (
         lines.selectExpr("*", "split(line_text, ',', 3) AS parts")
         .selectExpr("*", f"{field('parts', 0)} AS date_text", f"{field('parts', 1)} AS value_text")
-        .selectExpr(*others, f"{parse_date('date_text')} AS {date_name}", f"{parse_number('value_text')} AS {value_name}")
+        .selectExpr(
+            *others, f"{parse_date('date_text')} AS {date_name}", f"{parse_number('value_text')} AS {value_name}"
+        )
     )
     return computed_once(parsed, date_name, value_name, where=f"{date_name} IS NOT NULL AND {value_name} IS NOT NULL")
 

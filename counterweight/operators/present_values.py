@@ -19,7 +19,7 @@ BASIS_POINT = 0.0001
 
 def discounted_cashflows(cashflows: DataFrame, curves: TodayCurves) -> DataFrame:
     """Add each period's ``pay_factor`` and ``value``. A coupon whose fixing is missing is worth 0."""
-    start_factor = factor("usd_curve", "start_time")
+    unfixed_value = f"signed_notional * ({factor('usd_curve', 'start_time')} - pay_factor)"
     is_unfixed = f"fixing_date > {literal(curves.as_of)}"
     return (
         curves.attach(cashflows)
@@ -30,7 +30,7 @@ def discounted_cashflows(cashflows: DataFrame, curves: TodayCurves) -> DataFrame
         .selectExpr(
             *cashflows.columns,
             "pay_factor",
-            f"IF({is_unfixed}, signed_notional * ({start_factor} - pay_factor), coalesce(amount, 0D) * pay_factor) AS value",
+            f"IF({is_unfixed}, {unfixed_value}, coalesce(amount, 0D) * pay_factor) AS value",
         )
     )
 
@@ -73,7 +73,9 @@ def fx_forward_npv(trades: DataFrame, curves: TodayCurves, fx_spot: float) -> Da
     live = curves.attach(trades.where(f"product = 'forward' AND maturity >= {literal(curves.as_of)}"))
     simple_interest = "IF(years > 0, (pow(usd_factor, -1 / years) - 1) * years, 0D)"
     return (
-        live.selectExpr("*", f"{curves.time('USD', 'maturity')} AS years", f"{curves.time('EUR', 'maturity')} AS eur_years")
+        live.selectExpr(
+            "*", f"{curves.time('USD', 'maturity')} AS years", f"{curves.time('EUR', 'maturity')} AS eur_years"
+        )
         .selectExpr("*", f"{factor('usd_curve', 'years')} AS usd_factor")
         .selectExpr(
             "trade_id",

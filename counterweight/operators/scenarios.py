@@ -49,7 +49,8 @@ def model_days(spark: SparkSession, curves: TodayCurves, model: Model, last_day:
     levels, columns = [], []
     for currency in CURRENCIES:
         name = currency.lower()
-        levels.append(f"transform({loadings}, (loading, k) -> {log_factor(f'{name}_curve', '(t + k)')}) AS {name}_levels")
+        level = log_factor(f"{name}_curve", "(t + k)")
+        levels.append(f"transform({loadings}, (loading, k) -> {level}) AS {name}_levels")
         levels.append(f"{curves.time(currency, 'date')} AS {name}_time")
         node = f"{name}_levels[k] - {name}_levels[0] - loading * (convexity + loading * gap_variance / 2)"
         columns += [
@@ -249,7 +250,8 @@ def scenario_curves(scenarios: Scenarios) -> DataFrame:
         return f"array({', '.join(nodes)}) AS {name}_factors"
 
     gaps = explode_paths(scenarios.attach_inputs().by_step(measure, ["usd_gap", "eur_gap"]))
-    return gaps.selectExpr("*", f"datediff(grid_date, {literal(model.as_of)}) AS day").join(scenarios.days, "day").selectExpr(
+    dated = gaps.selectExpr("*", f"datediff(grid_date, {literal(model.as_of)}) AS day")
+    return dated.join(scenarios.days, "day").selectExpr(
         *scenarios.grid.keys, "path_id", "step", factors("usd"), factors("eur")
     )
 

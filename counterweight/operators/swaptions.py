@@ -36,7 +36,9 @@ _OPTIONS_PER_GROUP = 256
 _LATTICE_STEPS = {1: 160, 2: 40}
 
 
-def bermudan_options(cashflows: DataFrame, curves: TodayCurves, strike_percents: Sequence[int] = STRIKE_PERCENTS) -> DataFrame:
+def bermudan_options(
+    cashflows: DataFrame, curves: TodayCurves, strike_percents: Sequence[int] = STRIKE_PERCENTS
+) -> DataFrame:
     """For each running swap, the right to enter its rest at the start of any coming fixed period.
 
     The holder takes the swap's own side. ``strikes`` are percentages of its par rate.
@@ -109,7 +111,8 @@ def bermudan_values(options: DataFrame, models: Sequence[tuple], curves: TodayCu
     """One row per option, model and strike. With no exercise date left the value is 0; without a strike, null."""
     options, sizes = stage_measured(options, n_options="count(*)")
     valued = lattice_values(options, models, curves, math.ceil((sizes["n_options"] + 1) / _OPTIONS_PER_GROUP))
-    return valued.selectExpr("*", "inline(arrays_zip(percents, strikes, values)) AS (strike_percent, strike, value)").selectExpr(
+    by_strike = "inline(arrays_zip(percents, strikes, values)) AS (strike_percent, strike, value)"
+    return valued.selectExpr("*", by_strike).selectExpr(
         "trade_id",
         "counterparty",
         "model_name",
@@ -151,7 +154,8 @@ def lattice_values(options: DataFrame, models: Sequence[tuple], curves: TodayCur
         return group.assign(values=list(_roll_back(lattice, group)))
 
     keys = (*_MODEL_COLUMNS, "horizon", "bucket")
-    return spread(grouped, *keys).groupBy(*keys).applyInPandas(value_group, f"{grouped.schema.toNullable().toDDL()}, values ARRAY<DOUBLE>")
+    schema = f"{grouped.schema.toNullable().toDDL()}, values ARRAY<DOUBLE>"
+    return spread(grouped, *keys).groupBy(*keys).applyInPandas(value_group, schema)
 
 
 class _Lattice:

@@ -88,7 +88,9 @@ def parse_text_cubes(lines: DataFrame) -> TextCubes:
     )
     checks = lookup_table(sizes.selectExpr("*", f"{reason} AS reason"))
     sound = parsed.join(checks.where("reason IS NULL"), list(RUN_KEYS))
-    times = sound.where("kind = 'grid'").selectExpr(*RUN_KEYS, "int(position - grid_start) AS step", "first_number AS t")
+    times = sound.where("kind = 'grid'").selectExpr(
+        *RUN_KEYS, "int(position - grid_start) AS step", "first_number AS t"
+    )
     values = sound.where("kind = 'cube'").selectExpr(
         *RUN_KEYS,
         "(position - cube_start) div n_steps AS path_id",
@@ -100,12 +102,6 @@ def parse_text_cubes(lines: DataFrame) -> TextCubes:
     return TextCubes(cells.select(*RUN_KEYS, "path_id", "step", "t", "npv", "npv_coll"), checks)
 
 
-def with_matrix_text(paths: DataFrame) -> DataFrame:
-    """Replace each path's arrays ``npv`` and ``npv_coll`` by its bracketed ``matrix_text``."""
-    render = F.arrow_udf(_matrices, "STRING")
-    return paths.withColumn("matrix_text", render("npv", "npv_coll")).drop("npv", "npv_coll")
-
-
 def path_matrices(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per path, with ``n_steps``, its ``matrix_text``, and its place ``path_no`` in its cube."""
     paths = (
@@ -115,14 +111,13 @@ def path_matrices(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     indexed = sorted_index(paths, [*keys, "path_id"], "position")
     starts = indexed.groupBy(*keys).agg(*exprs("min(position) AS cube_start"))
-    numbered = indexed.join(lookup_table(starts), list(keys)).selectExpr(
-        *keys, "path_id", "position - cube_start AS path_no", "n_steps", "cells.npv", "cells.npv_coll"
-    )
-    return with_matrix_text(numbered)
+    text = F.arrow_udf(print_matrices, "STRING")("cells.npv", "cells.npv_coll")
+    numbered = indexed.join(lookup_table(starts), list(keys)).withColumn("matrix_text", text)
+    return numbered.selectExpr(*keys, "path_id", "position - cube_start AS path_no", "n_steps", "matrix_text")
 
 
-def _matrices(npv: pa.Array, npv_coll: pa.Array) -> pa.Array:
-    """Arrow prints a batch of numbers about ten times faster than Spark's string functions do."""
+def print_matrices(npv: pa.Array, npv_coll: pa.Array) -> pa.Array:
+    """The bracketed matrices of a batch of paths. Arrow prints numbers several times faster than Spark does."""
     lines = pc.binary_join_element_wise(_six_decimals(npv.flatten()), _six_decimals(npv_coll.flatten()), " ")
     by_path = pa.ListArray.from_arrays(pc.subtract(npv.offsets, npv.offsets[0]), lines)
     return pc.binary_join_element_wise("[[", pc.binary_join(by_path, "]\n ["), "]]", "")
@@ -138,4 +133,5 @@ def _six_decimals(numbers: pa.Array) -> pa.Array:
     if is_usual.all():
         return texts
     unusual, positions = np.unique(values[~is_usual] + 0.0, return_inverse=True)
-    return pc.replace_with_mask(texts, pa.array(~is_usual), pa.array([f"{value:.6f}" for value in unusual]).take(positions))
+    printed = pa.array([f"{value:.6f}" for value in unusual]).take(positions)
+    return pc.replace_with_mask(texts, pa.array(~is_usual), printed)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from counterweight.operators.draws import PATHS_PER_BLOCK, Paths
 from counterweight.session import parallelism
@@ -152,7 +152,8 @@ class Tiling:
         n_tiles = lanes * paths.n_blocks
         lane = f"int(pmod(xxhash64({', '.join(keys)}), {lanes}))"
         first_tile = f"int(path_no div {PATHS_PER_BLOCK}) * {lanes}"
-        rows = reduce(DataFrame.union, packed).selectExpr("*", f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile")
+        every_block = f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile"
+        rows = reduce(DataFrame.union, packed).selectExpr("*", every_block)
         draws = paths.table.selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {lanes - 1})) AS tile")
         tasks = min(n_tiles, _TASKS_PER_CORE * cores)
         rows, draws = (table.repartitionById(tasks, "tile").groupBy("tile") for table in (rows, draws))
@@ -183,15 +184,15 @@ class Tiling:
             ]
 
         keys = [field.name for field in self._key_fields]
-        return self._apply(slices, fields).selectExpr(*keys, "step", *self._labels, *(field.name for field in fields[2:]))
+        measures = [field.name for field in fields[2:]]
+        return self._apply(slices, fields).selectExpr(*keys, "step", *self._labels, *measures)
 
-    def by_path(self, measure: Measure, arrays: Sequence[str]) -> DataFrame:
-        """Apply ``measure`` and return one row per netting set and path, with arrays over its steps.
+    def by_path(self, measure: Measure, arrays: Sequence[str], render: Callable[..., pa.Array]) -> DataFrame:
+        """Apply ``measure`` and return one row per netting set and ``path_no``, with the path as ``text``.
 
-        All rows of one set and block come from the same task.
+        ``render`` makes the texts from one list per path for each of ``arrays``. All rows of one set
+        and block come from the same task.
         """
-        fields = [StructField(name, LongType()) for name in ("path_no", "path_id")]
-        fields += [StructField(name, ArrayType(DoubleType())) for name in arrays]
 
         def whole_paths(tile: Tile) -> list[pa.Array]:
             results, sets, width = measure(tile), tile.sets, tile.shape[1]
@@ -200,11 +201,11 @@ class Tiling:
             )
             return [
                 *tile.keys.take(np.repeat(sets.starts, width)).columns,
-                *(pa.array(np.tile(tile.paths[name].to_numpy(), len(sets.starts))) for name in ("path_no", "path_id")),
-                *(_lists(values, np.repeat(sets.lengths, width)) for values in transposed),
+                pa.array(np.tile(tile.paths["path_no"].to_numpy(), len(sets.starts))),
+                render(*(_lists(values, np.repeat(sets.lengths, width)) for values in transposed)),
             ]
 
-        return self._apply(whole_paths, fields)
+        return self._apply(whole_paths, [StructField("path_no", LongType()), StructField("text", StringType())])
 
     def _apply(self, columns: Callable[[Tile], list[pa.Array]], fields: list[StructField]) -> DataFrame:
         keys, layouts = [field.name for field in self._key_fields], self._layouts

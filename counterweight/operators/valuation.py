@@ -22,6 +22,7 @@ from counterweight.operators.collateral import settle_margin, with_terms
 from counterweight.operators.grid import live_steps
 from counterweight.operators.scenarios import Market, Scenarios, index_rate
 from counterweight.operators.schedules import coupon_fixings
+from counterweight.operators.text_cubes import print_matrices
 from counterweight.operators.tiles import Measure, Tile, Tiling, explode_paths
 
 CUBE_MEASURES = ("npv", "npv_coll")
@@ -144,7 +145,7 @@ class Valuation:
         claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
         details |= {
             "coupons": _future_coupons(scenarios, positions),
-            "terms": with_terms(scenarios.grid.table.where("step = 0").selectExpr(*keys, "0 AS day"), terms),
+            "terms": with_terms(scenarios.grid.sets.selectExpr("*", "0 AS day"), terms),
         }
         if scenarios.model.forward_formula == "static":
             details["forwards"] = _live_forwards(scenarios, positions.forwards)
@@ -166,9 +167,10 @@ class Valuation:
         """Slices of ``npv`` and ``npv_coll``."""
         return self.by_step(Values.cube, arrays=CUBE_MEASURES)
 
-    def exposure_paths(self) -> DataFrame:
-        """The same cube with one row per netting set and path."""
-        return self.tiling.by_path(self._measure(Values.cube), CUBE_MEASURES)
+    def text_cube(self) -> DataFrame:
+        """The same cube as one ``matrix_text`` per netting set and ``path_no``, with blocks kept whole."""
+        paths = self.tiling.by_path(self._measure(Values.cube), CUBE_MEASURES, print_matrices)
+        return paths.withColumnRenamed("text", "matrix_text")
 
     def _measure(self, figures: Callable[[Values], dict[str, np.ndarray]]) -> Measure:
         model, series = self.model, self.series
@@ -229,7 +231,12 @@ def _live_forwards(scenarios: Scenarios, forwards: DataFrame) -> DataFrame:
     keys, amounts = scenarios.grid.keys, ("n_forwards", "euros", "dollars")
     pay_day = f"datediff(maturity, {literal(scenarios.model.as_of)})"
     spans = forwards.selectExpr(
-        *keys, *amounts, f"{Part.DOLLARS} AS part", f"{pay_day} AS pay_day", "0 AS from_day", f"{pay_day} + 1 AS until_day"
+        *keys,
+        *amounts,
+        f"{Part.DOLLARS} AS part",
+        f"{pay_day} AS pay_day",
+        "0 AS from_day",
+        f"{pay_day} + 1 AS until_day",
     )
     return live_cashflows(scenarios, spans).selectExpr(
         *keys, "day", *amounts, "(pay_day - day) / 365D AS years", "log_df", "loading"

@@ -51,7 +51,8 @@ def bootstrap_discount_curves(spark: SparkSession, data: Data, output: str | Non
 def bond_cashflows(spark: SparkSession, data: Data, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Write the coupons and the redemption of every valid bond."""
     market = _BondMarket(Inputs.of(spark, data), as_of)
-    flows = market.cashflows(market.valid_bonds).select("bond_id", "period_no", "flow_kind", "pay_date", "rate", "amount")
+    columns = ("bond_id", "period_no", "flow_kind", "pay_date", "rate", "amount")
+    flows = market.cashflows(market.valid_bonds).select(*columns)
     return Outputs(spark, output).publish("bond_cashflows", flows)
 
 
@@ -60,7 +61,8 @@ def bond_pricing_job(spark: SparkSession, data: Data, output: str | None = None,
     market, outputs = _BondMarket(Inputs.of(spark, data), as_of), Outputs(spark, output)
     priced = bonds.bond_yields(bonds.bond_prices(market.outstanding(market.valid_bonds), market.curves))
     figures = ("npv", "dirty_price", "accrued", "clean_price", "previous_rate", "next_rate", "bond_yield")
-    checked = f"abs(price_back - clean_price) <= {_PRICE_TOLERANCE} * greatest(abs(clean_price), 1D) AS yield_checks_out"
+    allowed = f"{_PRICE_TOLERANCE} * greatest(abs(clean_price), 1D)"
+    checked = f"abs(price_back - clean_price) <= {allowed} AS yield_checks_out"
     closing = bootstrap.closing_rate_quotes(market.quotes, market.settlement_calendar)
     report = outputs.publish_all(
         bond_prices=priced.selectExpr("bond_id", "settlement", *figures, checked),

@@ -32,7 +32,8 @@ def recent_fixings(spark: SparkSession, data: Data, as_of: date = AS_OF) -> Data
 def discount_curve_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge curve lines and their corrections into the table of discount pillars."""
     versions = market_data.pillar_versions(Inputs.of(spark, data)["curve_lines"])
-    pillars = Outputs(spark, output).merge("discount_curves", versions, market_data.PILLAR_KEYS, market_data.ARRIVAL_ORDER)
+    outputs = Outputs(spark, output)
+    pillars = outputs.merge("discount_curves", versions, market_data.PILLAR_KEYS, market_data.ARRIVAL_ORDER)
     return market_data.number_pillars(pillars)
 
 

@@ -69,7 +69,8 @@ def swap_values_today(spark: SparkSession, data: Data, settings: RunSettings = D
 
 def swap_par_rates(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Each running swap's fair fixed rate, and its value at 80%, 100% and 120% of that rate."""
-    return present_values.swap_par_rates(present_values.swap_npv(*ValuationRun(spark, data, settings).swaps_and_curve()))
+    values = present_values.swap_npv(*ValuationRun(spark, data, settings).swaps_and_curve())
+    return present_values.swap_par_rates(values)
 
 
 def swap_rate_sensitivities(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:

@@ -108,7 +108,8 @@ class KeyedTable:
             if self._partition_by is None:
                 rows.write.parquet(folder)
             else:
-                rows.selectExpr("*", f"{folder_label(self._partition_by)} AS part").write.parquet(folder, partitionBy="part")
+                labelled = rows.selectExpr("*", f"{folder_label(self._partition_by)} AS part")
+                labelled.write.parquet(folder, partitionBy="part")
 
 
 class GroupedOutput:

@@ -52,7 +52,8 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     execution splits the partitions of hot keys.
     """
     checkpoint_root(rows.sparkSession)
-    observed, observation = _observe(rows, {"size": f"sum({' + '.join(_bytes(field.name, field.dataType) for field in rows.schema)})"})
+    row_size = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
+    observed, observation = _observe(rows, {"size": f"sum({row_size})"})
     saved = observed.checkpoint()
     return saved.hint("broadcast" if (observation.get["size"] or 0) <= BROADCAST_BYTES else "merge")
 

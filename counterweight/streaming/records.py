@@ -37,7 +37,8 @@ def stream_exposure_profile(spark: SparkSession, data: Data, output: str | None
             lambda: store.upsert(valid),
             lambda: outputs.merge("invalid_records", records.invalid_rows(delivery), ["record_id"]),
         )
-        profiles.upsert(exposure_profile(records.as_cube(store.read(matching=touched)), CUBE_KEYS), keys_are_unique=True)
+        cells = records.as_cube(store.read(matching=touched))
+        profiles.upsert(exposure_profile(cells, CUBE_KEYS), keys_are_unique=True)
 
     catch_up(Inputs.of(spark, data).stream("exposure_records"), outputs, take_in)
     return profiles.read()
@@ -59,7 +60,8 @@ def stream_batch_progress(spark: SparkSession, data: Data, output: str | None =
     def take_in(changed: DataFrame, _: int) -> None:
         by_counterparty.upsert(changed, keys_are_unique=True)
         windows = by_counterparty.read(matching=changed.select(*_WINDOW_KEYS).distinct()).groupBy(*_WINDOW_KEYS)
-        progress.upsert(windows.agg(*exprs("sum(count) AS n_records", "count(*) AS n_counterparties")), keys_are_unique=True)
+        totals = windows.agg(*exprs("sum(count) AS n_records", "count(*) AS n_counterparties"))
+        progress.upsert(totals, keys_are_unique=True)
 
     catch_up(counts, outputs, take_in, mode="update")
     return progress.read()

@@ -28,7 +28,11 @@ def stream_trade_intake(spark: SparkSession, data: Data, output: str | None = No
     def add_to_positions(routed: DataFrame, number: int) -> None:
         trades = routed.where(f"route IN {tuple(instruments.TAGS)}").groupBy(*_POSITION_KEYS)
         added = trades.agg(
-            *exprs("count(*) AS new_trades", "sum(abs(coalesce(notional, volume))) AS new_size", "max(received_at) AS latest")
+            *exprs(
+                "count(*) AS new_trades",
+                "sum(abs(coalesce(notional, volume))) AS new_size",
+                "max(received_at) AS latest",
+            )
         )
         # A total remembers the delivery it last took in, so a delivery that comes again is skipped.
         due = added.join(positions.read(matching=added.select(*_POSITION_KEYS)), _POSITION_KEYS, "left")

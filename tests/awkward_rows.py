@@ -23,7 +23,7 @@ _CURRENT_LINES = [
     *(f"IRS,{HEDGED},2020-01-29,18M,750000.25,0.02,{side}" for side in ("Payer", "Receiver")),
     f"FXFWD,{FORWARDS_ONLY},2020-03-31,1W,5e4,1.1,USD",
     f"FXFWD,{FORWARDS_ONLY},2020-06-30,2M,-2.5E+5,1.2,USD,EUR,extra",
-    "﻿ IRS\t, 007 ,29/2/20,02y,+.5e6,-0.001,Payer\r",
+    "\ufeff IRS\t, 007 ,29/2/20,02y,+.5e6,-0.001,Payer\r",
     "IRS,7,7-4-2020,1W,5.,0.01,Payer",
     "IRS,7,2020-04-07,13Y,-300000,0.015,Payer",
     "IRS,7,2020-03-04,1M,900000,0.015,Payer",
@@ -38,7 +38,7 @@ _CURRENT_LINES = [
     "irs,15,2020-01-02,1Y,1,0.01,Payer",
     "IRS",
     "",
-    " ,\t,﻿\r",
+    " ,\t,\ufeff\r",
     f"SWING,7,2020-04-07,2020-04-08,{_SWING_FIGURES},0.05,0.1,6,5,2.5,1,0.05,25,25,60",
     f"SWING,7,2020-04-07,1/3/20,{_SWING_FIGURES},-0.6,0,0.5,1.2,1,3,0.1,25,25,60",
     f"SWING,7,2020-04-07,2024-01-01,{_SWING_FIGURES},0,0,40,30,0,0.1,0.9,25,25,60",
@@ -58,7 +58,7 @@ _OTHER_LINES = [
 
 def _instrument_lines() -> list[tuple]:
     lines = [("odd.csv", "current", text) for text in _CURRENT_LINES] + _OTHER_LINES
-    rows = [(n, name, layout, n + 1, NOON - timedelta(days=n % 2), text) for n, (name, layout, text) in enumerate(lines)]
+    rows = [(n, name, layout, n + 1, NOON - timedelta(n % 2), text) for n, (name, layout, text) in enumerate(lines)]
     return rows + rows[:3]
 
 
@@ -70,12 +70,15 @@ def _curve_lines() -> list[tuple]:
         ("ONE", "discount", 0, "2020-04-07,0.9"),
         ("ONE", "discount", 0, "2020-04-06,1"),
         ("NONE", "discount", 0, "2020-04-07,1"),
-        ("usd", "discount", 0, "﻿2020-05-07,1.01,remark"),
+        ("usd", "discount", 0, "\ufeff2020-05-07,1.01,remark"),
         ("USD", "other", 9, "2021-04-07,0.1"),
         ("SPOT", "gas", 0, "2020-05-01,-1.5"),
         ("SPOT", "gas", 0, "2020-05-01,0"),
     ]
-    return [(-n - 1, name, kind, TODAY, NOON + timedelta(hours=late), text) for n, (name, kind, late, text) in enumerate(lines)]
+    return [
+        (-n - 1, name, kind, TODAY, NOON + timedelta(hours=late), text)
+        for n, (name, kind, late, text) in enumerate(lines)
+    ]
 
 
 def _fixing_lines() -> list[tuple]:
@@ -88,7 +91,8 @@ def _fixing_lines() -> list[tuple]:
 
 def _holidays() -> list[tuple]:
     long_break = [("SHUT", date(1984, 12, 20) + timedelta(n), None) for n in range(60)]
-    return [("UK", date(2020, 4, 6), "a"), ("UK", TODAY, "a"), ("UK", TODAY, "b"), ("US", date(2081, 1, 1), None), *long_break]
+    around_today = [("UK", date(2020, 4, 6), "a"), ("UK", TODAY, "a"), ("UK", TODAY, "b")]
+    return [*around_today, ("US", date(2081, 1, 1), None), *long_break]
 
 
 def _path_draws() -> list[tuple]:
@@ -110,7 +114,7 @@ def _csa_terms() -> list[tuple]:
 
 def _exposure_records() -> list[tuple]:
     values = [0.1 + 0.2, -1e-7, 123456789012345.6, -27000.0, 0.9999996, 1e22]
-    cells = [(ODD_BATCH, 7, n // 3 - 1, 5 * (n % 3) - 5, n % 3 - 0.5, value, -value, NOON) for n, value in enumerate(values)]
+    cells = [(ODD_BATCH, 7, n // 3 - 1, 5 * (n % 3) - 5, n % 3 - 0.5, v, -v, NOON) for n, v in enumerate(values)]
     cells += [
         ("\t", -3, 0, 0, 0.0, -5.0, -5.0, NOON + timedelta(minutes=15, microseconds=-1)),
         ("\t", -3, 0, 0, 0.0, inf, 1.0, NOON + timedelta(1)),
@@ -127,7 +131,11 @@ def _exposure_records() -> list[tuple]:
 
 def _cube_lines() -> list[tuple]:
     runs = {
-        "sound": {"grid": ["0", " ", "[2.5e-1]\r"], "cube": ["[[1\t-2]", " [3 4]]", "[]", "[[5[0 +6.]", ".7 8E0"], "log": ["x"]},
+        "sound": {
+            "grid": ["0", " ", "[2.5e-1]\r"],
+            "cube": ["[[1\t-2]", " [3 4]]", "[]", "[[5[0 +6.]", ".7 8E0"],
+            "log": ["x"],
+        },
         "three numbers": {"grid": ["0"], "cube": ["[[1 2 3]]"]},
         "wide grid": {"grid": ["0 1"], "cube": ["[[1 2]]"]},
         "overflow": {"grid": ["0"], "cube": ["[[1e999 2]]"]},
@@ -193,7 +201,8 @@ def _cds_quotes() -> list[tuple]:
         (9, "6M", 0.9, 0.4), (9, "12M", 0.001, 0.4), (9, "1Y", 0.5, 1.0), (9, "1W", 0.01, 0.4), (9, " 5Y", 0.01, 0.4),
     ]
     days = (TODAY, date(2020, 4, 15))
-    return [(10**9 + 2 * n + k, issuer, day, *terms, NOON) for n, (issuer, *terms) in enumerate(quotes) for k, day in enumerate(days)]
+    dated = [(issuer, day, *terms, NOON) for issuer, *terms in quotes for day in days]
+    return [(10**9 + n, *quote) for n, quote in enumerate(dated)]
 
 
 def _cds_trades() -> list[tuple]:
@@ -227,5 +236,6 @@ def write_tables(sample_dir: str, folder: Path) -> None:
     }
     for name in SCHEMAS:
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        extra = pa.Table.from_pylist([dict(zip(sample.column_names, row, strict=True)) for row in added[name]], sample.schema)
+        rows = [dict(zip(sample.column_names, row, strict=True)) for row in added[name]]
+        extra = pa.Table.from_pylist(rows, sample.schema)
         pq.write_table(extra if name == "path_draws" else pa.concat_tables([sample, extra]), folder / f"{name}.parquet")

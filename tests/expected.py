@@ -57,7 +57,8 @@ def assert_same_rows(
     actual, expected = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    inexact = (pa.types.is_floating, pa.types.is_list)
+    exact = [field.name for field in actual.schema if not any(test(field.type) for test in inexact)]
     actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]

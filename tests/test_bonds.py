@@ -48,7 +48,7 @@ def book(restated, holidays, todays_curves):
     """Every valid bond with its flows, coupons first."""
     fixings = restated.rows("SELECT * FROM fixing_load WHERE index_name = 'USD3M' ORDER BY fixing_date DESC")
     periods = grouped(
-        restated.rows("SELECT * FROM bond_coupon_schedule JOIN day_count_fractions USING (bond_id, period_no) ORDER BY 2"),
+        restated.rows("SELECT * FROM bond_coupon_schedule NATURAL JOIN day_count_fractions ORDER BY period_no"),
         "bond_id",
     )
 
@@ -129,7 +129,7 @@ def test_bootstrapped_curves(result, curves):
         for position, quote in enumerate(quotes):
             row = dict(quote, pillar_date=quote["pay_date"], solved=position < len(curve.rates))
             if row["solved"]:
-                row.update(forward_rate=curve.rates[position], discount_factor=curve(act_act(origin, quote["pay_date"])))
+                row.update(forward_rate=curve.rates[position], discount_factor=curve(curve.times[position]))
             expected.append(row)
     actual = result("bootstrap_discount_curves")
     assert {row["solved"] for row in expected} == {True, False}

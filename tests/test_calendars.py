@@ -22,7 +22,8 @@ def test_moves_match_numpy_inside_and_outside_the_holiday_span(spark, holidays,
     starts = (date(1901, 1, 1), date(2020, 4, 1), date(2250, 1, 1))
     days = [(name, start + timedelta(n)) for name in ("X", "unlisted") for start in starts for n in range(330)]
     moves = {"f": "following", "p": "preceding", "m": "modified", "after": "later", "before": "earlier"}
-    rolled = Calendar(holidays, lag=lag).roll(spark.createDataFrame(days, "name STRING, day DATE"), "name", "day", **moves)
+    table = spark.createDataFrame(days, "name STRING, day DATE")
+    rolled = Calendar(holidays, lag=lag).roll(table, "name", "day", **moves)
     offsets = ((0, "following"), (0, "preceding"), (0, "modifiedfollowing"), (lag, "preceding"), (-lag, "following"))
     rows = rolled.collect()
     assert len(rows) == len(days)
@@ -34,7 +35,8 @@ def test_moves_match_numpy_inside_and_outside_the_holiday_span(spark, holidays,
 def test_roll_by_tenor(spark, holidays):
     rows = spark.createDataFrame([(date(2020, 4, 30), "1M")], "day DATE, tenor STRING")
     calendar = Calendar(holidays)
-    ends = [roll_dates(rows, calendar, "X", "day", "tenor", rule, "ends").first().ends for rule in ("modified", "unadjusted")]
+    rules = ("modified", "unadjusted")
+    ends = [roll_dates(rows, calendar, "X", "day", "tenor", rule, "ends").first().ends for rule in rules]
     assert ends == [date(2020, 5, 28), date(2020, 5, 30)]
 
 

@@ -16,5 +16,6 @@ LEDGER = [
 
 def test_paths_of_different_lengths_with_gaps_in_their_steps(spark):
     cells = [(1, length, 10 * n, *map(float, LEDGER[n])) for length in (3, 1, 7, 6) for n in reversed(range(length))]
-    cube = spark.createDataFrame([cell[:4] for cell in cells], "counterparty BIGINT, path_id BIGINT, step INT, npv DOUBLE")
+    schema = "counterparty BIGINT, path_id BIGINT, step INT, npv DOUBLE"
+    cube = spark.createDataFrame([cell[:4] for cell in cells], schema)
     assert sorted(collateral_ledger(cube, ["counterparty"], terms=None).collect()) == sorted(cells)

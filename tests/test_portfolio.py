@@ -48,7 +48,8 @@ def test_firm_wide_exposure(result, data_dir):
             FROM (SELECT step, grid_date, t, path_id, sum(exposure) AS total FROM netting_set_values GROUP BY ALL)
             GROUP BY step, grid_date, t)
         JOIN (SELECT step, count(*) AS n_counterparties, sum(own) AS sum_of_pfe
-            FROM (SELECT step, list_sort(list(exposure)){AT_95} AS own FROM netting_set_values GROUP BY step, counterparty)
+            FROM (SELECT step, list_sort(list(exposure)){AT_95} AS own
+                FROM netting_set_values GROUP BY step, counterparty)
             GROUP BY step) USING (step)"""
     )
     assert_same_rows(result("firm_wide_exposure"), expected, absolute=1e-6)
@@ -56,8 +57,8 @@ def test_firm_wide_exposure(result, data_dir):
 
 def test_each_legacy_file_is_one_netting_set(result, data_dir):
     by_file, party = Restated(data_dir), "(hash(file_name) >> 1)::BIGINT AS counterparty"
-    by_file.redefine("swap_book_load", f"SELECT * EXCLUDE (product), {party} FROM legacy_book_load WHERE product = 'swap'")
-    by_file.redefine("fx_forward_book_load", f"SELECT * EXCLUDE (product), {party} FROM legacy_book_load WHERE product != 'swap'")
+    for book, product in (("swap_book_load", "swap"), ("fx_forward_book_load", "forward")):
+        by_file.redefine(book, f"SELECT * EXCLUDE (product), {party} FROM legacy_book_load WHERE product = '{product}'")
     expected = by_file.query(
         f"""SELECT file_name, step, grid_date, t, ee, ee_coll, pfe, pfe_coll
         FROM exposure_profiles JOIN (SELECT DISTINCT file_name, {party} FROM legacy_book_load) USING (counterparty)"""
@@ -90,13 +91,16 @@ def test_quick_estimate_stays_within_its_tolerance(result, restated):
     quick = result("approx_book_exposure").sort_by([("counterparty", "ascending"), ("step", "ascending")])
     assert_same_rows(quick.drop_columns(["ee", "pfe"]), exact.drop_columns(["ee", "pfe"]))
     for figure in ("ee", "pfe"):
-        assert (abs(quick[figure].to_numpy() - exact[figure].to_numpy()) <= 1e-5 * exact["gross_notional"].to_numpy()).all()
+        error = abs(quick[figure].to_numpy() - exact[figure].to_numpy())
+        assert (error <= 1e-5 * exact["gross_notional"].to_numpy()).all()
 
 
 def test_proxy_explains_held_out_paths(result, restated):
     expected = restated.query(
-        """SELECT counterparty, path_id, step, npv, avg(npv) FILTER (n % 4 > 0) OVER (PARTITION BY counterparty, step) AS baseline
-        FROM netting_set_values JOIN (SELECT path_id, row_number() OVER (ORDER BY path_id) AS n FROM path_draws) USING (path_id)
+        """SELECT counterparty, path_id, step, npv,
+            avg(npv) FILTER (n % 4 > 0) OVER (PARTITION BY counterparty, step) AS baseline
+        FROM netting_set_values
+        JOIN (SELECT path_id, row_number() OVER (ORDER BY path_id) AS n FROM path_draws) USING (path_id)
         QUALIFY n % 4 = 0"""
     )
     assert_same_rows(result("netting_value_proxy").drop_columns("predicted"), expected, absolute=1e-6)

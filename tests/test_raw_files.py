@@ -13,7 +13,7 @@ from counterweight.sources.text_lines import numbered_lines
 
 FILES = {
     "trades.csv": [
-        "﻿type,counterparty,start",
+        "\ufefftype,counterparty,start",
         *["IRS,21,2019-10-09,2Y,1500000,0.012,Payer,USD,USD"] * 2,
         ",,,",
         "FXFWD,22,9/10/19,1Y,250000,1.15,USD,EUR",
@@ -22,7 +22,7 @@ FILES = {
     "old.csv": ["IRS,2019-10-09,2Y,100,0.01,Receiver", "FXFWD,2019-10-09,1Y,200,1.1,USD,EUR"],
     "usd.csv": ["2020-04-07,1", "2021-04-07,0.5", "2021-04-07,0.99", "2030-04-07,0.9"],
     "eur.csv": ["date,factor", "2020-04-07,1", "2030-04-07,1.02"],
-    "gas.csv": ["﻿2020-05-01,1.9", ","],
+    "gas.csv": ["\ufeff2020-05-01,1.9", ","],
     "fixings.csv": ["DATE,RATE", "2020-01-08,1.8", "2020-01-09,."],
 }
 
@@ -62,9 +62,10 @@ def test_trade_readers(spark, folder):
 
 
 def test_market_data_readers(spark, folder):
-    assert readers.read_fixings(spark, str(folder / "fixings.csv")).collect() == [("USD3M", date(2020, 1, 8), 1.8 / 100)]
+    fixings = readers.read_fixings(spark, str(folder / "fixings.csv"))
+    assert fixings.collect() == [("USD3M", date(2020, 1, 8), 1.8 / 100)]
     assert readers.read_forward_curve(spark, str(folder / "gas.csv")).first().price == 1.9
-    pillars = readers.read_discount_curves(spark, {name.upper(): str(folder / f"{name}.csv") for name in ("usd", "eur")})
+    pillars = readers.read_discount_curves(spark, {"USD": str(folder / "usd.csv"), "EUR": str(folder / "eur.csv")})
     assert [row.discount_factor for row in sorted(pillars.collect())] == [1, 1.02, 1, 0.99, 0.9]
 
 
@@ -73,7 +74,8 @@ def test_from_csv_files_to_a_report(spark, folder, tmp_path):
     inputs = (part for option, name in files.items() for part in (option, folder / f"{name}.csv"))
     cube = command(spark, "exposure_cube_job", *inputs, "--n-paths", 150, "--rate-vol", 0.01, "--output", tmp_path)
     wave = next(tmp_path.glob("cubes/version=*"))
-    report = command(spark, "exposure_report_job", "--cubes", wave / "cube", "--grids", wave / "grid", "--output", tmp_path)
+    locations = ("--cubes", wave / "cube", "--grids", wave / "grid")
+    report = command(spark, "exposure_report_job", *locations, "--output", tmp_path)
     assert readers.read_text_cube(spark, str(wave / "cube"), str(wave / "grid")).count() == cube.count()
     for counterparty, cells in cube.toPandas().groupby("counterparty"):
         exposures = cells.pivot(index="path_id", columns="step", values="npv_coll").clip(lower=0)

@@ -80,7 +80,8 @@ def test_exported_text_files_hold_the_matrices_in_path_order(result, restated, o
     cubes = ("".join(file.read_text() for file in sorted(cube.rglob("part-*"))) for cube in root.glob("cube/*/*"))
     assert sorted(cubes) == sorted("\n".join(cube.matrix_text) + "\n" for _, cube in matrices.groupby(list(CUBE_KEYS)))
     grids = restated.rows(
-        """SELECT list(t ORDER BY step) AS times FROM expected_exposure JOIN cube_completeness USING (batch_key, counterparty)
+        """SELECT list(t ORDER BY step) AS times
+        FROM expected_exposure JOIN cube_completeness USING (batch_key, counterparty)
         WHERE is_complete GROUP BY batch_key, counterparty"""
     )
     written = ([float(line) for line in file.read_text().split()] for file in root.glob("grid/*/*/part-*"))
@@ -90,7 +91,8 @@ def test_exported_text_files_hold_the_matrices_in_path_order(result, restated, o
 @pytest.mark.parametrize(("limit", "strategy"), [(10_000, "BroadcastHashJoin"), (5_000, "SortMergeJoin")])
 def test_lookup_tables_are_broadcast_only_when_small(spark, monkeypatch, capsys, limit, strategy):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", limit)
-    spark.range(10**9).join(scratch.lookup_table(spark.range(10).selectExpr("id", "sequence(1, 100) AS wide")), "id").explain()
+    lookup = scratch.lookup_table(spark.range(10).selectExpr("id", "sequence(1, 100) AS wide"))
+    spark.range(10**9).join(lookup, "id").explain()
     assert strategy in capsys.readouterr().out
 
 

@@ -29,7 +29,8 @@ def values(spark, model, *options):
 @pytest.mark.parametrize(("speeds", "vols"), [([0.1], [0.01]), ([0.05, 0.6], [0.008, 0.012])])
 def test_one_period_is_a_bond_option(spark, speeds, vols):
     variance = sum(
-        (vol * math.expm1(-speed) / speed) ** 2 * -math.expm1(-6 * speed) / (2 * speed) for speed, vol in zip(speeds, vols)
+        (vol * math.expm1(-speed) / speed) ** 2 * -math.expm1(-6 * speed) / (2 * speed)
+        for speed, vol in zip(speeds, vols)
     )
     receiver = math.exp(-3 * RATE) * black(1.045 * math.exp(-RATE), 1, math.sqrt(variance))
     payer = receiver - math.exp(-4 * RATE) * (0.045 - PAR)

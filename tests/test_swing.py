@@ -74,7 +74,8 @@ def test_heavy_spikes_far_out_of_the_money(result, contracts):
     contract = contracts[row["trade_id"]]
     w, expected = 0.5 + 0.02j * np.arange(100_000), 0.0
     for years in exercise_times(contract):
-        decay, eta, shape = math.exp(-contract["beta"] * years), contract["eta"], contract["jump_intensity"] / contract["beta"]
+        decay, eta = math.exp(-contract["beta"] * years), contract["eta"]
+        shape = contract["jump_intensity"] / contract["beta"]
         variance = contract["jump_vol"] ** 2 * (1 - math.exp(-2 * contract["speed"] * years)) / (2 * contract["speed"])
         mean = contract["x0"] - variance / 2 - shape * math.log((eta - decay) / (eta - 1))
         moments = np.exp(mean * w + variance * w**2 / 2) * ((eta - w * decay) / (eta - w)) ** shape

@@ -23,7 +23,8 @@ from tests.expected import Restated, assert_same_rows
 
 def tables_with(folder, data_dir, **replacements):
     for name in SCHEMAS:
-        pq.write_table(replacements.get(name) or pq.read_table(f"{data_dir}/{name}.parquet"), folder / f"{name}.parquet")
+        table = replacements.get(name) or pq.read_table(f"{data_dir}/{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -43,11 +44,14 @@ def test_seeded_draws_are_independent_standard_normals(result, restated):
 
 
 def test_a_draw_depends_only_on_seed_path_and_position(spark):
-    small, large, other = (dict(scenario_shocks(spark, *shape).collect()) for shape in ((3, 4, 1), (50, 9, 1), (3, 4, 2)))
+    runs = ((3, 4, 1), (50, 9, 1), (3, 4, 2))
+    small, large, other = (dict(scenario_shocks(spark, paths, draws, seed).collect()) for paths, draws, seed in runs)
     assert all(small[path] == large[path][:4] != other[path] for path in small)
 
 
-@pytest.mark.parametrize("query", [exposure_cube_job, portfolio.exposure_profiles, portfolio.trade_exposure_contributions])
+@pytest.mark.parametrize(
+    "query", [exposure_cube_job, portfolio.exposure_profiles, portfolio.trade_exposure_contributions]
+)
 def test_paths_in_several_blocks(spark, data_dir, tmp_path, query):
     draws = scenario_shocks(spark, 2 * PATHS_PER_BLOCK + 5, 200).toArrow()
     folder = tables_with(tmp_path, data_dir, path_draws=draws, instrument_lines=few_trades(data_dir))
@@ -57,7 +61,8 @@ def test_paths_in_several_blocks(spark, data_dir, tmp_path, query):
 def test_stress_draws_far_beyond_normal_are_still_exact(spark, data_dir, tmp_path):
     draws = pa.table({"path_id": [0, 1], "draws": [[2.0] * 900, [-0.5] * 900]})
     folder = tables_with(tmp_path, data_dir, path_draws=draws, instrument_lines=few_trades(data_dir))
-    assert_same_rows(simulation.netting_set_values(spark, folder), Restated(folder)["netting_set_values"], absolute=1e-6)
+    expected = Restated(folder)["netting_set_values"]
+    assert_same_rows(simulation.netting_set_values(spark, folder), expected, absolute=1e-6)
 
 
 def test_static_forward_formula(spark, data_dir, restated):
@@ -76,7 +81,8 @@ def test_separate_streams_give_independent_rates_of_the_right_variance(spark, da
     paths = simulation.short_rate_paths(spark, inputs, RunSettings(model, n_paths=4000))
     rates = paths.where("counterparty = 14 AND step = 20").toPandas()
     assert len(rates) == 4000 and abs(rates.usd_rate.corr(rates.eur_rate)) < 0.06
-    assert [rates.usd_rate.std(), rates.eur_rate.std()] == pytest.approx([model.rate_deviation(140 / 360)] * 2, rel=0.05)
+    deviation = pytest.approx(model.rate_deviation(140 / 360), rel=0.05)
+    assert rates.usd_rate.std() == deviation and rates.eur_rate.std() == deviation
 
 
 def test_a_missing_curve_is_a_clear_error(spark, data_dir):
@@ -85,7 +91,9 @@ def test_a_missing_curve_is_a_clear_error(spark, data_dir):
         exposure_cube_job(spark, inputs.with_tables(curve_lines=inputs["curve_lines"].where("curve_name != 'EUR'")))
 
 
-@pytest.mark.parametrize("change", [{"mean_reversion": 0}, {"rate_vol": -1}, {"fx_spot": np.nan}, {"forward_formula": ""}])
+@pytest.mark.parametrize(
+    "change", [{"mean_reversion": 0}, {"rate_vol": -1}, {"fx_spot": np.nan}, {"forward_formula": ""}]
+)
 def test_model_parameters_are_checked(change):
     with pytest.raises(ValueError, match=next(iter(change))):
         Model(**change)
@@ -106,8 +114,9 @@ def test_old_fixings_can_be_refused(spark):
     days = [date(2020, 3, 2), date(2020, 3, 9)]
     schema = "fixing_date DATE, signed_notional DOUBLE, year_fraction DOUBLE, amount DOUBLE"
     coupons = spark.createDataFrame([(day, 100.0, 0.25, None) for day in days], schema)
-    rates = spark.createDataFrame([(day, 0.04, days[0]) for day in days], "fixing_date DATE, rate DOUBLE, rate_date DATE")
-    assert [row.amount for row in coupon_fixings(coupons, rates, max_age=3).orderBy("fixing_date").collect()] == [1, None]
+    rates = coupons.selectExpr("fixing_date", "0.04D AS rate", f"DATE'{days[0]}' AS rate_date")
+    fixed = coupon_fixings(coupons, rates, max_age=3).orderBy("fixing_date")
+    assert [row.amount for row in fixed.collect()] == [1, None]
 
 
 def test_cells_are_never_shuffled_and_nothing_is_paired_blindly(spark, data_dir, capsys):
