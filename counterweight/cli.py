@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
@@ -27,6 +28,7 @@ _JOB_OPTIONS = {
     "count": (int, "rows to keep per group"),
     "waves": (int, "groups of counterparties that are completed one after another"),
     "deliveries": (int, "parts in which the log is merged"),
+    "mirror": (json.loads, "JSON object with the format and options of a data source to append records to"),
     "tolerance": (float, "allowed error per unit of gross notional"),
 }
 _MODEL_OPTIONS = {

@@ -1,5 +1,6 @@
 """Small helpers for composing SQL expressions."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -17,6 +18,11 @@ def literal(value: str | float | date | datetime) -> str:
     return f"({float(value)!r}D)"
 
 
+def array_of(values: Iterable[str | float | date]) -> str:
+    """An array of literals."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Expression texts as columns, for ``agg``."""
     return [F.expr(expression) for expression in expressions]

@@ -57,6 +57,11 @@ class Model:
     def draws_per_step(self) -> int:
         return max(self.shock_streams) + 1
 
+    @property
+    def node_loadings(self) -> list[float]:
+        """The ``rate_loading`` of each node of a scenario curve, from node 0."""
+        return [self.rate_loading(years) for years in range(self.curve_nodes + 1)]
+
     def rate_loading(self, years: float) -> float:
         """How far the log price of a bond with ``years`` to run falls per unit of short rate."""
         return -math.expm1(-self.mean_reversion * years) / self.mean_reversion

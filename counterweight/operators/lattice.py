@@ -1,0 +1,149 @@
+"""Backward induction for a table of swaptions.
+
+Spark groups the options by model and by length, into groups of bounded size. All options of a group
+are then rolled back together, as columns of one matrix.
+"""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from counterweight.functions.curves import factor
+from counterweight.functions.sql import array_of, literal
+from counterweight.operators.curves import TodayCurves
+from counterweight.operators.relational import spread
+
+# Time steps of a lattice, by the number of factors.
+_STEPS = {1: 160, 2: 40}
+_STATE_SPACING, _STATE_REACH = 1.5, 4.5
+_NEWTON_STEPS = 4
+
+
+class RateModel(NamedTuple):
+    """Independent mean-reverting factors whose sum moves the short rate, or its logarithm."""
+
+    model_name: str
+    is_lognormal: bool
+    speeds: Sequence[float]
+    vols: Sequence[float]
+
+
+def lattice_values(options: DataFrame, models: Sequence[RateModel], curves: TodayCurves, buckets: int = 1) -> DataFrame:
+    """Add each model's columns, and the option's ``values`` under it at each of its ``strikes``.
+
+    An option has a ``payer_notional``, negative for a receiver, and may be exercised at the start of
+    each of its first ``n_exercise_dates`` fixed ``periods``. Options are hashed into ``buckets``.
+    """
+    listed = ", ".join(
+        f"({literal(name)}, {is_lognormal}, {array_of(speeds)}, {array_of(vols)})"
+        for name, is_lognormal, speeds, vols in models
+    )
+    grouped = curves.attach(options).selectExpr(
+        *(name for name in options.columns if name != "periods"),
+        *(f"periods.{name} AS {name}" for name in ("starts", "ends", "accrual")),
+        f"transform(periods, p -> {factor('usd_curve', 'p.starts')}) AS start_factors",
+        f"transform(periods, p -> {factor('usd_curve', 'p.ends')}) AS end_factors",
+        "pow(2, ceil(log2(coalesce(array_max(periods.ends), 1D)))) AS horizon",
+        f"pmod(xxhash64({', '.join(options.columns)}), {buckets}) AS bucket",
+        f"inline(array({listed})) AS ({', '.join(RateModel._fields)})",
+    )
+    segments = curves.segments["USD"]
+
+    def value_group(group: pd.DataFrame) -> pd.DataFrame:
+        first = group.iloc[0]
+        lattice = _Lattice(RateModel(*first[list(RateModel._fields)]), first.horizon, segments)
+        return group.assign(values=list(_roll_back(lattice, group)))
+
+    keys = (*RateModel._fields, "horizon", "bucket")
+    schema = f"{grouped.schema.toNullable().toDDL()}, values ARRAY<DOUBLE>"
+    return spread(grouped, *keys).groupBy(*keys).applyInPandas(value_group, schema)
+
+
+class _Lattice:
+    """A model's factors on evenly spaced states and times, with short rates fitted to today's curve."""
+
+    def __init__(self, model: RateModel, horizon: float, segments: Sequence[tuple[float, float, float]]) -> None:
+        self.n_steps = max(_STEPS[len(model.speeds)], int(4 * horizon))
+        self.dt = horizon / self.n_steps
+        times = self.dt * np.arange(self.n_steps + 1)
+        starts, levels, rates = np.array(segments).T
+        piece = np.searchsorted(starts, times, side="right") - 1
+        self.today = np.exp(levels[piece] - rates[piece] * (times - starts[piece]))
+        grids, self._moves = zip(*(self._factor(speed, vol, horizon) for speed, vol in zip(model.speeds, model.vols)))
+        states = reduce(np.add.outer, grids).reshape(-1, 1)
+        self.n_states, self.origin = len(states), len(states) // 2
+        offsets, weights = (0, np.exp(states)) if model.is_lognormal else (states, 1)
+        self._discounts = self._fit(offsets, weights)
+
+    def step_back(self, values: np.ndarray, step: int) -> np.ndarray:
+        """The worth at ``step``, in each state, of values at the step after it."""
+        return (_mix(values.reshape(self.n_states, -1), self._moves) * self._discounts[step]).reshape(values.shape)
+
+    def positive_part(self, gains: np.ndarray) -> np.ndarray:
+        """``max(gains, 0)``, with the Euler-Maclaurin correction for a kink that lies between two states."""
+        width = len(self._moves[0])
+        rise = np.abs(np.gradient(gains.reshape(width, gains.size // width), axis=0)).reshape(gains.shape)
+        positive, is_near = np.maximum(gains, 0), np.abs(gains) < rise
+        gap = np.abs(gains[is_near]) / rise[is_near]
+        positive[is_near] += rise[is_near] * (1 - gap) * (1 / 12 - gap * (1 - gap) / 2)
+        return positive
+
+    def _factor(self, speed: float, vol: float, horizon: float) -> tuple[np.ndarray, np.ndarray]:
+        """One factor's mean over the coming step in each state, and its chances of moving between states."""
+        step, whole = vol * np.sqrt(-np.expm1(-2 * speed * np.array([self.dt, horizon])) / (2 * speed))
+        each_side = int(_STATE_REACH * whole / (_STATE_SPACING * step))
+        grid = _STATE_SPACING * step * np.arange(-each_side, each_side + 1)
+        density = np.exp(-0.5 * ((grid - grid[:, None] * math.exp(-speed * self.dt)) / step) ** 2)
+        return grid * -math.expm1(-speed * self.dt) / (speed * self.dt), density / density.sum(axis=1, keepdims=True)
+
+    def _fit(self, offsets: np.ndarray | int, weights: np.ndarray | int) -> list[np.ndarray]:
+        """Each step's discount at the rates ``offsets + level * weights`` whose level reprices today's curve."""
+        state_prices, discounts = np.eye(self.n_states, 1, -self.origin), []
+        for target in self.today[1:]:
+            discount = np.exp(-offsets * self.dt)
+            for _ in range(_NEWTON_STEPS):
+                worth = state_prices * discount
+                discount = discount * np.exp(-weights * (worth.sum() - target) / (worth * weights).sum())
+            discounts.append(discount)
+            state_prices = _mix(state_prices * discount, [move.T for move in self._moves])
+        return discounts
+
+
+def _mix(values: np.ndarray, moves: Sequence[np.ndarray]) -> np.ndarray:
+    """Apply each factor's matrix along that factor's axis of the states."""
+    shape, outer = values.shape, 1
+    for move in moves:
+        values, outer = move @ values.reshape(outer, len(move), -1), outer * len(move)
+    return values.reshape(shape)
+
+
+def _roll_back(lattice: _Lattice, options: pd.DataFrame) -> np.ndarray:
+    """Value options by strikes. Dates move to the nearest step, scaled so that today's values stay exact."""
+    strikes = np.nan_to_num(np.stack(options.strikes).astype(float))
+    notional = options.payer_notional.to_numpy()[:, None]
+    coupons, principal, entry = np.zeros((3, lattice.n_steps + 1, len(options)))
+    for column, option in enumerate(options.itertuples()):
+        starts, ends = (np.rint(times / lattice.dt).astype(int) for times in (option.starts, option.ends))
+        np.add.at(coupons[:, column], ends, option.accrual * option.end_factors / lattice.today[ends])
+        principal[ends[-1:], column] = option.end_factors[-1:] / lattice.today[ends[-1:]]
+        usable = np.flatnonzero((ends > starts)[: option.n_exercise_dates])
+        entry[starts[usable], column] = (option.start_factors / lattice.today[starts])[usable]
+
+    # Per state and option: the annuity still to come, the final principal, then the option at each strike.
+    held = np.zeros((lattice.n_states, len(options), 2 + strikes.shape[1]))
+    for step in range(np.flatnonzero(principal.any(axis=1)).max(initial=0), -1, -1):
+        held[:, :, 1] += principal[step]
+        now = np.flatnonzero(entry[step])
+        swap = notional[now] * (entry[step, now, None] - held[:, now, 1:2] - strikes[now] * held[:, now, :1])
+        if step == 0:
+            held[:, now, 2:] = np.maximum(held[:, now, 2:], swap)
+        else:
+            held[:, now, 2:] += lattice.positive_part(swap - held[:, now, 2:])
+            held[:, :, 0] += coupons[step]
+            held = lattice.step_back(held, step - 1)
+    return np.maximum(held[lattice.origin, :, 2:], 0)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from counterweight.functions.parsing import field, parse_date, parse_number
-from counterweight.functions.sql import exprs, literal
+from counterweight.functions.sql import array_of, exprs, literal
 from counterweight.operators.calendars import FIXING_CALENDAR, SETTLEMENT_CALENDAR, business_days, shift_date
 from counterweight.operators.relational import computed_once, latest_per_key
 from counterweight.sources.scratch import lookup_table
@@ -97,7 +97,7 @@ def recent_fixings(fixings: DataFrame, holidays: DataFrame, as_of: date, days_ba
     A gap is a business day of the fixing calendar, up to ``as_of``, on which the index has no rate.
     """
     start = shift_date(holidays, SETTLEMENT_CALENDAR, as_of, -days_back)
-    expected = ", ".join(map(literal, business_days(holidays, FIXING_CALENDAR, start, as_of)))
+    expected = array_of(business_days(holidays, FIXING_CALENDAR, start, as_of))
     in_order = "OVER (PARTITION BY index_name ORDER BY fixing_date)"
     # A fixing answers for the days up to the next one. An index's first also lists those before it.
     spans = fixings.selectExpr(
@@ -107,7 +107,7 @@ def recent_fixings(fixings: DataFrame, holidays: DataFrame, as_of: date, days_ba
         f"lead(fixing_date, 1, DATE'9999-12-31') {in_order} AS next_date",
         f"lag(fixing_date) {in_order} IS NULL AS is_first",
     ).where(f"next_date > {literal(start)}")
-    gaps = f"filter(CAST(array({expected}) AS ARRAY<DATE>), d -> d < next_date AND (d > rate_date OR is_first))"
+    gaps = f"filter(CAST({expected} AS ARRAY<DATE>), d -> d < next_date AND (d > rate_date OR is_first))"
     days = spans.selectExpr("*", f"explode(array_union(array(rate_date), {gaps})) AS fixing_date")
     return days.where(f"fixing_date >= {literal(start)}").selectExpr(
         *FIXING_KEYS,

@@ -5,7 +5,7 @@ replace anything.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,11 @@ EXPOSURE_TOTALS = (
 )
 
 
+def end_of_day_key(day: date) -> str:
+    """The batch key of a day's regular run."""
+    return f"eod-{day}"
+
+
 def check_batch_key(batch_key: str) -> str:
     """Return the key if records may be stored under it."""
     if not batch_key.strip(" ") or len(batch_key) > BATCH_KEY_LENGTH:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.curves import forward_rate, log_factor
 from counterweight.functions.dates import date_digits
-from counterweight.functions.sql import exprs, literal
+from counterweight.functions.sql import array_of, exprs, literal
 from counterweight.model import Model
 from counterweight.operators.curves import TodayCurves
 from counterweight.operators.draws import Paths
@@ -41,8 +41,7 @@ def model_days(spark: SparkSession, curves: TodayCurves, model: Model, last_day:
     Per currency: the ``mean`` short rate; today's ``log_df`` to that day; and the ``log_nodes`` of that
     day's own curve at a gap of 0, with their ``node_times``. Node 0 is the day itself.
     """
-    speed, vol, nodes = literal(model.mean_reversion), literal(model.rate_vol), range(model.curve_nodes + 1)
-    loadings = f"array({', '.join(literal(model.rate_loading(years)) for years in nodes)})"
+    speed, vol, loadings = literal(model.mean_reversion), literal(model.rate_vol), array_of(model.node_loadings)
     days = spark.range(last_day + 1).selectExpr(
         "int(id) AS day", f"{literal(model.as_of)} + int(id) AS date", f"id / {literal(model.grid_basis)} AS t"
     )
@@ -74,7 +73,7 @@ def curve_nodes(days: DataFrame, model: Model) -> DataFrame:
 
     The loading is how far the log factor falls per unit of gap.
     """
-    loadings = f"array({', '.join(literal(model.rate_loading(years)) for years in range(model.curve_nodes + 1))})"
+    loadings = array_of(model.node_loadings)
     currencies = (f"{n}, {name.lower()}_node_times, {name.lower()}_log_nodes" for n, name in enumerate(CURRENCIES))
     lines = []
     for name, values in (("level", "levels"), ("loading", loadings)):

@@ -1,39 +1,32 @@
-"""Bermudan swaptions on a whole swap book, under short-rate models calibrated to swaption quotes.
+"""Bermudan swaptions on a whole swap book, under short-rate models calibrated to swaption quotes."""
 
-Options of similar length are grouped, and each group is rolled back together on one lattice per
-model. Calibration is the same job, run on the quoted options for a table of candidate models.
-"""
-
-import math
 from collections.abc import Sequence
-from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.curves import factor
 from counterweight.functions.numerics import normal_cdf
 from counterweight.functions.sql import exprs, literal
 from counterweight.operators.curves import TodayCurves
+from counterweight.operators.lattice import RateModel, lattice_values
 from counterweight.operators.present_values import STRIKE_PERCENTS, discounted_cashflows
-from counterweight.operators.relational import spread
 from counterweight.sources.scratch import stage_measured
 
 # At-the-money swaption quotes: years to expiry, years of the annual swap, Black volatility.
 SWAPTION_VOLS = ((1, 5, 0.1148), (2, 4, 0.1108), (3, 3, 0.1070), (4, 2, 0.1021), (5, 1, 0.1000))
 
-# A model is a sum of independent mean-reverting factors: the short rate itself, or its logarithm.
-_MODEL_COLUMNS = ("model_name", "is_lognormal", "speeds", "vols")
 _SPEEDS = (0.01, 0.03, 0.06, 0.1, 0.2, 0.35, 0.6)
 _CANDIDATES = (
-    *(("hull_white", False, [speed], [0.002]) for speed in _SPEEDS),
-    *(("black_karasinski", True, [speed], [0.1]) for speed in _SPEEDS),
-    *(("two_factor", False, [slow, 0.6], [0.002, fast]) for slow in _SPEEDS[:4] for fast in (0.0005, 0.002, 0.006)),
+    *(RateModel("hull_white", False, [speed], [0.002]) for speed in _SPEEDS),
+    *(RateModel("black_karasinski", True, [speed], [0.1]) for speed in _SPEEDS),
+    *(
+        RateModel("two_factor", False, [slow_speed, _SPEEDS[-1]], [0.002, fast_vol])
+        for slow_speed in _SPEEDS[:4]
+        for fast_vol in (0.0005, 0.002, 0.006)
+    ),
 )
 _CALIBRATION_PASSES = 2
 _OPTIONS_PER_GROUP = 256
-_LATTICE_STEPS = {1: 160, 2: 40}
 
 
 def bermudan_options(
@@ -94,23 +87,26 @@ def calibrate_models(
             f"abs(floating) * (2 * {normal_cdf('d1')} - 1) AS price",
         )
     )
-    models: Sequence[tuple] = _CANDIDATES
+    models: Sequence[RateModel] = _CANDIDATES
     for _ in range(_CALIBRATION_PASSES):
         ratios = lattice_values(quoted, models, curves).selectExpr("*", "try_divide(values[0], price) AS ratio")
         fits = (
-            ratios.groupBy(*_MODEL_COLUMNS)
+            ratios.groupBy(*RateModel._fields)
             .agg(*exprs("try_divide(sum(ratio), sum(ratio * ratio)) AS scale", "avg(ratio) AS mean_ratio"))
-            .where("scale > 0 AND (NOT is_lognormal OR scale * vols[0] < 2)")
-            .selectExpr(*_MODEL_COLUMNS[:3], "transform(vols, v -> v * scale)", "1 - scale * mean_ratio AS misfit")
+            .where("scale > 0 AND scale * vols[0] < 2")
+            .selectExpr("1 - scale * mean_ratio", *RateModel._fields[:-1], "transform(vols, v -> v * scale)")
         )
-        models = [tuple(fit[:4]) for fit in sorted(fits.collect(), key=lambda fit: (-fit.misfit, tuple(fit)))]
-    return list({model[0]: model for model in models}.values())
+        models = [RateModel(*fields) for _, *fields in sorted(fits.collect(), reverse=True)]
+        if not models:
+            raise ValueError("No model could be calibrated on this curve")
+    # The models are sorted by falling squared error, so each family's last is its best.
+    return list({model.model_name: model for model in models}.values())
 
 
-def bermudan_values(options: DataFrame, models: Sequence[tuple], curves: TodayCurves) -> DataFrame:
+def bermudan_values(options: DataFrame, models: Sequence[RateModel], curves: TodayCurves) -> DataFrame:
     """One row per option, model and strike. With no exercise date left the value is 0; without a strike, null."""
     options, sizes = stage_measured(options, n_options="count(*)")
-    valued = lattice_values(options, models, curves, math.ceil((sizes["n_options"] + 1) / _OPTIONS_PER_GROUP))
+    valued = lattice_values(options, models, curves, sizes["n_options"] // _OPTIONS_PER_GROUP + 1)
     by_strike = "inline(arrays_zip(percents, strikes, values)) AS (strike_percent, strike, value)"
     return valued.selectExpr("*", by_strike).selectExpr(
         "trade_id",
@@ -121,121 +117,3 @@ def bermudan_values(options: DataFrame, models: Sequence[tuple], curves: TodayCu
         "n_exercise_dates",
         "IF(strike IS NULL, NULL, value) AS value",
     )
-
-
-def lattice_values(options: DataFrame, models: Sequence[tuple], curves: TodayCurves, buckets: int = 1) -> DataFrame:
-    """Add each model's columns, and the option's ``values`` under it at each of its ``strikes``.
-
-    An option may be exercised at the start of each of its first ``n_exercise_dates`` fixed ``periods``.
-    """
-    if not models:
-        raise ValueError("No model could be calibrated on this curve")
-    listed = ", ".join(
-        f"('{name}', {is_lognormal}, array({', '.join(map(literal, speeds))}), array({', '.join(map(literal, vols))}))"
-        for name, is_lognormal, speeds, vols in models
-    )
-    discounted = (f"transform(periods, p -> {factor('usd_curve', f'p.{edge}')}) AS {edge}_today" for edge in ("starts", "ends"))
-    grouped = (
-        curves.attach(options)
-        .selectExpr(
-            *(name for name in options.columns if name != "periods"),
-            *(f"periods.{name} AS {name}" for name in ("starts", "ends", "accrual")),
-            *discounted,
-            "pow(2, ceil(log2(coalesce(array_max(periods.ends), 1D)))) AS horizon",
-            f"pmod(xxhash64({', '.join(options.columns)}), {buckets}) AS bucket",
-        )
-        .selectExpr("*", f"inline(array({listed})) AS ({', '.join(_MODEL_COLUMNS)})")
-    )
-    segments = curves.segments["USD"]
-
-    def value_group(group: pd.DataFrame) -> pd.DataFrame:
-        first = group.iloc[0]
-        lattice = _Lattice(first.speeds, first.vols, first.is_lognormal, first.horizon, segments)
-        return group.assign(values=list(_roll_back(lattice, group)))
-
-    keys = (*_MODEL_COLUMNS, "horizon", "bucket")
-    schema = f"{grouped.schema.toNullable().toDDL()}, values ARRAY<DOUBLE>"
-    return spread(grouped, *keys).groupBy(*keys).applyInPandas(value_group, schema)
-
-
-class _Lattice:
-    """A model's factors on evenly spaced states and times, with short rates fitted to today's curve."""
-
-    def __init__(
-        self, speeds: np.ndarray, vols: np.ndarray, is_lognormal: bool, horizon: float, segments: Sequence[tuple]
-    ) -> None:
-        self.n_steps = max(_LATTICE_STEPS[len(speeds)], int(4 * horizon))
-        self.dt = horizon / self.n_steps
-        times = self.dt * np.arange(self.n_steps + 1)
-        starts, levels, rates = np.array(segments).T
-        piece = np.searchsorted(starts, times, side="right") - 1
-        self.today = np.exp(levels[piece] - rates[piece] * (times - starts[piece]))
-
-        grids, self._moves = [], []
-        for speed, vol in zip(speeds, vols):
-            step, whole = vol * np.sqrt(-np.expm1(-2 * speed * np.array([self.dt, horizon])) / (2 * speed))
-            grid = 1.5 * step * np.arange(-int(3 * whole / step), int(3 * whole / step) + 1)
-            weights = np.exp(-0.5 * ((grid - grid[:, None] * math.exp(-speed * self.dt)) / step) ** 2)
-            mean_over_step = -math.expm1(-speed * self.dt) / (speed * self.dt)
-            grids.append(grid * mean_over_step)
-            self._moves.append(weights / weights.sum(axis=1, keepdims=True))
-        state = reduce(np.add.outer, grids).ravel()
-        self.origin = len(state) // 2
-
-        # Each step's level is set so that the state prices add up to today's discount factor.
-        prices, self._discounts = np.eye(len(state), 1, -self.origin), []
-        for target in self.today[1:]:
-            offset, weight = (0 * state, np.exp(state)) if is_lognormal else (state, 1 + 0 * state)
-            level = 0.0
-            for _ in range(4):
-                discounted = prices[:, 0] * np.exp(-(offset + level * weight) * self.dt)
-                level += (discounted.sum() - target) / (discounted @ weight * self.dt)
-            self._discounts.append(np.exp(-(offset + level * weight) * self.dt)[:, None])
-            prices = self._spread(prices * self._discounts[-1], [move.T for move in self._moves])
-
-    def step_back(self, values: np.ndarray, step: int) -> np.ndarray:
-        """The worth at ``step``, in each state, of columns of values at the step after it."""
-        return self._spread(values, self._moves) * self._discounts[step]
-
-    def positive_part(self, gains: np.ndarray, step: int) -> np.ndarray:
-        """``max(gains, 0)``, with the Euler-Maclaurin correction for the kink that lies between two states."""
-        if step == 0:
-            return np.maximum(gains, 0)
-        width = len(self._moves[0])
-        rise = np.abs(np.gradient(gains.reshape(width, gains.size // width), axis=0)).reshape(gains.shape)
-        positive, is_near = np.maximum(gains, 0), np.abs(gains) < rise
-        gap = np.abs(gains[is_near]) / rise[is_near]
-        positive[is_near] += rise[is_near] * (1 - gap) * (1 / 12 - gap * (1 - gap) / 2)
-        return positive
-
-    @staticmethod
-    def _spread(values: np.ndarray, moves: list[np.ndarray]) -> np.ndarray:
-        shape, outer = values.shape, 1
-        for move in moves:
-            values, outer = move @ values.reshape(outer, len(move), -1), outer * len(move)
-        return values.reshape(shape)
-
-
-def _roll_back(lattice: _Lattice, options: pd.DataFrame) -> np.ndarray:
-    """Value options by strikes. Dates move to the nearest step, scaled so that today's values stay exact."""
-    count, strikes = len(options), np.nan_to_num(np.stack(options.strikes).astype(float))
-    coupons, principal, entry = np.zeros((3, lattice.n_steps + 1, count))
-    for column, option in enumerate(options.itertuples()):
-        starts, ends = (np.rint(times / lattice.dt).astype(int) for times in (option.starts, option.ends))
-        np.add.at(coupons[:, column], ends, option.accrual * option.ends_today / lattice.today[ends])
-        principal[ends[-1:], column] = option.ends_today[-1:] / lattice.today[ends[-1:]]
-        open_to = np.flatnonzero((ends > starts)[: option.n_exercise_dates])
-        entry[starts[open_to], column] = (option.starts_today / lattice.today[starts])[open_to]
-
-    # Per state and option: the annuity still to come, the final principal, then the option at each strike.
-    held = np.zeros((2 * lattice.origin + 1, count, 2 + strikes.shape[1]))
-    notional = options.payer_notional.to_numpy()[:, None]
-    for step in range(np.flatnonzero(principal.any(axis=1)).max(initial=0), -1, -1):
-        held[:, :, 1] += principal[step]
-        now = np.flatnonzero(entry[step])
-        swap = notional[now] * (entry[step, now, None] - held[:, now, 1:2] - strikes[now] * held[:, now, :1])
-        held[:, now, 2:] += lattice.positive_part(swap - held[:, now, 2:], step)
-        held[:, :, 0] += coupons[step]
-        if step:
-            held = lattice.step_back(held.reshape(len(held), -1), step - 1).reshape(held.shape)
-    return np.maximum(held[lattice.origin, :, 2:], 0)

@@ -18,9 +18,14 @@ def business_calendar(spark: SparkSession, data: Data, output: str | None = None
 
 
 def fixing_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Merge fixing lines into the fixing table, which keeps every version, and return the rates in force."""
-    versions = market_data.fixing_versions(Inputs.of(spark, data)["fixing_lines"])
-    return market_data.latest_fixings(Outputs(spark, output).merge("fixings", versions, ["line_id"], ["received_at"]))
+    """Upsert fixings and their corrections into the fixing table.
+
+    A second table keeps each usable line once, so that a line delivered again isn't counted as a version.
+    """
+    outputs = Outputs(spark, output)
+    arrived = market_data.fixing_versions(Inputs.of(spark, data)["fixing_lines"])
+    versions = outputs.merge("fixing_versions", arrived, ["line_id"])
+    return outputs.merge("fixings", market_data.latest_fixings(versions), market_data.FIXING_KEYS)
 
 
 def recent_fixings(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:

@@ -25,8 +25,15 @@ def swing_pricing_job(spark: SparkSession, data: Data, output: str | None = None
     return outputs.publish_all(swing_prices=prices, gas_curves=gas_curve_load(spark, data))["swing_prices"]
 
 
-def bermudan_swaption_values(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
-    """Value the right to enter each running swap on its coupon dates, at three strikes under three models."""
+def bermudan_swaption_values(
+    spark: SparkSession, data: Data, output: str | None = None, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Value the right to enter each running swap on its coupon dates, at three strikes under three models.
+
+    The calibrated parameters are written out.
+    """
     cashflows, curves = ValuationRun(spark, data, settings).swaps_and_curve()
-    options = swaptions.bermudan_options(cashflows, curves)
-    return swaptions.bermudan_values(options, swaptions.calibrate_models(spark, curves), curves)
+    models = swaptions.calibrate_models(spark, curves)
+    schema = "model_name STRING, is_lognormal BOOLEAN, speeds ARRAY<DOUBLE>, vols ARRAY<DOUBLE>"
+    Outputs(spark, output).publish("swaption_models", spark.createDataFrame(models, schema))
+    return swaptions.bermudan_values(swaptions.bermudan_options(cashflows, curves), models, curves)

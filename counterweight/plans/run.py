@@ -1,7 +1,10 @@
 """The chain from raw lines to a valuation, as one object that builds each link on first use."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +24,7 @@ from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.scratch import lookup_table, stage
 
 _LAYOUTS = {"counterparty": "current", "file_name": "legacy"}
+_MARKET_LINKS = ("calendar", "curves", "rates", "terms")
 
 
 @dataclass(frozen=True)
@@ -49,102 +53,110 @@ class RunSettings:
 DEFAULTS = RunSettings()
 
 
+def _link(build: Callable[["ValuationRun"], Any]) -> property:
+    """A property that is built once, even if several threads ask for it at the same time."""
+
+    def get(run: "ValuationRun") -> Any:
+        with run._locks.setdefault(build.__name__, Lock()):
+            if build.__name__ not in run._links:
+                run._links[build.__name__] = build(run)
+            return run._links[build.__name__]
+
+    return property(get, doc=build.__doc__)
+
+
 class ValuationRun:
     """The tables of one run. Those that several later steps read are saved to scratch space once.
 
     Args:
         netting_key: ``counterparty``, or ``file_name`` to value each old-layout file as one set.
-        book: Typed swaps and forwards to value instead of those in the trade lines.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data: Data,
-        settings: RunSettings = DEFAULTS,
-        netting_key: str = "counterparty",
-        book: DataFrame | None = None,
+        self, spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS, netting_key: str = "counterparty"
     ) -> None:
         self.spark, self.inputs = spark, Inputs.of(spark, data)
         self.settings, self.model, self.as_of = settings, settings.model, settings.model.as_of
-        self.keys, self._book = (netting_key,), book
+        self.keys = (netting_key,)
+        self._links: dict[str, Any] = {}
+        self._locks: dict[str, Lock] = {}
 
-    @cached_property
+    @_link
     def lines(self) -> DataFrame:
         """The swap and forward lines of the run's layout, typed, with any reason for rejection."""
         lines = self.inputs["instrument_lines"]
         routed = instruments.product_lines(lines, instruments.NETTED_PRODUCTS, _LAYOUTS[self.keys[0]])
         return stage(routed.selectExpr("* EXCEPT (line_text)", "IF(reason IS NULL, NULL, line_text) AS line_text"))
 
-    @cached_property
+    @_link
     def book(self) -> DataFrame:
-        return instruments.netted_trades(self.lines, *self.keys) if self._book is None else self._book
+        return instruments.netted_trades(self.lines, *self.keys)
 
-    @cached_property
+    @_link
     def calendar(self) -> Calendar:
         return Calendar(self.inputs["holidays"], [SETTLEMENT_CALENDAR, FIXING_CALENDAR])
 
-    @cached_property
+    @_link
     def trades(self) -> DataFrame:
         """All swaps and forwards, with their settlement and maturity."""
         self.prepare("book", "calendar")
         return schedules.trade_maturities(self.book, self.calendar)
 
-    @cached_property
+    @_link
     def unpaid_cashflows(self) -> DataFrame:
         """The periods of single swaps that are paid after today."""
         swaps = spread(schedules.unexpired(self.trades, self.as_of), "trade_id")
         return schedules.unpaid(schedules.swap_cashflows(swaps, self.calendar, self.keys), self.as_of)
 
-    @cached_property
+    @_link
     def netted_cashflows(self) -> DataFrame:
         return stage(schedules.net_cashflows(self.unpaid_cashflows, self.keys))
 
-    @cached_property
+    @_link
     def netted_forwards(self) -> DataFrame:
         return schedules.net_forwards(self.trades, self.as_of, self.keys)
 
-    @cached_property
+    @_link
     def grid_table(self) -> DataFrame:
         return valuation_grid(self.trades, self.netted_cashflows, self.model, self.keys)
 
-    @cached_property
+    @_link
     def grid(self) -> Grid:
         return Grid.save(self.grid_table, self.keys)
 
-    @cached_property
+    @_link
     def rates(self) -> DataFrame:
         fixings = load_fixings(self.inputs["fixing_lines"], self.settings.fixings_quoted_per)
         return rates_in_force(fixings, FLOATING_INDEX, self.as_of)
 
-    @cached_property
+    @_link
     def curves(self) -> TodayCurves:
         return self.load_curves(*CURRENCIES)
 
-    @cached_property
+    @_link
     def terms(self) -> DataFrame | None:
         """Today's collateral agreements, or None if all sets get the default terms."""
         if self.keys != schedules.COUNTERPARTY or "csa_terms" not in self.inputs:
             return None
         return lookup_table(terms_in_force(self.inputs["csa_terms"], self.as_of))
 
-    @cached_property
+    @_link
     def scenarios(self) -> Scenarios:
         self.prepare("curves", "grid")
         return self.scenarios_on(self.grid, self.model)
 
-    @cached_property
+    @_link
     def positions(self) -> Positions:
         return Positions(self.netted_cashflows, self.netted_forwards, self.rates, self.calendar)
 
-    @cached_property
+    @_link
     def valuation(self) -> Valuation:
         """All netting sets under their collateral terms."""
         self.prepare("scenarios", "rates", "terms")
         return Valuation.of(self.scenarios, self.positions, self.terms)
 
     def prepare(self, *links: str) -> "ValuationRun":
-        """Build the named links side by side. They must not depend on one another."""
+        """Build the named links side by side, rather than one after another on first use."""
         run_together(self.spark, *(partial(getattr, self, link) for link in links))
         return self
 
@@ -162,9 +174,9 @@ class ValuationRun:
 
     def of_book(self, book: DataFrame) -> "ValuationRun":
         """A run on other trades that shares this one's market data."""
-        run = ValuationRun(self.spark, self.inputs, self.settings, *self.keys, book=book)
-        self.prepare("calendar", "curves", "rates", "terms")
-        run.calendar, run.curves, run.rates, run.terms = self.calendar, self.curves, self.rates, self.terms
+        self.prepare(*_MARKET_LINKS)
+        run = ValuationRun(self.spark, self.inputs, self.settings, *self.keys)
+        run._links = {"book": book, **{name: self._links[name] for name in _MARKET_LINKS}}
         return run
 
     def load_curves(self, *names: str) -> TodayCurves:

@@ -66,12 +66,12 @@ class KeyedTable:
     ) -> None:
         self._spark, self._path, self._versions = spark, path, Versions(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys, self._order, self._partition_by = keys, order, partition_by
+        self.keys, self._order, self._partition_by = keys, order, partition_by
 
     def upsert(self, rows: DataFrame, keys_are_unique: bool = False) -> None:
         """Merge rows in. Saying that their keys are unique saves a shuffle."""
         rows = rows.select(*self._schema.names)
-        self._write(rows if keys_are_unique else latest_per_key(rows, self._keys, self._order))
+        self._write(rows if keys_are_unique else latest_per_key(rows, self.keys, self._order))
         if len(self._versions.current()) > _MOST_INCREMENTS:
             self.compact()
 
@@ -92,7 +92,7 @@ class KeyedTable:
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         is_rewritten = self._rewritten(folders)
-        merged = latest_per_key(rows.where(is_rewritten).drop("part"), self._keys, (*self._order, "version"))
+        merged = latest_per_key(rows.where(is_rewritten).drop("part"), self.keys, (*self._order, "version"))
         return rows.where(f"NOT {is_rewritten}").select(*self._schema.names).union(merged.select(*self._schema.names))
 
     def _rewritten(self, folders: list[str]) -> str:

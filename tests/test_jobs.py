@@ -56,9 +56,10 @@ def test_cube_job_quarantines_rejected_trades(spark, result, output_root):
     assert reasons["IRS,7,2020-01-02,1Y,1,0.01,payer"] == "invalid side"
 
 
-def test_store_job_can_run_twice(spark, data_dir, result, output_root):
-    first = result("exposure_store_job")
-    assert_same_rows(exposure_store_job(spark, data_dir, f"{output_root}/exposure_store_job"), first)
+def test_store_job_can_run_twice_and_mirror_its_records(spark, data_dir, result, output_root, tmp_path):
+    first, mirror = result("exposure_store_job"), {"format": "orc", "path": str(tmp_path)}
+    assert_same_rows(exposure_store_job(spark, data_dir, f"{output_root}/exposure_store_job", mirror=mirror), first)
+    assert spark.read.load(**mirror).count() == first["csv_rows"].to_numpy().sum()
     with pytest.raises(ValueError, match="batch key"):
         exposure_store_job(spark, data_dir, batch_key="  ")
 

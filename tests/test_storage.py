@@ -69,7 +69,7 @@ def test_csv_export_loses_nothing_and_replaces_only_its_own_groups(outputs, log)
 
 
 def test_append_to_another_data_source(spark, log, restated, tmp_path):
-    append_keyed_store(drop_blank_rows(log), CELL_KEYS, "orc", {"path": str(tmp_path)})
+    append_keyed_store(drop_blank_rows(log), CELL_KEYS, {"format": "orc", "path": str(tmp_path)})
     expected = restated["record_store_upsert"]
     assert_same_rows(spark.read.orc(str(tmp_path)).select(expected.column_names), expected)
 

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from counterweight.operators.curves import TodayCurves
-from counterweight.operators.swaptions import SWAPTION_VOLS, calibrate_models, lattice_values
+from counterweight.operators.lattice import RateModel, lattice_values
+from counterweight.operators.swaptions import SWAPTION_VOLS, calibrate_models
 from tests.brute_force import black
 from tests.expected import assert_same_rows
 
@@ -34,20 +35,21 @@ def test_one_period_is_a_bond_option(spark, speeds, vols):
     )
     receiver = math.exp(-3 * RATE) * black(1.045 * math.exp(-RATE), 1, math.sqrt(variance))
     payer = receiver - math.exp(-4 * RATE) * (0.045 - PAR)
-    actual = values(spark, ("gaussian", False, speeds, vols), (1.0, 0.045, 3, 4, 1), (-1.0, 0.045, 3, 4, 1))
+    model = RateModel("gaussian", False, speeds, vols)
+    actual = values(spark, model, (1.0, 0.045, 3, 4, 1), (-1.0, 0.045, 3, 4, 1))
     assert actual == pytest.approx([payer, receiver], rel=0.005)
     assert actual[0] - actual[1] == pytest.approx(payer - receiver, abs=1e-10)
 
 
 def test_a_bermudan_lies_between_its_best_european_and_their_sum(spark):
     europeans = [(1.0, PAR, first, 6, 1) for first in range(1, 6)]
-    bermudan, *singles = values(spark, ("lognormal", True, [0.05], [0.2]), (1.0, PAR, 1, 6, 5), *europeans)
+    bermudan, *singles = values(spark, RateModel("lognormal", True, [0.05], [0.2]), (1.0, PAR, 1, 6, 5), *europeans)
     assert 1.05 * max(singles) < bermudan < sum(singles)
 
 
 def test_calibrated_models_reprice_the_quotes(spark):
     models = calibrate_models(spark, FLAT)
-    assert {model[0] for model in models} == {"hull_white", "black_karasinski", "two_factor"}
+    assert {model.model_name for model in models} == {"hull_white", "black_karasinski", "two_factor"}
     quoted = [
         black(PAR, PAR, vol * math.sqrt(expiry)) * sum(math.exp(-RATE * (expiry + k + 1)) for k in range(length))
         for expiry, length, vol in SWAPTION_VOLS
