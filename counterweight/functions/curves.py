@@ -12,6 +12,9 @@ from counterweight.functions.sql import bind
 
 CURVE_TYPE = "ARRAY<STRUCT<start: DOUBLE, log_factor: DOUBLE, rate: DOUBLE>>"
 
+# Gives the expression for some curve's factor at a time.
+Factor = Callable[[str], str]
+
 
 def segment(start: str, log_factor: str, rate: str) -> str:
     """One element of a curve."""
@@ -38,24 +41,32 @@ def forward_rate(curve: str, time: str) -> str:
     return _on_segment(curve, time, "piece.rate")
 
 
-def bootstrap(quotes: str, value: Callable[[str, str], str], low: float, high: float) -> str:
+def bootstrap(quotes: str, value: Callable[[str, str, Factor], str], low: float, high: float) -> str:
     """Fit a curve to an array of quotes, one segment per quote, stopping at the first that fails.
 
-    Each quote is a struct with a ``pillar`` time and a ``guess`` of the rate. ``value(quote, curve)``
-    is what the quoted instrument is worth; the segment's rate, from ``low`` to ``high``, makes it zero.
+    A quote is a struct with a ``pillar`` time, a ``guess`` of the rate, and ``flows`` that each have a
+    ``time`` and don't straddle an earlier pillar. ``value(quote, flows, factor)`` is the worth of some of
+    those flows. The segment's rate, from ``low`` to ``high``, makes all of them together worth zero.
+    Flows up to the previous pillar are valued once; only the rest take part in the search.
     """
     quote = f"{quotes}[position]"
-    edge_time = f"coalesce(get({quotes}, position - 1).pillar, 0D)"
-    edge = f"named_struct('time', {edge_time}, 'level', coalesce({log_factor('fitted', edge_time)}, 0D))"
+    start = f"coalesce(get({quotes}, position - 1).pillar, 0D)"
+
+    def level(time: str) -> str:
+        return f"coalesce({log_factor('fitted', time)}, 0D)"
 
-    def extended(rate: str) -> str:
-        return f"concat(fitted, array({segment('edge.time', 'edge.level', rate)}))"
+    settled = value(quote, f"filter({quote}.flows, f -> f.time <= {start})", lambda time: f"exp({level(time)})")
+    edge = f"""named_struct(
+        'time', {start}, 'level', {level(start)},
+        'settled', {settled}, 'open', filter({quote}.flows, f -> f.time > {start}))"""
 
     def mispricing(rate: str) -> str:
-        return bind("candidate", extended(rate), value(quote, "candidate"))
+        open_value = value(quote, "edge.open", lambda time: f"exp(edge.level - {rate} * ({time} - edge.time))")
+        return f"edge.settled + {open_value}"
 
     root = find_root(mispricing, low, high, guess=f"{quote}.guess")
-    grown = bind("edge", edge, bind("solution", root, f"IF(solution IS NULL, fitted, {extended('solution')})"))
+    extended = f"concat(fitted, array({segment('edge.time', 'edge.level', 'solution')}))"
+    grown = bind("edge", edge, bind("solution", root, f"IF(solution IS NULL, fitted, {extended})"))
     return f"""aggregate(
         sequence(0, size({quotes}) - 1), CAST(array() AS {CURVE_TYPE}),
-        (fitted, position) -> IF(size(fitted) = position AND {quote}.pillar > {edge_time}, {grown}, fitted))"""
+        (fitted, position) -> IF(size(fitted) = position AND {quote}.pillar > {start}, {grown}, fitted))"""

@@ -51,5 +51,5 @@ def first_failure(checks: dict[str, str]) -> str:
 
 def folder_label(text: str) -> str:
     """A folder name for free text: a readable stem, and a hash that keeps similar texts apart."""
-    stem = f"left(regexp_replace({text}, '[^A-Za-z0-9.-]+', '_'), 48)"
-    return f"concat({stem}, '-', lower(hex(xxhash64({text}))))"
+    stem = f"replace(left(url_encode({text}), 48), '%', '_')"
+    return f"concat({stem}, '-', hex(xxhash64({text})))"

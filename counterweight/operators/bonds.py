@@ -9,7 +9,7 @@ from counterweight.functions.dates import DAY_COUNTS, act_act_isda, day_count_fr
 from counterweight.functions.numerics import find_root
 from counterweight.functions.sql import bind, exprs, first_failure, is_finite, is_positive, literal
 from counterweight.operators.calendars import FIXING_CALENDAR, Calendar, index_periods
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import computed_once, spread
 from counterweight.sources.scratch import lookup_table
 
 _YIELD_RANGE = (-0.99, 10.0)
@@ -57,6 +57,7 @@ def bond_periods(bonds: DataFrame) -> DataFrame:
             f"IF(period_no = 0, NULL, {regular_date('n_periods - period_no + 1')}) AS regular_start",
             f"IF(period_no = 0, maturity, {regular_date('n_periods - period_no')}) AS end_date",
         )
+        .transform(computed_once, "regular_start", "end_date")
         .selectExpr("*", "greatest(regular_start, issue_date) AS start_date")
     )
 
@@ -68,13 +69,19 @@ def year_fractions(periods: DataFrame) -> DataFrame:
     return periods.where("period_no > 0").selectExpr("bond_id", "period_no", *fractions, own)
 
 
-def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, rates: DataFrame, as_of: date) -> DataFrame:
+def recent_periods(periods: DataFrame, as_of: date) -> DataFrame:
+    """Drop the coupons that lie so far back that they can't be a bond's last paid one."""
+    return periods.where(f"period_no = 0 OR add_months(end_date, coupon_months + 2) > {literal(as_of)}")
+
+
+def bond_cashflows(
+    periods: DataFrame, calendar: Calendar, curves: DataFrame, rates: DataFrame, as_of: date
+) -> DataFrame:
     """``bond_periods`` with ``flow_kind``, ``pay_date``, ``rate`` and ``amount``.
 
     A floating coupon takes the index's ``rates_in_force`` up to ``as_of``, and its forecast curve's
     rate after that. If the one it needs is missing, its rate and amount are null.
     """
-    periods = bond_periods(bonds)
     paid = calendar.roll(periods, "calendar_name", "end_date", zero_paid="following", coupon_paid="modified")
     reset = "CASE WHEN kind = 'floating' AND period_no > 0 THEN IF(in_arrears, end_date, start_date) END"
     fixed = index_periods(calendar.roll(paid, literal(FIXING_CALENDAR), reset, fixing_date="earlier"), calendar)
@@ -93,11 +100,7 @@ def bond_cashflows(bonds: DataFrame, calendar: Calendar, curves: DataFrame, rate
         )
         .selectExpr("*", f"{rate} AS coupon_rate")
         .selectExpr(
-            *bonds.columns,
-            "period_no",
-            "regular_start",
-            "start_date",
-            "end_date",
+            *periods.columns,
             "IF(period_no = 0, 'redemption', 'coupon') AS flow_kind",
             "IF(kind = 'zero', zero_paid, coupon_paid) AS pay_date",
             "coupon_rate AS rate",

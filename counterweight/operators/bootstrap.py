@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from counterweight.functions.curves import bootstrap, factor
+from counterweight.functions.curves import Factor, bootstrap, factor
 from counterweight.functions.dates import act_act_isda, add_tenor, months_apart, tenor_count, thirty_e_360
 from counterweight.functions.parsing import parse_tenor
 from counterweight.functions.sql import exprs, first_failure, is_finite, literal
@@ -99,8 +99,8 @@ def bootstrap_discount_curves(quotes: DataFrame) -> DataFrame:
         'pillar_date', pillar_date, 'quote_id', quote_id, 'pillar', {act_act_isda("origin", "pillar_date")},
         'guess', 0.02D, 'flows', transform(flows, f -> {timed_flow}))"""
 
-    def value(quoted: str, curve: str) -> str:
-        return f"aggregate({quoted}.flows, 0D, (total, flow) -> total + flow.amount * {factor(curve, 'flow.time')})"
+    def value(_: str, flows: str, discount: Factor) -> str:
+        return f"aggregate({flows}, 0D, (total, flow) -> total + flow.amount * {discount('flow.time')})"
 
     return (
         spread(pillars, *CURVE_KEYS)

@@ -3,7 +3,10 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from counterweight.functions.sql import is_finite, literal
 from counterweight.model import DEFAULT_SEED, Model
@@ -13,19 +16,27 @@ from counterweight.session import parallelism
 # Paths are processed and stored in blocks of consecutive path numbers.
 PATHS_PER_BLOCK = 128
 
+_DRAWS_PER_TASK = 2_000_000
+
 
 def scenario_shocks(spark: SparkSession, n_paths: int, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded standard normals for paths 0 to ``n_paths - 1``.
 
-    Each draw is a Box-Muller transform of a hash of seed, path and position. Unlike ``randn``, it
-    is the same under any partitioning and after any retry.
+    Each path has its own counter-based stream, keyed by seed and path id. Unlike ``randn``, its draws
+    are the same under any partitioning, after any retry, and however many of them are asked for.
     """
     if n_paths < 1:
         raise ValueError(f"a run needs at least one path, not {n_paths}")
-    hashes = f"transform(array_repeat(0, {n_draws:d}), (unused, position) -> xxhash64({seed:d}L, id, position))"
-    high, low = (f"(({bits}) + 0.5D) / {2**32}D" for bits in ("shiftrightunsigned(bits, 32)", f"bits & {2**32 - 1}"))
-    normals = f"transform({hashes}, bits -> sqrt(-2 * ln({high})) * cos(2 * pi() * {low}))"
-    return spark.range(n_paths, numPartitions=parallelism(spark)).selectExpr("id AS path_id", f"{normals} AS draws")
+
+    def normals(path_ids: pa.Array) -> pa.Array:
+        # RandomState, unlike Generator, gives the same numbers in every NumPy version.
+        streams = (np.random.Philox(key=(seed % 2**64) * 2**64 + path_id) for path_id in path_ids.to_pylist())
+        paths = [np.random.RandomState(stream).standard_normal(n_draws) for stream in streams]
+        return pa.array(paths, pa.list_(pa.float64()))
+
+    partitions = max(parallelism(spark), n_paths * n_draws // _DRAWS_PER_TASK)
+    ids = spark.range(n_paths, numPartitions=partitions).selectExpr("id AS path_id")
+    return ids.withColumn("draws", F.arrow_udf(normals, "ARRAY<DOUBLE>")("path_id"))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
 from counterweight.operators.relational import spread
-from counterweight.operators.schedules import COUNTERPARTY, unpaid
+from counterweight.operators.schedules import COUNTERPARTY
 from counterweight.sources.scratch import stage_measured
 
 WEEKS_PER_YEAR = 52
@@ -118,25 +118,25 @@ def live_steps(grid: DataFrame, until: str = "last_maturity") -> DataFrame:
     return grid.where(f"grid_date <= {until}")
 
 
-def cashflow_runoff(grid: DataFrame, trades: DataFrame, cashflows: DataFrame, as_of: date) -> DataFrame:
+def cashflow_runoff(grid: DataFrame, trades: DataFrame, unpaid: DataFrame, netted: DataFrame) -> DataFrame:
     """What is still outstanding with each counterparty on each grid date.
 
+    ``unpaid`` are the coming periods of single swaps, and ``netted`` their ``net_cashflows``.
     Every flow or trade becomes an event on the day it drops out. Events are added up per day, and
     a running sum from the far end then gives what remains, without pairing steps with flows.
     """
-    flows = unpaid(cashflows, as_of)
     events = [
-        flows.selectExpr(
+        netted.selectExpr(
             "counterparty",
             "pay_date AS day",
-            "1L AS n_flows",
+            "n_periods AS n_flows",
             "amount AS fixed_due",
             "IF(leg = 'floating', signed_notional, NULL) AS running_notional",
         ),
-        flows.where("leg = 'floating'").selectExpr(
+        netted.where("leg = 'floating'").selectExpr(
             "counterparty", "fixing_date AS day", "-signed_notional AS running_notional"
         ),
-        flows.groupBy("counterparty", "trade_id").agg(*exprs("max(pay_date) AS day", "1L AS n_swaps")),
+        unpaid.groupBy("counterparty", "trade_id").agg(*exprs("max(pay_date) AS day", "1L AS n_swaps")),
         trades.where("product = 'forward'").selectExpr(
             "counterparty", "date_add(maturity, 1) AS day", "1L AS n_forwards"
         ),

@@ -33,16 +33,21 @@ class RateModel(NamedTuple):
     vols: Sequence[float]
 
 
+def each_model(models: Sequence[RateModel]) -> str:
+    """A generator expression with one row per model."""
+    rows = (
+        f"({literal(name)}, {is_lognormal}, {array_of(speeds)}, {array_of(vols)})"
+        for name, is_lognormal, speeds, vols in models
+    )
+    return f"inline(array({', '.join(rows)})) AS ({', '.join(RateModel._fields)})"
+
+
 def lattice_values(options: DataFrame, models: Sequence[RateModel], curves: TodayCurves, buckets: int = 1) -> DataFrame:
     """Add each model's columns, and the option's ``values`` under it at each of its ``strikes``.
 
     An option has a ``payer_notional``, negative for a receiver, and may be exercised at the start of
     each of its first ``n_exercise_dates`` fixed ``periods``. Options are hashed into ``buckets``.
     """
-    listed = ", ".join(
-        f"({literal(name)}, {is_lognormal}, {array_of(speeds)}, {array_of(vols)})"
-        for name, is_lognormal, speeds, vols in models
-    )
     grouped = curves.attach(options).selectExpr(
         *(name for name in options.columns if name != "periods"),
         *(f"periods.{name} AS {name}" for name in ("starts", "ends", "accrual")),
@@ -50,7 +55,7 @@ def lattice_values(options: DataFrame, models: Sequence[RateModel], curves: Toda
         f"transform(periods, p -> {factor('usd_curve', 'p.ends')}) AS end_factors",
         "pow(2, ceil(log2(coalesce(array_max(periods.ends), 1D)))) AS horizon",
         f"pmod(xxhash64({', '.join(options.columns)}), {buckets}) AS bucket",
-        f"inline(array({listed})) AS ({', '.join(RateModel._fields)})",
+        each_model(models),
     )
     segments = curves.segments["USD"]
 

@@ -80,13 +80,16 @@ def load_forward_prices(lines: DataFrame) -> DataFrame:
 def rates_in_force(fixings: DataFrame, index_name: str, as_of: date) -> DataFrame:
     """For each day from an index's first fixing to ``as_of``, its latest ``rate`` and ``rate_date``.
 
-    This lookup table turns an as-of join into an equi-join.
+    This lookup table turns an as-of join into an equi-join. An index has at most one fixing a day.
     """
     today = literal(as_of)
-    last_day = f"coalesce(date_sub(lead(fixing_date) OVER (PARTITION BY index_name ORDER BY fixing_date), 1), {today})"
+    span = f"""named_struct(
+        'rate_date', fixing.fixing_date, 'rate', fixing.rate,
+        'last_day', coalesce(date_sub(get(history, i + 1).fixing_date, 1), {today}))"""
     return lookup_table(
         fixings.where(f"index_name = {literal(index_name)} AND fixing_date <= {today}")
-        .selectExpr("fixing_date AS rate_date", "rate", f"{last_day} AS last_day")
+        .selectExpr("sort_array(collect_list(struct(fixing_date, rate))) AS history")
+        .selectExpr(f"inline(transform(history, (fixing, i) -> {span}))")
         .selectExpr("explode(sequence(rate_date, last_day)) AS fixing_date", "rate", "rate_date")
     )
 

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
-from counterweight.sources.scratch import stage
+from counterweight.sources.scratch import lookup_table, stage
 
 # The most values of one group that a single task may sort in memory.
 GROUP_LIMIT = 100_000
@@ -53,14 +53,18 @@ def order_statistics(
     """One row per key, with its row count ``n``, some aggregates, and the values at given ranks.
 
     Args:
-        picks: For each output name, a column without nulls and an ascending rank in terms of ``n``.
+        picks: For each output name, a double column without nulls and an ascending rank in terms of ``n``.
         aggregates: Further named aggregate expressions.
         group_bound: A known bound on the rows per key. Without one the groups are counted first.
     """
-    if group_bound is None:
-        group_bound = largest_group(rows, keys)
-    select = _sort_each_group if group_bound <= GROUP_LIMIT else _sort_across_tasks
-    return select(rows, list(keys), picks, ["count(*) AS n", *aggregates])
+    keys, aggregates = list(keys), ["count(*) AS n", *aggregates]
+    if (largest_group(rows, keys) if group_bound is None else group_bound) <= GROUP_LIMIT:
+        return _sort_each_group(rows, keys, picks, aggregates)
+    rows = stage(rows.selectExpr("*", "monotonically_increasing_id() AS tie_breaker"))
+    large = lookup_table(rows.groupBy(*keys).count().where(f"count > {GROUP_LIMIT}"))
+    return _sort_each_group(rows.join(large, keys, "left_anti"), keys, picks, aggregates).unionByName(
+        _sort_across_tasks(rows.join(large, keys, "left_semi"), keys, picks, aggregates)
+    )
 
 
 def _sort_each_group(
@@ -76,16 +80,15 @@ def _sort_each_group(
 def _sort_across_tasks(
     rows: DataFrame, keys: list[str], picks: Mapping[str, tuple[str, str]], aggregates: list[str]
 ) -> DataFrame:
-    """Index the values of all groups in one range sort, then fetch each wanted rank by its index."""
-    rows = stage(rows.selectExpr("*", "monotonically_increasing_id() AS tie_breaker"))
-    result = rows.groupBy(*keys).agg(*exprs(*aggregates))
-    for column in sorted({column for column, _ in picks.values()}):
-        order = [*keys, column, "tie_breaker"]
-        indexed = sorted_index(rows.select(*order), order, "row_index")
-        groups = indexed.groupBy(*keys).agg(*exprs("min(row_index) AS first_index", "count(*) AS n"))
-        for name, (picked_column, rank) in picks.items():
-            if picked_column == column:
-                wanted = groups.selectExpr(*keys, f"first_index + {rank} - 1 AS row_index")
-                found = wanted.join(indexed.selectExpr("row_index", f"{column} AS {name}"), "row_index")
-                result = result.join(found.drop("row_index"), keys)
-    return result
+    """Index the values of all groups and columns in one range sort, then fetch each wanted rank by its index."""
+    columns = sorted({column for column, _ in picks.values()})
+    values = rows.selectExpr(*keys, f"posexplode(array({', '.join(columns)})) AS (measure, value)", "tie_breaker")
+    indexed = sorted_index(values, values.columns, "row_index")
+    groups = indexed.groupBy(*keys).agg(*exprs("min(row_index) AS first_index", "count_if(measure = 0) AS n"))
+    places = (
+        f"'{name}', first_index + {columns.index(column)} * n + {rank} - 1" for name, (column, rank) in picks.items()
+    )
+    wanted = lookup_table(groups.selectExpr(f"explode(map({', '.join(places)})) AS (pick, row_index)"))
+    picked = (f"max(value) FILTER (WHERE pick = '{name}') AS {name}" for name in picks)
+    found = indexed.join(wanted, "row_index").groupBy(*keys).agg(*exprs(*picked))
+    return rows.groupBy(*keys).agg(*exprs(*aggregates)).join(found, keys)

@@ -92,7 +92,7 @@ def net_cashflows(cashflows: DataFrame, keys: Sequence[str] = COUNTERPARTY) -> D
     However many trades a set holds, it is left with a few rows per calendar day.
     """
     return cashflows.groupBy(*keys, "leg", "accrual_start", "pay_date", "fixing_date", "year_fraction").agg(
-        *exprs("sum(signed_notional) AS signed_notional", "sum(amount) AS amount")
+        *exprs("count(*) AS n_periods", "sum(signed_notional) AS signed_notional", "sum(amount) AS amount")
     )
 
 

@@ -52,7 +52,7 @@ def bond_cashflows(spark: SparkSession, data: Data, output: str | None = None, a
     """Write the coupons and the redemption of every valid bond."""
     market = _BondMarket(Inputs.of(spark, data), as_of)
     columns = ("bond_id", "period_no", "flow_kind", "pay_date", "rate", "amount")
-    flows = market.cashflows(market.valid_bonds).select(*columns)
+    flows = market.cashflows(bonds.bond_periods(market.valid_bonds)).select(*columns)
     return Outputs(spark, output).publish("bond_cashflows", flows)
 
 
@@ -101,12 +101,13 @@ class _BondMarket:
         self.valid_bonds = self.bonds.where("reason IS NULL").drop("reason")
         self.curves = bootstrap.curves_of_day(self.quotes, self.settlement_calendar, as_of)
 
-    def cashflows(self, book: DataFrame) -> DataFrame:
-        return bonds.bond_cashflows(book, self.calendar, self.curves, self.rates, self.as_of)
+    def cashflows(self, periods: DataFrame) -> DataFrame:
+        return bonds.bond_cashflows(periods, self.calendar, self.curves, self.rates, self.as_of)
 
     def outstanding(self, book: DataFrame) -> DataFrame:
         settled = bonds.with_settlement(book, self.settlement_calendar, self.as_of)
-        return bonds.outstanding_bonds(self.cashflows(settled), self.as_of)
+        periods = bonds.recent_periods(bonds.bond_periods(settled), self.as_of)
+        return bonds.outstanding_bonds(self.cashflows(periods), self.as_of)
 
 
 def _checked_bonds(inputs: Inputs) -> DataFrame:

@@ -23,7 +23,7 @@ def fixing_load(spark: SparkSession, data: Data, output: str | None = None) -> D
     A second table keeps each usable line once, so that a line delivered again isn't counted as a version.
     """
     outputs = Outputs(spark, output)
-    arrived = market_data.fixing_versions(Inputs.of(spark, data)["fixing_lines"])
+    arrived = market_data.fixing_versions(Inputs.of(spark, data).for_parsing("fixing_lines"))
     versions = outputs.merge("fixing_versions", arrived, ["line_id"])
     return outputs.merge("fixings", market_data.latest_fixings(versions), market_data.FIXING_KEYS)
 
@@ -31,12 +31,13 @@ def fixing_load(spark: SparkSession, data: Data, output: str | None = None) -> D
 def recent_fixings(spark: SparkSession, data: Data, as_of: date = AS_OF) -> DataFrame:
     """Each index's last 90 business days of fixings, with missing days carried forward."""
     inputs = Inputs.of(spark, data)
-    return market_data.recent_fixings(market_data.load_fixings(inputs["fixing_lines"]), inputs["holidays"], as_of)
+    fixings = market_data.load_fixings(inputs.for_parsing("fixing_lines"))
+    return market_data.recent_fixings(fixings, inputs["holidays"], as_of)
 
 
 def discount_curve_load(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge curve lines and their corrections into the table of discount pillars."""
-    versions = market_data.pillar_versions(Inputs.of(spark, data)["curve_lines"])
+    versions = market_data.pillar_versions(Inputs.of(spark, data).for_parsing("curve_lines"))
     outputs = Outputs(spark, output)
     pillars = outputs.merge("discount_curves", versions, market_data.PILLAR_KEYS, market_data.ARRIVAL_ORDER)
     return market_data.number_pillars(pillars)
@@ -44,7 +45,7 @@ def discount_curve_load(spark: SparkSession, data: Data, output: str | None = No
 
 def curve_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Discount factors, zero rates and forward rates of every curve at the standard horizons."""
-    pillars = market_data.load_discount_curves(Inputs.of(spark, data)["curve_lines"])
+    pillars = market_data.load_discount_curves(Inputs.of(spark, data).for_parsing("curve_lines"))
     return curves.curve_rates(curves.discount_curves(pillars))
 
 
@@ -55,5 +56,5 @@ def gas_curve_load(spark: SparkSession, data: Data) -> DataFrame:
 
 def short_rate_model_fit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Estimate and write the mean reversion and volatility of every index."""
-    fixings = market_data.load_fixings(Inputs.of(spark, data)["fixing_lines"])
+    fixings = market_data.load_fixings(Inputs.of(spark, data).for_parsing("fixing_lines"))
     return Outputs(spark, output).publish("short_rate_parameters", fit_short_rate_model(fixings))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterweight.operators import instruments, swaptions, swing
+from counterweight.operators import instruments, lattice, swaptions, swing
 from counterweight.plans.books import swing_book_load
 from counterweight.plans.market import gas_curve_load
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
@@ -34,6 +34,5 @@ def bermudan_swaption_values(
     """
     cashflows, curves = ValuationRun(spark, data, settings).swaps_and_curve()
     models = swaptions.calibrate_models(spark, curves)
-    schema = "model_name STRING, is_lognormal BOOLEAN, speeds ARRAY<DOUBLE>, vols ARRAY<DOUBLE>"
-    Outputs(spark, output).publish("swaption_models", spark.createDataFrame(models, schema))
+    Outputs(spark, output).publish("swaption_models", spark.sql(f"SELECT {lattice.each_model(models)}"))
     return swaptions.bermudan_values(swaptions.bermudan_options(cashflows, curves), models, curves)

@@ -58,7 +58,7 @@ def valuation_grid(
 def cashflow_runoff(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
     """What is still outstanding with each counterparty on each grid date."""
     run = ValuationRun(spark, data, settings)
-    return grid.cashflow_runoff(run.grid_table, run.trades, run.unpaid_cashflows, run.as_of)
+    return grid.cashflow_runoff(run.grid_table, run.trades, run.unpaid_cashflows, run.netted_cashflows)
 
 
 def swap_values_today(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:

@@ -46,6 +46,13 @@ class Inputs:
     def __contains__(self, name: str) -> bool:
         return name in self.tables or bool(self.folder and Folder(self.spark, self.folder).glob(f"{name}.parquet"))
 
+    def for_parsing(self, name: str) -> DataFrame:
+        """A line table, dealt out to all cores if it has too few files to keep them busy."""
+        lines, cores = self[name], self.spark.sparkContext.defaultParallelism
+        if name in self.tables or len(lines.inputFiles()) >= cores:
+            return lines
+        return lines.selectExpr("*", "_metadata.row_index").repartition(cores, "row_index").drop("row_index")
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream. A replacement must itself be a streaming DataFrame."""
         if name in self.tables or self.folder is None:

@@ -1,5 +1,7 @@
 """Every query that has an SQL restatement must agree with it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from counterweight.catalog import commands
@@ -23,6 +25,15 @@ MONEY = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_selected_queries_side_by_side(request, result):
+    """Small queries mostly wait for planning, so this saves minutes. A failure shows in the query's own test."""
+    selected = (item for item in request.session.items if item.originalname == "test_query_agrees_with_its_sql")
+    with ThreadPoolExecutor(4) as pool:
+        for item in selected:
+            pool.submit(result, item.callspec.params["name"])
+
+
 @pytest.mark.parametrize("name", sorted(set(sql.names()) & set(commands())))
 def test_query_agrees_with_its_sql(name, result, restated):
     assert result(name).num_rows > 0
