@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.catalog import commands
@@ -90,6 +91,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(spark, options).show(options.show, truncate=60)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(2, f"{options.job}: {problem}\n")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(2, f"{options.job}: {problem.getMessage()}\n")
     finally:
         spark.stop()
 

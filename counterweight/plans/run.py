@@ -23,6 +23,8 @@ from counterweight.session import run_together
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.scratch import lookup_table, stage
 
+REQUIRED_TABLES = ("instrument_lines", "holidays", "curve_lines", "fixing_lines")
+
 _LAYOUTS = {"counterparty": "current", "file_name": "legacy"}
 _MARKET_LINKS = ("calendar", "curves", "rates", "terms")
 
@@ -152,6 +154,7 @@ class ValuationRun:
     @_link
     def valuation(self) -> Valuation:
         """All netting sets under their collateral terms."""
+        self.inputs.require(*REQUIRED_TABLES)
         self.prepare("scenarios", "rates", "terms")
         return Valuation.of(self.scenarios, self.positions, self.terms)
 

@@ -15,6 +15,6 @@ WITH periods AS MATERIALIZED (
     LEFT JOIN scenario_fixings USING (counterparty, path_id, fixing_date)
 )
 SELECT trade_id, counterparty, path_id, step,
-    sum(IF(leg = 'fixed', value * 1e9, 0)::BIGINT) / 1e9 AS fixed_leg,
-    sum(IF(leg = 'floating', value * 1e9, 0)::BIGINT) / 1e9 AS floating_leg
+    sum(IF(leg = 'fixed', value * 1e9, 0)::HUGEINT) / 1e9 AS fixed_leg,
+    sum(IF(leg = 'floating', value * 1e9, 0)::HUGEINT) / 1e9 AS floating_leg
 FROM valued GROUP BY ALL

@@ -46,6 +46,12 @@ class Inputs:
     def __contains__(self, name: str) -> bool:
         return name in self.tables or bool(self.folder and Folder(self.spark, self.folder).glob(f"{name}.parquet"))
 
+    def require(self, *names: str) -> None:
+        """Fail at once, naming all of them, if some of these tables are absent."""
+        missing = [name for name in names if name not in self]
+        if missing:
+            raise FileNotFoundError(f"No {', '.join(missing)} in {self.folder or 'the inputs'}")
+
     def for_parsing(self, name: str) -> DataFrame:
         """A line table, dealt out to all cores if it has too few files to keep them busy."""
         lines, cores = self[name], self.spark.sparkContext.defaultParallelism

@@ -154,7 +154,9 @@ class Outputs:
     """The output folder of a job. Without a path it is scratch space, which lasts for the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        self.spark, self.path = spark, path or scratch_folder(spark, "output")
+        if path is not None and not str(path).strip("/ "):
+            raise ValueError(f"{path!r} is not an output folder")
+        self.spark, self.path = spark, scratch_folder(spark, "output") if path is None else str(path)
 
     def new_snapshot(self, name: str) -> AbstractContextManager[str]:
         """A folder for files that replace the named output once the block ends without an error."""

@@ -48,6 +48,15 @@ def test_cube_job_resumes_after_a_stop(spark, data_dir, restated, tmp_path, monk
         exposure_cube_job(spark, data_dir, str(tmp_path), RunSettings(Model(fx_vol=0.3)))
 
 
+def test_cube_job_checks_its_arguments_before_any_work(spark, data_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="instrument_lines, holidays, curve_lines, fixing_lines"):
+        exposure_cube_job(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="output folder"):
+        exposure_cube_job(spark, data_dir, output="")
+    with pytest.raises(ValueError, match="n_paths"):
+        RunSettings(n_paths=0)
+
+
 def test_cube_job_quarantines_rejected_trades(spark, result, output_root):
     result("exposure_cube_job")
     rejected = Outputs(spark, f"{output_root}/exposure_cube_job").read("rejected_lines")

@@ -7,6 +7,7 @@ import pytest
 from counterweight.operators import proxy
 from counterweight.operators.valuation import Valuation
 from counterweight.plans.run import ValuationRun
+from counterweight.sources.outputs import Outputs
 from counterweight.sources.scratch import stage
 from tests.awkward_rows import HEDGED, TWINS
 from tests.expected import Restated, assert_same_rows
@@ -109,6 +110,14 @@ def test_proxy_explains_held_out_paths(result, restated):
     assert ((rows.predicted - rows.npv) ** 2).sum() < 0.01 * ((rows.baseline - rows.npv) ** 2).sum()
 
 
+def test_saved_proxy_predicts_from_the_market_alone(spark, data_dir, result, output_root):
+    expected = result("netting_value_proxy").drop_columns("npv")
+    saved = Outputs(spark, f"{output_root}/netting_value_proxy").read("value_proxy")
+    cells = proxy.predict(proxy.market_states(ValuationRun(spark, data_dir).scenarios), saved)
+    held_out = cells.where(cells.path_id.isin(expected["path_id"].unique().to_pylist()))
+    assert_same_rows(held_out.select(expected.column_names), expected)
+
+
 def test_proxy_never_sees_held_out_values(spark, data_dir):
     run = ValuationRun(spark, data_dir)
     states = stage(proxy.labelled_states(Valuation.of(run.scenarios, run.positions)).where("step = 9"))
