@@ -4,10 +4,9 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from counterweight.functions.sql import exprs
 from counterweight.sources.files import Folder
 
 BROADCAST_BYTES = 32 * 2**20
@@ -40,9 +39,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_measured(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage``, also returning aggregates that were gathered during the same pass."""
-    observed, observation = _observe(rows, metrics)
-    return stage(observed), observation.get
+    """``stage``, also returning some named aggregates of the table."""
+    saved = stage(rows)
+    return saved, dict(zip(metrics, saved.selectExpr(*metrics.values()).first()))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -53,9 +52,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """
     checkpoint_root(rows.sparkSession)
     row_size = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
-    observed, observation = _observe(rows, {"size": f"sum({row_size})"})
-    saved = observed.checkpoint()
-    return saved.hint("broadcast" if (observation.get["size"] or 0) <= BROADCAST_BYTES else "merge")
+    saved = rows.checkpoint()
+    size = saved.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
+    return saved.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
 def _bytes(value: str, kind: DataType) -> str:
@@ -64,9 +63,3 @@ def _bytes(value: str, kind: DataType) -> str:
         width = len(kind.elementType) + 2 if isinstance(kind.elementType, StructType) else 1
         return f"24L + {8 * width}L * coalesce(array_size({value}), 0)"
     return f"16L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType) else "8L"
-
-
-def _observe(rows: DataFrame, metrics: dict[str, str]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = exprs(*(f"{metric} AS {name}" for name, metric in metrics.items()))
-    return rows.observe(observation, *named), observation
