@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators. They know nothing of where tables are kept."""
+"""DataFrame-to-DataFrame operators.
+
+They know nothing of where inputs and outputs are kept. Some save an intermediate table to scratch
+space, to measure it or to read it twice, and so run Spark jobs when they are called.
+"""

@@ -71,7 +71,7 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
             )
         )
     )
-    return live.join(shares.hint("shuffle_hash"), "trade_id", "left").selectExpr(
+    return live.join(shares.hint("merge"), "trade_id", "left").selectExpr(
         "trade_id",
         "counterparty",
         "step AS peak_step",

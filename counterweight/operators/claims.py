@@ -4,7 +4,7 @@ A *claim* is a known amount, paid on one day, that counts over a range of valuat
 it is worth ``amount * exp(log_df - loading * gap)``. Loadings lie in a narrow range, so the sum of
 any number of claims is ``exp(-centre * gap)`` times a power series in the gap that reaches machine
 precision within about a dozen terms. The coefficients are plain sums, which Spark aggregates, and
-valuing a cell then costs the same for a book of one trade as for one of a billion.
+the claims of a cell then cost the same to value however many there are.
 """
 
 import math
@@ -20,8 +20,8 @@ from counterweight.functions.sql import exprs, literal
 from counterweight.operators.relational import spread
 from counterweight.operators.scenarios import Scenarios, curve_nodes, node_id
 
-# The relative error allowed at the edge of a series' reach. Paths stay within about a third of that
-# reach, where the error is over 10,000 times smaller and so below the rounding of a double.
+# The relative error allowed at the edge of a series' reach. On real grids, normal draws stay within
+# about a third of that reach, where the error is below the rounding of a double.
 FULL_PRECISION = 2e-12
 
 _BAND_DAYS = 182
@@ -65,7 +65,7 @@ def swap_claims(cashflows: DataFrame, keys: Sequence[str], as_of: date, floating
     """The claims of unpaid swap periods whose historical fixings have been filled in.
 
     Until it fixes, a floating coupon equals its notional at the start minus its notional at the end.
-    From then on it depends on the path and is no claim; see ``valuation.running_coupons``.
+    From then on it depends on the path and is no claim; see ``Values.running_coupons``.
     """
     today = literal(as_of)
     start, pay, fixing = (f"datediff({name}, {today})" for name in ("accrual_start", "pay_date", "fixing_date"))
@@ -121,7 +121,7 @@ def live_cashflows(scenarios: Scenarios, claims: DataFrame) -> DataFrame:
     node = f"least((pay_digits - digits) div 10000, {model.curve_nodes - 1})"
     return (
         spread(steps, *on)
-        .join(spread(dated, *on).hint("shuffle_hash"), on)
+        .join(spread(dated, *on).hint("merge"), on)
         .where("from_day <= day AND day < until_day")
         .selectExpr("*", f"{node_id(model, 'day', f'int({is_eur})', node)} AS node_id")
         .join(curve_nodes(scenarios.days, model), "node_id", "left")

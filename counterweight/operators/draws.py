@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterweight.functions.sql import is_finite, literal
 from counterweight.model import DEFAULT_SEED, Model
 from counterweight.operators.ranking import sorted_index
 from counterweight.session import parallelism
@@ -44,10 +43,10 @@ class Paths:
     """Draws made ready for a run.
 
     Attributes:
-        table: ``path_id``, its position ``path_no`` from 0, and finite ``draws``.
+        table: ``path_id``, its position ``path_no`` from 0, and its ``draws``.
         count: The number of paths.
         n_draws: The most draws that a path keeps.
-        reach: A generous bound on how far these draws take a short rate from its mean.
+        reach: The farthest that these draws can take a short rate from its mean, on any grid.
     """
 
     table: DataFrame
@@ -57,33 +56,53 @@ class Paths:
 
     @classmethod
     def prepare(cls, draws: DataFrame, model: Model, n_steps: int) -> "Paths":
-        """Number the paths and keep the draws of ``n_steps`` steps. Null and non-finite draws count as 0."""
+        """Number the paths, keep the draws of ``n_steps`` steps, and measure their reach."""
         n_draws = n_steps * model.draws_per_step
-        needed = f"slice(draws, 1, {n_draws})"
-        clean = draws.selectExpr("path_id", f"transform({needed}, z -> IF({is_finite('z')}, z, 0D)) AS draws")
-        count, first_id, last_id, excursion = clean.selectExpr(
-            "count(*)", "min(path_id)", "max(path_id)", f"max({_weekly_excursion(model)})"
+        kept = draws.selectExpr("path_id", f"slice(draws, 1, {n_draws}) AS draws")
+
+        def reach_of(paths: pa.Array) -> pa.Array:
+            return pa.array(_farthest_gaps(draw_matrix(paths), model))
+
+        measured = kept.withColumn("reach", F.arrow_udf(reach_of, "DOUBLE")("draws"))
+        count, first_id, last_id, reach = measured.selectExpr(
+            "count(*)", "min(path_id)", "max(path_id)", "max(reach)"
         ).first()
         if not count:
             raise ValueError("a run needs at least one path, but the draws are empty")
         if last_id - first_id + 1 == count:
-            numbered = clean.selectExpr("*", f"path_id - ({first_id}L) AS path_no")
+            numbered = kept.selectExpr("*", f"path_id - ({first_id}L) AS path_no")
         else:
-            numbered = sorted_index(clean, ["path_id"], "path_no")
-        # On a daily grid, draws of one sign go sqrt(7) times as far as on a weekly one.
-        usual = 3 * model.rate_deviation(7 * n_steps / model.grid_basis)
-        return cls(numbered, count, n_draws, 3 * max(excursion, usual))
+            numbered = sorted_index(kept, ["path_id"], "path_no")
+        return cls(numbered, count, n_draws, reach)
 
     @property
     def n_blocks(self) -> int:
         return math.ceil(self.count / PATHS_PER_BLOCK)
 
 
-def _weekly_excursion(model: Model) -> str:
-    """The farthest that a path's draws would move the short rate from its mean on a weekly grid."""
-    week = 7 / model.grid_basis
-    decay, shock = literal(math.exp(-model.mean_reversion * week)), literal(model.rate_deviation(week))
-    moved = f"({decay} * walk.gap + {shock} * z)"
-    return f"""aggregate(
-        draws, named_struct('gap', 0D, 'farthest', 0D),
-        (walk, z) -> named_struct('gap', {moved}, 'farthest', greatest(walk.farthest, abs({moved})))).farthest"""
+def draw_matrix(paths: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of draws as the columns of a matrix. An absent, null or non-finite draw counts as 0."""
+    columns = [path.values.to_numpy(zero_copy_only=False) for path in paths]
+    matrix = np.zeros((max(map(len, columns), default=0), len(columns)))
+    for number, column in enumerate(columns):
+        matrix[: len(column), number] = column
+    return np.nan_to_num(matrix, copy=False, posinf=0, neginf=0)
+
+
+def _farthest_gaps(draws: np.ndarray, model: Model) -> np.ndarray:
+    """How far each path can take a short rate from its mean, on any grid whose steps last one to seven days.
+
+    The next gap rises with the current one, so taking the step length that goes farthest at every
+    draw, once upward and once downward, gives the extremes over all such grids.
+    """
+    lengths = np.arange(1, 8) / model.grid_basis
+    decays = np.exp(-model.mean_reversion * lengths)[:, None]
+    shocks = np.array([model.rate_deviation(length) for length in lengths])[:, None]
+    both_ways = np.hstack([draws, -draws])
+    farthest = np.zeros(both_ways.shape[1])
+    for stream in set(model.shock_streams[:2]):
+        gap = np.zeros_like(farthest)
+        for draw in both_ways[stream :: model.draws_per_step]:
+            gap = (decays * gap + shocks * draw).max(axis=0)
+            farthest = np.maximum(farthest, gap)
+    return farthest.reshape(2, -1).max(axis=0)

@@ -69,7 +69,7 @@ def valuation_dates(
     )
     weekly = f"sequence(0, 7 * ({WEEKS_PER_YEAR} * horizon_years - 1), 7)"
     merged = f"array_union({weekly}, coalesce(reset_days, array()))"
-    return horizon.join(resets.hint("shuffle_hash"), list(keys), "left").selectExpr(
+    return horizon.join(resets.hint("merge"), list(keys), "left").selectExpr(
         *horizon.columns, f"sort_array(filter({merged}, d -> d <= datediff(last_maturity, {today}))) AS days"
     )
 

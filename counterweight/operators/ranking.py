@@ -11,7 +11,8 @@ from counterweight.sources.scratch import lookup_table, stage
 # The most values of one group that a single task may sort in memory.
 GROUP_LIMIT = 100_000
 
-_ROW_BITS = 33
+# The low bits of monotonically_increasing_id() count the rows of a task; the high bits name the task.
+ROW_BITS = 33
 
 
 def quantile_rank(quantile: float, count: str = "n") -> str:
@@ -36,7 +37,7 @@ def sorted_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     saved = stage(ranged.selectExpr("*", "monotonically_increasing_id() AS row_address"))
-    part, within = f"int(shiftright(row_address, {_ROW_BITS}))", f"(row_address & {2**_ROW_BITS - 1})"
+    part, within = f"int(shiftright(row_address, {ROW_BITS}))", f"(row_address & {2**ROW_BITS - 1})"
     sizes = dict(saved.groupBy(*exprs(part)).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
     offsets = ", ".join(f"{start}L" for start in starts)

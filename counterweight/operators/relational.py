@@ -39,9 +39,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by
     ``lookup`` is copied only to the salts that a key really uses, so small keys cost nothing extra.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {parallelism(rows.sparkSession)}) AS salt")
-    copies = salted.select(*keys, "salt").distinct().join(lookup.hint("shuffle_hash"), list(keys))
+    copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), list(keys))
     on = [*keys, "salt"]
-    return spread(salted, *on).join(spread(copies, *on).hint("shuffle_hash"), on).drop("salt")
+    return spread(salted, *on).join(spread(copies, *on).hint("merge"), on).drop("salt")
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

@@ -262,7 +262,7 @@ def scenario_fixings(scenarios: Scenarios, resets: DataFrame) -> DataFrame:
     """
     model, keys, today = scenarios.model, scenarios.grid.keys, literal(scenarios.model.as_of)
     dates = resets.selectExpr(*keys, "fixing_date AS grid_date", "value_date", "index_end")
-    steps = scenarios.grid.table.join(dates.hint("shuffle_hash"), [*keys, "grid_date"], "left")
+    steps = scenarios.grid.table.join(dates.hint("merge"), [*keys, "grid_date"], "left")
     tiling = (
         scenarios.on(steps)
         .at("value_date IS NOT NULL")

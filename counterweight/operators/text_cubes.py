@@ -52,41 +52,8 @@ class TextCubes:
 
 def parse_text_cubes(lines: DataFrame) -> TextCubes:
     """Check each cube against its grid, and give each of its lines a path and a step by its position."""
-    content = f"btrim(replace(replace(line_text, '['), ']'), '{_BLANKS}')"
-    texts = lines.selectExpr(*RUN_KEYS, "file_kind", "line_no", f"{content} AS content").distinct()
-    kinds = texts.selectExpr(*RUN_KEYS, "IF(content = '', 'blank', file_kind) AS kind", "line_no", "content")
-    parsed = (
-        sorted_index(kinds, [*RUN_KEYS, "kind", "line_no"], "position")
-        .selectExpr("*", f"split(content, '[{_BLANKS}]+') AS tokens")
-        .selectExpr(
-            *RUN_KEYS,
-            "kind",
-            "position",
-            "size(tokens) AS n_tokens",
-            f"{parse_number('get(tokens, 0)')} AS first_number",
-            f"{parse_number('get(tokens, 1)')} AS second_number",
-        )
-    )
-    reason = first_failure(
-        {
-            "no grid": "n_steps > 0",
-            "no cube": "n_cells > 0",
-            "unreadable grid line": "n_sound_steps = n_steps",
-            "unreadable cube line": "n_sound_cells = n_cells",
-            "cube does not fit its grid": "try_mod(n_cells, n_steps) = 0",
-        }
-    )
-    sizes = parsed.groupBy(*RUN_KEYS).agg(
-        *exprs(
-            "count_if(kind = 'grid') AS n_steps",
-            "count_if(kind = 'cube') AS n_cells",
-            "count_if(kind = 'grid' AND n_tokens = 1 AND first_number IS NOT NULL) AS n_sound_steps",
-            "count_if(kind = 'cube' AND n_tokens = 2 AND first_number + second_number IS NOT NULL) AS n_sound_cells",
-            "min(IF(kind = 'grid', position, NULL)) AS grid_start",
-            "min(IF(kind = 'cube', position, NULL)) AS cube_start",
-        )
-    )
-    checks = lookup_table(sizes.selectExpr("*", f"{reason} AS reason"))
+    parsed = sorted_index(_numbers(lines).distinct(), [*RUN_KEYS, "kind", "line_no"], "position")
+    checks = lookup_table(_check_cubes(parsed))
     sound = parsed.join(checks.where("reason IS NULL"), list(RUN_KEYS))
     times = sound.where("kind = 'grid'").selectExpr(
         *RUN_KEYS, "int(position - grid_start) AS step", "first_number AS t"
@@ -123,6 +90,46 @@ def print_matrices(npv: pa.Array, npv_coll: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise("[[", pc.binary_join(by_path, "]\n ["), "]]", "")
 
 
+def _numbers(lines: DataFrame) -> DataFrame:
+    """Each line's ``kind``, its number of tokens, and its first two tokens as numbers."""
+    return (
+        lines.selectExpr("*", f"btrim(replace(replace(line_text, '['), ']'), '{_BLANKS}') AS content")
+        .selectExpr("*", f"split(content, '[{_BLANKS}]+') AS tokens")
+        .selectExpr(
+            *RUN_KEYS,
+            "IF(content = '', 'blank', file_kind) AS kind",
+            "line_no",
+            "size(tokens) AS n_tokens",
+            f"{parse_number('get(tokens, 0)')} AS first_number",
+            f"{parse_number('get(tokens, 1)')} AS second_number",
+        )
+    )
+
+
+def _check_cubes(parsed: DataFrame) -> DataFrame:
+    """Per cube: the sizes of its two files, the positions where they start, and the ``reason`` if it is damaged."""
+    reason = first_failure(
+        {
+            "no grid": "n_steps > 0",
+            "no cube": "n_cells > 0",
+            "unreadable grid line": "n_sound_steps = n_steps",
+            "unreadable cube line": "n_sound_cells = n_cells",
+            "cube does not fit its grid": "try_mod(n_cells, n_steps) = 0",
+        }
+    )
+    sizes = parsed.groupBy(*RUN_KEYS).agg(
+        *exprs(
+            "count_if(kind = 'grid') AS n_steps",
+            "count_if(kind = 'cube') AS n_cells",
+            "count_if(kind = 'grid' AND n_tokens = 1 AND first_number IS NOT NULL) AS n_sound_steps",
+            "count_if(kind = 'cube' AND n_tokens = 2 AND first_number + second_number IS NOT NULL) AS n_sound_cells",
+            "min(IF(kind = 'grid', position, NULL)) AS grid_start",
+            "min(IF(kind = 'cube', position, NULL)) AS cube_start",
+        )
+    )
+    return sizes.selectExpr("*", f"{reason} AS reason")
+
+
 def _six_decimals(numbers: pa.Array) -> pa.Array:
     """Print whole millionths and put the point in. Values below 1 or beyond 64 bits take the slow way."""
     values = numbers.to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from counterweight.operators.draws import PATHS_PER_BLOCK, Paths
+from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, draw_matrix
 from counterweight.session import parallelism
 
 # Small enough for a tile's matrices to stay near the processor, large enough to hide the cost of a call.
@@ -106,11 +106,7 @@ class Tile:
 
     @cached_property
     def _draws(self) -> np.ndarray:
-        paths = [path.values.to_numpy() for path in self.paths["draws"]]
-        padded = np.zeros((max(map(len, paths)) + 2, len(paths)))
-        for column, path in enumerate(paths):
-            padded[1 : len(path) + 1, column] = path
-        return padded
+        return np.pad(draw_matrix(self.paths["draws"]), [(1, 1), (0, 0)])
 
 
 Measure = Callable[[Tile], Mapping[str, np.ndarray]]
@@ -147,15 +143,14 @@ class Tiling:
             table.selectExpr(*keys, "day", f"{source} AS source", f"{pack_numbers(table, names)} AS numbers")
             for source, (table, names) in enumerate(zip(tables.values(), self._layouts.values()))
         )
-        cores = parallelism(steps.sparkSession)
-        lanes = _count_lanes(n_steps, paths, cores)
+        lanes = _count_lanes(n_steps, paths, steps.sparkSession.sparkContext.defaultParallelism)
         n_tiles = lanes * paths.n_blocks
         lane = f"int(pmod(xxhash64({', '.join(keys)}), {lanes}))"
         first_tile = f"int(path_no div {PATHS_PER_BLOCK}) * {lanes}"
         every_block = f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile"
         rows = reduce(DataFrame.union, packed).selectExpr("*", every_block)
         draws = paths.table.selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {lanes - 1})) AS tile")
-        tasks = min(n_tiles, _TASKS_PER_CORE * cores)
+        tasks = min(n_tiles, _TASKS_PER_CORE * parallelism(steps.sparkSession))
         rows, draws = (table.repartitionById(tasks, "tile").groupBy("tile") for table in (rows, draws))
         self._tiles = rows.cogroup(draws)
 

@@ -61,8 +61,8 @@ class Values:
         chosen = columns["part"].ravel() == part
         rows, coefficients = rows[chosen], columns["coefficients"][chosen]
         gaps = self.market.eur_gap if part == Part.EUROS else self.market.usd_gap
-        if max(gaps.max(), -gaps.min()) > self._series.reach:
-            raise ValueError("A short rate left the range that the valuation was prepared for; check the draws")
+        if max(gaps.max(), -gaps.min()) > 1.001 * self._series.reach:
+            raise ValueError("A short rate is out of the series' reach, so the grid has steps of more than a week")
         values = np.zeros(self.tile.shape)
         for first in range(0, len(rows), _ROWS_AT_ONCE):
             batch = slice(first, first + _ROWS_AT_ONCE)

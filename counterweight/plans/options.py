@@ -21,7 +21,7 @@ def swing_pricing_job(spark: SparkSession, data: Data, output: str | None = None
     outputs = Outputs(spark, output)
     contracts = swing_book_load(spark, data, outputs.path)
     with_jumps = swing.swing_jump_value(contracts).selectExpr("trade_id", "unit_value AS jump_value")
-    prices = swing.swing_strip_value(contracts).join(with_jumps.hint("shuffle_hash"), "trade_id")
+    prices = swing.swing_strip_value(contracts).join(with_jumps.hint("merge"), "trade_id")
     return outputs.publish_all(swing_prices=prices, gas_curves=gas_curve_load(spark, data))["swing_prices"]
 
 

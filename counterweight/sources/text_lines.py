@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import exprs, literal
-from counterweight.operators.ranking import sorted_index
-from counterweight.sources.scratch import stage
+from counterweight.operators.ranking import ROW_BITS
+from counterweight.sources.scratch import lookup_table, stage
 
 # A cube's counterparty is in a folder of its path, either as ``counterparty=111`` or as plain ``111``.
 _COUNTERPARTY_FOLDER = r".*/(?:counterparty=)?(-?[0-9]+)/"
+_FILE_BITS = 42
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -74,17 +75,30 @@ def cube_lines(spark: SparkSession, cube_path: str, grid_path: str, run_name: st
     A file outside any counterparty folder belongs to counterparty 0.
     """
     cubes, grids = (
-        _positioned_lines(spark, path).selectExpr("* EXCEPT (received_at)", f"'{kind}' AS file_kind")
+        _lines_by_counterparty(spark, path).selectExpr(
+            "counterparty", f"{literal(run_name)} AS run_name", f"'{kind}' AS file_kind", "line_no", "line_text"
+        )
         for kind, path in (("cube", cube_path), ("grid", grid_path))
     )
+    return cubes.unionByName(grids)
+
+
+def _lines_by_counterparty(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with a ``line_no`` that rises through each counterparty's files. Allowing gaps saves a sort.
+
+    A task reads either one full split or the last splits of files, so it has fewer lines than there
+    are bytes up to a file's next split.
+    """
     counterparty = f"try_cast(regexp_extract(file_name, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT)"
-    return sorted_index(cubes.unionByName(grids), ["file_name", "split", "position"], "line_no").selectExpr(
-        f"coalesce({counterparty}, 0) AS counterparty",
-        f"{literal(run_name)} AS run_name",
-        "file_kind",
-        "line_no",
-        "line_text",
+    files = (
+        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+        .selectExpr("_metadata.file_path AS file_name")
+        .selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty")
+        .selectExpr("*", "row_number() OVER (PARTITION BY counterparty ORDER BY file_name) AS file_no")
     )
+    line_no = f"shiftleft(bigint(file_no), {_FILE_BITS}) + 2 * split + (position & {2**ROW_BITS - 1})"
+    lines = _positioned_lines(spark, path).join(lookup_table(files), "file_name")
+    return lines.selectExpr("*", f"{line_no} AS line_no")
 
 
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from counterweight import Model
 from counterweight.jobs.cube import exposure_cube_job
 from counterweight.operators.curves import MissingCurveError, curve_lookup, discount_curves
-from counterweight.operators.draws import PATHS_PER_BLOCK, scenario_shocks
+from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, scenario_shocks
 from counterweight.operators.market_data import load_discount_curves
 from counterweight.operators.schedules import coupon_fixings
 from counterweight.plans import portfolio, simulation
@@ -65,6 +66,18 @@ def test_stress_draws_far_beyond_normal_are_still_exact(spark, data_dir, tmp_pat
     assert_same_rows(simulation.netting_set_values(spark, folder), expected, absolute=1e-6)
 
 
+def test_reach_is_the_extreme_over_all_grids(spark):
+    model, draws = Model(mean_reversion=30), [1.5, -0.2, 0.3, -2.5, -0.4]
+    farthest = 0.0
+    for lengths in product(range(1, 8), repeat=len(draws)):
+        gap = 0.0
+        for days, draw in zip(lengths, draws):
+            gap = gap * np.exp(-30 * days / 360) + model.rate_deviation(days / 360) * draw
+            farthest = max(farthest, abs(gap))
+    table = spark.createDataFrame([(0, draws)], SCHEMAS["path_draws"])
+    assert Paths.prepare(table, model, len(draws)).reach == pytest.approx(farthest)
+
+
 def test_static_forward_formula(spark, data_dir, restated):
     values = simulation.netting_set_values(spark, data_dir, RunSettings(Model(forward_formula="static")))
     expected = restated.query(
