@@ -1,6 +1,6 @@
 """Arrow batches as NumPy arrays, for the operators that work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -67,3 +67,18 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             parts.append(batch.slice(start, end - start))
     if parts:
         yield pa.concat_batches(parts)
+
+
+def rows_to_batches(
+    rows: Iterable[tuple], schema: pa.Schema, n_bytes: Callable[[tuple], int] = lambda row: 0
+) -> Iterator[pa.RecordBatch]:
+    """Batches of a few thousand rows, or fewer if that keeps them to a few megabytes."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += 1024 + n_bytes(row)
+        if size >= 2**22:
+            yield pa.record_batch(list(zip(*held)), schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema)

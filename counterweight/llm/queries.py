@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from counterweight.llm.decontamination import find_contamination
+from counterweight.llm.identifiers import BASE_DETECTORS
+from counterweight.llm.near_duplicates import Resemblance, find_near_duplicates
 from counterweight.llm.packing import pack_pieces
 from counterweight.llm.quality import judge_quality
 from counterweight.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, text_measures
+from counterweight.llm.sanitisation import sanitise
+from counterweight.llm.secret_examples import starter_findings
+from counterweight.llm.secret_scan import SecretScanner
 from counterweight.llm.shards import concatenate_documents, read_shards, write_shards
 from counterweight.llm.tables import read_corpus_table, read_documents
 from counterweight.llm.token_cache import TokenCache
@@ -12,6 +18,17 @@ from counterweight.llm.tokenizer import TokenFormat, Vocabulary, token_pieces
 from counterweight.sources.scratch import scratch_folder
 
 
+def secret_findings(spark: SparkSession, data: str) -> DataFrame:
+    """Every candidate secret with the forest's verdict. A digest stands for the value, so the report leaks nothing."""
+    findings = SecretScanner.train(starter_findings(spark)).scan(read_documents(spark, data), path="source")
+    return findings.selectExpr("doc_id", "start", "end", "sha2(value, 256) AS value_sha256", "score", "is_secret")
+
+
+def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
+    """Every pair of a document and a benchmark item of which it has 80% or more of the five-word shingles."""
+    return find_contamination(read_documents(spark, data), read_corpus_table(spark, data, "benchmark"))
+
+
 def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """Every document's basic measures, whether they alone rule it out, and whether the cascade keeps it."""
     judged = judge_quality(read_documents(spark, data)).withColumn("measures", text_measures())
@@ -21,6 +38,25 @@ def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
+    """Per document, its identifiers counted and digested, and all spans to hide as ``kind:start:end``."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    kinds = [detector.kind for detector in BASE_DETECTORS]
+    counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in (*kinds, "term")]
+    identifiers = listed("filter(spans, s -> s.kind != 'term')")
+    return sanitise(read_documents(spark, data)).selectExpr(
+        "doc_id",
+        *counts[:-1],
+        f"sha2({identifiers}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        counts[-1],
+        "sha2(sanitised, 256) AS sanitised_sha256",
+    )
+
+
 def token_counts(spark: SparkSession, data: str, cache: str | None = None, limit: int = 1024) -> DataFrame:
     """Bytes and byte-level BPE tokens of every document. Give a ``cache`` folder to reuse counts across runs."""
     stored = TokenCache(spark, cache or scratch_folder(spark, "token-cache"), Vocabulary.load("byte_bpe_50k.json"))
@@ -28,6 +64,11 @@ def token_counts(spark: SparkSession, data: str, cache: str | None = None, limit
     return counts.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {limit} AS over_limit", "was_cached")
 
 
+def near_duplicate_classes(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's component among those that share 85% or more of their three-word shingles."""
+    return find_near_duplicates(read_documents(spark, data), Resemblance(shingle_words=3, percent=85)).drop("n_rows")
+
+
 def packed_sequences(spark: SparkSession, data: str) -> DataFrame:
     """Where best-fit packing puts every piece of every document, with a checksum of its 32-bit ids."""
     tokens = TokenFormat(Vocabulary.load("word_bpe_49k.json"), end_id=0)

@@ -1,11 +1,14 @@
 """Binary files that tasks read and write themselves, on any storage that Arrow can reach."""
 
+import gzip
+import io
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,3 +48,10 @@ def new_file(path: str) -> Iterator[pa.NativeFile]:
         system.delete_file(draft)
         raise
     system.move(draft, name)
+
+
+@contextmanager
+def open_unzipped(path: str) -> Iterator[BinaryIO]:
+    """Read a file as a stream, through gzip if that is how it begins."""
+    with io.BufferedReader(open_file(path), 2**20) as stream:
+        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
