@@ -38,18 +38,23 @@ class TokenCache:
         """Per row: ``doc_id``, ``n_bytes``, ``n_tokens``, and ``was_cached`` if an earlier run knew the text.
 
         The cache is searched by digest alone. Texts are read again only if there are misses, and of equal ones
-        only that with the smallest id is encoded. A null text is empty, with no tokens. Repeated rows and null
-        ids each get their row, and an empty table gives none.
+        only one is encoded. A null text is empty, with no tokens. Repeated rows and null ids each get their row,
+        and an empty table gives none.
         """
         contents = self._contents(docs)
         keys = stage(contents.drop("content"))
-        owners = keys.groupBy("digest").agg(*exprs("min(doc_id) AS doc_id"))
+        rows = keys.groupBy("digest", "doc_id").agg(*exprs("count(*) > 1 AS is_repeated"))
+        owners = rows.groupBy("digest").agg(*exprs("min(struct(is_repeated, doc_id)) AS owner"))
         distinct, sizes = stage_measured(
-            owners.join(self._counts(), "digest", "left"), misses="count_if(n_tokens IS NULL)"
+            owners.select("digest", "owner.*").join(self._counts(), "digest", "left"),
+            single="count_if(n_tokens IS NULL AND NOT is_repeated)",
+            repeated="count_if(n_tokens IS NULL AND is_repeated)",
         )
-        if sizes["misses"]:
-            misses = distinct.where("n_tokens IS NULL")
-            self._append(_only(contents, misses, keys, are_most=2 * sizes["misses"] > keys.count()))
+        misses = distinct.where("n_tokens IS NULL")
+        if sizes["single"]:
+            self._append(_only(contents, misses.where("NOT is_repeated"), keys, 2 * sizes["single"] > keys.count()))
+        if sizes["repeated"]:
+            self._append(_only(contents, misses.where("is_repeated"), keys).dropDuplicates(["digest"]))
         counts = distinct.selectExpr("digest", "n_tokens IS NOT NULL AS was_cached").join(self._counts(), "digest")
         return keys.join(stage(counts), "digest").select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
@@ -78,7 +83,7 @@ class TokenCache:
         contents.select("digest", encode_and_count("content").alias("n_tokens")).write.mode("append").parquet(self.path)
 
 
-def _only(contents: DataFrame, wanted: DataFrame, keys: DataFrame, are_most: bool) -> DataFrame:
+def _only(contents: DataFrame, wanted: DataFrame, keys: DataFrame, are_most: bool = False) -> DataFrame:
     """The wanted rows, picked by the shorter list: themselves on a warm cache, all the others on a cold one."""
     key = "struct(doc_id, digest) AS row_key"
     keyed, wanted = contents.selectExpr("*", key), wanted.selectExpr(key)
