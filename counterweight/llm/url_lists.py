@@ -12,12 +12,12 @@ from counterweight.operators.relational import as_of_join
 from counterweight.sources.scratch import stage_measured
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = literal(r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#\s]*+)")
+_URL = literal(r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*+\]|[^/?#:\s]*+)[^/?#]*+([^?#]*+)")
 
 
 def _parts(url: str) -> list[str]:
     """A URL or pattern as lower-case host ``labels`` and decoded path ``segments``."""
-    path = f"regexp_extract({url}, {_URL}, 2)"
+    path = rf"btrim(regexp_extract({url}, {_URL}, 2), ' \t\r\n')"
     decoded = f"coalesce(try_url_decode(replace({path}, '+', '%2B')), {path})"
     return [
         f"array_remove(split(lower(regexp_extract({url}, {_URL}, 1)), '[.]'), '') AS labels",
