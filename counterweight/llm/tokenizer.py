@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from importlib.metadata import version
@@ -28,6 +29,11 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _WORD_ENDS = " \n.,;:!?"
 _PROBE = "It's 12, or 3.5: naïve  CAFÉ!\n\nWhy?  Well; I'd say... \n so"
 _MEMO_WORDS = 2**19
+_COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LETTERWISE_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
+# Characters of up to two bytes. Letters among them never combine with one another.
+_SHORT_CHARACTERS = [chr(code) for code in range(0x800)]
+_NOT_PLAIN = "\0"
 
 
 @dataclass(frozen=True)
@@ -56,9 +62,8 @@ class Vocabulary:
         if self.library != "tokenizers":
             return False
         settings = json.loads(self.content)
-        steps = (settings["normalizer"] or {}).get("normalizers", [settings["normalizer"]])
         unspaced = all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
-        return unspaced and {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "} in steps
+        return unspaced and _COLLAPSE_WHITE_SPACE in _steps(settings["normalizer"])
 
     def encoder(self) -> Encoder:
         """Encodes whole texts as the library does, without added special tokens, truncation or padding."""
@@ -75,6 +80,10 @@ class Vocabulary:
         )
 
 
+def _steps(normaliser: dict | None) -> list[dict]:
+    return normaliser.get("normalizers", [normaliser]) if normaliser else []
+
+
 def _end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     arrays = [np.array(ids, np.uint32) for ids in id_lists]
     return np.concatenate(arrays), bounds_of(np.array([len(ids) for ids in arrays]))
@@ -83,7 +92,10 @@ def _end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     """Whether no token reaches across the end of a word, so that words can be encoded one by one."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.lstrip or token.rstrip or set(token.content) & set(_WORD_ENDS) for token in added):
+    if any(t.lstrip or t.rstrip or t.content.isalpha() or set(t.content) & set(_WORD_ENDS) for t in added):
+        return False
+    steps = _steps(None if tokenizer.normalizer is None else json.loads(tokenizer.normalizer.__getstate__()))
+    if any(step["type"] not in _LETTERWISE_NORMALISERS and step != _COLLAPSE_WHITE_SPACE for step in steps):
         return False
     splitter = tokenizer.pre_tokenizer
     if splitter is None or any(splitter.pre_tokenize_str(f"a{end}b")[0][1] != (0, 1) for end in _WORD_ENDS):
@@ -92,11 +104,39 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     return by_word.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
+class _Spelling(dict):
+    """What the tokenizer's normaliser and splitter make of each letter in a word, asked once per letter.
+
+    They cost four times as much as the model, and a blank followed by plain letters can do without them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._blank = "".join(self._prepared(" a"))[:-1]
+
+    def of(self, word: str) -> str | None:
+        """The word as the model would get it, or None unless it is plain."""
+        letters = word[1:].translate(self)
+        return self._blank + letters if word[0] == " " and letters and _NOT_PLAIN not in letters else None
+
+    def __missing__(self, code: int) -> str:
+        letter, settings = chr(code), ("{}", "a{}", "{}a", "a{0}{0}a")
+        spelled = "".join(self._prepared(f" {letter}")).removeprefix(self._blank)
+        is_alike = all(self._prepared(" " + s.format(letter)) == [self._blank + s.format(spelled)] for s in settings)
+        self[code] = spelled if letter.isalpha() and code < len(_SHORT_CHARACTERS) and is_alike else _NOT_PLAIN
+        return self[code]
+
+    def _prepared(self, text: str) -> list[str]:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 class _WordMemo:
     """Has the library encode each distinct word once, and assembles texts from the remembered ids."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, _Spelling(tokenizer)
         self._words = pa.array([], pa.binary())
         self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
@@ -112,27 +152,31 @@ class _WordMemo:
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's entry, made now if need be. A full memo keeps its oldest words, which are the common ones."""
-        known, lengths = self._words[:_MEMO_WORDS], [self._lengths[:_MEMO_WORDS]]
-        ids = [self._ids[: lengths[0].sum()]]
+        known, lengths = self._words[:_MEMO_WORDS], self._lengths[:_MEMO_WORDS]
         coded = pa.concat_arrays([known, words]).dictionary_encode()
-        for start in range(len(known), len(coded.dictionary), 256):
-            new = coded.dictionary[start : start + 256].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new)))
-        self._words, self._ids, self._lengths = coded.dictionary, np.concatenate(ids), np.concatenate(lengths)
+        new_ids, new_lengths = array("I"), array("q")
+        for word in coded.dictionary[len(known) :].cast(pa.string()).to_numpy(zero_copy_only=False):
+            new_ids.extend(ids := self._encode_word(word))
+            new_lengths.append(len(ids))
+        self._words, self._lengths = coded.dictionary, np.concatenate((lengths, new_lengths))
+        self._ids = np.concatenate((self._ids[: lengths.sum()], new_ids))
         return coded.indices.to_numpy()[len(known) :]
 
+    def _encode_word(self, word: str) -> list[int]:
+        if spelled := self._spelling.of(word):
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The ends of texts, and the places between a letter or digit and one of ``_WORD_ENDS``."""
+    """The ends of texts, the starts of white space, and the places between a letter or digit and punctuation."""
     ends = np.flatnonzero(among(data, _WORD_ENDS.encode()))
     ends = ends[ends > 1]
     last, lead = data[ends - 1], data[ends - 2].astype(np.uint16)
-    is_alphanumeric = np.array([chr(code).isalnum() for code in range(0x800)])
-    code = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0))
+    code = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, ord(" ")))
+    is_alphanumeric, is_space = (np.array(list(map(test, _SHORT_CHARACTERS))) for test in (str.isalnum, str.isspace))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends[is_alphanumeric[code]]] = is_cut[text_bounds] = True
+    is_cut[ends[np.where(is_space[data[ends]], ~is_space[code], is_alphanumeric[code])]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
