@@ -33,7 +33,8 @@ _INDEX = pa.schema(
     | dict.fromkeys(_TEXTS, pa.string())
 )
 _MANIFEST = pa.schema(
-    dict.fromkeys(("arc_path", "path"), pa.string()) | dict.fromkeys(("n_records", "n_revisits", "n_damaged"), pa.int64())
+    dict.fromkeys(("arc_path", "path"), pa.string())
+    | dict.fromkeys(("n_records", "n_revisits", "n_damaged"), pa.int64())
 )
 # Header fields of version 2 that WARC has no place for, and the extension fields that keep them.
 _EXTENSIONS = {"status": "ARC-Result-Code", "checksum": "ARC-Checksum", "location": "ARC-Location"}

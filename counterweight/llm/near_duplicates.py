@@ -120,7 +120,11 @@ def find_near_duplicates(
 
     documents = sketches.groupBy("node").agg(*exprs("max(n_shingles) AS n_shingles", "count(*) AS n_rows"))
     return documents.join(components, "node", "left").selectExpr(
-        "node AS doc_id", "n_shingles", "coalesce(component, node) AS component_id", "component IS NULL AS kept", "n_rows"
+        "node AS doc_id",
+        "n_shingles",
+        "coalesce(component, node) AS component_id",
+        "component IS NULL AS kept",
+        "n_rows",
     )
 
 
@@ -135,7 +139,8 @@ def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: Data
         sets = map(resemblance.shingle_sets, chunks(batch))
         return pa.concat_arrays([pa.ListArray.from_arrays(bounds, values.view(np.int64)) for values, bounds in sets])
 
-    sets = stage(texts.join(side_table(labelled), "node").select("node", "component", shingle_sets("text").alias("own")))
+    members = texts.join(side_table(labelled), "node")
+    sets = stage(members.select("node", "component", shingle_sets("text").alias("own")))
     shingles = sets.selectExpr("node", "component", "bigint(size(own)) AS n", "explode(own) AS shingle")
     shared = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS shared")).where("shared")
     counts = shingles.join(shared, "shingle", "left_semi").groupBy("node", "n").count()

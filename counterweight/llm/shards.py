@@ -135,10 +135,11 @@ def write_shards(
     second call writes only the missing ones. It refuses a folder that was begun with other content or settings.
     """
     parts = parts.select("sequence_id", "offset", "ids").dropna()
+    end = f"offset + length(ids) / {tokens.id_bytes}"
     n_sequences, n_spanned, n_outside, fingerprint = parts.selectExpr(
         "count(DISTINCT sequence_id)",
         "coalesce(max(sequence_id) + 1, 0)",
-        f"count_if(least(sequence_id, offset) < 0 OR offset + length(ids) / {tokens.id_bytes} > {tokens.sequence_length})",
+        f"count_if(least(sequence_id, offset) < 0 OR {end} > {tokens.sequence_length})",
         "string(coalesce(sum(cast(xxhash64(sequence_id, offset, ids) AS decimal(38))), 0))",
     ).first()
     if n_sequences != n_spanned or n_outside:

@@ -30,7 +30,8 @@ def find_all(text: str, pattern: str, context: int = 0) -> str:
         'after', left(concat_ws('', gaps[i + 1], get(found, i + 1)), {context}))"""
     located = bind("ends", ends, f"transform(found, (one, i) -> {match})")
     located = bind("gaps", f"split({text}, {literal(pattern)})", located)
-    return bind("found", f"regexp_extract_all({text}, {literal(pattern)}, 0)", f"IF(size(found) = 0, array(), {located})")
+    matches = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
+    return bind("found", matches, f"IF(size(found) = 0, array(), {located})")
 
 
 def reach(spans: str) -> str:

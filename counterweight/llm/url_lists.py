@@ -77,9 +77,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .where("size(labels) > 0 AND day IS NOT NULL")
         .selectExpr("*", f"explode(sequence(1, least(size(labels), {deepest['labels']}))) AS n")
         .selectExpr("*", f"explode(sequence(0, least(size(segments), {deepest['segments']}))) AS m")
-        .selectExpr("capture", "day", "concat_ws('/', array_join(slice(labels, -n, n), '.'), slice(segments, 1, m)) pattern")
+        .selectExpr("*", "array_join(slice(labels, -n, n), '.') AS host")
+        .selectExpr("capture", "day", "concat_ws('/', host, slice(segments, 1, m)) AS pattern")
     )
-    asked = probes.select("pattern", "day").distinct().join(intervals.select("pattern", "list_name").distinct(), "pattern")
+    listed = intervals.select("pattern", "list_name").distinct()
+    asked = probes.select("pattern", "day").distinct().join(listed, "pattern")
     active = as_of_join(asked, intervals, ["pattern", "list_name"], at="day", since="valid_from")
     precedence = "struct(n_segments, n_labels, action, list_name, pattern, valid_from, valid_to)"
     active = active.where("action IS NOT NULL AND (valid_to IS NULL OR day < valid_to)")

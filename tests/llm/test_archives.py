@@ -71,7 +71,8 @@ def test_conversion_keeps_every_payload_once(spark, tmp_path):
     (source / "second.arc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     (source / "empty.arc.gz").write_bytes(gzip.compress(b""))
     files = list_archives(spark, str(source))
-    manifest = convert_arc(files.union(files).union(spark.sql("SELECT NULL")).selectExpr("*", "1 AS offset"), str(target))
+    odd_files = files.union(files).union(spark.sql("SELECT NULL")).selectExpr("*", "1 AS offset")
+    manifest = convert_arc(odd_files, str(target))
     assert sorted(tuple(row[2:]) for row in manifest.collect()) == [(0, 0, 0), (2, 0, 0), (5, 2, 1)]
 
     rows = read_warc(manifest).collect()
@@ -91,5 +92,6 @@ def test_conversion_keeps_every_payload_once(spark, tmp_path):
     before = {path: path.read_bytes() for path in target.iterdir()}
     convert_arc(files, str(target))
     assert {path: path.read_bytes() for path in target.iterdir()} == before
-    assert sum(row.n_revisits for row in convert_arc(files, str(tmp_path / "whole"), min_revisit_bytes=1).collect()) == 1
+    whole = convert_arc(files, str(tmp_path / "whole"), min_revisit_bytes=1)
+    assert sum(row.n_revisits for row in whole.collect()) == 1
     assert convert_arc(files.limit(0), str(tmp_path / "none")).count() == 0

@@ -60,7 +60,8 @@ def test_matches_equal_brute_force(spark, rows, index_bytes):
 def test_items_right_at_the_threshold_are_found_in_every_partition():
     sizes = [9 + 5 * (n % 40) for n in range(600)]
     index = ItemIndex([(n, text(n, size)) for n, size in enumerate(sizes)], Containment())
-    texts = [f"{text(-n - 9000, n % 70)} {text(n, size - (size - 4) // 5)} {text(7000 + n)}" for n, size in enumerate(sizes)]
+    parts = (text(n, size - (size - 4) // 5) for n, size in enumerate(sizes))
+    texts = [f"{text(9000 + n, n % 70)} {part} {text(7000 + n)}" for n, part in enumerate(parts)]
     assert len(index.partitions) == 6
     assert sorted(match[:2] for match in index.search(pa.array(texts))) == [(n, n) for n in range(600)]
     assert not list(index.search(pa.array([""])))

@@ -50,7 +50,8 @@ def test_sequences_hold_every_document_cut_only_if_too_long(spark):
     expected = Counter()
     for doc_id, content in rows:
         ids = [*library_encoder(WORDS)(content or ""), 0]
-        expected.update((doc_id, at // 64, at, np.array(ids[at : at + 64], "<u4").tobytes()) for at in range(0, len(ids), 64))
+        for start in range(0, len(ids), 64):
+            expected[doc_id, start // 64, start, np.array(ids[start : start + 64], "<u4").tobytes()] += 1
     pieces, sequences = packed.orderBy("sequence_id", "offset").collect(), defaultdict(bytes)
     assert Counter((row.doc_id, row.piece, row.start, bytes(row.ids)) for row in pieces) == expected
     for row in pieces:

@@ -14,7 +14,8 @@ SECRET = 'token = "7d1e0b94c3a2f6e85b7c4d90a1f3e2b6c8d5a047"'
 def test_every_stage_removes_or_changes_only_its_own_cases(spark, tmp_path):
     items = documents(spark, [(1, text(9, 30))]).withColumnRenamed("doc_id", "item_id")
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
-    texts = [text(0), text(1).upper(), text(0) + " tail", f"{text(3)} {text(9, 30)}", f"{text(4)} {SECRET}", text(5, 5000)]
+    junk, near_copy, leak = text(1).upper(), f"{text(0)} tail", f"{text(3)} {text(9, 30)}"
+    texts = [text(0), junk, near_copy, leak, f"{text(4)} {SECRET}", text(5, 5000)]
     docs = documents(spark, with_odd_rows(texts))
     columns, survivors = docs.columns, []
     for _, apply in corpus_pipeline.STAGES[:-1]:

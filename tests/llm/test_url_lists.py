@@ -9,7 +9,8 @@ import pyarrow as pa
 from counterweight.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 
 ENTRIES = pa.schema(
-    dict.fromkeys(("list_name", "pattern", "action"), pa.string()) | dict.fromkeys(("listed_on", "expires_on"), pa.date32())
+    dict.fromkeys(("list_name", "pattern", "action"), pa.string())
+    | dict.fromkeys(("listed_on", "expires_on"), pa.date32())
 )
 CAPTURES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "fetched_on": pa.date32()})
 STRENGTH = ("remove", "allow", "block")
@@ -29,7 +30,8 @@ def entries(spark, rows):
 
 def captures(spark, rows):
     fetched = table(spark, [(*row[:2], day(row[2])) for row in rows], CAPTURES)
-    return fetched.selectExpr("*", "timestamp(fetched_on) + INTERVAL 23 HOURS AS fetched_at", "1 AS capture", "2 AS day")
+    late_in_the_day = "timestamp(fetched_on) + INTERVAL 23 HOURS AS fetched_at"
+    return fetched.selectExpr("*", late_in_the_day, "1 AS capture", "2 AS day")
 
 
 def test_entries_become_intervals(spark):
@@ -70,7 +72,8 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
     def place():
         return rng.choice(hosts) + rng.choice(paths)
 
-    log = [(rng.choice("pq"), place(), rng.choice(STRENGTH), rng.randrange(40), rng.choice((None, 30))) for _ in range(90)]
+    ends = (None, 30)
+    log = [(rng.choice("pq"), place(), rng.choice(STRENGTH), rng.randrange(40), rng.choice(ends)) for _ in range(90)]
     fetches = [(n, place(), rng.randrange(45)) for n in range(1500)]
     judged = judge_captures(captures(spark, [(n, f"https://{p}?q=/x", d) for n, p, d in fetches]), entries(spark, log))
     expected = {n: is_blocked_by_replay(log, where, fetched) for n, where, fetched in fetches}
@@ -82,7 +85,8 @@ def test_odd_captures_and_empty_tables(spark):
     log = entries(spark, [("bad", "bad.example/a b", "block", 0, None), ("bad", "[::1]", "block", 0, None)])
     blocked = [*[(1, " HTTP://me:pw@WWW.Bad.example.:8080//a%20b/c#d", 1)] * 2, (None, "http://[::1]:80/%zz", 1)]
     blocked.append((2, "sub." * 5000 + "bad.example/a%20b" + "/deep" * 20_000, 1))
-    passed = [*[(None, None, 1)] * 2, (4, "", 1), (5, "bad.example/a%20b", None), (6, "http://bad.example@ok.test/a%20b", 1)]
+    passed = [*[(None, None, 1)] * 2, (4, "", 1), (5, "bad.example/a%20b", None)]
+    passed.append((6, "http://bad.example@ok.test/a%20b", 1))
     rows = captures(spark, blocked + passed)
     kept = drop_blocked(rows, log)
     assert kept.columns == rows.columns
