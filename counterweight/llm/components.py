@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
-from counterweight.sources.scratch import stage
+from counterweight.llm.tables import stage_narrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,10 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         ordered = links.selectExpr("greatest(node, component) AS node", "least(node, component) AS component")
-        links = stage(ordered.where("node != component").distinct())
+        links = stage_narrow(ordered.where("node != component").distinct())
         if _are_stars(links):
             return links
-        parents = links.groupBy("node").agg(*exprs("min(component) AS parent"))
+        parents = stage_narrow(links.groupBy("node").agg(*exprs("min(component) AS parent")))
         links = (
             links.join(parents, "node")
             .join(parents.toDF("component", "beyond"), "component", "left")
@@ -29,4 +29,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other link."""
     ends = links.selectExpr("posexplode(array(node, component)) AS (side, member)")
-    return ends.groupBy("member").agg(*exprs("min(side) = 0 AND count(*) > 1 AS open")).where("open").count() == 0
+    members = ends.groupBy("member").agg(*exprs("min(side) = 0 AND count(*) > 1 AS is_open"))
+    return members.where("is_open").isEmpty()

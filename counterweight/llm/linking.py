@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from counterweight.functions.sql import exprs
 from counterweight.llm.batches import whole_groups
 from counterweight.llm.components import connected_components
+from counterweight.llm.tables import stage_narrow
 from counterweight.operators.relational import spread
-from counterweight.sources.scratch import stage, stage_measured
 
 # For the rows of one block: given a row's number and those of some others, which of the others it links with.
 Matches = Callable[[int, np.ndarray], np.ndarray]
@@ -82,25 +82,23 @@ class GroupLinker:
         )
         # Groups with the very same members need only one look.
         groups = sizes.where("low < high").groupBy("low", "high", "who", "total").agg(*exprs("min(group) AS group"))
-        dealt, found = stage_measured(
-            members.join(groups.selectExpr("group", f"ceil(total / {capacity}) AS n_blocks"), "group"),
-            n_split="count_if(n_blocks > 1)",
-        )
+        dealt = stage_narrow(members.join(groups.selectExpr("group", f"ceil(total / {capacity}) AS n_blocks"), "group"))
         home, away = (f"xxhash64(group, pmod(xxhash64(group, node, {draw}), n_blocks))" for draw in (1, 2))
         is_guest = f"pmod(xxhash64(group, node), {capacity}) < {_GUESTS_PER_BLOCK} * weight"
         tiles = f"array_distinct(array({home}, IF({is_guest}, {away}, {home}))) AS tiles"
         links = self._link(dealt.selectExpr("node", "node AS component", tiles))
         components = connected_components(links if known is None else links.unionByName(known))
-        return self._settle(dealt.where("n_blocks > 1"), components) if found["n_split"] else components
+        split = dealt.where("n_blocks > 1")
+        return components if split.isEmpty() else self._settle(split, components)
 
     def _settle(self, split: DataFrame, components: DataFrame) -> DataFrame:
         """Add the links between members of one group that haven't met and aren't connected yet."""
         labelled = split.join(components, "node", "left")
-        labelled = labelled.selectExpr("group", "node", "weight", "coalesce(component, node) AS component")
+        labelled = stage_narrow(labelled.selectExpr("group", "node", "weight", "coalesce(component, node) component"))
         unsettled, n_copies = self._unsettled(labelled)
         if n_copies > self.blocks.copies:
             hopeful = self.may_link_outside(unsettled.select("node", "component").distinct())
-            unsettled, n_copies = self._unsettled(stage(labelled.join(hopeful, "node", "left_semi")))
+            unsettled, n_copies = self._unsettled(stage_narrow(labelled.join(hopeful, "node", "left_semi")))
         if not n_copies:
             return components
         draw = "xxhash64(group, node)"
@@ -110,7 +108,7 @@ class GroupLinker:
             "sequence(0, IF(component = core, n_outer, n_outer + n_core) - 1) AS partners",
         )
         tiles = "transform(partners, other -> xxhash64(group, least(block, other), greatest(block, other))) AS tiles"
-        links = stage(self._link(placed.selectExpr("node", "component", tiles)))
+        links = stage_narrow(self._link(placed.selectExpr("node", "component", tiles)))
         return connected_components(components.unionByName(links)) if links.count() else components
 
     def _unsettled(self, labelled: DataFrame) -> tuple[DataFrame, int]:
@@ -124,8 +122,8 @@ class GroupLinker:
                 f"ceil((sum(share) - max(share)) / {capacity}) AS n_outer",
             )
         )
-        members, found = stage_measured(labelled.join(groups.where("n_outer > 0"), "group"), most="max(n_outer)")
-        return members, found["most"] or 0
+        groups = stage_narrow(groups.where("n_outer > 0"))
+        return stage_narrow(labelled.join(groups, "group")), groups.selectExpr("coalesce(max(n_outer), 0)").first()[0]
 
     def _link(self, placed: DataFrame) -> DataFrame:
         """Send every member's payload to its ``tiles``, and link the components that meet in each."""

@@ -22,7 +22,7 @@ from counterweight.functions.sql import exprs
 from counterweight.llm.batches import TEXT, as_binaries, chunks, raw_bytes
 from counterweight.llm.linking import Blocks, GroupLinker, Matches
 from counterweight.llm.minhash import BBitMinHash
-from counterweight.llm.tables import side_table
+from counterweight.llm.tables import side_table, stage_narrow
 from counterweight.llm.words import Words
 from counterweight.sources.scratch import stage
 
@@ -104,9 +104,9 @@ def find_near_duplicates(
     sketches = stage(texts.mapInArrow(resemblance.sketch, schema))
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy("digest").agg(*exprs("min(node) AS component", "count(*) AS n")).where("n > 1")
-    copies = filled.select("digest", "node").join(classes, "digest").where("node != component")
-    copies = stage(copies.select("digest", "node", "component"))
-    originals = stage(filled.join(copies, ["digest", "node"], "left_anti").dropDuplicates(["digest", "node"]))
+    copies = filled.select("digest", "node").join(stage_narrow(classes), "digest").where("node != component")
+    copies = stage_narrow(copies.select("digest", "node", "component"))
+    originals = stage_narrow(filled.join(copies, ["digest", "node"], "left_anti").dropDuplicates(["digest", "node"]))
 
     buckets = originals.selectExpr("explode(bands) AS group", "node", "0 AS n_bytes")
     signatures = originals.select("node", "signature")
@@ -143,7 +143,7 @@ def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: Data
     sets = stage(members.select("node", "component", shingle_sets("text").alias("own")))
     shingles = sets.selectExpr("node", "component", "bigint(size(own)) AS n", "explode(own) AS shingle")
     shared = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS shared")).where("shared")
-    counts = shingles.join(shared, "shingle", "left_semi").groupBy("node", "n").count()
+    counts = shingles.join(stage_narrow(shared), "shingle", "left_semi").groupBy("node", "n").count()
     return counts.where(f"100 * count >= {resemblance.percent} * n").select("node")
 
 

@@ -20,12 +20,20 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs if len(docs.inputFiles()) > 1 else docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
+def stage_narrow(rows: DataFrame) -> DataFrame:
+    """Save a table of ids and numbers in a file per core, rather than a tiny one per shuffle partition.
+
+    Saving an aggregate also frees a later join on its key from its partitioning, so that hot keys can be split.
+    """
+    return stage(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def side_table(rows: DataFrame) -> DataFrame:
     """Save the side of a join that has no texts. If it measures small it is broadcast, and the texts stay put.
 
     Beyond the bounds it is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    saved = stage(rows)
+    saved = stage_narrow(rows)
     is_small = saved.count() <= BROADCAST_ROWS and (
         saved.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
     )
