@@ -30,6 +30,7 @@ _JOB_OPTIONS = {
     "waves": (int, "groups of counterparties that are completed one after another"),
     "deliveries": (int, "parts in which the log is merged"),
     "mirror": (json.loads, "JSON object with the format and options of a data source to append records to"),
+    "scenario_table": (str, "Parquet table of short rates and spot per counterparty, path and step"),
     "tolerance": (float, "allowed error per unit of gross notional"),
 }
 _MODEL_OPTIONS = {
@@ -107,7 +108,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     if "settings" in parameters:
         options |= _MODEL_OPTIONS | _RUN_OPTIONS
     for name, (kind, meaning) in options.items():
-        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
+        is_required = name in parameters and parameters[name].default is inspect.Parameter.empty
+        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning, required=is_required)
     if "data" in parameters:
         inputs = parser.add_argument_group("inputs", "A location given here replaces the matching table of --data.")
         inputs.add_argument("--data", help="folder of the input tables")

@@ -1,20 +1,27 @@
 """Exposure below and above the netting set: per trade, and for the whole bank."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs, literal
+from counterweight.operators.claims import SLOT
 from counterweight.operators.exposure import exposure_profile, first_at_peak, sliced_profile
 from counterweight.operators.grid import grid_steps
+from counterweight.operators.ranking import sorted_index
+from counterweight.operators.relational import hot_key_join
 from counterweight.operators.scenarios import Scenarios
 from counterweight.operators.tiles import explode_paths
 from counterweight.operators.valuation import Positions, Valuation, Values
-from counterweight.sources.scratch import lookup_table, stage, stage_measured
+from counterweight.sources.scratch import stage, stage_measured
 
 TRADE_KEYS = ("counterparty", "trade_id")
 
+# Trades of one counterparty and like maturity are valued this many at a time, on one copy of its market.
+_TRADES_PER_BUCKET = 16
+_BUCKET_KEYS = ("counterparty", "bucket")
+
 
 @dataclass(frozen=True)
 class SingleTrades:
@@ -26,12 +33,22 @@ class SingleTrades:
 
 def netting_benefit(scenarios: Scenarios, netted: DataFrame, singles: SingleTrades) -> DataFrame:
     """EE per counterparty and step without netting (``gross_ee``) and with it, from the ``netted`` slices."""
-    lives = singles.trades.selectExpr(*TRADE_KEYS, "last_day(maturity) AS last_date")
+    lives = singles.trades.selectExpr("counterparty", "last_day(maturity) AS last_date", "trade_id")
+    seats = sorted_index(stage(lives), lives.columns, "place").selectExpr(
+        "*", f"place div {_TRADES_PER_BUCKET} AS bucket", f"place % {_TRADES_PER_BUCKET} AS {SLOT}"
+    )
+    buckets = seats.groupBy(*_BUCKET_KEYS).agg(*exprs("max(last_date) AS last_date"))
+    cashflows, forwards = (
+        table.join(seats.select("trade_id", "bucket", SLOT), "trade_id")
+        for table in (singles.positions.cashflows, singles.positions.forwards)
+    )
 
     def exposure(values: Values) -> dict[str, np.ndarray]:
-        return {"exposure": np.maximum(values.npv(), 0).sum(axis=1)}
+        trades = map(values.of_slot, range(_TRADES_PER_BUCKET))
+        return {"exposure": sum(np.maximum(trade.npv(), 0).sum(axis=1) for trade in trades)}
 
-    valuation = Valuation.of(_trade_scenarios(scenarios, lives), singles.positions)
+    positions = replace(singles.positions, cashflows=cashflows, forwards=forwards)
+    valuation = Valuation.of(_split_scenarios(scenarios, buckets, _BUCKET_KEYS), positions)
     gross = valuation.by_step(exposure, scalars=["exposure"])
     step, n_paths = ["counterparty", "step", "grid_date"], scenarios.paths.count
     net = sliced_profile(netted, ["counterparty"], n_paths).select(*step, "ee")
@@ -47,11 +64,12 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
     netted, n_paths = stage(netted), scenarios.paths.count
     at_peak = (f"{first_at_peak(name, 'ee')} AS {name}" for name in ("step", "grid_date"))
     profile = sliced_profile(netted, ["counterparty"], n_paths)
-    peaks = lookup_table(profile.groupBy("counterparty").agg(*exprs(*at_peak, "max(ee) AS peak_ee")))
-    live = singles.trades.where(f"maturity >= {literal(scenarios.model.as_of)}").join(peaks, "counterparty")
+    peaks = stage(profile.groupBy("counterparty").agg(*exprs(*at_peak, "max(ee) AS peak_ee")))
+    live = singles.trades.where(f"maturity >= {literal(scenarios.model.as_of)}")
+    live = hot_key_join(live, peaks, ["counterparty"], "trade_id")
 
     running = live.where("grid_date <= last_day(maturity)").selectExpr(*TRADE_KEYS, "grid_date AS last_date")
-    own = Valuation.of(_trade_scenarios(scenarios, running).at("grid_date = last_date"), singles.positions)
+    own = Valuation.of(_split_scenarios(scenarios, running, TRADE_KEYS).at("grid_date = last_date"), singles.positions)
     totals = netted.join(peaks, ["counterparty", "step"], "left_semi").selectExpr(
         "counterparty", "path_id[0] AS block", "npv AS netted"
     )
@@ -59,10 +77,9 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
     def over_paths(figure: str) -> str:
         return f"sum(aggregate(zip_with(npv, netted, (own, net) -> {figure}), 0D, (a, b) -> a + b)) / {n_paths}"
 
+    slices = stage(own.netting_set_npv().selectExpr(*TRADE_KEYS, "npv", "path_id[0] AS block"))
     shares = (
-        own.netting_set_npv()
-        .selectExpr("*", "path_id[0] AS block")
-        .join(lookup_table(totals), ["counterparty", "block"])
+        hot_key_join(slices, stage(totals), ["counterparty", "block"], "trade_id")
         .groupBy("trade_id")
         .agg(
             *exprs(
@@ -82,6 +99,7 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
 
 def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
     """The profile of the bank's total exposure, from slices of all counterparties on one shared grid."""
+    netted = stage(netted)
     totals = (
         explode_paths(netted)
         .groupBy("grid_date", "step", "t", "path_id")
@@ -93,7 +111,8 @@ def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
     return firm.select("step", "grid_date", "t", "n_counterparties", "ee", "pfe", "sum_of_pfe")
 
 
-def _trade_scenarios(scenarios: Scenarios, trades: DataFrame) -> Scenarios:
-    """Make each trade a netting set of its own, on its counterparty's grid up to its ``last_date``."""
-    saved, sizes = stage_measured(scenarios.days_of_trades(trades), n_rows="sum(size(days))")
-    return scenarios.on(grid_steps(saved, scenarios.model), TRADE_KEYS, sizes["n_rows"])
+def _split_scenarios(scenarios: Scenarios, parts: DataFrame, keys: tuple[str, str]) -> Scenarios:
+    """Make each part of a book a netting set of its own, on its counterparty's grid up to its ``last_date``."""
+    dated = scenarios.grid.days_of_trades(parts, scenarios.model.as_of, salt_by=keys[1])
+    saved, sizes = stage_measured(dated, n_rows="sum(size(days))")
+    return scenarios.on(grid_steps(saved, scenarios.model), keys, sizes["n_rows"])

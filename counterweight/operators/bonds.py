@@ -9,7 +9,7 @@ from counterweight.functions.dates import DAY_COUNTS, act_act_isda, day_count_fr
 from counterweight.functions.numerics import find_root
 from counterweight.functions.sql import bind, exprs, first_failure, is_finite, is_positive, literal
 from counterweight.operators.calendars import FIXING_CALENDAR, Calendar, index_periods
-from counterweight.operators.relational import computed_once, spread
+from counterweight.operators.relational import computed_once, hot_key_join, spread
 from counterweight.sources.scratch import lookup_table
 
 _YIELD_RANGE = (-0.99, 10.0)
@@ -88,10 +88,10 @@ def bond_cashflows(
     growth = f"{log_factor('curve', 'value_time')} - {log_factor('curve', 'end_time')}"
     forecast = f"expm1({growth}) * 360 / datediff(index_end, value_date)"
     rate = f"CASE WHEN period_no > 0 THEN IF(kind = 'fixed', coupon, coalesce(rate, {forecast}) + spread) END"
+    needed = f"IF(fixing_date > {literal(as_of)}, forecast_curve, NULL) AS curve_name"
+    flows = fixed.join(rates, "fixing_date", "left").selectExpr("*", needed)
     return (
-        fixed.join(rates, "fixing_date", "left")
-        .selectExpr("*", f"IF(fixing_date > {literal(as_of)}, forecast_curve, NULL) AS curve_name")
-        .join(curves, "curve_name", "left")
+        hot_key_join(flows, curves, ["curve_name"], "bond_id", "left")
         .selectExpr(
             "*",
             f"{act_act_isda('origin', 'value_date')} AS value_time",
@@ -158,8 +158,9 @@ def bond_prices(outstanding: DataFrame, curves: DataFrame) -> DataFrame:
 
     discounted = f"""transform(
         flows, f -> named_struct('pay_date', f.pay_date, 'value', f.amount * {discount("f.pay_date")}))"""
+    curves = curves.withColumnRenamed("curve_name", "discount_curve")
     return (
-        outstanding.join(curves.withColumnRenamed("curve_name", "discount_curve"), "discount_curve", "left")
+        hot_key_join(outstanding, curves, ["discount_curve"], "bond_id", "left")
         .selectExpr("*", f"IF(curve IS NULL, NULL, {discounted}) AS discounted")
         .selectExpr(
             *outstanding.columns,

@@ -1,10 +1,11 @@
 """Reduce a book to a few numbers per netting set and step, before any path is looked at.
 
 A *claim* is a known amount, paid on one day, that counts over a range of valuation days. On a path
-it is worth ``amount * exp(log_df - loading * gap)``. Loadings lie in a narrow range, so the sum of
-any number of claims is ``exp(-centre * gap)`` times a power series in the gap that reaches machine
-precision within about a dozen terms. The coefficients are plain sums, which Spark aggregates, and
-the claims of a cell then cost the same to value however many there are.
+it is worth ``amount * exp(log_df - loading * gap)``. Claims are sorted into narrow bands of
+loadings, and the sum of a band is ``exp(-centre * gap)`` times a power series in the gap that reaches
+machine precision within a dozen terms. The coefficients are plain sums, which Spark aggregates, and
+a cell then costs the same to value however many claims it has. One band is usually enough; slow mean
+reversion or wild draws make more, but only for the netting sets and steps that need them.
 """
 
 import math
@@ -12,11 +13,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import IntEnum
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 
 from counterweight.functions.dates import date_digits
-from counterweight.functions.sql import exprs, literal
+from counterweight.functions.sql import array_of, exprs, literal
 from counterweight.operators.relational import spread
 from counterweight.operators.scenarios import Scenarios, curve_nodes, node_id
 
@@ -25,7 +27,12 @@ from counterweight.operators.scenarios import Scenarios, curve_nodes, node_id
 FULL_PRECISION = 2e-12
 
 _BAND_DAYS = 182
-_MOST_TERMS = 80
+# A band is at most this wide, and so narrow that no loading's distance from its centre times a gap exceeds the tilt.
+_WIDEST_LOADINGS, _GREATEST_TILT = 4.0, 0.55
+_STEPS_PER_WIDTH = 64
+
+# An optional column of positions that keeps the trades of one netting set apart.
+SLOT = "slot"
 
 
 class Part(IntEnum):
@@ -34,31 +41,33 @@ class Part(IntEnum):
     DOLLARS = 0
     EUROS = 1
     FLOATING_LEG = 2
-    PREMIUMS = 3
-    DEFAULTS = 4
 
 
 @dataclass(frozen=True)
 class Series:
-    """The shape of the power series: its centre, its length, and the largest gap that it covers."""
+    """The shape of the power series: its length, and the largest gap that it covers at each step."""
 
-    centre: float
     n_terms: int
-    reach: float
+    step_reach: tuple[float, ...]
 
     @classmethod
     def fit(cls, scenarios: Scenarios, precision: float = FULL_PRECISION) -> "Series":
         """The shortest series whose first omitted term is below ``precision``, relative to each claim."""
-        model, reach = scenarios.model, scenarios.paths.reach
-        years, nodes = math.ceil(scenarios.grid.horizon_days / 365) + 1, model.curve_nodes
-        last_rise = model.rate_loading(nodes) - model.rate_loading(nodes - 1)
-        centre = (model.rate_loading(min(years, nodes)) + max(years - nodes, 0) * last_rise) / 2
-        omitted = 1.0
-        for n_terms in range(1, _MOST_TERMS + 1):
-            omitted *= centre * reach / n_terms
-            if omitted <= precision:
-                return cls(centre, n_terms, reach)
-        raise ValueError(f"Short rates may move by {reach:.0%}; check the draws and the rate volatility")
+        if not precision > 0:
+            raise ValueError(f"the allowed error must be above 0, not {precision}")
+        n_terms = next(n for n in count(1) if _GREATEST_TILT**n / math.factorial(n) <= max(precision, 1e-17))
+        return cls(n_terms, scenarios.paths.step_reach)
+
+    def band_width(self, step: str) -> str:
+        """The range of loadings that one series covers at a step."""
+        reaches = map(max, batched(self.step_reach, _STEPS_PER_WIDTH))
+        widths = (1 / max(reach / (2 * _GREATEST_TILT), 1 / _WIDEST_LOADINGS) for reach in reaches)
+        return f"{array_of(widths)}[int({step} div {_STEPS_PER_WIDTH})]"
+
+
+def owners(scenarios: Scenarios, positions: DataFrame) -> list[str]:
+    """The columns under which some positions are added up."""
+    return [name for name in (*scenarios.grid.keys, SLOT) if name in positions.columns]
 
 
 def swap_claims(cashflows: DataFrame, keys: Sequence[str], as_of: date, floating: Part = Part.DOLLARS) -> DataFrame:
@@ -117,7 +126,9 @@ def live_cashflows(scenarios: Scenarios, claims: DataFrame) -> DataFrame:
         )
     )
     wanted = scenarios.grid_days().where(scenarios.wanted)
-    steps = wanted.selectExpr(*on[:-1], "day", f"day div {_BAND_DAYS} AS band", f"{date_digits('grid_date')} AS digits")
+    steps = wanted.selectExpr(
+        *on[:-1], "step", "day", f"day div {_BAND_DAYS} AS band", f"{date_digits('grid_date')} AS digits"
+    )
     node = f"least((pay_digits - digits) div 10000, {model.curve_nodes - 1})"
     return (
         spread(steps, *on)
@@ -128,21 +139,25 @@ def live_cashflows(scenarios: Scenarios, claims: DataFrame) -> DataFrame:
         .selectExpr(
             *claims.columns,
             "band",
+            "step",
             "day",
             "IF(day = 0, log_df_today, level_base + level_slope * pay_time) AS log_df",
-            "loading_base + loading_slope * pay_time AS loading",
+            "IF(day = 0, 0D, loading_base + loading_slope * pay_time) AS loading",
         )
     )
 
 
 def series_coefficients(scenarios: Scenarios, claims: DataFrame, series: Series) -> DataFrame:
-    """The ``coefficients``, lowest power first, of each netting set, ``part`` and ``day``."""
-    keys = scenarios.grid.keys
-    terms = live_cashflows(scenarios, net_claims(claims, keys)).selectExpr(
-        *keys, "band", "day", "part", "amount * exp(log_df) AS value", f"{literal(series.centre)} - loading AS tilt"
+    """The ``coefficients``, lowest power first, of each netting set, ``day``, ``part`` and ``centre``."""
+    keys = owners(scenarios, claims)
+    terms = (
+        live_cashflows(scenarios, net_claims(claims, keys))
+        .selectExpr("*", f"{series.band_width('step')} AS width")
+        .selectExpr("*", "(bigint(loading / width) + 0.5D) * width AS centre")
+        .selectExpr(*keys, "band", "day", "part", "centre", "amount * exp(log_df) AS value", "centre - loading AS tilt")
     )
     sums = (f"sum(value{' * tilt' * power}) / {literal(math.factorial(power))}" for power in range(series.n_terms))
-    grouped = terms.groupBy(*keys, "band", "day", "part")
+    grouped = terms.groupBy(*keys, "band", "day", "part", "centre")
     return grouped.agg(*exprs(f"array({', '.join(sums)}) AS coefficients")).drop("band")
 
 

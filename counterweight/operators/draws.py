@@ -1,6 +1,7 @@
 """The random input of a run: one row per path, with its standard normal draws in step order."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterweight.functions.sql import exprs
 from counterweight.model import DEFAULT_SEED, Model
 from counterweight.operators.ranking import sorted_index
 from counterweight.session import parallelism
@@ -18,6 +20,13 @@ PATHS_PER_BLOCK = 128
 _DRAWS_PER_TASK = 2_000_000
 
 
+def seeded_normals(path_ids: pa.Array | pa.ChunkedArray, n_draws: int, seed: int) -> pa.Array:
+    """The first draws of some paths. RandomState, unlike Generator, gives the same numbers in every NumPy version."""
+    streams = (np.random.Philox(key=(seed % 2**64) * 2**64 + path_id) for path_id in path_ids.to_pylist())
+    paths = [np.random.RandomState(stream).standard_normal(n_draws) for stream in streams]
+    return pa.array(paths, pa.list_(pa.float64()))
+
+
 def scenario_shocks(spark: SparkSession, n_paths: int, n_draws: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seeded standard normals for paths 0 to ``n_paths - 1``.
 
@@ -28,10 +37,7 @@ def scenario_shocks(spark: SparkSession, n_paths: int, n_draws: int, seed: int =
         raise ValueError(f"a run needs at least one path, not {n_paths}")
 
     def normals(path_ids: pa.Array) -> pa.Array:
-        # RandomState, unlike Generator, gives the same numbers in every NumPy version.
-        streams = (np.random.Philox(key=(seed % 2**64) * 2**64 + path_id) for path_id in path_ids.to_pylist())
-        paths = [np.random.RandomState(stream).standard_normal(n_draws) for stream in streams]
-        return pa.array(paths, pa.list_(pa.float64()))
+        return seeded_normals(path_ids, n_draws, seed)
 
     partitions = max(parallelism(spark), n_paths * n_draws // _DRAWS_PER_TASK)
     ids = spark.range(n_paths, numPartitions=partitions).selectExpr("id AS path_id")
@@ -46,34 +52,44 @@ class Paths:
         table: ``path_id``, its position ``path_no`` from 0, and its ``draws``.
         count: The number of paths.
         n_draws: The most draws that a path keeps.
-        reach: The farthest that these draws can take a short rate from its mean, on any grid.
+        step_reach: For each step, the farthest that a short rate can be from its mean there.
+        seed: If the draws are seeded, the seed, from which tasks make them rather than receive them.
+        key: For supplied scenarios, the netting key. The table then has a row per set and path, with rates and spot.
     """
 
     table: DataFrame
     count: int
     n_draws: int
-    reach: float
+    step_reach: tuple[float, ...]
+    seed: int | None = None
+    key: str | None = None
 
     @classmethod
-    def prepare(cls, draws: DataFrame, model: Model, n_steps: int) -> "Paths":
+    def prepare(cls, draws: DataFrame, model: Model, n_steps: int, seed: int | None = None) -> "Paths":
         """Number the paths, keep the draws of ``n_steps`` steps, and measure their reach."""
         n_draws = n_steps * model.draws_per_step
         kept = draws.selectExpr("path_id", f"slice(draws, 1, {n_draws}) AS draws")
 
-        def reach_of(paths: pa.Array) -> pa.Array:
-            return pa.array(_farthest_gaps(draw_matrix(paths), model))
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                ids, reach = batch["path_id"].to_numpy(), _farthest_gaps(draw_matrix(batch["draws"]), model, n_steps)
+                sizes = (np.full(len(reach), size, np.int64) for size in (len(ids), ids.min(), ids.max()))
+                yield pa.record_batch([np.arange(len(reach)), reach, *sizes], ["step", "reach", "n", "low", "high"])
 
-        measured = kept.withColumn("reach", F.arrow_udf(reach_of, "DOUBLE")("draws"))
-        count, first_id, last_id, reach = measured.selectExpr(
-            "count(*)", "min(path_id)", "max(path_id)", "max(reach)"
-        ).first()
-        if not count:
+        measured = kept.mapInArrow(measure, "step long, reach double, n long, low long, high long").groupBy("step")
+        steps = sorted(measured.agg(*exprs("max(reach) AS reach", "sum(n)", "min(low)", "max(high)")).collect())
+        if not steps:
             raise ValueError("a run needs at least one path, but the draws are empty")
+        count, first_id, last_id = steps[0][2:]
         if last_id - first_id + 1 == count:
             numbered = kept.selectExpr("*", f"path_id - ({first_id}L) AS path_no")
         else:
             numbered = sorted_index(kept, ["path_id"], "path_no")
-        return cls(numbered, count, n_draws, reach)
+        return cls(numbered, count, n_draws, tuple(step.reach for step in steps), seed)
+
+    @property
+    def reach(self) -> float:
+        return max(self.step_reach)
 
     @property
     def n_blocks(self) -> int:
@@ -89,8 +105,8 @@ def draw_matrix(paths: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.nan_to_num(matrix, copy=False, posinf=0, neginf=0)
 
 
-def _farthest_gaps(draws: np.ndarray, model: Model) -> np.ndarray:
-    """How far each path can take a short rate from its mean, on any grid whose steps last one to seven days.
+def _farthest_gaps(draws: np.ndarray, model: Model, n_steps: int) -> np.ndarray:
+    """How far the paths can take a short rate from its mean by each step, if steps last one to seven days.
 
     The next gap rises with the current one, so taking the step length that goes farthest at every
     draw, once upward and once downward, gives the extremes over all such grids.
@@ -98,11 +114,11 @@ def _farthest_gaps(draws: np.ndarray, model: Model) -> np.ndarray:
     lengths = np.arange(1, 8) / model.grid_basis
     decays = np.exp(-model.mean_reversion * lengths)[:, None]
     shocks = np.array([model.rate_deviation(length) for length in lengths])[:, None]
-    both_ways = np.hstack([draws, -draws])
-    farthest = np.zeros(both_ways.shape[1])
+    both_ways = np.pad(np.hstack([draws, -draws]), [(0, n_steps * model.draws_per_step - len(draws)), (0, 0)])
+    farthest = np.zeros(n_steps + 1)
     for stream in set(model.shock_streams[:2]):
-        gap = np.zeros_like(farthest)
-        for draw in both_ways[stream :: model.draws_per_step]:
+        gap = np.zeros(both_ways.shape[1])
+        for step, draw in enumerate(both_ways[stream :: model.draws_per_step], start=1):
             gap = (decays * gap + shocks * draw).max(axis=0)
-            farthest = np.maximum(farthest, gap)
-    return farthest.reshape(2, -1).max(axis=0)
+            farthest[step] = max(farthest[step], gap.max())
+    return farthest

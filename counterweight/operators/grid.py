@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs, literal
 from counterweight.model import Model
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import salted_join, spread
 from counterweight.operators.schedules import COUNTERPARTY
 from counterweight.sources.scratch import stage_measured
 
@@ -49,6 +49,17 @@ class Grid:
         """The keys of the netting sets, once each."""
         return self.table.where("step = 0").select(*self.keys)
 
+    def with_days(self, as_of: date) -> DataFrame:
+        """The table with each step's ``day``, counted from today."""
+        return self.table.selectExpr("*", f"datediff(grid_date, {literal(as_of)}) AS day")
+
+    def days_of_trades(self, trades: DataFrame, as_of: date, salt_by: str = "trade_id") -> DataFrame:
+        """Add to each trade the ``days`` of its netting set's grid, up to the trade's ``last_date``."""
+        days = self.with_days(as_of).groupBy(*self.keys).agg(*exprs("sort_array(collect_list(day)) AS days"))
+        return salted_join(trades, days, self.keys, salt_by).selectExpr(
+            *trades.columns, f"filter(days, d -> d <= datediff(last_date, {literal(as_of)})) AS days"
+        )
+
 
 def netting_horizon(trades: DataFrame, as_of: date, keys: Sequence[str] = COUNTERPARTY) -> DataFrame:
     """The last maturity of each netting set that has one after today, and the whole years to it."""

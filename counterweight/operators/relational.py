@@ -1,11 +1,13 @@
 """General table operators that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
 from counterweight.session import parallelism
+from counterweight.sources.scratch import fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -33,15 +35,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
-    """Inner join for an output much larger than ``rows``, with each key's rows split over many tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """A join for an output much larger than ``rows``, with each key's rows split over many tasks.
 
     ``lookup`` is copied only to the salts that a key really uses, so small keys cost nothing extra.
     """
     salted = rows.selectExpr("*", f"pmod(xxhash64({salt_by}), {parallelism(rows.sparkSession)}) AS salt")
     copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), list(keys))
     on = [*keys, "salt"]
-    return spread(salted, *on).join(spread(copies, *on).hint("merge"), on).drop("salt")
+    return spread(salted, *on).join(spread(copies, *on).hint("merge"), on, how).drop("salt")
+
+
+def hot_key_join(rows: DataFrame, saved: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:
+    """Join rows that crowd on a few keys to a saved table: by broadcast if that measures small, else salted."""
+    if fits_broadcast(saved):
+        return rows.join(saved.hint("broadcast"), list(keys), how)
+    return salted_join(rows, saved, keys, salt_by, how)
+
+
+def content_digests(tables: Sequence[DataFrame]) -> list[str]:
+    """For each table, a text that changes with its rows but not with their order or partitioning."""
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)) AS row_hash"
+    hashes = reduce(DataFrame.union, (table.selectExpr(f"{n} AS source", row_hash) for n, table in enumerate(tables)))
+    sums = dict(hashes.groupBy("source").sum("row_hash").collect())
+    return [str(sums.get(n)) for n in range(len(tables))]
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.curves import forward_rate, log_factor
 from counterweight.functions.dates import date_digits
-from counterweight.functions.sql import array_of, exprs, literal
+from counterweight.functions.sql import array_of, literal
 from counterweight.model import Model
 from counterweight.operators.curves import TodayCurves
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
-from counterweight.operators.relational import salted_join
+from counterweight.operators.supplied import supplied_paths
 from counterweight.operators.tiles import Tile, Tiling, explode_paths
 from counterweight.session import run_together
 from counterweight.sources.scratch import lookup_table
@@ -86,6 +86,10 @@ def curve_nodes(days: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def _days_of_grid(model: Model, curves: TodayCurves, grid: Grid) -> DataFrame:
+    return lookup_table(model_days(grid.table.sparkSession, curves, model, grid.horizon_days + _LONGEST_ROLL))
+
+
 @dataclass(frozen=True)
 class Scenarios:
     """A model and its paths, laid over a grid.
@@ -101,16 +105,24 @@ class Scenarios:
     wanted: str = "true"
 
     @classmethod
-    def build(cls, model: Model, curves: TodayCurves, grid: Grid, draws: DataFrame) -> "Scenarios":
-        """Fit the model to today's curves over the grid's horizon and prepare the draws."""
-        spark = draws.sparkSession
+    def build(
+        cls, model: Model, curves: TodayCurves, grid: Grid, draws: DataFrame, seed: int | None = None
+    ) -> "Scenarios":
+        """Fit the model to today's curves over the grid's horizon and prepare the draws, which may have a ``seed``."""
         paths, days = run_together(
-            spark,
-            lambda: Paths.prepare(draws, model, grid.last_step),
-            lambda: lookup_table(model_days(spark, curves, model, grid.horizon_days + _LONGEST_ROLL)),
+            draws.sparkSession,
+            lambda: Paths.prepare(draws, model, grid.last_step, seed),
+            lambda: _days_of_grid(model, curves, grid),
         )
         return cls(model, curves, grid, paths, days)
 
+    @classmethod
+    def supplied(cls, model: Model, curves: TodayCurves, grid: Grid, table: DataFrame) -> "Scenarios":
+        """Take short rates and spot from a table instead; see ``supplied_paths``."""
+        days = _days_of_grid(model, curves, grid)
+        means = grid.with_days(model.as_of).join(days, "day")
+        return cls(model, curves, grid, supplied_paths(table, grid, means), days)
+
     def on(self, table: DataFrame, keys: Sequence[str] | None = None, n_rows: int | None = None) -> "Scenarios":
         """The same scenarios on a table derived from the grid, whose sets still run from step 0 without gaps."""
         grid = replace(self.grid, table=table, keys=tuple(keys or self.grid.keys), n_rows=n_rows or self.grid.n_rows)
@@ -122,14 +134,7 @@ class Scenarios:
 
     def grid_days(self) -> DataFrame:
         """The grid with each step's ``day``, counted from today."""
-        return self.grid.table.selectExpr("*", f"datediff(grid_date, {literal(self.model.as_of)}) AS day")
-
-    def days_of_trades(self, trades: DataFrame) -> DataFrame:
-        """Add to each trade the ``days`` of its netting set's grid, up to the trade's ``last_date``."""
-        days = self.grid_days().groupBy(*self.grid.keys).agg(*exprs("sort_array(collect_list(day)) AS days"))
-        return salted_join(trades, days, self.grid.keys, salt_by="trade_id").selectExpr(
-            *trades.columns, f"filter(days, d -> d <= datediff(last_date, {literal(self.model.as_of)})) AS days"
-        )
+        return self.grid.with_days(self.model.as_of)
 
     def attach_inputs(self, *figures: str, **details: DataFrame) -> Tiling:
         """Bring every step together with its model figures, any further ``figures``, its ``details`` and the draws."""
@@ -164,18 +169,27 @@ class Market:
     def __init__(self, tile: Tile, model: Model) -> None:
         self._tile, self._steps, self._model = tile, tile.steps, model
 
+    @cached_property
+    def _draws(self) -> np.ndarray:
+        return self._tile.draws(int(self._steps["step"].max()) * self._model.draws_per_step)
+
     def _shocks(self, stream: int) -> np.ndarray:
-        return self._tile.draws((self._steps["step"] - 1) * self._model.draws_per_step + stream + 1)
+        positions = (self._steps["step"].ravel().astype(int) - 1) * self._model.draws_per_step + stream + 1
+        return self._draws[np.maximum(positions, 0)]
 
     def _gap(self, stream: int) -> np.ndarray:
         return self._tile.sets.accumulate(self._steps["gap_shock"] * self._shocks(stream), self._steps["gap_decay"])
 
     @cached_property
     def usd_gap(self) -> np.ndarray:
+        if self._tile.is_supplied:
+            return self._tile.supplied("usd_rate") - self._steps["usd_mean"]
         return self._gap(self._model.shock_streams[0])
 
     @cached_property
     def eur_gap(self) -> np.ndarray:
+        if self._tile.is_supplied:
+            return self._tile.supplied("eur_rate") - self._steps["eur_mean"]
         usd_stream, eur_stream, _ = self._model.shock_streams
         return self.usd_gap if eur_stream == usd_stream else self._gap(eur_stream)
 
@@ -192,14 +206,11 @@ class Market:
         """The USD discount rate per day, which is flat over the first year of a scenario curve."""
         return self._steps["daily_mean"] + self._steps["daily_loading"] * self.usd_gap
 
-    @cached_property
-    def brownian_motion(self) -> np.ndarray:
-        """The running sum of the draws that move the spot, scaled to grid time."""
-        return self._tile.sets.accumulate(np.sqrt(self._steps["dt"]) * self._shocks(self._model.shock_streams[2]))
-
     @cached_property
     def fx_spot(self) -> np.ndarray:
         """USD per EUR. It drifts with the rate difference of the step before; ``dt`` is 0 at step 0."""
+        if self._tile.is_supplied:
+            return self._tile.supplied("fx_spot")
         dt, vol = self._steps["dt"], self._model.fx_vol
         carry = np.roll(self.usd_rate - self.eur_rate, 1, axis=0)
         returns = (carry - vol**2 / 2) * dt + vol * np.sqrt(dt) * self._shocks(self._model.shock_streams[2])

@@ -10,7 +10,7 @@ block's paths for each measure.
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, draw_matrix
+from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, draw_matrix, seeded_normals
 from counterweight.session import parallelism
 
 # Small enough for a tile's matrices to stay near the processor, large enough to hide the cost of a call.
@@ -75,7 +75,9 @@ def unpack_numbers(packed: pa.ListArray, names: Sequence[str]) -> Columns:
 class Tile:
     """One lane of netting sets on one block of paths. Matrix rows are steps, by set and then date."""
 
-    def __init__(self, rows: pa.Table, paths: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]]) -> None:
+    def __init__(
+        self, rows: pa.Table, paths: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]], seed: int | None
+    ) -> None:
         order = pc.sort_indices(rows, [(name, "ascending") for name in (*keys, "day", "source")])
         place = rows.select([*keys, "day", "source"]).take(order)
         self._numbers, self._order = rows["numbers"].combine_chunks(), order.to_numpy()
@@ -86,7 +88,10 @@ class Tile:
         self._on_grid = self._step_row >= 0
         for name in (*keys, "day"):
             self._on_grid &= pc.equal(place[name], place[name].take(latest_step)).to_numpy()
-        self.paths = paths.sort_by("path_no")
+        self.is_supplied, self._seed = keys[0] in paths.column_names, seed
+        path_keys = [*keys, "path_no"] if self.is_supplied else ["path_no"]
+        self._paths = paths.sort_by([(name, "ascending") for name in path_keys])
+        self.paths = self._paths.slice(0, pc.count_distinct(paths["path_no"]).as_py())
         self.steps = self.details("steps")[1]
         self.shape = (int(is_step.sum()), self.paths.num_rows)
         self.sets = Sequences(np.flatnonzero(self.steps["step"] == 0), self.shape[0])
@@ -100,13 +105,19 @@ class Tile:
             self._unpacked[table] = self._step_row[wanted], columns
         return self._unpacked[table]
 
-    def draws(self, positions: np.ndarray) -> np.ndarray:
-        """The draws of all paths at one position per step, counted from 1; 0 where there is none."""
-        return self._draws.take(positions.ravel().astype(int), axis=0, mode="clip")
+    def draws(self, n_draws: int, column: str = "draws") -> np.ndarray:
+        """The draws of all paths, a row per position up to ``n_draws``. Row 0 is 0, as is any absent draw."""
+        is_made_here = column not in self.paths.column_names
+        lists = seeded_normals(self.paths["path_id"], n_draws, self._seed) if is_made_here else self.paths[column]
+        matrix = draw_matrix(lists)[:n_draws]
+        return np.pad(matrix, [(1, n_draws - len(matrix)), (0, 0)])
 
-    @cached_property
-    def _draws(self) -> np.ndarray:
-        return np.pad(draw_matrix(self.paths["draws"]), [(1, 1), (0, 0)])
+    def supplied(self, column: str) -> np.ndarray:
+        """A figure of supplied scenarios, which come as a list per netting set and path."""
+        key, width, lists = self.keys.column_names[0], self.shape[1], self._paths[column].combine_chunks()
+        set_no = pc.index_in(self.keys[key], value_set=self._paths[key].combine_chunks()[::width]).to_numpy()
+        starts = lists.offsets.to_numpy()[:-1].reshape(-1, width)
+        return lists.values.to_numpy()[starts[set_no] + self.steps["step"].astype(int)]
 
 
 Measure = Callable[[Tile], Mapping[str, np.ndarray]]
@@ -144,13 +155,20 @@ class Tiling:
             for source, (table, names) in enumerate(zip(tables.values(), self._layouts.values()))
         )
         lanes = _count_lanes(n_steps, paths, steps.sparkSession.sparkContext.defaultParallelism)
-        n_tiles = lanes * paths.n_blocks
-        lane = f"int(pmod(xxhash64({', '.join(keys)}), {lanes}))"
-        first_tile = f"int(path_no div {PATHS_PER_BLOCK}) * {lanes}"
-        every_block = f"explode(sequence({lane}, {n_tiles - 1}, {lanes})) AS tile"
-        rows = reduce(DataFrame.union, packed).selectExpr("*", every_block)
-        draws = paths.table.selectExpr("*", f"explode(sequence({first_tile}, {first_tile} + {lanes - 1})) AS tile")
-        tasks = min(n_tiles, _TASKS_PER_CORE * parallelism(steps.sparkSession))
+        # A task takes a run of a lane's blocks, as long as that leaves every core two tasks.
+        cores = parallelism(steps.sparkSession)
+        run = 2 ** int(math.log2(max(min(lanes * paths.n_blocks / (2 * cores), 2 * paths.n_blocks - 1), 1)))
+        n_runs = lanes * math.ceil(paths.n_blocks / run)
+        tasks = min(n_runs, _TASKS_PER_CORE * cores)
+        tile = f"int(block div {run} * {lanes} + lane + block % {run} * {math.ceil(n_runs / tasks) * tasks}) AS tile"
+        own_lane = f"pmod(xxhash64({', '.join(keys)}), {lanes}) AS lane"
+        path_lanes = own_lane if paths.key else f"explode(sequence(0, {lanes - 1})) AS lane"
+        every_block = f"explode(sequence(0, {paths.n_blocks - 1})) AS block"
+        rows = reduce(DataFrame.union, packed).selectExpr("*", own_lane, every_block)
+        draws = paths.table if paths.seed is None else paths.table.drop("draws")
+        draws = draws.selectExpr("*", path_lanes, f"path_no div {PATHS_PER_BLOCK} AS block")
+        rows, draws = (table.selectExpr("* EXCEPT (lane, block)", tile) for table in (rows, draws))
+        self._seed, self.paths_per_task = paths.seed, run * PATHS_PER_BLOCK
         rows, draws = (table.repartitionById(tasks, "tile").groupBy("tile") for table in (rows, draws))
         self._tiles = rows.cogroup(draws)
 
@@ -183,10 +201,10 @@ class Tiling:
         return self._apply(slices, fields).selectExpr(*keys, "step", *self._labels, *measures)
 
     def by_path(self, measure: Measure, arrays: Sequence[str], render: Callable[..., pa.Array]) -> DataFrame:
-        """Apply ``measure`` and return one row per netting set and ``path_no``, with the path as ``text``.
+        """Apply ``measure`` and return one row per netting set and ``path_no``, with ``n_steps`` and ``text``.
 
-        ``render`` makes the texts from one list per path for each of ``arrays``. All rows of one set
-        and block come from the same task.
+        ``render`` makes the texts from one list per path for each of ``arrays``. Each ``paths_per_task``
+        consecutive paths of a set come from the same task.
         """
 
         def whole_paths(tile: Tile) -> list[pa.Array]:
@@ -197,20 +215,22 @@ class Tiling:
             return [
                 *tile.keys.take(np.repeat(sets.starts, width)).columns,
                 pa.array(np.tile(tile.paths["path_no"].to_numpy(), len(sets.starts))),
+                pa.array(np.repeat(sets.lengths, width)),
                 render(*(_lists(values, np.repeat(sets.lengths, width)) for values in transposed)),
             ]
 
-        return self._apply(whole_paths, [StructField("path_no", LongType()), StructField("text", StringType())])
+        numbers = [StructField(name, LongType()) for name in ("path_no", "n_steps")]
+        return self._apply(whole_paths, [*numbers, StructField("text", StringType())])
 
     def _apply(self, columns: Callable[[Tile], list[pa.Array]], fields: list[StructField]) -> DataFrame:
-        keys, layouts = [field.name for field in self._key_fields], self._layouts
+        keys, layouts, seed = [field.name for field in self._key_fields], self._layouts, self._seed
         schema = StructType([*self._key_fields, *fields]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
         def evaluate_tile(rows: pa.Table, paths: pa.Table) -> pa.Table:
             if pc.min(rows["source"]).as_py() != 0:
                 return arrow_schema.empty_table()
-            return pa.Table.from_arrays(columns(Tile(rows, paths, keys, layouts)), schema=arrow_schema)
+            return pa.Table.from_arrays(columns(Tile(rows, paths, keys, layouts, seed)), schema=arrow_schema)
 
         return self._tiles.applyInArrow(evaluate_tile, schema)
 

@@ -1,6 +1,7 @@
 """Value netting sets on every path and step."""
 
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,12 @@ from counterweight.model import Model
 from counterweight.operators.calendars import Calendar, index_periods
 from counterweight.operators.claims import (
     FULL_PRECISION,
+    SLOT,
     Part,
     Series,
     forward_claims,
     live_cashflows,
+    owners,
     series_coefficients,
     swap_claims,
 )
@@ -23,7 +26,7 @@ from counterweight.operators.grid import live_steps
 from counterweight.operators.scenarios import Market, Scenarios, index_rate
 from counterweight.operators.schedules import coupon_fixings
 from counterweight.operators.text_cubes import print_matrices
-from counterweight.operators.tiles import Measure, Tile, Tiling, explode_paths
+from counterweight.operators.tiles import Columns, Measure, Tile, Tiling, explode_paths
 
 CUBE_MEASURES = ("npv", "npv_coll")
 
@@ -39,14 +42,12 @@ class Positions:
         forwards: Live FX forwards by maturity.
         rates: The ``rates_in_force`` of the floating index.
         calendar: The calendar of that index.
-        other_claims: Claims of further products, if any.
     """
 
     cashflows: DataFrame
     forwards: DataFrame
     rates: DataFrame
     calendar: Calendar
-    other_claims: DataFrame | None = None
 
 
 class Values:
@@ -54,37 +55,44 @@ class Values:
 
     def __init__(self, tile: Tile, model: Model, series: Series) -> None:
         self.tile, self.market, self._model, self._series = tile, Market(tile, model), model, series
+        self._slot: int | None = None
+
+    def of_slot(self, slot: int) -> "Values":
+        """The values of the trades in one ``SLOT`` of every netting set, on the same market."""
+        values = copy(self)
+        values._slot = slot
+        return values
 
     def claims(self, part: Part) -> np.ndarray:
         """The claims of one part, in its own currency, from the coefficients of their series."""
-        rows, columns = self.tile.details("series")
-        chosen = columns["part"].ravel() == part
-        rows, coefficients = rows[chosen], columns["coefficients"][chosen]
+        rows, series = self._details("series", part=part)
         gaps = self.market.eur_gap if part == Part.EUROS else self.market.usd_gap
-        if max(gaps.max(), -gaps.min()) > 1.001 * self._series.reach:
+        reach = np.take(self._series.step_reach, self.tile.steps["step"].astype(int))
+        if (np.abs(gaps) > 1.001 * reach + 1e-12).any():
             raise ValueError("A short rate is out of the series' reach, so the grid has steps of more than a week")
-        values = np.zeros(self.tile.shape)
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            batch = slice(first, first + _ROWS_AT_ONCE)
+
+        def sum_series(batch: slice) -> np.ndarray:
             gap = gaps[rows[batch]]
             total = np.zeros_like(gap)
-            for coefficient in coefficients[batch].T[::-1]:
+            for coefficient in series["coefficients"][batch].T[::-1]:
                 total *= gap
                 total += coefficient[:, None]
-            values[rows[batch]] = total * np.exp(-self._series.centre * gap)
-        return values
+            return total * np.exp(-series["centre"][batch] * gap)
+
+        return self._add_up(rows, sum_series)
 
     def running_coupons(self) -> np.ndarray:
         """Floating coupons from the step that fixes their rate on each path until they are paid."""
-        rows, coupons = self.tile.details("coupons")
+        firsts, coupons = self._details("coupons")
         daily_rate, day = self.market.daily_rate, self.tile.steps["day"]
-        amounts = coupons["accrual"] * index_rate(daily_rate[rows], coupons["index_days"])
+        amounts = coupons["accrual"] * index_rate(daily_rate[firsts], coupons["index_days"])
         set_offset = self.tile.sets.per_row(np.arange(len(self.tile.sets.starts)) << 32)
-        ends = np.searchsorted(set_offset + day.ravel(), set_offset[rows] + coupons["pay_day"].ravel())
-        values = np.zeros(self.tile.shape)
-        for first, end, pay_day, amount in zip(rows, ends, coupons["pay_day"].ravel().tolist(), amounts):
-            values[first:end] += amount * np.exp((day[first:end] - pay_day) * daily_rate[first:end])
-        return values
+        spans = np.searchsorted(set_offset + day.ravel(), set_offset[firsts] + coupons["pay_day"].ravel()) - firsts
+        rows = np.repeat(firsts + spans - np.cumsum(spans), spans) + np.arange(spans.sum())
+        by_row = np.argsort(rows, kind="stable")
+        rows, coupon = rows[by_row], np.repeat(np.arange(len(spans)), spans)[by_row]
+        days_past = day[rows] - coupons["pay_day"][coupon]
+        return self._add_up(rows, lambda some: amounts[coupon[some]] * np.exp(days_past[some] * daily_rate[rows[some]]))
 
     def euros_in_dollars(self) -> np.ndarray:
         """The EUR claims at each path's spot."""
@@ -92,16 +100,15 @@ class Values:
 
     def static_forwards(self) -> np.ndarray:
         """FX forwards at today's spot, their USD side discounted at a simple rate."""
-        rows, forwards = self.tile.details("forwards")
+        rows, forwards = self._details("forwards")
         columns = [forwards[name] for name in ("euros", "dollars", "years", "log_df", "loading")]
-        values = np.zeros(self.tile.shape)
-        for first in range(0, len(rows), _ROWS_AT_ONCE):
-            batch = slice(first, first + _ROWS_AT_ONCE)
+
+        def value(batch: slice) -> np.ndarray:
             euros, dollars, years, log_df, loading = (column[batch] for column in columns)
             zero_rate = np.expm1((loading * self.market.usd_gap[rows[batch]] - log_df) / np.where(years > 0, years, 1))
-            steps, starts = np.unique(rows[batch], return_index=True)
-            values[steps] += np.add.reduceat(euros * self._model.fx_spot - dollars / (1 + zero_rate * years), starts)
-        return values
+            return euros * self._model.fx_spot - dollars / (1 + zero_rate * years)
+
+        return self._add_up(rows, value)
 
     def npv(self) -> np.ndarray:
         """The signed value of everything in the netting set."""
@@ -113,6 +120,22 @@ class Values:
         npv = self.npv()
         return {"npv": npv, **settle_margin(npv, self.tile.sets, self.tile.details("terms")[1])}
 
+    def _details(self, table: str, **wanted: int) -> tuple[np.ndarray, Columns]:
+        rows, columns = self.tile.details(table)
+        chosen = np.ones(len(rows), bool)
+        for name, value in (wanted if self._slot is None else {**wanted, SLOT: self._slot}).items():
+            chosen &= columns[name].ravel() == value
+        return rows[chosen], {name: column[chosen] for name, column in columns.items()}
+
+    def _add_up(self, rows: np.ndarray, values_of: Callable[[slice], np.ndarray]) -> np.ndarray:
+        """Sum terms into their ascending matrix rows, working them out a batch at a time."""
+        total = np.zeros(self.tile.shape)
+        for first in range(0, len(rows), _ROWS_AT_ONCE):
+            batch = slice(first, first + _ROWS_AT_ONCE)
+            values, (steps, starts) = values_of(batch), np.unique(rows[batch], return_index=True)
+            total[steps] += values if len(steps) == len(values) else np.add.reduceat(values, starts)
+        return total
+
 
 @dataclass(frozen=True)
 class Valuation:
@@ -138,12 +161,11 @@ class Valuation:
         positions: Positions,
         terms: DataFrame | None = None,
         precision: float = FULL_PRECISION,
-        **details: DataFrame,
     ) -> "Valuation":
         """Arrange whole netting sets. Sets without a row in ``terms`` get the default collateral terms."""
-        keys, as_of = scenarios.grid.keys, scenarios.model.as_of
+        keys, as_of = owners(scenarios, positions.cashflows), scenarios.model.as_of
         claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
-        details |= {
+        details = {
             "coupons": _future_coupons(scenarios, positions),
             "terms": with_terms(scenarios.grid.sets.selectExpr("*", "0 AS day"), terms),
         }
@@ -151,8 +173,6 @@ class Valuation:
             details["forwards"] = _live_forwards(scenarios, positions.forwards)
         else:
             claims = claims.unionByName(forward_claims(positions.forwards, keys, as_of))
-        if positions.other_claims is not None:
-            claims = claims.unionByName(positions.other_claims)
         return cls.of_claims(scenarios, claims, precision, **details)
 
     def by_step(self, figures: Callable[[Values], dict[str, np.ndarray]], **layout) -> DataFrame:
@@ -168,7 +188,7 @@ class Valuation:
         return self.by_step(Values.cube, arrays=CUBE_MEASURES)
 
     def text_cube(self) -> DataFrame:
-        """The same cube as one ``matrix_text`` per netting set and ``path_no``, with blocks kept whole."""
+        """The same cube as one ``matrix_text`` per netting set and ``path_no``."""
         paths = self.tiling.by_path(self._measure(Values.cube), CUBE_MEASURES, print_matrices)
         return paths.withColumnRenamed("text", "matrix_text")
 
@@ -218,7 +238,7 @@ def _future_coupons(scenarios: Scenarios, positions: Positions) -> DataFrame:
     today = literal(scenarios.model.as_of)
     unfixed = positions.cashflows.where(f"fixing_date > {today} AND signed_notional != 0")
     return index_periods(unfixed, positions.calendar).selectExpr(
-        *scenarios.grid.keys,
+        *owners(scenarios, unfixed),
         f"datediff(fixing_date, {today}) AS day",
         f"datediff(pay_date, {today}) AS pay_day",
         "datediff(index_end, value_date) AS index_days",
@@ -228,7 +248,7 @@ def _future_coupons(scenarios: Scenarios, positions: Positions) -> DataFrame:
 
 def _live_forwards(scenarios: Scenarios, forwards: DataFrame) -> DataFrame:
     """Netted forwards on each step at which they count, with the USD discounting to their maturity."""
-    keys, amounts = scenarios.grid.keys, ("n_forwards", "euros", "dollars")
+    keys, amounts = owners(scenarios, forwards), ("n_forwards", "euros", "dollars")
     pay_day = f"datediff(maturity, {literal(scenarios.model.as_of)})"
     spans = forwards.selectExpr(
         *keys,

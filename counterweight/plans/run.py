@@ -1,5 +1,6 @@
 """The chain from raw lines to a valuation, as one object that builds each link on first use."""
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +17,7 @@ from counterweight.operators.curves import TodayCurves
 from counterweight.operators.draws import scenario_shocks
 from counterweight.operators.grid import Grid, valuation_grid
 from counterweight.operators.market_data import PERCENT, load_discount_curves, load_fixings, rates_in_force
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import content_digests, spread
 from counterweight.operators.scenarios import CURRENCIES, Scenarios
 from counterweight.operators.valuation import Positions, Valuation
 from counterweight.session import run_together
@@ -55,6 +56,10 @@ class RunSettings:
 DEFAULTS = RunSettings()
 
 
+def _fingerprint(*parts: Any) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:24]
+
+
 def _link(build: Callable[["ValuationRun"], Any]) -> property:
     """A property that is built once, even if several threads ask for it at the same time."""
 
@@ -158,6 +163,24 @@ class ValuationRun:
         self.prepare("scenarios", "rates", "terms")
         return Valuation.of(self.scenarios, self.positions, self.terms)
 
+    @_link
+    def market_fingerprint(self) -> str:
+        """Changes whenever the settings, curves, fixings, holidays, terms or draws do."""
+        self.prepare("curves", "rates", "terms")
+        tables = [self.rates, self.inputs["holidays"].select("calendar_name", "holiday_date").distinct()]
+        tables += [] if self.terms is None else [self.terms]
+        if "path_draws" in self.inputs:
+            draws = "xxhash64(transform(draws, draw -> coalesce(draw, 0D))) AS draws"
+            tables.append(self.inputs["path_draws"].selectExpr("path_id", draws))
+        return _fingerprint(self.settings, sorted(self.curves.segments.items()), content_digests(tables))
+
+    @_link
+    def fingerprint(self) -> str:
+        """Changes with anything that the run's values depend on, but not with redelivered or reordered lines."""
+        self.inputs.require(*REQUIRED_TABLES)
+        market, book = run_together(self.spark, lambda: self.market_fingerprint, lambda: content_digests([self.book]))
+        return _fingerprint(market, book)
+
     def prepare(self, *links: str) -> "ValuationRun":
         """Build the named links side by side, rather than one after another on first use."""
         run_together(self.spark, *(partial(getattr, self, link) for link in links))
@@ -182,19 +205,28 @@ class ValuationRun:
         run._links = {"book": book, **{name: self._links[name] for name in _MARKET_LINKS}}
         return run
 
+    def on_scenario_table(self, table: DataFrame) -> "ValuationRun":
+        """This run with its short rates and spot taken from a table, in place of any draws."""
+        self.prepare("grid", *_MARKET_LINKS)
+        run = self.of_book(self.book)
+        run._links |= {name: getattr(self, name) for name in ("lines", "trades", "netted_cashflows", "grid")}
+        run._links["scenarios"] = Scenarios.supplied(self.model, self.curves, self.grid, table)
+        return run
+
     def load_curves(self, *names: str) -> TodayCurves:
         """Today's discount curves of the given names; an error if one is missing."""
         return TodayCurves.load(load_discount_curves(self.inputs["curve_lines"]), self.as_of, names)
 
-    def scenarios_on(self, grid: Grid, model: Model) -> Scenarios:
-        """The run's draws, supplied or seeded, under any model and on any grid."""
-        wanted = self.settings.n_paths
+    def draws(self, n_draws: int) -> DataFrame:
+        """The supplied draws, or else seeded ones."""
         if "path_draws" in self.inputs:
-            draws = self.inputs["path_draws"]
-        else:
-            n_draws = grid.last_step * model.draws_per_step
-            draws = scenario_shocks(self.spark, wanted or DEFAULT_PATHS, n_draws, self.settings.seed)
-        scenarios = Scenarios.build(model, self.curves, grid, draws)
+            return self.inputs["path_draws"]
+        return scenario_shocks(self.spark, self.settings.n_paths or DEFAULT_PATHS, n_draws, self.settings.seed)
+
+    def scenarios_on(self, grid: Grid, model: Model) -> Scenarios:
+        """The run's draws under any model and on any grid."""
+        wanted, seed = self.settings.n_paths, None if "path_draws" in self.inputs else self.settings.seed
+        scenarios = Scenarios.build(model, self.curves, grid, self.draws(grid.last_step * model.draws_per_step), seed)
         if wanted not in (None, scenarios.paths.count):
             raise ValueError(f"{wanted} paths were asked for, but the supplied draws have {scenarios.paths.count}")
         return scenarios

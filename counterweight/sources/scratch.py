@@ -19,7 +19,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="counterweight-")
+        root = Folder(spark, tempfile.gettempdir()).create_temporary(f"counterweight-{uuid.uuid4().hex}")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -51,10 +51,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     execution splits the partitions of hot keys.
     """
     checkpoint_root(rows.sparkSession)
-    row_size = " + ".join(_bytes(field.name, field.dataType) for field in rows.schema)
     saved = rows.checkpoint()
-    size = saved.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0]
-    return saved.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
+    return saved.hint("broadcast" if fits_broadcast(saved) else "merge")
+
+
+def fits_broadcast(saved: DataFrame) -> bool:
+    """Whether a saved table measures at most ``BROADCAST_BYTES``."""
+    row_size = " + ".join(_bytes(field.name, field.dataType) for field in saved.schema)
+    return saved.selectExpr(f"coalesce(sum({row_size}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def _bytes(value: str, kind: DataType) -> str:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from counterweight.operators import proxy
+from counterweight.operators import attribution, proxy
 from counterweight.operators.valuation import Valuation
 from counterweight.plans.run import ValuationRun
 from counterweight.sources.outputs import Outputs
@@ -56,6 +56,12 @@ def test_firm_wide_exposure(result, data_dir):
     assert_same_rows(result("firm_wide_exposure"), expected, absolute=1e-6)
 
 
+def test_firm_wide_figures_share_one_valuation(spark, data_dir, capsys):
+    run = ValuationRun(spark, data_dir)
+    attribution.firm_wide_profile(run.netted_values(), run.scenarios.paths.count).explain()
+    assert "FlatMapCoGroupsInArrow" not in capsys.readouterr().out
+
+
 def test_each_legacy_file_is_one_netting_set(result, data_dir):
     by_file, party = Restated(data_dir), "(hash(file_name) >> 1)::BIGINT AS counterparty"
     for book, product in (("swap_book_load", "swap"), ("fx_forward_book_load", "forward")):

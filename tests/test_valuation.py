@@ -11,10 +11,15 @@ import pytest
 
 from counterweight import Model
 from counterweight.jobs.cube import exposure_cube_job
+from counterweight.jobs.supplied import supplied_scenario_job
+from counterweight.operators import scenarios, valuation
+from counterweight.operators.claims import Series, series_coefficients, swap_claims
 from counterweight.operators.curves import MissingCurveError, curve_lookup, discount_curves
 from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, scenario_shocks
 from counterweight.operators.market_data import load_discount_curves
 from counterweight.operators.schedules import coupon_fixings
+from counterweight.operators.supplied import FIGURES
+from counterweight.operators.tiles import explode_paths
 from counterweight.plans import portfolio, simulation
 from counterweight.plans.run import RunSettings, ValuationRun
 from counterweight.sources.inputs import Inputs
@@ -66,6 +71,62 @@ def test_stress_draws_far_beyond_normal_are_still_exact(spark, data_dir, tmp_pat
     assert_same_rows(simulation.netting_set_values(spark, folder), expected, absolute=1e-6)
 
 
+def test_very_long_swaps_under_slow_mean_reversion(spark, data_dir, tmp_path):
+    lines = few_trades(data_dir)
+    long_swaps = [
+        dict(lines.to_pylist()[0], line_id=100 + years, line_text=f"IRS,99,2020-01-15,{years}Y,1000000,0.02,Payer")
+        for years in (30, 50, 99)
+    ]
+    lines = pa.concat_tables([lines, pa.Table.from_pylist(long_swaps, lines.schema)])
+    draws = scenario_shocks(spark, 2, 5600).toArrow()
+    folder = tables_with(tmp_path, data_dir, path_draws=draws, instrument_lines=lines)
+    run = ValuationRun(spark, folder, RunSettings(Model(mean_reversion=0.01)))
+    direct = Restated(folder, {"0.376739": "0.01", "2082-01-01": "2122-01-01", "2100-01-01": "2135-01-01"})
+    needed = "step % 25 = 0 OR grid_date IN (SELECT fixing_date FROM reset_ladder)"
+    direct.redefine("market_paths", f"SELECT * FROM market_paths WHERE {needed}")
+    expected = direct.query("SELECT counterparty, path_id, step, npv FROM netting_set_values WHERE step % 25 = 0")
+    cells = explode_paths(run.netted_values()).where("step % 25 = 0")
+    assert_same_rows(cells.select(expected.column_names), expected, absolute=0.01)
+
+    series = Series.fit(run.scenarios)
+    claims = swap_claims(coupon_fixings(run.netted_cashflows, run.rates), run.keys, run.as_of)
+    bands = series_coefficients(run.scenarios, claims.where("counterparty = 11"), series).groupBy("day").count()
+    assert series.n_terms == 12 and bands.selectExpr("max(count)").first()[0] == 1
+
+
+def test_the_models_own_scenarios_fed_back_give_the_same_values(spark, data_dir, restated, tmp_path):
+    table = restated["market_paths"].select(["counterparty", "path_id", "step", *FIGURES])
+    pq.write_table(table.take(np.random.default_rng(0).permutation(len(table))), path := f"{tmp_path}/scenarios")
+    names = ("instrument_lines", "holidays", "curve_lines", "fixing_lines", "csa_terms")
+    inputs = Inputs(spark, tables={name: Inputs(spark, data_dir)[name] for name in names})
+    expected = restated["exposure_cube_job"].drop_columns("t")
+    assert_same_rows(supplied_scenario_job(spark, inputs, path).drop("grid_date"), expected, absolute=1e-6)
+
+    rows = spark.read.parquet(path)
+    run = ValuationRun(spark, inputs).on_scenario_table(rows)
+    assert_same_rows(scenarios.scenario_curves(run.scenarios), restated["scenario_curves"])
+    forwards = valuation.fx_forward_scenario_npv(run.scenarios, run.netted_forwards)
+    assert_same_rows(forwards, restated["fx_forward_scenario_values"], absolute=1e-6)
+    cell = "counterparty = 11 AND path_id = 5 AND step = 3"
+    for spoiled, fault in (
+        (rows.where(f"NOT ({cell})"), "lacks or repeats"),
+        (rows.union(rows.where(cell)), "lacks or repeats"),
+        (rows.selectExpr("* EXCEPT (fx_spot)", f"IF({cell}, double('nan'), fx_spot) AS fx_spot"), "not finite"),
+    ):
+        with pytest.raises(ValueError, match=f"counterparty 11: .*{fault}"):
+            run.on_scenario_table(spoiled)
+
+
+def test_seeded_draws_made_in_the_tasks_equal_the_table_of_them(spark, data_dir):
+    tables = {name: Inputs(spark, data_dir)[name] for name in ("holidays", "curve_lines", "fixing_lines")}
+    seeded = Inputs(spark, tables=tables).with_tables(instrument_lines=spark.createDataFrame(few_trades(data_dir)[2:3]))
+    n_paths = 20 * PATHS_PER_BLOCK + 1
+    expected = simulation.netting_set_values(spark, seeded.with_tables(path_draws=scenario_shocks(spark, n_paths, 50)))
+    columns = ("counterparty", "path_id", "step", "npv")
+    written = exposure_cube_job(spark, seeded, settings=RunSettings(n_paths=n_paths))
+    assert_same_rows(written.select(*columns), expected.select(*columns), absolute=1e-6)
+
+
 def test_reach_is_the_extreme_over_all_grids(spark):
     model, draws = Model(mean_reversion=30), [1.5, -0.2, 0.3, -2.5, -0.4]
     farthest = 0.0
