@@ -51,5 +51,5 @@ def first_failure(checks: dict[str, str]) -> str:
 
 def folder_label(text: str) -> str:
     """A folder name for free text: a readable stem, and a hash that keeps similar texts apart."""
-    stem = f"replace(left(url_encode({text}), 48), '%', '_')"
+    stem = f"translate(left(url_encode({text}), 48), '%*', '__')"
     return f"concat({stem}, '-', hex(xxhash64({text})))"

@@ -22,19 +22,24 @@ class RevaluedBook:
         self._results = outputs.grouped("valuations", market.keys)
 
     def take_in(self, lines: DataFrame) -> DataFrame:
-        """Add the trades of ``lines`` that aren't in the book yet, and return the counterparties revalued.
+        """Add the trades of ``lines`` that are new or amended, and return the counterparties revalued.
 
-        The results are stored before the trades, so a stop in between only means that they are redone.
+        Those whose stored results come from other market data, terms, draws or settings are revalued too. The
+        results are stored before the trades, so a stop in between only means that they are redone.
         """
         market, keys = self._market, list(self._market.keys)
         delivery = ValuationRun(self._spark, market.inputs.with_tables(instrument_lines=lines), market.settings)
         book = self._outputs.keyed("trade_book", delivery.book.schema, ["trade_id"])
         known = book.read()
-        fresh = stage(delivery.book.join(known, "trade_id", "left_anti"))
-        touched = lookup_table(fresh.select(*keys).distinct())
-        run = market.of_book(fresh.unionByName(known.join(touched, keys, "left_semi")))
+        fresh, stamp = stage(delivery.book.subtract(known)), literal(market.market_fingerprint)
+        touched = fresh.select(*keys).union(known.join(fresh, "trade_id", "left_semi").select(*keys))
+        if (valued := self._results.groups()) is not None:
+            touched = touched.union(valued.where(f"market != {stamp}").select(*keys))
+        touched = lookup_table(touched.distinct())
+        unchanged = known.join(touched, keys, "left_semi").join(fresh, "trade_id", "left_anti")
+        run = market.of_book(fresh.unionByName(unchanged))
         slices = run.valuation.exposure_cube()
-        with self._results.replace(touched) as folder:
+        with self._results.replace(touched.selectExpr("*", f"{stamp} AS market")) as folder:
             run_together(
                 self._spark,
                 lambda: slices.write.parquet(f"{folder}/cube"),

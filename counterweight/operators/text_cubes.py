@@ -22,11 +22,14 @@ from counterweight.functions.parsing import parse_number
 from counterweight.functions.sql import exprs, first_failure
 from counterweight.operators.ranking import sorted_index
 from counterweight.operators.relational import spread
-from counterweight.sources.scratch import lookup_table
+from counterweight.sources.scratch import lookup_table, stage
 
 RUN_KEYS = ("counterparty", "run_name")
 
 _BLANKS = " \t\r"
+# Lines are sorted in stretches of line numbers that differ only in this many low bits.
+_STRETCH_BITS = 17
+_STRETCH_KEYS = [*RUN_KEYS, "kind", "stretch"]
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,30 @@ class TextCubes:
 
 
 def parse_text_cubes(lines: DataFrame) -> TextCubes:
-    """Check each cube against its grid, and give each of its lines a path and a step by its position."""
-    parsed = sorted_index(_numbers(lines).distinct(), [*RUN_KEYS, "kind", "line_no"], "position")
-    checks = lookup_table(_check_cubes(parsed))
-    sound = parsed.join(checks.where("reason IS NULL"), list(RUN_KEYS))
-    times = sound.where("kind = 'grid'").selectExpr(
-        *RUN_KEYS, "int(position - grid_start) AS step", "first_number AS t"
+    """Check each cube against its grid, and give each of its lines a path and a step by its position.
+
+    One shuffle by stretch both removes copies and numbers the lines; a small table adds each stretch's offset.
+    """
+    by_line = f"OVER (PARTITION BY {', '.join(_STRETCH_KEYS)} ORDER BY line_no)"
+    is_first = f"row_number() {by_line} = rank() {by_line}"
+    stretched = _numbers(lines).selectExpr("*", f"shiftright(line_no, {_STRETCH_BITS}) AS stretch")
+    parsed = stage(
+        spread(stretched, *_STRETCH_KEYS)
+        .selectExpr("*", f"dense_rank() {by_line} - 1 AS place", f"{is_first} AS is_first")
+        .where("is_first")
+        .drop("is_first", "line_no")
     )
+    is_sound = "isnotnull(first_number) AND IF(kind = 'grid', n_tokens = 1, n_tokens = 2 AND isnotnull(second_number))"
+    stretches = stage(parsed.groupBy(*_STRETCH_KEYS).agg(*exprs("count(*) AS n", f"count_if({is_sound}) AS n_sound")))
+    checks = _check_cubes(stretches)
+    offset = f"sum(n) OVER (PARTITION BY {', '.join(RUN_KEYS)}, kind ORDER BY stretch) - n AS offset"
+    offsets = stretches.join(checks.where("reason IS NULL"), list(RUN_KEYS))
+    sound = parsed.join(lookup_table(offsets.selectExpr(*_STRETCH_KEYS, "n_steps", offset)), _STRETCH_KEYS)
+    times = sound.where("kind = 'grid'").selectExpr(*RUN_KEYS, "int(offset + place) AS step", "first_number AS t")
     values = sound.where("kind = 'cube'").selectExpr(
         *RUN_KEYS,
-        "(position - cube_start) div n_steps AS path_id",
-        "int((position - cube_start) % n_steps) AS step",
+        "(offset + place) div n_steps AS path_id",
+        "int((offset + place) % n_steps) AS step",
         "first_number AS npv",
         "second_number AS npv_coll",
     )
@@ -106,8 +122,8 @@ def _numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _check_cubes(parsed: DataFrame) -> DataFrame:
-    """Per cube: the sizes of its two files, the positions where they start, and the ``reason`` if it is damaged."""
+def _check_cubes(stretches: DataFrame) -> DataFrame:
+    """Per cube: the sizes of its two files, and the ``reason`` if it is damaged."""
     reason = first_failure(
         {
             "no grid": "n_steps > 0",
@@ -117,14 +133,12 @@ def _check_cubes(parsed: DataFrame) -> DataFrame:
             "cube does not fit its grid": "try_mod(n_cells, n_steps) = 0",
         }
     )
-    sizes = parsed.groupBy(*RUN_KEYS).agg(
+    sizes = stretches.groupBy(*RUN_KEYS).agg(
         *exprs(
-            "count_if(kind = 'grid') AS n_steps",
-            "count_if(kind = 'cube') AS n_cells",
-            "count_if(kind = 'grid' AND n_tokens = 1 AND first_number IS NOT NULL) AS n_sound_steps",
-            "count_if(kind = 'cube' AND n_tokens = 2 AND first_number + second_number IS NOT NULL) AS n_sound_cells",
-            "min(IF(kind = 'grid', position, NULL)) AS grid_start",
-            "min(IF(kind = 'cube', position, NULL)) AS cube_start",
+            "sum(IF(kind = 'grid', n, 0)) AS n_steps",
+            "sum(IF(kind = 'cube', n, 0)) AS n_cells",
+            "sum(IF(kind = 'grid', n_sound, 0)) AS n_sound_steps",
+            "sum(IF(kind = 'cube', n_sound, 0)) AS n_sound_cells",
         )
     )
     return sizes.selectExpr("*", f"{reason} AS reason")

@@ -23,6 +23,12 @@ class Folder:
         """Create an empty file, failing if it is already there."""
         self._system.create(self._as_path(f"{self.path}/{name}"), False).close()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename a child, failing if the new name is taken."""
+        source, target = (self._as_path(f"{self.path}/{child}") for child in (name, new_name))
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise OSError(f"Could not rename {self.path}/{name} to {new_name}")
+
     def create_temporary(self, name: str) -> str:
         """Create a new subfolder that lasts until the application ends, and return its path."""
         child = self._as_path(f"{self.path}/{name}")

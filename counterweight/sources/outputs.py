@@ -5,23 +5,26 @@ overwritten or deleted, so a job can fail or be repeated at any point. Each tabl
 a time; superseded versions are left to the storage's own retention rules.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from counterweight.functions.sql import folder_label, literal
+from counterweight.functions.sql import folder_label
 from counterweight.operators.relational import latest_per_key
 from counterweight.session import run_together
-from counterweight.sources.files import Folder
+from counterweight.sources.files import Folder, escape_glob
 from counterweight.sources.scratch import scratch_folder
 
 # A snapshot stands for the whole table; an increment adds to the versions before it.
 _SNAPSHOT, _INCREMENT = "_SNAPSHOT", "_INCREMENT"
+# In the folder of one partition: it stands for that whole partition.
+_WHOLE = "_WHOLE"
 _MOST_INCREMENTS = 16
+_BUCKETS = 16
 
 
 class Versions:
@@ -39,12 +42,18 @@ class Versions:
         return folders
 
     @contextmanager
-    def new(self, snapshot: bool = False) -> Iterator[str]:
-        """Yield a fresh folder, and make it count if the block ends without an error."""
+    def new(self, snapshot: bool = False, hidden: bool = False) -> Iterator[str]:
+        """Yield a fresh folder, and make it count if the block ends without an error.
+
+        A ``hidden`` one gets its name only then, for files that other programs may pick up by a pattern.
+        """
         taken = [int(name.split("=")[1]) for name in self._root.glob("version=*")]
-        folder = f"{self._root.path}/version={max(taken, default=0) + 1:09d}"
-        yield folder
-        Folder(self._spark, folder).create_marker(_SNAPSHOT if snapshot else _INCREMENT)
+        name = f"version={max(taken, default=0) + 1:09d}"
+        draft = f".unfinished-{uuid.uuid4().hex}" if hidden else name
+        yield f"{self._root.path}/{draft}"
+        self._root.create_marker(f"{draft}/{_SNAPSHOT if snapshot else _INCREMENT}")
+        if hidden:
+            self._root.rename(draft, name)
 
 
 class KeyedTable:
@@ -52,7 +61,8 @@ class KeyedTable:
 
     Args:
         order: Columns whose greatest value wins among rows of one key. Ties go to the later upsert.
-        partition_by: A text column of the key that gets a folder per value.
+        partition_by: A text column of the key that gets a folder per value. Each is read and compacted on its own.
+        bucket_by: Another column of the key, whose hash divides a partition's files.
     """
 
     def __init__(
@@ -63,53 +73,100 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str] = (),
         partition_by: str | None = None,
+        bucket_by: str | None = None,
     ) -> None:
-        self._spark, self._path, self._versions = spark, path, Versions(spark, path)
+        self._spark, self._root, self._versions = spark, Folder(spark, path), Versions(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self._order, self._partition_by = keys, order, partition_by
+        self.keys, self._order, self._partition_by, self._bucket_by = keys, order, partition_by, bucket_by
 
     def upsert(self, rows: DataFrame, keys_are_unique: bool = False) -> None:
         """Merge rows in. Saying that their keys are unique saves a shuffle."""
         rows = rows.select(*self._schema.names)
-        self._write(rows if keys_are_unique else latest_per_key(rows, self.keys, self._order))
-        if len(self._versions.current()) > _MOST_INCREMENTS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the table as one version, which can be read without merging."""
-        self._write(self.read(), snapshot=True)
-
-    def read(self, partition: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, those of one partition, or those that match a row of key columns."""
-        folders = self._versions.current()
-        if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        stored = StructType(list(self._schema)).add("version", "integer").add("part", "string")
-        rows = self._spark.read.schema(stored).option("basePath", self._path).parquet(*folders)
-        if partition is not None:
-            value = literal(partition)
-            rows = rows.where(f"part = {folder_label(value)} AND {self._partition_by} = {value}")
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        is_rewritten = self._rewritten(folders)
-        merged = latest_per_key(rows.where(is_rewritten).drop("part"), self.keys, (*self._order, "version"))
-        return rows.where(f"NOT {is_rewritten}").select(*self._schema.names).union(merged.select(*self._schema.names))
-
-    def _rewritten(self, folders: list[str]) -> str:
-        """A condition for the partitions that several versions hold, which alone need merging."""
+        written = self._write(rows if keys_are_unique else latest_per_key(rows, self.keys, self._order))
+        self._compact(self._holders(written), _MOST_INCREMENTS)
+
+    def compact(self) -> int:
+        """Rewrite the partitions that several versions hold, so that they need no merging. Returns their number."""
+        return self._compact(self._holders(), 1)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that match a row of key columns, from only the files that can hold them."""
+        parts, buckets = self._places(matching)
+        holders = self._holders(parts)
+        single = self._scan([names[0] for names in holders if len(names) == 1], buckets, matching)
+        several = self._scan([name for names in holders if len(names) > 1 for name in names], buckets, matching)
+        return single.drop("version").union(self._merged(several))
+
+    def read_key(self, literals: Mapping[str, str]) -> DataFrame:
+        """The current rows in which some key columns have given values. The filter also skips row groups."""
+        key = self._spark.sql(f"SELECT {', '.join(f'{value} AS {name}' for name, value in literals.items())}")
+        return self.read(key).where(" AND ".join(f"{name} = {value}" for name, value in literals.items()))
+
+    def stored_rows(self) -> DataFrame:
+        """All rows of the current files, replaced ones included."""
+        return self._scan([name for names in self._holders() for name in names]).drop("version")
+
+    @property
+    def _bucket(self) -> str:
+        return f"int(pmod(xxhash64({self._bucket_by}), {_BUCKETS}))" if self._bucket_by else "0"
+
+    def _places(self, matching: DataFrame | None) -> tuple[list[str] | None, list[int] | None]:
+        """The hashes that end the wanted partitions' names, and the wanted buckets. None stands for all."""
+        given = () if matching is None else matching.columns
+        places = ((self._partition_by, f"hex(xxhash64({self._partition_by}))"), (self._bucket_by, self._bucket))
+        if not any(column in given for column, _ in places):
+            return None, None
+        wanted = (f"collect_set({place})" if column in given else "NULL" for column, place in places)
+        return matching.selectExpr(*wanted).first()
+
+    def _holders(self, parts: Sequence[str] | None = None) -> list[list[str]]:
+        """For each of some partitions, the relative folders that make it up now."""
+        versions = [folder.rpartition("/")[2] for folder in self._versions.current()]
         if self._partition_by is None:
-            return str(len(folders) > 1)
-        holders = Counter(name for folder in folders for name in Folder(self._spark, folder).glob("part=*"))
-        shared = ", ".join(literal(name.removeprefix("part=")) for name, count in holders.items() if count > 1)
-        return f"(part IN ({shared}))" if shared else "false"
-
-    def _write(self, rows: DataFrame, snapshot: bool = False) -> None:
-        with self._versions.new(snapshot) as folder:
+            return [versions]
+        pattern = "version=*/part=*" + ("" if parts is None else f"-{{{','.join(parts)}}}")
+        current, wholes, holders = set(versions), set(self._root.glob(f"{pattern}/{_WHOLE}")), {}
+        for name in self._root.glob(pattern):
+            version, part = name.split("/")
+            if version in current:
+                holders[part] = [*([] if f"{name}/{_WHOLE}" in wholes else holders.get(part, [])), name]
+        return list(holders.values())
+
+    def _scan(self, names: list[str], buckets: list[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self._root.path}/{name}" for name in names]
+        if buckets is not None and len(buckets) < _BUCKETS:
+            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
+            folders = [f"{folder}/{name}" for folder in folders for name in Folder(self._spark, folder).glob(pattern)]
+        stored = StructType(list(self._schema)).add("version", "integer")
+        if not folders:
+            return self._spark.createDataFrame([], stored).limit(0)
+        reader = self._spark.read.schema(stored).option("basePath", self._root.path)
+        rows = reader.parquet(*map(escape_glob, folders))
+        return (rows if matching is None else rows.join(matching, matching.columns, "left_semi")).select(*stored.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, (*self._order, "version")).drop("version")
+
+    def _compact(self, holders: list[list[str]], most: int) -> int:
+        crowded = [names for names in holders if len(names) > most]
+        if crowded:
+            self._write(self._merged(self._scan([name for names in crowded for name in names])), is_whole=True)
+        return len(crowded)
+
+    def _write(self, rows: DataFrame, is_whole: bool = False) -> list[str]:
+        """Write a new version, and return the hashes of the partitions in it."""
+        with self._versions.new(snapshot=is_whole and self._partition_by is None) as folder:
             if self._partition_by is None:
                 rows.write.parquet(folder)
-            else:
-                labelled = rows.selectExpr("*", f"{folder_label(self._partition_by)} AS part")
-                labelled.write.parquet(folder, partitionBy="part")
+                return []
+            placed = rows.selectExpr("*", f"{folder_label(self._partition_by)} AS part", f"{self._bucket} AS bucket")
+            clustered = placed.hint("rebalance", "part", "bucket").sortWithinPartitions("part", "bucket", *self.keys)
+            clustered.write.parquet(folder, partitionBy=["part", "bucket"])
+            version = Folder(self._spark, folder)
+            parts = version.glob("part=*")
+            for part in parts if is_whole else ():
+                version.create_marker(f"{part}/{_WHOLE}")
+            return [part.rpartition("-")[2] for part in parts]
 
 
 class GroupedOutput:
@@ -124,7 +181,7 @@ class GroupedOutput:
     @contextmanager
     def replace(self, groups: DataFrame) -> Iterator[str]:
         """Yield a folder for the files of ``groups``, which has a row for each and may have more columns."""
-        with self._versions.new() as folder:
+        with self._versions.new(hidden=True) as folder:
             yield folder
             groups.write.parquet(f"{folder}/groups")
 
@@ -138,11 +195,16 @@ class GroupedOutput:
             return None
         return latest_per_key(reduce(DataFrame.unionByName, listings), self.keys, ["version"]).drop("version")
 
-    def read(self, read_folder: Callable[[str], DataFrame]) -> DataFrame:
-        """Read each version with ``read_folder``, leaving out the groups that a later one replaced."""
+    def folders(self) -> list[str]:
+        """The complete versions, oldest first."""
         folders = self._versions.current()
         if not folders:
             raise FileNotFoundError("Nothing has been written here yet")
+        return folders
+
+    def read(self, read_folder: Callable[[str], DataFrame]) -> DataFrame:
+        """Read each version with ``read_folder``, leaving out the groups that a later one replaced."""
+        folders = self.folders()
         parts = [read_folder(folders[-1])]
         for number, folder in enumerate(folders[:-1], start=1):
             replaced = self._spark.read.parquet(*(f"{later}/groups" for later in folders[number:]))
@@ -158,6 +220,9 @@ class Outputs:
             raise ValueError(f"{path!r} is not an output folder")
         self.spark, self.path = spark, scratch_folder(spark, "output") if path is None else str(path)
 
+    def __contains__(self, name: str) -> bool:
+        return bool(Versions(self.spark, f"{self.path}/{name}").current())
+
     def new_snapshot(self, name: str) -> AbstractContextManager[str]:
         """A folder for files that replace the named output once the block ends without an error."""
         return Versions(self.spark, f"{self.path}/{name}").new(snapshot=True)
@@ -187,9 +252,10 @@ class Outputs:
         keys: Sequence[str],
         order: Sequence[str] = (),
         partition_by: str | None = None,
+        bucket_by: str | None = None,
     ) -> KeyedTable:
         """A ``KeyedTable`` in this folder."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", schema, keys, order, partition_by)
+        return KeyedTable(self.spark, f"{self.path}/{name}", schema, keys, order, partition_by, bucket_by)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Upsert ``rows`` into a keyed table of their schema, and return all that it holds afterwards."""

@@ -72,11 +72,13 @@ def fixing_lines(spark: SparkSession, path: str, index_name: str) -> DataFrame:
 def cube_lines(spark: SparkSession, cube_path: str, grid_path: str, run_name: str) -> DataFrame:
     """The text cubes and time grids of one run. The files of one cube follow each other in name order.
 
-    A file outside any counterparty folder belongs to counterparty 0.
+    A file outside any counterparty folder belongs to counterparty 0. Grid files of one counterparty in a second
+    folder must be another run's: their lines are made unreadable, so that the cube is set aside as damaged.
     """
+    texts = {"cube": "line_text", "grid": "IF(is_first_folder, line_text, 'second grid') AS line_text"}
     cubes, grids = (
         _lines_by_counterparty(spark, path).selectExpr(
-            "counterparty", f"{literal(run_name)} AS run_name", f"'{kind}' AS file_kind", "line_no", "line_text"
+            "counterparty", f"{literal(run_name)} AS run_name", f"'{kind}' AS file_kind", "line_no", texts[kind]
         )
         for kind, path in (("cube", cube_path), ("grid", grid_path))
     )
@@ -90,11 +92,16 @@ def _lines_by_counterparty(spark: SparkSession, path: str) -> DataFrame:
     are bytes up to a file's next split.
     """
     counterparty = f"try_cast(regexp_extract(file_name, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT)"
+    by_name = "PARTITION BY counterparty ORDER BY file_name"
     files = (
         spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
         .selectExpr("_metadata.file_path AS file_name")
-        .selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty")
-        .selectExpr("*", "row_number() OVER (PARTITION BY counterparty ORDER BY file_name) AS file_no")
+        .selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty", "regexp_extract(file_name, '(.*)/') AS folder")
+        .selectExpr(
+            "* EXCEPT (folder)",
+            f"row_number() OVER ({by_name}) AS file_no",
+            f"folder = first(folder) OVER ({by_name}) AS is_first_folder",
+        )
     )
     line_no = f"shiftleft(bigint(file_no), {_FILE_BITS}) + 2 * split + (position & {2**ROW_BITS - 1})"
     lines = _positioned_lines(spark, path).join(lookup_table(files), "file_name")

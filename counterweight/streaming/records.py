@@ -10,11 +10,12 @@ from counterweight.operators import records
 from counterweight.operators.collateral import credit_limits
 from counterweight.operators.exposure import exposure_profile
 from counterweight.operators.records import CUBE_KEYS, STEP_KEYS
+from counterweight.operators.relational import hot_key_join
 from counterweight.session import run_together
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.outputs import Outputs
 from counterweight.sources.record_store import record_store
-from counterweight.sources.scratch import lookup_table
+from counterweight.sources.scratch import lookup_table, stage
 from counterweight.streaming.runner import catch_up
 
 _PROFILE_SCHEMA = """
@@ -22,12 +23,17 @@ _PROFILE_SCHEMA = """
     pfe DOUBLE, pfe_coll DOUBLE"""
 _WINDOW_KEYS = ("batch_key", "window_start")
 _PROGRESS_SCHEMA = "batch_key STRING, window_start TIMESTAMP_NTZ, n_records BIGINT, n_counterparties BIGINT"
+_SEEN_SCHEMA = "batch_key STRING, window_start TIMESTAMP_NTZ, record_id BIGINT, counterparty BIGINT"
+_PATH_KEYS = (*CUBE_KEYS, "path_id")
+_ALERT_SCHEMA = """
+    batch_key STRING, counterparty BIGINT, path_id BIGINT, credit_limit DOUBLE, steps ARRAY<INT>,
+    worst_coll_exp DOUBLE"""
 
 
 def stream_exposure_profile(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep the keyed store current, and recompute the profile of just the steps that each delivery touches."""
     outputs = Outputs(spark, output)
-    store, profiles = record_store(outputs), outputs.keyed("profiles", _PROFILE_SCHEMA, STEP_KEYS)
+    store, profiles = record_store(outputs), outputs.keyed("profiles", _PROFILE_SCHEMA, STEP_KEYS, (), "batch_key")
 
     def take_in(delivery: DataFrame, _: int) -> None:
         valid = records.drop_blank_rows(delivery)
@@ -45,45 +51,41 @@ def stream_exposure_profile(spark: SparkSession, data: Data, output: str | None
 
 
 def stream_batch_progress(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Count the records and the counterparties that each batch wrote in every quarter of an hour."""
+    """Count the records and the counterparties that each batch wrote in every quarter of an hour.
+
+    Copies of a record share their window. So the ids are kept in a table by batch and window, not in the stream's
+    state, and a delivery recounts the windows that it touches.
+    """
     outputs = Outputs(spark, output)
-    counts = (
-        records.drop_blank_rows(Inputs.of(spark, data).stream("exposure_records"))
-        .selectExpr("record_id", *CUBE_KEYS, "window(written_at, '15 minutes').start AS window_start")
-        .dropDuplicates(["record_id"])
-        .groupBy(*_WINDOW_KEYS, "counterparty")
-        .count()
-    )
-    by_counterparty = outputs.keyed("counterparty_progress", counts.schema, [*_WINDOW_KEYS, "counterparty"])
+    seen = outputs.keyed("seen_records", _SEEN_SCHEMA, [*_WINDOW_KEYS, "record_id"], (), *_WINDOW_KEYS)
     progress = outputs.keyed("progress", _PROGRESS_SCHEMA, _WINDOW_KEYS)
 
-    def take_in(changed: DataFrame, _: int) -> None:
-        by_counterparty.upsert(changed, keys_are_unique=True)
-        windows = by_counterparty.read(matching=changed.select(*_WINDOW_KEYS).distinct()).groupBy(*_WINDOW_KEYS)
-        totals = windows.agg(*exprs("sum(count) AS n_records", "count(*) AS n_counterparties"))
+    def take_in(delivery: DataFrame, _: int) -> None:
+        seen.upsert(delivery)
+        windows = seen.read(lookup_table(delivery.select(*_WINDOW_KEYS).distinct())).groupBy(*_WINDOW_KEYS)
+        totals = windows.agg(*exprs("count(*) AS n_records", "count(DISTINCT counterparty) AS n_counterparties"))
         progress.upsert(totals, keys_are_unique=True)
 
-    catch_up(counts, outputs, take_in, mode="update")
+    valid = records.drop_blank_rows(Inputs.of(spark, data).stream("exposure_records"))
+    window_start = "window(written_at, '15 minutes').start AS window_start"
+    catch_up(valid.selectExpr("record_id", *CUBE_KEYS, window_start), outputs, take_in)
     return progress.read()
 
 
 def stream_limit_alerts(spark: SparkSession, data: Data, output: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Keep one alert for every path on which a counterparty has gone over its credit limit."""
     inputs, outputs = Inputs.of(spark, data), Outputs(spark, output)
-    breaches = (
-        records.drop_blank_rows(inputs.stream("exposure_records"))
-        .join(lookup_table(credit_limits(inputs["csa_terms"], as_of)), "counterparty")
-        .where("coll_exp > credit_limit")
-        .groupBy(*CUBE_KEYS, "path_id")
-        .agg(
-            *exprs(
-                "max(credit_limit) AS credit_limit",
-                "min(step) AS first_step",
-                "bigint(size(collect_set(step))) AS n_steps",
-                "max(coll_exp) AS worst_coll_exp",
-            )
-        )
-    )
-    alerts = outputs.keyed("alerts", breaches.schema, [*CUBE_KEYS, "path_id"])
-    catch_up(breaches, outputs, lambda changed, _: alerts.upsert(changed, keys_are_unique=True), mode="update")
-    return alerts.read()
+    limits = stage(credit_limits(inputs["csa_terms"], as_of))
+    alerts = outputs.keyed("alerts", _ALERT_SCHEMA, _PATH_KEYS, (), "batch_key")
+
+    def take_in(delivery: DataFrame, _: int) -> None:
+        over = hot_key_join(delivery, limits, ["counterparty"], "record_id").where("coll_exp > credit_limit")
+        breaches = stage(over.select(*_PATH_KEYS, "credit_limit", "step", "coll_exp"))
+        known = alerts.read(breaches.select(*_PATH_KEYS).distinct())
+        known = known.selectExpr(*_PATH_KEYS, "credit_limit", "explode(steps)", "worst_coll_exp")
+        figures = ("max(credit_limit) AS credit_limit", "collect_set(step) AS steps", "max(coll_exp) AS worst_coll_exp")
+        alerts.upsert(breaches.union(known).groupBy(*_PATH_KEYS).agg(*exprs(*figures)), keys_are_unique=True)
+
+    catch_up(records.drop_blank_rows(inputs.stream("exposure_records")), outputs, take_in)
+    steps = ("array_min(steps) AS first_step", "bigint(size(steps)) AS n_steps")
+    return alerts.read().selectExpr(*_PATH_KEYS, "credit_limit", *steps, "worst_coll_exp")

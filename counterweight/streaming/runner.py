@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from counterweight.sources.outputs import Outputs
 
 
-def catch_up(
-    stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, outputs: Outputs, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass each delivery that is waiting, with its number, to ``handle``.
 
     The delivery is cached, so the handler may read it several times. After a failure it comes again
@@ -23,5 +21,5 @@ def catch_up(
         finally:
             delivery.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{outputs.path}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{outputs.path}/checkpoint")
     writer.foreachBatch(handle_cached).trigger(availableNow=True).start().awaitTermination()

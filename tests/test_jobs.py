@@ -1,5 +1,7 @@
 """Jobs that are stopped, repeated or given nothing to do."""
 
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,9 +13,11 @@ from counterweight.jobs.report import book_to_peak_exposure_job, exposure_report
 from counterweight.jobs.store import exposure_store_job, row_keyed_store_job
 from counterweight.operators.tiles import explode_paths
 from counterweight.plans.run import RunSettings, ValuationRun
+from counterweight.session import run_together
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
-from tests.expected import assert_same_rows
+from tests.expected import Restated, assert_same_rows
+from tests.test_valuation import few_trades, tables_with
 
 
 def file_times(folder):
@@ -33,19 +37,57 @@ def test_cube_job_resumes_after_a_stop(spark, data_dir, restated, tmp_path, monk
     monkeypatch.setattr(job, "write_wave", write_and_stop_in_second_wave)
     with pytest.raises(InterruptedError):
         job.start(waves=2)
-    finished = file_times(folders[0])
+    (first_wave,) = tmp_path.glob("cubes/run=*/version=*")
+    finished = file_times(first_wave)
     assert_same_rows(job.read().select("counterparty").distinct(), job.complete().select("counterparty"))
 
     assert job.start(waves=2) == 1
-    assert file_times(folders[0]) == finished
+    assert file_times(first_wave) == finished
     assert {row.attempt for row in job.complete().collect()} == {1, 2}
     assert_same_rows(job.read(), restated["exposure_cube_job"], absolute=1e-6)
 
     everything = file_times(tmp_path)
     assert job.start() == 0
     assert file_times(tmp_path) == everything
-    with pytest.raises(ValueError, match="other settings"):
-        exposure_cube_job(spark, data_dir, str(tmp_path), RunSettings(Model(fx_vol=0.3)))
+
+
+def test_a_runs_fingerprint_follows_every_input_but_not_redeliveries(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    changes = {
+        "instrument_lines": "line_id != 0",
+        "curve_lines": "curve_name != 'USD' OR line_text NOT LIKE '%2025%'",
+        "fixing_lines": "line_text NOT LIKE '2020-02%'",
+        "holidays": "month(holiday_date) != 7",
+        "csa_terms": "counterparty != 1001",
+        "path_draws": "path_id != 5",
+    }
+    variants = [inputs.with_tables(**{name: inputs[name].where(kept)}) for name, kept in changes.items()]
+    doubled = inputs.with_tables(**{name: inputs[name].union(inputs[name]) for name in list(changes)[:4]})
+    runs = [ValuationRun(spark, data) for data in (inputs, doubled, *variants)]
+    runs.append(ValuationRun(spark, inputs, RunSettings(Model(rate_vol=0.06))))
+    base, *others = run_together(spark, *(partial(getattr, run, "fingerprint") for run in runs))
+    assert others[0] == base and len(set(others)) == len(others)
+
+
+@pytest.fixture(scope="module")
+def small_book(data_dir, tmp_path_factory):
+    return tables_with(tmp_path_factory.mktemp("small"), data_dir, instrument_lines=few_trades(data_dir))
+
+
+def test_a_used_folder_gives_the_figures_of_the_new_book(spark, small_book, result, output_root, tmp_path):
+    result("exposure_cube_job")
+    used = shutil.copytree(f"{output_root}/exposure_cube_job", tmp_path / "used")
+    assert_same_rows(exposure_cube_job(spark, small_book, used), Restated(small_book)["exposure_cube_job"], 1e-6)
+
+
+def test_stored_valuations_of_another_market_are_redone(spark, small_book, tmp_path):
+    for model in (Model(), Model(rate_vol=0.06)):
+        market = ValuationRun(spark, small_book, RunSettings(model))
+        book = RevaluedBook(market, Outputs(spark, str(tmp_path)))
+        book.take_in(market.inputs["instrument_lines"])
+    stressed = Restated(small_book, {"0.0209835": "0.06"})
+    expected = stressed.query("SELECT counterparty, peak_pfe FROM book_to_peak_exposure_job")
+    assert_same_rows(book.read("peaks").select(expected.column_names), expected, absolute=1e-6)
 
 
 def test_cube_job_checks_its_arguments_before_any_work(spark, data_dir, tmp_path):
@@ -73,6 +115,13 @@ def test_store_job_can_run_twice_and_mirror_its_records(spark, data_dir, result,
         exposure_store_job(spark, data_dir, batch_key="  ")
 
 
+def test_csv_rows_count_only_this_runs_export(spark, small_book, result, output_root, tmp_path):
+    result("exposure_store_job")
+    used = shutil.copytree(f"{output_root}/exposure_store_job", tmp_path / "used")
+    exported = exposure_store_job(spark, small_book, used).where("csv_rows > 0")
+    assert {row.counterparty for row in exported.collect()} == {7, 11, 14}
+
+
 def test_row_keyed_store_holds_each_cell_once_after_two_runs(spark, data_dir, result, restated, output_root):
     first = result("row_keyed_store_job")
     second = row_keyed_store_job(spark, data_dir, f"{output_root}/row_keyed_store_job").toArrow()

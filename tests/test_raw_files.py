@@ -7,9 +7,11 @@ import pytest
 
 from counterweight import cli
 from counterweight.catalog import commands
+from counterweight.jobs.cube import CubeJob
 from counterweight.sources import readers
 from counterweight.sources.outputs import Outputs
 from counterweight.sources.text_lines import numbered_lines
+from tests.expected import assert_same_rows
 
 FILES = {
     "trades.csv": [
@@ -69,11 +71,22 @@ def test_market_data_readers(spark, folder):
     assert [row.discount_factor for row in sorted(pillars.collect())] == [1, 1.02, 1, 0.99, 0.9]
 
 
-def test_from_csv_files_to_a_report(spark, folder, tmp_path):
+@pytest.fixture(scope="module")
+def main_job(folder):
     files = {"--instruments": "trades", "--usd-curve": "usd", "--eur-curve": "eur", "--fixings": "fixings"}
     inputs = (part for option, name in files.items() for part in (option, folder / f"{name}.csv"))
-    cube = command(spark, "exposure_cube_job", *inputs, "--n-paths", 150, "--rate-vol", 0.01, "--output", tmp_path)
-    wave = next(tmp_path.glob("cubes/version=*"))
+    return "exposure_cube_job", *inputs, "--n-paths", 150, "--rate-vol", 0.01
+
+
+@pytest.fixture(scope="module")
+def uninterrupted(spark, main_job, tmp_path_factory):
+    output = tmp_path_factory.mktemp("uninterrupted")
+    return output, command(spark, *main_job, "--output", output)
+
+
+def test_from_csv_files_to_a_report(spark, uninterrupted, tmp_path):
+    output, cube = uninterrupted
+    wave = next(output.glob("cubes/run=*/version=*"))
     locations = ("--cubes", wave / "cube", "--grids", wave / "grid")
     report = command(spark, "exposure_report_job", *locations, "--output", tmp_path)
     assert readers.read_text_cube(spark, str(wave / "cube"), str(wave / "grid")).count() == cube.count()
@@ -86,6 +99,35 @@ def test_from_csv_files_to_a_report(spark, folder, tmp_path):
     assert Outputs(spark, str(tmp_path)).read("chart_paths").selectExpr("max(path_id)").first()[0] == 29
 
 
+def test_a_run_in_waves_is_reported_only_when_whole(spark, main_job, uninterrupted, tmp_path, monkeypatch):
+    write_wave = CubeJob.write_wave
+
+    def stop_in_second_wave(job, run, folder):
+        write_wave(job, run, folder)
+        if job.complete() is not None:
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CubeJob, "write_wave", stop_in_second_wave)
+        command(spark, *main_job, "--waves", 3, "--output", tmp_path)
+    assert len(list(tmp_path.glob("cubes/*/version=*"))) == 1
+    with pytest.raises(FileNotFoundError, match="No run has finished"):
+        command(spark, "report_published_run", "--output", tmp_path)
+    command(spark, *main_job, "--waves", 3, "--output", tmp_path)
+    resumed, whole = (command(spark, "report_published_run", "--output", out) for out in (tmp_path, uninterrupted[0]))
+    assert_same_rows(resumed, whole)
+    assert sorted(row[:2] for row in resumed.collect()) == [(21, 150), (22, 150)]
+
+
+def test_a_cube_with_grids_from_two_runs_is_set_aside(spark, tmp_path):
+    files = {"cube/1/a": "[[1 2]\n [3 4]]", "cube/2/a": "[[1 2]\n [3 4]]"}
+    for name, content in (files | dict.fromkeys(("grid/new/1/a", "grid/new/2/a", "grid/old/2/a"), "0")).items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(content)
+    cells = readers.read_text_cube(spark, str(tmp_path / "cube"), str(tmp_path / "grid"))
+    assert {row.counterparty for row in cells.collect()} == {1}
+
+
 def test_a_query_without_outputs_is_published_under_its_name(spark, data_dir, tmp_path):
     command(spark, "top_counterparties", "--data", data_dir, "--count", 1, "--output", tmp_path)
     assert {row.place for row in Outputs(spark, str(tmp_path)).read("top_counterparties").collect()} == {1}

@@ -7,8 +7,8 @@ import pytest
 
 from counterweight.operators.records import CELL_KEYS, CUBE_KEYS, drop_blank_rows, latest_cells
 from counterweight.plans.store import merge_log, stored_records
+from counterweight.sources import cube_files, scratch
 from counterweight.sources import outputs as outputs_module
-from counterweight.sources import scratch
 from counterweight.sources.inputs import read_table
 from counterweight.sources.outputs import Outputs, Versions
 from counterweight.sources.record_store import CSV_SCHEMA, CsvExport, append_keyed_store
@@ -59,6 +59,31 @@ def test_store_ignores_the_order_and_repetition_of_deliveries(spark, outputs, lo
     assert stored_records(spark, outputs.path, "no such batch", 7).isEmpty()
 
 
+def test_reads_and_compaction_touch_only_their_own_files(spark, outputs):
+    table = outputs.keyed("table", "batch STRING, party BIGINT, value INT", ["batch", "party"], (), "batch", "party")
+    rows = spark.range(300).selectExpr("concat('day*', id % 3) AS batch", "id div 3 AS party", "1 AS value")
+    table.upsert(rows)
+    before = set(table.read().inputFiles())
+    lookup = table.read_key({"batch": "'day*1'", "party": "7L"})
+    assert len(before) == 48 and len(lookup.inputFiles()) == 1 and lookup.collect() == [("day*1", 7, 1)]
+
+    delivery = rows.where("batch = 'day*2' AND party < 2").selectExpr("batch", "party", "2 AS value")
+    table.upsert(delivery)
+    assert len(table.read(delivery.drop("value")).inputFiles()) <= 4
+    assert table.stored_rows().count() == 302
+    assert (table.compact(), table.compact()) == (1, 0)
+    assert len(before & set(table.read().inputFiles())) == 32
+    assert table.stored_rows().selectExpr("count(*)", "sum(value)").first() == (300, 302)
+
+
+def test_cube_files_follow_bytes_not_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cube_files, "FILE_BYTES", 2**20)
+    paths = spark.range(2000).selectExpr("id % 2 AS counterparty", "id div 2 AS path_no", "string(id) AS matrix_text")
+    matrices = paths.selectExpr("*", "1 + 99 * counterparty AS n_steps")
+    cube_files.write_text_cube(matrices, ["counterparty"], f"{tmp_path}/c")
+    assert [len(list(tmp_path.glob(f"c/counterparty={party}/*/part-*"))) for party in (0, 1)] == [1, 4]
+
+
 def test_csv_export_loses_nothing_and_replaces_only_its_own_groups(outputs, log):
     export, cells = CsvExport(outputs, CSV_SCHEMA, CUBE_KEYS), latest_cells(log)
     export.write(cells)
