@@ -98,10 +98,11 @@ def settle_margin(npv: np.ndarray, paths: Sequences, terms: Columns) -> dict[str
     return {"transfer": transfers, "held": holdings, "npv_coll": value - holdings}
 
 
-def value_paths(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
+def value_paths(cube: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per path of each cube, with its ``cells`` in step order. A grid bounds their number."""
-    paths = spread(cube.select(*keys, "path_id", "step", "npv"), *keys, "path_id").groupBy(*keys, "path_id")
-    return paths.agg(*exprs("sort_array(collect_list(struct(step, npv))) AS cells"))
+    cell = ("step", "npv", *carried)
+    paths = spread(cube.select(*keys, "path_id", *cell), *keys, "path_id").groupBy(*keys, "path_id")
+    return paths.agg(*exprs(f"sort_array(collect_list(struct({', '.join(cell)}))) AS cells"))
 
 
 def ledger_of_paths(paths: DataFrame) -> DataFrame:
@@ -113,12 +114,12 @@ def ledger_of_paths(paths: DataFrame) -> DataFrame:
 
     def settle_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step, npv = batch["cells"].flatten().flatten()
+            step, npv, *carried = batch["cells"].flatten().flatten()
             lengths = batch["cells"].value_lengths().to_numpy()
             runs = Sequences(np.cumsum(lengths) - lengths, len(npv))
             figures = settle_margin(npv.to_numpy()[:, None], runs, unpack_numbers(batch["terms"], list(DEFAULT_TERMS)))
             owners = batch.select(keys).take(runs.per_row(np.arange(batch.num_rows)))
-            columns = [*owners.columns, step, npv, *(figures[name].ravel() for name in LEDGER_FIGURES)]
+            columns = [*owners.columns, step, npv, *carried, *(figures[name].ravel() for name in LEDGER_FIGURES)]
             yield pa.record_batch(columns, names)
 
     packed = paths.selectExpr(*keys, "cells", f"{pack_numbers(paths, list(DEFAULT_TERMS))} AS terms")

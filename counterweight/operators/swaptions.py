@@ -1,47 +1,103 @@
-"""Bermudan swaptions on a whole swap book, under short-rate models calibrated to swaption quotes."""
+"""Swaption quotes, the short-rate models that they imply, and Bermudan swaptions on a whole swap book."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from counterweight.functions.curves import factor
+from counterweight.functions.dates import tenor_months
 from counterweight.functions.numerics import normal_cdf
-from counterweight.functions.sql import exprs, literal
+from counterweight.functions.parsing import parse_tenor
+from counterweight.functions.sql import array_of, exprs, first_failure, is_finite, is_positive, literal
 from counterweight.operators.curves import TodayCurves
-from counterweight.operators.lattice import RateModel, lattice_values
 from counterweight.operators.present_values import STRIKE_PERCENTS, discounted_cashflows
-from counterweight.sources.scratch import stage_measured
-
-# At-the-money swaption quotes: years to expiry, years of the annual swap, Black volatility.
-SWAPTION_VOLS = ((1, 5, 0.1148), (2, 4, 0.1108), (3, 3, 0.1070), (4, 2, 0.1021), (5, 1, 0.1000))
-
-_SPEEDS = (0.01, 0.03, 0.06, 0.1, 0.2, 0.35, 0.6)
-_CANDIDATES = (
-    *(RateModel("hull_white", False, [speed], [0.002]) for speed in _SPEEDS),
-    *(RateModel("black_karasinski", True, [speed], [0.1]) for speed in _SPEEDS),
-    *(
-        RateModel("two_factor", False, [slow_speed, _SPEEDS[-1]], [0.002, fast_vol])
-        for slow_speed in _SPEEDS[:4]
-        for fast_vol in (0.0005, 0.002, 0.006)
-    ),
-)
-_CALIBRATION_PASSES = 2
-_OPTIONS_PER_GROUP = 256
-
-
-def bermudan_options(
-    cashflows: DataFrame, curves: TodayCurves, strike_percents: Sequence[int] = STRIKE_PERCENTS
-) -> DataFrame:
-    """For each running swap, the right to enter its rest at the start of any coming fixed period.
+from counterweight.operators.relational import latest_per_key, spread
+from counterweight.session import parallelism
+from counterweight.sources.scratch import lookup_table, stage_measured
+
+QUOTE_KEYS = ("curve_name", "as_of", "expiry_months", "length_months")
+
+# The mean reversions that are tried. The first is as good as none, which is the Ho-Lee model.
+_SPEEDS = (1e-6, *(0.005 * 1.15**n for n in range(43)))
+_POLICY_PASSES = 3
+_OPTION_KEYS = ["trade_id", "model_name", "strike_percent"]
+_OPTION = ", ".join(_OPTION_KEYS)
+
+
+def check_swaption_quotes(quotes: DataFrame) -> DataFrame:
+    """Add ``expiry_months`` and ``length_months``, and the ``reason`` why a quote is invalid."""
+    reason = first_failure(
+        {
+            "invalid expiry": "expiry_months IS NOT NULL",
+            "invalid swap length": "length_months % 6 = 0",
+            "invalid volatility": is_positive("volatility"),
+        }
+    )
+    tenors = {"expiry_months": "expiry", "length_months": "swap_length"}
+    months = (f"{tenor_months(parse_tenor(text, units='MY'))} AS {name}" for name, text in tenors.items())
+    return quotes.selectExpr("*", *months).selectExpr("*", f"{reason} AS reason")
+
+
+def quote_prices(quotes: DataFrame, curves: DataFrame) -> DataFrame:
+    """The last valid quote of each at-the-money swaption, with its ``annuity``, ``forward_rate`` and Black ``price``.
 
-    The holder takes the swap's own side. ``strikes`` are percentages of its par rate.
+    ``factors`` are the discount factors at expiry and at each half-yearly payment. Without a curve all are null.
     """
+    valid = check_swaption_quotes(quotes).where("reason IS NULL")
+    closing = latest_per_key(valid, QUOTE_KEYS, ["received_at", "quote_id"])
+    at_payment = factor("curve", "(expiry_months / 12D + k / 2D)")
+    factors = f"transform(sequence(0, length_months div 6), k -> {at_payment})"
+    return (
+        closing.join(lookup_table(curves.drop("pillar_dates")), ["curve_name", "as_of"], "left")
+        .selectExpr(*QUOTE_KEYS, "volatility", f"{factors} AS factors")
+        .selectExpr("*", "aggregate(slice(factors, 2, size(factors)), 0D, (total, f) -> total + f) / 2 AS annuity")
+        .selectExpr(
+            "*",
+            "try_divide(factors[0] - element_at(factors, -1), annuity) AS forward_rate",
+            "volatility * sqrt(expiry_months / 12D) / 2 AS d1",
+        )
+        .selectExpr(
+            "* EXCEPT (d1)", f"IF(forward_rate > 0, annuity * forward_rate * (2 * {normal_cdf('d1')} - 1), NULL) price"
+        )
+    )
+
+
+def fit_gaussian_models(prices: DataFrame) -> DataFrame:
+    """Per curve and day, the ``speed`` and ``vol`` of the Ho-Lee and Hull-White models that best match its prices.
+
+    A swap's value is nearly normal in these models, so an at-the-money price is proportional to the volatility.
+    For each speed, least squares on the relative errors is then two sums.
+    """
+
+    def sensitivity(k: str) -> str:
+        return f"factors[int({k})] * -expm1(-speed * ({k}) / 2) / speed"
+
+    coupons = f"aggregate(sequence(1, length_months div 6), 0D, (total, k) -> total + {sensitivity('k')})"
+    deviation = "sqrt(-expm1(-speed * expiry_months / 6) / (2 * speed))"
+    unit_price = f"(forward_rate / 2 * {coupons} + {sensitivity('length_months div 6')}) * {deviation} / sqrt(2 * pi())"
+    error = "sqrt(greatest(1 - pow(avg(ratio), 2) / avg(ratio * ratio), 0D))"
+    return (
+        prices.where("price > 0")
+        .selectExpr("*", f"explode({array_of(_SPEEDS)}) AS speed")
+        .selectExpr("curve_name", "as_of", "speed", f"{unit_price} / price AS ratio")
+        .groupBy("curve_name", "as_of", "speed")
+        .agg(*exprs("sum(ratio) / sum(ratio * ratio) AS vol", f"{error} AS fit_error"))
+        .selectExpr("*", f"IF(speed = {literal(_SPEEDS[0])}, 'ho_lee', 'hull_white') AS model_name")
+        .groupBy("curve_name", "as_of", "model_name")
+        .agg(*exprs("min(struct(fit_error, speed, vol)) AS best"))
+        .selectExpr("* EXCEPT (best)", "best.*")
+    )
+
+
+def bermudan_options(cashflows: DataFrame, curves: TodayCurves) -> DataFrame:
+    """For each running swap, the right to enter its rest, on its own side, at the start of any coming fixed period."""
     start_time, pay_time = curves.time("USD", "accrual_start"), curves.time("USD", "pay_date")
     is_coming = f"leg = 'fixed' AND accrual_start > {literal(curves.as_of)}"
-    period = f"named_struct('starts', {start_time}, 'ends', {pay_time}, 'accrual', year_fraction)"
+    period = f"""named_struct('starts', {start_time}, 'ends', {pay_time}, 'accrual', year_fraction,
+        'start_factor', {factor("usd_curve", start_time)}, 'end_factor', pay_factor)"""
     fixed_annuity = "sum(IF(leg = 'fixed', signed_notional * year_fraction * pay_factor, 0D))"
-    swaps = (
-        discounted_cashflows(cashflows, curves)
+    return (
+        curves.attach(discounted_cashflows(cashflows, curves))
         .groupBy("trade_id", "counterparty")
         .agg(
             *exprs(
@@ -51,69 +107,100 @@ def bermudan_options(
             )
         )
     )
-    percents = f"array({', '.join(map(str, strike_percents))})"
-    return swaps.selectExpr(
-        "*",
+
+
+def bermudan_values(
+    options: DataFrame,
+    models: Sequence[tuple[str, float, float]],
+    draws: DataFrame,
+    strike_percents: Sequence[int] = STRIKE_PERCENTS,
+) -> DataFrame:
+    """One row per option, named pair of speed and volatility, and strike as a percentage of the par rate.
+
+    The holder starts by waiting for the last date. Each pass regresses, per date, what waiting brought on what
+    exercise would bring, and exercises where that is more (Longstaff and Schwartz, 2001). The ``value`` is the mean
+    over the paths and their mirror images, good to about ``std_error``. With no date left it is 0; without a
+    strike, null.
+    """
+    options, sizes = stage_measured(options, n_dates="coalesce(max(size(periods)), 0)")
+    listed_models = ", ".join(f"({', '.join(map(literal, model))})" for model in models)
+    each_model = f"inline(array({listed_models})) AS (model_name, speed, vol)"
+    each_strike = f"explode(array({', '.join(map(str, strike_percents))})) AS strike_percent"
+    cells = (
+        _swap_legs(_with_paths(options, draws, sizes["n_dates"]).selectExpr("*", each_model))
+        .selectExpr("*", each_strike)
+        .selectExpr(
+            *_OPTION_KEYS,
+            *("path_id", "mirror", "date_no"),
+            "payer_notional * (floating - par_rate * strike_percent / 100 * annuity) AS gain",
+            "is_last AS stops",
+        )
+    )
+    later = f"PARTITION BY {_OPTION}, path_id, mirror ORDER BY date_no DESC"
+    later += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    waiting = f"last(IF(stops AND gain > 0, gain, NULL), true) OVER ({later})"
+    moments = {"x": "gain", "y": "waited", "xx": "gain * gain", "xy": "gain * waited"}
+    same_date = f"PARTITION BY {_OPTION}, date_no"
+    means = [f"avg(IF(gain > 0, {of}, NULL)) OVER ({same_date}) AS {name}" for name, of in moments.items()]
+    expected = "y + IF(xx > 1.000001D * x * x, (xy - x * y) / (xx - x * x), 0D) * (gain - x)"
+    for _ in range(_POLICY_PASSES):
+        regressed = cells.selectExpr("*", f"coalesce({waiting}, 0D) AS waited").selectExpr("*", *means)
+        cells = regressed.selectExpr(*cells.columns[:-1], f"gain >= {expected} AS stops")
+    taken = "coalesce(min_by(gain, IF(stops AND gain > 0, date_no, NULL)), 0D) AS taken"
+    values = (
+        cells.groupBy(*_OPTION_KEYS, "path_id", "mirror")
+        .agg(*exprs(taken))
+        .groupBy(*_OPTION_KEYS)
+        .agg(*exprs("avg(taken) AS value", "stddev_samp(taken) / sqrt(count(*)) AS std_error"))
+    )
+    listed = options.selectExpr("*", each_model).selectExpr("*", each_strike)
+    return listed.join(values, _OPTION_KEYS, "left").selectExpr(
+        *("trade_id", "counterparty", "model_name", "strike_percent"),
+        "par_rate * strike_percent / 100 AS strike",
         "size(periods) AS n_exercise_dates",
-        f"{percents} AS percents",
-        f"transform({percents}, p -> par_rate * p / 100) AS strikes",
+        *(f"IF(par_rate IS NULL, NULL, coalesce({name}, 0D)) AS {name}" for name in ("value", "std_error")),
     )
 
 
-def calibrate_models(
-    spark: SparkSession, curves: TodayCurves, quotes: Sequence[tuple[int, int, float]] = SWAPTION_VOLS
-) -> list[tuple]:
-    """The best model of each family, by relative price error on the quoted swaptions.
+def _with_paths(options: DataFrame, draws: DataFrame, n_dates: int) -> DataFrame:
+    """Each option with every path and its mirror image. A path needs only one draw per exercise date."""
+    lanes = parallelism(options.sparkSession)
+    finite = f"transform(slice(draws, 1, {n_dates}), z -> IF({is_finite('z')}, z, 0D)) AS draws"
+    paths = draws.selectExpr("path_id", finite).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
+    laned = options.where("size(periods) > 0").selectExpr("*", f"pmod(hash(trade_id), {lanes}) AS lane")
+    paired = spread(laned.join(lookup_table(paths), "lane"), "trade_id")
+    return paired.selectExpr("*", "explode(array(1, -1)) AS mirror")
+
 
-    At-the-money prices are nearly proportional to volatility, so each candidate's volatilities are
-    rescaled by least squares; the candidates differ in their mean reversion.
+def _swap_legs(paths: DataFrame) -> DataFrame:
+    """The ``floating`` leg and the ``annuity`` at each ``date_no``, in today's money.
+
+    Relative to the bond that matures with the swap, every bond is lognormal in one Brownian ``state``.
     """
-    rows = ", ".join(f"({expiry}, {length}, {literal(vol)})" for expiry, length, vol in quotes)
-    year = "named_struct('starts', double(k), 'ends', k + 1D, 'accrual', 1D)"
-    quoted = (
-        curves.attach(spark.sql(f"SELECT * FROM VALUES {rows} AS quotes(expiry, length, vol)"))
-        .selectExpr("*", f"transform(sequence(expiry, expiry + length - 1), k -> {year}) AS periods")
+
+    def clock(time: str) -> str:
+        return f"vol * vol * expm1(2 * speed * {time}) / (2 * speed)"
+
+    def moved(time: str) -> str:
+        loading = f"((exp(-speed * {time}) - exp(-speed * maturity.ends)) / speed)"
+        return f"exp({loading} * (state - {loading} * variance / 2))"
+
+    passed = f"variance - {clock('coalesce(get(periods, date_no - 1).starts, 0D)')}"
+    so_far = "PARTITION BY trade_id, model_name, path_id, mirror ORDER BY date_no ROWS UNBOUNDED PRECEDING"
+    return (
+        paths.selectExpr("*", "posexplode(periods) AS (date_no, period)")
+        .selectExpr("*", f"{clock('period.starts')} AS variance")
         .selectExpr(
-            "periods",
-            "vol * sqrt(expiry) / 2 AS d1",
-            f"{factor('usd_curve', 'expiry')} - {factor('usd_curve', '(expiry + length)')} AS floating",
-            f"aggregate(periods, 0D, (total, p) -> total + {factor('usd_curve', 'p.ends')}) AS annuity",
+            "* EXCEPT (draws, periods)",
+            "slice(periods, date_no + 1, size(periods)) AS rest",
+            "element_at(periods, -1) AS maturity",
+            f"mirror * coalesce(get(draws, date_no), 0D) * sqrt({passed}) AS move",
         )
+        .selectExpr("*", f"sum(move) OVER ({so_far}) AS state")
         .selectExpr(
-            "periods",
-            "1D AS payer_notional",
-            "1 AS n_exercise_dates",
-            "array(floating / annuity) AS strikes",
-            f"abs(floating) * (2 * {normal_cdf('d1')} - 1) AS price",
-        )
-    )
-    models: Sequence[RateModel] = _CANDIDATES
-    for _ in range(_CALIBRATION_PASSES):
-        ratios = lattice_values(quoted, models, curves).selectExpr("*", "try_divide(values[0], price) AS ratio")
-        fits = (
-            ratios.groupBy(*RateModel._fields)
-            .agg(*exprs("try_divide(sum(ratio), sum(ratio * ratio)) AS scale", "avg(ratio) AS mean_ratio"))
-            .where("scale > 0 AND scale * vols[0] < 2")
-            .selectExpr("1 - scale * mean_ratio", *RateModel._fields[:-1], "transform(vols, v -> v * scale)")
+            "*",
+            "size(rest) = 1 AS is_last",
+            f"period.start_factor * {moved('period.starts')} - maturity.end_factor AS floating",
+            f"aggregate(rest, 0D, (total, p) -> total + p.accrual * p.end_factor * {moved('p.ends')}) AS annuity",
         )
-        models = [RateModel(*fields) for _, *fields in sorted(fits.collect(), reverse=True)]
-        if not models:
-            raise ValueError("No model could be calibrated on this curve")
-    # The models are sorted by falling squared error, so each family's last is its best.
-    return list({model.model_name: model for model in models}.values())
-
-
-def bermudan_values(options: DataFrame, models: Sequence[RateModel], curves: TodayCurves) -> DataFrame:
-    """One row per option, model and strike. With no exercise date left the value is 0; without a strike, null."""
-    options, sizes = stage_measured(options, n_options="count(*)")
-    valued = lattice_values(options, models, curves, sizes["n_options"] // _OPTIONS_PER_GROUP + 1)
-    by_strike = "inline(arrays_zip(percents, strikes, values)) AS (strike_percent, strike, value)"
-    return valued.selectExpr("*", by_strike).selectExpr(
-        "trade_id",
-        "counterparty",
-        "model_name",
-        "strike_percent",
-        "strike",
-        "n_exercise_dates",
-        "IF(strike IS NULL, NULL, value) AS value",
     )

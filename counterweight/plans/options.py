@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterweight.operators import instruments, lattice, swaptions, swing
+from counterweight.functions.sql import literal
+from counterweight.operators import instruments, swaptions, swing
+from counterweight.operators.curves import discount_curves
+from counterweight.operators.market_data import load_discount_curves
 from counterweight.plans.books import swing_book_load
 from counterweight.plans.market import gas_curve_load
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.outputs import Outputs
+from counterweight.sources.scratch import stage
+
+# A tenor has two digits, and a fixed leg two periods a year and perhaps a stub.
+_MOST_EXERCISE_DATES = 200
 
 
 def swing_jump_values(spark: SparkSession, data: Data) -> DataFrame:
@@ -25,14 +32,32 @@ def swing_pricing_job(spark: SparkSession, data: Data, output: str | None = None
     return outputs.publish_all(swing_prices=prices, gas_curves=gas_curve_load(spark, data))["swing_prices"]
 
 
+def swaption_quote_prices(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """The closing volatility of every quoted swaption, and its price. Invalid quotes are set aside."""
+    inputs = Inputs.of(spark, data)
+    checked = swaptions.check_swaption_quotes(inputs["swaption_quotes"])
+    Outputs(spark, output).publish("invalid_quotes", checked.where("reason IS NOT NULL").distinct())
+    return _quote_prices(inputs).drop("factors")
+
+
 def bermudan_swaption_values(
     spark: SparkSession, data: Data, output: str | None = None, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Value the right to enter each running swap on its coupon dates, at three strikes under three models.
 
-    The calibrated parameters are written out.
+    They are the run's own short-rate model, and Ho-Lee and Hull-White as fitted to today's USD swaption quotes if
+    there are any. The fitted parameters are written out.
     """
-    cashflows, curves = ValuationRun(spark, data, settings).swaps_and_curve()
-    models = swaptions.calibrate_models(spark, curves)
-    Outputs(spark, output).publish("swaption_models", spark.sql(f"SELECT {lattice.each_model(models)}"))
-    return swaptions.bermudan_values(swaptions.bermudan_options(cashflows, curves), models, curves)
+    run = ValuationRun(spark, data, settings)
+    models = [("exposure_model", run.model.mean_reversion, run.model.rate_vol)]
+    if "swaption_quotes" in run.inputs:
+        prices = _quote_prices(run.inputs).where(f"curve_name = 'USD' AND as_of = {literal(run.as_of)}")
+        fitted = Outputs(spark, output).publish("swaption_models", swaptions.fit_gaussian_models(stage(prices)))
+        models += sorted(fitted.select("model_name", "speed", "vol").collect())
+    options = swaptions.bermudan_options(*run.swaps_and_curve())
+    return swaptions.bermudan_values(options, models, run.draws(_MOST_EXERCISE_DATES))
+
+
+def _quote_prices(inputs: Inputs) -> DataFrame:
+    curves = discount_curves(load_discount_curves(inputs["curve_lines"]))
+    return swaptions.quote_prices(inputs["swaption_quotes"], curves)

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import literal
-from counterweight.operators import grid, present_values, schedules
+from counterweight.model import FLOATING_INDEX
+from counterweight.operators import explain, grid, present_values, schedules
+from counterweight.operators.curves import discount_curves
+from counterweight.operators.market_data import load_discount_curves, load_fixings, rates_in_force
 from counterweight.operators.relational import spread
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
 from counterweight.sources.cube_files import write_time_grid
 from counterweight.sources.inputs import Data
 from counterweight.sources.outputs import Outputs
-from counterweight.sources.scratch import stage
+from counterweight.sources.scratch import lookup_table, stage
 
 
 def trade_maturities(spark: SparkSession, data: Data, settings: RunSettings = DEFAULTS) -> DataFrame:
@@ -82,3 +85,23 @@ def fx_forward_values_today(spark: SparkSession, data: Data, settings: RunSettin
     """The value of every live FX forward on today's curves and spot."""
     run = ValuationRun(spark, data, settings).prepare("trades", "curves")
     return present_values.fx_forward_npv(run.trades, run.curves, run.model.fx_spot)
+
+
+def daily_value_explain(
+    spark: SparkSession, data: Data, output: str | None = None, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """Value the book on every day that has both curves, and split each counterparty's daily change by its cause.
+
+    A trade counts from the day on which its line arrived. Each trade's values are written out.
+    """
+    run = ValuationRun(spark, data, settings)
+    curves = lookup_table(explain.curves_by_day(discount_curves(load_discount_curves(run.inputs["curve_lines"]))))
+    days = curves.selectExpr("collect_list(as_of)").first()[0]
+    first, last = min(days, default=run.as_of), max(days, default=run.as_of)
+    fixings = load_fixings(run.inputs["fixing_lines"], settings.fixings_quoted_per)
+    swaps = spread(schedules.unexpired(run.trades, first), "trade_id")
+    periods = schedules.unpaid(schedules.swap_cashflows(swaps, run.calendar), first)
+    cashflows = schedules.coupon_fixings(periods, rates_in_force(fixings, FLOATING_INDEX, last))
+    trades = run.trades.join(run.lines.selectExpr("trade_id", "date(received_at) AS booked_on"), "trade_id")
+    values = explain.daily_trade_values(trades, cashflows, curves, days, run.model.fx_spot)
+    return explain.explain_changes(Outputs(spark, output).publish("daily_trade_values", values), first)

@@ -32,4 +32,10 @@ SCHEMAS = {
     "cds_trades": """
         trade_id BIGINT, counterparty BIGINT, issuer BIGINT, side STRING, notional DOUBLE,
         spread DOUBLE, start_date DATE, maturity DATE""",
+    "factor_draws": "path_id BIGINT, gas_draws ARRAY<DOUBLE>, credit_draws ARRAY<DOUBLE>",
+    "factor_correlations": "estimate_id BIGINT, as_of DATE, rates_gas DOUBLE, rates_credit DOUBLE, gas_credit DOUBLE",
+    "spread_vols": "vol_id BIGINT, issuer BIGINT, as_of DATE, volatility DOUBLE",
+    "swaption_quotes": """
+        quote_id BIGINT, curve_name STRING, as_of DATE, expiry STRING, swap_length STRING, volatility DOUBLE,
+        received_at TIMESTAMP_NTZ""",
 }

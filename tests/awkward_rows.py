@@ -18,8 +18,8 @@ TWINS, HEDGED, FORWARDS_ONLY = (11, 12), 13, 14
 
 _SWING_FIGURES = "1000,2.5,0.03,0.01,0.4"
 _CURRENT_LINES = [
-    *(f"IRS,{twin},2019-07-06,3Y,1000000,0.0186,Receiver" for twin in TWINS),
-    *(f"FXFWD,{twin},28/9/19,1y,430000,1.08,," for twin in TWINS),
+    *(f"IRS,{twin},2019-08-17,3Y,1250000,0.0173,Receiver" for twin in TWINS),
+    *(f"FXFWD,{twin},19/10/19,1y,365000,1.12,," for twin in TWINS),
     *(f"IRS,{HEDGED},2020-01-29,18M,750000.25,0.02,{side}" for side in ("Payer", "Receiver")),
     f"FXFWD,{FORWARDS_ONLY},2020-03-31,1W,5e4,1.1,USD",
     f"FXFWD,{FORWARDS_ONLY},2020-06-30,2M,-2.5E+5,1.2,USD,EUR,extra",
@@ -46,11 +46,13 @@ _CURRENT_LINES = [
     f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,0,0.5,2.5,0,0,25,25,60",
     "SWING,7,2020-04-07,2020-06-01,1000,0,0.03,0.01,0,0,0,6,1,2.5,1,0.2,25,25,60",
     f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,6,5,2.5,1,0.2,25,25,1234567890",
+    *["FXFWD,9,2020-03-30,1W,200,1.1"] * 2,
+    "SWING,7,2020-04-07,2020-06-01,1000,2.5,0.05,0.01,0,0,0,6,5,2.5,1,0.2,25,25,60",
 ]
 _OTHER_LINES = [
-    ("old/a b,c.csv", "legacy", "IRS,2019-07-06,2Y,1000000,0.0186,Payer"),
-    ("old/a b,c.csv", "legacy", "FXFWD,2019-09-28,1Y,430000,1.08"),
-    ("old/done.csv", "legacy", "FXFWD,2010-09-28,1Y,430000,1.08,USD,EUR"),
+    ("old/a b,c.csv", "legacy", "IRS,2019-05-25,2Y,840000,0.0211,Payer"),
+    ("old/a b,c.csv", "legacy", "FXFWD,2019-11-16,1Y,275000,1.14"),
+    ("old/done.csv", "legacy", "FXFWD,2010-03-12,1Y,615000,1.31,USD,EUR"),
     ("old/done.csv", "legacy", f"SWING,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,6,5,2.5,1,0.2,25,25,60"),
     ("future.csv", "v3", "IRS,7,2020-01-02,1Y,1,0.01,Payer"),
 ]
@@ -218,6 +220,27 @@ def _cds_trades() -> list[tuple]:
     return rows + rows[:1]
 
 
+def _factor_draws() -> list[tuple]:
+    return [(-30, [1.0, None, nan, -inf, 2.0], []), (-9, [6.0] * 200, [6.0] * 200), (-2, [-6.0] * 200, [-6.0] * 200)]
+
+
+def _factor_correlations() -> list[tuple]:
+    estimates = [(0.3, -0.4, 0.2), (0.9, 0.9, -0.9), (1.0, 0.0, 0.0), (nan, 0.0, 0.0), (0.1, None, 0.1)]
+    return [(10**12 + n, TODAY, *estimate) for n, estimate in enumerate(estimates)]
+
+
+def _spread_vols() -> list[tuple]:
+    return [(-1 - n, issuer, TODAY, vol) for n, (issuer, vol) in enumerate([(7, nan), (7, -0.1), (7, 0.0), (7, 0.9)])]
+
+
+def _swaption_quotes() -> list[tuple]:
+    quotes = [
+        ("ONE", "12M", "18m", 0.2), ("ONE", "1y", "18M", 0.3), ("ONE", "1Y", "18M", nan), ("ONE", "1Y", "9M", 0.2),
+        ("ONE", "1W", "1Y", 0.2), ("ONE", None, "1Y", 0.2), ("NONE", "1Y", "1Y", 0.2), ("usd", "1M", "6M", 0.2),
+    ]
+    return [(n - 100, name, TODAY, *terms, NOON) for n, (name, *terms) in enumerate(quotes)]
+
+
 def write_tables(sample_dir: str, folder: Path) -> None:
     """Write the sample tables with these rows added. The draws are replaced rather than extended."""
     added = {
@@ -233,6 +256,10 @@ def write_tables(sample_dir: str, folder: Path) -> None:
         "rate_quotes": _rate_quotes(),
         "cds_quotes": _cds_quotes(),
         "cds_trades": _cds_trades(),
+        "factor_draws": _factor_draws(),
+        "factor_correlations": _factor_correlations(),
+        "spread_vols": _spread_vols(),
+        "swaption_quotes": _swaption_quotes(),
     }
     for name in SCHEMAS:
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
@@ -64,3 +67,14 @@ def result(spark: SparkSession, data_dir: str, output_root: str) -> Callable[[st
         return query(spark, data_dir, **output).toArrow()
 
     return run
+
+
+@pytest.fixture(scope="session")
+def results(result: Callable[[str], pa.Table]) -> Callable[..., list[pa.Table]]:
+    """The ``result`` of several queries. Small ones mostly wait for planning, so they run side by side."""
+
+    def run_all(*names: str) -> list[pa.Table]:
+        with ThreadPoolExecutor(4) as pool:
+            return list(pool.map(result, names))
+
+    return run_all

@@ -1,72 +1,83 @@
-"""Lattice values against closed forms and against the bounds that any Bermudan must respect."""
+"""Swaption values against closed forms, and against the bounds that any Bermudan must respect."""
 
 import math
-from datetime import date
 
 import pytest
 
-from counterweight.operators.curves import TodayCurves
-from counterweight.operators.lattice import RateModel, lattice_values
-from counterweight.operators.swaptions import SWAPTION_VOLS, calibrate_models
-from tests.brute_force import black
+from counterweight.operators.draws import scenario_shocks
+from counterweight.operators.swaptions import bermudan_values, fit_gaussian_models
+from tests.brute_force import bisect, black
 from tests.expected import assert_same_rows
 
-RATE = 0.04
-FLAT = TodayCurves(date(2020, 4, 7), {"USD": [(0.0, 0.0, RATE)]}, {})
-SCHEMA = """option INT, payer_notional DOUBLE, strikes ARRAY<DOUBLE>, n_exercise_dates INT,
-    periods ARRAY<STRUCT<starts: DOUBLE, ends: DOUBLE, accrual: DOUBLE>>"""
+RATE, SPEED, VOL = 0.04, 0.1, 0.01
 PAR = math.expm1(RATE)
+SCHEMA = """trade_id INT, counterparty INT, payer_notional DOUBLE, par_rate DOUBLE,
+    periods ARRAY<STRUCT<starts: DOUBLE, ends: DOUBLE, accrual: DOUBLE, start_factor: DOUBLE, end_factor: DOUBLE>>"""
 
 
-def values(spark, model, *options):
+def discount(years):
+    return math.exp(-RATE * years)
+
+
+def european(strike, expiry, payments, accrual=1.0):
+    """A receiver swaption under Hull-White, as a sum of bond options."""
+    spread = VOL * math.sqrt(-math.expm1(-2 * SPEED * expiry) / (2 * SPEED))
+    bonds = []
+    for n in range(1, payments + 1):
+        deviation = -spread * math.expm1(-SPEED * n * accrual) / SPEED
+        bonds.append((strike * accrual + (n == payments), discount(n * accrual), deviation))
+    edge = bisect(lambda z: sum(paid * price * math.exp(s * z - s * s / 2) for paid, price, s in bonds) - 1, -9, 9)
+    options = (paid * black(price, price * math.exp(s * edge - s * s / 2), s) for paid, price, s in bonds)
+    return math.exp(-RATE * expiry) * sum(options)
+
+
+@pytest.fixture(scope="module")
+def values(spark):
+    options = [(1.0, 0.045, 3, 4), (-1.0, 0.045, 3, 4), (1.0, PAR, 1, 6)]
     rows = [
-        (n, notional, [strike], dates, [(float(k), k + 1.0, 1.0) for k in range(first, end)])
-        for n, (notional, strike, first, end, dates) in enumerate(options)
+        (n, 1, notional, strike, [(k + 0.0, k + 1.0, 1.0, discount(k), discount(k + 1)) for k in range(*years)])
+        for n, (notional, strike, *years) in enumerate(options)
     ]
-    valued = lattice_values(spark.createDataFrame(rows, SCHEMA), [model], FLAT)
-    return [row["values"][0] for row in valued.orderBy("option").collect()]
+    draws = scenario_shocks(spark, 4000, 5)
+    valued = bermudan_values(spark.createDataFrame(rows, SCHEMA), [("model", SPEED, VOL)], draws, [100])
+    return valued.sort("trade_id").collect()
 
 
-@pytest.mark.parametrize(("speeds", "vols"), [([0.1], [0.01]), ([0.05, 0.6], [0.008, 0.012])])
-def test_one_period_is_a_bond_option(spark, speeds, vols):
-    variance = sum(
-        (vol * math.expm1(-speed) / speed) ** 2 * -math.expm1(-6 * speed) / (2 * speed)
-        for speed, vol in zip(speeds, vols)
-    )
-    receiver = math.exp(-3 * RATE) * black(1.045 * math.exp(-RATE), 1, math.sqrt(variance))
-    payer = receiver - math.exp(-4 * RATE) * (0.045 - PAR)
-    model = RateModel("gaussian", False, speeds, vols)
-    actual = values(spark, model, (1.0, 0.045, 3, 4, 1), (-1.0, 0.045, 3, 4, 1))
-    assert actual == pytest.approx([payer, receiver], rel=0.005)
-    assert actual[0] - actual[1] == pytest.approx(payer - receiver, abs=1e-10)
-
-
-def test_a_bermudan_lies_between_its_best_european_and_their_sum(spark):
-    europeans = [(1.0, PAR, first, 6, 1) for first in range(1, 6)]
-    bermudan, *singles = values(spark, RateModel("lognormal", True, [0.05], [0.2]), (1.0, PAR, 1, 6, 5), *europeans)
-    assert 1.05 * max(singles) < bermudan < sum(singles)
-
-
-def test_calibrated_models_reprice_the_quotes(spark):
-    models = calibrate_models(spark, FLAT)
-    assert {model.model_name for model in models} == {"hull_white", "black_karasinski", "two_factor"}
-    quoted = [
-        black(PAR, PAR, vol * math.sqrt(expiry)) * sum(math.exp(-RATE * (expiry + k + 1)) for k in range(length))
-        for expiry, length, vol in SWAPTION_VOLS
+def test_one_period_is_a_bond_option(values):
+    receiver = european(0.045, 3, 1)
+    for row, expected in zip(values, (receiver - math.exp(-4 * RATE) * (0.045 - PAR), receiver)):
+        assert row.value == pytest.approx(expected, abs=3 * row.std_error) and row.std_error < 0.03 * expected
+
+
+def test_a_bermudan_lies_between_its_best_european_and_their_sum(values):
+    singles = [european(PAR, first, 6 - first) for first in range(1, 6)]
+    assert 1.15 * max(singles) < values[2].value < sum(singles) / 2
+
+
+def test_the_fit_recovers_the_model_behind_the_quotes(spark):
+    rate = 2 * math.expm1(RATE / 2)
+    rows = [
+        (12 * expiry, 6 * n, [discount(expiry + k / 2) for k in range(n + 1)], rate, european(rate, expiry, n, 0.5))
+        for expiry in (1, 3, 7)
+        for n in (2, 10, 20)
     ]
-    for model in models:
-        options = ((1.0, PAR, expiry, expiry + length, 1) for expiry, length, _ in SWAPTION_VOLS)
-        assert values(spark, model, *options) == pytest.approx(quoted, rel=0.08)
+    schema = "expiry_months INT, length_months INT, factors ARRAY<DOUBLE>, forward_rate DOUBLE, price DOUBLE"
+    prices = spark.createDataFrame(rows, schema).selectExpr("*", "'USD' AS curve_name", "DATE'2020-04-07' AS as_of")
+    ho_lee, hull_white = fit_gaussian_models(prices).sort("model_name").collect()
+    assert (hull_white.speed, hull_white.vol) == pytest.approx((SPEED, VOL), rel=0.08)
+    assert hull_white.fit_error < 0.02 < ho_lee.fit_error
 
 
 def test_every_running_swap_is_valued_at_its_par_strikes(result, restated):
     rows = result("bermudan_swaption_values")
     expected = restated.query(
-        """SELECT trade_id, model_name, strike_percent, strike
-        FROM swap_par_rates, unnest(['hull_white', 'black_karasinski', 'two_factor']) m(model_name)"""
+        """SELECT trade_id, model_name, strike_percent, strike, (
+            SELECT count(*) FROM swap_cashflows c
+            WHERE c.trade_id = p.trade_id AND leg = 'fixed' AND accrual_start > DATE '2020-04-07') AS n_exercise_dates
+        FROM swap_par_rates p, unnest(['exposure_model', 'ho_lee', 'hull_white']) m(model_name)"""
     )
     assert_same_rows(rows.select(expected.column_names), expected)
     priced = rows.to_pandas().dropna(subset="strike")
     assert (priced.value >= 0).all() and (priced.value[priced.n_exercise_dates == 0] == 0).all()
-    totals = priced.groupby("model_name").value.sum()
+    totals = priced.groupby("model_name").value.sum()[["ho_lee", "hull_white"]]
     assert 0 < totals.max() < 1.25 * totals.min()
