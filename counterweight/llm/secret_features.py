@@ -24,7 +24,7 @@ _STAND_IN = r"example|sample|dummy|placeholder|change.?me|your|redacted|xxxx|\*\
 _ASSIGNED = r"""(?:=>?|:(?!//))[ \t]*+["']?+"""
 _CANDIDATE = "|".join(
     (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\s\w+/=]*+(?:-----END [A-Z ]++-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\s\w+/=]*+)",
         _ASSIGNED + r"""[^\s"'`,;<>()\[\]{}]{8,}+""",
         r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+)*+(?:==?+(?![\w+/"'-]))?""",
     )

@@ -16,6 +16,7 @@ from counterweight.llm.spans import replace_spans
 from counterweight.sources.scratch import stage_measured
 
 MAX_TRAINING_ROWS = 100_000
+MARKER = "[SECRET]"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ class SecretScanner:
         texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"string({path}) AS origin")
         return self.classify(texts.selectExpr("doc_id", f"inline({candidates('text', 'origin')})"))
 
-    def redact(self, docs: DataFrame, path: str = "NULL", marker: str = "[SECRET]") -> DataFrame:
+    def redact(self, docs: DataFrame, path: str = "NULL", marker: str = MARKER) -> DataFrame:
         """All rows and columns, with every secret in ``text`` replaced by ``marker``. A null text stays null."""
         secrets = f"filter({candidates('text', 'origin')}, c -> {self._score} >= {literal(self.threshold)})"
         spans = f"transform({secrets}, c -> named_struct('start', c.start, 'end', c.end, 'replacement', marker))"
