@@ -12,7 +12,7 @@ from counterweight.llm.near_duplicates import drop_near_duplicates
 from counterweight.llm.packing import pack_pieces
 from counterweight.llm.quality import drop_low_quality
 from counterweight.llm.secret_examples import starter_findings
-from counterweight.llm.secret_scan import SecretScanner
+from counterweight.llm.secret_scan import MARKER, SecretScanner
 from counterweight.llm.tables import read_corpus_table, read_documents
 from counterweight.llm.tokenizer import TokenFormat, Vocabulary, token_pieces
 from counterweight.sources.scratch import stage
@@ -37,10 +37,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets replaced by a marker and ``n_chars`` recounted. A null text stays null."""
+    """Keep every row, with any secrets replaced by a marker and ``n_chars`` to match. A null text stays null."""
     scanner = SecretScanner.train(starter_findings(spark))
     redacted = scanner.redact(docs, path="source" if "source" in docs.columns else "NULL")
-    recounted = expr("coalesce(length(text), n_chars)")
+    recounted = expr(f"IF(contains(text, '{MARKER}'), length(text), n_chars)")
     return redacted.withColumn("n_chars", recounted) if "n_chars" in docs.columns else redacted
 
 
