@@ -20,6 +20,11 @@ from tests.expected import Restated, assert_same_rows
 from tests.test_valuation import few_trades, tables_with
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_the_jobs_side_by_side(results):
+    results("incremental_revaluation", "exposure_cube_job", "exposure_store_job", "row_keyed_store_job")
+
+
 def file_times(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

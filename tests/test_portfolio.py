@@ -15,6 +15,19 @@ from tests.expected import Restated, assert_same_rows
 AT_95 = "[(95 * (count(*) - 1) + 99) // 100 + 1]"
 
 
+@pytest.fixture(scope="module", autouse=True)
+def run_the_analyses_side_by_side(results):
+    results(
+        "incremental_revaluation",
+        "model_parameter_sweep",
+        "firm_wide_exposure",
+        "single_netting_set_job",
+        "approx_book_exposure",
+        "netting_value_proxy",
+        "trade_exposure_contributions",
+    )
+
+
 def test_equal_books_get_equal_cubes_and_opposite_trades_cancel(result):
     cube = result("exposure_cube_job").to_pandas().set_index(["counterparty", "path_id", "step"]).sort_index()
     assert cube.loc[TWINS[0]].equals(cube.loc[TWINS[1]])

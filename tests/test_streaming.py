@@ -1,6 +1,8 @@
 """Streams end at the batch answer, however their input is split and wherever they are stopped."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,37 +16,57 @@ from counterweight.streaming.trades import stream_trade_intake
 from tests.expected import assert_same_rows
 
 
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (stream_trade_intake, "instrument_lines"),
-        (stream_latest_fixings, "fixing_lines"),
-        (stream_exposure_profile, "exposure_records"),
-        (stream_batch_progress, "exposure_records"),
-        (stream_limit_alerts, "exposure_records"),
-    ],
-)
-def test_shuffled_deliveries_with_repeats_and_a_crash(spark, data_dir, restated, tmp_path, monkeypatch, job, table):
-    rows = pq.read_table(f"{data_dir}/{table}.parquet")
-    first, second, third = np.array_split(np.random.default_rng(2).permutation(rows.num_rows), 3)
-    inbox, output = tmp_path / "in", str(tmp_path / "out")
-    (inbox / f"{table}.parquet").mkdir(parents=True)
-    shutil.copy(f"{data_dir}/csa_terms.parquet", inbox)
-    upsert = KeyedTable.upsert
-
-    def deliver(name, positions):
-        pq.write_table(rows.take(positions), inbox / f"{table}.parquet" / name)
-        return job(spark, str(inbox), output)
-
-    def upsert_and_crash(*arguments, **options):
-        upsert(*arguments, **options)
-        raise InterruptedError
-
-    deliver("first", first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+TABLES = {
+    stream_trade_intake: "instrument_lines",
+    stream_latest_fixings: "fixing_lines",
+    stream_exposure_profile: "exposure_records",
+    stream_batch_progress: "exposure_records",
+    stream_limit_alerts: "exposure_records",
+}
+
+
+@pytest.fixture(scope="module")
+def after_three_deliveries(spark, data_dir, tmp_path_factory):
+    """Each job's future result. The jobs run side by side, and each crashes in its second delivery."""
+    upsert, crashing, root = KeyedTable.upsert, set(), tmp_path_factory.mktemp("streams")
+
+    def upsert_and_crash(table, *arguments, **options):
+        upsert(table, *arguments, **options)
+        if table._root.path.rpartition("/")[0] in crashing:
+            raise InterruptedError
+
+    def feed(job, table):
+        rows = pq.read_table(f"{data_dir}/{table}.parquet")
+        first, second, third = np.array_split(np.random.default_rng(2).permutation(rows.num_rows), 3)
+        inbox, output = root / job.__name__ / "in", str(root / job.__name__ / "out")
+        (inbox / f"{table}.parquet").mkdir(parents=True)
+        shutil.copy(f"{data_dir}/csa_terms.parquet", inbox)
+
+        def deliver(name, positions):
+            pq.write_table(rows.take(positions), inbox / f"{table}.parquet" / name)
+            return job(spark, str(inbox), output)
+
+        deliver("first", first)
+        crashing.add(output)
+        with pytest.raises(StreamingQueryException):
+            deliver("second", second)
+        crashing.remove(output)
+        return deliver("third", np.concatenate([third, first]))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(TABLES)) as pool:
         patch.setattr(KeyedTable, "upsert", upsert_and_crash)
-        deliver("second", second)
-    assert_same_rows(deliver("third", np.concatenate([third, first])), restated[job.__name__])
+        return {job: pool.submit(feed, job, table) for job, table in TABLES.items()}
+
+
+@pytest.mark.parametrize("job", TABLES)
+def test_shuffled_deliveries_with_repeats_and_a_crash(after_three_deliveries, restated, job):
+    assert_same_rows(after_three_deliveries[job].result(), restated[job.__name__])
+
+
+@pytest.mark.parametrize("name", ["stream_batch_progress", "stream_limit_alerts"])
+def test_the_write_log_leaves_no_state_in_the_stream(result, output_root, name):
+    result(name)
+    assert {"commits", "state"} & {path.name for path in Path(output_root, name, "checkpoint").iterdir()} == {"commits"}
 
 
 def test_intake_keeps_typed_books(spark, result, restated, output_root):
