@@ -25,11 +25,12 @@ from counterweight.llm.words import Words
 from counterweight.sources.scratch import stage, stage_measured
 
 # About the most memory that the index of one block of items takes, on the submitting machine and in each task.
-INDEX_BYTES = 64 * 2**20
+INDEX_BYTES = 128 * 2**20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 _WINDOW_TO_ITEM = 2
+_BYTES_PER_MINIMUM = 24
 _ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64({}) AS text_hash) AS row_key"
 
 
@@ -85,23 +86,29 @@ class _Partition:
         keys = (np.arange(rule.n_hashes)[:, None] << 32 | least).ravel()
         order = np.argsort(keys)
         self._items = (order % len(items)).astype(np.int32)
-        self._keys, self._first, self._n_items = np.unique(keys[order], return_index=True, return_counts=True)
-        # Nearly all look-ups fail, and a table of the values' low bits settles those without a search.
-        self._present = np.zeros(32 << len(self._keys).bit_length(), bool)
-        self._present[least & (len(self._present) - 1)] = True
+        self._keys, first = np.unique(keys[order], return_index=True)
+        self._bounds = np.append(first, len(keys)).astype(np.int32)
+        # Nearly all look-ups fail, and a bitmap of the values' low bits settles those without a search.
+        self._present = np.zeros(max(4 << len(self._keys).bit_length(), 2**17), np.uint8)
+        np.bitwise_or.at(self._present, *self._bitmap_places(least.ravel()))
+
+    def _bitmap_places(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the bit of each minimum. Minima are odd, so their lowest bit says nothing."""
+        return least >> 4 & (len(self._present) - 1), 1 << (least.astype(np.uint8) >> 1 & 7)
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a document and an item that agree under enough hash functions, by document."""
         doc, number = expand(-(-np.diff(bounds) // self._window))
         least = minima(shingles, bounds[doc] + number * self._window, self._n_hashes).ravel()
-        hits = np.flatnonzero(self._present.take(least & (len(self._present) - 1)))
+        byte, bit = self._bitmap_places(least)
+        hits = np.flatnonzero(self._present.take(byte) & bit > 0)
         function, window = np.divmod(hits, len(doc))
         keys = function << 32 | least[hits]
         entry = np.searchsorted(self._keys[:-1], keys)
         agreeing = (doc[window] * len(self._keys) + entry)[self._keys[entry] == keys]
         doc, entry = np.divmod(np.unique(agreeing), len(self._keys))
-        hit, place = expand(self._n_items[entry])
-        pairs = doc[hit] * len(self.ids) + self._items[self._first[entry[hit]] + place]
+        hit, place = expand(self._bounds[entry + 1] - self._bounds[entry])
+        pairs = doc[hit] * len(self.ids) + self._items[self._bounds[entry[hit]] + place]
         pairs, agreements = np.unique(pairs, return_counts=True)
         return (divmod(pair, len(self.ids)) for pair in pairs[agreements >= self._needed].tolist())
 
@@ -158,7 +165,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, index_byt
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr(_ROW_KEY.format("text"), "text")
     items, found = stage_measured(
         benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct(),
-        n_bytes=f"coalesce(sum(octet_length(text) + {100 * rule.n_hashes}L), 1)",
+        n_bytes=f"coalesce(sum(octet_length(text) + {_BYTES_PER_MINIMUM * rule.n_hashes}L), 1)",
     )
     n_blocks = math.ceil(found["n_bytes"] / index_bytes)
     blocks = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks))

@@ -17,6 +17,10 @@ def benchmark(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+def words_of(content):
+    return re.findall(r"\w+", (content or "").casefold())
+
+
 def shingle_set(words, width):
     return set(zip(*(words[shift:] for shift in range(width))))
 
@@ -24,10 +28,9 @@ def shingle_set(words, width):
 def brute_force(rows, items):
     found = Counter()
     for doc_id, content in rows:
-        words = re.findall(r"\w+", (content or "").casefold())
-        sets = {width: shingle_set(words, width) for width in (3, 4, 5)}
+        sets = {width: shingle_set(words_of(content), width) for width in (3, 4, 5)}
         for item_id, item in set(items):
-            if len(item_words := (item or "").split()) >= 3:
+            if len(item_words := words_of(item)) >= 3:
                 wanted = shingle_set(item_words, width := min(len(item_words), 5))
                 if 5 * len(wanted & sets[width]) >= 4 * len(wanted):
                     found[doc_id, item_id, len(wanted), len(wanted & sets[width])] += 1
@@ -49,7 +52,7 @@ def rows():
     )
 
 
-@pytest.mark.parametrize("index_bytes", [2**26, 40_000])
+@pytest.mark.parametrize("index_bytes", [2**26, 10_000])
 def test_matches_equal_brute_force(spark, rows, index_bytes):
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS + ODD_ITEMS), index_bytes=index_bytes)
     expected = brute_force(rows, ITEMS + ODD_ITEMS)
