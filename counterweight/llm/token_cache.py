@@ -26,11 +26,12 @@ class TokenCache:
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary) -> None:
         self.spark, self.vocabulary = spark, vocabulary
-        self.path = f"{folder}/tokenizer={vocabulary.digest}"
+        self._root, self._name = Folder(spark, folder), f"tokenizer={vocabulary.digest}"
+        self.path = f"{self._root.path}/{self._name}"
 
     def entries(self) -> DataFrame:
         """What is stored for this tokenizer version."""
-        if not Folder(self.spark, self.path).glob("_SUCCESS"):
+        if not self._root.glob(self._name):
             return self.spark.sql("SELECT binary(NULL) AS digest, bigint(NULL) AS n_tokens WHERE false")
         return self.spark.read.schema(_SCHEMA).parquet(escape_glob(self.path))
 
