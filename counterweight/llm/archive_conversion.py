@@ -1,7 +1,8 @@
 """Convert legacy ARC files to WARC, storing each distinct payload once.
 
 A first pass indexes the files. An aggregate on that index picks the original of every payload, and a second pass
-rewrites each file with the others as revisit records. Payloads are streamed and never shuffled.
+rewrites each file with the others as revisit records. Payloads are streamed and never shuffled. The unit of work
+is a file, which crawlers close at about 100 MB; how often one host or payload occurs doesn't matter.
 """
 
 import hashlib
