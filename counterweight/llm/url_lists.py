@@ -7,7 +7,7 @@ cleared shouldn't keep those of that month. Everything here is SQL functions, jo
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs, literal
-from counterweight.llm.tables import side_table
+from counterweight.llm.tables import side_table, stage_narrow
 from counterweight.operators.relational import as_of_join
 from counterweight.sources.scratch import stage_measured
 
@@ -87,7 +87,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     active = active.where("action IS NOT NULL AND (valid_to IS NULL OR day < valid_to)")
     rulings = side_table(active.groupBy("pattern", "day").agg(*exprs(f"max({precedence}) AS ruling")))
     decided = probes.join(rulings, ["pattern", "day"]).groupBy("capture").agg(*exprs("max(ruling) AS ruling"))
-    return captures.join(decided, "capture", "left").selectExpr(
+    return captures.join(stage_narrow(decided), "capture", "left").selectExpr(
         "capture.*",
         "ruling.action <=> 'block' AS blocked",
         *(f"ruling.{name}" for name in ("list_name", "pattern", "action", "valid_from", "valid_to")),
