@@ -14,13 +14,15 @@ from counterweight.functions.sql import bind, exprs, literal
 from counterweight.llm.batches import TEXT
 from counterweight.llm.identifiers import BASE_DETECTORS, Detector
 from counterweight.llm.spans import find_all, reach, replace_spans
-from counterweight.llm.tables import side_table
+from counterweight.llm.tables import is_small, side_table, stage_narrow
 from counterweight.sources.scratch import stage, stage_measured
 
 REMOVED = "[REMOVED]"
 
 _IN_TERM = r"[\p{L}\p{N}\p{M}]"
 _TERM = f"{_IN_TERM}++"
+# The most terms, and their greatest length, on the list of common ones; and about how many documents it is made from.
+_COMMON_TERMS, _COMMON_LENGTH, _COMMON_SAMPLE = 200_000, 24, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -106,6 +108,24 @@ def _with_broader(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     return terms.join(listed, "term", "left").selectExpr("* EXCEPT (listed)", f"coalesce(listed, {stem}) AS broader")
 
 
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """The ``place``, among its text's terms, of every occurrence of one of the saved ``terms``.
+
+    If those are too many to broadcast, common harmless terms are dropped ahead of the shuffle instead. They are
+    most of any text and all of its hot keys, and which of them a sample finds doesn't change the result.
+    """
+
+    def all_terms(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("digest", f"posexplode({_terms('text')}) AS (place, term)")
+
+    if is_small(terms):
+        return all_terms(texts.limit(0) if terms.isEmpty() else texts).join(terms.hint("broadcast"), "term")
+    sample = all_terms(texts.sample(min(1.0, _COMMON_SAMPLE / max(texts.count(), 1)), seed=0))
+    counts = sample.where(f"length(term) <= {_COMMON_LENGTH}").groupBy("term").count().where("count > 1")
+    common = stage(counts.join(terms, "term", "left_anti").orderBy("count", ascending=False).limit(_COMMON_TERMS))
+    return all_terms(texts).join(common.hint("broadcast"), "term", "left_anti").join(terms.hint("merge"), "term")
+
+
 def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None = None) -> DataFrame:
     """Per row: ``doc_id``, the ``spans`` to hide, and the ``sanitised`` text.
 
@@ -116,10 +136,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     A null text is empty and has no spans. Repeated rows and null ids each get their row; copies count as documents
     but not as different texts. An empty table gives no rows.
     """
-    terms = side_table((disclosing_terms(docs, policy) if terms is None else terms).select("term", "replacement"))
+    terms = disclosing_terms(docs, policy) if terms is None else terms
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr("*", "unhex(sha2(text, 256)) AS digest")
-    words = texts.where(f"{terms.count()} > 0").selectExpr("digest", f"posexplode({_terms('text')}) AS (place, term)")
-    telling = words.join(terms, "term").groupBy("digest").agg(*exprs("collect_set(struct(place, replacement)) telling"))
+    occurrences = _occurrences(texts, stage_narrow(terms.select("term", "replacement")))
+    telling = occurrences.groupBy("digest").agg(*exprs("collect_set(struct(place, replacement)) AS telling"))
 
     identifiers = _identifiers(
         policy, "'start', hit.start, 'rank', {rank}, 'end', hit.end, 'kind', {kind}, 'by', upper('[' || {kind} || ']')"

@@ -34,7 +34,10 @@ def side_table(rows: DataFrame) -> DataFrame:
     Beyond the bounds it is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
     saved = stage_narrow(rows)
-    is_small = saved.count() <= BROADCAST_ROWS and (
-        saved.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= BROADCAST_BYTES
-    )
-    return saved.hint("broadcast" if is_small else "merge")
+    return saved.hint("broadcast" if is_small(saved) else "merge")
+
+
+def is_small(saved: DataFrame) -> bool:
+    """Whether a saved table is within the bounds for a broadcast."""
+    n_bytes = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+    return saved.count() <= BROADCAST_ROWS and saved.selectExpr(n_bytes).first()[0] <= BROADCAST_BYTES

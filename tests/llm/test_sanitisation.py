@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from counterweight.llm import tables
 from counterweight.llm.identifiers import listed_entities
 from counterweight.llm.sanitisation import Policy, disclosing_terms, sanitise
 from tests.llm.corpus import documents, text, with_odd_rows
@@ -92,5 +93,12 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark, linked):
     }
 
 
+def test_a_list_too_long_to_broadcast_hides_the_same(spark, linked, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    texts, docs = linked
+    found = sanitise(docs, Policy((listed_entities(["absent"]),)), spark.sql("SELECT 'town' AS term, '?' replacement"))
+    assert [row.sanitised for row in found.orderBy("doc_id").collect()] == [own.replace("town", "?") for own in texts]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert sanitise(documents(spark, [])).count() == 0
