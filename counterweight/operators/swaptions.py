@@ -1,4 +1,4 @@
-"""Swaption quotes, the short-rate models that they imply, and Bermudan swaptions on a whole swap book."""
+"""Swaption quotes, and Bermudan swaptions on a whole swap book."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from counterweight.functions.curves import factor
 from counterweight.functions.dates import tenor_months
 from counterweight.functions.numerics import normal_cdf
 from counterweight.functions.parsing import parse_tenor
-from counterweight.functions.sql import array_of, exprs, first_failure, is_finite, is_positive, literal
+from counterweight.functions.sql import exprs, first_failure, is_finite, is_positive, literal
 from counterweight.operators.curves import TodayCurves
 from counterweight.operators.present_values import STRIKE_PERCENTS, discounted_cashflows
 from counterweight.operators.relational import latest_per_key, spread
@@ -17,10 +17,9 @@ from counterweight.sources.scratch import lookup_table, stage_measured
 
 QUOTE_KEYS = ("curve_name", "as_of", "expiry_months", "length_months")
 
-# The mean reversions that are tried. The first is as good as none, which is the Ho-Lee model.
-_SPEEDS = (1e-6, *(0.005 * 1.15**n for n in range(43)))
 _POLICY_PASSES = 3
-_OPTION_KEYS = ["trade_id", "model_name", "strike_percent"]
+_LANES_PER_TASK = 8
+_OPTION_KEYS = ["lane", "trade_id", "model_name", "strike_percent"]
 _OPTION = ", ".join(_OPTION_KEYS)
 
 
@@ -49,7 +48,7 @@ def quote_prices(quotes: DataFrame, curves: DataFrame) -> DataFrame:
     factors = f"transform(sequence(0, length_months div 6), k -> {at_payment})"
     return (
         closing.join(lookup_table(curves.drop("pillar_dates")), ["curve_name", "as_of"], "left")
-        .selectExpr(*QUOTE_KEYS, "volatility", f"{factors} AS factors")
+        .selectExpr(*QUOTE_KEYS, "volatility", "curve", f"{factors} AS factors")
         .selectExpr("*", "aggregate(slice(factors, 2, size(factors)), 0D, (total, f) -> total + f) / 2 AS annuity")
         .selectExpr(
             "*",
@@ -62,33 +61,6 @@ def quote_prices(quotes: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
-def fit_gaussian_models(prices: DataFrame) -> DataFrame:
-    """Per curve and day, the ``speed`` and ``vol`` of the Ho-Lee and Hull-White models that best match its prices.
-
-    A swap's value is nearly normal in these models, so an at-the-money price is proportional to the volatility.
-    For each speed, least squares on the relative errors is then two sums.
-    """
-
-    def sensitivity(k: str) -> str:
-        return f"factors[int({k})] * -expm1(-speed * ({k}) / 2) / speed"
-
-    coupons = f"aggregate(sequence(1, length_months div 6), 0D, (total, k) -> total + {sensitivity('k')})"
-    deviation = "sqrt(-expm1(-speed * expiry_months / 6) / (2 * speed))"
-    unit_price = f"(forward_rate / 2 * {coupons} + {sensitivity('length_months div 6')}) * {deviation} / sqrt(2 * pi())"
-    error = "sqrt(greatest(1 - pow(avg(ratio), 2) / avg(ratio * ratio), 0D))"
-    return (
-        prices.where("price > 0")
-        .selectExpr("*", f"explode({array_of(_SPEEDS)}) AS speed")
-        .selectExpr("curve_name", "as_of", "speed", f"{unit_price} / price AS ratio")
-        .groupBy("curve_name", "as_of", "speed")
-        .agg(*exprs("sum(ratio) / sum(ratio * ratio) AS vol", f"{error} AS fit_error"))
-        .selectExpr("*", f"IF(speed = {literal(_SPEEDS[0])}, 'ho_lee', 'hull_white') AS model_name")
-        .groupBy("curve_name", "as_of", "model_name")
-        .agg(*exprs("min(struct(fit_error, speed, vol)) AS best"))
-        .selectExpr("* EXCEPT (best)", "best.*")
-    )
-
-
 def bermudan_options(cashflows: DataFrame, curves: TodayCurves) -> DataFrame:
     """For each running swap, the right to enter its rest, on its own side, at the start of any coming fixed period."""
     start_time, pay_time = curves.time("USD", "accrual_start"), curves.time("USD", "pay_date")
@@ -154,7 +126,7 @@ def bermudan_values(
         .agg(*exprs("avg(taken) AS value", "stddev_samp(taken) / sqrt(count(*)) AS std_error"))
     )
     listed = options.selectExpr("*", each_model).selectExpr("*", each_strike)
-    return listed.join(values, _OPTION_KEYS, "left").selectExpr(
+    return listed.join(values, _OPTION_KEYS[1:], "left").selectExpr(
         *("trade_id", "counterparty", "model_name", "strike_percent"),
         "par_rate * strike_percent / 100 AS strike",
         "size(periods) AS n_exercise_dates",
@@ -163,12 +135,15 @@ def bermudan_values(
 
 
 def _with_paths(options: DataFrame, draws: DataFrame, n_dates: int) -> DataFrame:
-    """Each option with every path and its mirror image. A path needs only one draw per exercise date."""
-    lanes = parallelism(options.sparkSession)
+    """Each option with every path and its mirror image. A path needs only one draw per exercise date.
+
+    Options are hashed into lanes and the draws copied to each, so the product itself is never shuffled.
+    """
+    lanes = _LANES_PER_TASK * parallelism(options.sparkSession)
     finite = f"transform(slice(draws, 1, {n_dates}), z -> IF({is_finite('z')}, z, 0D)) AS draws"
     paths = draws.selectExpr("path_id", finite).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     laned = options.where("size(periods) > 0").selectExpr("*", f"pmod(hash(trade_id), {lanes}) AS lane")
-    paired = spread(laned.join(lookup_table(paths), "lane"), "trade_id")
+    paired = spread(laned, "lane").join(spread(paths, "lane").hint("merge"), "lane")
     return paired.selectExpr("*", "explode(array(1, -1)) AS mirror")
 
 
@@ -186,7 +161,7 @@ def _swap_legs(paths: DataFrame) -> DataFrame:
         return f"exp({loading} * (state - {loading} * variance / 2))"
 
     passed = f"variance - {clock('coalesce(get(periods, date_no - 1).starts, 0D)')}"
-    so_far = "PARTITION BY trade_id, model_name, path_id, mirror ORDER BY date_no ROWS UNBOUNDED PRECEDING"
+    so_far = "PARTITION BY lane, trade_id, model_name, path_id, mirror ORDER BY date_no ROWS UNBOUNDED PRECEDING"
     return (
         paths.selectExpr("*", "posexplode(periods) AS (date_no, period)")
         .selectExpr("*", f"{clock('period.starts')} AS variance")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import literal
-from counterweight.operators import instruments, swaptions, swing
+from counterweight.operators import instruments, swaption_models, swaptions, swing
 from counterweight.operators.curves import discount_curves
 from counterweight.operators.market_data import load_discount_curves
 from counterweight.plans.books import swing_book_load
@@ -37,7 +37,18 @@ def swaption_quote_prices(spark: SparkSession, data: Data, output: str | None =
     inputs = Inputs.of(spark, data)
     checked = swaptions.check_swaption_quotes(inputs["swaption_quotes"])
     Outputs(spark, output).publish("invalid_quotes", checked.where("reason IS NOT NULL").distinct())
-    return _quote_prices(inputs).drop("factors")
+    return _quote_prices(inputs).drop("curve", "factors")
+
+
+def swaption_model_calibration(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Fit Hull-White, Black-Karasinski and a two-factor model to the swaption quotes of every curve and day.
+
+    Writes the parameters, and each quote's volatility under each model.
+    """
+    prices, outputs = stage(_quote_prices(Inputs.of(spark, data)).where("price IS NOT NULL")), Outputs(spark, output)
+    fitted = outputs.publish("model_parameters", swaption_models.calibrate(prices))
+    outputs.publish("model_volatilities", swaption_models.implied_volatilities(prices, fitted))
+    return fitted
 
 
 def bermudan_swaption_values(
@@ -52,7 +63,7 @@ def bermudan_swaption_values(
     models = [("exposure_model", run.model.mean_reversion, run.model.rate_vol)]
     if "swaption_quotes" in run.inputs:
         prices = _quote_prices(run.inputs).where(f"curve_name = 'USD' AND as_of = {literal(run.as_of)}")
-        fitted = Outputs(spark, output).publish("swaption_models", swaptions.fit_gaussian_models(stage(prices)))
+        fitted = Outputs(spark, output).publish("swaption_models", swaption_models.fit_gaussian_models(stage(prices)))
         models += sorted(fitted.select("model_name", "speed", "vol").collect())
     options = swaptions.bermudan_options(*run.swaps_and_curve())
     return swaptions.bermudan_values(options, models, run.draws(_MOST_EXERCISE_DATES))

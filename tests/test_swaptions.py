@@ -5,7 +5,8 @@ import math
 import pytest
 
 from counterweight.operators.draws import scenario_shocks
-from counterweight.operators.swaptions import bermudan_values, fit_gaussian_models
+from counterweight.operators.swaption_models import fit_gaussian_models
+from counterweight.operators.swaptions import bermudan_values
 from tests.brute_force import bisect, black
 from tests.expected import assert_same_rows
 
