@@ -5,10 +5,23 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # The text of a document as every operator sees it: never null, and valid UTF-8.
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 
+BATCH_BYTES = 2 * 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of ``BATCH_BYTES``, unless it has its own setting.
+
+    Spark's default is 64 MB, and the executor and its worker each keep several copies of a batch.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings or binaries without copying, and where each value starts and the last ends."""
@@ -29,6 +42,8 @@ def chunks(texts: pa.Array, size: int = 2**19) -> Iterator[pa.Array]:
     _, bounds = raw_bytes(texts)
     for start, end in pairwise(run_bounds(bounds[:-1] // size)):
         yield texts.slice(start, end - start)
+    # Workers outlive their task, and an idle one shouldn't keep what Arrow's allocator has hoarded.
+    pa.default_memory_pool().release_unused()
 
 
 def run_bounds(keys: np.ndarray) -> list[int]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from counterweight.llm.batches import TEXT, chunks, expand
+from counterweight.llm.batches import TEXT, chunks, expand, use_small_batches
 from counterweight.llm.minhash import fewest_successes, minima
 from counterweight.llm.tables import side_table
 from counterweight.llm.words import Words
@@ -162,6 +162,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, index_bytes: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr(_ROW_KEY.format("text"), "text")
     items, found = stage_measured(
         benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct(),

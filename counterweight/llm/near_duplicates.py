@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf
 
 from counterweight.functions.sql import exprs
-from counterweight.llm.batches import TEXT, as_binaries, chunks, raw_bytes
+from counterweight.llm.batches import TEXT, as_binaries, chunks, raw_bytes, use_small_batches
 from counterweight.llm.linking import Blocks, GroupLinker, Matches
 from counterweight.llm.minhash import BBitMinHash
 from counterweight.llm.tables import side_table, stage_narrow
@@ -99,6 +99,7 @@ def find_near_duplicates(
     document, which links through any of its texts and reports the largest set. Rows without an id can't be named
     and are left out. An empty table gives no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS node", f"{TEXT} AS text")
     schema = "node long, n_shingles long, digest binary, bands array<long>, signature binary"
     sketches = stage(texts.mapInArrow(resemblance.sketch, schema))

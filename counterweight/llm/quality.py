@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf, expr
 
 from counterweight.functions.sql import exprs
-from counterweight.llm.batches import TEXT, chunks
+from counterweight.llm.batches import TEXT, chunks, use_small_batches
 from counterweight.llm.quality_rules import STANDARD_RULES, Rule
 
 SAMPLE_SIZE = 4000
@@ -47,6 +47,7 @@ class RuleProfile:
 
 def profile_rules(docs: DataFrame, rules: Mapping[str, Rule], sample_size: int = SAMPLE_SIZE) -> RuleProfile:
     """Time every rule, on the executors, on about ``sample_size`` documents drawn from the whole table."""
+    use_small_batches(docs.sparkSession)
     sample = docs.selectExpr(f"{TEXT} AS text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
     schema = pa.schema({"rules": pa.list_(pa.string()), "n_documents": pa.int64(), "seconds": pa.float64()})
 

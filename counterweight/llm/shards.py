@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf, expr
 
 from counterweight.functions.sql import exprs
-from counterweight.llm.batches import TEXT, as_binaries, bounds_of
+from counterweight.llm.batches import TEXT, as_binaries, bounds_of, use_small_batches
 from counterweight.llm.permutation import FeistelPermutation
 from counterweight.llm.storage import file_names, new_file, open_file
 from counterweight.llm.tokenizer import PIECE_SCHEMA, TokenFormat
@@ -98,6 +98,7 @@ def concatenate_documents(docs: DataFrame, tokens: TokenFormat) -> DataFrame:
             so_far = bounds[-1]
             yield pieces.append_column("place", pa.array(bounds[:-1]))
 
+    use_small_batches(spark)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     order = exprs("doc_id", "xxhash64(text)")
     ranged = texts.repartitionByRange(parallelism(spark), *order).sortWithinPartitions(*order)

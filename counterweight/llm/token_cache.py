@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import arrow_udf
 
 from counterweight.functions.sql import exprs
-from counterweight.llm.batches import TEXT, chunks
+from counterweight.llm.batches import TEXT, chunks, use_small_batches
 from counterweight.llm.tables import side_table
 from counterweight.llm.tokenizer import ENCODE_BYTES, Vocabulary
 from counterweight.sources.files import Folder, escape_glob
@@ -72,6 +72,7 @@ class TokenCache:
         )
 
     def _append(self, contents: DataFrame) -> None:
+        use_small_batches(self.spark)
         vocabulary = self.vocabulary
 
         @arrow_udf("long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from counterweight.llm.batches import TEXT, as_binaries, bounds_of, chunks, expand, raw_bytes
+from counterweight.llm.batches import TEXT, as_binaries, bounds_of, chunks, expand, raw_bytes, use_small_batches
 from counterweight.llm.words import among
 
 # Gives the ids of some texts end to end, and each text's bounds among them.
@@ -28,7 +28,7 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # The characters before which a word ends, and a text on which a tokenizer has to show that it agrees.
 _WORD_ENDS = " \n.,;:!?"
 _PROBE = "It's 12, or 3.5: naïve  CAFÉ!\n\nWhy?  Well; I'd say... \n so"
-_MEMO_WORDS = 2**19
+_MEMO_WORDS = 2**18
 _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _LETTERWISE_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
 # Characters of up to two bytes. Letters among them never combine with one another.
@@ -225,4 +225,5 @@ def token_pieces(docs: DataFrame, tokens: TokenFormat) -> DataFrame:
 
     ``start`` counts the document's ids before the piece. A null or empty text is the end id alone.
     """
+    use_small_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text").mapInArrow(tokens.cut, PIECE_SCHEMA)

@@ -8,6 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from counterweight.llm.batches import BATCH_BYTES, use_small_batches
 from counterweight.llm.quality import Cascade, RuleProfile, drop_low_quality, judge_quality, profile_rules
 from counterweight.llm.quality_rules import MEASURES, STANDARD_RULES
 from counterweight.llm.queries import quality_verdicts
@@ -88,3 +89,11 @@ def test_verdicts_agree_with_the_labels(spark, sample_dir):
     assert all(tuple(row[1:6]) == measured(row.text) and not (row.kept and row.base_failed) for row in rows)
     judged = [row.kept == row.quality for row in rows if row.quality is not None and not row.base_failed]
     assert np.mean(judged) > 0.97
+
+
+def test_tasks_get_small_batches_but_whole_texts(spark):
+    use_small_batches(spark)
+    texts = spark.range(3000, numPartitions=1).selectExpr("repeat('word ', IF(id = 2999, 1000000, 1000)) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [own.nbytes]}) for own in batches), "n long")
+    *usual, last = (row.n for row in sizes.collect())
+    assert max(usual) < 1.1 * BATCH_BYTES and last >= 5_000_000
