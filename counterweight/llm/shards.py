@@ -132,8 +132,9 @@ def write_shards(
     hold nothing, where rows repeat or overlap the first in order of offset and ids counts, and an empty table
     gives a layout without shards.
 
-    Shards are written in ``waves``, which bounds the shuffle space. A shard appears whole or not at all, and a
-    second call writes only the missing ones. It refuses a folder that was begun with other content or settings.
+    Shards are written in up to ``waves`` goes, which bounds the shuffle space but leaves no core idle. A shard
+    appears whole or not at all, and a second call writes only the missing ones. It refuses a folder that was begun
+    with other content or settings.
     """
     parts = parts.select("sequence_id", "offset", "ids").dropna()
     end = f"offset + length(ids) / {tokens.id_bytes}"
@@ -150,8 +151,9 @@ def write_shards(
     )
     present = _claim(folder, layout)
     missing = [shard for shard in range(layout.n_shards) if shard_name(shard) not in present]
+    per_wave = max(-(-layout.n_shards // waves), parts.sparkSession.sparkContext.defaultParallelism)
     with _short_lived_shuffles(parts.sparkSession):
-        for wave in batched(missing, max(-(-layout.n_shards // waves), 1)):
+        for wave in batched(missing, per_wave):
             _write_wave(parts, folder, layout, np.array(wave))
     with new_file(f"{folder}/{_COMPLETE}"):
         return layout
