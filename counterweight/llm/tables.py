@@ -7,6 +7,11 @@ from counterweight.sources.scratch import stage
 # The most rows, and bytes as JSON, of a table that is sent to every executor.
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 32 * 2**20
+# Below this size, a file costs more to open than to read.
+SMALL_FILE_BYTES = 4 * 2**20
+
+_ROW_GROUP_BYTES = 128 * 2**20
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,17 +20,26 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table ``documents``, dealt out to all cores if it is a single file."""
-    docs = read_corpus_table(spark, folder, "documents")
-    return docs if len(docs.inputFiles()) > 1 else docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    """The table ``documents``, dealt out to all cores if it is one file, too small to have a row group for each."""
+    docs, cores = read_corpus_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_lump = source_bytes(docs) < cores * _ROW_GROUP_BYTES and len(docs.inputFiles()) <= 1
+    return docs.repartition(cores, "doc_id") if is_lump else docs
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that a plan reads, without running a job. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).computeStats().sizeInBytes()) for n in range(sources.size()))
 
 
 def stage_narrow(rows: DataFrame) -> DataFrame:
-    """Save a table of ids and numbers in a file per core, rather than a tiny one per shuffle partition.
+    """Save a table of ids and numbers, merging its partitions only as far as they would make tiny files.
 
-    Saving an aggregate also frees a later join on its key from its partitioning, so that hot keys can be split.
+    The number of tasks follows the size of the input, and not just that of the cluster. Saving an aggregate also
+    frees a later join on its key from its partitioning, so that hot keys can be split.
     """
-    return stage(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+    n_files = max(source_bytes(rows) // SMALL_FILE_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return stage(rows.coalesce(n_files) if n_files <= _MOST_PARTITIONS else rows)
 
 
 def side_table(rows: DataFrame) -> DataFrame:
