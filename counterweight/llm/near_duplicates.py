@@ -151,11 +151,17 @@ def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: Data
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Keep, unchanged, the document with the smallest id of every component.
 
-    Of rows that repeat an id one stays. Rows without an id or without words all stay.
+    Of rows that repeat an id, that with the longest text stays; ties go by the rows' content, not by their order.
+    Rows without an id or without words all stay.
     """
     verdicts = find_near_duplicates(docs, resemblance).where("NOT kept OR n_rows > 1")
     affected = side_table(verdicts.select("doc_id", "kept"))
     result, repeated = docs.join(affected, "doc_id", "left_anti"), affected.where("kept")
     if repeated.count():
-        result = result.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return result.to(docs.schema)
+        result = result.unionByName(_longest_per_id(docs.join(repeated, "doc_id", "left_semi")))
+    return result.to(docs.schema.toNullable())
+
+
+def _longest_per_id(docs: DataFrame) -> DataFrame:
+    rows = docs.selectExpr("doc_id", f"length({TEXT}) AS size", "struct(*) AS given")
+    return rows.groupBy("doc_id").agg(*exprs("max_by(given, struct(size, to_json(given))) AS best")).select("best.*")

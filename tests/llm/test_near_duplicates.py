@@ -97,3 +97,10 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == {row: 1 for row in rows if row[0] not in (1, 3)}
+
+
+def test_the_longest_text_of_a_repeated_id_stays_in_any_order(spark):
+    versions = [(1, None), (1, text(0, 30)), (1, text(1, 90) + " a"), (1, text(1, 90) + " b"), (1, text(2, 40))]
+    for arrival in (versions, versions[::-1]):
+        docs = documents(spark, arrival).selectExpr("*", "map('tag', 1) AS tags")
+        assert [row.text for row in drop_near_duplicates(docs).collect()] == [text(1, 90) + " b"]
