@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
@@ -17,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from counterweight.llm.batches import TEXT, as_binaries, bounds_of, chunks, expand, raw_bytes, use_small_batches
+from counterweight.llm.merges import SHORT_CHARACTERS, PlainWords
 from counterweight.llm.words import among
 
 # Gives the ids of some texts end to end, and each text's bounds among them.
@@ -26,14 +28,12 @@ ENCODE_BYTES = 3 * 2**20
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # The characters before which a word ends, and a text on which a tokenizer has to show that it agrees.
-_WORD_ENDS = " \n.,;:!?"
-_PROBE = "It's 12, or 3.5: naïve  CAFÉ!\n\nWhy?  Well; I'd say... \n so"
-_MEMO_WORDS = 2**18
+_WORD_ENDS = ' \n.,;:!?"()+-*=#$%&@'
+_PROBE = "It's 12, or 3.5: naïve  CAFÉ!\n\nWhy?  Well; I'd say... \n so (a+1)*2=b-3% &c#4$ x@y"
+# A larger memo saves no time, as it is hashed again with every chunk.
+_MEMO_WORDS = 2**16
 _COLLAPSE_WHITE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _LETTERWISE_NORMALISERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
-# Characters of up to two bytes. Letters among them never combine with one another.
-_SHORT_CHARACTERS = [chr(code) for code in range(0x800)]
-_NOT_PLAIN = "\0"
 
 
 @dataclass(frozen=True)
@@ -70,14 +70,20 @@ class Vocabulary:
         if self.library == "sentencepiece":
             model = SentencePieceProcessor(model_proto=self.content)
             return lambda texts: _end_to_end(map(model.encode, texts.to_pylist()))
-        tokenizer = Tokenizer.from_buffer(self.content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if _encodes_words_alone(tokenizer):
-            return _WordMemo(tokenizer).encode
-        return lambda texts: _end_to_end(
-            tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()
-        )
+        encode, is_by_word = _load_json(self.content)
+        return _WordMemo(encode).encode if is_by_word else encode
+
+
+@lru_cache(maxsize=1)
+def _load_json(content: bytes) -> tuple[Encoder, bool]:
+    """An encoder, and whether it takes single words. It is set up once per worker rather than for every task."""
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    is_by_word = _encodes_words_alone(tokenizer)
+    if is_by_word and (plain := PlainWords.of(tokenizer)):
+        return partial(_encode_words, tokenizer, plain), True
+    return partial(_encode_each, tokenizer), is_by_word
 
 
 def _steps(normaliser: dict | None) -> list[dict]:
@@ -85,8 +91,33 @@ def _steps(normaliser: dict | None) -> list[dict]:
 
 
 def _end_to_end(id_lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    arrays = [np.array(ids, np.uint32) for ids in id_lists]
-    return np.concatenate(arrays), bounds_of(np.array([len(ids) for ids in arrays]))
+    ids, bounds = array("I"), [0]
+    for some in id_lists:
+        ids.extend(some)
+        bounds.append(len(ids))
+    return np.asarray(ids), np.array(bounds)
+
+
+def _pick(ids: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted stretches of ``ids`` end to end, and their new bounds."""
+    lengths = np.diff(bounds).take(wanted)
+    new_bounds = bounds_of(lengths)
+    places = np.repeat(bounds.take(wanted) - new_bounds[:-1], lengths)
+    places += np.arange(len(places))
+    return ids.take(places), new_bounds
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _end_to_end(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+
+def _encode_words(tokenizer: Tokenizer, plain: PlainWords, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The plain words all at once, and the others one by one."""
+    is_plain = plain.among(words)
+    ids, bounds = plain.encode(words.filter(is_plain))
+    other_ids, other_bounds = _encode_each(tokenizer, words.filter(~is_plain))
+    places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+    return _pick(np.concatenate((ids, other_ids)), np.concatenate((bounds, len(ids) + other_bounds[1:])), places)
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
@@ -100,73 +131,33 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     if splitter is None or any(splitter.pre_tokenize_str(f"a{end}b")[0][1] != (0, 1) for end in _WORD_ENDS):
         return False
-    by_word, _ = _WordMemo(tokenizer).encode(pa.array([_PROBE]))
+    by_word, _ = _WordMemo(partial(_encode_each, tokenizer)).encode(pa.array([_PROBE]))
     return by_word.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
-class _Spelling(dict):
-    """What the tokenizer's normaliser and splitter make of each letter in a word, asked once per letter.
-
-    They cost four times as much as the model, and a blank followed by plain letters can do without them.
-    """
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._blank = "".join(self._prepared(" a"))[:-1]
-
-    def of(self, word: str) -> str | None:
-        """The word as the model would get it, or None unless it is plain."""
-        letters = word[1:].translate(self)
-        return self._blank + letters if word[0] == " " and letters and _NOT_PLAIN not in letters else None
-
-    def __missing__(self, code: int) -> str:
-        letter, settings = chr(code), ("{}", "a{}", "{}a", "a{0}{0}a")
-        spelled = "".join(self._prepared(f" {letter}")).removeprefix(self._blank)
-        is_alike = all(self._prepared(" " + s.format(letter)) == [self._blank + s.format(spelled)] for s in settings)
-        self[code] = spelled if letter.isalpha() and code < len(_SHORT_CHARACTERS) and is_alike else _NOT_PLAIN
-        return self[code]
-
-    def _prepared(self, text: str) -> list[str]:
-        if self._tokenizer.normalizer is not None:
-            text = self._tokenizer.normalizer.normalize_str(text)
-        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-
 class _WordMemo:
-    """Has the library encode each distinct word once, and assembles texts from the remembered ids."""
+    """Encodes each distinct word once, and assembles texts from the remembered ids."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer, self._model, self._spelling = tokenizer, tokenizer.model, _Spelling(tokenizer)
-        self._words = pa.array([], pa.binary())
-        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    def __init__(self, encode_words: Encoder) -> None:
+        self._encode_words = encode_words
+        self._words, self._ids, self._bounds = pa.array([], pa.binary()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = raw_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
         entries = self._look_up(as_binaries(data, cuts))
-        lengths = self._lengths[entries]
-        bounds = bounds_of(lengths)
-        places = np.repeat(bounds_of(self._lengths)[entries] - bounds[:-1], lengths)
-        places += np.arange(len(places))
-        return self._ids[places], bounds[np.searchsorted(cuts, text_bounds)]
+        ids, bounds = _pick(self._ids, self._bounds, entries)
+        return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, words: pa.Array) -> np.ndarray:
         """Each word's entry, made now if need be. A full memo keeps its oldest words, which are the common ones."""
-        known, lengths = self._words[:_MEMO_WORDS], self._lengths[:_MEMO_WORDS]
+        known, bounds = self._words[:_MEMO_WORDS], self._bounds[: _MEMO_WORDS + 1]
         coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new_ids, new_lengths = array("I"), array("q")
-        for word in coded.dictionary[len(known) :].cast(pa.string()).to_numpy(zero_copy_only=False):
-            new_ids.extend(ids := self._encode_word(word))
-            new_lengths.append(len(ids))
-        self._words, self._lengths = coded.dictionary, np.concatenate((lengths, new_lengths))
-        self._ids = np.concatenate((self._ids[: lengths.sum()], new_ids))
+        new_ids, new_bounds = self._encode_words(coded.dictionary[len(known) :].cast(pa.string()))
+        self._words, self._ids = coded.dictionary, np.concatenate((self._ids[: bounds[-1]], new_ids))
+        self._bounds = np.concatenate((bounds, bounds[-1] + new_bounds[1:]))
         return coded.indices.to_numpy()[len(known) :]
 
-    def _encode_word(self, word: str) -> list[int]:
-        if spelled := self._spelling.of(word):
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(word, add_special_tokens=False).ids
-
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The ends of texts, the starts of white space, and the places between a letter or digit and punctuation."""
@@ -174,7 +165,7 @@ def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     ends = ends[ends > 1]
     last, lead = data[ends - 1], data[ends - 2].astype(np.uint16)
     code = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, ord(" ")))
-    is_alphanumeric, is_space = (np.array(list(map(test, _SHORT_CHARACTERS))) for test in (str.isalnum, str.isspace))
+    is_alphanumeric, is_space = (np.array(list(map(test, SHORT_CHARACTERS))) for test in (str.isalnum, str.isspace))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[ends[np.where(is_space[data[ends]], ~is_space[code], is_alphanumeric[code])]] = is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -3,16 +3,18 @@
 from collections import Counter
 from dataclasses import replace
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
+from string import punctuation
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from counterweight.llm import tokenizer
+from counterweight.llm.merges import SHORT_CHARACTERS, PlainWords
 from counterweight.llm.token_cache import TokenCache
 from counterweight.llm.tokenizer import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_odd_rows
@@ -49,6 +51,34 @@ def test_ids_equal_the_librarys(name, texts):
     assert id_lists(encoder(name), texts) == list(map(library_encoder(name), texts))
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_plain_words_merge_as_in_the_library(name):
+    library = Tokenizer.from_buffer(Vocabulary.load(name).content)
+    entries = [library.decode([n]).strip().removesuffix("</w>") for n in range(0, library.get_vocab_size(), 7)]
+    stems = [*entries, *map("".join, pairwise(entries)), *(c * n for c in SHORT_CHARACTERS for n in (1, 5)), "ΟΔΟΣ"]
+    plain, words = PlainWords.of(library), pa.array([lead + stem for lead in ("", " ", "\n") for stem in stems])
+    chosen = words.filter(plain.among(words)).to_pylist()
+    assert len(chosen) > len(words) / 2
+    assert id_lists(plain.encode, chosen) == list(map(library_encoder(name), chosen))
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_punctuation_and_very_long_words_change_no_id(name):
+    texts = [*map("".join, product(("a", "é", "7", " ", "'"), punctuation, ("s", "7", " ", "!"))), "ab" * 5000]
+    assert id_lists(encoder(name), texts) == list(map(library_encoder(name), texts))
+
+
+def test_merges_that_ranks_cannot_express_stay_with_the_library():
+    # Made-up merges under which "abc" is a token that its own letters never reach.
+    pairs = [("b", "c"), ("a", "b"), ("ab", "c")]
+    tokens = [*sorted(pre_tokenizers.ByteLevel.alphabet()), *map("".join, pairs)]
+    library = Tokenizer(models.BPE({token: n for n, token in enumerate(tokens)}, pairs))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert PlainWords.of(library) is None
+    encode = Vocabulary("tokenizers", library.to_str().encode()).encoder()
+    assert id_lists(encode, ["abc ab"]) == [library.encode("abc ab").ids]
+
+
 def test_a_full_memo_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizer, "_MEMO_WORDS", 20)
     for seed in range(4):
