@@ -14,6 +14,7 @@ from counterweight.operators.relational import hot_key_join
 from counterweight.operators.scenarios import Scenarios
 from counterweight.operators.tiles import explode_paths
 from counterweight.operators.valuation import Positions, Valuation, Values
+from counterweight.session import run_together
 from counterweight.sources.scratch import stage, stage_measured
 
 TRADE_KEYS = ("counterparty", "trade_id")
@@ -31,27 +32,45 @@ class SingleTrades:
     positions: Positions
 
 
-def netting_benefit(scenarios: Scenarios, netted: DataFrame, singles: SingleTrades) -> DataFrame:
-    """EE per counterparty and step without netting (``gross_ee``) and with it, from the ``netted`` slices."""
-    lives = singles.trades.selectExpr("counterparty", "last_day(maturity) AS last_date", "trade_id")
-    seats = sorted_index(stage(lives), lives.columns, "place").selectExpr(
-        "*", f"place div {_TRADES_PER_BUCKET} AS bucket", f"place % {_TRADES_PER_BUCKET} AS {SLOT}"
-    )
-    buckets = seats.groupBy(*_BUCKET_KEYS).agg(*exprs("max(last_date) AS last_date"))
-    cashflows, forwards = (
-        table.join(seats.select("trade_id", "bucket", SLOT), "trade_id")
-        for table in (singles.positions.cashflows, singles.positions.forwards)
-    )
+@dataclass(frozen=True)
+class TradeBuckets:
+    """Buckets of trades with their ``last_date``, and ``positions`` in which each trade has its own ``SLOT``."""
+
+    buckets: DataFrame
+    positions: Positions
+
+    @classmethod
+    def of(cls, singles: SingleTrades) -> "TradeBuckets":
+        """Seat the trades by counterparty and maturity. This needs no scenarios, so it can run beside them."""
+        lives = singles.trades.selectExpr("counterparty", "last_day(maturity) AS last_date", "trade_id")
+        seats = sorted_index(stage(lives), lives.columns, "place").selectExpr(
+            "*", f"place div {_TRADES_PER_BUCKET} AS bucket", f"place % {_TRADES_PER_BUCKET} AS {SLOT}"
+        )
+        cashflows, forwards = (
+            table.join(seats.select("trade_id", "bucket", SLOT), "trade_id")
+            for table in (singles.positions.cashflows, singles.positions.forwards)
+        )
+        buckets = seats.groupBy(*_BUCKET_KEYS).agg(*exprs("max(last_date) AS last_date"))
+        return cls(buckets, replace(singles.positions, cashflows=cashflows, forwards=forwards))
+
+
+def netting_benefit(scenarios: Scenarios, netted: Positions, singles: TradeBuckets) -> DataFrame:
+    """EE per counterparty and step without netting (``gross_ee``) and with it (``net_ee``)."""
+    step, n_paths = ["counterparty", "step", "grid_date"], scenarios.paths.count
 
     def exposure(values: Values) -> dict[str, np.ndarray]:
         trades = map(values.of_slot, range(_TRADES_PER_BUCKET))
         return {"exposure": sum(np.maximum(trade.npv(), 0).sum(axis=1) for trade in trades)}
 
-    positions = replace(singles.positions, cashflows=cashflows, forwards=forwards)
-    valuation = Valuation.of(_split_scenarios(scenarios, buckets, _BUCKET_KEYS), positions)
-    gross = valuation.by_step(exposure, scalars=["exposure"])
-    step, n_paths = ["counterparty", "step", "grid_date"], scenarios.paths.count
-    net = sliced_profile(netted, ["counterparty"], n_paths).select(*step, "ee")
+    def without_netting() -> DataFrame:
+        valuation = Valuation.of(_split_scenarios(scenarios, singles.buckets, _BUCKET_KEYS), singles.positions)
+        return valuation.by_step(exposure, scalars=["exposure"])
+
+    def with_netting() -> DataFrame:
+        slices = Valuation.of(scenarios, netted).netting_set_npv()
+        return sliced_profile(slices, ["counterparty"], n_paths).select(*step, "ee")
+
+    gross, net = run_together(scenarios.days.sparkSession, without_netting, with_netting)
     return (
         gross.unionByName(net, allowMissingColumns=True)
         .groupBy(*step)

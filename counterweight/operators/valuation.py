@@ -54,8 +54,11 @@ class Values:
     """The values on one tile, as matrices of steps by paths."""
 
     def __init__(self, tile: Tile, model: Model, series: Series) -> None:
-        self.tile, self.market, self._model, self._series = tile, Market(tile, model), model, series
+        self.tile, self.market, self._model = tile, Market(tile, model), model
         self._slot: int | None = None
+        reach = np.take(series.step_reach, tile.steps["step"].astype(int))
+        if any((np.abs(gaps) > 1.001 * reach + 1e-12).any() for gaps in (self.market.usd_gap, self.market.eur_gap)):
+            raise ValueError("A short rate is out of the series' reach, so the grid has steps of more than a week")
 
     def of_slot(self, slot: int) -> "Values":
         """The values of the trades in one ``SLOT`` of every netting set, on the same market."""
@@ -67,9 +70,6 @@ class Values:
         """The claims of one part, in its own currency, from the coefficients of their series."""
         rows, series = self._details("series", part=part)
         gaps = self.market.eur_gap if part == Part.EUROS else self.market.usd_gap
-        reach = np.take(self._series.step_reach, self.tile.steps["step"].astype(int))
-        if (np.abs(gaps) > 1.001 * reach + 1e-12).any():
-            raise ValueError("A short rate is out of the series' reach, so the grid has steps of more than a week")
 
         def sum_series(batch: slice) -> np.ndarray:
             gap = gaps[rows[batch]]
@@ -122,9 +122,9 @@ class Values:
 
     def _details(self, table: str, **wanted: int) -> tuple[np.ndarray, Columns]:
         rows, columns = self.tile.details(table)
-        chosen = np.ones(len(rows), bool)
-        for name, value in (wanted if self._slot is None else {**wanted, SLOT: self._slot}).items():
-            chosen &= columns[name].ravel() == value
+        chosen = np.arange(len(rows)) if self._slot is None else np.flatnonzero(columns[SLOT] == self._slot)
+        for name, value in wanted.items():
+            chosen = chosen[columns[name][chosen, 0] == value]
         return rows[chosen], {name: column[chosen] for name, column in columns.items()}
 
     def _add_up(self, rows: np.ndarray, values_of: Callable[[slice], np.ndarray]) -> np.ndarray:
@@ -132,8 +132,8 @@ class Values:
         total = np.zeros(self.tile.shape)
         for first in range(0, len(rows), _ROWS_AT_ONCE):
             batch = slice(first, first + _ROWS_AT_ONCE)
-            values, (steps, starts) = values_of(batch), np.unique(rows[batch], return_index=True)
-            total[steps] += values if len(steps) == len(values) else np.add.reduceat(values, starts)
+            values, starts = values_of(batch), np.flatnonzero(np.diff(rows[batch], prepend=-1))
+            total[rows[batch][starts]] += values if len(starts) == len(values) else np.add.reduceat(values, starts)
         return total
 
 
