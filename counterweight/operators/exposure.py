@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from counterweight.functions.sql import exprs, literal
+from counterweight.functions.sql import exprs, is_finite, literal
 from counterweight.model import PFE_QUANTILE
 from counterweight.operators import ranking
 from counterweight.operators.draws import PATHS_PER_BLOCK
@@ -24,9 +24,15 @@ CHART_PATHS = 30
 _NORMAL_97_5 = 1.96
 
 
+def floored(value: str, name: str | None = None) -> str:
+    """A value of the column ``name`` as an exposure. One that is missing stops the query: it must not pass for 0."""
+    problem = f"concat('A cube has ', coalesce(string({value}), 'null'), ' as {name or value}')"
+    return f"IF({is_finite(value)}, greatest(0D, {value}), raise_error({problem}))"
+
+
 def positive_exposure(cube: DataFrame) -> DataFrame:
-    """Add ``exposure`` and ``exposure_coll``. The floor comes after netting."""
-    return cube.selectExpr("*", *(f"greatest(0D, npv{end}) AS exposure{end}" for end in _suffixes(cube, "npv")))
+    """Add ``exposure`` and ``exposure_coll``, flooring after netting. Null, NaN and infinite values are refused."""
+    return cube.selectExpr("*", *(f"{floored(f'npv{end}')} AS exposure{end}" for end in _suffixes(cube, "npv")))
 
 
 def expected_exposure(cube: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +76,7 @@ def sliced_profile(slices: DataFrame, keys: Sequence[str], n_paths: int, quantil
     from_top = f"int({n_paths} + 1 - {quantile_rank(quantile, str(n_paths))})"
     reduced = slices.selectExpr(
         *step,
-        *(f"aggregate(npv{end}, 0D, (total, value) -> total + greatest(0D, value)) AS total{end}" for end in ends),
+        *(f"aggregate(npv{end}, 0D, (sum, cell) -> sum + {floored('cell', f'npv{end}')}) total{end}" for end in ends),
         *(f"slice(sort_array(npv{end}, false), 1, {from_top}) AS top{end}" for end in ends),
     )
     if n_paths > PATHS_PER_BLOCK:
@@ -136,7 +142,7 @@ def headline_figures(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
 def path_peak_quantile(cube: DataFrame, keys: Sequence[str], quantile: float = PFE_QUANTILE) -> DataFrame:
     """The quantile of each path's own highest exposure, which is at least the peak of the PFE curve."""
     ends = _suffixes(cube, "npv")
-    peaks = cube.groupBy(*keys, "path_id").agg(*exprs(*(f"greatest(0D, max(npv{end})) AS peak{end}" for end in ends)))
+    peaks = cube.groupBy(*keys, "path_id").agg(*exprs(*(f"max({floored(f'npv{end}')}) AS peak{end}" for end in ends)))
     picks = {f"peak_quantile{end}": (f"peak{end}", quantile_rank(quantile)) for end in ends}
     return order_statistics(stage(peaks), keys, picks).withColumnRenamed("n", "n_paths")
 
