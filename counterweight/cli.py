@@ -19,6 +19,7 @@ from counterweight.sources import text_lines
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
 from counterweight.sources.schemas import SCHEMAS
+from counterweight.sources.versions import ConcurrentWriteError
 
 # Options that jobs take under these parameter names.
 _JOB_OPTIONS = {
@@ -30,6 +31,8 @@ _JOB_OPTIONS = {
     "waves": (int, "groups of counterparties that are completed one after another"),
     "deliveries": (int, "parts in which the log is merged"),
     "mirror": (json.loads, "JSON object with the format and options of a data source to append records to"),
+    "outside": (json.loads, "JSON object with the format, path and options of an outside table of records"),
+    "day": (date.fromisoformat, "day on which the wanted cells were written"),
     "scenario_table": (str, "Parquet table of short rates and spot per counterparty, path and step"),
     "tolerance": (float, "allowed error per unit of gross notional"),
 }
@@ -90,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         run(spark, options).show(options.show, truncate=60)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, ConcurrentWriteError) as problem:
         parser.exit(2, f"{options.job}: {problem}\n")
     except AnalysisException as problem:
         if problem.getCondition() != "PATH_NOT_FOUND":

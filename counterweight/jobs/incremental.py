@@ -54,7 +54,7 @@ class RevaluedBook:
 
     def read(self, table: str) -> DataFrame:
         """The current ``cube`` (in slices), ``grid`` or ``peaks`` of all counterparties."""
-        return self._results.read(lambda folder: self._spark.read.parquet(f"{folder}/{table}"))
+        return self._results.read(lambda folders: self._spark.read.parquet(*(f"{path}/{table}" for path in folders)))
 
 
 def incremental_revaluation(

@@ -3,6 +3,12 @@
 from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
+from counterweight.operators.exposure import first_at_peak, pfe_profile
+from counterweight.operators.records import CUBE_KEYS, STEP_KEYS, as_cube
+from counterweight.operators.relational import hot_key_join
+from counterweight.sources.scratch import lookup_table, stage
+
+_BREACH_KEYS = (*CUBE_KEYS, "first_step")
 
 
 def top_counterparties(peaks: DataFrame, count: int = 20) -> DataFrame:
@@ -53,3 +59,26 @@ def limit_breaches(profile: DataFrame, limits: DataFrame) -> DataFrame:
         )
         .drop("episode")
     )
+
+
+def breach_paths(breaches: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each of some ``limit_breaches``, all cells of the path that sets its PFE at its ``worst_step``.
+
+    Of equally bad steps the first counts, and of paths with that very value the one with the smallest id. A breach
+    whose cube isn't among the saved ``cells`` gives no rows.
+    """
+    by_step = list(STEP_KEYS)
+    steps = breaches.selectExpr(*_BREACH_KEYS, "credit_limit", "explode(sequence(first_step, last_step)) AS step")
+    in_breach = hot_key_join(cells, stage(steps.select(*by_step).distinct()), by_step, "path_id", "left_semi")
+    profile = pfe_profile(as_cube(in_breach).drop("npv"), CUBE_KEYS).join(steps, by_step)
+    worst = profile.groupBy(*_BREACH_KEYS, "credit_limit").agg(
+        *exprs(f"{first_at_peak('step', 'pfe_coll')} AS step", "max(pfe_coll) AS coll_exp")
+    )
+    behind = (
+        hot_key_join(cells, stage(worst), [*by_step, "coll_exp"], "path_id")
+        .groupBy(*_BREACH_KEYS, "credit_limit", *exprs("step AS worst_step"))
+        .agg(*exprs("min(path_id) AS path_id"))
+    )
+    values = ("time_grid", "non_coll_exp", "coll_exp", "coll_exp > credit_limit AS over_limit")
+    paths = cells.join(lookup_table(behind), [*CUBE_KEYS, "path_id"])
+    return paths.selectExpr(*_BREACH_KEYS, "step", "worst_step", "path_id", *values)

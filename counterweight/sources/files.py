@@ -1,6 +1,8 @@
 """The few file-system calls that DataFrames don't offer, on any storage that Spark can reach."""
 
 import re
+from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +15,36 @@ class Folder:
         self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._as_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, which means the same in every process."""
+        return self._system.makeQualified(self._as_path(f"{self.path}/")).toString()
+
+    def child(self, name: str) -> "Folder":
+        """A subfolder, whether or not it exists."""
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a relative glob pattern."""
         depth = pattern.count("/") + 1
         matches = self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def create_marker(self, name: str) -> None:
-        """Create an empty file, failing if it is already there."""
-        self._system.create(self._as_path(f"{self.path}/{name}"), False).close()
+    def exists(self, name: str = ".") -> bool:
+        """Whether there is such a child, or by default the folder itself."""
+        return self._system.exists(self._as_path(f"{self.path}/{name}"))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._as_path(f"{self.path}/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a small file."""
+        with closing(self._system.create(self._as_path(f"{self.path}/{name}"))) as stream:
+            stream.write(text.encode())
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a child, failing if the new name is taken."""

@@ -1,215 +1,85 @@
-"""Output tables that readers never see half written.
+"""The outputs of a job: whole tables, keyed tables and grouped files. Readers never see any of them half written."""
 
-Every write goes to a new ``version=N`` folder, which counts once a marker file is in it. Nothing is
-overwritten or deleted, so a job can fail or be repeated at any point. Each table has one writer at
-a time; superseded versions are left to the storage's own retention rules.
-"""
-
-import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from counterweight.functions.sql import folder_label
-from counterweight.operators.relational import latest_per_key
+from counterweight.functions.sql import array_of, literal
 from counterweight.session import run_together
-from counterweight.sources.files import Folder, escape_glob
-from counterweight.sources.scratch import scratch_folder
-
-# A snapshot stands for the whole table; an increment adds to the versions before it.
-_SNAPSHOT, _INCREMENT = "_SNAPSHOT", "_INCREMENT"
-# In the folder of one partition: it stands for that whole partition.
-_WHOLE = "_WHOLE"
-_MOST_INCREMENTS = 16
-_BUCKETS = 16
-
-
-class Versions:
-    """The numbered folders of one table."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._root = spark, Folder(spark, path)
-
-    def current(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
-        folders: list[str] = []
-        for marker in self._root.glob(f"version=*/{{{_SNAPSHOT},{_INCREMENT}}}"):
-            name, kind = marker.split("/")
-            folders = [*([] if kind == _SNAPSHOT else folders), f"{self._root.path}/{name}"]
-        return folders
-
-    @contextmanager
-    def new(self, snapshot: bool = False, hidden: bool = False) -> Iterator[str]:
-        """Yield a fresh folder, and make it count if the block ends without an error.
-
-        A ``hidden`` one gets its name only then, for files that other programs may pick up by a pattern.
-        """
-        taken = [int(name.split("=")[1]) for name in self._root.glob("version=*")]
-        name = f"version={max(taken, default=0) + 1:09d}"
-        draft = f".unfinished-{uuid.uuid4().hex}" if hidden else name
-        yield f"{self._root.path}/{draft}"
-        self._root.create_marker(f"{draft}/{_SNAPSHOT if snapshot else _INCREMENT}")
-        if hidden:
-            self._root.rename(draft, name)
-
-
-class KeyedTable:
-    """A Parquet table with one row per key. An upsert writes only its own rows; reading merges them.
-
-    Args:
-        order: Columns whose greatest value wins among rows of one key. Ties go to the later upsert.
-        partition_by: A text column of the key that gets a folder per value. Each is read and compacted on its own.
-        bucket_by: Another column of the key, whose hash divides a partition's files.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        partition_by: str | None = None,
-        bucket_by: str | None = None,
-    ) -> None:
-        self._spark, self._root, self._versions = spark, Folder(spark, path), Versions(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys, self._order, self._partition_by, self._bucket_by = keys, order, partition_by, bucket_by
-
-    def upsert(self, rows: DataFrame, keys_are_unique: bool = False) -> None:
-        """Merge rows in. Saying that their keys are unique saves a shuffle."""
-        rows = rows.select(*self._schema.names)
-        written = self._write(rows if keys_are_unique else latest_per_key(rows, self.keys, self._order))
-        self._compact(self._holders(written), _MOST_INCREMENTS)
-
-    def compact(self) -> int:
-        """Rewrite the partitions that several versions hold, so that they need no merging. Returns their number."""
-        return self._compact(self._holders(), 1)
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match a row of key columns, from only the files that can hold them."""
-        parts, buckets = self._places(matching)
-        holders = self._holders(parts)
-        single = self._scan([names[0] for names in holders if len(names) == 1], buckets, matching)
-        several = self._scan([name for names in holders if len(names) > 1 for name in names], buckets, matching)
-        return single.drop("version").union(self._merged(several))
-
-    def read_key(self, literals: Mapping[str, str]) -> DataFrame:
-        """The current rows in which some key columns have given values. The filter also skips row groups."""
-        key = self._spark.sql(f"SELECT {', '.join(f'{value} AS {name}' for name, value in literals.items())}")
-        return self.read(key).where(" AND ".join(f"{name} = {value}" for name, value in literals.items()))
-
-    def stored_rows(self) -> DataFrame:
-        """All rows of the current files, replaced ones included."""
-        return self._scan([name for names in self._holders() for name in names]).drop("version")
-
-    @property
-    def _bucket(self) -> str:
-        return f"int(pmod(xxhash64({self._bucket_by}), {_BUCKETS}))" if self._bucket_by else "0"
-
-    def _places(self, matching: DataFrame | None) -> tuple[list[str] | None, list[int] | None]:
-        """The hashes that end the wanted partitions' names, and the wanted buckets. None stands for all."""
-        given = () if matching is None else matching.columns
-        places = ((self._partition_by, f"hex(xxhash64({self._partition_by}))"), (self._bucket_by, self._bucket))
-        if not any(column in given for column, _ in places):
-            return None, None
-        wanted = (f"collect_set({place})" if column in given else "NULL" for column, place in places)
-        return matching.selectExpr(*wanted).first()
-
-    def _holders(self, parts: Sequence[str] | None = None) -> list[list[str]]:
-        """For each of some partitions, the relative folders that make it up now."""
-        versions = [folder.rpartition("/")[2] for folder in self._versions.current()]
-        if self._partition_by is None:
-            return [versions]
-        pattern = "version=*/part=*" + ("" if parts is None else f"-{{{','.join(parts)}}}")
-        current, wholes, holders = set(versions), set(self._root.glob(f"{pattern}/{_WHOLE}")), {}
-        for name in self._root.glob(pattern):
-            version, part = name.split("/")
-            if version in current:
-                holders[part] = [*([] if f"{name}/{_WHOLE}" in wholes else holders.get(part, [])), name]
-        return list(holders.values())
-
-    def _scan(self, names: list[str], buckets: list[int] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        folders = [f"{self._root.path}/{name}" for name in names]
-        if buckets is not None and len(buckets) < _BUCKETS:
-            pattern = f"bucket={{{','.join(map(str, buckets))}}}"
-            folders = [f"{folder}/{name}" for folder in folders for name in Folder(self._spark, folder).glob(pattern)]
-        stored = StructType(list(self._schema)).add("version", "integer")
-        if not folders:
-            return self._spark.createDataFrame([], stored).limit(0)
-        reader = self._spark.read.schema(stored).option("basePath", self._root.path)
-        rows = reader.parquet(*map(escape_glob, folders))
-        return (rows if matching is None else rows.join(matching, matching.columns, "left_semi")).select(*stored.names)
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, (*self._order, "version")).drop("version")
-
-    def _compact(self, holders: list[list[str]], most: int) -> int:
-        crowded = [names for names in holders if len(names) > most]
-        if crowded:
-            self._write(self._merged(self._scan([name for names in crowded for name in names])), is_whole=True)
-        return len(crowded)
-
-    def _write(self, rows: DataFrame, is_whole: bool = False) -> list[str]:
-        """Write a new version, and return the hashes of the partitions in it."""
-        with self._versions.new(snapshot=is_whole and self._partition_by is None) as folder:
-            if self._partition_by is None:
-                rows.write.parquet(folder)
-                return []
-            placed = rows.selectExpr("*", f"{folder_label(self._partition_by)} AS part", f"{self._bucket} AS bucket")
-            clustered = placed.hint("rebalance", "part", "bucket").sortWithinPartitions("part", "bucket", *self.keys)
-            clustered.write.parquet(folder, partitionBy=["part", "bucket"])
-            version = Folder(self._spark, folder)
-            parts = version.glob("part=*")
-            for part in parts if is_whole else ():
-                version.create_marker(f"{part}/{_WHOLE}")
-            return [part.rpartition("-")[2] for part in parts]
+from counterweight.sources.keyed_table import KeyedTable
+from counterweight.sources.scratch import lookup_table, scratch_folder
+from counterweight.sources.versions import Version, Versions
 
 
 class GroupedOutput:
     """Files in any format that are written, and replaced, one whole group at a time.
 
-    Each version lists the groups that it covers. A group's latest version is the one that counts.
+    The latest version has an index from every group to the version that holds it now. Its commit names the versions
+    that still hold any, each with the number of groups that were ``written`` to it and that are ``live``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
         self._spark, self._versions, self.keys = spark, Versions(spark, path), list(keys)
+        self._root = self._versions.root
 
     @contextmanager
     def replace(self, groups: DataFrame) -> Iterator[str]:
-        """Yield a folder for the files of ``groups``, which has a row for each and may have more columns."""
-        with self._versions.new(hidden=True) as folder:
-            yield folder
-            groups.write.parquet(f"{folder}/groups")
+        """Yield a folder for the files of ``groups``, which has one row for each and may have more columns.
+
+        The folder gets its name only when the block ends, as other programs may pick files up by a pattern.
+        """
+        base = self._versions.latest()
+        name = base.next_folder()
+        draft = f"{self._root.path}/.{name}"
+        yield draft
+        index = groups.selectExpr("*", f"{literal(name)} AS version")
+        if base.content:
+            index = index.unionByName(self._index(base).join(groups, self.keys, "left_anti"))
+        index.write.parquet(f"{draft}/groups")
+        live = dict(self._spark.read.schema(index.schema).parquet(f"{draft}/groups").groupBy("version").count().collect())
+        held = {old: sizes | {"live": live[old]} for old, sizes in (base.content or {}).items() if old in live}
+        self._root.rename(f".{name}", name)
+        self._versions.commit(base, held | {name: dict.fromkeys(("written", "live"), live.get(name, 0))})
 
     def groups(self) -> DataFrame | None:
-        """The latest listing of every complete group, or None before the first."""
-        listings = [
-            self._spark.read.parquet(f"{folder}/groups").selectExpr("*", f"{number} AS version")
-            for number, folder in enumerate(self._versions.current())
-        ]
-        if not listings:
-            return None
-        return latest_per_key(reduce(DataFrame.unionByName, listings), self.keys, ["version"]).drop("version")
+        """The latest row of every complete group, or None before the first write."""
+        latest = self._versions.latest()
+        return self._index(latest).drop("version") if latest.content else None
 
     def folders(self) -> list[str]:
-        """The complete versions, oldest first."""
-        folders = self._versions.current()
-        if not folders:
-            raise FileNotFoundError("Nothing has been written here yet")
-        return folders
+        """The versions that still hold a group, and the latest one, oldest first."""
+        return self._paths(self._written().content)
 
-    def read(self, read_folder: Callable[[str], DataFrame]) -> DataFrame:
-        """Read each version with ``read_folder``, leaving out the groups that a later one replaced."""
-        folders = self.folders()
-        parts = [read_folder(folders[-1])]
-        for number, folder in enumerate(folders[:-1], start=1):
-            replaced = self._spark.read.parquet(*(f"{later}/groups" for later in folders[number:]))
-            parts.append(read_folder(folder).join(replaced, self.keys, "left_anti"))
-        return reduce(DataFrame.unionByName, parts)
+    def read(self, read_folders: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """The current rows. ``read_folders`` must give a plain scan of the files of some versions.
+
+        Wholly replaced versions aren't opened, and all partly replaced ones together take one join with the index.
+        """
+        latest = self._written()
+        thinned = [name for name, sizes in latest.content.items() if sizes["live"] < sizes["written"]]
+        rows = read_folders(self._paths([name for name in latest.content if name not in thinned]))
+        if not thinned:
+            return rows
+        on = [*self.keys, "version"]
+        live = lookup_table(self._index(latest).where(f"array_contains({array_of(thinned)}, version)").select(*on))
+        version = "concat('version=', substring_index(substring_index(_metadata.file_path, '/version=', -1), '/', 1))"
+        older = read_folders(self._paths(thinned)).selectExpr("*", f"{version} AS version")
+        return rows.unionByName(older.join(live, on, "left_semi").drop("version"))
+
+    def _written(self) -> Version:
+        latest = self._versions.latest()
+        if not latest.content:
+            raise FileNotFoundError(f"Nothing has been written to {self._root.path} yet")
+        return latest
+
+    def _paths(self, names: Sequence[str]) -> list[str]:
+        return [f"{self._root.path}/{name}" for name in sorted(names)]
+
+    def _index(self, version: Version) -> DataFrame:
+        return self._spark.read.parquet(f"{self._paths(version.content)[-1]}/groups")
 
 
 class Outputs:
@@ -221,11 +91,23 @@ class Outputs:
         self.spark, self.path = spark, scratch_folder(spark, "output") if path is None else str(path)
 
     def __contains__(self, name: str) -> bool:
-        return bool(Versions(self.spark, f"{self.path}/{name}").current())
+        return self._versions(name).latest().number > 0
 
-    def new_snapshot(self, name: str) -> AbstractContextManager[str]:
+    @contextmanager
+    def new_snapshot(self, name: str) -> Iterator[str]:
         """A folder for files that replace the named output once the block ends without an error."""
-        return Versions(self.spark, f"{self.path}/{name}").new(snapshot=True)
+        versions = self._versions(name)
+        base = versions.latest()
+        folder = base.next_folder()
+        yield f"{versions.root.path}/{folder}"
+        versions.commit(base, folder)
+
+    def snapshot(self, name: str) -> str:
+        """The folder with the latest content of a published table, or of files from ``new_snapshot``."""
+        folder = self._versions(name).latest().content
+        if not isinstance(folder, str):
+            raise FileNotFoundError(f"No table {name} has been published under {self.path}")
+        return f"{self.path}/{name}/{folder}"
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the new content of a table, and return them as read back."""
@@ -240,10 +122,7 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The latest content of a published table."""
-        folders = Versions(self.spark, f"{self.path}/{name}").current()
-        if not folders:
-            raise FileNotFoundError(f"No table {name} under {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(self.snapshot(name))
 
     def keyed(
         self,
@@ -252,10 +131,10 @@ class Outputs:
         keys: Sequence[str],
         order: Sequence[str] = (),
         partition_by: str | None = None,
-        bucket_by: str | None = None,
+        cluster_by: str | None = None,
     ) -> KeyedTable:
         """A ``KeyedTable`` in this folder."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", schema, keys, order, partition_by, bucket_by)
+        return KeyedTable(self.spark, f"{self.path}/{name}", schema, keys, order, partition_by, cluster_by)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Upsert ``rows`` into a keyed table of their schema, and return all that it holds afterwards."""
@@ -266,3 +145,6 @@ class Outputs:
     def grouped(self, name: str, keys: Sequence[str]) -> GroupedOutput:
         """A ``GroupedOutput`` in this folder."""
         return GroupedOutput(self.spark, f"{self.path}/{name}", keys)
+
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.path}/{name}")

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import exprs, literal
-from counterweight.operators.ranking import ROW_BITS
-from counterweight.sources.scratch import lookup_table, stage
+from counterweight.session import run_together
+from counterweight.sources.scratch import stage
+from counterweight.sources.task_files import discover_files, read_lines
 
 # A cube's counterparty is in a folder of its path, either as ``counterparty=111`` or as plain ``111``.
 _COUNTERPARTY_FOLDER = r".*/(?:counterparty=)?(-?[0-9]+)/"
@@ -76,36 +77,27 @@ def cube_lines(spark: SparkSession, cube_path: str, grid_path: str, run_name: st
     folder must be another run's: their lines are made unreadable, so that the cube is set aside as damaged.
     """
     texts = {"cube": "line_text", "grid": "IF(is_first_folder, line_text, 'second grid') AS line_text"}
+    found = run_together(spark, *(partial(discover_files, spark, path) for path in (cube_path, grid_path)))
     cubes, grids = (
-        _lines_by_counterparty(spark, path).selectExpr(
+        _lines_by_counterparty(files).selectExpr(
             "counterparty", f"{literal(run_name)} AS run_name", f"'{kind}' AS file_kind", "line_no", texts[kind]
         )
-        for kind, path in (("cube", cube_path), ("grid", grid_path))
+        for kind, files in zip(texts, found)
     )
     return cubes.unionByName(grids)
 
 
-def _lines_by_counterparty(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with a ``line_no`` that rises through each counterparty's files. Allowing gaps saves a sort.
-
-    A task reads either one full split or the last splits of files, so it has fewer lines than there
-    are bytes up to a file's next split.
-    """
-    counterparty = f"try_cast(regexp_extract(file_name, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT)"
-    by_name = "PARTITION BY counterparty ORDER BY file_name"
-    files = (
-        spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-        .selectExpr("_metadata.file_path AS file_name")
-        .selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty", "regexp_extract(file_name, '(.*)/') AS folder")
-        .selectExpr(
-            "* EXCEPT (folder)",
-            f"row_number() OVER ({by_name}) AS file_no",
-            f"folder = first(folder) OVER ({by_name}) AS is_first_folder",
-        )
+def _lines_by_counterparty(files: DataFrame) -> DataFrame:
+    """Lines with a ``line_no`` that rises through each counterparty's files. Allowing gaps saves a sort."""
+    counterparty = f"try_cast(regexp_extract(file, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT)"
+    by_name = "PARTITION BY counterparty ORDER BY file"
+    owned = files.selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty", "regexp_extract(file, '(.*)/') folder")
+    numbered = owned.selectExpr(
+        "* EXCEPT (folder)",
+        f"row_number() OVER ({by_name}) AS file_no",
+        f"folder = first(folder) OVER ({by_name}) AS is_first_folder",
     )
-    line_no = f"shiftleft(bigint(file_no), {_FILE_BITS}) + 2 * split + (position & {2**ROW_BITS - 1})"
-    lines = _positioned_lines(spark, path).join(lookup_table(files), "file_name")
-    return lines.selectExpr("*", f"{line_no} AS line_no")
+    return read_lines(numbered).selectExpr("*", f"shiftleft(bigint(file_no), {_FILE_BITS}) + place AS line_no")
 
 
 def _positioned_lines(spark: SparkSession, path: str) -> DataFrame:

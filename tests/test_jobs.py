@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql.functions import lit
 
 from counterweight import Model
 from counterweight.jobs.cube import CubeJob, exposure_cube_job
@@ -112,6 +113,16 @@ def test_cube_job_quarantines_rejected_trades(spark, result, output_root):
     assert reasons["IRS,7,2020-01-02,1Y,1,0.01,payer"] == "invalid side"
 
 
+def test_a_new_bad_line_is_quarantined_on_a_used_folder_without_revaluing(spark, small_book, tmp_path):
+    inputs, outputs = Inputs(spark, small_book), Outputs(spark, str(tmp_path))
+    lines, mistyped = inputs["instrument_lines"], "IRS,7,2020-01-02,1Y,1O00,0.01,Payer"
+    extra = lines.limit(1).withColumns({"line_id": lit(10**6), "line_text": lit(mistyped)})
+    spoiled = inputs.with_tables(instrument_lines=lines.union(extra))
+    for data, n_waves, quarantined in ((inputs, 1, []), (spoiled, 0, [mistyped]), (inputs, 0, [])):
+        assert CubeJob(ValuationRun(spark, data), outputs).start() == n_waves
+        assert [row.line_text for row in outputs.read("rejected_lines").collect()] == quarantined
+
+
 def test_store_job_can_run_twice_and_mirror_its_records(spark, data_dir, result, output_root, tmp_path):
     first, mirror = result("exposure_store_job"), {"format": "orc", "path": str(tmp_path)}
     assert_same_rows(exposure_store_job(spark, data_dir, f"{output_root}/exposure_store_job", mirror=mirror), first)

@@ -5,13 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from counterweight.operators.records import CELL_KEYS, CUBE_KEYS, drop_blank_rows, latest_cells
+from counterweight.operators.records import CUBE_KEYS, latest_cells
 from counterweight.plans.store import merge_log, stored_records
 from counterweight.sources import cube_files, scratch
-from counterweight.sources import outputs as outputs_module
 from counterweight.sources.inputs import read_table
-from counterweight.sources.outputs import Outputs, Versions
-from counterweight.sources.record_store import CSV_SCHEMA, CsvExport, append_keyed_store
+from counterweight.sources.outputs import Outputs
+from counterweight.sources.record_store import CSV_SCHEMA, CsvExport
 from tests.awkward_rows import ODD_BATCH
 from tests.expected import assert_same_rows
 
@@ -38,17 +37,6 @@ def test_a_failed_write_stays_invisible(spark, outputs):
     assert outputs.read("numbers").count() == 5
 
 
-def test_keyed_table_compacts_itself_without_changing(spark, outputs, monkeypatch):
-    monkeypatch.setattr(outputs_module, "_MOST_INCREMENTS", 2)
-    schema = "key INT, rank INT, value STRING"
-    table = outputs.keyed("table", schema, ["key"], ["rank"])
-    assert table.read().isEmpty()
-    for rows in ([(1, 5, "a"), (2, 1, "b"), (2, 2, "c")], [(1, 4, "stale")], [(2, 2, "tie")], [(3, 0, None)]):
-        table.upsert(spark.createDataFrame(rows, schema))
-    assert sorted(table.read().collect()) == [(1, 5, "a"), (2, 2, "tie"), (3, 0, None)]
-    assert len(Versions(spark, f"{outputs.path}/table").current()) == 2
-
-
 def test_store_ignores_the_order_and_repetition_of_deliveries(spark, outputs, log, restated):
     for part in (2, 0, 1, 2):
         store = merge_log(log.where(f"pmod(hash(record_id), 3) = {part}"), outputs)
@@ -59,23 +47,6 @@ def test_store_ignores_the_order_and_repetition_of_deliveries(spark, outputs, lo
     assert stored_records(spark, outputs.path, "no such batch", 7).isEmpty()
 
 
-def test_reads_and_compaction_touch_only_their_own_files(spark, outputs):
-    table = outputs.keyed("table", "batch STRING, party BIGINT, value INT", ["batch", "party"], (), "batch", "party")
-    rows = spark.range(300).selectExpr("concat('day*', id % 3) AS batch", "id div 3 AS party", "1 AS value")
-    table.upsert(rows)
-    before = set(table.read().inputFiles())
-    lookup = table.read_key({"batch": "'day*1'", "party": "7L"})
-    assert len(before) == 48 and len(lookup.inputFiles()) == 1 and lookup.collect() == [("day*1", 7, 1)]
-
-    delivery = rows.where("batch = 'day*2' AND party < 2").selectExpr("batch", "party", "2 AS value")
-    table.upsert(delivery)
-    assert len(table.read(delivery.drop("value")).inputFiles()) <= 4
-    assert table.stored_rows().count() == 302
-    assert (table.compact(), table.compact()) == (1, 0)
-    assert len(before & set(table.read().inputFiles())) == 32
-    assert table.stored_rows().selectExpr("count(*)", "sum(value)").first() == (300, 302)
-
-
 def test_cube_files_follow_bytes_not_paths(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cube_files, "FILE_BYTES", 2**20)
     paths = spark.range(2000).selectExpr("id % 2 AS counterparty", "id div 2 AS path_no", "string(id) AS matrix_text")
@@ -93,23 +64,30 @@ def test_csv_export_loses_nothing_and_replaces_only_its_own_groups(outputs, log)
     assert_same_rows(export.read(), remaining.select(export.read().columns), absolute=0, relative=0)
 
 
-def test_append_to_another_data_source(spark, log, restated, tmp_path):
-    append_keyed_store(drop_blank_rows(log), CELL_KEYS, {"format": "orc", "path": str(tmp_path)})
-    expected = restated["record_store_upsert"]
-    assert_same_rows(spark.read.orc(str(tmp_path)).select(expected.column_names), expected)
+def test_many_exports_are_read_with_one_join_and_without_dead_versions(spark, outputs, capsys):
+    export = CsvExport(outputs, "party BIGINT, value INT", ["party"])
+    for number in range(8):
+        export.write(spark.range(number, number + 2).selectExpr("id AS party", f"{number} AS value"))
+    export.write(spark.range(3).selectExpr("id AS party", "-1 AS value"))
+    rows = export.read()
+    rows.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Join"), plan.count("FileScan csv")) == (1, 2)
+    assert len({name.split("/records/")[0] for name in rows.inputFiles()}) == 6
+    assert sorted(rows.collect()) == list(enumerate([-1, -1, -1, 3, 4, 5, 6, 7, 7]))
 
 
 def test_exported_text_files_hold_the_matrices_in_path_order(result, restated, output_root):
     matrices = result("text_cube_export").to_pandas().sort_values("path_id")
-    root = next(Path(output_root, "text_cube_export", "text_cubes").iterdir())
-    cubes = ("".join(file.read_text() for file in sorted(cube.rglob("part-*"))) for cube in root.glob("cube/*/*"))
+    root = next(Path(output_root, "text_cube_export", "text_cubes").glob("version=*"))
+    cubes = ("".join(file.read_text() for file in sorted(cube.rglob("part-*"))) for cube in root.glob("cube/*=*/*"))
     assert sorted(cubes) == sorted("\n".join(cube.matrix_text) + "\n" for _, cube in matrices.groupby(list(CUBE_KEYS)))
     grids = restated.rows(
         """SELECT list(t ORDER BY step) AS times
         FROM expected_exposure JOIN cube_completeness USING (batch_key, counterparty)
         WHERE is_complete GROUP BY batch_key, counterparty"""
     )
-    written = ([float(line) for line in file.read_text().split()] for file in root.glob("grid/*/*/part-*"))
+    written = ([float(line) for line in file.read_text().split()] for file in root.glob("grid/*=*/*/part-*"))
     assert sorted(written) == sorted(grid["times"] for grid in grids)
 
 

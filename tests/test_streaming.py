@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from counterweight.sources.outputs import KeyedTable, Outputs
+from counterweight.sources.keyed_table import KeyedTable
+from counterweight.sources.outputs import Outputs
 from counterweight.streaming.fixings import stream_latest_fixings
 from counterweight.streaming.records import stream_batch_progress, stream_exposure_profile, stream_limit_alerts
 from counterweight.streaming.trades import stream_trade_intake
