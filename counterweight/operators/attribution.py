@@ -21,7 +21,7 @@ TRADE_KEYS = ("counterparty", "trade_id")
 
 # Trades of one counterparty and like maturity are valued this many at a time, on one copy of its market.
 _TRADES_PER_BUCKET = 16
-_BUCKET_KEYS = ("counterparty", "bucket")
+BUCKET_KEYS = ("counterparty", "bucket")
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,10 @@ class SingleTrades:
 
 @dataclass(frozen=True)
 class TradeBuckets:
-    """Buckets of trades with their ``last_date``, and ``positions`` in which each trade has its own ``SLOT``."""
+    """Buckets of trades with their ``last_date``, the ``SLOT`` that each trade has in one, and positions by slot."""
 
     buckets: DataFrame
+    seats: DataFrame
     positions: Positions
 
     @classmethod
@@ -50,8 +51,8 @@ class TradeBuckets:
             table.join(seats.select("trade_id", "bucket", SLOT), "trade_id")
             for table in (singles.positions.cashflows, singles.positions.forwards)
         )
-        buckets = seats.groupBy(*_BUCKET_KEYS).agg(*exprs("max(last_date) AS last_date"))
-        return cls(buckets, replace(singles.positions, cashflows=cashflows, forwards=forwards))
+        buckets = seats.groupBy(*BUCKET_KEYS).agg(*exprs("max(last_date) AS last_date"))
+        return cls(buckets, seats, replace(singles.positions, cashflows=cashflows, forwards=forwards))
 
 
 def netting_benefit(scenarios: Scenarios, netted: Positions, singles: TradeBuckets) -> DataFrame:
@@ -63,7 +64,7 @@ def netting_benefit(scenarios: Scenarios, netted: Positions, singles: TradeBucke
         return {"exposure": sum(np.maximum(trade.npv(), 0).sum(axis=1) for trade in trades)}
 
     def without_netting() -> DataFrame:
-        valuation = Valuation.of(_split_scenarios(scenarios, singles.buckets, _BUCKET_KEYS), singles.positions)
+        valuation = Valuation.of(split_scenarios(scenarios, singles.buckets, BUCKET_KEYS), singles.positions)
         return valuation.by_step(exposure, scalars=["exposure"])
 
     def with_netting() -> DataFrame:
@@ -88,7 +89,7 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
     live = hot_key_join(live, peaks, ["counterparty"], "trade_id")
 
     running = live.where("grid_date <= last_day(maturity)").selectExpr(*TRADE_KEYS, "grid_date AS last_date")
-    own = Valuation.of(_split_scenarios(scenarios, running, TRADE_KEYS).at("grid_date = last_date"), singles.positions)
+    own = Valuation.of(split_scenarios(scenarios, running, TRADE_KEYS).at("grid_date = last_date"), singles.positions)
     totals = netted.join(peaks, ["counterparty", "step"], "left_semi").selectExpr(
         "counterparty", "path_id[0] AS block", "npv AS netted"
     )
@@ -130,7 +131,7 @@ def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
     return firm.select("step", "grid_date", "t", "n_counterparties", "ee", "pfe", "sum_of_pfe")
 
 
-def _split_scenarios(scenarios: Scenarios, parts: DataFrame, keys: tuple[str, str]) -> Scenarios:
+def split_scenarios(scenarios: Scenarios, parts: DataFrame, keys: tuple[str, str]) -> Scenarios:
     """Make each part of a book a netting set of its own, on its counterparty's grid up to its ``last_date``."""
     dated = scenarios.grid.days_of_trades(parts, scenarios.model.as_of, salt_by=keys[1])
     saved, sizes = stage_measured(dated, n_rows="sum(size(days))")

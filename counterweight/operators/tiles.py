@@ -1,16 +1,18 @@
 """Spread the product of grid steps and paths over the cluster, in tiles of bounded size.
 
-Netting sets are hashed into lanes and paths are cut into blocks; a tile is one lane on one block.
-Spark brings a tile's step rows and draws together, and a function of a few array operations turns
-them into matrices of steps by paths. The cells themselves are never shuffled.
+Netting sets are hashed into lanes and paths are cut into blocks; a tile is one lane on one block. A task
+receives the draws of a run of blocks once, and then its lanes' step rows once, one lane after another. It
+streams the blocks past each lane, and a function of a few array operations turns every tile into matrices of
+steps by paths. The cells themselves are never shuffled.
 
 Results come back as *slices*: one row per netting set, step and block, with an array over the
 block's paths for each measure.
 """
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,14 @@ from counterweight.session import parallelism
 
 # Small enough for a tile's matrices to stay near the processor, large enough to hide the cost of a call.
 CELLS_PER_TILE = 250_000
+# The most draws that a task keeps for its lanes. Beyond that, several tasks share the paths and each gets the lane.
+DRAWS_PER_TASK = 2**24
 
 # A step row takes about as much memory as this many cells, which matters when paths are few.
 _CELLS_PER_STEP_ROW = 32
 _TASKS_PER_CORE = 4
+# As the lane of draws, or the block of step rows: they go with all of the task's.
+_ALL = -1
 
 
 class Sequences:
@@ -72,12 +78,10 @@ def unpack_numbers(packed: pa.ListArray, names: Sequence[str]) -> Columns:
     return dict(zip(names, np.split(matrix, range(1, len(names)), axis=1)))
 
 
-class Tile:
-    """One lane of netting sets on one block of paths. Matrix rows are steps, by set and then date."""
+class Lane:
+    """The step and detail rows of some netting sets, unpacked once for all paths. Steps are by set and then date."""
 
-    def __init__(
-        self, rows: pa.Table, paths: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]], seed: int | None
-    ) -> None:
+    def __init__(self, rows: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]]) -> None:
         order = pc.sort_indices(rows, [(name, "ascending") for name in (*keys, "day", "source")])
         place = rows.select([*keys, "day", "source"]).take(order)
         self._numbers, self._order = rows["numbers"].combine_chunks(), order.to_numpy()
@@ -88,14 +92,9 @@ class Tile:
         self._on_grid = self._step_row >= 0
         for name in (*keys, "day"):
             self._on_grid &= pc.equal(place[name], place[name].take(latest_step)).to_numpy()
-        self.is_supplied, self._seed = keys[0] in paths.column_names, seed
-        path_keys = [*keys, "path_no"] if self.is_supplied else ["path_no"]
-        self._paths = paths.sort_by([(name, "ascending") for name in path_keys])
-        self.paths = self._paths.slice(0, pc.count_distinct(paths["path_no"]).as_py())
         self.steps = self.details("steps")[1]
-        self.shape = (int(is_step.sum()), self.paths.num_rows)
-        self.sets = Sequences(np.flatnonzero(self.steps["step"] == 0), self.shape[0])
         self.keys = place.select(keys).filter(is_step)
+        self.sets = Sequences(np.flatnonzero(self.steps["step"] == 0), self.keys.num_rows)
 
     def details(self, table: str) -> tuple[np.ndarray, Columns]:
         """The rows of a detail table that fall on a step: the matrix row of each, and its columns."""
@@ -105,17 +104,38 @@ class Tile:
             self._unpacked[table] = self._step_row[wanted], columns
         return self._unpacked[table]
 
+
+class Block:
+    """Consecutive paths, unpacked once for all lanes. With a ``key``, each netting set has its own supplied figures."""
+
+    def __init__(self, rows: pa.Table, n_draws: int, seed: int | None, key: str | None) -> None:
+        self.rows = rows.sort_by([(name, "ascending") for name in (key, "path_no") if name])
+        self.paths = self.rows.select(["path_id", "path_no"]).slice(0, pc.count_distinct(rows["path_no"]).as_py())
+        self.key, self._n_draws, self._seed, self._matrices = key, n_draws, seed, {}
+
     def draws(self, n_draws: int, column: str = "draws") -> np.ndarray:
         """The draws of all paths, a row per position up to ``n_draws``. Row 0 is 0, as is any absent draw."""
-        is_made_here = column not in self.paths.column_names
-        lists = seeded_normals(self.paths["path_id"], n_draws, self._seed) if is_made_here else self.paths[column]
-        matrix = draw_matrix(lists)[:n_draws]
+        if column in self.rows.column_names:
+            self._matrices[column], self.rows = draw_matrix(self.rows[column]), self.rows.drop_columns(column)
+        elif column not in self._matrices:
+            self._matrices[column] = draw_matrix(seeded_normals(self.paths["path_id"], self._n_draws, self._seed))
+        matrix = self._matrices[column][:n_draws]
         return np.pad(matrix, [(1, n_draws - len(matrix)), (0, 0)])
 
+
+class Tile:
+    """One lane on one block. Its matrices have a row per step and a column per path."""
+
+    def __init__(self, lane: Lane, block: Block) -> None:
+        self.keys, self.sets, self.steps, self.details = lane.keys, lane.sets, lane.steps, lane.details
+        self.paths, self.draws, self.is_supplied, self._block = block.paths, block.draws, bool(block.key), block
+        self.shape = (lane.keys.num_rows, block.paths.num_rows)
+
     def supplied(self, column: str) -> np.ndarray:
         """A figure of supplied scenarios, which come as a list per netting set and path."""
-        key, width, lists = self.keys.column_names[0], self.shape[1], self._paths[column].combine_chunks()
-        set_no = pc.index_in(self.keys[key], value_set=self._paths[key].combine_chunks()[::width]).to_numpy()
+        key, rows, width = self._block.key, self._block.rows, self.shape[1]
+        lists = rows[column].combine_chunks()
+        set_no = pc.index_in(self.keys[key], value_set=rows[key].combine_chunks()[::width]).to_numpy()
         starts = lists.offsets.to_numpy()[:-1].reshape(-1, width)
         return lists.values.to_numpy()[starts[set_no] + self.steps["step"].astype(int)]
 
@@ -124,7 +144,7 @@ Measure = Callable[[Tile], Mapping[str, np.ndarray]]
 
 
 class Tiling:
-    """Step rows, detail rows and draws, arranged so that every tile is one group.
+    """Step rows, detail rows and draws, arranged as the ``inputs`` of the tasks that make tiles of them.
 
     Apart from ``keys``, the tables hold only numbers, without nulls.
 
@@ -154,23 +174,20 @@ class Tiling:
             table.selectExpr(*keys, "day", f"{source} AS source", f"{pack_numbers(table, names)} AS numbers")
             for source, (table, names) in enumerate(zip(tables.values(), self._layouts.values()))
         )
-        lanes = _count_lanes(n_steps, paths, steps.sparkSession.sparkContext.defaultParallelism)
-        # A task takes a run of a lane's blocks, as long as that leaves every core two tasks.
-        cores = parallelism(steps.sparkSession)
-        run = 2 ** int(math.log2(max(min(lanes * paths.n_blocks / (2 * cores), 2 * paths.n_blocks - 1), 1)))
-        n_runs = lanes * math.ceil(paths.n_blocks / run)
-        tasks = min(n_runs, _TASKS_PER_CORE * cores)
-        tile = f"int(block div {run} * {lanes} + lane + block % {run} * {math.ceil(n_runs / tasks) * tasks}) AS tile"
+        lanes, run, groups = _divide_work(n_steps, paths, parallelism(steps.sparkSession))
+        self._paths, self.paths_per_task, runs = paths, run * PATHS_PER_BLOCK, math.ceil(paths.n_blocks / run)
         own_lane = f"pmod(xxhash64({', '.join(keys)}), {lanes}) AS lane"
-        path_lanes = own_lane if paths.key else f"explode(sequence(0, {lanes - 1})) AS lane"
-        every_block = f"explode(sequence(0, {paths.n_blocks - 1})) AS block"
-        rows = reduce(DataFrame.union, packed).selectExpr("*", own_lane, every_block)
+        own_group, every_run = f"lane % {groups} AS lane_group", f"explode(sequence(0, {runs - 1})) AS run"
+        rows = reduce(DataFrame.union, packed).selectExpr("*", own_lane, f"{_ALL} AS block", every_run)
         draws = paths.table if paths.seed is None else paths.table.drop("draws")
-        draws = draws.selectExpr("*", path_lanes, f"path_no div {PATHS_PER_BLOCK} AS block")
-        rows, draws = (table.selectExpr("* EXCEPT (lane, block)", tile) for table in (rows, draws))
-        self._seed, self.paths_per_task = paths.seed, run * PATHS_PER_BLOCK
-        rows, draws = (table.repartitionById(tasks, "tile").groupBy("tile") for table in (rows, draws))
-        self._tiles = rows.cogroup(draws)
+        draws = draws.selectExpr("*", f"path_no div {PATHS_PER_BLOCK} block", f"path_no div {self.paths_per_task} run")
+        if paths.key:
+            draws = draws.selectExpr("*", own_lane).selectExpr("*", own_group)
+        else:
+            draws = draws.selectExpr("*", f"{_ALL} AS lane", f"explode(sequence(0, {groups - 1})) AS lane_group")
+        inputs = rows.selectExpr("*", own_group).unionByName(draws, allowMissingColumns=True)
+        addressed = inputs.selectExpr("* EXCEPT (run, lane_group)", f"int(run * {groups} + lane_group) AS task")
+        self.inputs = addressed.repartitionById(runs * groups, "task").sortWithinPartitions("task", "lane", "block")
 
     def by_step(self, measure: Measure, arrays: Sequence[str] = (), scalars: Sequence[str] = ()) -> DataFrame:
         """Apply ``measure`` to every tile and return the slices of the wanted steps.
@@ -193,12 +210,13 @@ class Tiling:
                 *tile.keys.filter(is_wanted).columns,
                 *(pa.array(tile.steps[name][rows].ravel().astype(np.int32)) for name in ("step", "day")),
                 *(pa.array(results[name][rows].ravel()) for name in scalars),
-                *(_lists(matrix.ravel(), np.full(count, tile.shape[1])) for matrix in matrices),
+                *(as_lists(matrix.ravel(), np.full(count, tile.shape[1])) for matrix in matrices),
             ]
 
         keys = [field.name for field in self._key_fields]
         measures = [field.name for field in fields[2:]]
-        return self._apply(slices, fields).selectExpr(*keys, "step", *self._labels, *measures)
+        rows = self.by_lane(lambda tiles: map(slices, tiles), StructType(fields))
+        return rows.selectExpr(*keys, "step", *self._labels, *measures)
 
     def by_path(self, measure: Measure, arrays: Sequence[str], render: Callable[..., pa.Array]) -> DataFrame:
         """Apply ``measure`` and return one row per netting set and ``path_no``, with ``n_steps`` and ``text``.
@@ -216,23 +234,35 @@ class Tiling:
                 *tile.keys.take(np.repeat(sets.starts, width)).columns,
                 pa.array(np.tile(tile.paths["path_no"].to_numpy(), len(sets.starts))),
                 pa.array(np.repeat(sets.lengths, width)),
-                render(*(_lists(values, np.repeat(sets.lengths, width)) for values in transposed)),
+                render(*(as_lists(values, np.repeat(sets.lengths, width)) for values in transposed)),
             ]
 
         numbers = [StructField(name, LongType()) for name in ("path_no", "n_steps")]
-        return self._apply(whole_paths, [*numbers, StructField("text", StringType())])
+        return self.by_lane(lambda tiles: map(whole_paths, tiles), StructType(numbers).add("text", StringType()))
+
+    def by_lane(self, results: Callable[[Iterator[Tile]], Iterable[list[pa.Array]]], fields: StructType) -> DataFrame:
+        """Hand each lane's tiles within a task to ``results``, which yields the key columns and then ``fields``.
 
-    def _apply(self, columns: Callable[[Tile], list[pa.Array]], fields: list[StructField]) -> DataFrame:
-        keys, layouts, seed = [field.name for field in self._key_fields], self._layouts, self._seed
+        It can reduce across the task's ``paths_per_task`` paths before anything leaves the task.
+        """
+        keys, layouts = [field.name for field in self._key_fields], self._layouts
+        drawing = (self._paths.n_draws, self._paths.seed, self._paths.key)
         schema = StructType([*self._key_fields, *fields]).toNullable()
         arrow_schema = to_arrow_schema(schema)
 
-        def evaluate_tile(rows: pa.Table, paths: pa.Table) -> pa.Table:
-            if pc.min(rows["source"]).as_py() != 0:
-                return arrow_schema.empty_table()
-            return pa.Table.from_arrays(columns(Tile(rows, paths, keys, layouts, seed)), schema=arrow_schema)
+        def evaluate_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shared: list[Block] = []
+            for (_, lane_no), parts in groupby(_parts(batches), lambda part: part[0][:2]):
+                tables = (table for _, table in parts)
+                blocks = (Block(table, *drawing) for table in tables)
+                if lane_no == _ALL:
+                    shared = list(blocks)
+                elif pc.min((rows := next(tables))["source"]).as_py() == 0:
+                    lane = Lane(rows, keys, layouts)
+                    for columns in results(Tile(lane, block) for block in shared or blocks):
+                        yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
 
-        return self._tiles.applyInArrow(evaluate_tile, schema)
+        return self.inputs.mapInArrow(evaluate_tiles, schema)
 
 
 def explode_paths(slices: DataFrame) -> DataFrame:
@@ -243,12 +273,32 @@ def explode_paths(slices: DataFrame) -> DataFrame:
     )
 
 
-def _count_lanes(n_steps: int, paths: Paths, cores: int) -> int:
-    """Enough lanes to bound the tiles and use every core. A tile outweighs the copy of the draws that it needs."""
+def _divide_work(n_steps: int, paths: Paths, cores: int) -> tuple[int, int, int]:
+    """The number of lanes, the blocks in a task's run, which is a power of two, and the tasks that share the lanes.
+
+    Every run needs its own copy of the step rows, so runs are as long as memory and busy cores allow.
+    """
     width = max(min(paths.count, PATHS_PER_BLOCK), _CELLS_PER_STEP_ROW)
-    steps_per_tile = max(CELLS_PER_TILE / width, 2 * paths.n_draws)
-    return math.ceil(max(n_steps / steps_per_tile, cores / paths.n_blocks))
+    lanes = math.ceil(max(n_steps * width / CELLS_PER_TILE, cores / paths.n_blocks))
+    fitting = DRAWS_PER_TASK / (PATHS_PER_BLOCK * max(paths.n_draws, 1))
+    run = 2 ** int(math.log2(max(min(lanes * paths.n_blocks / (2 * cores), 2 * paths.n_blocks - 1, fitting), 1)))
+    return lanes, run, min(lanes, math.ceil(_TASKS_PER_CORE * cores / math.ceil(paths.n_blocks / run)))
+
+
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int, int], pa.Table]]:
+    """The rows of each task, lane and block, from batches that are sorted by these."""
+
+    def pieces() -> Iterator[tuple[tuple[int, int, int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            places = np.column_stack([batch[name].to_numpy() for name in ("task", "lane", "block")])
+            changes = np.flatnonzero(np.diff(places, axis=0).any(axis=1)) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                yield tuple(places[start]), batch.slice(start, end - start)
+
+    for place, found in groupby(pieces(), lambda piece: piece[0]):
+        yield place, pa.Table.from_batches(batch for _, batch in found)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """Consecutive stretches of ``values`` as Arrow lists."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)

@@ -1,6 +1,6 @@
 """Value netting sets on every path and step."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from copy import copy
 from dataclasses import dataclass
 
@@ -163,17 +163,16 @@ class Valuation:
         precision: float = FULL_PRECISION,
     ) -> "Valuation":
         """Arrange whole netting sets. Sets without a row in ``terms`` get the default collateral terms."""
-        keys, as_of = owners(scenarios, positions.cashflows), scenarios.model.as_of
-        claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
-        details = {
-            "coupons": _future_coupons(scenarios, positions),
-            "terms": with_terms(scenarios.grid.sets.selectExpr("*", "0 AS day"), terms),
-        }
-        if scenarios.model.forward_formula == "static":
-            details["forwards"] = _live_forwards(scenarios, positions.forwards)
-        else:
-            claims = claims.unionByName(forward_claims(positions.forwards, keys, as_of))
-        return cls.of_claims(scenarios, claims, precision, **details)
+        series = Series.fit(scenarios, precision)
+        return cls.of_tables(scenarios, series, position_tables(scenarios, positions, series), terms)
+
+    @classmethod
+    def of_tables(
+        cls, scenarios: Scenarios, series: Series, tables: Mapping[str, DataFrame], terms: DataFrame | None
+    ) -> "Valuation":
+        """Arrange ``position_tables``, and any further detail tables, under collateral terms."""
+        agreed = with_terms(scenarios.grid.sets.selectExpr("*", "0 AS day"), terms)
+        return cls(scenarios.attach_inputs(terms=agreed, **tables), scenarios.model, series)
 
     def by_step(self, figures: Callable[[Values], dict[str, np.ndarray]], **layout) -> DataFrame:
         """Slices of the given figures; ``layout`` is passed to ``Tiling.by_step``."""
@@ -197,6 +196,18 @@ class Valuation:
         return lambda tile: figures(Values(tile, model, series))
 
 
+def position_tables(scenarios: Scenarios, positions: Positions, series: Series) -> dict[str, DataFrame]:
+    """All that ``Values.npv`` needs to know of some positions, as detail tables with no paths in them."""
+    keys, as_of = owners(scenarios, positions.cashflows), scenarios.model.as_of
+    claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
+    tables = {"coupons": _future_coupons(scenarios, positions)}
+    if scenarios.model.forward_formula == "static":
+        tables["forwards"] = _live_forwards(scenarios, positions.forwards)
+    else:
+        claims = claims.unionByName(forward_claims(positions.forwards, keys, as_of))
+    return {"series": series_coefficients(scenarios, claims, series), **tables}
+
+
 def swap_scenario_npv(scenarios: Scenarios, positions: Positions) -> DataFrame:
     """The two legs and the value of each netting set's swaps, on every path and step."""
     keys, cashflows = scenarios.grid.keys, coupon_fixings(positions.cashflows, positions.rates)

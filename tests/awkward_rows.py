@@ -39,21 +39,21 @@ _CURRENT_LINES = [
     "IRS",
     "",
     " ,\t,\ufeff\r",
-    f"SWING,7,2020-04-07,2020-04-08,{_SWING_FIGURES},0.05,0.1,6,5,2.5,1,0.05,25,25,60",
-    f"SWING,7,2020-04-07,1/3/20,{_SWING_FIGURES},-0.6,0,0.5,1.2,1,3,0.1,25,25,60",
-    f"SWING,7,2020-04-07,2024-01-01,{_SWING_FIGURES},0,0,40,30,0,0.1,0.9,25,25,60",
-    f"SWING,7,2020-04-07,2019-01-01,{_SWING_FIGURES},0,0,6,5,2.5,1,0.2,25,25,60",
-    f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,0,0.5,2.5,0,0,25,25,60",
-    "SWING,7,2020-04-07,2020-06-01,1000,0,0.03,0.01,0,0,0,6,1,2.5,1,0.2,25,25,60",
-    f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,6,5,2.5,1,0.2,25,25,1234567890",
+    f"SWING,7,2020-04-07,2020-04-08,{_SWING_FIGURES},0.05,0.1,7,4.5,1.8,1.3,0.05,30,40,70",
+    f"SWING,7,2020-04-07,1/3/20,{_SWING_FIGURES},-0.6,0,0.5,1.2,1,3,0.1,30,40,70",
+    f"SWING,7,2020-04-07,2024-01-01,{_SWING_FIGURES},0,0,40,30,0,0.1,0.9,30,40,70",
+    f"SWING,7,2020-04-07,2019-01-01,{_SWING_FIGURES},0,0,7,4.5,1.8,1.3,0.2,30,40,70",
+    f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,0,0.5,2.5,0,0,30,40,70",
+    "SWING,7,2020-04-07,2020-06-01,1000,0,0.03,0.01,0,0,0,7,1,1.8,1.3,0.2,30,40,70",
+    f"SWING,7,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,7,4.5,1.8,1.3,0.2,30,40,1234567890",
     *["FXFWD,9,2020-03-30,1W,200,1.1"] * 2,
-    "SWING,7,2020-04-07,2020-06-01,1000,2.5,0.05,0.01,0,0,0,6,5,2.5,1,0.2,25,25,60",
+    "SWING,7,2020-04-07,2020-06-01,1000,2.5,0.05,0.01,0,0,0,7,4.5,1.8,1.3,0.2,30,40,70",
 ]
 _OTHER_LINES = [
     ("old/a b,c.csv", "legacy", "IRS,2019-05-25,2Y,840000,0.0211,Payer"),
     ("old/a b,c.csv", "legacy", "FXFWD,2019-11-16,1Y,275000,1.14"),
     ("old/done.csv", "legacy", "FXFWD,2010-03-12,1Y,615000,1.31,USD,EUR"),
-    ("old/done.csv", "legacy", f"SWING,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,6,5,2.5,1,0.2,25,25,60"),
+    ("old/done.csv", "legacy", f"SWING,2020-04-07,2020-06-01,{_SWING_FIGURES},0,0,7,4.5,1.8,1.3,0.2,30,40,70"),
     ("future.csv", "v3", "IRS,7,2020-01-02,1Y,1,0.01,Payer"),
 ]
 

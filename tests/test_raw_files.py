@@ -19,7 +19,7 @@ FILES = {
         *["IRS,21,2019-10-09,2Y,1500000,0.012,Payer,USD,USD"] * 2,
         ",,,",
         "FXFWD,22,9/10/19,1Y,250000,1.15,USD,EUR",
-        "SWING,22,2020-04-07,1/1/21,1000,2,0.01,0,0.3,0,0,6,5,2,1,0.2,25,25,60",
+        "SWING,22,2020-04-07,1/1/21,1000,2,0.01,0,0.3,0,0,7,4.5,2,1.3,0.2,30,40,70",
     ],
     "old.csv": ["IRS,2019-10-09,2Y,100,0.01,Receiver", "FXFWD,2019-10-09,1Y,200,1.1,USD,EUR"],
     "usd.csv": ["2020-04-07,1", "2021-04-07,0.5", "2021-04-07,0.99", "2030-04-07,0.9"],
@@ -60,7 +60,7 @@ def test_trade_readers(spark, folder):
     ] * 2
     assert readers.read_fx_forwards(spark, trades).first().start_date == date(2019, 10, 9)
     assert readers.read_fx_forwards(spark, old, layout="legacy").first().strike == 1.1
-    assert readers.read_swing_contracts(spark, trades).first().grid_y == 60
+    assert readers.read_swing_contracts(spark, trades).first().grid_y == 70
 
 
 def test_market_data_readers(spark, folder):

@@ -18,6 +18,7 @@ MONEY = {
     "fx_forward_scenario_values",
     "netting_benefit_profile",
     "netting_set_values",
+    "pre_deal_limit_check",
     "swap_par_rates",
     "swap_rate_sensitivities",
     "swap_scenario_values",

@@ -12,7 +12,7 @@ import pytest
 from counterweight import Model
 from counterweight.jobs.cube import exposure_cube_job
 from counterweight.jobs.supplied import supplied_scenario_job
-from counterweight.operators import scenarios, valuation
+from counterweight.operators import scenarios, tiles, valuation
 from counterweight.operators.claims import Series, series_coefficients, swap_claims
 from counterweight.operators.curves import MissingCurveError, curve_lookup, discount_curves
 from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, scenario_shocks
@@ -127,6 +127,24 @@ def test_seeded_draws_made_in_the_tasks_equal_the_table_of_them(spark, data_dir)
     assert_same_rows(written.select(*columns), expected.select(*columns), absolute=1e-6)
 
 
+@pytest.mark.parametrize(("draws_per_task", "copies"), [(tiles.DRAWS_PER_TASK, 1), (10 * 16 * PATHS_PER_BLOCK, 3)])
+def test_a_task_gets_its_step_rows_once_for_all_of_its_blocks(spark, monkeypatch, draws_per_task, copies):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 20 * PATHS_PER_BLOCK)
+    monkeypatch.setattr(tiles, "DRAWS_PER_TASK", draws_per_task)
+    steps = spark.range(600).selectExpr("id div 10 AS party", "id % 10 AS step", "id % 10 AS day", "true AS is_wanted")
+    draws = scenario_shocks(spark, 5000, 10)
+    tiling = tiles.Tiling(steps, 600, ["party"], Paths.prepare(draws, Model(), 10), {})
+    assert tiling.inputs.where("source = 0").count() == 600 * copies
+    assert tiling.inputs.where("path_id = 0").count() <= 16
+
+    def draw_totals(tile):
+        return {"total": tile.draws(10)[tile.steps["step"].ravel().astype(int) + 1].sum(axis=1)}
+
+    totals = tiling.by_step(draw_totals, scalars=["total"]).groupBy("party", "step").sum("total")
+    expected = np.sum([row.draws for row in draws.collect()], axis=0)
+    np.testing.assert_allclose([row[2] for row in sorted(totals.collect())], np.tile(expected, 60))
+
+
 def test_reach_is_the_extreme_over_all_grids(spark):
     model, draws = Model(mean_reversion=30), [1.5, -0.2, 0.3, -2.5, -0.4]
     farthest = 0.0
@@ -195,6 +213,6 @@ def test_old_fixings_can_be_refused(spark):
 
 def test_cells_are_never_shuffled_and_nothing_is_paired_blindly(spark, data_dir, capsys):
     ValuationRun(spark, data_dir).valuation.exposure_cube().explain()
-    above_tiles, below_tiles = capsys.readouterr().out.split("FlatMapCoGroupsInArrow")
+    above_tiles, below_tiles = capsys.readouterr().out.split("MapInArrow")
     assert "Exchange" not in above_tiles
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", below_tiles)
