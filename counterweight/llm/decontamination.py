@@ -9,48 +9,54 @@ document its shingles lie. After Zhu et al., "LSH Ensemble: Internet-Scale Domai
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from counterweight.functions.sql import exprs
 from counterweight.llm.batches import TEXT, chunks, expand, use_small_batches
 from counterweight.llm.minhash import fewest_successes, minima
 from counterweight.llm.tables import side_table
 from counterweight.llm.words import Words
+from counterweight.operators.relational import salted_join
 from counterweight.sources.scratch import stage, stage_measured
 
-# About the most memory that the index of one block of items takes, on the submitting machine and in each task.
+# About the most memory that the items' index, or the filter that stands in for a larger one, takes in each task.
 INDEX_BYTES = 128 * 2**20
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TO_BLANKS = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+# Scripts that are written without blanks between words. In UTF-8 their characters take three bytes or more.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _WINDOW_TO_ITEM = 2
 _BYTES_PER_MINIMUM = 24
 _ROW_KEY = "struct(bigint(doc_id) AS doc_id, xxhash64({}) AS text_hash) AS row_key"
+_ROW_KEY_TYPE = "row_key struct<doc_id: long, text_hash: long>"
+_MATCHES = f"{_ROW_KEY_TYPE}, item_id long, n_shingles long, n_shared long"
+_SKETCHES = "item_id long, text string, width long, least_size long, keys array<long>"
 
 
 @dataclass(frozen=True)
 class Containment:
     """When a document holds an item: it has ``percent`` or more of the item's distinct word shingles.
 
-    Words are runs of letters and digits, compared without case or compatibility forms. An item shorter than a
-    shingle must occur as a phrase, and one under ``min_words`` is too common to prove anything. A document right
-    at the threshold is missed with a probability of at most ``miss_rate``.
+    Words are runs of letters and digits, compared without case or compatibility forms; in scripts without blanks,
+    each character is a word. An item shorter than a shingle must occur as a phrase, even if that is a single word. A
+    document right at the threshold is missed with a probability of at most ``miss_rate``.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    min_words: int = 3
     miss_rate: float = 1e-7
 
     def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.shingle_words, self.min_words) < 1:
-            raise ValueError("percent must be from 1 to 100, and shingle_words and min_words positive")
+        if not 0 < self.percent <= 100 or self.shingle_words < 1:
+            raise ValueError("percent must be from 1 to 100, and shingle_words positive")
 
     @property
     def agreement_chance(self) -> float:
@@ -62,10 +68,17 @@ class Containment:
         """Enough to demand several agreements, which a single shared shingle seldom gives."""
         return math.ceil(1.4 * math.log(self.miss_rate, 1 - self.agreement_chance))
 
+    @property
+    def n_agreements(self) -> int:
+        """How many of them make a document and an item a candidate."""
+        return fewest_successes(self.n_hashes, self.agreement_chance, self.miss_rate)
+
 
 def _fold(texts: Sequence[str]) -> pa.Array:
     """Texts without case, in which all that separates words is ASCII."""
     folded = pa.array([unicodedata.normalize("NFKC", text).casefold().encode() for text in texts]).view(pa.string())
+    if (np.frombuffer(folded.buffers()[2], np.uint8) >= 0xE0).any():
+        folded = pc.replace_substring_regex(folded, _UNSPACED, r" \0 ")
     return pc.replace_substring_regex(folded, r"[^\x00-\x7F\pL\pM\pN]", " ")
 
 
@@ -74,38 +87,60 @@ def _shingle_set(folded: pa.Scalar, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[shift:] for shift in range(width))))
 
 
+def sketch_items(items: pa.RecordBatch, rule: Containment) -> Iterator[pa.RecordBatch]:
+    """Each item that has words, folded, with its partition and its minima as ``keys`` that name their hash function.
+
+    A partition has one shingle ``width``, and items of ``least_size`` to under twice as many shingles.
+    """
+    folded, rows_of = _fold(items["text"].to_pylist()), defaultdict(list)
+    for row, n_words in enumerate(Words(folded, _SEPARATORS).counts.tolist()):
+        if width := min(n_words, rule.shingle_words):
+            rows_of[width, 1 << len(_shingle_set(folded[row], width)).bit_length() - 1].append(row)
+    for (width, least_size), rows in rows_of.items():
+        shingles, bounds = Words(texts := folded.take(rows), _SEPARATORS).shingles(width)
+        keys = np.arange(rule.n_hashes) << 32 | minima(shingles, bounds[:-1], rule.n_hashes).T
+        partition = {"width": [width] * len(rows), "least_size": [least_size] * len(rows)}
+        yield pa.record_batch({"item_id": items["item_id"].take(rows), "text": texts, **partition, "keys": list(keys)})
+
+
+def _bitmap_places(least: np.ndarray, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the bit of each minimum. Minima are odd, so their lowest bit says nothing."""
+    return least >> 4 & (n_bytes - 1), 1 << (least.astype(np.uint8) >> 1 & 7)
+
+
+def _window_keys(
+    shingles: np.ndarray, bounds: np.ndarray, least_size: int, n_hashes: int, present: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The text and key of those minima of a partition's windows that pass a bitmap. Nearly none do."""
+    window = _WINDOW_TO_ITEM * least_size
+    doc, number = expand(-(-np.diff(bounds) // window))
+    least = minima(shingles, bounds[doc] + number * window, n_hashes).ravel()
+    byte, bit = _bitmap_places(least, len(present))
+    hits = np.flatnonzero(present.take(byte) & bit > 0)
+    function, place = np.divmod(hits, len(doc))
+    return doc[place], function << 32 | least[hits]
+
+
 class _Partition:
-    """The minima of the items that have one shingle width, and from ``least_size`` to under twice as many shingles."""
+    """The sketches of one partition, arranged by key."""
 
     def __init__(self, items: pa.Table, width: int, least_size: int, rule: Containment) -> None:
         self.ids, self.texts = items["item_id"].to_pylist(), items["text"].combine_chunks()
-        self.width, self._window, self._n_hashes = width, _WINDOW_TO_ITEM * least_size, rule.n_hashes
-        self._needed = fewest_successes(rule.n_hashes, rule.agreement_chance, rule.miss_rate)
-        shingled = (Words(chunk, _SEPARATORS).shingles(width) for chunk in chunks(self.texts))
-        least = np.hstack([minima(shingles, bounds[:-1], rule.n_hashes) for shingles, bounds in shingled])
-        keys = (np.arange(rule.n_hashes)[:, None] << 32 | least).ravel()
+        self.width, self._least_size = width, least_size
+        self._n_hashes, self._needed = rule.n_hashes, rule.n_agreements
+        keys = pc.list_flatten(items["keys"]).to_numpy()
         order = np.argsort(keys)
-        self._items = (order % len(items)).astype(np.int32)
+        self._items = (order // rule.n_hashes).astype(np.int32)
         self._keys, first = np.unique(keys[order], return_index=True)
         self._bounds = np.append(first, len(keys)).astype(np.int32)
-        # Nearly all look-ups fail, and a bitmap of the values' low bits settles those without a search.
         self._present = np.zeros(max(4 << len(self._keys).bit_length(), 2**17), np.uint8)
-        np.bitwise_or.at(self._present, *self._bitmap_places(least.ravel()))
-
-    def _bitmap_places(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The byte and the bit of each minimum. Minima are odd, so their lowest bit says nothing."""
-        return least >> 4 & (len(self._present) - 1), 1 << (least.astype(np.uint8) >> 1 & 7)
+        np.bitwise_or.at(self._present, *_bitmap_places(keys.astype(np.uint32), len(self._present)))
 
     def candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
         """The pairs of a document and an item that agree under enough hash functions, by document."""
-        doc, number = expand(-(-np.diff(bounds) // self._window))
-        least = minima(shingles, bounds[doc] + number * self._window, self._n_hashes).ravel()
-        byte, bit = self._bitmap_places(least)
-        hits = np.flatnonzero(self._present.take(byte) & bit > 0)
-        function, window = np.divmod(hits, len(doc))
-        keys = function << 32 | least[hits]
+        doc, keys = _window_keys(shingles, bounds, self._least_size, self._n_hashes, self._present)
         entry = np.searchsorted(self._keys[:-1], keys)
-        agreeing = (doc[window] * len(self._keys) + entry)[self._keys[entry] == keys]
+        agreeing = (doc * len(self._keys) + entry)[self._keys[entry] == keys]
         doc, entry = np.divmod(np.unique(agreeing), len(self._keys))
         hit, place = expand(self._bounds[entry + 1] - self._bounds[entry])
         pairs = doc[hit] * len(self.ids) + self._items[self._bounds[entry[hit]] + place]
@@ -114,17 +149,13 @@ class _Partition:
 
 
 class ItemIndex:
-    """A bounded block of benchmark items, partitioned by size in powers of two."""
-
-    def __init__(self, items: Sequence[tuple[int, str]], rule: Containment) -> None:
-        self._percent = rule.percent
-        table = pa.table({"item_id": [item[0] for item in items], "text": _fold([item[1] for item in items])})
-        rows_of = defaultdict(list)
-        for row, n_words in enumerate(Words(table["text"].combine_chunks(), _SEPARATORS).counts.tolist()):
-            if n_words >= rule.min_words:
-                width = min(n_words, rule.shingle_words)
-                rows_of[width, 1 << len(_shingle_set(table["text"][row], width)).bit_length() - 1].append(row)
-        self.partitions = [_Partition(table.take(rows), *size, rule) for size, rows in sorted(rows_of.items())]
+    """All of ``sketch_items`` for a benchmark that fits in memory."""
+
+    def __init__(self, sketches: pa.Table, rule: Containment) -> None:
+        self._percent, self.partitions = rule.percent, []
+        for width, size in sorted(set(zip(sketches["width"].to_pylist(), sketches["least_size"].to_pylist()))):
+            members = sketches.filter((pc.field("width") == width) & (pc.field("least_size") == size))
+            self.partitions.append(_Partition(members, width, size, rule))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """For every item that a text holds: the text's number, the item's id, its shingles, and those present."""
@@ -144,10 +175,13 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``item_id``, ``n_shingles``, ``n_shared``, ``containment``.
 
-    ``benchmark`` has ``item_id`` and ``text``. It is measured and split into blocks of about ``index_bytes``, and
-    the documents are scanned once per block without a shuffle. Null and empty texts match nothing, null ids are
-    reported as null, repeated items count once and repeated documents each get their rows. If either table is
-    empty, so is the result.
+    ``benchmark`` has ``item_id`` and ``text``, and is sketched on the executors. If its index measures at most
+    ``index_bytes``, the documents are scanned once without a shuffle. A larger one is joined to the documents' minima,
+    and a second scan confirms the candidates.
+
+    Texts of any length are searched whole. Null texts, and those without a letter or digit, match nothing. Null ids
+    are reported as null, repeated items count once, repeated documents each get their rows, and other columns are
+    ignored. If either table is empty, so is the result.
     """
     return _matches(docs, benchmark, rule, index_bytes).selectExpr(
         "row_key.doc_id", "item_id", "n_shingles", "n_shared", "n_shared / n_shingles AS containment"
@@ -164,27 +198,82 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: Containment, index_bytes: int) -> DataFrame:
     use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr(_ROW_KEY.format("text"), "text")
-    items, found = stage_measured(
-        benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct(),
-        n_bytes=f"coalesce(sum(octet_length(text) + {_BYTES_PER_MINIMUM * rule.n_hashes}L), 1)",
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", f"{TEXT} AS text").distinct()
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (sketched for batch in filter(len, batches) for sketched in sketch_items(batch, rule))
+
+    sketches, found = stage_measured(
+        items.mapInArrow(sketch, _SKETCHES),
+        n_bytes=f"coalesce(sum(octet_length(text) + {_BYTES_PER_MINIMUM * rule.n_hashes}L), 0)",
     )
-    n_blocks = math.ceil(found["n_bytes"] / index_bytes)
-    blocks = (items.where(f"pmod(xxhash64(item_id, text), {n_blocks}) = {block}") for block in range(n_blocks))
-    return reduce(DataFrame.unionByName, (_scan(texts, block.collect(), rule) for block in blocks))
-
-
-def _scan(texts: DataFrame, items: Sequence[tuple[int, str]], rule: Containment) -> DataFrame:
-    index = ItemIndex(items or [(None, "")], rule)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            done = 0
-            for chunk in chunks(batch["text"], 2**18):
-                if found := list(index.search(chunk)):
-                    rows, *figures = (pa.array(column, pa.int64()) for column in zip(*found))
-                    columns = [batch["row_key"].slice(done).take(rows), *figures]
-                    yield pa.record_batch(columns, ["row_key", "item_id", "n_shingles", "n_shared"])
-                done += len(chunk)
-
-    schema = "row_key struct<doc_id: long, text_hash: long>, item_id long, n_shingles long, n_shared long"
-    return stage(texts.mapInArrow(search, schema))
+    if found["n_bytes"] <= index_bytes:
+        return stage(_search_in_place(texts, sketches, rule))
+    numbered = stage(sketches.selectExpr("*", "monotonically_increasing_id() AS item_no"))
+    return stage(_confirm(texts, _join_minima(texts, numbered, rule, index_bytes), numbered, rule))
+
+
+def _by_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Row keys and texts, a few hundred kilobytes at a time."""
+    for batch in filter(len, batches):
+        done = 0
+        for chunk in chunks(batch["text"], 2**18):
+            yield batch["row_key"].slice(done, len(chunk)), chunk
+            done += len(chunk)
+
+
+def _as_matches(row_keys: pa.Array, found: Iterable[tuple[int, int, int, int]]) -> Iterator[pa.RecordBatch]:
+    if found := list(found):
+        rows, *figures = (pa.array(column, pa.int64()) for column in zip(*found))
+        yield pa.record_batch([row_keys.take(rows), *figures], ["row_key", "item_id", "n_shingles", "n_shared"])
+
+
+def _search_in_place(texts: DataFrame, sketches: DataFrame, rule: Containment) -> DataFrame:
+    index = texts.sparkSession.sparkContext.broadcast(ItemIndex(sketches.toArrow(), rule))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row_keys, chunk in _by_chunk(batches):
+            yield from _as_matches(row_keys, index.value.search(chunk))
+
+    return texts.mapInArrow(search, _MATCHES)
+
+
+def _join_minima(texts: DataFrame, sketches: DataFrame, rule: Containment, index_bytes: int) -> DataFrame:
+    """The candidate pairs of ``row_key`` and ``item_no``. A bitmap of fixed size keeps most minima from the shuffle."""
+    partitions = [tuple(row) for row in sketches.select("width", "least_size").distinct().collect()]
+    keys = sketches.selectExpr("item_no", "width", "least_size", "explode(keys) AS key")
+    words = np.zeros(1 << (index_bytes // 64).bit_length(), "<i8")
+    places = keys.selectExpr(f"shiftright(key & {2**32 - 1}, 1) % {64 * len(words)} AS place")
+    filled = places.groupBy(*exprs("place div 64")).agg(*exprs("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    present = texts.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row_keys, chunk in _by_chunk(batches):
+            shingles = cache(Words(_fold(chunk.to_pylist()), _SEPARATORS).shingles)
+            for width, size in partitions:
+                rows, found = np.unique(_window_keys(*shingles(width), size, rule.n_hashes, present.value), axis=1)
+                partition = {"width": np.full(len(rows), width), "least_size": np.full(len(rows), size)}
+                yield pa.record_batch({"row_key": row_keys.take(rows), **partition, "key": found})
+
+    probes = stage(texts.mapInArrow(probe, f"{_ROW_KEY_TYPE}, width long, least_size long, key long"))
+    agreeing = salted_join(probes, keys, ["width", "least_size", "key"], "row_key")
+    return stage(agreeing.groupBy("row_key", "item_no").count().where(f"count >= {rule.n_agreements}"))
+
+
+def _confirm(texts: DataFrame, candidates: DataFrame, sketches: DataFrame, rule: Containment) -> DataFrame:
+    items = salted_join(candidates, sketches.withColumnRenamed("text", "item"), ["item_no"], "row_key")
+
+    def contained(pairs: pa.RecordBatch) -> Iterator[tuple[int, int, int, int]]:
+        exact_set = lru_cache(rule.shingle_words)(lambda text, width: _shingle_set(_fold([text])[0], width))
+        for row, pair in enumerate(pairs.select(["text", "width", "item_id"]).to_pylist()):
+            wanted = _shingle_set(pairs["item"][row], pair["width"])
+            n_shared = len(wanted & exact_set(pair["text"], pair["width"]))
+            if 100 * n_shared >= rule.percent * len(wanted):
+                yield row, pair["item_id"], len(wanted), n_shared
+
+    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (matches for pairs in batches for matches in _as_matches(pairs["row_key"], contained(pairs)))
+
+    suspects = side_table(items.select("row_key", "item_id", "item", "width"))
+    return texts.join(suspects, "row_key").mapInArrow(confirm, _MATCHES)

@@ -6,11 +6,18 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from counterweight.llm.decontamination import Containment, ItemIndex, drop_contaminated, find_contamination
+from counterweight.llm.decontamination import (
+    Containment,
+    ItemIndex,
+    drop_contaminated,
+    find_contamination,
+    sketch_items,
+)
 from tests.llm.corpus import documents, prose, text, with_odd_rows
 
 ITEMS = [(n, text(500 + n, size)) for n, size in enumerate((2, 3, 5, 9, 14, 24, 40, 64, 300))]
-ODD_ITEMS = [(20, None), (21, ""), (None, text(600, 20)), ITEMS[5]]
+QUESTION = "下列哪一种动物不属于哺乳动物？"
+ODD_ITEMS = [(20, None), (21, ""), (None, text(600, 20)), ITEMS[5], (22, "One"), (23, QUESTION), (24, "?!")]
 
 
 def benchmark(spark, items):
@@ -18,7 +25,7 @@ def benchmark(spark, items):
 
 
 def words_of(content):
-    return re.findall(r"\w+", (content or "").casefold())
+    return re.findall(r"[一-鿿]|[^\W一-鿿]+", (content or "").casefold())
 
 
 def shingle_set(words, width):
@@ -28,9 +35,9 @@ def shingle_set(words, width):
 def brute_force(rows, items):
     found = Counter()
     for doc_id, content in rows:
-        sets = {width: shingle_set(words_of(content), width) for width in (3, 4, 5)}
+        sets = {width: shingle_set(words_of(content), width) for width in range(1, 6)}
         for item_id, item in set(items):
-            if len(item_words := words_of(item)) >= 3:
+            if item_words := words_of(item):
                 wanted = shingle_set(item_words, width := min(len(item_words), 5))
                 if 5 * len(wanted & sets[width]) >= 4 * len(wanted):
                     found[doc_id, item_id, len(wanted), len(wanted & sets[width])] += 1
@@ -48,6 +55,7 @@ def rows():
             "“" + ", ".join(prose(505, 24)).upper() + "”",
             *(f"{text(3)} {text(505, n_words)}" for n_words in (19, 20)),
             f"{' '.join(scattered[30:])} {text(4, 3000)} {' '.join(scattered[:30])}",
+            f"第3题{QUESTION}答案是B",
         ]
     )
 
@@ -58,11 +66,13 @@ def test_matches_equal_brute_force(spark, rows, index_bytes):
     expected = brute_force(rows, ITEMS + ODD_ITEMS)
     assert Counter(tuple(row[:4]) for row in found.collect()) == expected
     assert (13, 5, 20, 16) in expected and not any(match[0] == 12 for match in expected)
+    assert {0, 22, 23} <= {match[1] for match in expected}
 
 
 def test_items_right_at_the_threshold_are_found_in_every_partition():
     sizes = [9 + 5 * (n % 40) for n in range(600)]
-    index = ItemIndex([(n, text(n, size)) for n, size in enumerate(sizes)], Containment())
+    items = pa.record_batch({"item_id": range(len(sizes)), "text": [text(*item) for item in enumerate(sizes)]})
+    index = ItemIndex(pa.Table.from_batches(sketch_items(items, Containment())), Containment())
     parts = (text(n, size - (size - 4) // 5) for n, size in enumerate(sizes))
     texts = [f"{text(9000 + n, n % 70)} {part} {text(7000 + n)}" for n, part in enumerate(parts)]
     assert len(index.partitions) == 6
