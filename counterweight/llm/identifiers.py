@@ -19,6 +19,7 @@ class Detector:
     Attributes:
         is_valid, entity: SQL on ``hit.value``: whether it counts, and the form in which equal ones are equal.
         may_occur: A cheap test of ``text`` that saves running the pattern.
+        group: SQL on ``hit.value`` for what it shares with others: the organisation or network that it belongs to.
     """
 
     kind: str
@@ -26,6 +27,7 @@ class Detector:
     is_valid: str = "true"
     entity: str = "lower(hit.value)"
     may_occur: str = "true"
+    group: str = "NULL"
 
 
 BASE_DETECTORS = (
@@ -33,11 +35,13 @@ BASE_DETECTORS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         may_occur="contains(text, '@')",
+        group="lower(substring_index(hit.value, '@', -1))",
     ),
     Detector(
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
         "forall(split(hit.value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))",
+        group="substring_index(hit.value, '.', 3)",
     ),
     Detector(
         "card",

@@ -8,7 +8,7 @@ from counterweight.llm.near_duplicates import Resemblance, find_near_duplicates
 from counterweight.llm.packing import pack_pieces
 from counterweight.llm.quality import judge_quality
 from counterweight.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, text_measures
-from counterweight.llm.sanitisation import sanitise
+from counterweight.llm.sanitisation import Policy, sanitise
 from counterweight.llm.secret_examples import starter_findings
 from counterweight.llm.secret_scan import SecretScanner
 from counterweight.llm.shards import concatenate_documents, read_shards, write_shards
@@ -47,7 +47,7 @@ def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
     kinds = [detector.kind for detector in BASE_DETECTORS]
     counts = [f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in (*kinds, "term")]
     identifiers = listed("filter(spans, s -> s.kind != 'term')")
-    return sanitise(read_documents(spark, data)).selectExpr(
+    return sanitise(read_documents(spark, data), Policy(protect_groups=True)).selectExpr(
         "doc_id",
         *counts[:-1],
         f"sha2({identifiers}, 256) AS base_sha256",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from counterweight.functions.sql import bind, exprs, literal
 from counterweight.llm.batches import TEXT
 from counterweight.llm.identifiers import BASE_DETECTORS, Detector
-from counterweight.llm.spans import find_all, reach, replace_spans
+from counterweight.llm.spans import find_all, reach, replace_spans, with_context
 from counterweight.llm.tables import is_small, side_table, stage_narrow
 from counterweight.sources.scratch import stage, stage_measured
 
@@ -34,27 +34,30 @@ class Policy:
         max_disclosure: A term that discloses more than this is generalised, or removed if even that discloses more.
         min_texts: A term must stand beside an entity in this many different texts; once may be chance.
         context_chars: How near "beside" is. It also keeps a document's pairs linear in its entities.
+        protect_groups: Whether what identifiers have in common, such as a mail domain, is a protected entity too.
     """
 
     detectors: tuple[Detector, ...] = BASE_DETECTORS
     max_disclosure: float = 0.9
     min_texts: int = 2
     context_chars: int = 100
+    protect_groups: bool = False
 
 
 def _terms(text: str) -> str:
-    return f"regexp_extract_all(lower({text}), {literal(_TERM)}, 0)"
+    """Split first: the lower case of a character can be a letter where the character itself isn't."""
+    return f"transform(regexp_extract_all({text}, {literal(_TERM)}, 0), written -> lower(written))"
 
 
-def _identifiers(policy: Policy, fields: str, context: int = 0) -> str:
+def _identifiers(policy: Policy, fields: str, context: int | None = None) -> str:
     """An array with a struct of ``fields`` for every valid ``hit`` in ``text``."""
-    kinds = (
-        f"""IF({detector.may_occur}, transform(
-            filter({find_all("text", detector.pattern, context)}, hit -> {detector.is_valid}),
-            hit -> named_struct({fields.format(rank=rank, kind=literal(detector.kind), entity=detector.entity)})
-        ), array())"""
-        for rank, detector in enumerate(policy.detectors)
-    )
+    kinds = []
+    for rank, detector in enumerate(policy.detectors):
+        hits = f"filter({find_all('text', detector.pattern)}, hit -> {detector.is_valid})"
+        hits = hits if context is None else with_context("text", hits, context)
+        group = detector.group if policy.protect_groups else "NULL"
+        described = fields.format(rank=rank, kind=literal(detector.kind), entity=detector.entity, group=group)
+        kinds.append(f"IF({detector.may_occur}, transform({hits}, hit -> named_struct({described})), array())")
     return f"concat({', '.join(kinds)})"
 
 
@@ -89,14 +92,16 @@ def _neighbours(texts: DataFrame, policy: Policy) -> DataFrame:
     # A term at the edge of a full window may be cut in two, and is left out.
     before = f"IF(length(hit.before) < {width}, hit.before, regexp_replace(hit.before, {literal('^' + _TERM)}, ''))"
     after = f"IF(length(hit.after) < {width}, hit.after, regexp_replace(hit.after, {literal(_TERM + r'\z')}, ''))"
-    mentions = _identifiers(policy, "'entity', xxhash64({kind}, {entity}), 'hit', hit", width)
+    entities = "transform(array_compact(array({entity}, {group})), name -> xxhash64({kind}, name))"
+    mentions = _identifiers(policy, f"'entities', {entities}, 'hit', hit", width)
     numbered = texts.selectExpr("text", "xxhash64(text) AS variant", "monotonically_increasing_id() AS document")
     nearby = stage(
         numbered.selectExpr("variant", "document", f"inline({mentions})").selectExpr(
             "* EXCEPT (hit)", f"concat({before}, ' ', {after}) AS nearby"
         )
     )
-    pairs = nearby.selectExpr("*", f"explode(array_distinct({_terms('nearby')})) AS term")
+    terms = nearby.selectExpr("*", f"explode(array_distinct({_terms('nearby')})) AS term")
+    pairs = terms.selectExpr("*", "explode(entities) AS entity")
     return pairs.groupBy("entity", "term", "variant").agg(*exprs("count(DISTINCT document) AS n_documents"))
 
 
@@ -134,7 +139,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), terms: DataFrame | None
     defaults to the ``disclosing_terms`` of these documents, and applies with or without the entity beside it.
 
     A null text is empty and has no spans. Repeated rows and null ids each get their row; copies count as documents
-    but not as different texts. An empty table gives no rows.
+    but not as different texts. Texts of any length are read whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     terms = disclosing_terms(docs, policy) if terms is None else terms
     texts = docs.selectExpr("doc_id", f"{TEXT} AS text").selectExpr("*", "unhex(sha2(text, 256)) AS digest")

@@ -1,24 +1,48 @@
-"""Labelled findings to train the secret scanner on until reviewed ones exist. All values are made up from hashes."""
+"""Labelled findings for training the secret scanner, and starter texts to make them from until reviewed ones exist.
+
+All values in the starter texts are made up from hashes.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from counterweight.functions.sql import array_of
-from counterweight.llm.secret_features import CONTEXT_CHARS, DICTIONARY
+from counterweight.llm.batches import TEXT
+from counterweight.llm.secret_features import DICTIONARY, candidates
 
 # Names, the ways they lead up to a value, and the paths of files, for building examples.
-_CREDENTIAL_NAMES = ("token", "api_key", "SECRET_KEY", "password", "clientSecret", "access-token", "Bearer", "DB_PWD")
+_PASSWORD_NAMES = ("password", "DB_PWD", "Passphrase", "admin_passwd")
+_CREDENTIAL_NAMES = ("token", "api_key", "SECRET_KEY", "clientSecret", "access-token", "Bearer", *_PASSWORD_NAMES)
 _DIGEST_NAMES = ("commit", "sha256", "checksum", "ETag", "request_id", "integrity", "public_key", "password_hash")
 _OTHER_NAMES = ("name", "class", "title", "Note", "href", "see", "image", "und", "de la", "returns")
-_LINKS = (' = "', "='", '": "', "=", ": ", " = ", " ", " is ")
+_QUOTED_LINES = ('%s = "%s"', "%s='%s',", '{"%s": "%s"}')
+_BARE_LINES = ("%s=%s", "%s: %s", "%s = %s;", "%s %s", "%s is %s.", "env: %s=%s", 'url = "https://a.test/b?%s=%s&n=1"')
+_URL_LINES = ("%s=db://app:%s@host/main", '%s: "amqp://:%s@queue.test:5672"', "%s https://me:%s@code.test/a.git")
 _SAMPLE_PATHS = ("tests/test_login.py", "docs/setup.md", "examples/demo.js", "spec/fixtures/users.yml")
 _OTHER_PATHS = ("", "", "web", "src/client.py", "config/production.yaml", ".env", "blog/post.html", "notes.txt")
-_PREFIXES = ("AKIA", "AIza", "ghp_", "glpat-", "xoxb-", "sk_live_", "eyJ", "-----BEGIN PRIVATE KEY-----")
+_PREFIXES = ("AKIA", "AIza", "ghp_", "glpat-", "xoxb-", "sk_live_", "eyJ")
 _STAND_INS = ("YOUR_API_KEY_HERE", "changeme123", "$ACCESS_TOKEN", "os.environ.get", "example-secret-1", "REDACTED")
+_SETTINGS = ("None", "true", "null", "<value>", "{{ vault }}", "4096", "0", "60s", "of", "self.load(name)", "args[2]")
 _SYLLABLES = ("an", "be", "cho", "de", "ein", "fu", "ge", "heit", "io", "ka", "lo", "ment", "ni", "que", "ra", "sch")
 
 
+def label_candidates(texts: DataFrame) -> DataFrame:
+    """Findings for ``SecretScanner.train``, from rows of ``text``, ``path`` and the array of ``secrets`` in the text.
+
+    They are the very candidates that a scan would see. One that is only a piece of a secret teaches nothing.
+    """
+    given = texts.selectExpr(f"{TEXT} AS text", "string(path) AS origin", "array_compact(secrets) AS secrets")
+    found = given.selectExpr("secrets", f"inline({candidates('text', 'origin')})")
+    labelled = found.selectExpr("*", "array_contains(secrets, value) IS TRUE AS is_secret")
+    return labelled.where("is_secret OR exists(secrets, secret -> contains(secret, value)) IS NOT TRUE").drop("secrets")
+
+
+def starter_findings(spark: SparkSession, n_texts: int = 9000, seed: int = 0) -> DataFrame:
+    """The labelled candidates of ``starter_texts``."""
+    return label_candidates(starter_texts(spark, n_texts, seed))
+
+
 def _draw(number: int, n: int) -> str:
     return f"int(pmod(xxhash64(id, seed, {number}), {n}))"
 
@@ -27,6 +51,10 @@ def _pick(number: int, values: Sequence[str]) -> str:
     return f"{array_of(values)}[{_draw(number, len(values))}]"
 
 
+def _among(column: str, values: Sequence[str]) -> str:
+    return f"array_contains({array_of(values)}, {column})"
+
+
 def _one_of(number: int, *expressions: str) -> str:
     return f"elt(1 + {_draw(number, len(expressions))}, {', '.join(expressions)})"
 
@@ -36,51 +64,57 @@ def _several(number: int, values: Sequence[str], least: int, most: int) -> str:
     return f"transform(sequence(1, {least} + {_draw(number, most - least + 1)}), n -> {one})"
 
 
-def starter_findings(spark: SparkSession, n_rows: int = 6000, seed: int = 0) -> DataFrame:
-    """Rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``, every kind of value in every setting.
+def starter_texts(spark: SparkSession, n_texts: int, seed: int = 0) -> DataFrame:
+    """Rows of ``text``, ``path`` and ``secrets``, with every kind of value in every setting.
 
-    A key in a published format is always secret. A random string is secret under the name of a credential, but
-    not as a digest or in prose. So is a human password, except in tests and samples. Identifiers, long words,
-    numbers and stand-ins never are.
+    A key in a published format is always secret. A random string is secret under the name of a credential or in a
+    URL, but not as a digest or in prose. So is a human password, except in tests and samples; mere words count as one
+    only in quotes after such a name. Identifiers, settings, numbers and stand-ins never are.
     """
-    materials = spark.range(n_rows, numPartitions=1).selectExpr("id", f"{seed} AS seed").selectExpr(
+    materials = spark.range(n_texts, numPartitions=4).selectExpr("id", f"{seed} AS seed").selectExpr(
         "*",
         "sha2(concat(id, '/', seed), 512) AS hex",
         "base64(unhex(sha2(concat(seed, '/', id), 384))) AS mixed",
-        f"{_several(1, DICTIONARY, 2, 6)} AS words",
-        f"array_join({_several(2, _SYLLABLES, 4, 11)}, '') AS long_word",
+        f"{_several(1, DICTIONARY, 1, 6)} AS words",
+        f"{_several(2, _SYLLABLES, 2, 11)} AS syllables",
         f"array_join({_several(3, (*DICTIONARY, *_SYLLABLES * 8), 1, 9)}, ' ') AS prose",
-        f"array(16, 20, 24, 32, 32, 40, 40, 64)[{_draw(4, 8)}] AS width",
-        f"{_pick(5, ('random', 'random', 'random', 'known', 'password', 'plain', 'plain', 'plain'))} AS kind",
+        f"array(8, 12, 16, 20, 24, 32, 32, 40, 40, 64)[{_draw(4, 10)}] AS width",
+        f"{_pick(5, ('random', 'plain') * 3 + ('known', 'password', 'password', 'words'))} AS kind",
         f"{_pick(6, ('credential',) * 5 + ('digest', 'other') * 2 + ('url',))} AS setting",
         f"{_pick(7, _SAMPLE_PATHS + _OTHER_PATHS)} AS path",
-        f"{_pick(8, _LINKS)} AS link",
     )
     uuid = r"regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
-    hex_key, mixed_key = "left(hex, width)", "left(mixed, width)"
-    random = _one_of(9, hex_key, hex_key, f"upper({hex_key})", mixed_key, f"translate({mixed_key}, '+/', 'Qz')", uuid)
+    hex_key, plain_key = "left(hex, width)", "translate(left(mixed, width), '+/', 'Qz')"
+    random = _one_of(9, hex_key, hex_key, f"upper({hex_key})", "left(mixed, width)", plain_key, uuid)
     plain = _one_of(
         10,
         f"array_join(words, {_pick(11, '_-/.')})",
         "array_join(transform(words, word -> initcap(word)), '')",
         "upper(array_join(words, '_'))",
-        _one_of(12, "long_word", "initcap(long_word)", "upper(long_word)"),
         "left(repeat(string(abs(xxhash64(hex))), 4), width)",
+        _pick(12, _SETTINGS),
         _pick(13, _STAND_INS),
         f"repeat({_pick(14, 'xX0*')}, width)",
-        f"concat({_pick(15, _PREFIXES)}, upper(left(hex, 9)), 'EXAMPLE')",
+        f"concat({_pick(15, _PREFIXES)}, {_one_of(16, "upper(left(hex, 9)) || 'EXAMPLE'", 'words[0]')})",
     )
-    password = f"concat(initcap(left(long_word, 7 + {_draw(16, 5)})), {_draw(17, 3000)}, {_pick(18, ('!', '#', ''))})"
-    value = f"""CASE kind WHEN 'random' THEN {random} WHEN 'known' THEN concat({_pick(15, _PREFIXES)}, {mixed_key})
-        WHEN 'password' THEN {password} ELSE {plain} END"""
-    lead = f"""CASE setting WHEN 'credential' THEN {_pick(19, _CREDENTIAL_NAMES)} || link WHEN 'url' THEN 'db://app:'
-        WHEN 'digest' THEN {_pick(19, _DIGEST_NAMES)} || link ELSE {_pick(19, _OTHER_NAMES)} || link END"""
-    is_sample = f"array_contains({array_of(_SAMPLE_PATHS)}, path)"
-    return materials.selectExpr(
-        f"concat({value}, IF(setting = 'url', '@host/main', '')) AS value",
-        f"right(concat(prose, ' ', {lead}), {CONTEXT_CHARS}) AS before",
-        f"""left(concat(regexp_extract(link, '["\\']$', 0), ' ', prose), {CONTEXT_CHARS}) AS after""",
+    token = f"concat({_pick(15, _PREFIXES)}, {plain_key}, upper(left(hex, 8)))"
+    block = r"concat('-----BEGIN PRIVATE KEY-----\n', mixed, '\n-----END PRIVATE KEY-----')"
+    stem = f"left(array_join(syllables, ''), 3 + {_draw(16, 8)})"
+    ending = _one_of(18, _pick(20, "!#@"), "''", f"concat({_pick(20, '(;,#-_!')}, left({plain_key}, 1 + width div 8))")
+    digits = f"left(string(abs(xxhash64(hex))), 1 + {_draw(21, 4)})"
+    styled = _one_of(17, stem, f"initcap({stem})", f"translate({stem}, 'aeio', '4310')")
+    password = f"concat({styled}, {digits}, {ending})"
+    value = f"""CASE kind WHEN 'random' THEN {random} WHEN 'known' THEN {_one_of(22, token, token, token, block)}
+        WHEN 'password' THEN {password} WHEN 'words' THEN array_join(syllables, {_pick(23, ("", "", " "))})
+        ELSE {plain} END"""
+    name = f"""CASE setting WHEN 'credential' THEN {_pick(19, _CREDENTIAL_NAMES)}
+        WHEN 'digest' THEN {_pick(19, _DIGEST_NAMES)} ELSE {_pick(19, _OTHER_NAMES)} END"""
+    line = f"IF(setting = 'url', {_pick(8, _URL_LINES)}, {_pick(8, _QUOTED_LINES * 2 + _BARE_LINES)})"
+    is_passphrase = f"{_among('name', _PASSWORD_NAMES)} AND {_among('line', _QUOTED_LINES)}"
+    is_secret = f"""kind = 'known' OR setting IN ('credential', 'url') AND (kind = 'random'
+        OR (kind = 'password' OR kind = 'words' AND {is_passphrase}) AND NOT {_among("path", _SAMPLE_PATHS)})"""
+    return materials.selectExpr("*", f"{value} AS value", f"{name} AS name", f"{line} AS line").selectExpr(
+        "concat(prose, ', ', format_string(line, name, value), ' ', prose) AS text",
         "path",
-        f"""kind = 'known' OR setting IN ('credential', 'url')
-            AND (kind = 'random' OR kind = 'password' AND NOT {is_sample}) AS is_secret""",
+        f"IF({is_secret}, array(value), array()) AS secrets",
     )

@@ -1,7 +1,9 @@
 """What could be a secret, and the features by which a model tells real ones from false alarms."""
 
+from typing import NamedTuple
+
 from counterweight.functions.sql import bind, literal
-from counterweight.llm.spans import find_all
+from counterweight.llm.spans import find_all, with_context
 
 CONTEXT_CHARS = 48
 
@@ -14,33 +16,61 @@ DICTIONARY = """access account admin api app auth base build cache change class
     update user value version view with word write your""".split()
 
 # Published prefixes of access keys, web tokens and private key files.
-KNOWN_FORMATS = r"^(AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|npm_|eyJ|-----BEGIN)"
+KNOWN_FORMATS = r"(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abps]-|[rs]k_live_|npm_|eyJ|-----BEGIN)"
 
 # Words that announce a credential, a harmless digest or id, and a stand-in value.
 _CREDENTIAL = r"secret|token|passw|passphrase|pwd|credential|bearer|authoriz|auth\b|key"
 _DIGEST = r"sha-?[0-9]|md5|hash|digest|checksum|commit|revision|etag|integrity|fingerprint|uuid|guid|(\b|_)id\b|public"
-_STAND_IN = r"example|sample|dummy|placeholder|change.?me|your|redacted|xxxx|\*\*\*\*|00000000|^\$|environ|getenv"
-
-_ASSIGNED = r"""(?:=>?|:(?!//))[ \t]*+["']?+"""
-_CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\s\w+/=]*+)",
-        _ASSIGNED + r"""[^\s"'`,;<>()\[\]{}]{8,}+""",
-        r"""(?<![\w+/-])[\w+/-]{20,}+(?:\.[\w-]{20,}+)*+(?:==?+(?![\w+/"'-]))?""",
-    )
+_STAND_IN = r"example|sample|dummy|placeholder|change.?me|your|redacted|xxxx|\*\*\*\*|00000000|^[$<{]|environ|getenv"
+
+_ASSIGNED = r"(?:=>?|:=?(?!//))[ \t]*+"
+_CREDENTIAL_NAME = rf"(?i:(?=[abckpst])(?:{_CREDENTIAL}))[\w-]{{0,32}}+"
+_ANNOUNCED = rf"""{_CREDENTIAL_NAME}(?:["']?+[ \t]*+{_ASSIGNED}|[ \t]++(?:is[ \t]++)?+|>)"""
+_QUOTE = "[\"'`]"
+_UP_TO_ITS_QUOTE = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.)++(?={quote})" for quote in "\"'`")
+# A bare value ends at a blank, at the next field or closing tag, or at the punctuation that closes a phrase.
+_UP_TO_A_BLANK = r"""(?:(?![&;,][\w-]{1,32}=|</|[,;.)\]}]{1,4}(?!\S))[^\s"'`])++"""
+_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]++-----|[\s\w+/=]*+)"
+
+
+class Shape(NamedTuple):
+    """One way in which a secret shows: what leads up to it, its own pattern, and a text that it can't do without."""
+
+    lead: str
+    value: str
+    needs: str = ""
+
+
+# Each is searched for on its own, so that no candidate hides another within it. Only values that nothing else
+# points to need a least length.
+SHAPES = (
+    Shape("", _KEY_BLOCK, needs="-----BEGIN"),
+    Shape("", rf"\b{KNOWN_FORMATS}[\w-]++(?:\.[\w-]{{6,}}+)*+"),
+    Shape(f"(?:{_ASSIGNED}|{_ANNOUNCED}){_QUOTE}", _UP_TO_ITS_QUOTE),
+    Shape(rf"{_ANNOUNCED}(?i:(?:basic|bearer|token)[ \t]++)?+", _UP_TO_A_BLANK),
+    Shape(r"://[^\s/:@]*+:", r"[^\s/]+(?=@)", needs="://"),
+    Shape(f"{_ASSIGNED}{_QUOTE}?+", r"""[^\s"'`,;<>()\[\]{}]{8,}+"""),
+    Shape("", r"""(?<![\w+-])[\w+-][\w+/-]{19,}+(?:\.[\w-]{20,}+)*+(?:==?+(?![\w+/"'-]))?"""),
 )
 
 
 def candidates(text: str, path: str) -> str:
-    """Private key blocks, assigned values of 8 characters or more, and key-like runs of 20 or more.
+    """All that has one of the ``SHAPES``, once, by start and the longest first. Candidates may overlap.
 
     Each is a struct of ``start``, ``end``, ``value``, the text ``before`` and ``after`` it, and ``path``.
     """
-    candidate = f"""named_struct(
-        'start', hit.start + length(lead), 'end', hit.end, 'value', substring(hit.value, length(lead) + 1),
-        'before', right(concat(hit.before, lead), {CONTEXT_CHARS}), 'after', hit.after, 'path', {path})"""
-    trimmed = bind("lead", f"regexp_extract(hit.value, {literal('^' + _ASSIGNED)}, 0)", candidate)
-    return f"transform({find_all(text, _CANDIDATE, CONTEXT_CHARS)}, hit -> {trimmed})"
+    value = "named_struct('start', hit.start + lead, 'end', hit.end, 'value', substring(hit.value, lead + 1))"
+    found = []
+    for shape in SHAPES:
+        lead = f"length(regexp_extract(hit.value, {literal(f'^(?:{shape.lead})')}, 0))"
+        hits = find_all(text, f"(?>{shape.lead})(?:{shape.value})")
+        values = f"transform({hits}, hit -> {bind('lead', lead, value)})"
+        found.append(f"IF(contains({text}, '{shape.needs}'), {values}, array())")
+    in_order = "(a, b) -> IF(a.start = b.start, b.end - a.end, a.start - b.start)"
+    every, is_new = f"array_sort(concat({', '.join(found)}), {in_order})", "hit IS DISTINCT FROM get(every, i - 1)"
+    distinct = with_context(text, bind("every", every, f"filter(every, (hit, i) -> {is_new})"), CONTEXT_CHARS)
+    fields = ", ".join(f"'{name}', hit.{name}" for name in ("start", "end", "value", "before", "after"))
+    return f"transform({distinct}, hit -> named_struct({fields}, 'path', {path}))"
 
 
 def _share(pattern: str, value: str = "c.value") -> str:
@@ -57,7 +87,7 @@ def _has(field: str, pattern: str) -> str:
 
 def _named(words: str) -> str:
     """One of the words stands right before the candidate, or before a short word such as "is"."""
-    return _has("before", rf"(?i)({words})[\w-]*\W{{1,8}}([a-z]{{2,3}}\W{{1,4}})?$")
+    return _has("before", rf"(?i)({words})[\w-]*\W{{1,8}}(([a-z]{{2,3}}|basic)\W{{1,4}})?$")
 
 
 # Each feature of a candidate ``c``.
@@ -68,14 +98,17 @@ FEATURES = {
     "digit_share": _share("[0-9]"),
     "punctuation_share": _share(r"\p{Punct}"),
     "dictionary_coverage": _share(f"(?i){'|'.join(sorted(DICTIONARY, key=len, reverse=True))}"),
-    "known_format": _has("value", KNOWN_FORMATS),
+    "known_format": _has("value", f"^{KNOWN_FORMATS}"),
+    "wraps_another": _has("value", r"://|^[\w-]+=[^=]|[&?][\w-]+=|^(?i:basic|bearer|token) "),
+    "blank_share": _share(r"\s"),
     "stand_in": _has("value", f"(?i){_STAND_IN}"),
     "sample_path": _has("path", r"(?i)(^|[/_.-])(tests?|fixtures?|examples?|samples?|docs?|mocks?)[/_.-]"),
     "settings_path": _has("path", r"(?i)\.(env|ini|cfg|conf|toml|ya?ml|properties)$|config|settings"),
-    "assigned": _has("before", r"""[=:>][ \t]*["']?$"""),
-    "quoted": _has("after", """^["']"""),
+    "assigned": _has("before", rf"[=:>][ \t]*{_QUOTE}?$"),
+    "quoted": _has("after", f"^{_QUOTE}"),
     "named_credential": _named(_CREDENTIAL),
+    "named_password": _named("passw|passphrase|pwd"),
     "named_digest": _named(_DIGEST),
-    "url_user": _has("before", r"://[^\s/:]+:$"),
+    "url_user": _has("before", r"://[^\s/:]*:$"),
 }
 FEATURE_ARRAY = f"array({', '.join(f'double({feature})' for feature in FEATURES.values())})"

@@ -12,7 +12,7 @@ from counterweight.functions.sql import bind, literal
 from counterweight.llm.batches import TEXT
 from counterweight.llm.forest import Forest
 from counterweight.llm.secret_features import FEATURE_ARRAY, candidates
-from counterweight.llm.spans import replace_spans
+from counterweight.llm.spans import reach, replace_spans
 from counterweight.sources.scratch import stage_measured
 
 MAX_TRAINING_ROWS = 100_000
@@ -23,8 +23,8 @@ MARKER = "[SECRET]"
 class SecretScanner:
     """A trained forest, and the score from which a candidate counts as a secret.
 
-    Every row is scanned alone and whole, so repeated rows and null ids pass through. A null or empty text has no
-    candidates, a null path says nothing about them, and an empty table stays empty.
+    Every row is scanned alone and whole, however long, so repeated rows and null ids pass through. A null or empty text
+    has no candidates, a null path says nothing about them, other columns play no part, and an empty table stays empty.
     """
 
     forest: Forest
@@ -61,10 +61,16 @@ class SecretScanner:
     def scan(self, docs: DataFrame, path: str = "NULL") -> DataFrame:
         """One row per candidate: ``doc_id``, its place, value and surroundings, ``score`` and ``is_secret``.
 
-        ``path`` is an SQL expression for where a document comes from.
+        All are scored, but one that lies within a secret is part of that. ``path`` is an SQL expression for where a
+        document comes from.
         """
         texts = docs.selectExpr("doc_id", f"{TEXT} AS text", f"string({path}) AS origin")
-        return self.classify(texts.selectExpr("doc_id", f"inline({candidates('text', 'origin')})"))
+        is_secret = f"s.score >= {literal(self.threshold)}"
+        hidden = reach(f"transform(scored, s -> named_struct('end', IF({is_secret}, s.c.end, 0)))")
+        apart = bind("reached", hidden, "filter(scored, (s, i) -> s.c.end > reached[i])")
+        scored = f"transform({candidates('text', 'origin')}, c -> named_struct('c', c, 'score', {self._score}))"
+        findings = texts.selectExpr("doc_id", f"explode({bind('scored', scored, apart)}) AS s")
+        return findings.selectExpr("doc_id", "s.c.*", "s.score", f"{is_secret} AS is_secret")
 
     def redact(self, docs: DataFrame, path: str = "NULL", marker: str = MARKER) -> DataFrame:
         """All rows and columns, with every secret in ``text`` replaced by ``marker``. A null text stays null."""

@@ -18,38 +18,39 @@ def _running(values: str, step: str) -> str:
     return bind("folded", values, f"flatten({across})")
 
 
-def find_all(text: str, pattern: str, context: int = 0) -> str:
-    """The leftmost non-overlapping matches of a pattern, as structs of ``start``, ``end`` and ``value``.
+def _cut(start: str, end: str) -> str:
+    """A stretch of the text ``wide``. In UTF-32 an offset is found at once, whereas ``substring`` would walk to it."""
+    return f"decode(concat(X'0000FEFF', substring(wide, 4 * ({start}) + 1, 4 * ({end} - ({start})))), 'UTF-32')"
 
-    ``before`` and ``after`` hold up to ``context`` characters around each, reaching into one neighbouring match.
-    """
+
+def find_all(text: str, pattern: str) -> str:
+    """The leftmost non-overlapping matches of a pattern, as structs of ``start``, ``end`` and ``value``."""
     ends = _running("transform(found, (one, i) -> length(gaps[i]) + length(one))", "{state} + {value}")
-    match = f"""named_struct(
-        'start', ends[i + 1] - length(one), 'end', ends[i + 1], 'value', one,
-        'before', right(concat_ws('', get(found, i - 1), gaps[i]), {context}),
-        'after', left(concat_ws('', gaps[i + 1], get(found, i + 1)), {context}))"""
+    match = "named_struct('start', ends[i + 1] - length(one), 'end', ends[i + 1], 'value', one)"
     located = bind("ends", ends, f"transform(found, (one, i) -> {match})")
     located = bind("gaps", f"split({text}, {literal(pattern)})", located)
     matches = f"regexp_extract_all({text}, {literal(pattern)}, 0)"
     return bind("found", matches, f"IF(size(found) = 0, array(), {located})")
 
 
+def with_context(text: str, matches: str, width: int) -> str:
+    """Matches like those of ``find_all``, with up to ``width`` characters ``before`` and ``after`` each."""
+    widened = f"""named_struct('start', one.start, 'end', one.end, 'value', one.value,
+        'before', {_cut(f"greatest(one.start - {width}, 0)", "one.start")},
+        'after', {_cut("one.end", f"one.end + {width}")})"""
+    located = bind("wide", f"encode({text}, 'UTF-32')", f"transform(bare, one -> {widened})")
+    return bind("bare", matches, f"IF(size(bare) = 0, array(), {located})")
+
+
 def reach(spans: str) -> str:
     """For spans sorted by start, how far those before each one extend, and then how far all do."""
     return _running(f"{spans}.end", "greatest({state}, {value})")
 
 
 def replace_spans(text: str, spans: str) -> str:
-    """A text with each span, sorted by start, swapped for its ``replacement``. Overlapping spans go as one.
-
-    In UTF-32 an offset is found at once, whereas ``substring`` would walk the text again for every span.
-    """
-
-    def kept(start: str, end: str) -> str:
-        return f"decode(concat(X'0000FEFF', substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32')"
-
-    piece = f"IF(span.start < reached[i], '', concat({kept('reached[i]', 'span.start')}, span.replacement))"
-    tail = kept("element_at(reached, -1)", f"length({text})")
+    """A text with each span, sorted by start, swapped for its ``replacement``. Overlapping spans go as one."""
+    piece = f"IF(span.start < reached[i], '', concat({_cut('reached[i]', 'span.start')}, span.replacement))"
+    tail = _cut("element_at(reached, -1)", f"length({text})")
     whole = f"concat(array_join(transform(swapped, (span, i) -> {piece}), ''), {tail})"
     rebuilt = bind("wide", f"encode({text}, 'UTF-32')", bind("reached", reach("swapped"), whole))
     return bind("swapped", spans, f"IF(size(swapped) = 0, {text}, {rebuilt})")

@@ -6,7 +6,7 @@ All addresses, numbers and names here are made up.
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -93,6 +93,44 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark, linked):
     }
 
 
+def disclosures_by_hand(texts, policy):
+    n_term = Counter(term for content in texts for term in set(re.findall("[a-z0-9]+", content)))
+    beside = defaultdict(set)
+    for number, content in enumerate(texts):
+        terms = list(re.finditer("[a-z0-9]+", content))
+        for _, start, end in by_hand(content)[0]:
+            outside = (term for term in terms if term.end() <= start or term.start() >= end)
+            for term in outside:
+                if start - policy.context_chars < term.start() and term.end() < end + policy.context_chars:
+                    beside[content[start:end], term[0]].add(number)
+                    beside[content[start:end].partition("@")[2], term[0]].add(number)
+    n_entity, found = Counter(), {}
+    for (entity, _), numbers in beside.items():
+        n_entity[entity] += len(numbers)
+    for (entity, term), numbers in beside.items():
+        prior = n_entity[entity] / n_term.total()
+        disclosure = math.log(len(numbers) / n_term[term] / prior) / -math.log(prior)
+        if len({texts[number] for number in numbers}) >= policy.min_texts and disclosure > policy.max_disclosure:
+            found[term] = max(found.get(term, 0), disclosure)
+    return found
+
+
+def test_disclosure_equals_a_count_by_hand_even_within_lists_of_addresses(spark):
+    rng, policy = random.Random(4), Policy(max_disclosure=0.7, context_chars=60, protect_groups=True)
+    addresses = [f"p{person}@firm{person % 9}.test" for person in range(40)]
+    texts = [" ".join(rng.choices(addresses * 2 + [f"w{n}" for n in range(500)], k=40)) for _ in range(90)]
+    found = disclosing_terms(documents(spark, list(enumerate(texts + texts[:9]))), policy).collect()
+    expected = disclosures_by_hand(texts + texts[:9], policy)
+    assert {row.term: row.disclosure for row in found} == pytest.approx(expected) and 50 < len(expected) < 450
+
+
+def test_no_capital_shifts_the_terms_after_it(spark):
+    capitals = [chr(code) for code in range(0x110000) if chr(code).lower() != chr(code)] + ["\ua7cb", "\ua7dc"]
+    texts = [f"{capital} quill safe {capital} Quill" for capital in capitals]
+    found = sanitise(documents(spark, list(enumerate(texts))), terms=spark.sql("SELECT 'quill' term, '?' replacement"))
+    assert [row.sanitised for row in found.orderBy("doc_id").collect()] == [f"{c} ? safe {c} ?" for c in capitals]
+
+
 def test_a_list_too_long_to_broadcast_hides_the_same(spark, linked, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     texts, docs = linked
