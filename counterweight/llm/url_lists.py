@@ -26,67 +26,80 @@ def _parts(url: str) -> list[str]:
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn the dated entries of lists into the days from ``valid_from`` to before ``valid_to`` on which each holds.
+    """Turn the dated entries of lists into the time from ``valid_from`` to before ``valid_to`` in which each holds.
 
-    An entry has ``list_name``, ``pattern``, ``action``, ``listed_on`` and ``expires_on``. A pattern is a host, which
-    covers its subdomains, with an optional path, which covers what lies below it. ``block`` and ``allow`` hold until
-    they expire or until the list's next entry for that pattern, which may be ``remove``; an open end is null.
+    An entry has ``list_name``, ``pattern``, ``action``, ``listed_on`` and ``expires_on``. Those two are timestamps; a
+    date means its midnight in the session's time zone. A pattern is a host, which covers its subdomains, with an
+    optional path, which covers what lies below it. ``block`` and ``allow`` hold until they expire or until the list's
+    next entry for that pattern, which may be ``remove``; an open end is null.
 
-    On one day ``block`` beats ``allow`` beats ``remove``, and then the later expiry wins. A pattern thus has at most
-    a row per day in its window, however often it was listed. Entries without a host, date or known action are
+    At one instant ``block`` beats ``allow`` beats ``remove``, and then the later expiry wins. Entries are put in order
+    a day at a time, so a pattern may be listed any number of times. Those without a host, time or known action are
     ignored, and a null list name is the empty name.
     """
     parsed = entries.selectExpr(
         "coalesce(list_name, '') AS list_name",
         *_parts("pattern"),
-        "date(listed_on) AS valid_from",
-        "date(expires_on) AS expires_on",
+        "timestamp(listed_on) AS valid_from",
+        "timestamp(expires_on) AS expires_on",
         "array_position(array('remove', 'allow', 'block'), lower(action)) AS strength",
     ).where("size(labels) > 0 AND valid_from IS NOT NULL AND strength > 0")
-    daily = parsed.groupBy("list_name", "labels", "segments", "valid_from").agg(
-        *exprs("max(struct(strength, expires_on IS NULL AS is_open, expires_on)) AS entry")
+    instants = parsed.groupBy("list_name", "labels", "segments", "valid_from")
+    strongest = stage_narrow(
+        instants.agg(*exprs("max(struct(strength, expires_on IS NULL AS is_open, expires_on)) AS entry")).selectExpr(
+            "list_name",
+            "concat_ws('/', array_join(labels, '.'), segments) AS pattern",
+            "elt(int(entry.strength), 'remove', 'allow', 'block') AS action",
+            "valid_from",
+            "entry.expires_on AS valid_to",
+            "size(labels) AS n_labels",
+            "size(segments) AS n_segments",
+        )
+    )
+    dated, same_day = strongest.selectExpr("*", "date(valid_from) AS day"), ["list_name", "pattern", "day"]
+    next_day = "lead(min(valid_from)) OVER (PARTITION BY list_name, pattern ORDER BY day) AS next_day"
+    later_that_day = f"lead(valid_from) OVER (PARTITION BY {', '.join(same_day)} ORDER BY valid_from)"
+    return (
+        dated.join(dated.groupBy(*same_day).agg(*exprs(next_day)).hint("merge"), same_day)
+        .withColumn("valid_to", *exprs(f"least({later_that_day}, next_day, valid_to)"))
+        .select(strongest.columns)
+        .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
     )
-    replaced_on = "lead(valid_from) OVER (PARTITION BY list_name, labels, segments ORDER BY valid_from)"
-    return daily.selectExpr(
-        "list_name",
-        "concat_ws('/', array_join(labels, '.'), segments) AS pattern",
-        "elt(int(entry.strength), 'remove', 'allow', 'block') AS action",
-        "valid_from",
-        f"least({replaced_on}, entry.expires_on) AS valid_to",
-        "size(labels) AS n_labels",
-        "size(segments) AS n_segments",
-    ).where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``fetched_at``: whether it is ``blocked``, and the entry that decides.
 
-    Of the entries active on the day of the fetch, in the session's time zone, the one with the longest path decides,
-    then the longest host, then ``block``, then the last list by name. Its ``list_name``, ``pattern``, ``action``,
-    ``valid_from`` and ``valid_to`` are null if there is none, as for a null URL or time, and then nothing is
-    blocked. Repeated rows and null ids each get their row. Either table may be empty.
+    Of the entries active at the instant of the fetch, the one with the longest path decides, then the longest host,
+    then ``block``, then the last list by name. Its ``list_name``, ``pattern``, ``action``, ``valid_from`` and
+    ``valid_to`` are null if there is none, as for a null or empty URL or a null time, and then nothing is blocked.
+    URLs may have any length. Repeated rows and null ids each get their row, and other columns are ignored. Either
+    table may be empty.
 
-    The as-of join sees each pattern and day once, so a host with a third of all captures is no larger than another.
+    One as-of join finds what held when each hour began, and sees each pattern and hour once. A second works within the
+    hour, so the captures of a host with a third of them all are never in one window.
     """
     intervals, deepest = stage_measured(
         validity_intervals(entries), labels="coalesce(max(n_labels), 1)", segments="coalesce(max(n_segments), 0)"
     )
     captures = captures.selectExpr("struct(page_id, url, fetched_at) AS capture")
+    fetched_at, listing = "timestamp(capture.fetched_at)", ["pattern", "list_name"]
     probes = (
-        captures.selectExpr("capture", "date(capture.fetched_at) AS day", *_parts("capture.url"))
-        .where("size(labels) > 0 AND day IS NOT NULL")
+        captures.selectExpr("capture", _hour(fetched_at), *_parts("capture.url"))
+        .where("size(labels) > 0 AND hour IS NOT NULL")
         .selectExpr("*", f"explode(sequence(1, least(size(labels), {deepest['labels']}))) AS n")
         .selectExpr("*", f"explode(sequence(0, least(size(segments), {deepest['segments']}))) AS m")
         .selectExpr("*", "array_join(slice(labels, -n, n), '.') AS host")
-        .selectExpr("capture", "day", "concat_ws('/', host, slice(segments, 1, m)) AS pattern")
+        .selectExpr("capture", "hour", "concat_ws('/', host, slice(segments, 1, m)) AS pattern")
     )
-    listed = intervals.select("pattern", "list_name").distinct()
-    asked = probes.select("pattern", "day").distinct().join(listed, "pattern")
-    active = as_of_join(asked, intervals, ["pattern", "list_name"], at="day", since="valid_from")
+    hours = stage_narrow(probes.drop("capture").distinct().join(intervals.select(*listing).distinct(), "pattern"))
+    carried = as_of_join(hours, intervals, listing, at="hour", since="valid_from").where(_is_active("hour"))
+    begun = intervals.selectExpr("*", _hour("valid_from")).join(hours, [*listing, "hour"], "left_semi")
+    history = stage_narrow(carried.unionByName(begun))
+    asked = probes.join(side_table(history.select(*listing, "hour").distinct()), ["pattern", "hour"]).distinct()
+    active = as_of_join(asked, history, [*listing, "hour"], fetched_at, "valid_from").where(_is_active(fetched_at))
     precedence = "struct(n_segments, n_labels, action, list_name, pattern, valid_from, valid_to)"
-    active = active.where("action IS NOT NULL AND (valid_to IS NULL OR day < valid_to)")
-    rulings = side_table(active.groupBy("pattern", "day").agg(*exprs(f"max({precedence}) AS ruling")))
-    decided = probes.join(rulings, ["pattern", "day"]).groupBy("capture").agg(*exprs("max(ruling) AS ruling"))
+    decided = active.groupBy("capture").agg(*exprs(f"max({precedence}) AS ruling"))
     return captures.join(stage_narrow(decided), "capture", "left").selectExpr(
         "capture.*",
         "ruling.action <=> 'block' AS blocked",
@@ -94,6 +107,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _hour(instant: str) -> str:
+    return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600)) AS hour"
+
+
+def _is_active(instant: str) -> str:
+    return f"action IS NOT NULL AND (valid_to IS NULL OR {instant} < valid_to)"
+
+
 def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows, unchanged, that ``judge_captures`` doesn't block."""
     key = "struct(page_id, url, fetched_at) AS capture"

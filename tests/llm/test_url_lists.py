@@ -2,22 +2,23 @@
 
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pyarrow as pa
+import pytest
 
 from counterweight.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 
 ENTRIES = pa.schema(
     dict.fromkeys(("list_name", "pattern", "action"), pa.string())
-    | dict.fromkeys(("listed_on", "expires_on"), pa.date32())
+    | dict.fromkeys(("listed_on", "expires_on"), pa.timestamp("us", "UTC"))
 )
-CAPTURES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "fetched_on": pa.date32()})
+CAPTURES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "fetched_at": pa.timestamp("us", "UTC")})
 STRENGTH = ("remove", "allow", "block")
 
 
 def day(number):
-    return None if number is None else date(2024, 1, 1) + timedelta(number)
+    return None if number is None else datetime(2024, 1, 1, tzinfo=UTC) + timedelta(number)
 
 
 def table(spark, rows, schema):
@@ -30,8 +31,7 @@ def entries(spark, rows):
 
 def captures(spark, rows):
     fetched = table(spark, [(*row[:2], day(row[2])) for row in rows], CAPTURES)
-    late_in_the_day = "timestamp(fetched_on) + INTERVAL 23 HOURS AS fetched_at"
-    return fetched.selectExpr("*", late_in_the_day, "1 AS capture", "2 AS day")
+    return fetched.selectExpr("*", "1 AS capture", "2 AS hour")
 
 
 def test_entries_become_intervals(spark):
@@ -44,7 +44,8 @@ def test_entries_become_intervals(spark):
         *(("bad", None, "block", 1, None), ("bad", "x", None, 1, None), ("bad", "x", "block", None, None)),
         ("bad", "expired.example", "block", 3, 3),
     ]
-    assert sorted(tuple(row[:5]) for row in validity_intervals(entries(spark, log)).collect()) == [
+    intervals = validity_intervals(entries(spark, log)).toArrow().to_pylist()
+    assert sorted(tuple(row.values())[:5] for row in intervals) == [
         ("", "shop.example/a/b", "allow", day(2), None),
         ("bad", "shop.example", "block", day(1), day(5)),
         ("bad", "shop.example", "block", day(9), day(12)),
@@ -65,7 +66,16 @@ def is_blocked_by_replay(log, place, fetched):
     return bool(active) and max(active)[2] == "block"
 
 
-def test_verdicts_equal_a_replay_of_the_lists(spark):
+def test_times_of_day_count(spark):
+    log = [("a", "brief.test", "block", 9 / 24, None), ("a", "brief.test", "remove", 17 / 24, None)]
+    log.append(("a", "late.test", "block", 23 / 24, None))
+    fetches = [("brief.test", 8.9), ("brief.test", 9), ("brief.test", 3600), ("late.test", 1), ("late.test", 23.5)]
+    rows = captures(spark, [(n, host, hours / 24) for n, (host, hours) in enumerate(fetches)])
+    assert {row.page_id for row in judge_captures(rows, entries(spark, log)).collect() if row.blocked} == {1, 4}
+
+
+@pytest.mark.parametrize("days_per_tick", [1, 1 / 128])
+def test_verdicts_equal_a_replay_of_the_lists(spark, days_per_tick):
     rng = random.Random(0)
     hosts, paths = ("a.example", "www.a.example", "ba.example", "b.test"), ("", "", "/x", "/x/y", "/xy")
 
@@ -75,7 +85,10 @@ def test_verdicts_equal_a_replay_of_the_lists(spark):
     ends = (None, 30)
     log = [(rng.choice("pq"), place(), rng.choice(STRENGTH), rng.randrange(40), rng.choice(ends)) for _ in range(90)]
     fetches = [(n, place(), rng.randrange(45)) for n in range(1500)]
-    judged = judge_captures(captures(spark, [(n, f"https://{p}?q=/x", d) for n, p, d in fetches]), entries(spark, log))
+    judged = judge_captures(
+        captures(spark, [(n, f"https://{where}?q=/x", tick * days_per_tick) for n, where, tick in fetches]),
+        entries(spark, [(*entry[:3], *(tick and tick * days_per_tick for tick in entry[3:])) for entry in log]),
+    )
     expected = {n: is_blocked_by_replay(log, where, fetched) for n, where, fetched in fetches}
     assert {row.page_id: row.blocked for row in judged.collect()} == expected
     assert 300 < sum(expected.values()) < 1200
