@@ -15,6 +15,8 @@ _HEADERS = {
     b"1": re.compile(_COMMON + _LENGTH),
     b"2": re.compile(_COMMON + rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) \d+ (?P<file>\S+) " + _LENGTH),
 }
+# A header of version 2 would also pass for one of version 1 with a long content type, so it is tried first.
+_EITHER = (b"2", b"1")
 _END_OF_HTTP_HEADERS = re.compile(rb"\n\r?\n")
 
 
@@ -78,19 +80,25 @@ class _Source:
 def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
     """The records of a file, one at a time. Each ``filedesc`` record sets the version for those after it.
 
-    After a bad header or a wrong length, reading goes on at the next line that is a header.
+    After a bad header or a wrong length, reading goes on at the next line that is a header. Where a description is
+    damaged or missing, each header tells its version by its own fields.
     """
-    source, version, is_lost = _Source(stream), b"1", False
+    source, versions, is_lost = _Source(stream), _EITHER, False
     try:
         while line := source.line():
             if not line.strip():
                 continue
-            found = _record(source, line, b"1" if line.startswith(b"filedesc:") else version)
-            if isinstance(found, ArcRecord) and line.startswith(b"filedesc:"):
+            is_description = line.startswith(b"filedesc:")
+            versions = _EITHER if is_description else versions
+            found = _record(source, line, versions, is_description)
+            if isinstance(found, Damage):
+                versions = _EITHER
+            elif is_description:
                 version = found.block.partition(b" ")[0]
-                if version not in _HEADERS:
+                if version.isdigit() and version not in _HEADERS:
                     yield Damage(found.offset, "unknown version")
                     return
+                versions = (version,) if version in _HEADERS else _EITHER
             if not (is_lost and found == Damage(found.offset, "bad header")):
                 yield found
             is_lost = isinstance(found, Damage)
@@ -98,14 +106,18 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord | Damage]:
         yield Damage(source.offset, "broken compression")
 
 
-def _record(source: _Source, line: bytes, version: bytes) -> ArcRecord | Damage:
-    offset, header = source.offset - len(line), _HEADERS[version].fullmatch(line)
+def _record(source: _Source, line: bytes, versions: tuple[bytes, ...], is_description: bool) -> ArcRecord | Damage:
+    offset = source.offset - len(line)
+    header = next(filter(None, (_HEADERS[version].fullmatch(line) for version in versions)), None)
     if not header:
         return Damage(offset, "bad header")
     fields = {name: value.decode(errors="replace") for name, value in header.groupdict().items()}
     length, digits = int(fields.pop("length")), fields.pop("date")
     data = source.take(length + 1)
-    if len(data) < length or data[length:] not in (b"\n", b"\r", b""):
+    if is_description and len(data) > length and data[:length].endswith((b"\n\n", b"\n\r\n")):
+        # Some crawlers count the blank line that closes the description as part of it.
+        source.give_back(data[length:])
+    elif len(data) < length or data[length:] not in (b"\n", b"\r", b""):
         source.give_back(data)
         return Damage(offset, "wrong length")
     try:

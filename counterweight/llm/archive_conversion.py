@@ -88,7 +88,8 @@ def convert_arc(
 
     Returns per file its ``arc_path``, the new ``path``, and ``n_records``, ``n_revisits`` and ``n_damaged``;
     ``index_arc`` tells where the damage is. A file appears whole or not at all, with the same bytes on every attempt.
-    Null and repeated paths are skipped, an empty file gives an empty archive, and no files give no rows.
+    Null and repeated paths are skipped, an empty file gives an empty archive, and no files give no rows. Records
+    of any length are kept whole, and other columns are ignored.
 
     Args:
         min_revisit_bytes: Responses with a smaller payload are always stored whole.

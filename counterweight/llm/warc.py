@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from counterweight.llm.batches import rows_to_batches
 from counterweight.llm.storage import open_unzipped
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import salted_join, spread
+from counterweight.sources.scratch import stage
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -82,6 +83,29 @@ def read_warc(files: DataFrame) -> DataFrame:
     )
 
 
+def resolve_revisits(records: DataFrame, capture_id: str = "target_uri") -> DataFrame:
+    """The captures among the records of ``read_warc``, each traced to the record that stores its payload.
+
+    Every capture has its ``capture_id``, which is SQL on a record's columns, its ``record_type``, and the
+    ``payload_bytes`` and bare ``payload_digest`` of its full payload. A revisit also has the capture it ``refers_to``;
+    that and the size are null if the original isn't among the records. Repeated records each get their row, and other
+    columns are ignored. No payload is shuffled, and the revisits of one original are spread over the cluster.
+    """
+    captures = stage(
+        records.where("record_type IN ('response', 'resource', 'revisit')").selectExpr(
+            f"{capture_id} AS capture_id",
+            "bigint(length(payload)) AS payload_bytes",
+            "substring_index(payload_digest, ':', -1) AS payload_digest",
+            "record_type",
+            "IF(record_type = 'revisit', refers_to, record_id) AS stored_as",
+        )
+    )
+    stored, revisits = captures.where("record_type != 'revisit'"), captures.where("record_type = 'revisit'")
+    originals = stored.selectExpr("stored_as", "payload_bytes", "capture_id AS refers_to").dropDuplicates(["stored_as"])
+    resolved = salted_join(revisits.drop("payload_bytes"), originals, ["stored_as"], "capture_id", "left")
+    return stored.unionByName(resolved, allowMissingColumns=True).drop("stored_as")
+
+
 def by_file(files: DataFrame) -> DataFrame:
     """The distinct paths of a table, dealt out over the cluster."""
     return spread(files.select("path").dropna(), "path").distinct()

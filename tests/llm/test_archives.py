@@ -2,12 +2,13 @@
 
 import gzip
 import io
+import random
 
 import pytest
 
 from counterweight.llm.arc import Damage, read_arc
 from counterweight.llm.archive_conversion import convert_arc, index_arc, list_archives
-from counterweight.llm.warc import digest, parse_warc, read_warc, warc_record
+from counterweight.llm.warc import digest, parse_warc, read_warc, resolve_revisits, warc_record
 
 HEADERS = b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\n\r\n"
 TRICKY = b"\r\n\r\nWARC/1.1\r\n\nhttp://inner.example/ 192.0.2.9 19990101000000 text/html 3\nabc\n\xff\x00"
@@ -51,6 +52,40 @@ def test_reading_goes_on_after_damage():
     assert [item[-1] for item in read_arc(cut)][1:] == [b"good", "broken compression"]
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "opening"),
+    [
+        (b" 23\n", b" 24\n", "filedesc://old.arc"),
+        (b"2 0 Test", b"? 0 Test", "filedesc://old.arc"),
+        (b" 23\n", b" 5\n", "wrong length"),
+        (b"19960923", b"1996-9-2", "bad header"),
+    ],
+)
+def test_a_damaged_description_never_changes_the_version(old, new, opening):
+    capture = ("http://a.example/", "20010203040506", b"good")
+    description, second = archive(2, capture)
+    found = list(read_arc(io.BytesIO(b"".join([*archive(1, capture), description.replace(old, new), second]))))[2:]
+    assert [item[1] for item in found] == [opening, capture[0]]
+    assert (found[1].fields["content_type"], found[1].fields["checksum"]) == ("text/html", "c0ffee")
+
+
+def test_revisits_resolve_to_the_earliest_capture_of_their_payload(spark, tmp_path):
+    rng, first_with, expected = random.Random(0), {}, []
+    payloads = rng.choices([b"", TRICKY, *(b"page %d" % n for n in range(30))], [5, 20, *[1] * 30], k=120)
+    captures = [(f"http://a.example/{n}", f"{1900 + n}0101000000", HEADERS + own) for n, own in enumerate(payloads)]
+    for part in range(3):
+        (tmp_path / f"{part}.arc").write_bytes(b"".join(archive(1 + part % 2, *captures[part::3][::-1])))
+    for (url, *_), payload in zip(captures, payloads):
+        original = first_with.setdefault(payload, url)
+        kind = ("response", None) if original == url else ("revisit", original)
+        expected.append((url, len(payload), digest(payload).removeprefix("sha1:"), *kind))
+    records = read_warc(convert_arc(list_archives(spark, f"{tmp_path}/*.arc"), f"{tmp_path}/warc"))
+    assert sorted(resolve_revisits(records.selectExpr("*", "1 AS salt")).collect()) == sorted(expected)
+    orphans = resolve_revisits(records.where("record_type = 'revisit'"))
+    assert {(row.payload_bytes, row.refers_to) for row in orphans.collect()} == {(None, None)}
+    assert resolve_revisits(records.limit(0)).isEmpty()
+
+
 def test_an_altered_warc_record_is_refused():
     written = gzip.decompress(warc_record({"WARC-Type": "resource"}, b"payload", 1))
     with pytest.raises(ValueError, match="digest"):
