@@ -24,6 +24,8 @@ Matches = Callable[[int, np.ndarray], np.ndarray]
 
 _GUESTS_PER_BLOCK = 16
 _SECOND_PASS_SCALE = 4
+# How often the likeliest links are made first, so that more members can be weeded out before all blocks have to meet.
+_SHORTCUTS = 3
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,9 @@ class GroupLinker:
     Attributes:
         payload: Per ``node``, the columns that ``matcher`` reads.
         matcher: Prepares the test for a block of those rows.
-        may_link_outside: Of rows of ``node`` and ``component``, gives at least every node that has a link of
-            interest into another component.
+        may_link_outside: Of rows of ``group``, ``node`` and ``component``, gives at least every group and node with a
+            link of interest into another component of that group, and a small ``tile`` where it is likely to find
+            that link, or null.
     """
 
     payload: DataFrame
@@ -91,14 +94,20 @@ class GroupLinker:
         split = dealt.where("n_blocks > 1")
         return components if split.isEmpty() else self._settle(split, components)
 
-    def _settle(self, split: DataFrame, components: DataFrame) -> DataFrame:
+    def _settle(self, split: DataFrame, components: DataFrame, shortcuts: int = _SHORTCUTS) -> DataFrame:
         """Add the links between members of one group that haven't met and aren't connected yet."""
         labelled = split.join(components, "node", "left")
         labelled = stage_narrow(labelled.selectExpr("group", "node", "weight", "coalesce(component, node) component"))
         unsettled, n_copies = self._unsettled(labelled)
         if n_copies > self.blocks.copies:
-            hopeful = self.may_link_outside(unsettled.select("node", "component").distinct())
-            unsettled, n_copies = self._unsettled(stage_narrow(labelled.join(hopeful, "node", "left_semi")))
+            hopeful = stage_narrow(labelled.join(self.may_link_outside(unsettled), ["group", "node"]))
+            unsettled, n_copies = self._unsettled(hopeful)
+        if n_copies > self.blocks.copies and shortcuts:
+            visits = unsettled.where("tile IS NOT NULL").selectExpr("node", "component", "array(tile) AS tiles")
+            if (links := stage_narrow(self._link(visits.distinct()))).count():
+                return self._settle(
+                    hopeful.drop("component"), connected_components(components.unionByName(links)), shortcuts - 1
+                )
         if not n_copies:
             return components
         draw = "xxhash64(group, node)"

@@ -24,8 +24,12 @@ from counterweight.llm.linking import Blocks, GroupLinker, Matches
 from counterweight.llm.minhash import BBitMinHash
 from counterweight.llm.tables import side_table, stage_narrow
 from counterweight.llm.words import Words
+from counterweight.operators.relational import salted_join
 from counterweight.sources.scratch import stage
 
+# A shingle that no more texts have is rare.
+_RARE_HOLDERS = 32
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -97,7 +101,8 @@ def find_near_duplicates(
 
     A null text, or one without words, has an empty set and links with nothing. Rows that repeat an id are one
     document, which links through any of its texts and reports the largest set. Rows without an id can't be named
-    and are left out. An empty table gives no rows.
+    and are left out. Texts of any length are compared whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     use_small_batches(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS node", f"{TEXT} AS text")
@@ -130,9 +135,11 @@ def find_near_duplicates(
 
 
 def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Keep the nodes that share enough of their shingles with other components to reach the threshold.
+    """Keep the members of each group that share enough of their shingles with other components to reach the threshold.
 
-    This is exact and linear. It empties the buckets of unrelated texts that merely have a passage in common.
+    A shingle that no other component has counts against any such link, and so do the partner's, who has at least the
+    group's fewest. This is exact and linear. It empties the buckets of unrelated texts that have a passage in common,
+    and of templated pages that all fall just short of each other. A member's ``tile`` is its rarest shared shingle.
     """
 
     @arrow_udf("array<long>")
@@ -140,12 +147,18 @@ def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: Data
         sets = map(resemblance.shingle_sets, chunks(batch))
         return pa.concat_arrays([pa.ListArray.from_arrays(bounds, values.view(np.int64)) for values, bounds in sets])
 
-    members = texts.join(side_table(labelled), "node")
+    members = texts.join(side_table(labelled.select("node", "component").distinct()), "node")
     sets = stage(members.select("node", "component", shingle_sets("text").alias("own")))
     shingles = sets.selectExpr("node", "component", "bigint(size(own)) AS n", "explode(own) AS shingle")
-    shared = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS shared")).where("shared")
-    counts = shingles.join(stage_narrow(shared), "shingle", "left_semi").groupBy("node", "n").count()
-    return counts.where(f"100 * count >= {resemblance.percent} * n").select("node")
+    holders = f"shiftleft(least(count(*), {_RARE_HOLDERS + 1}), 56) | shiftrightunsigned(shingle, 8) AS rarity"
+    shared = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS shared", holders))
+    per_node = shingles.join(stage_narrow(shared.where("shared")), "shingle").groupBy("node", "n")
+    counts = per_node.agg(*exprs("count(*) AS count", f"min(IF(rarity >> 56 <= {_RARE_HOLDERS}, rarity, NULL)) tile"))
+    enough = counts.where(f"100 * count >= {resemblance.percent} * n")
+    hopeful = stage_narrow(labelled.select("group", "node").join(enough, "node"))
+    fewest = hopeful.groupBy("group").agg(*exprs("greatest(min(n - count), 0) AS n_foreign"))
+    judged = salted_join(hopeful, fewest, ["group"], "node")
+    return judged.where(f"100 * count >= {resemblance.percent} * (n + n_foreign)").select("group", "node", "tile")
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:

@@ -66,11 +66,29 @@ def test_links_between_blocks_of_a_large_group_are_not_lost(spark):
         halves = block["half"].to_numpy()
         return lambda row, others: halves[others] == halves[row]
 
+    def everyone(labelled):
+        return labelled.selectExpr("group", "node", "bigint(NULL) AS tile")
+
     nodes = spark.range(1500).selectExpr("id AS node", "id div 2 AS half", "0 AS group", "0 AS n_bytes")
-    linker = GroupLinker(nodes.select("node", "half"), same_half, lambda labelled: labelled.select("node"), Blocks(64))
+    linker = GroupLinker(nodes.select("node", "half"), same_half, everyone, Blocks(64))
     assert sorted(map(tuple, linker.components(nodes).collect())) == [(n + 1, n) for n in range(0, 1500, 2)]
 
 
+def test_templated_pages_just_under_the_threshold_never_meet_block_by_block(spark, monkeypatch):
+    pages = [f"{text(1, 300)} {text(1000 + n, 29)}" for n in range(400)]
+    pages += [f"{page} more" for page in pages[:100]]
+    link, n_placed = GroupLinker._link, []
+
+    def counted(linker, placed):
+        n_placed.append(placed.selectExpr("coalesce(max(size(tiles)), 0)").first()[0])
+        return link(linker, placed)
+
+    monkeypatch.setattr(GroupLinker, "_link", counted)
+    found = find_near_duplicates(documents(spark, list(enumerate(pages))), Resemblance(3, 85), Blocks(n_bytes=8192))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {n: n % 400 for n in range(500)}
+    assert max(n_placed) <= 2
+
+
 def test_a_long_chain_and_a_hub_are_each_one_component(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 300)), (7000, 7000)]
