@@ -87,7 +87,8 @@ def concatenate_documents(docs: DataFrame, tokens: TokenFormat) -> DataFrame:
 
     Returns ``doc_id``, ``sequence_id``, ``offset`` and ``ids`` for every part of a document in a sequence. Null
     ids come first and equal ids are ordered by a hash of the text, so the result doesn't depend on partitioning.
-    Repeated rows each count, and a null or empty text is the end id alone.
+    Repeated rows each count, and a null or empty text is the end id alone. A text of any length runs on over as many
+    sequences as it needs. Other columns are ignored, and an empty table gives no rows.
     """
     spark, length, width = docs.sparkSession, tokens.sequence_length, tokens.id_bytes
 

@@ -40,7 +40,7 @@ class TokenCache:
 
         The cache is searched by digest alone. Texts are read again only if there are misses, and of equal ones
         only one is encoded. A null text is empty, with no tokens. Repeated rows and null ids each get their row,
-        and an empty table gives none.
+        and an empty table gives none. Texts of any length are counted whole, and other columns are ignored.
         """
         contents = self._contents(docs)
         keys = stage(contents.drop("content"))

@@ -38,7 +38,8 @@ def test_no_text_can_pass_for_markup(turns, template):
     ((formatted, spans),) = trace(template, turns)
     assert template.parse(formatted) == turns
     assert [(span.role, unescape(formatted[span.text_start : span.text_end])) for span in spans] == turns
-    assert [formatted[span.start : span.end] for span in spans] == [template.render([template.escape(t)]) for t in turns]
+    pieces = [template.render([template.escape(turn)]) for turn in turns]
+    assert [formatted[span.start : span.end] for span in spans] == pieces
 
 
 def test_ordinary_backslashes_and_brackets_stay():
@@ -54,8 +55,8 @@ def test_ordinary_backslashes_and_brackets_stay():
 def test_a_closing_tag_is_not_a_rewrite(n_turns):
     turns = dialogue(n_turns)
     ((formatted, spans),) = trace(ChatTemplate(closed, ("<s>", "</s>", "<end>")), turns)
-    pieces = [f"<{role}>{said}<end>" for role, said in turns]
-    assert [formatted[span.start : span.end] for span in spans] == ["<s>" + pieces[0], *pieces[1:-1], pieces[-1] + "</s>"]
+    first, *middle, last = (f"<{role}>{said}<end>" for role, said in turns)
+    assert [formatted[span.start : span.end] for span in spans] == [f"<s>{first}", *middle, f"{last}</s>"]
     assert [(span.turn, formatted[span.text_start : span.text_end]) for span in spans] == [
         (n, turn.text) for n, turn in enumerate(turns)
     ]

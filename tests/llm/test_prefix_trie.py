@@ -52,7 +52,8 @@ def conversations():
 @pytest.mark.parametrize("block_paths", [3, 50, 1000])
 def test_nodes_equal_brute_force_wherever_the_blocks_end(spark, conversations, block_paths):
     table = spark.createDataFrame([*conversations, (None, [("user", "lost")])], SCHEMA)
-    trie = build_prefix_trie(table.selectExpr("*", "'extra' AS path", "1 AS depth", "2 AS turn"), block_paths=block_paths)
+    clashing = table.selectExpr("*", "'extra' AS path", "1 AS depth", "2 AS turn")
+    trie = build_prefix_trie(clashing, block_paths=block_paths)
     assert node_rows(trie) == brute_force(conversations)
     nodes = {row.node_id: row for row in trie.nodes.collect()}
     assert all(nodes[row.parent_id][:2] == (row.parent_conv_id, row.depth - 1) for row in nodes.values() if row.depth)
@@ -68,7 +69,8 @@ def test_a_spine_that_never_contracts_and_parents_too_many_to_broadcast(spark, m
 
 def test_turns_are_gathered_in_a_defined_order(spark):
     rows = [(1, 1, "b", "x"), (1, 1, "a", "y"), (1, None, None, None), (1, 0, "a", "z"), (1, 0, "a", "z")]
-    table = spark.createDataFrame([*rows, (None, 0, "a", "lost")], ROW_SCHEMA).selectExpr("*", "1 AS said", "2 AS turns")
+    table = spark.createDataFrame([*rows, (None, 0, "a", "lost")], ROW_SCHEMA)
+    table = table.selectExpr("*", "1 AS said", "2 AS turns")
     assert gather_turns(table).collect() == [(1, [("", ""), ("a", "z"), ("a", "z"), ("a", "y"), ("b", "x")])]
 
 

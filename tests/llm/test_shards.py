@@ -1,5 +1,6 @@
 """The keyed permutation, and shards read back token for token."""
 
+import hashlib
 from dataclasses import replace
 
 import numpy as np
@@ -26,6 +27,33 @@ def test_permutation_is_a_bijection_with_an_inverse(size):
     assert sorted(slots) == permutation.backward(slots).tolist() == list(range(size))
 
 
+def slot_by_hand(number, size, key):
+    half, stream = ((size - 1).bit_length() + 1) // 2, hashlib.shake_128(key.encode()).digest(64)
+    left, right = divmod(number, 2**half)
+    for start in range(0, 64, 8):
+        mixed = (right + int.from_bytes(stream[start : start + 8], "little")) % 2**64
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * multiplier % 2**64
+        left, right = right, left ^ mixed % 2**half
+    slot = right * 2**half + left
+    return slot if slot < size else slot_by_hand(slot, size, key)
+
+
+@pytest.mark.parametrize("size", [300, 10**13 + 7])
+def test_slots_equal_a_network_on_plain_integers(size):
+    slots = FeistelPermutation(size, "key").forward(np.arange(300))
+    assert slots.tolist() == [slot_by_hand(number, size, "key") for number in range(300)]
+
+
+def test_different_texts_under_one_id_are_all_written_in_one_order(spark, tokens, tmp_path):
+    rows, streams = [(1, text(n, 20)) for n in range(4)], []
+    for name, arrival in (("a", rows), ("b", rows[::-1])):
+        write_shards(concatenate_documents(documents(spark, arrival), tokens), f"{tmp_path}/{name}", tokens, "key")
+        streams.append([token for ids in read_sequences(f"{tmp_path}/{name}") for token in ids if token != END])
+    assert streams[0] == streams[1]
+    assert sorted(streams[0]) == sorted(token for _, content in rows for token in library_encoder(BYTES)(content))
+
+
 def test_keys_give_unrelated_orders_at_any_size():
     numbers = np.arange(20_000)
     orders = [FeistelPermutation(10**13 + 7, key).forward(numbers) for key in ("a", "b")]
