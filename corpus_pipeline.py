@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter, de-duplicate, decontaminate, redact and pack.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given,
-whatever their names, and an empty table stays empty throughout.
+whatever their names. Every stage reads texts whole, however long, and an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession

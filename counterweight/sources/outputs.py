@@ -39,7 +39,8 @@ class GroupedOutput:
         if base.content:
             index = index.unionByName(self._index(base).join(groups, self.keys, "left_anti"))
         index.write.parquet(f"{draft}/groups")
-        live = dict(self._spark.read.schema(index.schema).parquet(f"{draft}/groups").groupBy("version").count().collect())
+        saved = self._spark.read.schema(index.schema).parquet(f"{draft}/groups")
+        live = dict(saved.groupBy("version").count().collect())
         held = {old: sizes | {"live": live[old]} for old, sizes in (base.content or {}).items() if old in live}
         self._root.rename(f".{name}", name)
         self._versions.commit(base, held | {name: dict.fromkeys(("written", "live"), live.get(name, 0))})

@@ -89,9 +89,9 @@ def cube_lines(spark: SparkSession, cube_path: str, grid_path: str, run_name: st
 
 def _lines_by_counterparty(files: DataFrame) -> DataFrame:
     """Lines with a ``line_no`` that rises through each counterparty's files. Allowing gaps saves a sort."""
-    counterparty = f"try_cast(regexp_extract(file, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT)"
+    counterparty = f"coalesce(try_cast(regexp_extract(file, r'{_COUNTERPARTY_FOLDER}', 1) AS BIGINT), 0)"
     by_name = "PARTITION BY counterparty ORDER BY file"
-    owned = files.selectExpr("*", f"coalesce({counterparty}, 0) AS counterparty", "regexp_extract(file, '(.*)/') folder")
+    owned = files.selectExpr("*", f"{counterparty} AS counterparty", "regexp_extract(file, '(.*)/') AS folder")
     numbered = owned.selectExpr(
         "* EXCEPT (folder)",
         f"row_number() OVER ({by_name}) AS file_no",
