@@ -1,219 +1,145 @@
 """Short-rate models fitted to the at-the-money swaption prices of every curve and day.
 
-Each model has a closed-form approximation of such a price. The quotes are expanded by a grid of candidate shapes,
-and one aggregate per candidate gives its best volatility and its error. ``prices`` are rows of ``quote_prices``.
+The search goes from coarse to fine. A few hundred shapes are tried on a linear approximation of the price, where one
+aggregate per shape gives its best volatility. Those are only starting points: each is refined on accurate prices,
+anywhere within the parameters' bounds, and a last aggregate keeps the best. ``prices`` are rows of ``quote_prices``.
 """
 
 import math
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from counterweight.functions.curves import log_factor
 from counterweight.functions.numerics import find_root, normal_cdf
-from counterweight.functions.sql import array_of, exprs, literal
-from counterweight.operators.records import union_batches
+from counterweight.functions.sql import array_of, exprs
 from counterweight.operators.relational import spread
+from counterweight.operators.short_rates import LOGNORMAL, Quotes, short_rate_model
+from counterweight.sources.scratch import stage
 
 CURVE_KEYS = ["curve_name", "as_of"]
-MAX_PARAMETER = 2.0
-
-# The mean reversions that are tried. The first is as good as none, which is the Ho-Lee model.
-_SPEEDS = (1e-6, *(MAX_PARAMETER / 1.15**n for n in range(41, -1, -1)))
-# For a second factor: its volatility relative to the first's, and their correlation.
-_RATIOS = tuple(1.1**n for n in range(-13, 20))
-_CORRELATIONS = (-1, -0.98, -0.93, -0.85, -0.7, -0.4, 0.3)
+MODEL_NAMES = ("hull_white", LOGNORMAL, "g2")
+MIN_PARAMETER, MAX_PARAMETER = 1e-8, 2.0
+
+_FIT_KEYS = [*CURVE_KEYS, "model_name"]
+# Starting points: mean reversions, and for a second factor its correlation and its volatility relative to the first's.
+_SPEEDS = (0.001, 0.04, 0.1, 0.2, 0.4, 0.9, 1.9)
+_CORRELATIONS = (-1, -0.85, 0)
+_RATIOS = (0.5, 1, 1.4, 2, 3.5)
 # Two opposite factors of nearly one speed cancel at some horizon, which gives humps. These horizons are tried.
-_NEAR_SPEED = 0.005
-_HORIZONS = tuple(1.5 + math.sinh(n / 10) / 2 for n in range(-40, 41))
-# Lognormal prices grow more slowly than the volatility, so these multiples of the linear estimate are tried.
-_STRETCHES = tuple(1.01**n for n in range(-5, 90))
-_EARLY_STEPS = 6
-_VOL_PENALTY = 5e-5
-
-_EXPIRY = "(expiry_months / 12D)"
-_PAYMENTS = "sequence(1, size(factors) - 1)"
-# The columns with the speed of each of two factors, and with how far it moves the swap.
-_MOVES = (("a", "x"), ("b", "y"))
-
-
-def _over_payments(term: str, index: str = "k") -> str:
-    return f"aggregate({_PAYMENTS}, 0D, (sum_{index}, {index}) -> sum_{index} + {term})"
-
-
-def _decayed(speed: str, years: str) -> str:
-    """The integral of ``exp(-speed * t)`` over some years."""
-    return f"(-expm1(-({speed}) * ({years})) / ({speed}))"
+_NEAR_SPEED = 0.01
+_HORIZONS = tuple(0.25 * 1.15**n for n in range(30))
+# The refinement stops once a step improves the root mean square error by less.
+_LEAST_GAIN = 1e-5
 
 
-def _duration(speed: str) -> str:
-    """How far the swap's value moves per unit of a factor that adds to the short rate."""
-    flow = "(forward_rate / 2 + IF(k = size(factors) - 1, 1, 0)) * factors[k]"
-    return _over_payments(f"{flow} * {_decayed(speed, 'k / 2D')}")
-
-
-def _covariance(speed: str, move: str, other_speed: str, other_move: str) -> str:
-    """At expiry, of what two factors on the same shocks do to the swap's value."""
-    return f"{move} * {other_move} * {_decayed(f'{speed} + {other_speed}', _EXPIRY)}"
-
-
-def _normal_price(variance: str) -> str:
-    """In a Gaussian model the swap's value is nearly normal."""
-    return f"sqrt(greatest({variance}, 0D) / (2 * pi()))"
+def calibrate(prices: DataFrame) -> DataFrame:
+    """Per curve, day and model: ``n_quotes``, the ``parameters``, and the root mean square relative ``fit_error``.
 
+    The parameters are speed and volatility, then for ``g2`` those of its second factor and the correlation.
+    ``model_prices`` are in the order of expiry and length. A lognormal short rate is positive, so it has no parameters
+    for a curve whose factors don't keep falling. A day's quotes on one curve are bounded by the possible tenors.
+    """
+    quotes = "sort_array(collect_list(struct(expiry_months, length_months, forward_rate, price))) AS quotes"
+    surfaces = prices.groupBy(*CURVE_KEYS).agg(*exprs(quotes, "first(curve) AS curve", "median(volatility) AS typical"))
+    lognormal = surfaces.where("forall(curve, piece -> piece.rate > 0)").selectExpr(
+        "*", f"'{LOGNORMAL}' AS model_name", "array(0.1D, typical) AS start"
+    )
+    starts = surfaces.join(_gaussian_starts(prices), CURVE_KEYS).unionByName(lognormal)
+    schema = "curve_name STRING, as_of DATE, model_name STRING, fit_error DOUBLE, parameters ARRAY<DOUBLE>"
+    refined = spread(starts, *_FIT_KEYS, "start").mapInArrow(_refine, f"{schema}, model_prices ARRAY<DOUBLE>")
+    best = refined.groupBy(*_FIT_KEYS).agg(*exprs("min(struct(fit_error, parameters, model_prices)) AS best"))
+    names = f"explode({array_of(MODEL_NAMES)}) AS model_name"
+    fits = surfaces.selectExpr(*CURVE_KEYS, names, "bigint(size(quotes)) AS n_quotes").join(best, _FIT_KEYS, "left")
+    return stage(fits.select(*_FIT_KEYS, "n_quotes", "best.parameters", "best.fit_error", "best.model_prices"))
 
-def _lognormal_shape(prices: DataFrame, speeds: str) -> DataFrame:
-    """For each ``speed`` in an array, add the figures from which ``_lognormal_deviation`` follows.
 
-    The swap rate is nearly lognormal, with an ``elasticity`` to the factor. Discounting weighs against high rates,
-    which to first order narrows the factor at expiry (``narrowing``) and damps its later effect (``damping``).
-    """
-    fading = f"exp(-speed * (k - 1) / 2) * 2 * {_decayed('speed', '0.5D')}"
-    start, middle, end = (f"({_EXPIRY} * (j - {back}) / {_EARLY_STEPS})" for back in ("1D", "0.5D", "0D"))
-    early_steps = f"sequence(1, {_EARLY_STEPS})"
-    loading = f"{_decayed('2 * speed', middle)} * exp(speed * ({middle} - {_EXPIRY})) / variance"
-    before_expiry = f"aggregate({early_steps}, 0D, (total, j) -> total + early_interest[j - 1] * pow({loading}, 2))"
-    after_expiry = _over_payments("interest[k - 1] * fading[k - 1] * fading[k - 1] * annuities[k - 1] / annuity")
-    at_stake = "(forward_rate * annuities[k - 1] + element_at(factors, -1))"
-    share = f"interest[k - 1] * fading[k - 1] * {at_stake} / (annuity * forward_rate)"
-    covariance = f"interest[k - 1] * {_decayed('2 * speed', '(k - 0.5D) / 2')}"
-    advanced = f"array(sums[0] + {covariance}, sums[1] + {share} * (sums[0] + {covariance} / 2))"
+def implied_volatilities(prices: DataFrame, fitted: DataFrame) -> DataFrame:
+    """Each quote's ``model_volatility`` under every fitted model, and its ``error`` against the quoted one."""
+    in_order = f"PARTITION BY {', '.join(CURVE_KEYS)} ORDER BY expiry_months, length_months"
+    quotes = prices.selectExpr("*", f"row_number() OVER ({in_order}) - 1 AS place")
+    modelled = fitted.selectExpr(*_FIT_KEYS, "posexplode(model_prices) AS (place, model_price)")
+    half = find_root(lambda d1: f"2 * {normal_cdf(d1)} - 1 - share", 0, 8, guess="1.25D * share")
     return (
-        prices.selectExpr(
-            "*",
-            f"transform({early_steps}, j -> {log_factor('curve', start)} - {log_factor('curve', end)}) early_interest",
-            f"transform({_PAYMENTS}, k -> ln(factors[k - 1] / factors[k])) AS interest",
-            f"transform({_PAYMENTS}, k -> {_over_payments('IF(j >= k, factors[j] / 2, 0D)', 'j')}) AS annuities",
-        )
-        .selectExpr("*", f"explode({speeds}) AS speed")
-        .selectExpr("*", f"{_decayed('2 * speed', _EXPIRY)} variance", f"transform({_PAYMENTS}, k -> {fading}) fading")
+        spread(quotes.join(modelled, [*CURVE_KEYS, "place"]), *_FIT_KEYS)
+        .selectExpr("*", "model_price / (annuity * forward_rate) AS share")
         .selectExpr(
-            "*",
-            f"{before_expiry} + {after_expiry} AS narrowing",
-            f"{_over_payments(share)} AS elasticity",
-            f"aggregate({_PAYMENTS}, array(0D, 0D), (sums, k) -> {advanced})[1] AS damping",
+            *_FIT_KEYS,
+            *("expiry_months", "length_months", "volatility"),
+            f"2 * {half} / sqrt(expiry_months / 12D) AS model_volatility",
         )
+        .selectExpr("*", "model_volatility - volatility AS error")
     )
 
 
-def _lognormal_deviation(vol: str) -> str:
-    """The Black volatility of the swap rate, times the root of the expiry."""
-    squared = f"pow({vol}, 2)"
-    return f"elasticity / (1 + {squared} * damping / elasticity) / sqrt(1 / ({squared} * variance) + narrowing)"
-
-
-def _scaled_to_fit(ratios: DataFrame, shape: Sequence[str]) -> DataFrame:
-    """Least squares for prices that are ``ratio`` times the market's per unit of volatility: ``vol`` and ``misfit``."""
-    sums = ratios.groupBy(*CURVE_KEYS, *shape).agg(*exprs("avg(ratio) AS mean", "avg(ratio * ratio) AS square"))
-    scaled = sums.selectExpr("*", f"least(try_divide(mean, square), {literal(MAX_PARAMETER)}) AS vol")
-    return scaled.selectExpr("*", "1 - 2 * vol * mean + vol * vol * square AS misfit")
+def _gaussian_starts(prices: DataFrame) -> DataFrame:
+    """The best ``start`` with one factor, with a hump, and for each correlation, if swap values were normal."""
 
+    def decayed(speed: str, years: str = "expiry_months / 12D") -> str:
+        return f"(-expm1(-({speed}) * {years}) / ({speed}))"
 
-def _best(candidates: DataFrame, model_name: str, *parameters: str) -> DataFrame:
-    """Near ties go to the lower volatility, where the approximations are best, not to the order of summation."""
-    listed = ", ".join(f"round({parameter}, 12)" for parameter in parameters)
-    score = f"round(misfit + {literal(_VOL_PENALTY)} * vol * vol, 12)"
-    best = f"min(struct({score}, array({listed}) AS parameters, round(greatest(misfit, 0D), 12) AS misfit)) AS best"
-    chosen = candidates.groupBy(*CURVE_KEYS, *exprs(f"{model_name} AS model_name")).agg(*exprs(best))
-    return chosen.selectExpr("* EXCEPT (best)", "best.parameters", "sqrt(best.misfit) AS fit_error")
-
-
-def _one_factor_candidates(prices: DataFrame) -> DataFrame:
-    price = _normal_price(_covariance("speed", "duration", "speed", "duration"))
-    speeds = prices.selectExpr("*", f"explode({array_of(_SPEEDS)}) AS speed")
-    durations = speeds.selectExpr("*", f"{_duration('speed')} AS duration")
-    return _scaled_to_fit(durations.selectExpr("*", f"try_divide({price}, price) AS ratio"), ["speed"])
-
-
-def fit_gaussian_models(prices: DataFrame) -> DataFrame:
-    """Per curve and day, the ``speed``, ``vol`` and ``fit_error`` of the best Ho-Lee and Hull-White models."""
-    name = f"IF(speed = {literal(_SPEEDS[0])}, 'ho_lee', 'hull_white')"
-    fitted = _best(_one_factor_candidates(prices.where("price > 0")), name, "speed", "vol")
-    return fitted.selectExpr("* EXCEPT (parameters)", "parameters[0] AS speed", "parameters[1] AS vol")
-
-
-def _fit_two_factors(prices: DataFrame) -> DataFrame:
-    durations = f"transform({array_of(_SPEEDS[::3])}, speed -> struct(speed, {_duration('speed')}))"
-    kept = (*CURVE_KEYS, "expiry_months", "price")
-    apart = (
-        prices.selectExpr(*kept, f"explode(array({durations})) AS durations")
-        .selectExpr("*", "inline(durations) AS (a, x)")
-        .selectExpr("* EXCEPT (durations)", "inline(durations) AS (b, y)")
-        .where("2 * a < b AND b > 0.05")
-        .selectExpr("*", f"explode({array_of(_CORRELATIONS)}) AS rho")
-        .selectExpr("*", f"IF(rho < -0.9, {array_of(_RATIOS)}, {array_of(_RATIOS[::3])}) AS relatives")
-    )
-    close = (
-        prices.selectExpr("*", f"explode({array_of(_SPEEDS[:-1])}) AS a")
-        .selectExpr("*", f"a + {literal(_NEAR_SPEED)} AS b")
-        .selectExpr(*kept, "a", "b", f"{_duration('a')} AS x", f"{_duration('b')} AS y", "-1D AS rho")
-        .selectExpr("*", f"{array_of(math.exp(_NEAR_SPEED * years) for years in _HORIZONS)} AS relatives")
-    )
-    variances = ", ".join(_covariance(*one, *other) for one, other in combinations_with_replacement(_MOVES, 2))
-    variance = "first + relative * (2 * rho * shared + relative * second)"
-    ratios = (
-        spread(apart.unionByName(close), *CURVE_KEYS, "a")
-        .selectExpr("*", f"inline(array(struct({variances}))) AS (first, shared, second)")
-        .selectExpr("*", "explode(relatives) AS relative")
-        .selectExpr("*", f"try_divide({_normal_price(variance)}, price) AS ratio")
-    )
-    candidates = _scaled_to_fit(ratios, ["a", "b", "relative", "rho"]).where(f"vol * relative <= {MAX_PARAMETER}")
-    return _best(candidates, "'g2'", "a", "vol", "b", "vol * relative", "rho")
-
-
-def _fit_lognormal(prices: DataFrame) -> DataFrame:
-    """A lognormal short rate is positive, so it can't reproduce a curve whose factors don't keep falling."""
-    falling = prices.where("forall(curve, piece -> piece.rate > 0)")
-    alike = f"OVER (PARTITION BY {', '.join(CURVE_KEYS)}, speed)"
-    price = f"annuity * forward_rate * (2 * {normal_cdf('d1')} - 1)"
-    candidates = (
-        _lognormal_shape(falling, array_of(_SPEEDS))
-        .selectExpr("*", f"elasticity * sqrt(variance / {_EXPIRY}) / volatility AS ratio")
-        .selectExpr("*", f"sum(ratio) {alike} / sum(ratio * ratio) {alike} AS linear")
-        .selectExpr("*", f"explode({array_of(_STRETCHES)}) AS stretch")
-        .selectExpr("*", f"least(linear * stretch, {literal(MAX_PARAMETER)}) AS vol")
-        .selectExpr("*", f"{_lognormal_deviation('vol')} / 2 AS d1")
-        .groupBy(*CURVE_KEYS, "speed", "vol")
-        .agg(*exprs(f"avg(pow(try_divide({price}, price) - 1, 2)) AS misfit"))
+    n, speeds = len(_SPEEDS), [*_SPEEDS, *(speed + _NEAR_SPEED for speed in _SPEEDS)]
+    shapes = [(i, i, 0, 1) for i in range(n)]
+    shapes += [(*pair, ratio, rho) for pair in combinations(range(n), 2) for ratio in _RATIOS for rho in _CORRELATIONS]
+    shapes += [(i, n + i, math.exp(_NEAR_SPEED * years), -1) for i in range(n) for years in _HORIZONS]
+    listed = ", ".join(f"({i}, {j}, {speeds[i]}D, {speeds[j]}D, {ratio}D, {rho}D)" for i, j, ratio, rho in shapes)
+    flow = f"(forward_rate / 2 + IF(k = size(factors) - 1, 1, 0)) * factors[k] * {decayed('speed', 'k / 2D')}"
+    duration = f"aggregate(sequence(1, size(factors) - 1), 0D, (total, k) -> total + {flow})"
+    variance = f"x * x * {decayed('2 * a')} + 2 * rho * x * y * {decayed('a + b')} + y * y * {decayed('2 * b')}"
+    start = "transform(slice(array(a, vol, b, vol * ratio, rho), 1, IF(ratio = 0, 2, 5)), value -> round(value, 7))"
+    return (
+        spread(prices, *CURVE_KEYS)
+        .selectExpr("*", f"explode(array(transform({array_of(speeds)}, speed -> {duration}))) AS durations")
+        .selectExpr("*", f"inline(array({listed})) AS (i, j, a, b, ratio, rho)")
+        .selectExpr("*", "durations[i] AS x", "durations[j] * ratio AS y")
+        .selectExpr("*", f"try_divide(sqrt(greatest({variance}, 0D) / (2 * pi())), price) AS per_vol")
+        .groupBy(*CURVE_KEYS, "a", "b", "ratio", "rho")
+        .agg(*exprs("avg(per_vol) AS mean", "try_divide(sum(per_vol), sum(per_vol * per_vol)) AS vol"))
+        .where("vol > 0")
+        .groupBy(*CURVE_KEYS, "rho", *exprs(f"j >= {n} AS is_hump", "IF(ratio = 0, 'hull_white', 'g2') AS model_name"))
+        .agg(*exprs(f"min(struct(round(1 - vol * mean, 9), round(vol, 9), {start} AS start)).start AS start"))
+        .drop("rho", "is_hump")
     )
-    return _best(candidates, "'black_karasinski'", "speed", "vol")
 
 
-def calibrate(prices: DataFrame) -> DataFrame:
-    """Per curve, day and model: ``n_quotes``, the ``parameters``, and the root mean square relative ``fit_error``.
-
-    The parameters are speed and volatility, then for ``g2`` those of its second factor and the correlation. A
-    day's quotes on one curve are bounded by the possible tenors.
-    """
-    prices = spread(prices, *CURVE_KEYS)
-    one_factor = _best(_one_factor_candidates(prices), "'hull_white'", "speed", "vol")
-    fitted = union_batches([one_factor, _fit_lognormal(prices), _fit_two_factors(prices)])
-    names = "explode(array('hull_white', 'black_karasinski', 'g2')) AS model_name"
-    listed = prices.groupBy(*CURVE_KEYS).count().selectExpr(*CURVE_KEYS, names, "count AS n_quotes")
-    return listed.join(fitted, [*CURVE_KEYS, "model_name"], "left")
-
-
-def implied_volatilities(prices: DataFrame, fitted: DataFrame) -> DataFrame:
-    """Each quote's ``model_volatility`` under every fitted model, and its ``error`` against the quoted one."""
-    defaults = {"a": "NULL", "vol": "NULL", "b": "1D", "eta": "0D", "rho": "0D"}
-    parameters = (f"coalesce(get(parameters, {n}), {value}) {name}" for n, (name, value) in enumerate(defaults.items()))
-    quotes = prices.join(fitted.where("parameters IS NOT NULL"), CURVE_KEYS).selectExpr("*", *parameters)
-    lognormal = _lognormal_shape(quotes.where("model_name = 'black_karasinski'"), "array(a)")
-    half = find_root(lambda d1: f"2 * {normal_cdf(d1)} - 1 - share", 0, 8, guess="1.25D * share")
-    own = " + ".join(_covariance(*factor, *factor) for factor in _MOVES)
-    variance = f"{own} + 2 * rho * {_covariance(*_MOVES[0], *_MOVES[1])}"
-    gaussian = (
-        quotes.where("model_name != 'black_karasinski'")
-        .selectExpr("*", f"vol * {_duration('a')} AS x", f"eta * {_duration('b')} AS y")
-        .selectExpr("*", f"{_normal_price(variance)} / (annuity * forward_rate) AS share")
-    )
-    deviations = union_batches(
-        [
-            lognormal.selectExpr("*", f"{_lognormal_deviation('vol')} AS deviation"),
-            gaussian.selectExpr("*", f"2 * {half} AS deviation"),
-        ]
-    )
-    kept = (*CURVE_KEYS, "model_name", "expiry_months", "length_months", "volatility")
-    implied = deviations.selectExpr(*kept, f"deviation / sqrt({_EXPIRY}) AS model_volatility")
-    return implied.selectExpr("*", "model_volatility - volatility AS error")
+def _refine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        fits = (_fit(**row) for row in batch.select(["model_name", "start", "quotes", "curve"]).to_pylist())
+        names = [*_FIT_KEYS, "fit_error", "parameters", "model_prices"]
+        yield pa.record_batch([*batch.select(_FIT_KEYS).columns, *map(list, zip(*fits))], names)
+
+
+def _fit(model_name: str, start: list[float], quotes: list[dict], curve: list[dict]) -> tuple:
+    *terms, market = (np.array(column) for column in zip(*map(dict.values, quotes)))
+    begins, levels, rates = np.array([list(piece.values()) for piece in curve]).T
+
+    def factor(years: np.ndarray) -> np.ndarray:
+        piece = np.searchsorted(begins, years, side="right") - 1
+        return np.exp(levels[piece] - rates[piece] * (years - begins[piece]))
+
+    def misses(parameters: np.ndarray) -> np.ndarray:
+        return short_rate_model(model_name, parameters).prices(Quotes(*terms, factor)) / market - 1
+
+    with np.errstate(all="ignore"):
+        parameters, left = _least_squares(misses, np.array(start))
+    return math.sqrt(np.mean(left**2)), parameters, market * (1 + left)
+
+
+def _least_squares(misses: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Damped Gauss-Newton steps within the bounds. A parameter that presses against its bound sits the step out."""
+    low, high = np.array([*[(MIN_PARAMETER, MAX_PARAMETER)] * 4, (-1, 1)][: len(start)]).T
+    point, damping = np.clip(start, low, high), 1e-3
+    left, gain = misses(point), math.inf
+    while gain > _LEAST_GAIN * math.sqrt(len(left)):
+        nudges = np.diag(np.where(point > high / 2, -1e-4, 1e-4) * np.maximum(np.abs(point), 0.01))
+        slopes = np.array([(misses(point + nudge) - left) / nudge.sum() for nudge in nudges])
+        slopes[np.where(slopes @ left > 0, point <= low, point >= high)] = 0
+        products, gain = slopes @ slopes.T, 0
+        while not gain > 0 and damping < 1e6 and np.isfinite(products).all():
+            damped = products + np.diag(damping * products.diagonal() + 1e-12)
+            trial = np.clip(point - np.linalg.solve(damped, slopes @ left), low, high)
+            gain = np.linalg.norm(left) - np.linalg.norm(tried := misses(trial))
+            point, left, damping = (trial, tried, max(damping / 5, 1e-9)) if gain > 0 else (point, left, damping * 4)
+    return point, left

@@ -1,26 +1,29 @@
 """Swaption quotes, and Bermudan swaptions on a whole swap book."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from counterweight.functions.curves import factor
 from counterweight.functions.dates import tenor_months
 from counterweight.functions.numerics import normal_cdf
 from counterweight.functions.parsing import parse_tenor
-from counterweight.functions.sql import exprs, first_failure, is_finite, is_positive, literal
+from counterweight.functions.sql import array_of, exprs, first_failure, is_positive, literal
+from counterweight.model import DEFAULT_SEED
 from counterweight.operators.curves import TodayCurves
+from counterweight.operators.draws import draw_matrix, seeded_normals
 from counterweight.operators.present_values import STRIKE_PERCENTS, discounted_cashflows
-from counterweight.operators.relational import latest_per_key, spread
-from counterweight.session import parallelism
-from counterweight.sources.scratch import lookup_table, stage_measured
+from counterweight.operators.relational import hot_key_join, latest_per_key, spread
+from counterweight.operators.short_rates import Legs, Periods, regression, short_rate_model
+from counterweight.sources.scratch import lookup_table, stage, stage_measured
 
 QUOTE_KEYS = ("curve_name", "as_of", "expiry_months", "length_months")
-
-_POLICY_PASSES = 3
-_LANES_PER_TASK = 8
-_OPTION_KEYS = ["lane", "trade_id", "model_name", "strike_percent"]
-_OPTION = ", ".join(_OPTION_KEYS)
+# The most paths, not counting their mirror images, that share one regression and so one task.
+PATHS_PER_BATCH = 1024
 
 
 def check_swaption_quotes(quotes: DataFrame) -> DataFrame:
@@ -83,99 +86,76 @@ def bermudan_options(cashflows: DataFrame, curves: TodayCurves) -> DataFrame:
 
 def bermudan_values(
     options: DataFrame,
-    models: Sequence[tuple[str, float, float]],
-    draws: DataFrame,
+    models: Mapping[str, Sequence[float]],
+    n_paths: int = PATHS_PER_BATCH,
+    seed: int = DEFAULT_SEED,
     strike_percents: Sequence[int] = STRIKE_PERCENTS,
 ) -> DataFrame:
-    """One row per option, named pair of speed and volatility, and strike as a percentage of the par rate.
+    """One row per option, ``short_rate_model`` and strike as a percentage of the par rate.
 
-    The holder starts by waiting for the last date. Each pass regresses, per date, what waiting brought on what
-    exercise would bring, and exercises where that is more (Longstaff and Schwartz, 2001). The ``value`` is the mean
-    over the paths and their mirror images, good to about ``std_error``. With no date left it is 0; without a
-    strike, null.
+    Each distinct schedule, side and rate is valued once, per unit of notional, on batches of seeded paths and their
+    mirror images. The ``value`` is the mean over them all, good to about ``std_error``. With no date left it is 0;
+    without a strike, null.
     """
-    options, sizes = stage_measured(options, n_dates="coalesce(max(size(periods)), 0)")
-    listed_models = ", ".join(f"({', '.join(map(literal, model))})" for model in models)
-    each_model = f"inline(array({listed_models})) AS (model_name, speed, vol)"
-    each_strike = f"explode(array({', '.join(map(str, strike_percents))})) AS strike_percent"
-    cells = (
-        _swap_legs(_with_paths(options, draws, sizes["n_dates"]).selectExpr("*", each_model))
+    deal = "struct(signum(payer_notional) AS side, round(par_rate, 14) AS rate, periods) AS deal"
+    named = options.selectExpr("*", deal).selectExpr("* EXCEPT (periods)", "sha2(to_json(deal), 256) AS deal_id")
+    options, sizes = stage_measured(named, n_draws="2 * coalesce(max(size(deal.periods)), 0)")
+    n_batches, each_model = math.ceil(n_paths / PATHS_PER_BATCH), f"explode({array_of(models)}) AS model_name"
+    percents, keys = np.array(strike_percents, np.int32), ["deal_id", "model_name", "strike_percent"]
+
+    def value_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(1)
+        def mirrored_draws(batch_no: int) -> np.ndarray:
+            draws = draw_matrix(seeded_normals(pa.array(range(batch_no, n_paths, n_batches)), sizes["n_draws"], seed))
+            return np.hstack([draws, -draws])
+
+        def moments(model_name: str, batch_no: int, deal: dict) -> np.ndarray:
+            model = short_rate_model(model_name, models[model_name])
+            legs = model.legs(_as_periods(deal["periods"]), mirrored_draws(batch_no))
+            pairs = _exercise(legs, deal["side"], deal["rate"] * percents / 100).reshape(len(percents), 2, -1).mean(1)
+            return np.concatenate([pairs.sum(axis=1), (pairs**2).sum(axis=1)])
+
+        for batch in filter(len, batches):
+            found = [moments(**row) for row in batch.drop_columns("deal_id").to_pylist()]
+            yield batch.select(keys[:2]).append_column("moments", pa.array(found))
+
+    deals = options.where("size(deal.periods) > 0 AND par_rate IS NOT NULL").select("deal_id", "deal").distinct()
+    work = deals.selectExpr("*", each_model).selectExpr("*", f"explode(sequence(0, {n_batches - 1})) AS batch_no")
+    each_strike = f"posexplode(array({', '.join(map(str, strike_percents))})) AS (place, strike_percent)"
+    means = (f"sum(moments[place]) / {n_paths} AS x", f"sum(moments[place + {len(percents)}]) / {n_paths} AS xx")
+    per_unit = (
+        spread(work, "deal_id", "batch_no")
+        .sortWithinPartitions("batch_no")
+        .mapInArrow(value_batches, "deal_id STRING, model_name STRING, moments ARRAY<DOUBLE>")
         .selectExpr("*", each_strike)
-        .selectExpr(
-            *_OPTION_KEYS,
-            *("path_id", "mirror", "date_no"),
-            "payer_notional * (floating - par_rate * strike_percent / 100 * annuity) AS gain",
-            "is_last AS stops",
-        )
-    )
-    later = f"PARTITION BY {_OPTION}, path_id, mirror ORDER BY date_no DESC"
-    later += " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    waiting = f"last(IF(stops AND gain > 0, gain, NULL), true) OVER ({later})"
-    moments = {"x": "gain", "y": "waited", "xx": "gain * gain", "xy": "gain * waited"}
-    same_date = f"PARTITION BY {_OPTION}, date_no"
-    means = [f"avg(IF(gain > 0, {of}, NULL)) OVER ({same_date}) AS {name}" for name, of in moments.items()]
-    expected = "y + IF(xx > 1.000001D * x * x, (xy - x * y) / (xx - x * x), 0D) * (gain - x)"
-    for _ in range(_POLICY_PASSES):
-        regressed = cells.selectExpr("*", f"coalesce({waiting}, 0D) AS waited").selectExpr("*", *means)
-        cells = regressed.selectExpr(*cells.columns[:-1], f"gain >= {expected} AS stops")
-    taken = "coalesce(min_by(gain, IF(stops AND gain > 0, date_no, NULL)), 0D) AS taken"
-    values = (
-        cells.groupBy(*_OPTION_KEYS, "path_id", "mirror")
-        .agg(*exprs(taken))
-        .groupBy(*_OPTION_KEYS)
-        .agg(*exprs("avg(taken) AS value", "stddev_samp(taken) / sqrt(count(*)) AS std_error"))
+        .groupBy(*keys)
+        .agg(*exprs(*means))
     )
-    listed = options.selectExpr("*", each_model).selectExpr("*", each_strike)
-    return listed.join(values, _OPTION_KEYS[1:], "left").selectExpr(
+    figures = {"value": "x", "std_error": f"sqrt(greatest(xx - x * x, 0D) / {max(n_paths - 1, 1)})"}
+    listed = options.selectExpr("* EXCEPT (deal)", "size(deal.periods) AS n_exercise_dates", each_model)
+    return hot_key_join(listed.selectExpr("*", each_strike), stage(per_unit), keys, "trade_id", "left").selectExpr(
         *("trade_id", "counterparty", "model_name", "strike_percent"),
         "par_rate * strike_percent / 100 AS strike",
-        "size(periods) AS n_exercise_dates",
-        *(f"IF(par_rate IS NULL, NULL, coalesce({name}, 0D)) AS {name}" for name in ("value", "std_error")),
+        "n_exercise_dates",
+        *(f"nvl2(par_rate, abs(payer_notional) * coalesce({unit}, 0D), NULL) {name}" for name, unit in figures.items()),
     )
 
 
-def _with_paths(options: DataFrame, draws: DataFrame, n_dates: int) -> DataFrame:
-    """Each option with every path and its mirror image. A path needs only one draw per exercise date.
-
-    Options are hashed into lanes and the draws copied to each, so the product itself is never shuffled.
-    """
-    lanes = _LANES_PER_TASK * parallelism(options.sparkSession)
-    finite = f"transform(slice(draws, 1, {n_dates}), z -> IF({is_finite('z')}, z, 0D)) AS draws"
-    paths = draws.selectExpr("path_id", finite).selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    laned = options.where("size(periods) > 0").selectExpr("*", f"pmod(hash(trade_id), {lanes}) AS lane")
-    paired = spread(laned, "lane").join(spread(paths, "lane").hint("merge"), "lane")
-    return paired.selectExpr("*", "explode(array(1, -1)) AS mirror")
+def _as_periods(periods: list[dict]) -> Periods:
+    starts, ends, accrual, start_factors, end_factors = np.array([list(period.values()) for period in periods]).T
+    return Periods(np.append(starts[0], ends), np.append(start_factors[0], end_factors), accrual)
 
 
-def _swap_legs(paths: DataFrame) -> DataFrame:
-    """The ``floating`` leg and the ``annuity`` at each ``date_no``, in today's money.
+def _exercise(legs: Legs, side: float, strikes: np.ndarray) -> np.ndarray:
+    """What the holder takes at each strike on each path, by backward induction (Longstaff and Schwartz, 2001).
 
-    Relative to the bond that matures with the swap, every bond is lognormal in one Brownian ``state``.
+    On each date, what waiting brought is regressed on the state over the paths in the money. The holder exercises
+    where that promises less than the swap.
     """
-
-    def clock(time: str) -> str:
-        return f"vol * vol * expm1(2 * speed * {time}) / (2 * speed)"
-
-    def moved(time: str) -> str:
-        loading = f"((exp(-speed * {time}) - exp(-speed * maturity.ends)) / speed)"
-        return f"exp({loading} * (state - {loading} * variance / 2))"
-
-    passed = f"variance - {clock('coalesce(get(periods, date_no - 1).starts, 0D)')}"
-    so_far = "PARTITION BY lane, trade_id, model_name, path_id, mirror ORDER BY date_no ROWS UNBOUNDED PRECEDING"
-    return (
-        paths.selectExpr("*", "posexplode(periods) AS (date_no, period)")
-        .selectExpr("*", f"{clock('period.starts')} AS variance")
-        .selectExpr(
-            "* EXCEPT (draws, periods)",
-            "slice(periods, date_no + 1, size(periods)) AS rest",
-            "element_at(periods, -1) AS maturity",
-            f"mirror * coalesce(get(draws, date_no), 0D) * sqrt({passed}) AS move",
-        )
-        .selectExpr("*", f"sum(move) OVER ({so_far}) AS state")
-        .selectExpr(
-            "*",
-            "size(rest) = 1 AS is_last",
-            f"period.start_factor * {moved('period.starts')} - maturity.end_factor AS floating",
-            f"aggregate(rest, 0D, (total, p) -> total + p.accrual * p.end_factor * {moved('p.ends')}) AS annuity",
-        )
-    )
+    taken = np.zeros((len(strikes), legs.floating.shape[1]))
+    for state, floating, annuity in reversed(list(zip(*legs))):
+        gain = np.maximum(side * (floating - np.outer(strikes, annuity)), 0)
+        is_open = gain > 0
+        basis = np.stack([is_open, gain, gain * gain, *(is_open * second for second in state[1:])], axis=1)
+        taken = np.where(is_open & (gain >= regression(basis, taken)), gain, taken)
+    return taken

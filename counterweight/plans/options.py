@@ -9,13 +9,11 @@ from counterweight.operators.market_data import load_discount_curves
 from counterweight.plans.books import swing_book_load
 from counterweight.plans.market import gas_curve_load
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
+from counterweight.session import run_together
 from counterweight.sources.inputs import Data, Inputs
 from counterweight.sources.outputs import Outputs
 from counterweight.sources.scratch import stage
 
-# A tenor has two digits, and a fixed leg two periods a year and perhaps a stub.
-_MOST_EXERCISE_DATES = 200
-
 
 def swing_jump_values(spark: SparkSession, data: Data) -> DataFrame:
     """Value every swing contract under a mean-reverting gas price with spikes."""
@@ -45,28 +43,36 @@ def swaption_model_calibration(spark: SparkSession, data: Data, output: str | No
 
     Writes the parameters, and each quote's volatility under each model.
     """
-    prices, outputs = stage(_quote_prices(Inputs.of(spark, data)).where("price IS NOT NULL")), Outputs(spark, output)
-    fitted = outputs.publish("model_parameters", swaption_models.calibrate(prices))
-    outputs.publish("model_volatilities", swaption_models.implied_volatilities(prices, fitted))
-    return fitted
+    prices, outputs = stage(_quote_prices(Inputs.of(spark, data))).where("price IS NOT NULL"), Outputs(spark, output)
+    fitted = swaption_models.calibrate(prices)
+    return outputs.publish_all(
+        model_parameters=fitted.drop("model_prices"),
+        model_volatilities=swaption_models.implied_volatilities(prices, fitted),
+    )["model_parameters"]
 
 
 def bermudan_swaption_values(
     spark: SparkSession, data: Data, output: str | None = None, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Value the right to enter each running swap on its coupon dates, at three strikes under three models.
+    """Value the right to enter each running swap on its coupon dates, at three strikes under several models.
 
-    They are the run's own short-rate model, and Ho-Lee and Hull-White as fitted to today's USD swaption quotes if
-    there are any. The fitted parameters are written out.
+    They are the run's own short-rate model and, as far as today's USD swaption quotes and curve let them be fitted,
+    Hull-White, Black-Karasinski and the two-factor G2. The fitted parameters are written out. Paths are seeded.
     """
     run = ValuationRun(spark, data, settings)
-    models = [("exposure_model", run.model.mean_reversion, run.model.rate_vol)]
-    if "swaption_quotes" in run.inputs:
+
+    def fitted_models() -> dict[str, list[float]]:
+        if "swaption_quotes" not in run.inputs:
+            return {}
         prices = _quote_prices(run.inputs).where(f"curve_name = 'USD' AND as_of = {literal(run.as_of)}")
-        fitted = Outputs(spark, output).publish("swaption_models", swaption_models.fit_gaussian_models(stage(prices)))
-        models += sorted(fitted.select("model_name", "speed", "vol").collect())
-    options = swaptions.bermudan_options(*run.swaps_and_curve())
-    return swaptions.bermudan_values(options, models, run.draws(_MOST_EXERCISE_DATES))
+        fitted = swaption_models.calibrate(stage(prices).where("price IS NOT NULL")).drop("model_prices")
+        saved = Outputs(spark, output).publish("swaption_models", fitted)
+        return dict(saved.select("model_name", "parameters").dropna().collect())
+
+    fitted, swaps = run_together(spark, fitted_models, run.swaps_and_curve)
+    models = {"exposure_model": [run.model.mean_reversion, run.model.rate_vol], **fitted}
+    n_paths = settings.n_paths or swaptions.PATHS_PER_BATCH
+    return swaptions.bermudan_values(swaptions.bermudan_options(*swaps), models, n_paths, settings.seed)
 
 
 def _quote_prices(inputs: Inputs) -> DataFrame:

@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from counterweight.functions.curves import segment
+from counterweight.operators.swaption_models import calibrate
+from counterweight.operators.swaptions import quote_prices
 from counterweight.sources.outputs import Outputs
 from tests.brute_force import grouped
 
@@ -42,7 +45,7 @@ def lognormal_prices(segments, quotes, a, sigma):
     worth, halves = [1.0 * (states == 0)], []
     for target in factors(segments, np.arange(1, round(years / dt) + 1) * dt):
         level, exposure = 0.0, np.exp(states) * dt / 2
-        for _ in range(4):
+        for _ in range(8):
             half = np.exp(-level * exposure)
             reached = (worth[-1] * half) @ moves * half
             level += (reached.sum() - target) / (2 * reached @ exposure)
@@ -61,6 +64,39 @@ def true_error(fit, segments, quotes):
     return np.sqrt(np.mean((ratios - 1) ** 2))
 
 
+def on_flat_curve(spark, rate, volatilities):
+    """The priced quotes of some (expiry, length, volatility) rows, and their fits by model."""
+    key = ("'FLAT' AS curve_name", "DATE'2020-04-07' AS as_of")
+    curves = spark.range(1).selectExpr(*key, f"array({segment('0D', '0D', f'{rate}D')}) AS curve")
+    quotes = spark.createDataFrame(volatilities, "expiry STRING, swap_length STRING, volatility DOUBLE")
+    prices = quote_prices(quotes.selectExpr("*", *key, "0 AS received_at", "0 AS quote_id"), curves).checkpoint()
+    return prices.collect(), {fit.model_name: fit.asDict() for fit in calibrate(prices).collect()}
+
+
+def least_error_by_random_search(fit, segments, quotes):
+    rng, is_lognormal = np.random.default_rng(0), fit["model_name"] == "black_karasinski"
+    best, least = np.array([0.2, 0.5 if is_lognormal else 0.02, 0.8, 0.02, -0.5][: len(fit["parameters"])]), np.inf
+    for width in np.geomspace(1, 0.03, 30 if is_lognormal else 500):
+        trial = np.clip(best * np.exp(width * rng.standard_normal(len(best))), -1, 2)
+        if (error := true_error(fit | {"parameters": trial}, segments, quotes)) < least:
+            best, least = trial, error
+    return least
+
+
+@pytest.mark.parametrize(
+    "volatilities",
+    [
+        [("5Y", "10Y", 0.4), ("10Y", "10Y", 0.4), ("10Y", "20Y", 0.4)],
+        [("1M", "1Y", 0.12), ("1Y", "1Y", 0.22), ("2Y", "2Y", 0.31), ("5Y", "1Y", 0.27), ("3Y", "7Y", 0.16)],
+    ],
+)
+def test_hard_surfaces_are_fitted_as_well_as_by_a_search_on_true_errors(spark, volatilities):
+    segments, (quotes, fits) = [{"t0": 0, "y0": 0, "forward": 0.05}], on_flat_curve(spark, 0.05, volatilities)
+    for fit in fits.values():
+        assert fit["fit_error"] == pytest.approx(true_error(fit, segments, quotes), abs=0.005), fit
+        assert fit["fit_error"] < least_error_by_random_search(fit, segments, quotes) + 0.005, fit
+
+
 def test_reported_errors_are_the_true_ones(spark, result, restated, output_root):
     curves = grouped(restated.rows("SELECT * FROM curve_segments ORDER BY t0"), "curve_name", "as_of")
     quotes = grouped(restated.rows("SELECT * FROM swaption_quote_prices WHERE price > 0"), "curve_name", "as_of")

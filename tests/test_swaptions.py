@@ -1,14 +1,15 @@
 """Swaption values against closed forms, and against the bounds that any Bermudan must respect."""
 
 import math
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from counterweight.operators.draws import scenario_shocks
-from counterweight.operators.swaption_models import fit_gaussian_models
 from counterweight.operators.swaptions import bermudan_values
 from tests.brute_force import bisect, black
 from tests.expected import assert_same_rows
+from tests.test_swaption_models import gaussian_prices, lognormal_prices, on_flat_curve
 
 RATE, SPEED, VOL = 0.04, 0.1, 0.01
 PAR = math.expm1(RATE)
@@ -32,15 +33,18 @@ def european(strike, expiry, payments, accrual=1.0):
     return math.exp(-RATE * expiry) * sum(options)
 
 
-@pytest.fixture(scope="module")
-def values(spark):
-    options = [(1.0, 0.045, 3, 4), (-1.0, 0.045, 3, 4), (1.0, PAR, 1, 6)]
+def options_table(spark, options):
     rows = [
-        (n, 1, notional, strike, [(k + 0.0, k + 1.0, 1.0, discount(k), discount(k + 1)) for k in range(*years)])
-        for n, (notional, strike, *years) in enumerate(options)
+        (n, 1, notional, strike, [(a, b, b - a, discount(a), discount(b)) for a, b in pairwise(map(float, bounds))])
+        for n, (notional, strike, bounds) in enumerate(options)
     ]
-    draws = scenario_shocks(spark, 4000, 5)
-    valued = bermudan_values(spark.createDataFrame(rows, SCHEMA), [("model", SPEED, VOL)], draws, [100])
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+@pytest.fixture(scope="module")
+def values(spark):
+    options = [(1.0, 0.045, (3, 4)), (-1.0, 0.045, (3, 4)), (1.0, PAR, range(1, 7)), (250.0, PAR, range(1, 7))]
+    valued = bermudan_values(options_table(spark, options), {"model": (SPEED, VOL)}, 4000, strike_percents=[100])
     return valued.sort("trade_id").collect()
 
 
@@ -55,18 +59,40 @@ def test_a_bermudan_lies_between_its_best_european_and_their_sum(values):
     assert 1.15 * max(singles) < values[2].value < sum(singles) / 2
 
 
+def test_a_bermudan_equals_backward_induction_on_a_fine_grid(values):
+    def spread(years):
+        return VOL * math.sqrt(math.expm1(2 * SPEED * years) / (2 * SPEED))
+
+    states, held = np.linspace(-6, 6, 1201) * spread(5), 0
+    for year in range(5, 0, -1):
+        loadings = (np.exp(-SPEED * np.arange(year, 7)[:, None]) - math.exp(-SPEED * 6)) / SPEED
+        bonds = np.exp(loadings * (states - loadings * spread(year) ** 2 / 2) - RATE * np.arange(year, 7)[:, None])
+        moves = np.exp(-((states - states[:, None]) ** 2) / (spread(year) ** 2 - spread(year - 1) ** 2) / 2)
+        held = moves @ np.maximum(held, bonds[0] - bonds[-1] - PAR * bonds[1:].sum(axis=0)) / moves.sum(axis=1)
+    assert values[2].value == pytest.approx(held[600], abs=3 * values[2].std_error)
+    assert values[3].value == pytest.approx(250 * values[2].value)
+
+
+def test_one_period_under_two_factors_and_under_a_lognormal_rate(spark):
+    models = {"black_karasinski": (0.15, 0.35), "g2": (0.05, 0.012, 0.7, 0.02, -0.8)}
+    quote = {"expiry_months": 36, "length_months": 6, "forward_rate": 2 * math.expm1(RATE / 2)}
+    options = options_table(spark, [(side, quote["forward_rate"], (3, 3.5)) for side in (1.0, -1.0)])
+    for row in bermudan_values(options, models, 8000, strike_percents=[100]).collect():
+        reprice = gaussian_prices if row.model_name == "g2" else lognormal_prices
+        (expected,) = reprice([{"t0": 0, "y0": 0, "forward": RATE}], [quote], *models[row.model_name])
+        assert row.value == pytest.approx(expected, abs=3 * row.std_error) and row.std_error < 0.02 * expected
+
+
 def test_the_fit_recovers_the_model_behind_the_quotes(spark):
     rate = 2 * math.expm1(RATE / 2)
-    rows = [
-        (12 * expiry, 6 * n, [discount(expiry + k / 2) for k in range(n + 1)], rate, european(rate, expiry, n, 0.5))
-        for expiry in (1, 3, 7)
-        for n in (2, 10, 20)
-    ]
-    schema = "expiry_months INT, length_months INT, factors ARRAY<DOUBLE>, forward_rate DOUBLE, price DOUBLE"
-    prices = spark.createDataFrame(rows, schema).selectExpr("*", "'USD' AS curve_name", "DATE'2020-04-07' AS as_of")
-    ho_lee, hull_white = fit_gaussian_models(prices).sort("model_name").collect()
-    assert (hull_white.speed, hull_white.vol) == pytest.approx((SPEED, VOL), rel=0.08)
-    assert hull_white.fit_error < 0.02 < ho_lee.fit_error
+
+    def volatility(expiry, n):
+        share = european(rate, expiry, n, 0.5) / sum(discount(expiry + k / 2) / 2 for k in range(1, n + 1))
+        return bisect(lambda deviation: black(rate, rate, deviation) - share, 1e-6, 5) / math.sqrt(expiry)
+
+    quotes = [(f"{expiry}Y", f"{n // 2}Y", volatility(expiry, n)) for expiry in (1, 3, 7) for n in (2, 10, 20)]
+    fit = on_flat_curve(spark, RATE, quotes)[1]["hull_white"]
+    assert fit["parameters"] == pytest.approx((SPEED, VOL), rel=1e-3) and fit["fit_error"] < 1e-4
 
 
 def test_every_running_swap_is_valued_at_its_par_strikes(result, restated):
@@ -75,10 +101,10 @@ def test_every_running_swap_is_valued_at_its_par_strikes(result, restated):
         """SELECT trade_id, model_name, strike_percent, strike, (
             SELECT count(*) FROM swap_cashflows c
             WHERE c.trade_id = p.trade_id AND leg = 'fixed' AND accrual_start > DATE '2020-04-07') AS n_exercise_dates
-        FROM swap_par_rates p, unnest(['exposure_model', 'ho_lee', 'hull_white']) m(model_name)"""
+        FROM swap_par_rates p, unnest(['exposure_model', 'hull_white', 'black_karasinski', 'g2']) m(model_name)"""
     )
     assert_same_rows(rows.select(expected.column_names), expected)
     priced = rows.to_pandas().dropna(subset="strike")
     assert (priced.value >= 0).all() and (priced.value[priced.n_exercise_dates == 0] == 0).all()
-    totals = priced.groupby("model_name").value.sum()[["ho_lee", "hull_white"]]
+    totals = priced.groupby("model_name").value.sum()[["hull_white", "black_karasinski", "g2"]]
     assert 0 < totals.max() < 1.25 * totals.min()
