@@ -1,5 +1,6 @@
 """The book's value on a run of past days, and where each day's change came from."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.curves import factor
 from counterweight.functions.dates import act_365f, act_act_isda
-from counterweight.functions.sql import array_of, exprs, literal
+from counterweight.functions.sql import exprs, literal
 
 
 def curves_by_day(curves: DataFrame) -> DataFrame:
@@ -19,36 +20,51 @@ def curves_by_day(curves: DataFrame) -> DataFrame:
     return usd.join(eur, "as_of")
 
 
+def on_days(rows: DataFrame, days: Sequence[date], last_day: str) -> DataFrame:
+    """Each row ``as_of`` each of the ``days`` from its ``booked_on`` to its ``last_day``.
+
+    Both ends of the interval are looked up in a table of all calendar days, so a row never meets the days outside it.
+    """
+    first = min(days, default=date.min)
+    offsets = sorted((day - first).days for day in days)
+    n_before = [bisect_left(offsets, offset) for offset in range(max(offsets, default=0) + 2)]
+
+    def place(day: str, shift: int) -> str:
+        offset = f"least(greatest(datediff({day}, {literal(first)}) + {shift}, 0), {len(n_before) - 1})"
+        return f"from_json('{n_before}', 'ARRAY<INT>')[{offset}]"
+
+    spans = rows.selectExpr("*", f"{place('booked_on', 0)} AS opens", f"{place(last_day, 1)} AS closes")
+    within = f"explode(slice(from_json('{offsets}', 'ARRAY<INT>'), opens + 1, greatest(closes - opens, 0))) AS offset"
+    return spans.selectExpr("*", within).selectExpr(*rows.columns, f"{literal(first)} + offset AS as_of")
+
+
 def daily_trade_values(
     trades: DataFrame, cashflows: DataFrame, curves: DataFrame, days: Sequence[date], fx_spot: float
 ) -> DataFrame:
     """Every trade on each of the ``days`` from the one it was ``booked_on``: its ``npv``, 0 once it ``has_ended``.
 
-    ``cashflows`` are the swaps' periods with all known fixings, and ``curves`` the ``curves_by_day``.
+    ``cashflows`` are the swaps' periods with ``booked_on`` and all known fixings; ``curves`` are ``curves_by_day``.
     """
 
-    def on_days(rows: DataFrame, counts: str) -> DataFrame:
-        return rows.selectExpr("*", f"explode(CAST({array_of(days)} AS ARRAY<DATE>)) AS as_of").where(counts)
-
     def usd(day: str) -> str:
         return factor("usd_curve", act_365f("as_of", day))
 
     unfixed = f"signed_notional * ({usd('accrual_start')} - pay_factor)"
     periods = (
-        on_days(cashflows, "pay_date > as_of")
+        on_days(cashflows, days, "pay_date - 1")
         .join(curves, "as_of")
         .selectExpr("*", f"{usd('pay_date')} AS pay_factor")
         .selectExpr("trade_id", "as_of", f"IF(fixing_date > as_of, {unfixed}, coalesce(amount, 0D) * pay_factor) value")
     )
     forward = f"notional * ({literal(fx_spot)} * {factor('eur_curve', 'eur_years')} - strike * {usd('maturity')})"
     forwards = (
-        on_days(trades.where("product = 'forward'"), "maturity >= as_of")
+        on_days(trades.where("product = 'forward'"), days, "maturity")
         .join(curves, "as_of")
         .selectExpr("*", f"{act_act_isda('as_of', 'maturity')} AS eur_years")
         .selectExpr("trade_id", "as_of", f"{forward} AS value")
     )
     values = periods.union(forwards).groupBy("trade_id", "as_of").agg(*exprs("sum(value) AS value"))
-    booked = on_days(trades.select("trade_id", "counterparty", "booked_on"), "as_of >= booked_on")
+    booked = on_days(trades.select("trade_id", "counterparty", "booked_on"), days, literal(date.max))
     return booked.join(values, ["trade_id", "as_of"], "left").selectExpr(
         "as_of", "trade_id", "counterparty", "coalesce(value, 0D) AS npv", "value IS NULL AS has_ended"
     )

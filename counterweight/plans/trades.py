@@ -99,9 +99,9 @@ def daily_value_explain(
     days = curves.selectExpr("collect_list(as_of)").first()[0]
     first, last = min(days, default=run.as_of), max(days, default=run.as_of)
     fixings = load_fixings(run.inputs["fixing_lines"], settings.fixings_quoted_per)
-    swaps = spread(schedules.unexpired(run.trades, first), "trade_id")
-    periods = schedules.unpaid(schedules.swap_cashflows(swaps, run.calendar), first)
-    cashflows = schedules.coupon_fixings(periods, rates_in_force(fixings, FLOATING_INDEX, last))
     trades = run.trades.join(run.lines.selectExpr("trade_id", "date(received_at) AS booked_on"), "trade_id")
+    swaps = spread(schedules.unexpired(trades, first), "trade_id")
+    periods = schedules.unpaid(schedules.swap_cashflows(swaps, run.calendar, ["booked_on"]), first)
+    cashflows = schedules.coupon_fixings(periods, rates_in_force(fixings, FLOATING_INDEX, last))
     values = explain.daily_trade_values(trades, cashflows, curves, days, run.model.fx_spot)
     return explain.explain_changes(Outputs(spark, output).publish("daily_trade_values", values), first)

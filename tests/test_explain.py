@@ -1,10 +1,12 @@
 """The daily explanation against valuing the book afresh on each day."""
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 
+from counterweight.operators.explain import on_days
 from counterweight.plans import sql
 from counterweight.sources.outputs import Outputs
 from tests.expected import Restated
@@ -40,3 +42,11 @@ def test_changes_are_split_by_cause(spark, data_dir, result, output_root):
         wanted = expected[day, counterparty].tolist()
         assert figures == pytest.approx(wanted if day > days[0] else [wanted[0], None, None, None], abs=1e-6)
     assert Outputs(spark, f"{output_root}/daily_value_explain").read("daily_trade_values").count() == n_values
+
+
+@pytest.mark.parametrize("days", [[], [date(2020, 4, day) for day in (7, 2, 3, 6)]])
+def test_a_row_meets_just_the_days_of_its_interval(spark, days):
+    start = "DATE'2020-03-30'"
+    rows = spark.range(121).selectExpr(f"{start} + int(id div 11) AS booked_on", f"{start} + int(id % 11) AS ends")
+    expected = [(*row, day) for row in rows.collect() for day in sorted(days) if row.booked_on <= day <= row.ends]
+    assert sorted(on_days(rows, days, "ends").collect()) == expected
