@@ -95,10 +95,10 @@ def _gaussian_starts(prices: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline(array({listed})) AS (i, j, a, b, ratio, rho)")
         .selectExpr("*", "durations[i] AS x", "durations[j] * ratio AS y")
         .selectExpr("*", f"try_divide(sqrt(greatest({variance}, 0D) / (2 * pi())), price) AS per_vol")
-        .groupBy(*CURVE_KEYS, "a", "b", "ratio", "rho")
+        .groupBy(*CURVE_KEYS, "a", "b", "ratio", "rho", *exprs(f"j >= {n} AS is_hump"))
         .agg(*exprs("avg(per_vol) AS mean", "try_divide(sum(per_vol), sum(per_vol * per_vol)) AS vol"))
         .where("vol > 0")
-        .groupBy(*CURVE_KEYS, "rho", *exprs(f"j >= {n} AS is_hump", "IF(ratio = 0, 'hull_white', 'g2') AS model_name"))
+        .groupBy(*CURVE_KEYS, "rho", "is_hump", *exprs("IF(ratio = 0, 'hull_white', 'g2') AS model_name"))
         .agg(*exprs(f"min(struct(round(1 - vol * mean, 9), round(vol, 9), {start} AS start)).start AS start"))
         .drop("rho", "is_hump")
     )
