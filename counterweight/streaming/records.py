@@ -80,7 +80,7 @@ def stream_limit_alerts(spark: SparkSession, data: Data, output: str | None = No
 
     def take_in(delivery: DataFrame, _: int) -> None:
         over = hot_key_join(delivery, limits, ["counterparty"], "record_id").where("coll_exp > credit_limit")
-        breaches = stage(over.select(*_PATH_KEYS, "credit_limit", "step", "coll_exp"))
+        breaches = over.select(*_PATH_KEYS, "credit_limit", "step", "coll_exp").checkpoint()
         known = alerts.read(breaches.select(*_PATH_KEYS).distinct())
         known = known.selectExpr(*_PATH_KEYS, "credit_limit", "explode(steps)", "worst_coll_exp")
         figures = ("max(credit_limit) AS credit_limit", "collect_set(step) AS steps", "max(coll_exp) AS worst_coll_exp")

@@ -6,6 +6,7 @@ import pytest
 
 from counterweight.catalog import commands
 from counterweight.plans import sql
+from counterweight.session import RECOMMENDED_SETTINGS
 from tests.expected import assert_same_rows
 
 # Sums of money that nearly cancel, or that pass through six-decimal text, agree to a millionth.
@@ -41,5 +42,16 @@ def test_query_agrees_with_its_sql(name, result, restated):
     assert_same_rows(result(name), restated[name], absolute=1e-6 if name in MONEY else 1e-12)
 
 
+def test_a_session_with_sparks_own_defaults_gives_the_same_rows(spark, data_dir, restated):
+    plain = spark.newSession()
+    for setting in filter(plain.conf.isModifiable, RECOMMENDED_SETTINGS):
+        plain.conf.unset(setting)
+    assert plain.conf.get("spark.sql.unionOutputPartitioning") == "true"
+    names = ("netting_benefit_profile", "pre_deal_limit_check", "cashflow_runoff", "breach_path_drilldown")
+    with ThreadPoolExecutor(4) as pool:
+        for name, rows in zip(names, pool.map(lambda name: commands()[name](plain, data_dir).toArrow(), names)):
+            assert_same_rows(rows, restated[name], absolute=1e-6)
+
+
 def test_standalone_sql_needs_only_the_input_tables(restated):
     assert_same_rows(restated.query(sql.standalone("valuation_grid")), restated["valuation_grid"])
