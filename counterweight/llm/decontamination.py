@@ -229,11 +229,12 @@ def _as_matches(row_keys: pa.Array, found: Iterable[tuple[int, int, int, int]])
 
 
 def _search_in_place(texts: DataFrame, sketches: DataFrame, rule: Containment) -> DataFrame:
-    index = texts.sparkSession.sparkContext.broadcast(ItemIndex(sketches.toArrow(), rule))
+    # Spark broadcasts a large closure by itself. Unlike a broadcast variable, that brings the index's code along.
+    index = ItemIndex(sketches.toArrow(), rule)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row_keys, chunk in _by_chunk(batches):
-            yield from _as_matches(row_keys, index.value.search(chunk))
+            yield from _as_matches(row_keys, index.search(chunk))
 
     return texts.mapInArrow(search, _MATCHES)
 
