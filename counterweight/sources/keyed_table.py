@@ -49,6 +49,7 @@ class KeyedTable:
         self._root, self.keys, self._order, self._partition_by = self._versions.root, keys, order, partition_by
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._cluster_by = cluster_by or next(name for name in keys if name != partition_by)
+        self._range_type = self._schema[self._cluster_by].dataType.simpleString()
         self._part = f"coalesce({folder_label(partition_by)}, 'none')" if partition_by else "'all'"
 
     def upsert(self, rows: DataFrame, keys_are_unique: bool = False) -> None:
@@ -73,17 +74,19 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that match a row of key columns, from only the files that can hold them."""
         layers, given = self._versions.latest().content or {}, () if matching is None else matching.columns
-        parts, lowest, highest = self._extent(matching) if given else (None, None, None)
+        parts, *ends = self._extent(matching) if given else (None, None, None)
+        lowest, highest = (f"CAST({'NULL' if end is None else literal(end)} AS {self._range_type})" for end in ends)
         layers = layers if parts is None else {part: layers[part] for part in parts if part in layers}
         files = self._files(layers)
         if self._cluster_by in given:
-            files = files.where((files["low"] <= highest) & (files["high"] >= lowest))
+            files = files.where(f"low <= {highest} AND high >= {lowest}")
             files = files if lowest == highest else self._holding(files, matching)
 
         def scan(names: list[str]) -> DataFrame:
             rows = self._scan(names)
-            # Files are sorted, so these bounds also skip pages within them.
-            rows = rows.where(rows[self._cluster_by].between(lowest, highest)) if self._cluster_by in given else rows
+            if self._cluster_by in given:
+                # Files are sorted, so these bounds also skip pages within them.
+                rows = rows.where(f"{self._cluster_by} >= {lowest} AND {self._cluster_by} <= {highest}")
             return rows.join(matching, given, "left_semi").select(rows.columns) if given else rows
 
         if all(len(folders) == 1 for folders in layers.values()):
@@ -102,15 +105,18 @@ class KeyedTable:
         return self._scan(_names(self._files(self._versions.latest().content or {}))).drop("version")
 
     def _extent(self, matching: DataFrame) -> tuple:
-        """The partitions that some keys are in, and their lowest and highest cluster value, as far as they tell."""
+        """The partitions that some keys are in, and their lowest and highest cluster value, as far as they tell.
+
+        Those two come as text, which unlike a Python time means the same in every time zone.
+        """
         needs = (self._partition_by, self._cluster_by, self._cluster_by)
-        figures = (f"collect_set({self._part})", f"min({self._cluster_by})", f"max({self._cluster_by})")
+        figures = (f"collect_set({self._part})", *(f"string({end}({self._cluster_by}))" for end in ("min", "max")))
         known = (figure if column in matching.columns else "max(NULL)" for column, figure in zip(needs, figures))
         return matching.selectExpr(*known).first()
 
     def _files(self, layers: Layers) -> DataFrame:
         """The files of some layers, with the range from ``low`` to ``high`` in each."""
-        bound = self._schema[self._cluster_by].dataType.simpleString()
+        bound = self._range_type
         schema = f"part STRING, layer STRING, file STRING, low {bound}, high {bound}, n_rows BIGINT, has_null BOOLEAN"
         return self._load([f"{folder}/files/of={part}" for part in layers for folder in layers[part]], schema)
 

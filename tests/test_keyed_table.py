@@ -75,6 +75,15 @@ def test_random_deliveries_equal_a_dictionary(spark, table):
     assert table.read(requests.limit(0)).isEmpty()
 
 
+def test_times_are_found_whatever_the_sessions_zone(spark, tmp_path):
+    abroad = spark.newSession()
+    abroad.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    hours = abroad.range(48).selectExpr("timestampadd(HOUR, id, TIMESTAMP_NTZ'2020-04-07 00:00:00.000001') AS at", "id")
+    table = Outputs(abroad, str(tmp_path)).keyed("table", hours.schema, ["at"])
+    table.upsert(hours)
+    assert sorted(row.id for row in table.read(hours.where("id IN (20, 22)").select("at")).collect()) == [20, 22]
+
+
 def test_a_lookup_opens_no_more_among_10000_parties_than_among_100(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "ROWS_PER_FILE", 400)
     table.upsert(cells(spark, 100, "'few'"), keys_are_unique=True)
