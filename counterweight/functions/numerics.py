@@ -1,9 +1,11 @@
-"""Numerical building blocks that Spark lacks: the normal distribution and a root finder."""
+"""Numerical building blocks that Spark lacks: the normal distribution, a root finder and short sums."""
 
 import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
+
 from counterweight.functions.sql import bind, literal
 
 # Hart's rational approximation to the normal tail (Computer Approximations, 1968), highest power first.
@@ -21,9 +23,22 @@ _BISECTION_STEPS = 55
 _ROOT_TOLERANCE = 1e-14
 
 
-def polynomial(coefficients: Sequence[float], x: str) -> str:
-    """A polynomial in Horner form, highest power first."""
-    return reduce(lambda total, term: f"({total} * {x} + {term})", map(literal, coefficients))
+def polynomial(coefficients: Sequence[float | str], x: str) -> str:
+    """A polynomial in Horner form, highest power first. Coefficients are numbers or expressions."""
+    terms = (term if isinstance(term, str) else literal(term) for term in coefficients)
+    return reduce(lambda total, term: f"({total} * {x} + {term})", terms)
+
+
+def summation_rule(n_points: int, n_nodes: int) -> list[tuple[float, float]]:
+    """Gauss's ascending nodes and their weights for a sum over the integers from 0 to ``n_points - 1``.
+
+    The rule is exact for polynomials of a degree below ``2 * n_nodes``. It comes from the eigenvectors of the discrete
+    Chebyshev polynomials' recurrence (Golub and Welsch, "Calculation of Gauss Quadrature Rules", 1969).
+    """
+    squares = np.arange(1, n_nodes) ** 2
+    recurrence = np.sqrt(squares * (n_points**2 - squares) / (16 * squares - 4))
+    nodes, vectors = np.linalg.eigh(np.diag(recurrence, -1))
+    return list(zip((nodes + (n_points - 1) / 2).tolist(), (n_points * vectors[0] ** 2).tolist()))
 
 
 def normal_cdf(x: str) -> str:
