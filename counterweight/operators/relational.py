@@ -9,6 +9,11 @@ from counterweight.functions.sql import exprs
 from counterweight.session import parallelism
 from counterweight.sources.scratch import fits_broadcast
 
+# A key with no more rows than this is never split.
+ROWS_PER_SALT = 10_000
+
+_MOST_HOT_KEYS = 20_000
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` for each key. Copies collapse before the shuffle."""
@@ -53,6 +58,25 @@ def hot_key_join(rows: DataFrame, saved: DataFrame, keys: Sequence[str], salt_by
     return salted_join(rows, saved, keys, salt_by, how)
 
 
+def counted_join(rows: DataFrame, totals: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a saved table with one row per short key, whose ``key_rows`` says about how many rows that has.
+
+    Only hot keys are salted, each in proportion to its rows. A hot key has more than one in ``_MOST_HOT_KEYS`` of all
+    rows, which bounds the list of them that is broadcast. The counts shape the work but not the result.
+    """
+    n_rows, most = totals.selectExpr("coalesce(sum(key_rows), 0)", "coalesce(max(key_rows), 0)").first()
+    share, lookup = max(ROWS_PER_SALT, n_rows // _MOST_HOT_KEYS), totals.drop("key_rows")
+    if most <= share:
+        return rows.join(lookup, key, how)
+    hot = totals.where(f"key_rows > {share}").selectExpr(key, f"ceil(key_rows / {share}) AS n_salts").hint("broadcast")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, key, "left").fillna({"n_salts": 1}).selectExpr("* EXCEPT (n_salts)", f"{salt} AS salt")
+
+    copies = salted(lookup, "explode(sequence(0, n_salts - 1))")
+    return salted(rows, f"pmod(xxhash64({salt_by}), n_salts)").join(copies, [key, "salt"], how).drop("salt")
+
+
 def content_digests(tables: Sequence[DataFrame]) -> list[str]:
     """For each table, a text that changes with its rows but not with their order or partitioning."""
     row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(38)) AS row_hash"
