@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
 from counterweight.llm.tables import stage_narrow
+from counterweight.operators.relational import counted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -11,23 +12,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node has no row of its own. In each pass a node's smallest neighbour is its parent. The node moves
     up to its grandparent, which halves chains, and hands its other links to the parent, which merges trees. Every
-    pass is saved to shared storage.
+    pass is saved to shared storage, and the links of a node that has very many are split over tasks.
     """
     while True:
         ordered = links.selectExpr("greatest(node, component) AS node", "least(node, component) AS component")
         links = stage_narrow(ordered.where("node != component").distinct())
-        if _are_stars(links):
+        ends = links.selectExpr("stack(2, node, component, component, NULL) AS (node, smaller)")
+        nodes = stage_narrow(ends.groupBy("node").agg(*exprs("min(smaller) AS parent", "count(*) AS key_rows")))
+        # Once no node with a parent has any other link, the components are stars.
+        if nodes.where("parent IS NOT NULL AND key_rows > 1").isEmpty():
             return links
-        parents = stage_narrow(links.groupBy("node").agg(*exprs("min(component) AS parent")))
-        links = (
-            links.join(parents, "node")
-            .join(parents.toDF("component", "beyond"), "component", "left")
-            .selectExpr("IF(component = parent, node, parent) AS node", "coalesce(beyond, component) AS component")
-        )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
-    ends = links.selectExpr("posexplode(array(node, component)) AS (side, member)")
-    members = ends.groupBy("member").agg(*exprs("min(side) = 0 AND count(*) > 1 AS is_open"))
-    return members.where("is_open").isEmpty()
+        with_parents = counted_join(links, nodes, "node", "component")
+        moved = counted_join(with_parents, nodes.toDF("component", "beyond", "key_rows"), "component", "node")
+        links = moved.selectExpr("IF(component = parent, node, parent) node", "coalesce(beyond, component) component")

@@ -17,7 +17,7 @@ from counterweight.functions.sql import exprs
 from counterweight.llm.batches import whole_groups
 from counterweight.llm.components import connected_components
 from counterweight.llm.tables import stage_narrow
-from counterweight.operators.relational import spread
+from counterweight.operators.relational import counted_join, spread
 
 # For the rows of one block: given a row's number and those of some others, which of the others it links with.
 Matches = Callable[[int, np.ndarray], np.ndarray]
@@ -80,12 +80,12 @@ class GroupLinker:
         members = members.selectExpr(
             "group", "node", f"greatest(least(n_bytes, {capacity // 4}), {capacity // self.blocks.rows}) AS weight"
         )
-        sizes = members.groupBy("group").agg(
-            *exprs("min(node) AS low", "max(node) AS high", "bit_xor(xxhash64(node)) AS who", "sum(weight) AS total")
-        )
+        content = ("min(node) AS low", "max(node) AS high", "bit_xor(xxhash64(node)) AS who", "sum(weight) AS total")
+        sizes = members.groupBy("group").agg(*exprs(*content, "count(*) AS key_rows")).where("low < high")
         # Groups with the very same members need only one look.
-        groups = sizes.where("low < high").groupBy("low", "high", "who", "total").agg(*exprs("min(group) AS group"))
-        dealt = stage_narrow(members.join(groups.selectExpr("group", f"ceil(total / {capacity}) AS n_blocks"), "group"))
+        is_first = "group = min(group) OVER (PARTITION BY low, high, who, total) AS is_first"
+        groups = stage_narrow(sizes.selectExpr("group", "key_rows", f"ceil(total / {capacity}) AS n_blocks", is_first))
+        dealt = stage_narrow(counted_join(members, groups, "group", "node").where("is_first").drop("is_first"))
         home, away = (f"xxhash64(group, pmod(xxhash64(group, node, {draw}), n_blocks))" for draw in (1, 2))
         is_guest = f"pmod(xxhash64(group, node), {capacity}) < {_GUESTS_PER_BLOCK} * weight"
         tiles = f"array_distinct(array({home}, IF({is_guest}, {away}, {home}))) AS tiles"
@@ -123,16 +123,18 @@ class GroupLinker:
     def _unsettled(self, labelled: DataFrame) -> tuple[DataFrame, int]:
         """Members of groups with several components, and the most blocks that lie outside a group's largest."""
         capacity = _SECOND_PASS_SCALE * self.blocks.n_bytes
-        shares = labelled.groupBy("group", "component").agg(*exprs("sum(weight) AS share"))
+        shares = labelled.groupBy("group", "component").agg(*exprs("sum(weight) AS share", "count(*) AS n"))
         groups = shares.groupBy("group").agg(
             *exprs(
                 "max_by(component, struct(share, component)) AS core",
                 f"ceil(max(share) / {capacity}) AS n_core",
                 f"ceil((sum(share) - max(share)) / {capacity}) AS n_outer",
+                "sum(n) AS key_rows",
             )
         )
-        groups = stage_narrow(groups.where("n_outer > 0"))
-        return stage_narrow(labelled.join(groups, "group")), groups.selectExpr("coalesce(max(n_outer), 0)").first()[0]
+        groups = stage_narrow(groups)
+        unsettled = stage_narrow(counted_join(labelled, groups, "group", "node").where("n_outer > 0"))
+        return unsettled, groups.selectExpr("coalesce(max(n_outer), 0)").first()[0]
 
     def _link(self, placed: DataFrame) -> DataFrame:
         """Send every member's payload to its ``tiles``, and link the components that meet in each."""

@@ -24,7 +24,7 @@ from counterweight.llm.linking import Blocks, GroupLinker, Matches
 from counterweight.llm.minhash import BBitMinHash
 from counterweight.llm.tables import side_table, stage_narrow
 from counterweight.llm.words import Words
-from counterweight.operators.relational import salted_join
+from counterweight.operators.relational import ROWS_PER_SALT, counted_join, salted_join
 from counterweight.sources.scratch import stage
 
 # A shingle that no more texts have is rare.
@@ -109,9 +109,9 @@ def find_near_duplicates(
     schema = "node long, n_shingles long, digest binary, bands array<long>, signature binary"
     sketches = stage(texts.mapInArrow(resemblance.sketch, schema))
     filled = sketches.where("n_shingles > 0")
-    classes = filled.groupBy("digest").agg(*exprs("min(node) AS component", "count(*) AS n")).where("n > 1")
-    copies = filled.select("digest", "node").join(stage_narrow(classes), "digest").where("node != component")
-    copies = stage_narrow(copies.select("digest", "node", "component"))
+    classes = filled.groupBy("digest").agg(*exprs("min(node) AS component", "count(*) AS key_rows"))
+    copies = counted_join(filled, stage_narrow(classes.where("key_rows > 1")), "digest", "node")
+    copies = stage_narrow(copies.where("node != component").select("digest", "node", "component"))
     originals = stage_narrow(filled.join(copies, ["digest", "node"], "left_anti").dropDuplicates(["digest", "node"]))
 
     buckets = originals.selectExpr("explode(bands) AS group", "node", "0 AS n_bytes")
@@ -151,8 +151,9 @@ def _may_link_outside(resemblance: Resemblance, texts: DataFrame, labelled: Data
     sets = stage(members.select("node", "component", shingle_sets("text").alias("own")))
     shingles = sets.selectExpr("node", "component", "bigint(size(own)) AS n", "explode(own) AS shingle")
     holders = f"shiftleft(least(count(*), {_RARE_HOLDERS + 1}), 56) | shiftrightunsigned(shingle, 8) AS rarity"
-    shared = shingles.groupBy("shingle").agg(*exprs("min(component) < max(component) AS shared", holders))
-    per_node = shingles.join(stage_narrow(shared.where("shared")), "shingle").groupBy("node", "n")
+    figures = exprs("min(component) < max(component) AS shared", holders, "count(*) AS key_rows")
+    notable = stage_narrow(shingles.groupBy("shingle").agg(*figures).where(f"shared OR key_rows > {ROWS_PER_SALT}"))
+    per_node = counted_join(shingles, notable, "shingle", "node").where("shared").groupBy("node", "n")
     counts = per_node.agg(*exprs("count(*) AS count", f"min(IF(rarity >> 56 <= {_RARE_HOLDERS}, rarity, NULL)) tile"))
     enough = counts.where(f"100 * count >= {resemblance.percent} * n")
     hopeful = stage_narrow(labelled.select("group", "node").join(enough, "node"))

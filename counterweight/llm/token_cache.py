@@ -11,6 +11,7 @@ from counterweight.functions.sql import exprs
 from counterweight.llm.batches import TEXT, chunks, use_small_batches
 from counterweight.llm.tables import side_table
 from counterweight.llm.tokenizer import ENCODE_BYTES, Vocabulary
+from counterweight.operators.relational import counted_join
 from counterweight.sources.files import Folder, escape_glob
 from counterweight.sources.scratch import stage, stage_measured
 
@@ -44,10 +45,10 @@ class TokenCache:
         """
         contents = self._contents(docs)
         keys = stage(contents.drop("content"))
-        rows = keys.groupBy("digest", "doc_id").agg(*exprs("count(*) > 1 AS is_repeated"))
-        owners = rows.groupBy("digest").agg(*exprs("min(struct(is_repeated, doc_id)) AS owner"))
+        rows = keys.groupBy("digest", "doc_id").agg(*exprs("count(*) AS n", "count(*) > 1 AS is_repeated"))
+        owners = rows.groupBy("digest").agg(*exprs("min(struct(is_repeated, doc_id)) AS owner", "sum(n) AS key_rows"))
         distinct, sizes = stage_measured(
-            owners.select("digest", "owner.*").join(self._counts(), "digest", "left"),
+            owners.select("digest", "key_rows", "owner.*").join(self._counts(), "digest", "left"),
             single="count_if(n_tokens IS NULL AND NOT is_repeated)",
             repeated="count_if(n_tokens IS NULL AND is_repeated)",
         )
@@ -56,8 +57,9 @@ class TokenCache:
             self._append(_only(contents, misses.where("NOT is_repeated"), keys, 2 * sizes["single"] > keys.count()))
         if sizes["repeated"]:
             self._append(_only(contents, misses.where("is_repeated"), keys).dropDuplicates(["digest"]))
-        counts = distinct.selectExpr("digest", "n_tokens IS NOT NULL AS was_cached").join(self._counts(), "digest")
-        return keys.join(stage(counts), "digest").select("doc_id", "n_bytes", "n_tokens", "was_cached")
+        known = distinct.selectExpr("digest", "key_rows", "n_tokens IS NOT NULL AS was_cached")
+        counts = stage(known.join(self._counts(), "digest"))
+        return counted_join(keys, counts, "digest", "doc_id").select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
     def _counts(self) -> DataFrame:
         return self.entries().groupBy("digest").agg(*exprs("min(n_tokens) AS n_tokens"))

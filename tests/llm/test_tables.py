@@ -5,10 +5,13 @@ from collections import Counter
 import pytest
 
 from counterweight.llm import tables
+from counterweight.llm.components import connected_components
 from counterweight.llm.decontamination import drop_contaminated
-from counterweight.llm.near_duplicates import drop_near_duplicates
+from counterweight.llm.linking import Blocks
+from counterweight.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from counterweight.llm.token_cache import TokenCache
 from counterweight.llm.tokenizer import Vocabulary
+from counterweight.operators import relational
 from counterweight.sources.scratch import stage
 from tests.llm.corpus import documents, text, with_odd_rows
 from tests.llm.test_tokens import WORDS, library_encoder
@@ -23,6 +26,11 @@ def too_large_to_broadcast(spark, monkeypatch):
     return documents(spark, ROWS)
 
 
+@pytest.fixture
+def hot_from_four_rows(monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 3)
+
+
 def test_narrow_tables_get_more_files_as_their_input_grows(spark, monkeypatch):
     numbers = stage(spark.range(10_000))
     cores = spark.sparkContext.defaultParallelism
@@ -58,3 +66,29 @@ def test_cache_misses_are_picked_by_shuffle_join(spark, too_large_to_broadcast,
     encode = library_encoder(WORDS)
     expected = Counter((doc_id, len(encode(content or ""))) for doc_id, content in ROWS)
     assert Counter((row.doc_id, row.n_tokens) for row in counts.collect()) == expected
+
+
+def test_hubs_are_salted_without_losing_a_link(spark, hot_from_four_rows):
+    links = [(hub, first + n) for hub, first in ((0, 1), (150, 100), (260, 200)) for n in range(60)] + [(159, 200)]
+    components = connected_components(spark.createDataFrame(links, "node BIGINT, component BIGINT"))
+    expected = {node: 0 if node < 100 else 100 for link in links for node in link if node not in (0, 100)}
+    assert sorted(components.collect()) == sorted(expected.items())
+
+
+def test_large_groups_of_copies_and_common_passages_are_salted(spark, hot_from_four_rows):
+    near = [f"{text(1, 200)} ending{n}" for n in range(30)]
+    apart = [f"{text(2, 150)} {text(10 + n, 25)}" for n in range(40)]
+    docs = documents(spark, list(enumerate([text(0)] * 30 + near + apart)))
+    classes = find_near_duplicates(docs, blocks=Blocks(rows=4, copies=1)).orderBy("doc_id")
+    assert [row.component_id for row in classes.collect()] == [0] * 30 + [30] * 30 + list(range(60, 100))
+
+
+def test_the_copies_of_one_text_get_their_count_in_many_tasks(spark, hot_from_four_rows, tmp_path):
+    session = spark.newSession()
+    for name, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    docs = documents(session, list(enumerate([text(0)] * 300)))
+    counts = TokenCache(session, str(tmp_path), Vocabulary.load(WORDS)).count_tokens(docs)
+    loads = Counter(counts.selectExpr("n_tokens", "spark_partition_id()").collect())
+    assert {n_tokens for n_tokens, _ in loads} == {len(library_encoder(WORDS)(text(0)))}
+    assert loads.total() == 300 and max(loads.values()) < 150
