@@ -37,7 +37,10 @@ class GroupedOutput:
         yield draft
         index = groups.selectExpr("*", f"{literal(name)} AS version")
         if base.content:
-            index = index.unionByName(self._index(base).join(groups, self.keys, "left_anti"))
+            # Within a struct, null keys equal each other.
+            key = f"struct({', '.join(self.keys)}) AS group_key"
+            others = self._index(base).selectExpr("*", key).join(groups.selectExpr(key), "group_key", "left_anti")
+            index = index.unionByName(others.drop("group_key"))
         index.write.parquet(f"{draft}/groups")
         saved = self._spark.read.schema(index.schema).parquet(f"{draft}/groups")
         live = dict(saved.groupBy("version").count().collect())
@@ -50,6 +53,12 @@ class GroupedOutput:
         latest = self._versions.latest()
         return self._index(latest).drop("version") if latest.content else None
 
+    def locations(self) -> DataFrame:
+        """Every group's keys, the URI of the ``folder`` that holds it now, and whether that ``is_latest``."""
+        latest = self._written()
+        folder, newest = f"concat({literal(self._root.uri)}, '/', version)", literal(max(latest.content))
+        return self._index(latest).selectExpr(*self.keys, f"{folder} AS folder", f"version = {newest} AS is_latest")
+
     def folders(self) -> list[str]:
         """The versions that still hold a group, and the latest one, oldest first."""
         return self._paths(self._written().content)

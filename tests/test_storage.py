@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PythonException
 
 from counterweight.operators.records import CUBE_KEYS, latest_cells
-from counterweight.plans.store import merge_log, stored_records
+from counterweight.plans.store import exported_records, merge_log, stored_records
 from counterweight.sources import cube_files, scratch
 from counterweight.sources.inputs import read_table
 from counterweight.sources.outputs import Outputs
-from counterweight.sources.record_store import CSV_SCHEMA, CsvExport
+from counterweight.sources.record_store import CSV_SCHEMA, CsvExport, lookup_results
 from tests.awkward_rows import ODD_BATCH
 from tests.expected import assert_same_rows
 
@@ -64,12 +65,18 @@ def test_csv_export_loses_nothing_and_replaces_only_its_own_groups(outputs, log)
     assert_same_rows(export.read(), remaining.select(export.read().columns), absolute=0, relative=0)
 
 
-def test_many_exports_are_read_with_one_join_and_without_dead_versions(spark, outputs, capsys):
-    export = CsvExport(outputs, "party BIGINT, value INT", ["party"])
+def overlapping_deliveries(spark):
     for number in range(8):
-        export.write(spark.range(number, number + 2).selectExpr("id AS party", f"{number} AS value"))
-    export.write(spark.range(3).selectExpr("id AS party", "-1 AS value"))
-    rows = export.read()
+        yield spark.range(number, number + 2).selectExpr("id AS party", f"{number} AS value")
+    yield spark.range(3).selectExpr("id AS party", "-1 AS value")
+
+
+def test_many_versions_of_groups_are_read_with_one_join_and_without_dead_versions(spark, outputs, capsys):
+    grouped = outputs.grouped("values", ["party"])
+    for delivery in overlapping_deliveries(spark):
+        with grouped.replace(delivery.select("party")) as folder:
+            delivery.write.csv(f"{folder}/records")
+    rows = grouped.read(lambda folders: spark.read.csv([f"{name}/records" for name in folders], delivery.schema))
     rows.explain()
     plan = capsys.readouterr().out
     assert (plan.count("Join"), plan.count("FileScan csv")) == (1, 2)
@@ -77,6 +84,47 @@ def test_many_exports_are_read_with_one_join_and_without_dead_versions(spark, ou
     assert sorted(rows.collect()) == list(enumerate([-1, -1, -1, 3, 4, 5, 6, 7, 7]))
 
 
+def test_many_exports_are_read_without_a_join_and_only_from_the_folders_asked_for(spark, outputs, tmp_path, capsys):
+    export, current = CsvExport(outputs, "party BIGINT, value INT", ["party"]), [-1, -1, -1, 3, 4, 5, 6, 7, 7]
+    for delivery in overlapping_deliveries(spark):
+        export.write(delivery)
+    files = {tuple(map(int, file.read_text().split(","))): file for file in tmp_path.rglob("part-*.csv")}
+    # Made-up damage shows which files are opened.
+    for record in files.keys() - set(enumerate(current)):
+        files[record].write_text("damaged\n")
+    rows = export.read()
+    rows.explain()
+    assert "Join" not in capsys.readouterr().out and all("/groups/" in name for name in rows.inputFiles())
+    assert sorted(rows.collect()) == list(enumerate(current))
+    files[5, 5].write_text("damaged\n")
+    assert sorted(export.read(spark.sql("SELECT explode(array(8, 4, 4, 99)) AS party")).collect()) == [(4, 4), (8, 7)]
+    assert sorted(export.read_last_export().collect()) == [(0, -1), (1, -1), (2, -1)]
+    with pytest.raises(PythonException, match="by_party=5/.* is damaged"):
+        export.read().collect()
+
+
+def test_awkward_keys_and_values_come_back_from_csv_as_they_were(spark, outputs):
+    keys = [None, "", " ", "NaN", "#a", "\ufeffa", 'a,"b"', '"', "a\\", "a\nb", "a\rb", "a\r\n", "é/%20*=", "\0x" * 200]
+    values = [None, float("nan"), float("-inf"), -0.0, 5e-324, 1.7976931348623157e308, 0.1 + 0.2]
+    schema, rows = "name STRING, value DOUBLE", [(key, value) for key in keys for value in values]
+    export = CsvExport(outputs, schema, ["name"])
+    for _ in range(2):
+        export.write(spark.createDataFrame(rows, schema))
+    assert sorted(repr(tuple(row)) for row in export.read().collect()) == sorted(map(repr, rows))
+
+
+def test_an_export_answers_lookups_like_the_store(spark, outputs, log):
+    export, cells = CsvExport(outputs, CSV_SCHEMA, CUBE_KEYS), latest_cells(log)
+    export.write(cells.limit(0), spark.sql("SELECT 'empty' AS batch_key, 7L AS counterparty"))
+    assert lookup_results(export).isEmpty()
+    export.write(cells)
+    fetched = exported_records(spark, outputs.path, counterparty=1001)
+    assert_same_rows(fetched, cells.where("counterparty = 1001").select(fetched.columns), absolute=0, relative=0)
+    assert lookup_results(export, ODD_BATCH).count() == 6
+    assert lookup_results(export, "tie", 7).first().non_coll_exp == 2
+    assert lookup_results(export, "no such batch", 7).isEmpty()
+
+
 def test_exported_text_files_hold_the_matrices_in_path_order(result, restated, output_root):
     matrices = result("text_cube_export").to_pandas().sort_values("path_id")
     root = next(Path(output_root, "text_cube_export", "text_cubes").glob("version=*"))
