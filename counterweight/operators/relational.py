@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs
 from counterweight.session import parallelism
-from counterweight.sources.scratch import fits_broadcast
+from counterweight.sources.scratch import fits_broadcast, stage
 
 # A key with no more rows than this is never split.
 ROWS_PER_SALT = 10_000
@@ -73,7 +73,8 @@ def counted_join(rows: DataFrame, totals: DataFrame, key: str, salt_by: str, how
     def salted(side: DataFrame, salt: str) -> DataFrame:
         return side.join(hot, key, "left").fillna({"n_salts": 1}).selectExpr("* EXCEPT (n_salts)", f"{salt} AS salt")
 
-    copies = salted(lookup, "explode(sequence(0, n_salts - 1))")
+    # Unsaved, this side would be estimated at the product of two sizes, and even a tiny one would force a shuffle.
+    copies = stage(salted(lookup, "explode(sequence(0, n_salts - 1))"))
     return salted(rows, f"pmod(xxhash64({salt_by}), n_salts)").join(copies, [key, "salt"], how).drop("salt")
 
 
