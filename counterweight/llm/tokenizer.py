@@ -3,10 +3,11 @@
 import hashlib
 import json
 import os
+import threading
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, partial
+from functools import partial
 from importlib.metadata import version
 from itertools import chain
 from pathlib import Path
@@ -70,13 +71,21 @@ class Vocabulary:
         if self.library == "sentencepiece":
             model = SentencePieceProcessor(model_proto=self.content)
             return lambda texts: _end_to_end(map(model.encode, texts.to_pylist()))
-        encode, is_by_word = _load_json(self.content)
+        encode, is_by_word = _load_once(self.content)
         return _WordMemo(encode).encode if is_by_word else encode
 
 
-@lru_cache(maxsize=1)
+def _load_once(content: bytes) -> tuple[Encoder, bool]:
+    """``_load_json``, once per worker. Every task brings its own copy of this module, but the worker's thread stays."""
+    kept = vars(threading.current_thread()).setdefault(__name__, {})
+    if content not in kept:
+        kept.clear()
+        kept[content] = _load_json(content)
+    return kept[content]
+
+
 def _load_json(content: bytes) -> tuple[Encoder, bool]:
-    """An encoder, and whether it takes single words. It is set up once per worker rather than for every task."""
+    """An encoder, and whether it takes single words."""
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()

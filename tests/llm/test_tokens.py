@@ -1,5 +1,7 @@
 """Token ids and cached counts against the tokenizer libraries themselves."""
 
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
 from functools import cache
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -92,6 +95,20 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts():
     assert id_lists(encode, ["one, two.\nthree"]) == [library.encode("one, two.\nthree").ids]
 
 
+def test_a_worker_without_the_package_encodes_and_sets_up_only_once(tmp_path):
+    vocabulary, load = Vocabulary.load(BYTES), tokenizer._load_once
+
+    def task():
+        return vocabulary.encoder()(pa.array(["one two"]))[0].tolist(), load(vocabulary.content)
+
+    worker = (
+        "import pickle, sys; sys.modules['counterweight'] = None; task = sys.stdin.buffer.read();"
+        "(ids, first), (_, second) = pickle.loads(task)(), pickle.loads(task)(); print(ids, first is second)"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(task), cwd=tmp_path)
+    assert printed.decode().strip() == f"{library_encoder(BYTES)('one two')} True"
+
+
 def counts(cache, docs):
     return Counter(map(tuple, cache.count_tokens(docs).collect()))
 
