@@ -44,6 +44,30 @@ def sorted_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return saved.selectExpr(*rows.columns, f"array({offsets})[{part}] + {within} AS {name}")
 
 
+def ranges_holding(ranges: DataFrame, values: DataFrame, n_values: int) -> DataFrame:
+    """Those of some distinct ranges, from ``low`` to ``high``, that hold a ``value``. Ranges may overlap.
+
+    Further columns of ``values`` must match too, and a null matches nothing. Both sides are merged in one sort and
+    never paired. If ``n_values``, a bound on their number, is too much for one task, the sort spans the cluster.
+    """
+    keys = [name for name in values.columns if name != "value"]
+    within = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    is_known = " AND ".join(f"{name} IS NOT NULL" for name in values.columns)
+    points, ranges = values.where(is_known).distinct(), ranges.where("low <= high")
+    if n_values <= GROUP_LIMIT:
+        starts = ranges.selectExpr(*keys, "low AS value", "struct(*) AS given")
+        following = f"min(IF(given IS NULL, value, NULL)) OVER ({within} ORDER BY value DESC) AS following"
+        merged = starts.unionByName(points, allowMissingColumns=True).selectExpr("given", following)
+        return merged.where("following <= given.high").select("given.*")
+    # Among equals, a value sorts after the low ends and before the high ones.
+    ends = ranges.selectExpr(*keys, "struct(*) AS given", "stack(2, low, -1, high, 1) AS (value, side)")
+    marks = ends.unionByName(points.selectExpr("*", "0 AS side"), allowMissingColumns=True)
+    indexed = sorted_index(marks, [*keys, "value", "side"], "place").where("side != 0")
+    counted = indexed.selectExpr("given", f"place - row_number() OVER ({within} ORDER BY place) AS n_before")
+    held = counted.groupBy("given").agg(*exprs("max(n_before) - min(n_before) AS n_held"))
+    return held.where("n_held > 0").select("given.*")
+
+
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from counterweight.functions.sql import exprs, folder_label, literal
+from counterweight.operators.ranking import ranges_holding
 from counterweight.operators.relational import latest_per_key
 from counterweight.sources.files import escape_glob
 from counterweight.sources.versions import Version, Versions
@@ -74,13 +75,13 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that match a row of key columns, from only the files that can hold them."""
         layers, given = self._versions.latest().content or {}, () if matching is None else matching.columns
-        parts, *ends = self._extent(matching) if given else (None, None, None)
+        n_keys, parts, *ends = self._extent(matching) if given else (0, None, None, None)
         lowest, highest = (f"CAST({'NULL' if end is None else literal(end)} AS {self._range_type})" for end in ends)
         layers = layers if parts is None else {part: layers[part] for part in parts if part in layers}
         files = self._files(layers)
         if self._cluster_by in given:
             files = files.where(f"low <= {highest} AND high >= {lowest}")
-            files = files if lowest == highest else self._holding(files, matching)
+            files = files if lowest == highest else self._holding(files, matching, n_keys)
 
         def scan(names: list[str]) -> DataFrame:
             rows = self._scan(names)
@@ -105,14 +106,14 @@ class KeyedTable:
         return self._scan(_names(self._files(self._versions.latest().content or {}))).drop("version")
 
     def _extent(self, matching: DataFrame) -> tuple:
-        """The partitions that some keys are in, and their lowest and highest cluster value, as far as they tell.
+        """The number of some keys, their partitions, and their lowest and highest cluster value, as far as they tell.
 
         Those two come as text, which unlike a Python time means the same in every time zone.
         """
         needs = (self._partition_by, self._cluster_by, self._cluster_by)
         figures = (f"collect_set({self._part})", *(f"string({end}({self._cluster_by}))" for end in ("min", "max")))
         known = (figure if column in matching.columns else "max(NULL)" for column, figure in zip(needs, figures))
-        return matching.selectExpr(*known).first()
+        return matching.selectExpr("count(*)", *known).first()
 
     def _files(self, layers: Layers) -> DataFrame:
         """The files of some layers, with the range from ``low`` to ``high`` in each."""
@@ -120,15 +121,10 @@ class KeyedTable:
         schema = f"part STRING, layer STRING, file STRING, low {bound}, high {bound}, n_rows BIGINT, has_null BOOLEAN"
         return self._load([f"{folder}/files/of={part}" for part in layers for folder in layers[part]], schema)
 
-    def _holding(self, files: DataFrame, matching: DataFrame) -> DataFrame:
-        """The files whose range holds a wanted value. Files and values are merged in one sort, and never paired."""
-        wanted = matching.selectExpr(f"{self._cluster_by} AS low")
-        if self._partition_by in matching.columns:
-            wanted = matching.selectExpr(f"{self._part} AS part", f"{self._cluster_by} AS low")
-        within = "PARTITION BY part" if "part" in wanted.columns else ""
-        next_wanted = f"min(IF(file IS NULL, low, NULL)) OVER ({within} ORDER BY low DESC) AS next_wanted"
-        merged = files.unionByName(wanted.distinct(), allowMissingColumns=True).selectExpr("*", next_wanted)
-        return merged.where("next_wanted <= high").drop("next_wanted")
+    def _holding(self, files: DataFrame, matching: DataFrame, n_keys: int) -> DataFrame:
+        """The files whose range holds a wanted value."""
+        part = [f"{self._part} AS part"] if self._partition_by in matching.columns else []
+        return ranges_holding(files, matching.selectExpr(*part, f"{self._cluster_by} AS value"), n_keys)
 
     def _scan(self, names: list[str]) -> DataFrame:
         return self._load(names, StructType(list(self._schema)).add("version", "integer"))

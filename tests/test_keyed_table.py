@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from counterweight.operators.ranking import GROUP_LIMIT, ranges_holding
 from counterweight.sources import keyed_table
 from counterweight.sources.files import Folder
 from counterweight.sources.outputs import Outputs
@@ -96,6 +97,30 @@ def test_a_lookup_opens_no_more_among_10000_parties_than_among_100(spark, table,
     assert far_apart.count() == 12 and len(far_apart.inputFiles()) <= 5 and len(table.read().inputFiles()) > 100
 
 
+def test_more_requests_than_one_task_may_sort_still_open_only_their_files(spark, table):
+    table.upsert(cells(spark, 500), keys_are_unique=True)
+    unknown = spark.range(1000, 1000 + GROUP_LIMIT).toDF("party")
+    found = table.read(unknown.union(spark.sql("SELECT explode(array(-1L, 3L, 3L, 260L, NULL))")))
+    assert sorted(row.party for row in found.collect()) == [3] * 4 + [260] * 4
+    assert len(found.inputFiles()) == 2
+
+
+@pytest.mark.parametrize("n_values", [100, GROUP_LIMIT + 1])
+def test_ranges_are_picked_alike_by_one_task_and_by_many(spark, n_values):
+    rng = random.Random(2)
+    ranges = [(n, rng.choice("ab"), low := rng.randrange(200), low + rng.randint(-1, 6)) for n in range(300)]
+    values = [(rng.choice("abc"), rng.randrange(200)) for _ in range(40)]
+    all_ranges = spark.createDataFrame([*ranges, (-1, "a", None, 200)], "id INT, part STRING, low INT, high INT")
+    wanted = spark.createDataFrame([*values, *values, ("a", None)], "part STRING, value INT")
+    for columns, any_part in ((["part", "value"], False), (["value"], True)):
+        held = [
+            (n, part, low, high)
+            for n, part, low, high in ranges
+            if any(low <= value <= high and (any_part or part == asked) for asked, value in values)
+        ]
+        assert sorted(ranges_holding(all_ranges, wanted.select(columns), n_values).collect()) == held
+
+
 def test_the_200th_upsert_and_a_lookup_after_it_cost_no_more_than_the_second(spark, table, storage_calls):
     def cost_of_change(value):
         storage_calls.clear()
