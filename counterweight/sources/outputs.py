@@ -18,7 +18,7 @@ class GroupedOutput:
     """Files in any format that are written, and replaced, one whole group at a time.
 
     The latest version has an index from every group to the version that holds it now. Its commit names the versions
-    that still hold any, each with the number of groups that were ``written`` to it and that are ``live``.
+    that still hold any, each with the number of index rows that were ``written`` for it and that are ``live``.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
@@ -26,16 +26,18 @@ class GroupedOutput:
         self._root = self._versions.root
 
     @contextmanager
-    def replace(self, groups: DataFrame) -> Iterator[str]:
+    def replace(self, groups: DataFrame, itemise: Callable[[DataFrame, str], DataFrame] | None = None) -> Iterator[str]:
         """Yield a folder for the files of ``groups``, which has one row for each and may have more columns.
 
         The folder gets its name only when the block ends, as other programs may pick files up by a pattern.
+        Just before, ``itemise`` may turn the groups and the folder's URI into one or more rows of the index for each.
         """
         base = self._versions.latest()
         name = base.next_folder()
         draft = f"{self._root.path}/.{name}"
         yield draft
-        index = groups.selectExpr("*", f"{literal(name)} AS version")
+        entries = itemise(groups, f"{self._root.uri}/.{name}") if itemise else groups
+        index = entries.selectExpr("*", f"{literal(name)} AS version")
         if base.content:
             # Within a struct, null keys equal each other.
             key = f"struct({', '.join(self.keys)}) AS group_key"
@@ -54,10 +56,11 @@ class GroupedOutput:
         return self._index(latest).drop("version") if latest.content else None
 
     def locations(self) -> DataFrame:
-        """Every group's keys, the URI of the ``folder`` that holds it now, and whether that ``is_latest``."""
+        """The index, with the URI of the ``folder`` that holds each group now, and whether that ``is_latest``."""
         latest = self._written()
         folder, newest = f"concat({literal(self._root.uri)}, '/', version)", literal(max(latest.content))
-        return self._index(latest).selectExpr(*self.keys, f"{folder} AS folder", f"version = {newest} AS is_latest")
+        places = (f"{folder} AS folder", f"version = {newest} AS is_latest")
+        return self._index(latest).selectExpr("* EXCEPT (version)", *places)
 
     def folders(self) -> list[str]:
         """The versions that still hold a group, and the latest one, oldest first."""
@@ -77,7 +80,8 @@ class GroupedOutput:
         live = lookup_table(self._index(latest).where(f"array_contains({array_of(thinned)}, version)").select(*on))
         version = "concat('version=', substring_index(substring_index(_metadata.file_path, '/version=', -1), '/', 1))"
         older = read_folders(self._paths(thinned)).selectExpr("*", f"{version} AS version")
-        return rows.unionByName(older.join(live, on, "left_semi").drop("version"))
+        is_live = [older[name].eqNullSafe(live[name]) for name in on]
+        return rows.unionByName(older.join(live, is_live, "left_semi").drop("version"))
 
     def _written(self) -> Version:
         latest = self._versions.latest()

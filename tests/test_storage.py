@@ -84,6 +84,31 @@ def test_many_versions_of_groups_are_read_with_one_join_and_without_dead_version
     assert sorted(rows.collect()) == list(enumerate([-1, -1, -1, 3, 4, 5, 6, 7, 7]))
 
 
+def test_a_group_with_a_null_key_outlives_the_replacing_of_its_neighbour(spark, outputs):
+    grouped, schema = outputs.grouped("values", ["party"]), "party BIGINT, value INT"
+    for rows in ([(None, 1), (7, 1)], [(7, 2)]):
+        delivery = spark.createDataFrame(rows, schema)
+        with grouped.replace(delivery.select("party")) as folder:
+            delivery.write.csv(f"{folder}/records")
+    current = grouped.read(lambda folders: spark.read.csv([f"{name}/records" for name in folders], schema))
+    assert current.orderBy("party").collect() == [(None, 1), (7, 2)]
+
+
+def test_an_export_notices_lost_and_cut_files_and_ignores_strays(spark, outputs, tmp_path):
+    export = CsvExport(outputs, "party BIGINT, value BIGINT", ["party"])
+    records = spark.range(0, 30, 1, 2).selectExpr("id % 3 AS party", "id AS value")
+    export.write(records, spark.range(4).toDF("party"))
+    (whole, _), (cut, _), (lost, _) = (tmp_path.rglob(f"by_party={party}/part-*") for party in range(3))
+    # Made-up mishaps, none of which leaves a malformed line.
+    whole.with_name("part-copy.csv").write_bytes(whole.read_bytes())
+    assert sorted(export.read().collect()) == sorted(records.collect())
+    cut.write_text(cut.read_text().splitlines(keepends=True)[0])
+    lost.unlink()
+    for party, problem in ((1, "was written with"), (2, "FileNotFoundError")):
+        with pytest.raises(PythonException, match=problem):
+            export.read_key({"party": f"{party}L"}).collect()
+
+
 def test_many_exports_are_read_without_a_join_and_only_from_the_folders_asked_for(spark, outputs, tmp_path, capsys):
     export, current = CsvExport(outputs, "party BIGINT, value INT", ["party"]), [-1, -1, -1, 3, 4, 5, 6, 7, 7]
     for delivery in overlapping_deliveries(spark):
