@@ -6,6 +6,9 @@ before is the new turn's span. Rendering that turn once more with a probe for it
 Some templates rewrite history: they drop the reasoning of earlier answers, or move the system prompt. Then an output
 doesn't start with the one before, and spans found so far would point at the wrong text. The conversation is split
 there into *parts*, so that each turn is trained on once, in exactly the text that the model would have seen.
+
+Others refuse some prefixes, such as those that don't end with an answer. The turns in between are then located
+together, in the next output that there is.
 """
 
 from bisect import bisect_left
@@ -36,6 +39,7 @@ _FORMATTED = pa.schema(
         "spans": pa.list_(_SPAN),
         "loss_mask": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "rewrites_history": pa.bool_(),
+        "refusal": pa.string(),
     }
 )
 _TURN = pa.struct({"role": pa.string(), "text": pa.string()})
@@ -56,6 +60,9 @@ class Span(NamedTuple):
     def moved(self, turns: int, places: int) -> "Span":
         return self._replace(turn=self.turn + turns, **{name: getattr(self, name) + places for name in _PLACES})
 
+    def cut(self, place: int) -> "Span":
+        return self._replace(**{name: min(getattr(self, name), place) for name in _PLACES})
+
 
 class Part(NamedTuple):
     """One rendering of a conversation so far, and the turns that are trained on in it."""
@@ -70,7 +77,8 @@ def format_chats(
     """Render a table like that of ``gather_turns``, without a shuffle.
 
     Each row has ``conv_id``, ``part``, the formatted ``text``, the ``spans`` of its turns, the ``loss_mask`` over the
-    texts of ``loss_roles``, and ``rewrites_history``. Unless that is true, a conversation is one row, part 0.
+    texts of ``loss_roles``, and ``rewrites_history``. Unless that is true, a conversation is one row, part 0. One that
+    the template refuses as a whole has its ``refusal``, a null text, and neither spans nor loss.
 
     A null role or text is empty, and texts of any length stay whole. A conversation with no or null turns gives an
     empty text. Null and repeated ids pass through, other columns are ignored, and an empty table stays empty.
@@ -78,69 +86,113 @@ def format_chats(
 
     def formatted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, turns in _rows(batches):
-            parts = trace(template, [Turn(**turn) for turn in turns])
+            try:
+                parts = trace(template, [Turn(**turn) for turn in turns])
+            except template.refusals as refusal:
+                yield conv_id, 0, None, [], [], False, f"{type(refusal).__name__}: {refusal}"
+                continue
             for number, (text, spans) in enumerate(parts):
                 mask = [(span.text_start, span.text_end) for span in spans if span.role in loss_roles]
-                yield conv_id, number, text, spans, mask, len(spans) < len(turns)
+                yield conv_id, number, text, spans, mask, len(spans) < len(turns), None
 
     use_small_batches(conversations.sparkSession)
     return conversations.selectExpr("bigint(conv_id) AS conv_id", f"{TURNS} AS turns").mapInArrow(
-        lambda batches: rows_to_batches(formatted(batches), _FORMATTED, lambda row: len(row[2])),
+        lambda batches: rows_to_batches(formatted(batches), _FORMATTED, lambda row: len(row[2] or "")),
         from_arrow_schema(_FORMATTED),
     )
 
 
 def read_chats(formatted: DataFrame, template: TaggedTemplate = TURN_TAGS) -> DataFrame:
-    """Undo ``format_chats``: the ``turns`` parsed from each text, its ``n_chars``, and the masked ``loss_text``."""
+    """Undo ``format_chats``: the ``turns`` parsed from each text, its ``n_chars``, and the masked ``loss_text``.
+
+    Refused conversations have no text, and are left out.
+    """
 
     def parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, part, text, mask in _rows(batches):
             loss_text = "".join(unescape(text[span["start"] : span["end"]]) for span in mask)
             yield conv_id, part, template.parse(text), loss_text, len(text)
 
-    return formatted.select(*_KEYS, "text", "loss_mask").mapInArrow(
+    rendered = formatted.where("text IS NOT NULL")
+    return rendered.select(*_KEYS, "text", "loss_mask").mapInArrow(
         lambda batches: rows_to_batches(parsed(batches), _READ_BACK, lambda row: 2 * row[-1]),
         from_arrow_schema(_READ_BACK),
     )
 
 
 def trace(template: ChatTemplate, turns: Sequence[Turn]) -> Iterator[Part]:
-    """Escape and render one conversation, and locate each of its turns in one of the parts."""
+    """Escape and render one conversation, and locate each of its turns in one of the parts.
+
+    If the template refuses the whole conversation, that is raised here rather than among the parts.
+    """
     escaped = [template.escape(turn) for turn in turns]
-    whole = _trace_stretches(template, escaped) if len(turns) > 2 * _STRETCH_TURNS else None
-    return iter([whole]) if whole else _trace_prefixes(template, escaped)
+    whole = template.render(escaped)
+    traced = _trace_stretches(template, escaped, whole) if len(turns) > 2 * _STRETCH_TURNS else None
+    return iter([traced]) if traced else _trace_prefixes(template, escaped)
 
 
 def _trace_prefixes(template: ChatTemplate, turns: list[Turn]) -> Iterator[Part]:
-    before, spans = "", []
-    for number, turn in enumerate(turns):
-        text = template.render(turns[: number + 1])
+    # ``history`` is where the last text ends that the template has shown.
+    before, spans, n_done, history = "", [], 0, 0
+    for size in range(1, len(turns) + 1):
+        prefix = turns[:size]
+        if (text := _output(template, prefix)) is None:
+            continue
         start = _first_change(before, text, template.control_strings)
-        if spans and start < spans[-1].text_end:
+        if start < history:
             yield Part(before, spans)
-            spans = []
-        elif spans:
-            # What closes a conversation moves on to its new end. That is no change of history.
-            spans[-1] = spans[-1]._replace(end=start)
-        head, probe, tail = template.render([*turns[:number], Turn(turn.role, _PROBE)]).partition(_PROBE)
-        text_start = _common_start(head, text) if probe else len(text)
-        text_end = len(text) - _common_start(tail[::-1], text[text_start:][::-1])
-        is_verbatim = text[text_start:text_end] == turn.text
-        places = (min(start, text_start), len(text), text_start, text_end)
-        spans.append(Span(number, unescape(turn.role), *places, is_verbatim))
-        before = text
+            spans, history = [], 0
+        for number in range(n_done, size):
+            found = _locate_text(template, prefix, number, text)
+            text_start, text_end = found or (start, start)
+            start = min(start, text_start)
+            _end_at(spans, start)
+            role, is_verbatim = unescape(turns[number].role), text[text_start:text_end] == turns[number].text
+            spans.append(Span(number, role, start, len(text), text_start, text_end, is_verbatim))
+            if found:
+                start = history = text_end
+        before, n_done = text, size
     yield Part(before, spans)
 
 
-def _trace_stretches(template: ChatTemplate, turns: list[Turn]) -> Part | None:
-    """Trace a long conversation in linear time, or give None if the stretches don't add up to its whole rendering."""
-    whole, spans, done = template.render(turns), [], 0
+def _output(template: ChatTemplate, turns: list[Turn]) -> str | None:
+    """What the template renders, or None if it refuses."""
+    try:
+        return template.render(turns)
+    except template.refusals:
+        return None
+
+
+def _locate_text(template: ChatTemplate, turns: list[Turn], number: int, text: str) -> tuple[int, int] | None:
+    """Where one turn's text lies in the output ``text`` of all the turns, or None if a probe for it doesn't show."""
+    probed = [*turns[:number], Turn(turns[number].role, _PROBE), *turns[number + 1 :]]
+    head, probe, tail = (_output(template, probed) or "").partition(_PROBE)
+    if not probe:
+        return None
+    start = _common_start(head, text)
+    return start, len(text) - _common_start(tail[::-1], text[start:][::-1])
+
+
+def _end_at(spans: list[Span], place: int) -> None:
+    """Hand what follows ``place`` on to the next turn, as when the end of a conversation moves. No text is cut."""
+    for number in reversed(range(len(spans))):
+        span = spans[number]
+        if span.end <= place:
+            return
+        spans[number] = span.cut(max(place, span.text_end) if span.text_start < span.text_end else place)
+
+
+def _trace_stretches(template: ChatTemplate, turns: list[Turn], whole: str) -> Part | None:
+    """Trace a long conversation in linear time, or give None if the stretches don't add up to its ``whole`` output."""
+    spans, done = [], 0
     for first in range(0, len(turns), _STRETCH_TURNS):
         context = turns[:_CONTEXT_TURNS] + turns[first - _CONTEXT_TURNS : first] if first else []
-        # One turn more settles where the stretch ends.
-        (text, found), *rewritten = _trace_prefixes(template, context + turns[first : first + _STRETCH_TURNS + 1])
+        # The turns that follow settle where the stretch ends.
+        stretch = turns[first : first + _STRETCH_TURNS + _CONTEXT_TURNS]
+        (text, found), *rewritten = _trace_prefixes(template, context + stretch)
         own = found[len(context) :][:_STRETCH_TURNS]
-        if rewritten or not whole.startswith(text[own[0].start : own[-1].end], done):
+        is_traced = not rewritten and len(own) == len(stretch[:_STRETCH_TURNS])
+        if not is_traced or not whole.startswith(text[own[0].start : own[-1].end], done):
             return None
         spans += [span.moved(first - len(context), done - own[0].start) for span in own]
         done = spans[-1].end

@@ -20,12 +20,20 @@ class ChatTemplate:
     Within a text, the first character of a control string is written like ``\u{3c}``. So is a backslash that would
     look like such an escape, and the start of a control string that the markup after the text could complete. All
     other text stays as it is.
+
+    ``refusals`` are the exceptions by which ``render`` turns down some turns, such as speakers that don't alternate.
+    Any other exception is a fault of the template, and stops the job.
     """
 
-    def __init__(self, render: Callable[[Sequence[Turn]], str], control_strings: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        render: Callable[[Sequence[Turn]], str],
+        control_strings: Sequence[str] = (),
+        refusals: Sequence[type[Exception]] = (),
+    ) -> None:
         if any(not control or "\\" in control or control[0] in "u{}0123456789abcdef" for control in control_strings):
             raise ValueError("A control string can't be empty, hold a backslash or start with a part of an escape")
-        self.render, self.control_strings = render, tuple(control_strings)
+        self.render, self.control_strings, self.refusals = render, tuple(control_strings), tuple(refusals)
         starts = [re.escape(text[0]) + f"(?={re.escape(text[1:])})" for text in (_ESCAPE_START, *control_strings)]
         unfinished = {control[:size] for control in control_strings for size in range(1, len(control))}
         starts += [re.escape(text[0]) + rf"(?={re.escape(text[1:])}\Z)" for text in sorted(unfinished)]

@@ -32,6 +32,13 @@ def forgetful(turns):
     return TURN_TAGS.render([*earlier, *turns[-1:]])
 
 
+def strict(turns):
+    speakers = [role for role, _ in turns if role != "system"]
+    if not speakers or speakers != ["user", "assistant"] * (len(speakers) // 2):
+        raise LookupError("every question needs one answer")
+    return closed(turns)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.builds(Turn, HOSTILE, HOSTILE)), st.sampled_from((TURN_TAGS, CHAT_ML, TaggedTemplate("##", "###"))))
 def test_no_text_can_pass_for_markup(turns, template):
@@ -91,6 +98,40 @@ def test_texts_that_a_template_trims_or_leaves_out_are_flagged():
     assert found == [("", False), ("a", False), ("b", True)]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.builds(Turn, st.sampled_from(("system", "user", "assistant")), HOSTILE)), st.sampled_from((1, 9)))
+def test_turns_that_are_left_out_before_a_closing_tag_are_no_rewrite(some, repeats):
+    template = ChatTemplate(lambda turns: closed([t for t in turns if t.role != "system"]), ("<s>", "</s>", "<end>"))
+    ((formatted, spans),) = trace(template, some * repeats)
+    shown = [said * (role != "system") for role, said in some * repeats]
+    assert [unescape(formatted[span.text_start : span.text_end]) for span in spans] == shown
+    assert "".join(formatted[span.start : span.end] for span in spans) == formatted
+    assert all(span.start <= span.text_start <= span.text_end <= span.end for span in spans)
+
+
+@pytest.mark.parametrize("opening", [[], [Turn("system", "be brief")]])
+@pytest.mark.parametrize("n_turns", [2, 6, 1000])
+def test_turns_of_refused_prefixes_are_found_in_the_next_output(opening, n_turns):
+    turns, rendered = opening + dialogue(n_turns), []
+    template = ChatTemplate(lambda some: rendered.append(len(some)) or strict(some), ("<s>", "</s>"), [LookupError])
+    ((formatted, spans),) = trace(template, turns)
+    assert [(span.role, formatted[span.text_start : span.text_end]) for span in spans] == turns
+    assert "".join(formatted[span.start : span.end] for span in spans) == formatted == closed(turns)
+    assert sum(rendered) < 40 * n_turns
+
+
+def test_a_refused_conversation_keeps_its_row_but_a_fault_is_raised(spark):
+    table = spark.createDataFrame([(1, dialogue(4)), (2, dialogue(3)), (3, None)], SCHEMA)
+    formatted = format_chats(table, ChatTemplate(strict, refusals=[LookupError]))
+    assert [(row.conv_id, row.text, len(row.loss_mask), row.refusal) for row in formatted.collect()] == [
+        (1, closed(dialogue(4)), 2, None),
+        *((conv_id, None, 0, "LookupError: every question needs one answer") for conv_id in (2, 3)),
+    ]
+    assert read_chats(formatted.where("conv_id > 1")).isEmpty()
+    with pytest.raises(LookupError):
+        list(trace(ChatTemplate(strict), dialogue(4)))
+
+
 def test_a_table_comes_back_whole(spark):
     chats = [[("user", odd), ("assistant", odd), (None, "x"), ("assistant", "</turn>\n")] for odd in ODD_TEXTS]
     rows = [*enumerate([*chats, [("assistant", text(2, 50_000))], dialogue(300), [], None]), (0, chats[0]), (None, [])]
