@@ -13,14 +13,15 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from counterweight.llm.batches import rows_to_batches
+from counterweight.llm.batches import rows_to_batches, use_small_batches
 from counterweight.llm.conversations import TURNS
 from counterweight.operators.relational import hot_key_join
 from counterweight.sources.scratch import stage
@@ -217,22 +218,44 @@ def _prefix_ids(path: bytes, first_depth: int) -> dict[int, bytes]:
 def end_digests(ends: DataFrame) -> DataFrame:
     """Per ``node_id`` of ``PrefixTrie.ends``, the ``ends_sha256`` of its ids, ascending and joined by commas.
 
-    A digest can't be split, so a node's ids stream past it from a sort that may spill. They are never gathered.
+    The ids are sorted and spelled out in ranges across the cluster, also those of a node where most conversations
+    stop. A digest can't be split, so the finished pieces of text then stream past it. They are never gathered.
     """
     schema = pa.schema({"node_id": pa.binary(), "ends_sha256": pa.string()})
+    with_pieces = pa.schema([*schema, ("first", pa.int64()), ("last", pa.int64()), ("piece", pa.binary())])
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
-        current, running = None, hashlib.sha256()
+    def spelled(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for node_id, conv_id in zip(batch["node_id"].to_pylist(), batch["conv_id"].to_pylist()):
-                if node_id == current:
-                    running.update(b",%d" % conv_id)
-                    continue
-                if current is not None:
-                    yield current, running.hexdigest()
-                current, running = node_id, hashlib.sha256(b"%d" % conv_id)
-        if current is not None:
-            yield current, running.hexdigest()
-
-    ordered = ends.repartition("node_id").sortWithinPartitions("node_id", "conv_id")
-    return ordered.mapInArrow(lambda batches: rows_to_batches(digests(batches), schema), from_arrow_schema(schema))
+            nodes = [(node_id, list(ids)) for node_id, ids in _by_node([batch], "conv_id")]
+            for place, (node_id, ids) in enumerate(nodes):
+                piece = ",".join(map(str, ids)).encode()
+                # Only the first and the last node of a batch can go on in another.
+                if 0 < place < len(nodes) - 1:
+                    yield node_id, hashlib.sha256(piece).hexdigest(), None, None, None
+                else:
+                    yield node_id, None, ids[0], ids[-1], piece
+
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
+        for node_id, pieces in _by_node(batches, "piece"):
+            running = hashlib.sha256(next(pieces))
+            for piece in pieces:
+                running.update(b"," + piece)
+            yield node_id, running.hexdigest()
+
+    use_small_batches(ends.sparkSession)
+    ranged = ends.repartitionByRange("node_id", "conv_id").sortWithinPartitions("node_id", "conv_id")
+    rows = stage(
+        ranged.mapInArrow(
+            lambda batches: rows_to_batches(spelled(batches), with_pieces, lambda row: len(row[-1] or b"")),
+            from_arrow_schema(with_pieces),
+        )
+    )
+    ordered = rows.where("piece IS NOT NULL").repartition("node_id").sortWithinPartitions("node_id", "first", "last")
+    pieced = ordered.mapInArrow(lambda batches: rows_to_batches(joined(batches), schema), from_arrow_schema(schema))
+    return rows.where("piece IS NULL").select(*schema.names).union(pieced)
+
+
+def _by_node(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[bytes, Iterator]]:
+    """Each ``node_id`` of some batches that are sorted by it, with its values of one column."""
+    rows = (row for batch in batches for row in zip(batch["node_id"].to_pylist(), batch[column].to_pylist()))
+    return ((node_id, map(itemgetter(1), own)) for node_id, own in groupby(rows, itemgetter(0)))

@@ -67,6 +67,17 @@ def test_a_spine_that_never_contracts_and_parents_too_many_to_broadcast(spark, m
     assert node_rows(build_prefix_trie(spark.createDataFrame(chats, SCHEMA), block_paths=16)) == brute_force(chats)
 
 
+def test_a_node_where_most_conversations_stop_is_digested_from_many_pieces(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    members = {b"hot": [*range(-500, 1500), *[9] * 30], **{b"%x" % n: [n, -n] for n in range(300)}}
+    rows = [(conv_id, node_id) for node_id, ids in members.items() for conv_id in ids]
+    digests = end_digests(session.createDataFrame(rows, "conv_id BIGINT, node_id BINARY")).collect()
+    listed = {node_id: ",".join(map(str, sorted(ids))).encode() for node_id, ids in members.items()}
+    assert sorted(digests) == sorted((node_id, hashlib.sha256(ids).hexdigest()) for node_id, ids in listed.items())
+
+
 def test_turns_are_gathered_in_a_defined_order(spark):
     rows = [(1, 1, "b", "x"), (1, 1, "a", "y"), (1, None, None, None), (1, 0, "a", "z"), (1, 0, "a", "z")]
     table = spark.createDataFrame([*rows, (None, 0, "a", "lost")], ROW_SCHEMA)
