@@ -19,7 +19,7 @@ from counterweight.operators.relational import salted_join
 from counterweight.sources.scratch import stage
 
 LETTERS = "[A-Za-z\u00c0-\u00ff]+"
-# A chunk that more words share is narrowed down before the join.
+# A chunk or gram that more words share is narrowed down before the join.
 BUCKET_WORDS = 64
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -79,13 +79,20 @@ def near_pairs(words: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFrame:
     pending, found = sides.selectExpr("*", "0 AS low", "size AS high"), []
     while True:
         signed = _sign(pending)
-        chunks = signed.where("size = length(word) AND high - low > 1")
-        crowded = stage(chunks.groupBy("bucket").count().where(f"count > {bucket_words:d}").select("bucket"))
+        crowded = stage(_crowded(signed, bucket_words))
         if crowded.isEmpty():
             return reduce(DataFrame.union, found, _verified(signed))
-        marked = stage(salted_join(signed, crowded.selectExpr("*", "true AS is_crowded"), ["bucket"], "word", "left"))
-        found.append(_verified(marked.where("is_crowded IS NULL")))
-        pending = marked.where("is_crowded")
+        marked = stage(salted_join(signed, crowded, ["bucket"], "word", "left"))
+        found.append(_verified(marked.where("is_split IS NULL")))
+        pending = marked.where("is_split")
+
+
+def _crowded(signed: DataFrame, bucket_words: int) -> DataFrame:
+    """Each ``bucket`` with too many words on either side. It ``is_split``, unless it has no chunk and so no pair."""
+    sides = exprs("count_if(size = length(word)) AS n_chunks", "count_if(size < length(word)) AS n_longer")
+    counts = signed.where("high - low > 1").groupBy("bucket").agg(*sides)
+    crowded = counts.where(f"greatest(n_chunks, n_longer) > {bucket_words:d}")
+    return crowded.selectExpr("bucket", "n_chunks > 0 AS is_split")
 
 
 def _sign(sides: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from counterweight.llm import spelling
 from counterweight.llm.spelling import count_words, group_spellings, near_pairs, word_occurrences
 from tests.llm.corpus import documents, text, with_odd_rows
 
@@ -53,6 +54,17 @@ def test_a_chunk_that_all_words_share_loses_and_repeats_no_pair(spark):
     assert len({frozenset((row.word, row.other)) for row in pairs}) == len(pairs) == 7 * len(words)
 
 
+def test_a_gram_that_many_longer_words_share_is_split_before_the_join(spark, monkeypatch):
+    # The halves of the longer words differ, but all begin with the first chunk of the one short word.
+    words = ["abcde", *("ab" + "".join(end) for end in product("cdefghijkl", "cd", "de", "ef"))]
+    joined, verify = [], spelling._verified
+    monkeypatch.setattr(spelling, "_verified", lambda signed: joined.append(signed) or verify(signed))
+    pairs = near_pairs(spark.createDataFrame([(word, 1) for word in words], SCHEMA), bucket_words=20).collect()
+    expected = [[left, right] for left in words for right in words if left < right and one_edit_apart(left, right)]
+    assert sorted(sorted((row.word, row.other)) for row in pairs) == sorted(expected)
+    assert max(n for signed in joined for _, n in signed.groupBy("bucket").count().collect()) <= 2 * 20
+
+
 def test_long_chains_ties_and_odd_rows(spark):
     chain = [("a" * (5 + n), 3 * 2**n) for n in range(20)]
     ties = [("house", 3), ("mouse", 4), ("mouse", 2), ("louse", 6), (None, 9), ("rouse", None), ("douse", 0)]
