@@ -2,8 +2,10 @@
 
 import pytest
 
-from counterweight.operators import tiles
+from counterweight.operators import collateral, tiles
 from counterweight.operators.draws import Paths
+from counterweight.operators.tiles import explode_paths
+from tests.expected import assert_same_rows
 
 
 def plan_of(rows, capsys):
@@ -16,3 +18,20 @@ def plan_of(rows, capsys):
 def test_a_larger_book_makes_more_tasks_rather_than_larger_ones(n_steps):
     *_, n_tasks = tiles._divide_work(n_steps, Paths(None, 40, 1000, (0.0,)), cores=12)
     assert n_steps / n_tasks <= 100_000
+
+
+def test_products_are_netted_in_slices_as_they_are_cell_by_cell(spark):
+    def product(phase, where):
+        places = ("id % 3 AS counterparty", "int(id div 6) AS step", "IF(id % 6 < 3, array(1L, 4L), array(9L)) path_id")
+        npv = f"transform(path_id, path -> 1e6D * sin({phase} + path * step + counterparty)) AS npv"
+        return spark.range(60).selectExpr(*places).selectExpr("*", npv).where(where)
+
+    first = collateral.with_terms(product(0, "true").selectExpr("*", "step / 50D AS t"), None)
+    second = product(1, "step < 4 AND counterparty > 0").selectExpr("*", "2L AS n_unvalued")
+    cell = ["counterparty", "path_id", "step"]
+    both = explode_paths(first.select(*cell, "npv").union(second.select(*cell, "npv")))
+    netted = both.groupBy(cell).sum("npv").toDF(*cell, "npv")
+    expected = collateral.collateral_ledger(netted, ["counterparty"], None).select(*cell, "npv", "npv_coll")
+    ledger = explode_paths(collateral.ledger_of_slices({"swaps": first, "swings": second}, 90, 2))
+    assert_same_rows(ledger.select(expected.columns), expected)
+    assert ledger.where("n_unvalued = 2 AND swings != 0").count() == ledger.where("n_unvalued > 0").count() == 24
