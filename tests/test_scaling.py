@@ -1,10 +1,14 @@
 """What large books cost: tasks stay small, and cells are neither shuffled nor saved without need."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from counterweight.jobs import store
 from counterweight.operators import collateral, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.tiles import explode_paths
+from counterweight.sources.inputs import Inputs
+from counterweight.sources.outputs import Outputs
 from tests.expected import assert_same_rows
 
 
@@ -35,3 +39,40 @@ def test_products_are_netted_in_slices_as_they_are_cell_by_cell(spark):
     ledger = explode_paths(collateral.ledger_of_slices({"swaps": first, "swings": second}, 90, 2))
     assert_same_rows(ledger.select(expected.columns), expected)
     assert ledger.where("n_unvalued = 2 AND swings != 0").count() == ledger.where("n_unvalued > 0").count() == 24
+
+
+def book_of(spark, data_dir, parties):
+    """The sample market, and one made-up swap with each of the parties."""
+    lines = spark.range(len(parties)).selectExpr(
+        "id AS line_id",
+        "'trades.csv' AS file_name",
+        "'current' AS layout",
+        "int(id + 1) AS line_no",
+        "TIMESTAMP_NTZ'2020-04-01 12:00:00' AS received_at",
+        f"concat('IRS,', array{tuple(parties)}[int(id)], ',2020-01-02,1Y,1000000,0.01,Payer') AS line_text",
+    )
+    return Inputs(spark, data_dir).with_tables(instrument_lines=lines)
+
+
+def assert_files_in_ranges(folder, column):
+    columns = (pq.ParquetFile(file).read([column])[column].to_pylist() for file in folder.glob("*/rows/*/*.parquet"))
+    ends = [end for span in sorted((min(values), max(values)) for values in columns if values) for end in span]
+    assert len(ends) > 2 and ends == sorted(ends)
+
+
+def test_a_large_run_is_stored_in_ranges_and_exported_compressed(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PLAIN_CSV_RECORDS", 10)
+    inputs = book_of(spark, data_dir, range(1, 13))
+    inputs = inputs.with_tables(exposure_records=inputs["exposure_records"].limit(0))
+    totals = store.exposure_store_job(spark, inputs, str(tmp_path), batch_key="a/b=*").collect()
+    assert len(totals) == 12 and all(row.csv_rows == row.n_cells > 0 for row in totals)
+    assert list(tmp_path.rglob("part-*.csv.gz")) and not list(tmp_path.rglob("part-*.csv"))
+    assert_files_in_ranges(tmp_path / "record_store", "counterparty")
+
+
+def test_rows_stored_as_they_come_must_be_of_their_partition(spark, tmp_path):
+    rows = spark.range(3).selectExpr("string(id div 2) AS batch", "id")
+    table = Outputs(spark, str(tmp_path)).keyed("table", rows.schema, rows.columns, partition_by="batch")
+    with pytest.raises(Exception, match="another partition"):
+        table.upsert_in_ranges(rows, "0")
+    assert table.upsert_in_ranges(rows.limit(0), "0").isEmpty() and table.read().isEmpty()
