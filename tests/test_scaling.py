@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from counterweight.jobs import store
-from counterweight.operators import collateral, tiles
+from counterweight.operators import collateral, exposure, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.tiles import explode_paths
+from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
 from tests.expected import assert_same_rows
@@ -76,3 +77,22 @@ def test_rows_stored_as_they_come_must_be_of_their_partition(spark, tmp_path):
     with pytest.raises(Exception, match="another partition"):
         table.upsert_in_ranges(rows, "0")
     assert table.upsert_in_ranges(rows.limit(0), "0").isEmpty() and table.read().isEmpty()
+
+
+@pytest.mark.parametrize(("file_bytes", "width"), [(2**20, 7), (120, 2)])
+def test_a_written_cube_is_reported_on_without_shuffling_cells(spark, tmp_path, monkeypatch, capsys, file_bytes, width):
+    monkeypatch.setattr(cube_files, "FILE_BYTES", file_bytes)
+    keys = ["counterparty"]
+    paths = spark.range(14).selectExpr("id % 2 AS counterparty", "id div 2 AS path_no", "id div 2 * 10 AS path_id")
+    text = r"concat('[[', path_no * 3 % 7 - 2, ' 1.0]\n [-2.0 ', counterparty * path_no, ']]') AS matrix_text"
+    cube_files.write_text_cube(paths.selectExpr("*", "2 AS n_steps", text), keys, f"{tmp_path}/cube")
+    grid = spark.range(4).selectExpr("id % 2 AS counterparty", "id div 2 AS step", "id div 2 / 4 AS t")
+    cube_files.write_time_grid(grid, keys, f"{tmp_path}/grid")
+    paths.select("path_no", "path_id").distinct().write.parquet(f"{tmp_path}/paths")
+    cube, cells = cube_files.WrittenCube(spark, str(tmp_path)), cube_files.read_written_cube(spark, str(tmp_path))
+    assert cube.path_counts() == (7, width)
+    profile = exposure.sliced_profile(cube.slices(), keys, 7, 0.5, width)
+    assert_same_rows(profile, exposure.exposure_profile(cells, keys, 0.5))
+    chart = exposure.sample_paths(cube.cells(3), keys, 3)
+    assert_same_rows(chart, exposure.sample_paths(cells, keys, 3))
+    assert "Window" not in plan_of(chart, capsys)
