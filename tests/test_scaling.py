@@ -96,3 +96,11 @@ def test_a_written_cube_is_reported_on_without_shuffling_cells(spark, tmp_path,
     chart = exposure.sample_paths(cube.cells(3), keys, 3)
     assert_same_rows(chart, exposure.sample_paths(cells, keys, 3))
     assert "Window" not in plan_of(chart, capsys)
+
+
+def test_row_keyed_records_are_made_in_the_order_of_their_text_keys(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PLAIN_CSV_RECORDS", 10)
+    stored = store.row_keyed_store_job(spark, book_of(spark, data_dir, [1, 2, 9, 10, 11, 20, 100, 900]), str(tmp_path))
+    assert_files_in_ranges(tmp_path / "row_keyed_store", "record_key")
+    exported = spark.read.csv([str(file) for file in tmp_path.rglob("part-*.csv.gz")], stored.schema)
+    assert_same_rows(exported.drop("written_at"), stored.drop("written_at"))
