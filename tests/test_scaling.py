@@ -6,6 +6,8 @@ import pytest
 from counterweight.jobs import store
 from counterweight.operators import collateral, exposure, tiles
 from counterweight.operators.draws import Paths
+from counterweight.operators.grid import Grid
+from counterweight.operators.supplied import FIGURES, supplied_paths
 from counterweight.operators.tiles import explode_paths
 from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
@@ -104,3 +106,15 @@ def test_row_keyed_records_are_made_in_the_order_of_their_text_keys(spark, data_
     assert_files_in_ranges(tmp_path / "row_keyed_store", "record_key")
     exported = spark.read.csv([str(file) for file in tmp_path.rglob("part-*.csv.gz")], stored.schema)
     assert_same_rows(exported.drop("written_at"), stored.drop("written_at"))
+
+
+def test_supplied_values_reach_the_tiles_without_being_saved_or_shuffled(spark, capsys):
+    steps = spark.range(130).selectExpr("1L AS counterparty", "int(id) AS step", "0D AS usd_mean", "0D AS eur_mean")
+    grid = Grid(steps, ("counterparty",), 130, 129, 903)
+    table = steps.selectExpr("counterparty", "explode(array(3L, 8L)) path_id", "step", *(f"1D {n}" for n in FIGURES))
+    pieces = supplied_paths(table, grid, steps).table
+    assert not pieces.inputFiles() and "hashpartitioning" not in plan_of(pieces, capsys)
+    for other in ("63", "130", "-1", "NULL"):
+        moved = table.selectExpr("* EXCEPT (step)", f"IF(path_id = 8 AND step = 127, {other}, step) AS step")
+        with pytest.raises(ValueError, match="lacks or repeats"):
+            supplied_paths(moved, grid, steps)
