@@ -4,11 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from counterweight.jobs import store
-from counterweight.operators import collateral, exposure, tiles
+from counterweight.operators import collateral, exposure, proxy, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
 from counterweight.operators.tiles import explode_paths
+from counterweight.plans import portfolio
 from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
@@ -118,3 +119,10 @@ def test_supplied_values_reach_the_tiles_without_being_saved_or_shuffled(spark,
         moved = table.selectExpr("* EXCEPT (step)", f"IF(path_id = 8 AND step = 127, {other}, step) AS step")
         with pytest.raises(ValueError, match="lacks or repeats"):
             supplied_paths(moved, grid, steps)
+
+
+def test_only_held_out_paths_are_joined_to_the_proxy(spark, data_dir, monkeypatch):
+    seen, predict = [], proxy.predict
+    monkeypatch.setattr(proxy, "predict", lambda states, saved: seen.append(states) or predict(states, saved))
+    predictions = portfolio.netting_value_proxy(spark, book_of(spark, data_dir, [1, 2]))
+    assert explode_paths(seen[0]).count() == predictions.count() > 0
