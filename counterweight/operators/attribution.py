@@ -64,7 +64,8 @@ def netting_benefit(scenarios: Scenarios, netted: Positions, singles: TradeBucke
         return {"exposure": sum(np.maximum(trade.npv(), 0).sum(axis=1) for trade in trades)}
 
     def without_netting() -> DataFrame:
-        valuation = Valuation.of(split_scenarios(scenarios, singles.buckets, BUCKET_KEYS), singles.positions)
+        split = split_scenarios(scenarios, singles.buckets, BUCKET_KEYS)
+        valuation = Valuation.of(replace(split, n_slots=_TRADES_PER_BUCKET), singles.positions)
         return valuation.by_step(exposure, scalars=["exposure"])
 
     def with_netting() -> DataFrame:

@@ -96,6 +96,7 @@ class Scenarios:
     """A model and its paths, laid over a grid.
 
     Paths pass through every step, but only the steps that meet the condition ``wanted`` are reported.
+    ``places`` and ``n_slots`` shape the tasks and change no value; see ``Tiling``.
     """
 
     model: Model
@@ -105,6 +106,7 @@ class Scenarios:
     days: DataFrame
     wanted: str = "true"
     places: DataFrame | None = None
+    n_slots: int = 1
 
     @classmethod
     def build(
@@ -168,7 +170,7 @@ class Scenarios:
             )
         )
         labels = [f"{literal(self.model.as_of)} + day AS grid_date", f"day / {literal(self.model.grid_basis)} AS t"]
-        return Tiling(steps, self.grid.n_rows, self.grid.keys, self.paths, details, labels, self.places)
+        return Tiling(steps, self.grid.n_rows, self.grid.keys, self.paths, details, labels, self.places, self.n_slots)
 
 
 class Market:

@@ -158,6 +158,7 @@ class Tiling:
         labels: Named expressions of ``day`` to add to every slice.
         places: Each set's ``first_row`` among all ``n_steps``. Lanes and tasks then take consecutive sets, not hashed
             ones, so that the results come in ranges.
+        n_slots: How many trades a set keeps apart, each with detail rows of its own.
     """
 
     def __init__(
@@ -169,6 +170,7 @@ class Tiling:
         details: Mapping[str, DataFrame],
         labels: Sequence[str] = (),
         places: DataFrame | None = None,
+        n_slots: int = 1,
     ) -> None:
         self._key_fields, self._labels = [steps.schema[name] for name in keys], labels
         tables = {"steps": steps, **details}
@@ -181,6 +183,7 @@ class Tiling:
             for source, (table, names) in enumerate(zip(tables.values(), self._layouts.values()))
         )
         lanes, run, groups = _divide_work(n_steps, paths, parallelism(steps.sparkSession))
+        groups = max(groups, min(lanes, n_steps * n_slots // STEPS_PER_TASK))
         self._paths, self.paths_per_task, runs = paths, run * PATHS_PER_BLOCK, math.ceil(paths.n_blocks / run)
 
         def in_lanes(table: DataFrame) -> DataFrame:

@@ -72,12 +72,13 @@ class Values:
         gaps = self.market.eur_gap if part == Part.EUROS else self.market.usd_gap
 
         def sum_series(batch: slice) -> np.ndarray:
-            gap = gaps[rows[batch]]
+            # With paths as rows, NumPy's inner loops run over the whole batch however few the paths are.
+            gap = gaps[rows[batch]].T.copy()
             total = np.zeros_like(gap)
-            for coefficient in series["coefficients"][batch].T[::-1]:
+            for coefficient in series["coefficients"][batch].T[::-1].copy():
                 total *= gap
-                total += coefficient[:, None]
-            return total * np.exp(-series["centre"][batch] * gap)
+                total += coefficient
+            return (total * np.exp(-series["centre"][batch].T * gap)).T
 
         return self._add_up(rows, sum_series)
 

@@ -126,3 +126,10 @@ def test_only_held_out_paths_are_joined_to_the_proxy(spark, data_dir, monkeypatc
     monkeypatch.setattr(proxy, "predict", lambda states, saved: seen.append(states) or predict(states, saved))
     predictions = portfolio.netting_value_proxy(spark, book_of(spark, data_dir, [1, 2]))
     assert explode_paths(seen[0]).count() == predictions.count() > 0
+
+
+def test_sets_that_keep_their_trades_apart_are_valued_in_more_tasks(spark):
+    steps = spark.range(600).selectExpr("id AS party", "0 AS step", "0 AS day", "true AS is_wanted")
+    paths = Paths(spark.range(40).selectExpr("id AS path_id", "id AS path_no"), 40, 1, (0.0,))
+    tiling = tiles.Tiling(steps, 10**6, ["party"], paths, {}, n_slots=4)
+    assert tiling.inputs.select("task").distinct().count() == 40
