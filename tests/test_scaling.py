@@ -4,12 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from counterweight.jobs import store
+from counterweight.jobs.cube import write_cube_files
 from counterweight.operators import collateral, exposure, proxy, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
 from counterweight.operators.tiles import explode_paths
 from counterweight.plans import portfolio
+from counterweight.plans.run import ValuationRun
 from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
@@ -133,3 +135,10 @@ def test_sets_that_keep_their_trades_apart_are_valued_in_more_tasks(spark):
     paths = Paths(spark.range(40).selectExpr("id AS path_id", "id AS path_no"), 40, 1, (0.0,))
     tiling = tiles.Tiling(steps, 10**6, ["party"], paths, {}, n_slots=4)
     assert tiling.inputs.select("task").distinct().count() == 40
+
+
+def test_the_text_of_one_block_of_paths_goes_to_its_files_unsorted(spark, data_dir, tmp_path, monkeypatch, capsys):
+    written = {}
+    monkeypatch.setattr(cube_files, "write_text_files", lambda lines, path: written.update({path: lines}))
+    write_cube_files(ValuationRun(spark, book_of(spark, data_dir, [1, 2])), str(tmp_path))
+    assert "Sort" not in plan_of(written[f"{tmp_path}/cube"], capsys).split("MapInArrow")[0]
