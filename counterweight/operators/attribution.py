@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from counterweight.functions.sql import exprs, literal
 from counterweight.operators.claims import SLOT
-from counterweight.operators.exposure import exposure_profile, first_at_peak, sliced_profile
+from counterweight.operators.draws import PATHS_PER_BLOCK
+from counterweight.operators.exposure import exposure_profile, first_at_peak, sliced_profile, with_own_pfe
 from counterweight.operators.grid import grid_steps
 from counterweight.operators.ranking import sorted_index
 from counterweight.operators.relational import hot_key_join
@@ -120,15 +121,18 @@ def exposure_contributions(scenarios: Scenarios, netted: DataFrame, singles: Sin
 
 def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
     """The profile of the bank's total exposure, from slices of all counterparties on one shared grid."""
-    netted = stage(netted)
-    totals = (
-        explode_paths(netted)
-        .groupBy("grid_date", "step", "t", "path_id")
-        .agg(*exprs("sum(greatest(0D, npv)) AS npv"))
-    )
-    singles = sliced_profile(netted, ["counterparty"], n_paths).groupBy("step")
-    added = singles.agg(*exprs("count(*) AS n_counterparties", "sum(pfe) AS sum_of_pfe"))
-    firm = exposure_profile(totals, ["grid_date"], max_paths=n_paths).join(added, "step")
+    cell, total = ["grid_date", "step", "t", "path_id"], "sum(greatest(0D, npv)) AS npv"
+    sums = ("count(*) AS n_counterparties", "sum(pfe) AS sum_of_pfe")
+    if n_paths <= PATHS_PER_BLOCK:
+        # A slice has all paths, so one pass gives both its own PFE and its share of the totals.
+        totals = explode_paths(with_own_pfe(netted, n_paths)).groupBy(*cell).agg(*exprs(total, *sums))
+        added = [f"max({name}) AS {name}" for name in ("n_counterparties", "sum_of_pfe")]
+        firm = exposure_profile(totals, ["grid_date"], max_paths=n_paths, extra=added)
+    else:
+        netted = stage(netted)
+        totals = explode_paths(netted).groupBy(*cell).agg(*exprs(total))
+        singles = sliced_profile(netted, ["counterparty"], n_paths).groupBy("step").agg(*exprs(*sums))
+        firm = exposure_profile(totals, ["grid_date"], max_paths=n_paths).join(singles, "step")
     return firm.select("step", "grid_date", "t", "n_counterparties", "ee", "pfe", "sum_of_pfe")
 
 

@@ -95,6 +95,14 @@ def sliced_profile(
     )
 
 
+def with_own_pfe(slices: DataFrame, n_paths: int, quantile: float = PFE_QUANTILE) -> DataFrame:
+    """Add its ``pfe`` to each slice that has all paths. Values that are refused sort to one of its ends."""
+    ranks = ("1", f"int({quantile_rank(quantile, str(n_paths))})", "-1")
+    low, pfe, high = (floored(f"element_at(ranked, {rank})", "npv") for rank in ranks)
+    ranked = slices.selectExpr("*", "sort_array(npv) AS ranked")
+    return ranked.selectExpr(*slices.columns, f"least(greatest({low}, {pfe}), {high}) AS pfe")
+
+
 def approx_pfe_profile(
     cube: DataFrame, keys: Sequence[str], quantile: float = PFE_QUANTILE, rank_error: float = 0.002
 ) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from counterweight.jobs import store
 from counterweight.jobs.cube import write_cube_files
-from counterweight.operators import collateral, exposure, proxy, tiles
+from counterweight.operators import attribution, collateral, exposure, proxy, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
@@ -142,3 +142,11 @@ def test_the_text_of_one_block_of_paths_goes_to_its_files_unsorted(spark, data_d
     monkeypatch.setattr(cube_files, "write_text_files", lambda lines, path: written.update({path: lines}))
     write_cube_files(ValuationRun(spark, book_of(spark, data_dir, [1, 2])), str(tmp_path))
     assert "Sort" not in plan_of(written[f"{tmp_path}/cube"], capsys).split("MapInArrow")[0]
+
+
+def test_the_firm_wide_profile_takes_one_pass_and_saves_no_cube(spark):
+    place = ("id AS counterparty", "0 AS step", "DATE'2020-04-07' AS grid_date", "0D AS t", "array(0L, 1L, 2L) path_id")
+    slices = spark.range(2).selectExpr(*place, "IF(id = 0, array(5D, -9D, 1D), array(-1D, 4D, 2D)) AS npv")
+    profile = attribution.firm_wide_profile(slices, 3)
+    assert not profile.inputFiles()
+    assert profile.select("n_counterparties", "ee", "pfe", "sum_of_pfe").collect() == [(2, 4, 5, 9)]
