@@ -5,7 +5,7 @@ import pytest
 
 from counterweight.jobs import store
 from counterweight.jobs.cube import write_cube_files
-from counterweight.operators import attribution, collateral, exposure, proxy, tiles
+from counterweight.operators import attribution, collateral, exposure, other_products, proxy, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
@@ -150,3 +150,12 @@ def test_the_firm_wide_profile_takes_one_pass_and_saves_no_cube(spark):
     profile = attribution.firm_wide_profile(slices, 3)
     assert not profile.inputFiles()
     assert profile.select("n_counterparties", "ee", "pfe", "sum_of_pfe").collect() == [(2, 4, 5, 9)]
+
+
+def test_terms_are_copied_only_for_a_counterparty_with_much_of_the_book(spark):
+    positions = spark.range(400).selectExpr("least(id, 200) AS counterparty", "sequence(1, 200) terms", "99 last_day")
+    factors = spark.range(201 * 50).selectExpr("id % 201 counterparty", "id div 201 step", "0 day", "array(0L) path_id")
+    paired = other_products._on_steps(positions, factors, n_cells=9_000_000)
+    shares = paired.select("counterparty", "share").distinct().groupBy("counterparty").count()
+    assert [row.counterparty for row in shares.where("count > 1").collect()] == [200]
+    assert (paired.count(), paired.rdd.getNumPartitions()) == (400 * 50, 9)
