@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from counterweight.functions.sql import exprs, first_failure, is_finite, literal
 from counterweight.operators import ranking
-from counterweight.operators.relational import latest_per_key
+from counterweight.operators.relational import latest_per_key, spread
 from counterweight.sources.scratch import lookup_table
 
 CUBE_KEYS = ("batch_key", "counterparty")
@@ -120,7 +120,11 @@ def record_quality(log: DataFrame) -> DataFrame:
     is_valid = f"({' AND '.join(field_checks(log).values())}) IS TRUE"
     cell = ("batch_label", "is_valid", *CELL_KEYS[1:])
     labelled = log.selectExpr("*", "IF(trim(batch_key) != '', batch_key, '') AS batch_label", f"{is_valid} AS is_valid")
-    cells = labelled.groupBy(*cell).agg(*exprs("count(*) AS n_rows", "count(DISTINCT record_id) AS n_writes"))
+    # Most cells are written once, so aggregating before the shuffle would hold a whole split in memory for nothing.
+    # Invalid rows may share a null key and replace nothing, so they go by their id.
+    writes = labelled.selectExpr(*cell, "record_id", "IF(is_valid, NULL, record_id) AS invalid_id")
+    by_cell = spread(writes, *cell, "invalid_id", n_rows=log.count()).groupBy(*cell, "invalid_id")
+    cells = by_cell.agg(*exprs("count(*) AS n_rows", "count(DISTINCT record_id) AS n_writes"))
     batches = cells.groupBy("batch_label").agg(
         *exprs(
             """map(

@@ -5,7 +5,7 @@ import pytest
 
 from counterweight.jobs import store
 from counterweight.jobs.cube import write_cube_files
-from counterweight.operators import attribution, collateral, exposure, other_products, proxy, tiles
+from counterweight.operators import attribution, collateral, exposure, other_products, proxy, records, relational, tiles
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
@@ -159,3 +159,13 @@ def test_terms_are_copied_only_for_a_counterparty_with_much_of_the_book(spark):
     shares = paired.select("counterparty", "share").distinct().groupBy("counterparty").count()
     assert [row.counterparty for row in shares.where("count > 1").collect()] == [200]
     assert (paired.count(), paired.rdd.getNumPartitions()) == (400 * 50, 9)
+
+
+def test_the_write_log_is_dealt_to_small_tasks_before_it_is_aggregated(spark, monkeypatch, capsys):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 10)
+    cell = ("IF(id % 100 < 80, 'day', NULL) AS batch_key", "1L AS counterparty", "0L AS path_id", "id % 50 AS step")
+    report = records.record_quality(spark.range(190).selectExpr("id % 100 AS record_id", *cell))
+    first_shuffle = plan_of(report, capsys).split("Exchange")[-1]
+    assert ", 19)" in first_shuffle and "Aggregate" not in first_shuffle
+    kept = [("day", "kept", 50), ("day", "repeat", 80), ("day", "replaced", 30)]
+    assert sorted(report.collect()) == [("", "invalid", 20), ("", "repeat", 10), *kept]
