@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from counterweight.jobs import store
+from counterweight.jobs import all_products, store
 from counterweight.jobs.cube import write_cube_files
 from counterweight.operators import attribution, collateral, exposure, other_products, proxy, records, relational, tiles
 from counterweight.operators.draws import Paths
@@ -169,3 +169,8 @@ def test_the_write_log_is_dealt_to_small_tasks_before_it_is_aggregated(spark, mo
     assert ", 19)" in first_shuffle and "Aggregate" not in first_shuffle
     kept = [("day", "kept", 50), ("day", "repeat", 80), ("day", "replaced", 30)]
     assert sorted(report.collect()) == [("", "invalid", 20), ("", "repeat", 10), *kept]
+
+
+def test_risk_factors_go_straight_from_the_tiles_to_the_result(spark, data_dir, capsys):
+    above_tiles, _ = plan_of(all_products.gas_credit_paths(spark, data_dir), capsys).split("MapInArrow")
+    assert "Exchange" not in above_tiles and "FileScan" not in above_tiles
