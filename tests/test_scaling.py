@@ -174,3 +174,9 @@ def test_the_write_log_is_dealt_to_small_tasks_before_it_is_aggregated(spark, mo
 def test_risk_factors_go_straight_from_the_tiles_to_the_result(spark, data_dir, capsys):
     above_tiles, _ = plan_of(all_products.gas_credit_paths(spark, data_dir), capsys).split("MapInArrow")
     assert "Exchange" not in above_tiles and "FileScan" not in above_tiles
+
+
+def test_gas_factors_are_made_only_where_a_swing_contract_is_live(spark, data_dir, monkeypatch):
+    seen, value = [], other_products.swing_scenario_npv
+    monkeypatch.setattr(other_products, "swing_scenario_npv", lambda *given: seen.append(given[1]) or value(*given))
+    assert all_products.swing_scenario_values(spark, data_dir).count() == explode_paths(seen[0]).count() > 0
