@@ -6,6 +6,7 @@ import pytest
 from counterweight.jobs import all_products, store
 from counterweight.jobs.cube import write_cube_files
 from counterweight.operators import attribution, collateral, exposure, other_products, proxy, records, relational, tiles
+from counterweight.operators.claims import Series, series_coefficients
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
@@ -180,3 +181,13 @@ def test_gas_factors_are_made_only_where_a_swing_contract_is_live(spark, data_di
     seen, value = [], other_products.swing_scenario_npv
     monkeypatch.setattr(other_products, "swing_scenario_npv", lambda *given: seen.append(given[1]) or value(*given))
     assert all_products.swing_scenario_values(spark, data_dir).count() == explode_paths(seen[0]).count() > 0
+
+
+def test_the_series_of_a_longer_grid_are_summed_in_more_tasks(spark, data_dir):
+    market = ValuationRun(spark, book_of(spark, data_dir, [1, 2])).scenarios
+    schema = "counterparty BIGINT, part INT, pay_day INT, until_day INT, amount DOUBLE"
+    claims = spark.createDataFrame([(1, 0, 90, 90, 1e6)], schema)
+    larger = market.on(market.grid.table, n_rows=2_500_000)
+    few, many = (series_coefficients(scenarios, claims, Series.fit(market)) for scenarios in (market, larger))
+    assert many.rdd.getNumPartitions() == 10
+    assert sorted(many.collect()) == sorted(few.collect())
