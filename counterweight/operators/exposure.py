@@ -6,16 +6,19 @@ zero, EE its mean over paths and PFE its 95% quantile. Names ending in ``_coll``
 ``max_paths``, where known, bounds the paths of any one cube and saves a pass to count them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType
 
 from counterweight.functions.sql import exprs, is_finite, literal
 from counterweight.model import PFE_QUANTILE
 from counterweight.operators import ranking
 from counterweight.operators.draws import PATHS_PER_BLOCK
 from counterweight.operators.ranking import order_statistics, quantile_rank
-from counterweight.operators.tiles import explode_paths
+from counterweight.operators.tiles import CELLS_PER_TILE, as_lists, explode_paths
 from counterweight.sources.scratch import stage
 
 SUFFIXES = ("", "_coll")
@@ -77,11 +80,11 @@ def sliced_profile(
     if n_paths > ranking.GROUP_LIMIT:
         return exposure_profile(explode_paths(slices), dated, quantile, n_paths)
     ends, step = _suffixes(slices, "npv"), [*dated, "step", "t"]
-    from_top = f"int({n_paths} + 1 - {quantile_rank(quantile, str(n_paths))})"
-    reduced = slices.selectExpr(
+    from_top = n_paths + 1 - slices.sparkSession.sql(f"SELECT {quantile_rank(quantile, str(n_paths))}").first()[0]
+    reduced = _sums_and_tops(slices, step, ends, from_top).selectExpr(
         *step,
-        *(f"aggregate(npv{end}, 0D, (sum, cell) -> sum + {floored('cell', f'npv{end}')}) total{end}" for end in ends),
-        *(f"slice(sort_array(npv{end}, false), 1, {from_top}) AS top{end}" for end in ends),
+        *(f"greatest({floored(f'suspect{end}', f'npv{end}')}, total{end}) AS total{end}" for end in ends),
+        *(f"top{end}" for end in ends),
     )
     if n_paths > width:
         totals = (f"sum(total{end}) AS total{end}" for end in ends)
@@ -188,5 +191,34 @@ def effective_epe(profile: DataFrame, keys: Sequence[str]) -> DataFrame:
     return weighted.groupBy(*keys).agg(*exprs(*means))
 
 
+def _sums_and_tops(slices: DataFrame, kept: list[str], ends: list[str], n_top: int) -> DataFrame:
+    """Per slice and measure: its ``total`` exposure, its ``top`` values, and a ``suspect`` that is finite if all are.
+
+    Spark interprets a lambda for every element of an array and boxes each to sort it, so NumPy takes whole batches.
+    """
+    schema = slices.select(kept).schema.toNullable()
+    for end in ends:
+        schema.add(f"total{end}", "double").add(f"top{end}", ArrayType(DoubleType())).add(f"suspect{end}", "double")
+    names = schema.names
+
+    def figures(lists: pa.ListArray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        cells, widths = lists.flatten(), lists.value_lengths().to_numpy()
+        is_cell = np.arange(widths.max()) < widths[:, None]
+        matrix = np.full(is_cell.shape, -np.inf)
+        matrix[is_cell] = cells.to_numpy(zero_copy_only=False)
+        suspects = cells.take(np.cumsum(widths) - widths + (is_cell & ~np.isfinite(matrix)).argmax(axis=1))
+        tops = np.sort(matrix)[:, ::-1][:, :n_top][is_cell[:, :n_top]]
+        return np.maximum(matrix, 0).sum(axis=1), as_lists(tops, np.minimum(widths, n_top)), suspects
+
+    def reduce_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            n_rows = max(CELLS_PER_TILE // batch[f"npv{ends[0]}"].value_lengths().to_numpy().max(), 1)
+            for part in (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows)):
+                reduced = (column for end in ends for column in figures(part[f"npv{end}"]))
+                yield pa.record_batch([*part.select(kept).columns, *reduced], names)
+
+    return slices.select(*kept, *(f"npv{end}" for end in ends)).mapInArrow(reduce_slices, schema)
+
+
 def _suffixes(table: DataFrame, measure: str) -> list[str]:
     return [end for end in SUFFIXES if f"{measure}{end}" in table.columns]

@@ -191,3 +191,16 @@ def test_the_series_of_a_longer_grid_are_summed_in_more_tasks(spark, data_dir):
     few, many = (series_coefficients(scenarios, claims, Series.fit(market)) for scenarios in (market, larger))
     assert many.rdd.getNumPartitions() == 10
     assert sorted(many.collect()) == sorted(few.collect())
+
+
+def test_slices_are_reduced_by_the_batch_and_unsound_values_still_refused(spark, capsys):
+    def profile(value):
+        npv = f"IF(id = 0, array(4D, {value}, -1D), array(6D)) AS npv"
+        slices = spark.range(2, numPartitions=1).selectExpr("1 AS party", "0 AS step", "0D AS t", npv)
+        return exposure.sliced_profile(slices, ["party"], 4, 0.5, width=3).select("ee", "pfe")
+
+    assert "lambda" not in plan_of(profile("2D"), capsys)
+    assert profile("2D").collect() == [(3, 4)]
+    for value, shown in (("NULL", "null"), ("double('nan')", "NaN"), ("double('-inf')", "-Infinity")):
+        with pytest.raises(Exception, match=f"A cube has {shown} as npv"):
+            profile(value).collect()
