@@ -7,6 +7,7 @@ bank; negative collateral has been posted by it.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,22 +83,25 @@ def settle_margin(npv: np.ndarray, paths: Sequences, terms: Columns) -> dict[str
     value = npv + on_every_step("ia2") - on_every_step("ia1")
     required = np.maximum(value - on_every_step("threshold2"), 0) - np.maximum(-value - on_every_step("threshold1"), 0)
     value[paths.starts] = npv[paths.starts]
-    transfers, holdings = np.zeros_like(value), np.empty_like(value)
-    holdings[paths.starts] = terms["opening_balance"]
 
-    ordered = {name: terms[name][paths.longest_first] for name in DEFAULT_TERMS}
+    ordered = {name: terms[name][paths.longest_first] + np.zeros(value.shape[1]) for name in DEFAULT_TERMS}
     least_return, least_call, is_rounded = -ordered["mta1"], ordered["mta2"], ordered["rounding"] > 0
     unit = np.where(is_rounded, ordered["rounding"], 1)
     held = ordered["ia2"] - ordered["ia1"] + ordered["opening_balance"]
-    for rows in paths.later_rows():
-        going = slice(len(rows))
-        held = held[going]
-        call = required[rows] - held
+    rows, ends = paths.side_by_side()
+    calls, held_before = required[rows], np.zeros_like(value)
+    for start, end in pairwise(ends):
+        going, call = slice(end - start), calls[start:end]
+        held_before[start:end] = held = held[going]
+        call -= held
         call[(call > least_return[going]) & (call < least_call[going])] = 0
-        transfer = np.where(is_rounded[going], np.ceil(call / unit[going]) * unit[going], call)
-        transfers[rows] += transfer
-        holdings[rows] = held + np.minimum(transfer, 0)
-        held = held + transfer
+        np.copyto(call, np.ceil(call / unit[going]) * unit[going], where=is_rounded[going])
+        held += call
+
+    transfers, holdings = np.zeros_like(value), np.empty_like(value)
+    transfers[rows] += calls
+    holdings[rows] = held_before + np.minimum(calls, 0)
+    transfers[paths.starts], holdings[paths.starts] = 0, terms["opening_balance"]
     return {"transfer": transfers, "held": holdings, "npv_coll": value - holdings}
 
 

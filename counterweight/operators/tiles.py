@@ -46,17 +46,24 @@ class Sequences:
         self.lengths = np.diff(starts, append=n_rows)
         self.longest_first = np.argsort(-self.lengths, kind="stable")
 
-    def later_rows(self) -> Iterator[np.ndarray]:
-        """Yield the second rows of all runs, then the third rows, and so on, longest run first."""
+    def side_by_side(self) -> tuple[np.ndarray, list[int]]:
+        """The first rows of all runs, then the second rows, and so on, longest run first; and where each lot ends."""
         starts, lengths = self.starts[self.longest_first], self.lengths[self.longest_first]
-        positions = np.arange(1, lengths.max(initial=0))
-        for position, still_going in zip(positions, np.searchsorted(-lengths, -positions)):
-            yield starts[:still_going] + position
+        positions = np.arange(lengths.max(initial=0))
+        still_going = np.searchsorted(-lengths, -positions)
+        ends = np.cumsum(still_going)
+        runs = np.arange(still_going.sum()) - np.repeat(ends - still_going, still_going)
+        return starts[runs] + np.repeat(positions, still_going), ends.tolist()
 
     def accumulate(self, values: np.ndarray, decay: np.ndarray | None = None) -> np.ndarray:
         """Turn ``values`` into running sums along each run, scaling the sum so far by ``decay``."""
-        for rows in self.later_rows():
-            values[rows] += values[rows - 1] if decay is None else values[rows - 1] * decay[rows]
+        rows, ends = self.side_by_side()
+        sums, decay = values[rows], None if decay is None else decay[rows]
+        latest = sums
+        for start, end in pairwise(ends):
+            so_far, latest = latest[: end - start], sums[start:end]
+            latest += so_far if decay is None else so_far * decay[start:end]
+        values[rows] = sums
         return values
 
     def per_row(self, values: np.ndarray) -> np.ndarray:
@@ -200,7 +207,7 @@ class Tiling:
             draws = in_lanes(draws).selectExpr("*", own_group)
         else:
             draws = draws.selectExpr("*", f"{_ALL} AS lane", f"explode(sequence(0, {groups - 1})) AS lane_group")
-        inputs = rows.selectExpr("*", own_group).unionByName(draws, allowMissingColumns=True)
+        inputs = _without_null_lists(rows.selectExpr("*", own_group).unionByName(draws, allowMissingColumns=True))
         addressed = inputs.selectExpr("* EXCEPT (run, lane_group)", f"int(run * {groups} + lane_group) AS task")
         self.inputs = addressed.repartitionById(runs * groups, "task").sortWithinPartitions("task", "lane", "block")
 
@@ -301,6 +308,13 @@ def _divide_work(n_steps: int, paths: Paths, cores: int) -> tuple[int, int, int]
     return lanes, run, min(lanes, math.ceil(groups))
 
 
+def _without_null_lists(rows: DataFrame) -> DataFrame:
+    """Make null arrays empty. The time that Spark takes to hand a run of them to Arrow grows with its square."""
+    arrays = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}
+    filled = (f"coalesce({name}, array()) AS {name}" if name in arrays else name for name in rows.columns)
+    return rows.selectExpr(*filled)
+
+
 def _whole_paths(pieces: pa.Table, key: str) -> pa.Table:
     """Join up supplied pieces, sorted by set and path, into one row for each with its lists in ``step`` order."""
     owner, path = pieces[key].to_numpy(), pieces["path_no"].to_numpy()

@@ -204,3 +204,8 @@ def test_slices_are_reduced_by_the_batch_and_unsound_values_still_refused(spark,
     for value, shown in (("NULL", "null"), ("double('nan')", "NaN"), ("double('-inf')", "-Infinity")):
         with pytest.raises(Exception, match=f"A cube has {shown} as npv"):
             profile(value).collect()
+
+
+def test_no_null_array_is_handed_to_the_tasks_that_value_a_book(spark, data_dir):
+    inputs = ValuationRun(spark, book_of(spark, data_dir, [1, 2])).valuation.tiling.inputs.toArrow()
+    assert inputs.num_rows > 0 and inputs["draws"].null_count == inputs["numbers"].null_count == 0
