@@ -3,7 +3,7 @@
 A *claim* is a known amount, paid on one day, that counts over a range of valuation days. On a path
 it is worth ``amount * exp(log_df - loading * gap)``. Claims are sorted into narrow bands of
 loadings, and the sum of a band is ``exp(-centre * gap)`` times a power series in the gap that reaches
-machine precision within a dozen terms. The coefficients are plain sums, which Spark aggregates, and
+machine precision within a dozen terms. The coefficients are plain sums over the claims, and
 a cell then costs the same to value however many claims it has. One band is usually enough; slow mean
 reversion or wild draws make more, but only for the netting sets and steps that need them.
 """
@@ -15,6 +15,7 @@ from datetime import date
 from enum import IntEnum
 from itertools import batched, count
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from counterweight.functions.dates import date_digits
@@ -62,9 +63,15 @@ class Series:
 
     def band_width(self, step: str) -> str:
         """The range of loadings that one series covers at a step."""
+        return f"{array_of(self._widths())}[int({step} div {_STEPS_PER_WIDTH})]"
+
+    def band_widths(self, steps: np.ndarray) -> np.ndarray:
+        """The ``band_width`` at each of some steps."""
+        return np.take(self._widths(), steps // _STEPS_PER_WIDTH)
+
+    def _widths(self) -> list[float]:
         reaches = map(max, batched(self.step_reach, _STEPS_PER_WIDTH))
-        widths = (1 / max(reach / (2 * _GREATEST_TILT), 1 / _WIDEST_LOADINGS) for reach in reaches)
-        return f"{array_of(widths)}[int({step} div {_STEPS_PER_WIDTH})]"
+        return [1 / max(reach / (2 * _GREATEST_TILT), 1 / _WIDEST_LOADINGS) for reach in reaches]
 
 
 def owners(scenarios: Scenarios, positions: DataFrame) -> list[str]:
@@ -133,8 +140,8 @@ def live_cashflows(scenarios: Scenarios, claims: DataFrame) -> DataFrame:
     )
     node = f"least((pay_digits - digits) div 10000, {model.curve_nodes - 1})"
     return (
-        spread(steps, *on, n_rows=_rows_held(scenarios))
-        .join(spread(dated, *on, n_rows=_rows_held(scenarios)).hint("merge"), on)
+        spread(steps, *on, n_rows=rows_held(scenarios))
+        .join(spread(dated, *on, n_rows=rows_held(scenarios)).hint("merge"), on)
         .where("from_day <= day AND day < until_day")
         .selectExpr("*", f"{node_id(model, 'day', f'int({is_eur})', node)} AS node_id")
         .join(curve_nodes(scenarios.days, model), "node_id", "left")
@@ -153,7 +160,7 @@ def series_coefficients(scenarios: Scenarios, claims: DataFrame, series: Series)
     """The ``coefficients``, lowest power first, of each netting set, ``day``, ``part`` and ``centre``."""
     keys = owners(scenarios, claims)
     terms = (
-        live_cashflows(scenarios, net_claims(claims, keys, _rows_held(scenarios)))
+        live_cashflows(scenarios, net_claims(claims, keys, rows_held(scenarios)))
         .selectExpr("*", f"{series.band_width('step')} AS width")
         .selectExpr("*", "(bigint(loading / width) + 0.5D) * width AS centre")
         .selectExpr(*keys, "band", "day", "part", "centre", "amount * exp(log_df) AS value", "centre - loading AS tilt")
@@ -163,7 +170,8 @@ def series_coefficients(scenarios: Scenarios, claims: DataFrame, series: Series)
     return grouped.agg(*exprs(f"array({', '.join(sums)}) AS coefficients")).drop("band")
 
 
-def _rows_held(scenarios: Scenarios) -> int:
+def rows_held(scenarios: Scenarios) -> int:
+    """About how many narrow rows the work on a grid's claims has to hold."""
     return _ROWS_PER_STEP * scenarios.grid.n_rows * scenarios.n_slots
 
 

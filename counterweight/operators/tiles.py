@@ -113,6 +113,11 @@ class Lane:
             self._unpacked[table] = self._step_row[wanted], columns
         return self._unpacked[table]
 
+    def add_details(self, table: str, derive: Callable[["Lane"], tuple[np.ndarray, Columns]]) -> None:
+        """Add a detail table that is worked out from the others, once for all paths."""
+        if table not in self._unpacked:
+            self._unpacked[table] = derive(self)
+
 
 class Block:
     """Consecutive paths, unpacked once for all lanes. With a ``key``, each netting set has its own supplied figures."""
@@ -139,7 +144,7 @@ class Tile:
     def __init__(self, lane: Lane, block: Block) -> None:
         self.keys, self.sets, self.steps, self.details = lane.keys, lane.sets, lane.steps, lane.details
         self.paths, self.draws, self.is_supplied, self._block = block.paths, block.draws, bool(block.key), block
-        self.shape = (lane.keys.num_rows, block.paths.num_rows)
+        self.shape, self.add_details = (lane.keys.num_rows, block.paths.num_rows), lane.add_details
 
     def supplied(self, column: str) -> np.ndarray:
         """A figure of supplied scenarios, which come as a list per netting set and path."""

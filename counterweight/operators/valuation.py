@@ -23,6 +23,7 @@ from counterweight.operators.claims import (
 )
 from counterweight.operators.collateral import DEFAULT_TERMS, settle_margin, with_terms
 from counterweight.operators.grid import live_steps
+from counterweight.operators.lane_series import Discounts, lane_claims, sum_series
 from counterweight.operators.scenarios import Market, Scenarios, index_rate
 from counterweight.operators.schedules import coupon_fixings
 from counterweight.operators.text_cubes import print_matrices
@@ -51,14 +52,16 @@ class Positions:
 
 
 class Values:
-    """The values on one tile, as matrices of steps by paths."""
+    """The values on one tile, as matrices of steps by paths. With ``discounts``, the tile has claims, not series."""
 
-    def __init__(self, tile: Tile, model: Model, series: Series) -> None:
+    def __init__(self, tile: Tile, model: Model, series: Series, discounts: Discounts | None = None) -> None:
         self.tile, self.market, self._model = tile, Market(tile, model), model
         self._slot: int | None = None
         reach = np.take(series.step_reach, tile.steps["step"].astype(int))
         if any((np.abs(gaps) > 1.001 * reach + 1e-12).any() for gaps in (self.market.usd_gap, self.market.eur_gap)):
             raise ValueError("A short rate is out of the series' reach, so the grid has steps of more than a week")
+        if discounts:
+            tile.add_details("series", lambda lane: sum_series(lane, series, discounts))
 
     def of_slot(self, slot: int) -> "Values":
         """The values of the trades in one ``SLOT`` of every netting set, on the same market."""
@@ -71,7 +74,7 @@ class Values:
         rows, series = self._details("series", part=part)
         gaps = self.market.eur_gap if part == Part.EUROS else self.market.usd_gap
 
-        def sum_series(batch: slice) -> np.ndarray:
+        def evaluate(batch: slice) -> np.ndarray:
             # With paths as rows, NumPy's inner loops run over the whole batch however few the paths are.
             gap = gaps[rows[batch]].T.copy()
             total = np.zeros_like(gap)
@@ -80,7 +83,7 @@ class Values:
                 total += coefficient
             return (total * np.exp(-series["centre"][batch].T * gap)).T
 
-        return self._add_up(rows, sum_series)
+        return self._add_up(rows, evaluate)
 
     def running_coupons(self) -> np.ndarray:
         """Floating coupons from the step that fixes their rate on each path until they are paid."""
@@ -145,15 +148,16 @@ class Valuation:
     tiling: Tiling
     model: Model
     series: Series
+    discounts: Discounts | None = None
 
     @classmethod
     def of_claims(
         cls, scenarios: Scenarios, claims: DataFrame, precision: float = FULL_PRECISION, **details: DataFrame
     ) -> "Valuation":
         """Arrange claims, and any further detail tables, on the scenarios."""
-        series = Series.fit(scenarios, precision)
-        tiling = scenarios.attach_inputs(series=series_coefficients(scenarios, claims, series), **details)
-        return cls(tiling, scenarios.model, series)
+        series, discounts = Series.fit(scenarios, precision), Discounts.of(scenarios)
+        tiling = scenarios.attach_inputs(**_claim_table(scenarios, claims, series, discounts), **details)
+        return cls(tiling, scenarios.model, series, discounts)
 
     @classmethod
     def of(
@@ -164,16 +168,22 @@ class Valuation:
         precision: float = FULL_PRECISION,
     ) -> "Valuation":
         """Arrange whole netting sets. Sets without a row in ``terms`` get the default collateral terms."""
-        series = Series.fit(scenarios, precision)
-        return cls.of_tables(scenarios, series, position_tables(scenarios, positions, series), terms)
+        series, discounts = Series.fit(scenarios, precision), Discounts.of(scenarios)
+        tables = position_tables(scenarios, positions, series, discounts)
+        return cls.of_tables(scenarios, series, tables, terms, discounts)
 
     @classmethod
     def of_tables(
-        cls, scenarios: Scenarios, series: Series, tables: Mapping[str, DataFrame], terms: DataFrame | None
+        cls,
+        scenarios: Scenarios,
+        series: Series,
+        tables: Mapping[str, DataFrame],
+        terms: DataFrame | None,
+        discounts: Discounts | None = None,
     ) -> "Valuation":
         """Arrange ``position_tables``, and any further detail tables, under collateral terms."""
         agreed = with_terms(scenarios.grid.sets.selectExpr("*", "0 AS day"), terms)
-        return cls(scenarios.attach_inputs(terms=agreed, **tables), scenarios.model, series)
+        return cls(scenarios.attach_inputs(terms=agreed, **tables), scenarios.model, series, discounts)
 
     def by_step(self, figures: Callable[[Values], dict[str, np.ndarray]], **layout) -> DataFrame:
         """Slices of the given figures; ``layout`` is passed to ``Tiling.by_step``."""
@@ -199,12 +209,17 @@ class Valuation:
         return paths.withColumnRenamed("text", "matrix_text")
 
     def _measure(self, figures: Callable[[Values], dict[str, np.ndarray]]) -> Measure:
-        model, series = self.model, self.series
-        return lambda tile: figures(Values(tile, model, series))
+        model, series, discounts = self.model, self.series, self.discounts
+        return lambda tile: figures(Values(tile, model, series, discounts))
+
 
+def position_tables(
+    scenarios: Scenarios, positions: Positions, series: Series, discounts: Discounts | None = None
+) -> dict[str, DataFrame]:
+    """All that ``Values.npv`` needs to know of some positions, as detail tables with no paths in them.
 
-def position_tables(scenarios: Scenarios, positions: Positions, series: Series) -> dict[str, DataFrame]:
-    """All that ``Values.npv`` needs to know of some positions, as detail tables with no paths in them."""
+    Tasks that have the ``discounts`` get the claims, and sum their series themselves.
+    """
     keys, as_of = owners(scenarios, positions.cashflows), scenarios.model.as_of
     claims = swap_claims(coupon_fixings(positions.cashflows, positions.rates), keys, as_of)
     tables = {"coupons": _future_coupons(scenarios, positions)}
@@ -212,7 +227,7 @@ def position_tables(scenarios: Scenarios, positions: Positions, series: Series)
         tables["forwards"] = _live_forwards(scenarios, positions.forwards)
     else:
         claims = claims.unionByName(forward_claims(positions.forwards, keys, as_of))
-    return {"series": series_coefficients(scenarios, claims, series), **tables}
+    return _claim_table(scenarios, claims, series, discounts) | tables
 
 
 def swap_scenario_npv(scenarios: Scenarios, positions: Positions) -> DataFrame:
@@ -251,6 +266,14 @@ def fx_forward_scenario_npv(scenarios: Scenarios, forwards: DataFrame) -> DataFr
     )
 
 
+def _claim_table(
+    scenarios: Scenarios, claims: DataFrame, series: Series, discounts: Discounts | None
+) -> dict[str, DataFrame]:
+    if discounts:
+        return {"claims": lane_claims(scenarios, claims)}
+    return {"series": series_coefficients(scenarios, claims, series)}
+
+
 def _future_coupons(scenarios: Scenarios, positions: Positions) -> DataFrame:
     """The floating coupons that paths will fix, each on its fixing ``day``."""
     today = literal(scenarios.model.as_of)

@@ -1,18 +1,21 @@
 """What large books cost: tasks stay small, and cells are neither shuffled nor saved without need."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from counterweight.jobs import all_products, store
 from counterweight.jobs.cube import write_cube_files
+from counterweight.model import Model
 from counterweight.operators import attribution, collateral, exposure, other_products, proxy, records, relational, tiles
 from counterweight.operators.claims import Series, series_coefficients
 from counterweight.operators.draws import Paths
 from counterweight.operators.grid import Grid
 from counterweight.operators.supplied import FIGURES, supplied_paths
 from counterweight.operators.tiles import explode_paths
+from counterweight.operators.valuation import Valuation
 from counterweight.plans import portfolio
-from counterweight.plans.run import ValuationRun
+from counterweight.plans.run import RunSettings, ValuationRun
 from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
@@ -209,3 +212,17 @@ def test_slices_are_reduced_by_the_batch_and_unsound_values_still_refused(spark,
 def test_no_null_array_is_handed_to_the_tasks_that_value_a_book(spark, data_dir):
     inputs = ValuationRun(spark, book_of(spark, data_dir, [1, 2])).valuation.tiling.inputs.toArrow()
     assert inputs.num_rows > 0 and inputs["draws"].null_count == inputs["numbers"].null_count == 0
+
+
+@pytest.mark.parametrize(("model", "n_pairs"), [(Model(), 2**15), (Model(mean_reversion=0.01, rate_vol=0.05), 40)])
+def test_series_summed_in_tasks_equal_the_joined_ones_and_move_fewer_rows(spark, data_dir, monkeypatch, model, n_pairs):
+    monkeypatch.setattr("counterweight.operators.lane_series.PAIRS_AT_ONCE", n_pairs)
+    run = ValuationRun(spark, data_dir, RunSettings(model))
+    in_tasks = Valuation.of(run.scenarios, run.positions)
+    monkeypatch.setattr("counterweight.operators.lane_series.BROADCAST_BYTES", 0)
+    joined = Valuation.of(run.scenarios, run.positions)
+    assert in_tasks.tiling.inputs.count() < joined.tiling.inputs.count()
+    cell = [(name, "ascending") for name in ("counterparty", "path_id", "step")]
+    found, expected = (explode_paths(way.netting_set_npv()).toArrow().sort_by(cell) for way in (in_tasks, joined))
+    assert found.drop_columns("npv").equals(expected.drop_columns("npv"))
+    np.testing.assert_allclose(found["npv"], expected["npv"], rtol=1e-10, atol=1e-4)
