@@ -110,7 +110,7 @@ def valuation_grid(
     Fixing dates are on the grid because a coupon's rate is read from the path on the day it fixes.
     """
     dates = valuation_dates(netting_horizon(trades, model.as_of, keys), cashflows, model.as_of, keys)
-    steps = grid_steps(dates, model)
+    steps = grid_steps(spread(dates, *keys), model)
     return steps.selectExpr(*keys, "step", "grid_date", "t", "dt", "last_maturity", "horizon_years")
 
 

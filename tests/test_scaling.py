@@ -16,6 +16,7 @@ from counterweight.operators.tiles import explode_paths
 from counterweight.operators.valuation import Valuation
 from counterweight.plans import portfolio
 from counterweight.plans.run import RunSettings, ValuationRun
+from counterweight.session import parallelism
 from counterweight.sources import cube_files
 from counterweight.sources.inputs import Inputs
 from counterweight.sources.outputs import Outputs
@@ -226,3 +227,8 @@ def test_series_summed_in_tasks_equal_the_joined_ones_and_move_fewer_rows(spark,
     found, expected = (explode_paths(way.netting_set_npv()).toArrow().sort_by(cell) for way in (in_tasks, joined))
     assert found.drop_columns("npv").equals(expected.drop_columns("npv"))
     np.testing.assert_allclose(found["npv"], expected["npv"], rtol=1e-10, atol=1e-4)
+
+
+def test_a_grid_is_expanded_into_its_steps_on_every_core(spark, data_dir):
+    run = ValuationRun(spark, book_of(spark, data_dir, range(1, 41)))
+    assert len(run.grid.table.inputFiles()) == parallelism(spark)
