@@ -232,3 +232,12 @@ def test_series_summed_in_tasks_equal_the_joined_ones_and_move_fewer_rows(spark,
 def test_a_grid_is_expanded_into_its_steps_on_every_core(spark, data_dir):
     run = ValuationRun(spark, book_of(spark, data_dir, range(1, 41)))
     assert len(run.grid.table.inputFiles()) == parallelism(spark)
+
+
+def test_a_larger_written_cube_is_read_back_in_more_tasks(spark, data_dir, tmp_path, monkeypatch):
+    write_cube_files(ValuationRun(spark, book_of(spark, data_dir, range(1, 13))), str(tmp_path))
+    few = cube_files.read_written_cube(spark, str(tmp_path))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", few.count() // 100)
+    many = cube_files.read_written_cube(spark, str(tmp_path))
+    assert many.rdd.getNumPartitions() > 2 * few.rdd.getNumPartitions()
+    assert_same_rows(many, few)
