@@ -10,7 +10,7 @@ from counterweight.operators.instruments import rejected_lines
 from counterweight.plans.run import DEFAULTS, RunSettings, ValuationRun
 from counterweight.session import run_together
 from counterweight.sources.inputs import Data
-from counterweight.sources.outputs import Outputs
+from counterweight.sources.outputs import TABLE_CODEC, Outputs
 from counterweight.sources.scratch import lookup_table, stage
 
 
@@ -42,7 +42,7 @@ class RevaluedBook:
         with self._results.replace(touched.selectExpr("*", f"{stamp} AS market")) as folder:
             run_together(
                 self._spark,
-                lambda: slices.write.parquet(f"{folder}/cube"),
+                lambda: slices.write.parquet(f"{folder}/cube", compression=TABLE_CODEC),
                 lambda: run.grid.table.write.parquet(f"{folder}/grid"),
                 lambda: self._outputs.merge("rejected_lines", rejected_lines(delivery.lines), ["line_id"]),
             )

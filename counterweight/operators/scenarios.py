@@ -149,28 +149,29 @@ class Scenarios:
     def attach_inputs(self, *figures: str, **details: DataFrame) -> Tiling:
         """Bring every step together with its model figures, any further ``figures``, its ``details`` and the draws."""
         speed, vol = literal(self.model.mean_reversion), literal(self.model.rate_vol)
-        year_days = "datediff(add_months(grid_date, 12), grid_date)"
-        steps = (
-            self.grid_days()
-            .join(self.days, "day")
-            .selectExpr(
-                *self.grid.keys,
-                *figures,
-                "step",
-                "day",
-                "t",
-                "dt",
-                f"{self.wanted} AS is_wanted",
-                "usd_mean",
-                "eur_mean",
-                f"exp(-{speed} * dt) AS gap_decay",
-                f"{vol} * sqrt(abs(expm1(-2 * {speed} * dt)) / (2 * {speed})) AS gap_shock",
-                f"-usd_log_nodes[1] / {year_days} AS daily_mean",
-                f"{literal(self.model.rate_loading(1))} / {year_days} AS daily_loading",
-            )
+        steps = self.grid_days().selectExpr(
+            *self.grid.keys,
+            *figures,
+            "step",
+            "day",
+            "dt",
+            f"{self.wanted} AS is_wanted",
+            f"exp(-{speed} * dt) AS gap_decay",
+            f"{vol} * sqrt(abs(expm1(-2 * {speed} * dt)) / (2 * {speed})) AS gap_shock",
         )
         labels = [f"{literal(self.model.as_of)} + day AS grid_date", f"day / {literal(self.model.grid_basis)} AS t"]
-        return Tiling(steps, self.grid.n_rows, self.grid.keys, self.paths, details, labels, self.places, self.n_slots)
+        year_days = "datediff(add_months(grid_date, 12), grid_date)"
+        days = self.days.selectExpr("*", *labels).selectExpr(
+            "day",
+            "t",
+            "usd_mean",
+            "eur_mean",
+            f"-usd_log_nodes[1] / {year_days} AS daily_mean",
+            f"{literal(self.model.rate_loading(1))} / {year_days} AS daily_loading",
+        )
+        in_order, grid = days.toArrow().sort_by("day").drop_columns("day"), self.grid
+        by_day = {name: in_order[name].to_numpy() for name in in_order.column_names}
+        return Tiling(steps, grid.n_rows, grid.keys, self.paths, details, labels, self.places, self.n_slots, by_day)
 
 
 class Market:

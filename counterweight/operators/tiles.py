@@ -90,7 +90,7 @@ def unpack_numbers(packed: pa.ListArray, names: Sequence[str]) -> Columns:
 class Lane:
     """The step and detail rows of some netting sets, unpacked once for all paths. Steps are by set and then date."""
 
-    def __init__(self, rows: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]]) -> None:
+    def __init__(self, rows: pa.Table, keys: Sequence[str], layouts: Mapping[str, list[str]], by_day: Columns) -> None:
         order = pc.sort_indices(rows, [(name, "ascending") for name in (*keys, "day", "source")])
         place = rows.select([*keys, "day", "source"]).take(order)
         self._numbers, self._order = rows["numbers"].combine_chunks(), order.to_numpy()
@@ -102,6 +102,7 @@ class Lane:
         for name in (*keys, "day"):
             self._on_grid &= pc.equal(place[name], place[name].take(latest_step)).to_numpy()
         self.steps = self.details("steps")[1]
+        self.steps |= {name: values[self.steps["day"].astype(int)] for name, values in by_day.items()}
         self.keys = place.select(keys).filter(is_step)
         self.sets = Sequences(np.flatnonzero(self.steps["step"] == 0), self.keys.num_rows)
 
@@ -171,6 +172,7 @@ class Tiling:
         places: Each set's ``first_row`` among all ``n_steps``. Lanes and tasks then take consecutive sets, not hashed
             ones, so that the results come in ranges.
         n_slots: How many trades a set keeps apart, each with detail rows of its own.
+        by_day: Further figures of the steps that are alike for all sets, as arrays by ``day``. They aren't shuffled.
     """
 
     def __init__(
@@ -183,8 +185,9 @@ class Tiling:
         labels: Sequence[str] = (),
         places: DataFrame | None = None,
         n_slots: int = 1,
+        by_day: Columns | None = None,
     ) -> None:
-        self._key_fields, self._labels = [steps.schema[name] for name in keys], labels
+        self._key_fields, self._labels, self._by_day = [steps.schema[name] for name in keys], labels, by_day or {}
         tables = {"steps": steps, **details}
         self._layouts = {
             name: [column for column in table.columns if column not in keys and (column != "day" or table is steps)]
@@ -272,7 +275,7 @@ class Tiling:
 
         It can reduce across the task's ``paths_per_task`` paths before anything leaves the task.
         """
-        keys, layouts = [field.name for field in self._key_fields], self._layouts
+        keys, layouts, by_day = [field.name for field in self._key_fields], self._layouts, self._by_day
         drawing = (self._paths.n_draws, self._paths.seed, self._paths.key)
         schema = StructType([*self._key_fields, *fields]).toNullable()
         arrow_schema = to_arrow_schema(schema)
@@ -285,7 +288,7 @@ class Tiling:
                 if lane_no == _ALL:
                     shared = list(blocks)
                 elif pc.min((rows := next(tables))["source"]).as_py() == 0:
-                    lane = Lane(rows, keys, layouts)
+                    lane = Lane(rows, keys, layouts, by_day)
                     for columns in results(Tile(lane, block) for block in shared or blocks):
                         yield from pa.Table.from_arrays(columns, schema=arrow_schema).to_batches()
 

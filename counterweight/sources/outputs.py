@@ -13,6 +13,9 @@ from counterweight.sources.keyed_table import KeyedTable
 from counterweight.sources.scratch import lookup_table, scratch_folder
 from counterweight.sources.versions import Version, Versions
 
+# Unlike Snappy, it also shrinks columns of doubles.
+TABLE_CODEC = "zstd"
+
 
 class GroupedOutput:
     """Files in any format that are written, and replaced, one whole group at a time.
@@ -126,7 +129,7 @@ class Outputs:
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` as the new content of a table, and return them as read back."""
         with self.new_snapshot(name) as folder:
-            rows.write.parquet(folder, partitionBy=list(partition_by))
+            rows.write.parquet(folder, partitionBy=list(partition_by), compression=TABLE_CODEC)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def publish_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """What large books cost: tasks stay small, and cells are neither shuffled nor saved without need."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -241,3 +243,16 @@ def test_a_larger_written_cube_is_read_back_in_more_tasks(spark, data_dir, tmp_p
     many = cube_files.read_written_cube(spark, str(tmp_path))
     assert many.rdd.getNumPartitions() > 2 * few.rdd.getNumPartitions()
     assert_same_rows(many, few)
+
+
+def test_figures_that_depend_on_the_day_alone_are_not_shuffled_with_every_step(spark, data_dir):
+    scenarios = ValuationRun(spark, book_of(spark, data_dir, [1, 2])).scenarios
+    shuffled = scenarios.attach_inputs().inputs.selectExpr("explode(numbers) AS usd_mean").where("usd_mean != 0")
+    assert not shuffled.isEmpty() and shuffled.join(scenarios.days, "usd_mean").isEmpty()
+
+
+@pytest.mark.parametrize("job", ["book_to_peak_exposure_job", "incremental_revaluation"])
+def test_cube_tables_are_written_with_a_codec_that_shrinks_doubles(result, output_root, job):
+    result(job)
+    files = map(pq.read_metadata, Path(output_root, job).glob("**/cube/**/*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
