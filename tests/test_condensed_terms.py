@@ -120,3 +120,27 @@ def test_a_distant_strip_is_four_rows_a_path_and_ten_years_of_periods_are_one(sp
     swing_scenario_npv(live_swings(spark.createDataFrame([swing(0, 400)], SWING_SCHEMA), TODAY), one_cell, TODAY)
     cds_scenario_npv(spark.createDataFrame([cds(0, 0, -9, 40)], CDS_SCHEMA), one_cell, TODAY)
     assert [rows.count() for rows in path_rows] == [4, 1]
+
+
+def test_periods_meet_the_paths_as_narrow_rows(spark, path_rows):
+    one_cell = factor_slices(spark, [0], [7], [[0.5]])
+    cds_scenario_npv(spark.createDataFrame([cds(0, 0, -9, 40)], CDS_SCHEMA), one_cell, TODAY)
+    (cells,) = path_rows
+    assert len(cells.columns) <= 21
+    assert not {"curve", "terms"} & set(cells.columns)
+
+
+def test_repeated_trades_count_twice_and_those_without_curve_or_counterparty_add_nothing(spark):
+    factors = factor_slices(spark, [0, 1], [7, 700], [[0.5, -1.0]])
+
+    def cells(trades):
+        rows = cds_scenario_npv(spark.createDataFrame(trades, CDS_SCHEMA), factors, TODAY).collect()
+        return {row[:3]: row[3:] for row in rows}
+
+    trade = cds(0, 0, -9, 40)
+    alone = cells([trade])
+    unvalued = [cds(0, None, -9, 40, hazard=None), cds(1, 1, -9, 2, hazard=None), cds(None, 0, -9, 40)]
+    expected = {cell: (3, 1, pytest.approx(2 * npv, rel=1e-12)) for cell, (_, _, npv) in alone.items()}
+    assert len(alone) == 4
+    assert cells([trade, trade, *unvalued]) == expected | {(1, path, 7): (1, 1, 0.0) for path in (0, 1)}
+    assert cells([]) == {}
