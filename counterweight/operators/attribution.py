@@ -11,7 +11,7 @@ from counterweight.operators.draws import PATHS_PER_BLOCK
 from counterweight.operators.exposure import exposure_profile, first_at_peak, sliced_profile, with_own_pfe
 from counterweight.operators.grid import grid_steps
 from counterweight.operators.ranking import sorted_index
-from counterweight.operators.relational import hot_key_join
+from counterweight.operators.relational import hot_key_join, spread
 from counterweight.operators.scenarios import Scenarios
 from counterweight.operators.tiles import explode_paths
 from counterweight.operators.valuation import Positions, Valuation, Values
@@ -23,6 +23,8 @@ TRADE_KEYS = ("counterparty", "trade_id")
 # Trades of one counterparty and like maturity are valued this many at a time, on one copy of its market.
 _TRADES_PER_BUCKET = 16
 BUCKET_KEYS = ("counterparty", "bucket")
+# On its way to the tiles, a step with its figures takes about as much memory as this many narrow rows.
+_ROWS_PER_PACKED_STEP = 5
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,8 @@ def netting_benefit(scenarios: Scenarios, netted: Positions, singles: TradeBucke
         return {"exposure": sum(np.maximum(trade.npv(), 0).sum(axis=1) for trade in trades)}
 
     def without_netting() -> DataFrame:
-        split = split_scenarios(scenarios, singles.buckets, BUCKET_KEYS)
-        valuation = Valuation.of(replace(split, n_slots=_TRADES_PER_BUCKET), singles.positions)
-        return valuation.by_step(exposure, scalars=["exposure"])
+        split = split_scenarios(scenarios, singles.buckets, BUCKET_KEYS, n_slots=_TRADES_PER_BUCKET)
+        return Valuation.of(split, singles.positions).by_step(exposure, scalars=["exposure"])
 
     def with_netting() -> DataFrame:
         slices = Valuation.of(scenarios, netted).netting_set_npv()
@@ -136,8 +137,15 @@ def firm_wide_profile(netted: DataFrame, n_paths: int) -> DataFrame:
     return firm.select("step", "grid_date", "t", "n_counterparties", "ee", "pfe", "sum_of_pfe")
 
 
-def split_scenarios(scenarios: Scenarios, parts: DataFrame, keys: tuple[str, str]) -> Scenarios:
-    """Make each part of a book a netting set of its own, on its counterparty's grid up to its ``last_date``."""
+def split_scenarios(scenarios: Scenarios, parts: DataFrame, keys: tuple[str, str], n_slots: int = 1) -> Scenarios:
+    """Make each part of a book a netting set of its own, on its counterparty's grid up to its ``last_date``.
+
+    Parts with several slots are valued in so many tasks that Spark buffers their steps to shuffle them. Saved days
+    are tiny beside those steps, so the tasks that expand them are sized by steps and not by the files' bytes.
+    """
     dated = scenarios.grid.days_of_trades(parts, scenarios.model.as_of, salt_by=keys[1])
     saved, sizes = stage_measured(dated, n_rows="sum(size(days))")
+    if n_slots > 1:
+        saved = spread(saved, *keys, n_rows=_ROWS_PER_PACKED_STEP * (sizes["n_rows"] or 0))
+        scenarios = replace(scenarios, n_slots=n_slots)
     return scenarios.on(grid_steps(saved, scenarios.model), keys, sizes["n_rows"])

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from counterweight.operators.draws import PATHS_PER_BLOCK, Paths, draw_matrix, seeded_normals
+from counterweight.operators.relational import spread
 from counterweight.session import parallelism
 
 # Small enough for a tile's matrices to stay near the processor, large enough to hide the cost of a call.
@@ -34,6 +35,8 @@ STEPS_PER_TASK = 100_000
 # A step row takes about as much memory as this many cells, which matters when paths are few.
 _CELLS_PER_STEP_ROW = 32
 _TASKS_PER_CORE = 4
+# Where tasks share the copying of draws, this many copies of a path are made in one place.
+_COPIES_AT_ONCE = 256
 # As the lane of draws, or the block of step rows: they go with all of the task's.
 _ALL = -1
 
@@ -213,6 +216,8 @@ class Tiling:
         draws = draws.selectExpr("*", f"path_no div {PATHS_PER_BLOCK} block", f"path_no div {self.paths_per_task} run")
         if paths.key:
             draws = in_lanes(draws).selectExpr("*", own_group)
+        elif n_slots > 1:
+            draws = _copied_by_many_tasks(draws, paths, groups).selectExpr("*", f"{_ALL} AS lane")
         else:
             draws = draws.selectExpr("*", f"{_ALL} AS lane", f"explode(sequence(0, {groups - 1})) AS lane_group")
         inputs = _without_null_lists(rows.selectExpr("*", own_group).unionByName(draws, allowMissingColumns=True))
@@ -316,6 +321,17 @@ def _divide_work(n_steps: int, paths: Paths, cores: int) -> tuple[int, int, int]
     return lanes, run, min(lanes, math.ceil(groups))
 
 
+def _copied_by_many_tasks(draws: DataFrame, paths: Paths, groups: int) -> DataFrame:
+    """A copy of each path for every ``lane_group``, of which slots make many.
+
+    A task holds all the copies that it makes until they are shuffled, so the few that read the draws can't make them.
+    """
+    lots = draws.selectExpr("*", f"explode(sequence(0, {groups - 1}, {_COPIES_AT_ONCE})) AS first_group")
+    lots = spread(lots, "path_no", "first_group", n_rows=groups * paths.count * paths.n_draws)
+    last_group = f"least(first_group + {_COPIES_AT_ONCE}, {groups}) - 1"
+    return lots.selectExpr("* EXCEPT (first_group)", f"explode(sequence(first_group, {last_group})) AS lane_group")
+
+
 def _without_null_lists(rows: DataFrame) -> DataFrame:
     """Make null arrays empty. The time that Spark takes to hand a run of them to Arrow grows with its square."""
     arrays = {field.name for field in rows.schema if isinstance(field.dataType, ArrayType)}

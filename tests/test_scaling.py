@@ -256,3 +256,24 @@ def test_cube_tables_are_written_with_a_codec_that_shrinks_doubles(result, outpu
     result(job)
     files = map(pq.read_metadata, Path(output_root, job).glob("**/cube/**/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("n_groups", [1, 256, 257, 3000])
+def test_draws_for_more_tasks_are_copied_by_more_tasks(spark, n_groups):
+    paths = Paths(spark.range(40, numPartitions=1).selectExpr("id AS path_no"), 40, 1000, (0.0,))
+    copies = tiles._copied_by_many_tasks(paths.table, paths, n_groups)
+    rows = copies.selectExpr("*", "spark_partition_id() AS copier").toArrow().to_pandas()
+    assert sorted(zip(rows.path_no, rows.lane_group)) == [(path, n) for path in range(40) for n in range(n_groups)]
+    assert rows.copier.value_counts().max() <= 4000
+
+
+def test_the_steps_of_more_buckets_are_made_in_more_tasks(spark, data_dir, monkeypatch):
+    market = ValuationRun(spark, book_of(spark, data_dir, [1, 2])).scenarios
+    parties = "array(1L, 2L, NULL, 7L)[int(id % 4)] AS counterparty"
+    buckets = spark.range(90).selectExpr(parties, "id % 80 AS bucket", "IF(id > 0, DATE'2020-12-31', NULL) last_date")
+    plain = attribution.split_scenarios(market, buckets, attribution.BUCKET_KEYS).grid
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", plain.n_rows // 4)
+    slotted = attribution.split_scenarios(market, buckets, attribution.BUCKET_KEYS, n_slots=16).grid
+    assert slotted.table.rdd.getNumPartitions() >= 20
+    assert sorted(slotted.table.collect()) == sorted(plain.table.collect())
+    assert attribution.split_scenarios(market, buckets.limit(0), attribution.BUCKET_KEYS, 16).grid.table.isEmpty()
